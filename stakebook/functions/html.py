@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
+from html.entities import html5
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -31,6 +33,12 @@ _ENDS = {
     "option": {"option"},
 }
 
+_UNFINISHED_ENTITY = re.compile(r"&([a-zA-Z0-9]++(?!;)=?)")
+
+
+def _escape_unless_entity(found: re.Match) -> str:
+    return found[0] if found[1] in html5 else f"&amp;{found[1]}"
+
 
 @dataclass
 class _Element:
@@ -51,7 +59,16 @@ class _Outline(HTMLParser):
         self._in_body = False
         self._in_own_text = False
         self.feed(html)
-        self.close()
+        # A tag or comment that the page breaks off in is dropped, where some Python versions would make it text.
+        if not re.match("<[a-zA-Z/!?]", self.rawdata):
+            self.close()
+
+    def _attributes(self, attrs: list[tuple[str, str | None]]) -> dict[str, str | None]:
+        """The first of a repeated attribute counts, and the ``&copy`` in ``?a=1&copy=2`` is no entity."""
+        source = self.get_starttag_text()
+        if "&" in source and (escaped := _UNFINISHED_ENTITY.sub(_escape_unless_entity, source)) != source:
+            return _Outline(escaped).elements[0].attributes
+        return dict(reversed(attrs))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "a" or tag in _BLOCKS:
@@ -60,7 +77,7 @@ class _Outline(HTMLParser):
             self.handle_endtag(self._open[-1].tag)
         self._in_own_text = False
         self._in_body = self._in_body or tag not in _HEAD
-        element = _Element(tag, dict(reversed(attrs)), self._in_body and tag not in ("html", "head", "body"))
+        element = _Element(tag, self._attributes(attrs), self._in_body and tag not in ("html", "head", "body"))
         self.elements.append(element)
         if tag not in _VOID:
             self._open.append(element)

@@ -39,13 +39,16 @@ def resolve(base: Column, href: Column) -> Column:
         F.when(href.rlike(f"^{_SCHEME}"), "")
         .when(href.startswith("//"), F.regexp_extract(base, "^[^/]*", 0))
         .when(href.startswith("/"), F.regexp_extract(base, _PARTS, 1))
-        .when(href.startswith("?"), F.regexp_extract(base, "^[^?#]*", 0))
-        .when(href.startswith("#") | (href == ""), F.substring_index(base, "#", 1))
         .otherwise(folder)
     )
-    # The one-element array names the joined address, so that it is computed once.
-    resolved = F.transform(F.array(F.concat(inherited, href)), _without_dot_segments)[0]
-    return F.when(_is_http(href), href).when(_is_http(base), resolved)
+    return (
+        F.when(_is_http(href), href)
+        .when(~_is_http(F.coalesce(base, F.lit(""))), None)
+        .when(href.startswith("?"), F.concat(F.regexp_extract(base, "^[^?#]*", 0), href))
+        .when(href.startswith("#") | (href == ""), F.concat(F.substring_index(base, "#", 1), href))
+        # The one-element array names the joined address, so that it is computed once.
+        .otherwise(F.transform(F.array(F.concat(inherited, href)), _without_dot_segments)[0])
+    )
 
 
 def path_name(url: Column | str) -> Column:

@@ -143,7 +143,6 @@ def validate_against_metadata(spark: SparkSession, folder: str) -> DataFrame:
         "n_unparseable": f"value IS NOT NULL AND NOT {parses}",
     }
     return (
-        fields.groupBy(*file, "position", "column_name", "base_type", "max_length", "required", "in_key", "at")
-        .agg(*(F.expr(f"if(at > 0, count_if(fields IS NOT NULL AND {test}), NULL) AS {name}") for name, test in counts.items()))
-        .drop("at")
+        fields.groupBy(*file, "position", "column_name", "base_type", "max_length", "required", "in_key")
+        .agg(*(F.expr(f"if(max(at) > 0, count_if(fields IS NOT NULL AND {test}), NULL) AS {name}") for name, test in counts.items()))
     )
