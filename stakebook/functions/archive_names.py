@@ -11,7 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stakebook.functions.text import last_piece
-from stakebook.functions.values import calendar_day_sql
 
 UNKNOWN = "unknown"
 NAME_SEPARATOR = "__"
@@ -46,9 +45,7 @@ def zip_name_of(filename: Column | str) -> Column:
 
 def _window_sql() -> tuple[str, str]:
     def day(at: int) -> str:
-        return calendar_day_sql(
-            f"substr(zip_name, {at + 5}, 4)", f"substr(zip_name, {at + 2}, 3)", f"substr(zip_name, {at}, 2)"
-        )
+        return f"try_to_date(substr(zip_name, {at}, 9), 'ddMMMyyyy')"
 
     def edge(of_quarter: str, of_range: str, other_day: str) -> str:
         return (

@@ -33,6 +33,7 @@ _ENDS = {
     "option": {"option"},
 }
 
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{1000,};?")
 _UNFINISHED_ENTITY = re.compile(r"&([a-zA-Z0-9]++(?!;)=?)")
 
 
@@ -51,6 +52,8 @@ class _Element:
 class _Outline(HTMLParser):
     """Lists the elements in source order, each with its own text: its first direct text node."""
 
+    CDATA_CONTENT_ELEMENTS = ("script", "style", "title", "textarea", "iframe", "noembed", "noframes", "xmp")
+
     def __init__(self, html: str):
         super().__init__()
         self.elements: list[_Element] = []
@@ -58,11 +61,15 @@ class _Outline(HTMLParser):
         self._open_tags: Counter[str] = Counter()
         self._in_body = False
         self._in_own_text = False
-        self.feed(html)
+        self.feed(_ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", html))
         # A tag or comment that the page breaks off in is dropped, where some Python versions would make it text.
         if not re.match("<[a-zA-Z/!?]", self.rawdata):
             self.close()
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """HTML reads ``<![…>`` as a comment, where some Python versions would raise an error."""
+        return self.parse_bogus_comment(i, report)
+
     def _attributes(self, attrs: list[tuple[str, str | None]]) -> dict[str, str | None]:
         """The first of a repeated attribute counts, and the ``&copy`` in ``?a=1&copy=2`` is no entity."""
         source = self.get_starttag_text()

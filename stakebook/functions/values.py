@@ -2,10 +2,14 @@
 
 The expressions are SQL text, from text naming their input, because they are applied to dozens of columns at a time:
 Spark takes a whole projection in one call, where ``Column`` objects need a call into the JVM for every node.
+
+They are also kept small. Spark generates one Java method for a whole projection, and the JVM doesn't compile methods
+above 8000 bytes, which would make typing three times slower.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -14,64 +18,58 @@ from stakebook.functions.text import WHITE_SPACE
 from stakebook.schemas import Field, Table
 
 NULL_MARK = r"\N"
-MONTHS = "JAN,FEB,MAR,APR,MAY,JUN,JUL,AUG,SEP,OCT,NOV,DEC"
 
-# Two-digit years from this one on lie in the 1900s.
-CENTURY_PIVOT = 69
+# Two-digit years from 69 on lie in the 1900s, the others in the 2000s.
+LAST_CENTURY = "69|[7-9][0-9]"
 
 
-def cleaned_sql(raw: str) -> str:
-    """The field trimmed; null if nothing or the null mark is left.
+def _trimmed_sql(raw: str) -> str:
+    return f"trim(BOTH '{WHITE_SPACE}' FROM {raw})"
 
-    Trimming a set of characters is several times dearer than looking at both ends, and few fields need it.
-    """
-    is_tight = f"{raw} BETWEEN '!' AND '~' AND substr({raw}, -1) BETWEEN '!' AND '~'"
-    return f"nullif(nullif(if({is_tight}, {raw}, btrim({raw}, '{WHITE_SPACE}')), ''), r'{NULL_MARK}')"
 
+def _matches_sql(raw: str, pattern: str) -> str:
+    """True if the field, apart from Unicode white space around it, matches the pattern."""
+    return rf"{raw} RLIKE r'(?U)^\s*+(?:{pattern})\s*+\z'"
 
-def int_sql(text: str) -> str:
-    """An optional sign and ASCII digits that fit 64 bits."""
-    return rf"try_cast(if({text} RLIKE r'^[+-]?[0-9]+\z', {text}, NULL) AS bigint)"
 
+def is_filled_sql(raw: str) -> str:
+    """True if the field holds more than white space or the null mark; null for null."""
+    return f"NOT {_matches_sql(raw, f'(?:{re.escape(NULL_MARK)})?')}"
 
-def cik_sql(text: str) -> str:
-    """A manager's number: up to ten digits, kept as text and padded with zeros."""
-    return rf"if({text} RLIKE r'^[0-9]{{1,10}}\z', lpad({text}, 10, '0'), NULL)"
 
+def text_sql(raw: str) -> str:
+    """The field trimmed, or null if it isn't filled. Trimming is dear, so plainly unpadded fields skip it."""
+    is_plain = rf"{raw} RLIKE r'^[!-~&&[^\\]].*+(?<=[!-~])\z'"
+    return f"if({is_plain}, {raw}, if({is_filled_sql(raw)}, {_trimmed_sql(raw)}, NULL))"
 
-def full_year_sql(digits: str) -> str:
-    """Four digits for a year written with two or four."""
-    century = f"CASE WHEN length({digits}) = 4 THEN '' WHEN {digits} >= '{CENTURY_PIVOT}' THEN '19' ELSE '20' END"
-    return f"concat({century}, {digits})"
 
+def int_sql(raw: str) -> str:
+    """An optional sign and ASCII digits that fit 64 bits."""
+    padded = f"if({_matches_sql(raw, '[+-]?[0-9]+')}, {_trimmed_sql(raw)}, NULL)"
+    return rf"try_cast(if({raw} RLIKE r'^[0-9]+\z', {raw}, {padded}) AS bigint)"
 
-def calendar_day_sql(year: str, month_name: str, day: str) -> str:
-    """The date with these parts; null if the calendar has no such day."""
-    return f"try_cast(concat_ws('-', {year}, string(find_in_set(upper({month_name}), '{MONTHS}')), {day}) AS date)"
+
+def cik_sql(raw: str) -> str:
+    """A manager's number: up to ten digits, kept as text and padded with zeros."""
+    return f"if({_matches_sql(raw, '[0-9]{1,10}')}, lpad({_trimmed_sql(raw)}, 10, '0'), NULL)"
 
 
-def date_sql(text: str) -> str:
+def date_sql(raw: str) -> str:
     """A date written D-MON-YYYY, D-MON-YY or YYYY-M-D."""
-    spelled_out = calendar_day_sql(
-        full_year_sql(f"substring_index({text}, '-', -1)"),
-        f"substr(substring_index({text}, '-', 2), -3)",
-        f"substring_index({text}, '-', 1)",
-    )
-    return (
-        rf"CASE WHEN {text} RLIKE r'^\d\d?-[A-Za-z]{{3}}-(?!0000)\d\d(\d\d)?\z' THEN {spelled_out}"
-        rf" WHEN {text} RLIKE r'^(?!0000)\d{{4}}-\d\d?-\d\d?\z' THEN try_cast({text} AS date) END"
-    )
+    forms = "[0-9]{1,2}-[A-Za-z]{3}-(?!0000)(?:[0-9]{2}){1,2}|(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
+    well_formed = f"if({_matches_sql(raw, forms)}, {_trimmed_sql(raw)}, NULL)"
+    with_century = rf"regexp_replace({well_formed}, r'-({LAST_CENTURY})\z', '-19$1')"
+    return f"try_to_date({with_century}, '[d-MMM-yyyy][d-MMM-yy][yyyy-M-d]')"
 
 
-def parsed_sql(field: Field) -> str:
-    """The typed value of a cleaned field."""
-    parsers = {"int": int_sql, "cik": cik_sql, "date": date_sql}
-    return field.name if field.kind == "text" else parsers[field.kind](field.name)
+def typed_sql(field: Field) -> str:
+    """The typed value of a raw field."""
+    return {"text": text_sql, "int": int_sql, "cik": cik_sql, "date": date_sql}[field.kind](field.raw_name)
 
 
 def unparseable_sql(field: Field) -> str:
-    """True if a cleaned field holds text that typing turns into null."""
-    return f"({field.name} IS NOT NULL AND {parsed_sql(field)} IS NULL)"
+    """True if a raw field is filled, but typing turns it into null."""
+    return f"({typed_sql(field)} IS NULL AND ({is_filled_sql(field.raw_name)}) IS TRUE)"
 
 
 def any_sql(conditions: Iterable[str]) -> str:
@@ -95,23 +93,11 @@ def staged_line_sql(table: Table) -> str:
     return f"concat_ws('\t', {fields})"
 
 
-def clean_rows(raw: DataFrame, table: Table) -> DataFrame:
-    """Trim the table's raw fields and give them their typed names. Other columns pass through."""
+def type_rows(raw: DataFrame, table: Table, *extras: str) -> DataFrame:
+    """Type the table's raw fields. Other columns pass through, and ``extras`` are computed from the raw ones."""
     raw_names = [field.raw_name for field in table.fields]
     return raw.selectExpr(
-        *(f"{cleaned_sql(field.raw_name)} AS {field.name}" for field in table.fields),
+        *(f"{typed_sql(field)} AS {field.name}" for field in table.fields),
         *(column for column in raw.columns if column not in raw_names),
+        *extras,
     )
-
-
-def parse_rows(cleaned: DataFrame, table: Table) -> DataFrame:
-    """Parse the dates and numbers of cleaned rows. Other columns pass through."""
-    return cleaned.selectExpr(
-        *(f"{parsed_sql(field)} AS {field.name}" for field in table.fields),
-        *(column for column in cleaned.columns if column not in table.columns),
-    )
-
-
-def type_rows(raw: DataFrame, table: Table) -> DataFrame:
-    """Clean and parse raw rows, in one narrow stage."""
-    return parse_rows(clean_rows(raw, table), table)

@@ -16,6 +16,10 @@ _TAKEN = "_taken"
 _FINAL_LANE = -1
 
 
+def _is_complete(key: Sequence[str]) -> Column:
+    return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in key))
+
+
 def top_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], count: int, rank: str = "rank"
 ) -> DataFrame:
@@ -28,8 +32,8 @@ def top_per_key(
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """The first row of each key. Unlike an aggregate over a struct, it lets Spark prune unused columns."""
-    return top_per_key(rows, key, order, 1, "_rank").drop("_rank")
+    """The first row of each key that has no null. Unlike an aggregate over a struct, it lets Spark prune columns."""
+    return top_per_key(rows.where(_is_complete(key)), key, order, 1, "_rank").drop("_rank")
 
 
 def label_inserts(
@@ -47,7 +51,7 @@ def label_inserts(
 
     The result is partitioned by ``cluster_by``, which must depend on the key alone.
     """
-    complete = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in key))
+    complete = _is_complete(key)
     wins_lane = F.row_number().over(Window.partitionBy(*key, _LANE).orderBy(*order)) == 1
     entrants = (
         rows.withColumn(_LANE, F.spark_partition_id())

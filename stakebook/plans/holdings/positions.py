@@ -26,7 +26,8 @@ def holdings_of(filings: Filings, chosen: DataFrame) -> DataFrame:
     holdings = filings.loaded(INFOTABLE).where("cusip IS NOT NULL")
     codes = [f"upper(coalesce({code}, '')) AS {code}" for code in INSTRUMENT]
     holdings = holdings.selectExpr("accession_number", *codes, "sshprnamt", "value")
-    return skew_join(holdings, chosen, "accession_number").withColumn("value_usd", dollar_value())
+    # Spark guesses the size of joined filings far too high. After a shuffle it knows, and broadcasts the right side.
+    return skew_join(holdings, chosen.hint("rebalance"), "accession_number").withColumn("value_usd", dollar_value())
 
 
 def sum_positions(filings: Filings, described: DataFrame) -> DataFrame:

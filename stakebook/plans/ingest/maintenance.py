@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakebook.functions.archive_names import load_order, load_position
-from stakebook.functions.values import complete_key_sql
 from stakebook.operators.dedupe import first_per_key
 from stakebook.plans.holdings.amendments import SUPERSEDED, holdings_filings, with_roles
 from stakebook.plans.ingest.loading import load_archives, seeded_warehouse
@@ -26,7 +25,7 @@ def upsert_latest(warehouse: Warehouse, table: Table, typed: DataFrame) -> DataF
         return rows.select(*table.key, F.struct("*").alias(name), load_position("line_no").alias(f"{name}_position"))
 
     newest_first = [key.desc() for key in load_order("line_no")]
-    latest = first_per_key(typed.where(complete_key_sql(table)), table.key, newest_first)
+    latest = first_per_key(typed, table.key, newest_first)
     changes = scratch_table(
         side(latest, "new")
         .join(side(warehouse.loaded(table), "old"), table.key, "left")

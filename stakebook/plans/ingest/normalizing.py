@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stakebook.functions.archive_names import staged_name, zip_name_in, zip_name_of
 from stakebook.functions.filings import exact_sum
-from stakebook.functions.values import clean_rows, count_sql, parse_rows, staged_line_sql, type_rows
+from stakebook.functions.values import count_sql, staged_line_sql, type_rows, unparseable_sql
 from stakebook.plans.ingest.extraction import extract
 from stakebook.schemas import COVERPAGE, INFOTABLE, TABLE_NAMES, Table, select_tables
 from stakebook.session import checkpoint, scratch_folder
@@ -57,14 +57,15 @@ def normalize_coverpages(spark: SparkSession, folder: str) -> DataFrame:
 def _staged_lines(blocks: DataFrame, table: Table) -> DataFrame:
     """Each line's staged text and counts. Lines that aren't rows add nothing, but make sure their file is written."""
     place = ["file_id", "staged_name", "range_start", "line_no"]
-    cleaned = clean_rows(fields_by_header(blocks.where(F.col("table_type") == table.name), table, place), table)
+    lines = fields_by_header(blocks, table, place)
     nulls = count_sql(f"{column} IS NULL" for column in table.columns)
-    return parse_rows(cleaned.withColumn("blanks", F.expr(nulls)), table).selectExpr(
+    unparseable = f"if(is_row, {count_sql(map(unparseable_sql, table.parsed_fields))}, 0) AS unparseable_fields"
+    return type_rows(lines, table, unparseable).selectExpr(
         *place,
         f"if(is_row, concat({staged_line_sql(table)}, '\n'), '') AS data",
         "bigint(is_row) AS rows_written",
         f"if(is_row, {nulls}, 0) AS null_fields",
-        f"if(is_row, {nulls} - blanks, 0) AS unparseable_fields",
+        "unparseable_fields",
     )
 
 

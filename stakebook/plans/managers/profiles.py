@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stakebook.functions.filings import quarter_end
-from stakebook.functions.values import full_year_sql
+from stakebook.functions.values import LAST_CENTURY
 from stakebook.schemas import COVERPAGE, SUBMISSION
 from stakebook.sources.dataset import Dataset, Filings, open_filings
 
@@ -69,11 +69,11 @@ def filings_by_submitter(spark: SparkSession, folder: str) -> DataFrame:
     return (
         open_filings(spark, folder)
         .loaded(SUBMISSION)
-        .selectExpr("cik", number)
+        .selectExpr("cik", number, "substr(number, 12, 2) AS year")
         .selectExpr(
             "cik",
             "coalesce(left(number, 10), 'malformed') AS submitter",
-            f"coalesce(int({full_year_sql('substr(number, 12, 2)')}), 0) AS accession_year",
+            f"coalesce(int(year) + if(year RLIKE '{LAST_CENTURY}', 1900, 2000), 0) AS accession_year",
             "bigint(right(number, 6)) AS sequence",
         )
         .groupBy("submitter", "accession_year")

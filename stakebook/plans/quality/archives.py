@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stakebook.functions.strict_json import JsonSchema, with_json_object
 from stakebook.functions.text import last_piece
-from stakebook.functions.values import cleaned_sql, date_sql, int_sql
+from stakebook.functions.values import date_sql, int_sql, text_sql
 from stakebook.operators.joins import skew_join
 from stakebook.schemas import TABLE_NAMES, TABLES
 from stakebook.session import scratch_table
@@ -133,7 +133,7 @@ def validate_against_metadata(spark: SparkSession, folder: str) -> DataFrame:
         .selectExpr(*file, "fields", "inline_outer(columns)")
         .where("position IS NOT NULL")
         .withColumn("raw", F.expr("get(fields, int(at) - 1)"))
-        .withColumn("value", F.expr(cleaned_sql("raw")))
+        .withColumn("value", F.expr(text_sql("raw")))
     )
     parses = f"CASE base_type WHEN 'date' THEN {date_sql('value')} IS NOT NULL WHEN 'NUMBER' THEN {int_sql('value')} IS NOT NULL END"
     counts = {

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stakebook.functions.filings import ratio
 from stakebook.functions.text import ascii_upper
-from stakebook.functions.values import unparseable_sql
+from stakebook.functions.values import text_sql, type_rows, unparseable_sql
 from stakebook.plans.quality.rules import across_tables, missing_sql, off_list_sql, too_long_sql
 from stakebook.schemas import TABLES, Field, Table
 from stakebook.sources.dataset import Dataset, open_filings
@@ -30,15 +30,15 @@ def unparseable_values(spark: SparkSession, folder: str) -> DataFrame:
 
     def tally(field: Field) -> str:
         return (
-            f"struct('{field.name}' AS column_name, count({field.name}) AS n_filled,"
+            f"struct('{field.name}' AS column_name, count({field.name}) + count(bad_{field.name}) AS n_filled,"
             f" count(bad_{field.name}) AS n_unparseable, min(bad_{field.name}) AS example)"
         )
 
     def check(table: Table) -> DataFrame:
         fields = table.parsed_fields
-        bad = [f"if({unparseable_sql(field)}, {field.name}, NULL) AS bad_{field.name}" for field in fields]
+        bad = [f"if({unparseable_sql(field)}, {text_sql(field.raw_name)}, NULL) AS bad_{field.name}" for field in fields]
         tallies = F.expr(f"array({', '.join(map(tally, fields))}) AS tallies")
-        per_file = dataset.cleaned(table).selectExpr("*", *bad).groupBy("zip_name").agg(tallies)
+        per_file = type_rows(dataset.spread(table.name), table, *bad).groupBy("zip_name").agg(tallies)
         return per_file.select("zip_name", F.inline("tallies"))
 
     return across_tables(TABLES, check).where("n_unparseable > 0")

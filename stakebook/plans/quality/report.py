@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stakebook.functions.archive_names import load_position
 from stakebook.functions.filings import or_zero, total
-from stakebook.functions.values import any_sql, parse_rows, unparseable_sql
+from stakebook.functions.values import any_sql, type_rows, unparseable_sql
 from stakebook.plans.quality.filings import reconcile_other_managers
 from stakebook.plans.quality.rules import (
     VOTING_APPLIES,
@@ -44,8 +44,8 @@ _ROW_FLAGS = ["unparseable", "missing", "too_long"]
 
 def _row_facts(dataset: Dataset, table: Table) -> DataFrame:
     """Each raw row cut down to its key, its place and what the rules need to know, alike for all tables."""
-    unparseable = F.expr(any_sql(map(unparseable_sql, table.parsed_fields)))
-    rows = parse_rows(dataset.cleaned(table).withColumn("unparseable", unparseable), table)
+    unparseable = f"{any_sql(map(unparseable_sql, table.parsed_fields))} AS unparseable"
+    rows = type_rows(dataset.spread(table.name), table, unparseable)
     entries, value = {SUMMARYPAGE: ("table_entry_total", "table_value_total"), INFOTABLE: ("1", "value")}.get(
         table, ("NULL", "NULL")
     )

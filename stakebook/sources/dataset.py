@@ -7,10 +7,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from stakebook.functions.archive_names import load_order
-from stakebook.functions.values import clean_rows, complete_key_sql, type_rows
+from stakebook.functions.values import complete_key_sql, type_rows
 from stakebook.operators.dedupe import first_per_key
 from stakebook.operators.joins import skew_join
-from stakebook.schemas import TABLES, Table
+from stakebook.schemas import TABLE_NAMES, TABLES, Table
+from stakebook.sources import files
 from stakebook.sources.warehouse import Warehouse
 
 CLICK_STRATEGIES = "array<struct<type:string, value:string, description:string, click_all:boolean>>"
@@ -34,6 +35,9 @@ INPUT_SCHEMAS = {
     "state_codes": "code string, description string, kind string",
 }
 
+_TOO_SMALL_TO_SPREAD = 1 << 18
+_ENOUGH_BYTES_PER_CORE = 1 << 21
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -57,18 +61,26 @@ class Dataset:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.path(name))
 
-    def cleaned(self, table: Table) -> DataFrame:
-        """Every row, trimmed but not yet parsed."""
-        return clean_rows(self.table(table.name), table)
+    def spread(self, name: str) -> DataFrame:
+        """The table for work that costs much more per row than a shuffle, such as typing or parsing.
+
+        Spark reads a file of a few megabytes in one or two tasks. Its rows are dealt out so that all cores get some;
+        anything larger has enough splits and is returned as it is.
+        """
+        rows, cores = self.table(name), self.spark.sparkContext.defaultParallelism
+        size = files.size_of(files.qualified(self.spark, self.path(name)))
+        if size is None or not _TOO_SMALL_TO_SPREAD < size < cores * _ENOUGH_BYTES_PER_CORE:
+            return rows
+        return rows.repartition(cores, "line_no" if name in TABLE_NAMES else rows.columns[0])
 
     def typed(self, table: Table) -> DataFrame:
         """Every row, typed; repeats and null keys stay."""
-        rows = type_rows(self.table(table.name), table)
+        rows = type_rows(self.spread(table.name), table)
         return rows if self.within is None else skew_join(rows, self.within, self.within.columns, "left_semi")
 
     def loaded(self, table: Table) -> DataFrame:
         """The rows that a load would store: typed, with a complete key, and the first of that key in load order."""
-        return first_per_key(self.typed(table).where(complete_key_sql(table)), table.key, load_order("line_no"))
+        return first_per_key(self.typed(table), table.key, load_order("line_no"))
 
     def filings_in(self, table: Table) -> DataFrame:
         """The distinct accession numbers of the loaded rows, for which it doesn't matter which row of a key wins."""

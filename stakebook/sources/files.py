@@ -61,6 +61,12 @@ def is_file(path: str) -> bool:
     return filesystem.get_file_info(inner_path).is_file
 
 
+def size_of(path: str) -> int | None:
+    """A file's size in bytes; None for a folder or if there is nothing."""
+    filesystem, inner_path = _locate(path)
+    return filesystem.get_file_info(inner_path).size
+
+
 def names_in(folder: str) -> list[str]:
     """The names directly in a folder; none if it doesn't exist."""
     filesystem, inner_path = _locate(folder)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakebook.functions.values import clean_rows, complete_key_sql, count_sql, parse_rows
+from stakebook.functions.values import any_sql, complete_key_sql, type_rows, unparseable_sql
 from stakebook.schemas import INFOTABLE
 from stakebook.session import scratch_folder
 from stakebook.sources.dataset import Dataset
@@ -14,12 +14,12 @@ from stakebook.streaming.replay import DEFAULT_BATCHES, drain, replay
 
 ALERT_PERCENT = 2
 
-_NULL_NUMBERS = count_sql(f"{field.name} IS NULL" for field in INFOTABLE.parsed_fields)
+_UNPARSEABLE = f"{any_sql(map(unparseable_sql, INFOTABLE.parsed_fields))} AS unparseable"
 _COUNTERS = {
     "n_rows": "true",
     "null_keys": f"NOT ({complete_key_sql(INFOTABLE)})",
     "null_values": "value IS NULL",
-    "unparseable_rows": f"{_NULL_NUMBERS} > blank_numbers",
+    "unparseable_rows": "unparseable",
     "bad_cusips": "length(cusip) IS DISTINCT FROM 9",
 }
 BATCH_COUNTERS = ", ".join(["batch string", "zip_name string", *(f"{name} bigint" for name in _COUNTERS)])
@@ -30,7 +30,7 @@ def count_quality(holdings: DataFrame, state: str) -> DataFrame:
     counters = StoredTable(holdings.sparkSession, f"{state}/counters", BATCH_COUNTERS)
 
     def count(batch: DataFrame, tag: str) -> None:
-        typed = parse_rows(clean_rows(batch, INFOTABLE).withColumn("blank_numbers", F.expr(_NULL_NUMBERS)), INFOTABLE)
+        typed = type_rows(batch, INFOTABLE, _UNPARSEABLE)
         counted = typed.groupBy("zip_name").agg(*(F.expr(f"count_if({test}) AS {name}") for name, test in _COUNTERS.items()))
         counters.append(counted.withColumn("batch", F.lit(tag)), tag)
 
