@@ -23,7 +23,7 @@ NULL_MARK = r"\N"
 LAST_CENTURY = "69|[7-9][0-9]"
 
 
-def _trimmed_sql(raw: str) -> str:
+def trimmed_sql(raw: str) -> str:
     return f"trim(BOTH '{WHITE_SPACE}' FROM {raw})"
 
 
@@ -39,32 +39,41 @@ def is_filled_sql(raw: str) -> str:
 
 def text_sql(raw: str) -> str:
     """The field trimmed, or null if it isn't filled. Trimming is dear, so plainly unpadded fields skip it."""
-    is_plain = rf"{raw} RLIKE r'^[!-~&&[^\\]].*+(?<=[!-~])\z'"
-    return f"if({is_plain}, {raw}, if({is_filled_sql(raw)}, {_trimmed_sql(raw)}, NULL))"
+    is_plain = rf"{raw} RLIKE r'^[!-\[\]-~][ -~]*\z(?<! )'"
+    return f"if({is_plain}, {raw}, if({is_filled_sql(raw)}, {trimmed_sql(raw)}, NULL))"
 
 
 def int_sql(raw: str) -> str:
     """An optional sign and ASCII digits that fit 64 bits."""
-    padded = f"if({_matches_sql(raw, '[+-]?[0-9]+')}, {_trimmed_sql(raw)}, NULL)"
+    padded = f"if({_matches_sql(raw, '[+-]?[0-9]+')}, {trimmed_sql(raw)}, NULL)"
     return rf"try_cast(if({raw} RLIKE r'^[0-9]+\z', {raw}, {padded}) AS bigint)"
 
 
 def cik_sql(raw: str) -> str:
     """A manager's number: up to ten digits, kept as text and padded with zeros."""
-    return f"if({_matches_sql(raw, '[0-9]{1,10}')}, lpad({_trimmed_sql(raw)}, 10, '0'), NULL)"
+    return f"if({_matches_sql(raw, '[0-9]{1,10}')}, lpad({trimmed_sql(raw)}, 10, '0'), NULL)"
 
 
 def date_sql(raw: str) -> str:
     """A date written D-MON-YYYY, D-MON-YY or YYYY-M-D."""
     forms = "[0-9]{1,2}-[A-Za-z]{3}-(?!0000)(?:[0-9]{2}){1,2}|(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
-    well_formed = f"if({_matches_sql(raw, forms)}, {_trimmed_sql(raw)}, NULL)"
+    well_formed = f"if({_matches_sql(raw, forms)}, {trimmed_sql(raw)}, NULL)"
     with_century = rf"regexp_replace({well_formed}, r'-({LAST_CENTURY})\z', '-19$1')"
     return f"try_to_date({with_century}, '[d-MMM-yyyy][d-MMM-yy][yyyy-M-d]')"
 
 
+_PARSERS = {"text": text_sql, "int": int_sql, "cik": cik_sql, "date": date_sql}
+
+
 def typed_sql(field: Field) -> str:
     """The typed value of a raw field."""
-    return {"text": text_sql, "int": int_sql, "cik": cik_sql, "date": date_sql}[field.kind](field.raw_name)
+    return _PARSERS[field.kind](field.raw_name)
+
+
+def typed_text_sql(raw: str, kind: str) -> str:
+    """The typed value as text, for a field whose ``kind`` is only known at run time."""
+    branches = (f"WHEN '{name}' THEN string({parser(raw)})" for name, parser in _PARSERS.items())
+    return f"CASE {kind} {' '.join(branches)} END"
 
 
 def unparseable_sql(field: Field) -> str:
@@ -77,11 +86,6 @@ def any_sql(conditions: Iterable[str]) -> str:
     return f"coalesce({' OR '.join(conditions) or 'false'}, false)"
 
 
-def count_sql(conditions: Iterable[str]) -> str:
-    """How many of the conditions hold."""
-    return " + ".join(f"bigint({condition})" for condition in conditions)
-
-
 def complete_key_sql(table: Table) -> str:
     """True if a typed row has no null in its key."""
     return " AND ".join(f"{column} IS NOT NULL" for column in table.key)

@@ -105,7 +105,7 @@ def discover_file_links(
 
     With ``catalogue``, a JSON file with a ``pages`` list, only its pages are searched, with its settings.
     """
-    pages = Dataset(spark, folder).table("index_pages")
+    pages = Dataset(spark, folder).spread("index_pages")
     if catalogue:
         pages = catalogued_pages(catalogue, pages)
     return publish_file_links(pages, manifest or scratch_folder(spark, "links"))
@@ -123,7 +123,7 @@ def discover_zip_links(spark: SparkSession, folder: str, manifest: str | None =
         lambda url: F.struct(url.alias("url"), urls.path_name(url).alias("filename")),
     )
     pages = (
-        with_anchors(Dataset(spark, folder).table("index_pages").select("page_id", "url", "html"))
+        with_anchors(Dataset(spark, folder).spread("index_pages").select("page_id", "url", "html"))
         .withColumn("zip_files", zip_files)
         .selectExpr("page_id", "url AS index_url", "size(zip_files) AS zip_count", "zip_files")
     )
@@ -145,7 +145,7 @@ def discover_zip_links(spark: SparkSession, folder: str, manifest: str | None =
 def page_anchor_links(spark: SparkSession, folder: str) -> DataFrame:
     """Every link in a corpus of pages, in source order, with its text, absolute target and file name."""
     return (
-        with_anchors(Dataset(spark, folder).table("pages"))
+        with_anchors(Dataset(spark, folder).spread("pages"))
         .select("page_id", F.posexplode_outer("anchors").alias("index", "anchor"))
         .where("index IS NOT NULL")
         .select(

@@ -17,10 +17,6 @@ from stakebook.sources.stored_table import StoredTable
 SNAPSHOTS = "save_path string, page_id bigint, url string, fetched_at timestamp, html string"
 
 
-def _fetched_pages(spark: SparkSession, folder: str) -> DataFrame:
-    return Dataset(spark, folder).table("index_pages").where("html IS NOT NULL")
-
-
 def _strategy_type(strategy: Column) -> Column:
     return F.lower(F.coalesce(strategy["type"], F.lit("")))
 
@@ -46,8 +42,9 @@ def click_strategy_matches(spark: SparkSession, folder: str) -> DataFrame:
     """
     strategies = F.transform("click_strategies", lambda entry: entry.withField("upper_value", ascii_upper(entry["value"])))
     return (
-        _fetched_pages(spark, folder)
-        .where(F.size("click_strategies") > 0)
+        Dataset(spark, folder)
+        .spread("index_pages")
+        .where("html IS NOT NULL AND size(click_strategies) > 0")
         .select("page_id", "click_strategies", html.body_elements("html").alias("elements"))
         .withColumns(
             {
@@ -78,8 +75,9 @@ def page_snapshots(spark: SparkSession, folder: str, snapshots: str | None = Non
     Pages are rows keyed by their path rather than loose files, so a path from the catalogue can't write anywhere.
     """
     stored = StoredTable(spark, snapshots or scratch_folder(spark, "snapshots"), SNAPSHOTS)
-    pages = _fetched_pages(spark, folder).where("save_path != ''").select(stored.schema.names)
-    newest = first_per_key(stored.read().union(pages), ["save_path"], [F.desc("fetched_at"), F.desc("page_id")])
+    pages = Dataset(spark, folder).table("index_pages").where("html IS NOT NULL AND save_path != ''")
+    candidates = stored.read().union(pages.select(stored.schema.names))
+    newest = first_per_key(candidates, ["save_path"], [F.desc("fetched_at"), F.desc("page_id")])
     return (
         stored.replace(newest)
         .join(pages.groupBy("save_path").agg(F.count("*").alias("fetches")), "save_path")
@@ -100,11 +98,12 @@ def link_changes_between_crawls(spark: SparkSession, folder: str) -> DataFrame:
     The fetches are put in order without their HTML. Each page's links then go to two comparisons, its own and the
     next one, so every page is parsed once and a url may have any number of fetches.
     """
-    pages = _fetched_pages(spark, folder)
-    fetches = number_rows(pages.select("page_id", "url", "fetched_at"), ["url"], ["fetched_at", "page_id"])
+    dataset = Dataset(spark, folder)
+    fetches = dataset.table("index_pages").where("html IS NOT NULL").select("page_id", "url", "fetched_at")
     fetch = F.struct("page_id", "fetched_at", "file_urls")
     comparisons = (
-        fetches.join(find_file_links(pages).select("page_id", "file_urls"), "page_id")
+        number_rows(fetches, ["url"], ["fetched_at", "page_id"])
+        .join(find_file_links(dataset.spread("index_pages")).select("page_id", "file_urls"), "page_id")
         .withColumn("lag", F.explode(F.lit([0, 1])))
         .groupBy("url", F.col("position") + F.col("lag"))
         .agg(

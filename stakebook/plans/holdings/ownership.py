@@ -18,6 +18,7 @@ from stakebook.plans.holdings.positions import (
     positions,
     stock_positions,
 )
+from stakebook.session import checkpoint
 from stakebook.sources.dataset import open_filings
 
 PERCENTILES = (10, 50, 90, 99)
@@ -32,7 +33,7 @@ _ISSUER_LENGTH = 6
 def top_holders(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
     """The managers with the most shares of each stock in each quarter, and their part of all reported shares."""
     filings = open_filings(spark, folder)
-    held = stock_positions(filings)
+    held = checkpoint(stock_positions(filings).select(*REPORT, "cusip", "shares", "value_usd"))
     security = ["cusip", "period"]
     reported = held.groupBy(*security).agg(total("shares").alias("reported_shares"))
     names = holdings_filings(filings).groupBy(*REPORT).agg(F.max_by("filingmanager_name", "sequence").alias("name"))
@@ -51,6 +52,7 @@ def top_holders(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
 def manager_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """Each quarterly stock portfolio's size, the weight of its ten largest stocks, its HHI and its name turnover."""
     held = stock_positions(open_filings(spark, folder)).where("value_usd > 0")
+    held = checkpoint(held.select(*REPORT, "cusip", "value_usd"))
     largest = top_per_key(held, REPORT, [F.desc("value_usd")], 10).groupBy(*REPORT).agg(total("value_usd").alias("top10"))
     value = F.col("value_usd").cast("double")
     portfolios = (

@@ -96,6 +96,6 @@ class Ingest:
 def ingest_end_to_end(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Take the archives that the index pages link to all the way into the seven stored tables, and sum up."""
     dataset = Dataset(spark, folder)
-    ingest = Ingest(dataset.table("index_pages"), dataset.table("archives"), output or scratch_folder(spark, "ingest"))
+    ingest = Ingest(dataset.spread("index_pages"), dataset.table("archives"), output or scratch_folder(spark, "ingest"))
     ingest.run()
     return ingest.summary()

@@ -19,6 +19,7 @@ from stakebook.schemas import INFOTABLE, TABLES, Table
 from stakebook.session import scratch_table
 from stakebook.sources.archives import is_data_file, unpack, unreadable
 from stakebook.sources.dataset import Dataset
+from stakebook.sources.delimited import with_layout
 from stakebook.sources.manifests import Manifest
 from stakebook.sources.warehouse import Warehouse, count_per_table
 
@@ -53,7 +54,8 @@ def load_archives(warehouse: Warehouse, archives: DataFrame, force: bool = False
         named = archives.withColumn("zip_name", zip_name_of("filename"))
         archives = named.join(warehouse.ledger.complete_archives(), "zip_name", "left_anti")
     has_rows = is_data_file() & F.col("header").isNotNull()
-    unpacked = scratch_table(unpack(archives).where(has_rows | (F.col("status") != "ok")), "table_name")
+    unpacked = with_layout(unpack(archives).where(has_rows | (F.col("status") != "ok")))
+    unpacked = scratch_table(unpacked.drop("header", "header_names", "bound", "columns", "kinds"), "table_name")
     blocks = unpacked if force else warehouse.ledger.unmarked(unpacked)
     outcomes = warehouse.insert({table: archive_rows(blocks, table) for table in TABLES}, tag)
     warehouse.unreadable_archives.append(unreadable(unpacked), tag)

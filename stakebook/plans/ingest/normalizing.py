@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakebook.functions.archive_names import staged_name, zip_name_in, zip_name_of
-from stakebook.functions.filings import exact_sum
-from stakebook.functions.values import count_sql, staged_line_sql, type_rows, unparseable_sql
+from stakebook.functions.values import NULL_MARK, is_filled_sql, type_rows, typed_text_sql
 from stakebook.plans.ingest.extraction import extract
 from stakebook.schemas import COVERPAGE, INFOTABLE, TABLE_NAMES, Table, select_tables
 from stakebook.session import checkpoint, scratch_folder
 from stakebook.sources.archives import is_data_file, unpack
 from stakebook.sources.dataset import Dataset
-from stakebook.sources.delimited import fields_by_header, fields_by_position
+from stakebook.sources.delimited import FIELDS, fields_by_header, split_lines, with_layout
 from stakebook.sources.manifests import Manifest
 from stakebook.sources.text_files import byte_ranges, inspect_files, read_blocks, write_files
 
@@ -29,15 +26,10 @@ NORMALIZATION_MANIFEST = Manifest(
 _COUNTS = ["rows_written", "null_fields", "unparseable_fields"]
 
 
-class RoundTripError(RuntimeError):
-    """Exported files don't read back as the rows that were written."""
-
-
 def archive_rows(blocks: DataFrame, table: Table) -> DataFrame:
-    """The typed rows, with their provenance, in the unpacked blocks of one table's data files."""
+    """The typed rows, with their provenance, of one table's data files among unpacked blocks ``with_layout``."""
     provenance = ["zip_name", "archive_filename", "original_filename", "line_no"]
-    lines = fields_by_header(blocks.where(F.col("table_name") == table.name), table, provenance)
-    return type_rows(lines.where("is_row").drop("is_row"), table)
+    return type_rows(fields_by_header(blocks.where(F.col("table_name") == table.name), table, provenance), table)
 
 
 def read_archive_holdings(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,8 +37,9 @@ def read_archive_holdings(spark: SparkSession, folder: str) -> DataFrame:
 
     An archive is unpacked by one task, so its blocks are dealt out again before the dearer work of typing them.
     """
-    blocks = unpack(Dataset(spark, folder).table("archives")).where(is_data_file()).hint("rebalance")
-    return archive_rows(blocks, INFOTABLE).select("archive_filename", "original_filename", "line_no", *INFOTABLE.columns)
+    blocks = unpack(Dataset(spark, folder).spread("archives")).where(is_data_file()).hint("rebalance")
+    holdings = archive_rows(with_layout(blocks), INFOTABLE)
+    return holdings.select("archive_filename", "original_filename", "line_no", *INFOTABLE.columns)
 
 
 def normalize_coverpages(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,18 +47,25 @@ def normalize_coverpages(spark: SparkSession, folder: str) -> DataFrame:
     return Dataset(spark, folder).typed(COVERPAGE).select("zip_name", "line_no", *COVERPAGE.columns)
 
 
-def _staged_lines(blocks: DataFrame, table: Table) -> DataFrame:
-    """Each line's staged text and counts. Lines that aren't rows add nothing, but make sure their file is written."""
+def _staged_lines(blocks: DataFrame) -> DataFrame:
+    """Each line's staged text and counts. Lines that aren't rows add nothing, but make sure their file is written.
+
+    Fields stay an array from text to text, so one pass serves the files of all seven tables.
+    """
     place = ["file_id", "staged_name", "range_start", "line_no"]
-    lines = fields_by_header(blocks, table, place)
-    nulls = count_sql(f"{column} IS NULL" for column in table.columns)
-    unparseable = f"if(is_row, {count_sql(map(unparseable_sql, table.parsed_fields))}, 0) AS unparseable_fields"
-    return type_rows(lines, table, unparseable).selectExpr(
-        *place,
-        f"if(is_row, concat({staged_line_sql(table)}, '\n'), '') AS data",
-        "bigint(is_row) AS rows_written",
-        f"if(is_row, {nulls}, 0) AS null_fields",
-        "unparseable_fields",
+    unparseable = f"filter(raws, (raw, at) -> values[at] IS NULL AND {is_filled_sql('raw')})"
+    return (
+        split_lines(with_layout(blocks))
+        .selectExpr("*", FIELDS)
+        .selectExpr("*", "if(line != '', transform(places, at -> get(fields, at)), NULL) AS raws")
+        .selectExpr("*", f"zip_with(raws, kinds, (raw, kind) -> {typed_text_sql('raw', 'kind')}) AS values")
+        .selectExpr(
+            *place,
+            rf"coalesce(array_join(values, '\t', r'{NULL_MARK}') || '\n', '') AS data",
+            "bigint(values IS NOT NULL) AS rows_written",
+            "coalesce(array_size(filter(values, value -> value IS NULL)), 0L) AS null_fields",
+            f"coalesce(array_size({unparseable}), 0L) AS unparseable_fields",
+        )
     )
 
 
@@ -75,9 +75,8 @@ def normalize(extracted: DataFrame, output: str, table: str | None = None) -> Da
     Every file gets an entry. Its ``status`` is ``ok``, or why it was skipped: ``unknown_table``, ``missing``,
     ``no_header`` or ``failed``. ``table`` limits the work to one table.
     """
-    tables = select_tables(table)
     if table:
-        extracted = extracted.where(F.lower("table_type") == tables[0].name)
+        extracted = extracted.where(F.lower("table_type") == select_tables(table)[0].name)
     listed = extracted.select(
         "archive_filename",
         "original_filename",
@@ -99,11 +98,8 @@ def normalize(extracted: DataFrame, output: str, table: str | None = None) -> Da
             }
         )
     )
-    ranges = byte_ranges(found.where("status = 'ok'"), start="rows_start").withColumn("header_line", F.lit(0))
-    lines = reduce(
-        DataFrame.union,
-        (_staged_lines(read_blocks(ranges.where(F.col("table_type") == each.name)), each) for each in tables),
-    )
+    ranges = byte_ranges(found.where("status = 'ok'"), start="rows_start").withColumnRenamed("table_type", "table_name")
+    lines = _staged_lines(read_blocks(ranges))
     written = write_files(lines, f"{output}/files", ["staged_name"], ["file_id"], ["range_start", "line_no"], _COUNTS)
     entries = (
         found.withColumnRenamed("path", "original_path")
@@ -128,35 +124,3 @@ def normalize_archive_files(
     extracted = extract(Dataset(spark, folder).table("archives"), f"{output}/extracted")
     entries = normalize(extracted, f"{output}/staged", table)
     return entries.where("status != 'unknown_table'").drop("zip_name", "original_path", "normalized_path", "error")
-
-
-def _verify_export(typed: DataFrame, read_back: DataFrame, table: Table) -> None:
-    """Compare row counts and sums of row hashes per archive, which takes no shuffle of the rows."""
-    row_hash = F.xxhash64(*table.columns, *map(F.isnull, table.columns)).alias("row_hash")
-    sides = [rows.select("zip_name", row_hash, F.lit(sign).alias("sign")) for rows, sign in [(typed, 1), (read_back, -1)]]
-    balances = (
-        reduce(DataFrame.union, sides)
-        .groupBy("zip_name")
-        .agg(F.sum("sign").alias("rows"), exact_sum(F.shiftright("row_hash", 1) * F.col("sign")).alias("hashes"))
-    )
-    if differing := balances.where("rows != 0 OR hashes != 0").first():
-        raise RoundTripError(f"the {table.name} files of {differing['zip_name']} don't read back unchanged")
-
-
-def read_exported(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """The typed rows, with their ``zip_name``, of files written by ``export_staged``."""
-    lines = spark.read.schema("line string, zip_name string").text(path, lineSep="\n").fillna({"zip_name": ""})
-    return type_rows(fields_by_position(lines, table, ["zip_name"]), table)
-
-
-def export_staged(typed: DataFrame, table: Table, path: str) -> None:
-    """Write typed rows as staged lines to the new folder ``path``, one subfolder per archive, and check them."""
-    typed.selectExpr("zip_name", staged_line_sql(table)).write.partitionBy("zip_name").text(path, lineSep="\n")
-    _verify_export(typed, read_exported(typed.sparkSession, path, table), table)
-
-
-def export_staged_holdings(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Export every typed holding for a bulk loader, prove that the files read back unchanged, and list the lines."""
-    typed = Dataset(spark, folder).typed(INFOTABLE)
-    export_staged(typed, INFOTABLE, output or scratch_folder(spark, "export"))
-    return typed.selectExpr("zip_name", "line_no", f"{staged_line_sql(INFOTABLE)} AS staged_line")

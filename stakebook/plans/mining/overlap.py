@@ -10,7 +10,7 @@ from stakebook.operators.joins import skew_join
 from stakebook.operators.pagerank import bipartite_pagerank
 from stakebook.operators.similarity import similar_sets
 from stakebook.plans.holdings.positions import stock_positions
-from stakebook.session import checkpoint
+from stakebook.session import checkpoint, scratch_table
 from stakebook.sources.dataset import open_filings
 
 
@@ -69,6 +69,6 @@ def ownership_centrality(spark: SparkSession, folder: str, iterations: int = 20,
         ends = nodes.where(F.col("node_type") == node_type)
         ends = ends.selectExpr("period", f"node AS {node_type}", f"id AS {side}", f"strength AS {side}_strength")
         edges = skew_join(edges, ends, ["period", node_type]).withColumn(f"{side}_share", F.expr(f"weight / {side}_strength"))
-    scores = bipartite_pagerank(checkpoint(edges.select("left", "right", "left_share", "right_share")), iterations, damping)
+    scores = bipartite_pagerank(scratch_table(edges.select("left", "right", "left_share", "right_share")), iterations, damping)
     sized = skew_join(nodes, nodes.groupBy("period").agg(F.count("*").alias("nodes")), "period")
     return sized.join(scores, "id").selectExpr("period", "node_type", "node", "degree", "score / nodes AS score")

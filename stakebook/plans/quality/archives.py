@@ -9,11 +9,11 @@ from stakebook.functions.strict_json import JsonSchema, with_json_object
 from stakebook.functions.text import last_piece
 from stakebook.functions.values import date_sql, int_sql, text_sql
 from stakebook.operators.joins import skew_join
-from stakebook.schemas import TABLE_NAMES, TABLES
+from stakebook.schemas import TABLE_NAMES
 from stakebook.session import scratch_table
 from stakebook.sources.archives import is_data_file, unpack
 from stakebook.sources.dataset import Dataset
-from stakebook.sources.delimited import bound_columns, field_count, header_names, is_row, split_lines
+from stakebook.sources.delimited import field_count, is_row, split_lines, with_layout
 
 METADATA_FILE = "FORM13F_metadata.json"
 
@@ -33,7 +33,7 @@ def archive_health(spark: SparkSession, folder: str) -> DataFrame:
         "missing_tables": F.array_except(F.lit(sorted(TABLE_NAMES)), F.collect_set(with_header)),
     }
     return (
-        unpack(Dataset(spark, folder).table("archives"), with_data=False)
+        unpack(Dataset(spark, folder).spread("archives"), with_data=False)
         .groupBy(F.col("archive_filename").alias("filename"), "format", "status")
         .agg(*(F.when(F.col("status") == "ok", value).alias(name) for name, value in contents.items()))
     )
@@ -41,7 +41,7 @@ def archive_health(spark: SparkSession, folder: str) -> DataFrame:
 
 def archive_layout_check(spark: SparkSession, folder: str) -> DataFrame:
     """Each data file's lines and header against its table, to catch what a load by position would get wrong."""
-    blocks = unpack(Dataset(spark, folder).table("archives")).where(is_data_file())
+    blocks = unpack(Dataset(spark, folder).spread("archives")).where(is_data_file())
     surplus = F.when(is_row(), field_count() - F.col("header_fields"))
     counted = (
         split_lines(blocks.withColumn("header_fields", F.zeroifnull(field_count("header"))))
@@ -53,34 +53,21 @@ def archive_layout_check(spark: SparkSession, folder: str) -> DataFrame:
             F.count_if(surplus > 0).alias("long_rows"),
         )
     )
-    is_table = [(F.col("table_name") == table.name, table) for table in TABLES]
-    unbound = F.zip_with(header_names(), "bound", lambda name, column: F.when(column.isNull(), name))
-    present = F.array_distinct(F.array_compact("bound"))
-    return (
-        counted.withColumns(
-            {
-                "expected": F.coalesce(*(F.when(test, F.split(F.lit(",".join(table.columns)), ",")) for test, table in is_table)),
-                "bound": F.coalesce(*(F.when(test, bound_columns(table)) for test, table in is_table), F.array()),
-            }
-        )
-        .select(
-            "archive_filename",
-            "original_filename",
-            "line_ends",
-            "header_fields",
-            F.size("expected").cast("bigint").alias("expected_fields"),
-            "n_rows",
-            "short_rows",
-            "long_rows",
-            F.sort_array(F.array_except("expected", "bound")).alias("missing_columns"),
-            F.coalesce(F.sort_array(F.array_distinct(F.array_compact(unbound))), F.array()).alias("unknown_columns"),
-            (present != F.array_intersect("expected", present)).alias("reordered"),
-        )
-        .withColumn(
-            "fits_by_position",
-            F.expr("header_fields = expected_fields AND NOT reordered AND size(missing_columns) + short_rows + long_rows = 0"),
-        )
+    layout = with_layout(counted).selectExpr(
+        "archive_filename",
+        "original_filename",
+        "line_ends",
+        "header_fields",
+        "bigint(size(columns)) AS expected_fields",
+        "n_rows",
+        "short_rows",
+        "long_rows",
+        "sort_array(array_except(columns, bound)) AS missing_columns",
+        "sort_array(array_distinct(filter(header_names, (name, at) -> bound[at] IS NULL))) AS unknown_columns",
+        "array_remove(places, -1) != sort_array(array_remove(places, -1)) AS reordered",
     )
+    fits = "header_fields = expected_fields AND NOT reordered AND size(missing_columns) + short_rows + long_rows = 0"
+    return layout.withColumn("fits_by_position", F.expr(fits))
 
 
 def described_files(metadata: DataFrame) -> DataFrame:

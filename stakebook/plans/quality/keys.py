@@ -10,7 +10,7 @@ from stakebook.functions.values import staged_line_sql
 from stakebook.operators.joins import skew_join
 from stakebook.plans.quality.rules import across_tables, second_key_sql
 from stakebook.schemas import DEPENDENT_TABLES, SUBMISSION, TABLES, Table
-from stakebook.session import scratch_folder
+from stakebook.session import checkpoint, scratch_folder
 from stakebook.sources.dataset import Dataset, open_filings
 from stakebook.sources.stored_table import StoredTable
 
@@ -20,16 +20,16 @@ ORPHANS = "table_name string, accession_number string, zip_name string, line_no
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The keys that were delivered more than once: how many versions there are, and which row a load keeps.
 
-    A first pass reads the keys alone, so that the dearer distinct counts run on the repeated ones only.
+    Rows are cut down to a hash of their values, and the dearer distinct counts run on the repeated keys only.
     """
     dataset = Dataset(spark, folder)
     key = ["table_name", "accession_number", "second_key"]
 
     def keyed(table: Table) -> DataFrame:
-        version = f"{staged_line_sql(table)} AS version"
+        version = f"xxhash64({staged_line_sql(table)}) AS version"
         return dataset.typed(table).selectExpr("accession_number", second_key_sql(table), "zip_name", "line_no", version)
 
-    rows = across_tables(TABLES, keyed)
+    rows = checkpoint(across_tables(TABLES, keyed))
     repeated = rows.groupBy(*key).count().where("count > 1").select(key)
     kept = F.min(load_position("line_no"))
     return (

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stakebook.functions.text import trim
-from stakebook.schemas import Table
+from stakebook.functions.values import trimmed_sql
+from stakebook.schemas import TABLES, Table
+
+FIELDS = "split(line, '\t') AS fields"
 
 
 def split_lines(blocks: DataFrame) -> DataFrame:
@@ -30,34 +34,42 @@ def field_count(line: str = "line") -> Column:
     return F.expr(rf"octet_length({line}) - octet_length(replace({line}, '\t')) + 1L")
 
 
-def header_names() -> Column:
-    """The trimmed names in ``header``."""
-    return F.transform(F.split("header", "\t"), trim)
+def _of_table(values: Callable[[Table], Iterable[str]]) -> str:
+    """SQL for an array that depends on the row's ``table_name``."""
+    arrays = (f"WHEN '{table.name}' THEN array({', '.join(map(repr, values(table)))})" for table in TABLES)
+    return f"CASE table_name {' '.join(arrays)} END"
 
 
-def bound_columns(table: Table) -> Column:
-    """For each name in ``header``, the table's column that it stands for, or null. Case and spelling may vary."""
-    spellings = {spelling: field.name for field in table.fields for spelling in (field.name, field.raw_name)}
-    known = F.expr(f"map({', '.join(f'{spelling!r}, {name!r}' for spelling, name in spellings.items())})")
-    return F.transform(header_names(), lambda name: F.try_element_at(known, F.lower(name)))
+def with_layout(blocks: DataFrame) -> DataFrame:
+    """Bind each ``header`` to the columns of its ``table_name``: by name, raw or typed and in any case.
 
+    Adds the trimmed ``header_names`` and, for each, the column it is ``bound`` to or null. Adds the table's ``columns``
+    and, for each, its kind in ``kinds`` and its field's index in ``places``, which is -1 if the file lacks it.
+    """
+    raw_names = _of_table(lambda table: (field.raw_name for field in table.fields))
+    column_index = f"int(greatest(array_position(columns, lower(name)), array_position({raw_names}, lower(name)))) - 1"
+    return blocks.selectExpr(
+        "*",
+        f"{_of_table(lambda table: table.columns)} AS columns",
+        f"{_of_table(lambda table: (field.kind for field in table.fields))} AS kinds",
+        rf"transform(coalesce(split(header, '\t'), array()), name -> {trimmed_sql('name')}) AS header_names",
+    ).selectExpr(
+        "*",
+        f"transform(header_names, name -> get(columns, {column_index})) AS bound",
+        "transform(columns, column -> int(array_position(bound, column)) - 1) AS places",
+    )
 
-def _pick_fields(lines: DataFrame, table: Table, indexes: list[str], keep: list[str]) -> DataFrame:
-    fields = lines.withColumn("_fields", F.split("line", "\t"))
-    picked = [f"get(_fields, {index}) AS {field.raw_name}" for field, index in zip(table.fields, indexes)]
-    return fields.selectExpr(*picked, *keep)
 
+def _pick_fields(lines: DataFrame, table: Table, index_sql: str, keep: list[str]) -> DataFrame:
+    picked = (f"get(fields, {index_sql.format(at)}) AS {field.raw_name}" for at, field in enumerate(table.fields))
+    return lines.selectExpr("*", FIELDS).selectExpr(*picked, *keep)
 
-def fields_by_header(blocks: DataFrame, table: Table, keep: list[str]) -> DataFrame:
-    """Every line's raw fields, bound to columns by ``header`` and never by position, with the flag ``is_row``.
 
-    The header is resolved once per block. Absent columns and fields are null, and surplus ones are dropped.
-    """
-    places = {f"_at_{column}": F.expr(f"int(array_position(_bound, '{column}')) - 1") for column in table.columns}
-    located = blocks.withColumn("_bound", bound_columns(table)).withColumns(places)
-    return _pick_fields(split_lines(located).withColumn("is_row", is_row()), table, list(places), [*keep, "is_row"])
+def fields_by_header(blocks: DataFrame, table: Table, keep: list[str]) -> DataFrame:
+    """The raw rows in blocks ``with_layout``. Absent columns and fields are null, and surplus ones are dropped."""
+    return _pick_fields(split_lines(blocks).where(is_row()), table, "get(places, {})", keep)
 
 
 def fields_by_position(lines: DataFrame, table: Table, keep: list[str]) -> DataFrame:
     """The raw fields of each ``line`` that holds the table's columns in order."""
-    return _pick_fields(lines, table, [str(index) for index in range(len(table.fields))], keep)
+    return _pick_fields(lines, table, "{}", keep)

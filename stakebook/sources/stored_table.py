@@ -43,7 +43,7 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes don't change the result."""
-        return self._scan(self._live_versions()).select(self.schema.names)
+        return self._scan(self._live_versions()).selectExpr(*self.schema.names)
 
     def prepare(self, rows: DataFrame, tag: str | None = None) -> versions.Version:
         """Write rows that stay invisible until they are passed to ``commit``."""
@@ -51,13 +51,13 @@ class StoredTable:
             if version.summary["tag"] == tag:
                 return version
         path = versions.next_path(self.path)
-        rows.select(self.schema.names).write.options(**self._options).partitionBy(*self._partition_by).parquet(path)
+        rows.selectExpr(*self.schema.names).write.options(**self._options).partitionBy(*self._partition_by).parquet(path)
         return versions.Version(path, {"tag": tag})
 
     def commit(self, version: versions.Version, **summary: object) -> DataFrame:
         """Make prepared rows part of the table, and return them as stored."""
         versions.publish(version.path, {**summary, **version.summary})
-        return self._scan([version]).select(self.schema.names)
+        return self._scan([version]).selectExpr(*self.schema.names)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         return self.commit(self.prepare(rows, tag))
@@ -81,8 +81,8 @@ class StoredTable:
         rows = add
         if touched:
             kept = skew_join(stored.where(_in_files(touched)), remove, remove.columns, "left_anti")
-            kept = kept.select(self.schema.names)
-            rows = kept if add is None else kept.unionByName(add.select(self.schema.names))
+            kept = kept.selectExpr(*self.schema.names)
+            rows = kept if add is None else kept.unionByName(add.selectExpr(*self.schema.names))
         if rows is not None:
             self.commit(self.prepare(rows), retired_files=touched)
 

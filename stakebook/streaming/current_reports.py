@@ -61,9 +61,9 @@ def track_reports(submissions: DataFrame, coverpages: DataFrame, state: str) ->
         log = deliveries.read()
 
         def related(rows: DataFrame, by: list[str]) -> DataFrame:
-            return skew_join(log, rows.select(by).distinct(), by, "left_semi")
+            return skew_join(log, rows.select(by), by, "left_semi")
 
-        touched = related(arrived, SUBMISSION.key).select(REPORT).distinct()
+        touched = checkpoint(related(arrived, SUBMISSION.key).select(REPORT).distinct())
         winners = first_per_key(related(related(touched, REPORT), SUBMISSION.key), SUBMISSION.key, load_order("line_no"))
         described = checkpoint(describe_filings(skew_join(winners, touched, REPORT, "left_semi"), coverpages))
         reports.merge(touched, _summarize(described))

@@ -9,9 +9,9 @@ from stakebook.plans.holdings.amendments import effective_filings
 from stakebook.plans.holdings.positions import effective_positions
 from stakebook.plans.holdings.refresh import POSITIONS, refresh_positions_incrementally
 from stakebook.plans.ingest.end_to_end import MISSING_ARCHIVES, Ingest, StageFailed, ingest_end_to_end
+from stakebook.plans.ingest.export import RoundTripError, export_staged_holdings
 from stakebook.plans.ingest.loading import incremental_archive_load, load_holdings, load_raw_tables
 from stakebook.plans.ingest.maintenance import cascade_delete_filings, rebuild_from_scratch, upsert_corrected_holdings
-from stakebook.plans.ingest.normalizing import RoundTripError, export_staged_holdings
 from stakebook.plans.ingest.staged_loading import FILE_REPORT, load_staged, staged_files_in, staged_files_of
 from stakebook.plans.quality.filings import reconcile_other_managers
 from stakebook.schemas import INFOTABLE, SUBMISSION, SUMMARYPAGE, TABLES

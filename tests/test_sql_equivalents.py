@@ -5,7 +5,7 @@ import pytest
 from stakebook.plans.assistant import answers, requests
 from stakebook.plans.crawl import monitoring
 from stakebook.plans.holdings import amendments, as_filed, changes, ownership, positions, refresh
-from stakebook.plans.ingest import bookkeeping, loading, maintenance, normalizing
+from stakebook.plans.ingest import bookkeeping, export, loading, maintenance, normalizing
 from stakebook.plans.managers import identity, included, networks, profiles
 from stakebook.plans.mining import overlap
 from stakebook.plans.quality import fields, filings, keys, report
@@ -51,7 +51,7 @@ QUERIES = [
     networks.reporting_chains,
     overlap.co_held_securities,
     normalizing.normalize_coverpages,
-    normalizing.export_staged_holdings,
+    export.export_staged_holdings,
     loading.load_holdings,
     loading.backfill_unmarked_holdings,
     maintenance.upsert_corrected_holdings,
