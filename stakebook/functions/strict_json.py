@@ -6,6 +6,7 @@ strictly into variants, and a value counts only if it has the JSON type that the
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 from functools import reduce
 
@@ -68,6 +69,18 @@ class JsonSchema:
 
         return below(self.shape, [])
 
+    def example(self) -> str:
+        """The schema as the empty JSON document that a prompt shows to a model."""
+
+        def blank(shape: Shape) -> object:
+            if isinstance(shape, dict):
+                return {key: blank(part) for key, part in shape.items()}
+            if isinstance(shape, list):
+                return [blank(shape[0])]
+            return " | ".join(shape) if isinstance(shape, tuple) else shape()
+
+        return json.dumps(blank(self.shape), indent=2)
+
     def shape_at(self, path: str) -> Shape:
         return reduce(dict.__getitem__, path.split("."), self.shape)
 

@@ -97,6 +97,11 @@ def staged_line_sql(table: Table) -> str:
     return f"concat_ws('\t', {fields})"
 
 
+def row_hash_sql(table: Table) -> str:
+    """A hash of a typed row's values. Spark's hash functions skip nulls, so where the nulls are is hashed too."""
+    return f"xxhash64({', '.join(f'{column}, {column} IS NULL' for column in table.columns)})"
+
+
 def type_rows(raw: DataFrame, table: Table, *extras: str) -> DataFrame:
     """Type the table's raw fields. Other columns pass through, and ``extras`` are computed from the raw ones."""
     raw_names = [field.raw_name for field in table.fields]

@@ -14,6 +14,7 @@ REJECTED = "rejected"
 _LANE = "_lane"
 _TAKEN = "_taken"
 _FINAL_LANE = -1
+_LANES_PER_PARTITION = 16
 
 
 def _is_complete(key: Sequence[str]) -> Column:
@@ -46,15 +47,16 @@ def label_inserts(
     """Keep every row and add the ``outcome`` of inserting it into a table that already holds ``taken_keys``.
 
     A row is *rejected* if its key has a null, *inserted* if it is the first in ``order`` with a free key, and
-    otherwise *ignored*. Rows first compete within their input partition, their lane. Only each lane's winner moves on
+    otherwise *ignored*. Rows first compete within a lane, a part of their input partition. Only its winner moves on
     to meet the others and the taken keys, so the copies of a hot key stay spread over the tasks.
 
     The result is partitioned by ``cluster_by``, which must depend on the key alone.
     """
     complete = _is_complete(key)
+    lane = f"spark_partition_id() * {_LANES_PER_PARTITION} + pmod(hash({order[-1]}), {_LANES_PER_PARTITION})"
     wins_lane = F.row_number().over(Window.partitionBy(*key, _LANE).orderBy(*order)) == 1
     entrants = (
-        rows.withColumn(_LANE, F.spark_partition_id())
+        rows.withColumn(_LANE, F.expr(lane))
         .withColumn(_LANE, F.when(complete & wins_lane, _FINAL_LANE).otherwise(F.col(_LANE)))
         .unionByName(taken_keys.selectExpr(*key, f"{_FINAL_LANE} AS {_LANE}", f"true AS {_TAKEN}"), True)
         .repartition(*cluster_by, _LANE)

@@ -28,6 +28,11 @@ def skew_join(many: DataFrame, other: DataFrame, on: str | Sequence[str], how: s
     return joined.drop(_KEY_HASH)
 
 
+def keep_matching(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+    """The rows that equal some row of ``keys`` in its columns; all rows without ``keys``."""
+    return rows if keys is None else skew_join(rows, keys, keys.columns, "left_semi")
+
+
 def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join in which a key may have many rows on both sides.
 

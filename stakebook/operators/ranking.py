@@ -23,6 +23,11 @@ def _cut_into_slices(rows: DataFrame, group: Sequence[str], order: Sequence[Colu
     return checkpoint(rows.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id()))
 
 
+def _one_task_per_slice(slices: DataFrame) -> DataFrame:
+    """Hashing the slice numbers, as a window would, gives some tasks several slices and others none."""
+    return slices.repartitionById(max(slices.rdd.getNumPartitions(), 1), _SLICE)
+
+
 def _group_key(group: Sequence[str]) -> Column:
     """The group as one value that joins even if it holds nulls, or has no columns."""
     return F.struct(F.lit(True).alias("any"), *group).alias(_GROUP)
@@ -71,7 +76,8 @@ def _add_sums(
 def running_sums(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], **amounts: Column) -> DataFrame:
     """For each amount add ``NAME``, its sum up to this row of the group, and ``NAME_total``, the group's sum."""
     slices = _cut_into_slices(rows, group, order)
-    return _add_sums(slices, _other_slices(slices, group, amounts), group, order, amounts).drop(_SLICE)
+    others = _other_slices(slices, group, amounts)
+    return _add_sums(_one_task_per_slice(slices), others, group, order, amounts).drop(_SLICE)
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -89,7 +95,7 @@ def rank_descending(rows: DataFrame, group: Sequence[str], value: str, row_id: s
     slices = _cut_into_slices(rows, group, order)
     others = _other_slices(slices, group, amounts)
     split_groups = slices.withColumn(_GROUP, _group_key(group)).join(F.broadcast(others), _GROUP, "left_semi")
-    placed = _add_sums(slices, others, group, order, amounts)
+    placed = _add_sums(_one_task_per_slice(slices), others, group, order, amounts)
     placed = _add_sums(placed, _other_slices(split_groups, tie, tie_amounts), tie, [row_id], tie_amounts)
     rank = F.when(F.col(value).isNotNull(), F.col("_place") - F.col("_place_in_tie") + 1)
     return placed.withColumn("rank", rank).drop(_SLICE, "_place", "_place_total", "_place_in_tie", "_place_in_tie_total")

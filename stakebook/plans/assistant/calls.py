@@ -54,25 +54,26 @@ def analyze_call_recordings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _violation(path: str) -> Column:
+def _checked_field(path: str) -> Column:
     value = CALL_ANSWER.get(path)
     if path == _SCORE:
         allowed, label = value.between(*_SCORE_RANGE), F.lit(None).cast("string")
     else:
         allowed, label = value.isin("", *CALL_ANSWER.shape_at(path)), value
-    problem = F.when(CALL_ANSWER.is_missing(path), "missing").when(value.isNull(), "wrong_type")
-    return F.struct(
-        F.lit(path).alias("field"),
-        problem.when(~allowed, "not_allowed").alias("problem"),
-        F.when(~allowed, label).alias("label"),
-    )
+    absent = CALL_ANSWER.is_missing(path)
+    return F.struct(F.lit(path).alias("field"), absent.alias("absent"), allowed.alias("allowed"), label.alias("label"))
 
 
 def call_label_violations(spark: SparkSession, folder: str) -> DataFrame:
     """The labels and scores in valid call analyses that are missing, of the wrong type, or off their lists."""
     labels = [path for path in CALL_ANSWER.paths() if isinstance(CALL_ANSWER.shape_at(path), tuple)]
-    checks = F.when(F.col("is_valid"), F.array(*map(_violation, [_SCORE, *labels])))
-    return _answers(spark, folder).select("call_id", F.inline(checks)).where("problem IS NOT NULL")
+    fields = F.when(F.col("is_valid"), F.array(*map(_checked_field, [_SCORE, *labels])))
+    problem = "CASE WHEN absent THEN 'missing' WHEN allowed IS NULL THEN 'wrong_type' ELSE 'not_allowed' END AS problem"
+    return (
+        _answers(spark, folder)
+        .select("call_id", F.inline(F.filter(fields, lambda field: ~field["allowed"].eqNullSafe(True))))
+        .selectExpr("call_id", "field", problem, "label")
+    )
 
 
 def call_quote_grounding(spark: SparkSession, folder: str) -> DataFrame:

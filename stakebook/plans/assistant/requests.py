@@ -6,12 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakebook.functions.prompts import analysis_prompt, chat_messages, plain_prompt, single_prompt
-from stakebook.functions.text import is_filled
-from stakebook.plans.assistant.answer_formats import PLAIN, RECORDING, WEBDATA, logged_calls
+from stakebook.functions.text import WHITE_SPACE_CLASS, is_filled
+from stakebook.plans.assistant.answer_formats import PLAIN, RECORDING, WEB_ANSWER, WEBDATA, logged_calls
 from stakebook.sources.dataset import Dataset
 
 PROMPT_INPUTS = ["analysis_type", "prompt_template", "output_format", "input_text", "include_content"]
 
+WEB_SYSTEM_PROMPT = "Answer with one JSON object and nothing else."
+WEB_TEMPLATE = (
+    "Describe the text below in this shape, leaving empty whatever it doesn't say:\n\n"
+    "{output_format}\n\nContent:\n{content}"
+)
+
 # The roles that a flattened chat keeps.
 _ROLES = ("system", "user", "assistant")
 
@@ -38,6 +44,18 @@ def render_analysis_prompts(spark: SparkSession, folder: str) -> DataFrame:
     return with_prompts(calls).select("call_id", "analysis_type", "has_content", "prompt")
 
 
+def render_document_prompts(spark: SparkSession, folder: str, template: str = WEB_TEMPLATE) -> DataFrame:
+    """A web-content request for every text in ``documents`` that isn't blank, in the form ``run_inference`` takes.
+
+    The format shown to the model is made from the schema that reads its answers, so the two can't drift apart.
+    """
+    documents = Dataset(spark, folder).table("documents").where(F.col("text").rlike(f"[^{WHITE_SPACE_CLASS}]"))
+    prompt = F.replace(F.lit(template.replace("{output_format}", WEB_ANSWER.example())), F.lit("{content}"), "text")
+    return documents.select(
+        F.col("doc_id").alias("call_id"), F.lit(WEB_SYSTEM_PROMPT).alias("system_prompt"), prompt.alias("prompt")
+    )
+
+
 def assemble_request_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Every plain call as a list of messages and as a single prompt. A template with a stray brace is flagged."""
     system_prompt, user_text = F.col("system_prompt"), F.col("prompt")

@@ -40,13 +40,15 @@ def with_anchors(pages: DataFrame) -> DataFrame:
     return pages.withColumn("anchors", html.anchors("html")).withColumn("anchors", F.transform(trimmed, describe))
 
 
+def read_catalogue(spark: SparkSession, catalogue: str) -> DataFrame:
+    """The entries in the ``pages`` list of a JSON file, numbered from 1."""
+    entries = read_documents(spark, catalogue, _CATALOGUE).select(F.posexplode("pages"))
+    return entries.selectExpr("pos + 1L AS page_id", "col.*")
+
+
 def catalogued_pages(catalogue: str, fetches: DataFrame) -> DataFrame:
-    """The pages that a JSON catalogue lists, numbered from 1, each with the newest fetch of its url."""
-    entries = (
-        read_documents(fetches.sparkSession, catalogue, _CATALOGUE)
-        .select(F.posexplode("pages"))
-        .selectExpr("pos + 1L AS page_id", "col.*")
-    )
+    """The pages that a JSON catalogue lists, each with the newest fetch of its url."""
+    entries = read_catalogue(fetches.sparkSession, catalogue)
     newest = first_per_key(fetches, ["url"], [F.desc("fetched_at"), F.desc("page_id")])
     pages = skew_join(entries, newest.select("url", "fetched_at", "html", "fetch_error"), "url", "left")
     return pages.withColumn("fetch_error", F.expr("if(fetched_at IS NULL, 'never fetched', fetch_error)"))

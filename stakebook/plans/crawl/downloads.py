@@ -1,9 +1,10 @@
-"""Deciding which discovered files are still needed, and fetching them."""
+"""Fetching pages, deciding which of their files are still needed, and downloading those."""
 
 from __future__ import annotations
 
 import shutil
 from collections.abc import Iterator, Sequence
+from datetime import UTC, datetime
 from functools import reduce
 from typing import BinaryIO
 
@@ -14,7 +15,7 @@ from stakebook.functions.archive_names import UNKNOWN
 from stakebook.functions.text import contains_ignoring_case, last_piece
 from stakebook.operators.flat_map import flat_map
 from stakebook.plans.crawl.discovery import FLAT_MANIFEST, LINK_MANIFEST, discover_file_links, discover_zip_links
-from stakebook.session import in_parallel, scratch_folder, task_count
+from stakebook.session import checkpoint, in_parallel, scratch_folder, task_count
 from stakebook.sources import files
 from stakebook.sources.dataset import Dataset
 from stakebook.sources.http import HttpClient
@@ -69,6 +70,25 @@ def plan_downloads(
     return decide_downloads(read_listings(spark, list(jobs)), Dataset(spark, folder).table("archives"), archive_filter)
 
 
+def _in_lanes(requests: DataFrame, client: HttpClient) -> DataFrame:
+    """Give each ``url`` one of its host's lanes, and each lane one task. Politeness is why a host gets no more."""
+    host = F.lower(F.regexp_extract("url", "//([^/?#]*)", 1))
+    lane = F.concat_ws(" ", host, F.pmod(F.hash("url"), F.lit(client.connections)))
+    return requests.withColumn("lane", lane).repartition(task_count(requests.sparkSession), "lane")
+
+
+def fetch_pages(entries: DataFrame, client: HttpClient | None = None) -> DataFrame:
+    """Fetch the entries of ``read_catalogue``, once, as rows for the ``index_pages`` table. Scripts aren't run."""
+    client = client or HttpClient()
+
+    def fetch(url: str | None, lane: str) -> Iterator[tuple]:
+        reply = client.request(lane, url or "", lambda response: response.read().decode(errors="replace"))
+        yield datetime.now(UTC), reply.result, reply.error
+
+    fetched = "fetched_at timestamp, html string, fetch_error string"
+    return checkpoint(flat_map(_in_lanes(entries, client), fetch, ["url", "lane"], fetched, drop=["lane"]))
+
+
 def fetch_files(plan: DataFrame, download_folder: str, report: str, client: HttpClient | None = None) -> DataFrame:
     """Carry out a download plan, and report each file as ``downloaded``, ``skipped`` or ``failed``.
 
@@ -95,10 +115,8 @@ def fetch_files(plan: DataFrame, download_folder: str, report: str, client: Http
             reply = client.request(lane, url, save)
             yield "failed" if reply.error else "downloaded", reply.tries, reply.result, reply.error
 
-    host = F.lower(F.regexp_extract("url", "//([^/?#]*)", 1))
-    lanes = plan.withColumn("lane", F.concat_ws(" ", host, F.pmod(F.hash("filename"), F.lit(client.connections))))
     outcomes = flat_map(
-        lanes.repartition(task_count(spark), "lane"),
+        _in_lanes(plan, client),
         download,
         ["action", "filename", "url", "lane"],
         "status string, tries int, size_bytes bigint, error string",

@@ -11,6 +11,7 @@ from stakebook.functions.filings import dollar_value, exact, exact_sum, ratio
 from stakebook.operators.joins import skew_join
 from stakebook.operators.ranking import number_rows, rank_descending
 from stakebook.schemas import COVERPAGE, INFOTABLE, SUBMISSION, SUMMARYPAGE, Table
+from stakebook.session import scratch_table
 from stakebook.sources.dataset import Filings, open_filings
 
 # 2^13 registers give the distinct counts a standard error of about one percent.
@@ -22,19 +23,29 @@ def _own_columns(filings: Filings, table: Table) -> DataFrame:
 
 
 def holdings_by_security(
-    spark: SparkSession, folder: str, since: date = date(2023, 1, 1), cik: str | int | None = None
+    spark: SparkSession,
+    folder: str,
+    since: date = date(2023, 1, 1),
+    cik: str | int | None = None,
+    ignore_case: bool = False,
 ) -> DataFrame:
     """Each manager's shares and value per issuer name and cusip, over the reports from ``since`` on.
 
     ``value`` is summed as filed and can mix units; ``value_usd`` is in dollars. ``cik`` picks one manager, with or
-    without leading zeros.
+    without leading zeros. ``ignore_case`` merges spellings that differ only in case.
     """
     filings = open_filings(spark, folder)
     reports = filings.loaded(SUBMISSION).where(F.col("cik").isNotNull() & (F.col("periodofreport") >= F.lit(since)))
-    if cik is not None:
-        reports = reports.where(F.col("cik") == str(cik).strip().zfill(10))
+    reports = reports.select("accession_number", "cik", "filing_date")
+    if cik is None:
+        holdings = filings.loaded(INFOTABLE)
+    else:
+        reports = scratch_table(reports.where(F.col("cik") == str(cik).strip().zfill(10)))
+        holdings = filings.loaded(INFOTABLE, among=reports.select("accession_number"))
+    if ignore_case:
+        holdings = holdings.withColumns({column: F.upper(column) for column in ("nameofissuer", "cusip")})
     return (
-        skew_join(filings.loaded(INFOTABLE), reports.select("accession_number", "cik", "filing_date"), "accession_number")
+        skew_join(holdings, reports, "accession_number")
         .groupBy("cik", "nameofissuer", "cusip")
         .agg(
             exact_sum("sshprnamt").alias("shares"),

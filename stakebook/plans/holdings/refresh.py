@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakebook.functions.filings import EXACT
+from stakebook.functions.tables import across_tables
 from stakebook.operators.joins import skew_join
 from stakebook.plans.holdings.amendments import REPORT, holdings_filings
 from stakebook.plans.holdings.positions import POSITION, positions, sum_positions
@@ -24,10 +23,8 @@ POSITIONS = (
 
 def _touched_reports(dataset: Dataset, applied: DataFrame) -> DataFrame:
     """The reports that a filing with new rows belongs to, before or after: a new submission can move a filing."""
-    rows = reduce(
-        DataFrame.union,
-        (dataset.typed(table).select("accession_number", "zip_name") for table in (SUBMISSION, COVERPAGE, INFOTABLE)),
-    )
+    tables = (SUBMISSION, COVERPAGE, INFOTABLE)
+    rows = across_tables(tables, lambda table: dataset.typed(table).select("accession_number", "zip_name"))
     touched = skew_join(rows, applied, "zip_name", "left_anti").select("accession_number").distinct()
     homes = holdings_filings(dataset).union(holdings_filings(dataset.restricted_to(applied)))
     return homes.join(touched, "accession_number").select(*REPORT).distinct()

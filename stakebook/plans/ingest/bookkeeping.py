@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakebook.functions.archive_names import filing_window, zip_name_of
+from stakebook.functions.tables import across_tables
 from stakebook.operators.ranking import number_rows
-from stakebook.plans.quality.rules import across_tables
 from stakebook.schemas import SUBMISSION, TABLES
 from stakebook.sources.dataset import Dataset
 from stakebook.sources.warehouse import Warehouse
@@ -28,10 +28,14 @@ def ledger_state(spark: SparkSession, folder: str, warehouse_path: str | None =
     return listed.select("zip_name", "imported_at", F.zeroifnull("imports").alias("imports"), "position")
 
 
+def _rows_per_file(dataset: Dataset) -> DataFrame:
+    rows = across_tables(TABLES, lambda table: dataset.table(table.name).select("zip_name"))
+    return rows.groupBy("zip_name", "table_name").count()
+
+
 def ledger_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Every known archive name as ``imported``, still ``pending``, or marked although its ``files_gone``."""
     dataset = Dataset(spark, folder)
-    unpacked = across_tables(TABLES, lambda table: dataset.table(table.name).select("zip_name"))
     packed = dataset.table("archives").select(zip_name_of("filename").alias("zip_name"), "filename").dropna()
     status = (
         F.when(F.isnull("imported_at"), "pending")
@@ -39,8 +43,7 @@ def ledger_audit(spark: SparkSession, folder: str) -> DataFrame:
         .otherwise("imported")
     )
     return (
-        unpacked.groupBy("zip_name", "table_name")
-        .count()
+        _rows_per_file(dataset)
         .unionByName(packed, allowMissingColumns=True)
         .unionByName(dataset.table("import_marks"), allowMissingColumns=True)
         .groupBy("zip_name")
@@ -72,3 +75,15 @@ def archive_coverage(spark: SparkSession, folder: str) -> DataFrame:
     )
     in_time_order = number_rows(archives, [], [F.asc_nulls_last("window_start"), "zip_name"])
     return in_time_order.select("zip_name", "window_start", "window_end", "position", "n_rows", *verdicts)
+
+
+def delivery_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """How many files and raw rows were delivered per table, per archive and in ``total``, to size a load."""
+    dataset = Dataset(spark, folder)
+    level = "CASE WHEN table_name IS NOT NULL THEN 'table' WHEN zip_name IS NOT NULL THEN 'archive' ELSE 'total' END"
+    return (
+        _rows_per_file(dataset)
+        .groupingSets([["table_name"], ["zip_name"], []], "table_name", "zip_name")
+        .agg(F.count("*").alias("files"), F.sum("count").alias("n_rows"), F.max("count").alias("largest_file_rows"))
+        .selectExpr(f"{level} AS level", "coalesce(table_name, zip_name, '') AS name", "* EXCEPT (table_name, zip_name)")
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stakebook.functions.filings import total
-from stakebook.functions.values import staged_line_sql, type_rows
+from stakebook.functions.values import row_hash_sql, staged_line_sql, type_rows
 from stakebook.schemas import INFOTABLE, Table
 from stakebook.session import scratch_folder
 from stakebook.sources.dataset import Dataset
@@ -19,8 +19,7 @@ class RoundTripError(RuntimeError):
 
 def _digest(table: Table) -> list[Column]:
     """The number of rows and the sum of their hashes, which compare two tables without shuffling either."""
-    nulls = ", ".join(f"{column} IS NULL" for column in table.columns)
-    row_hash = F.expr(f"xxhash64(zip_name, {', '.join(table.columns)}, {nulls})")
+    row_hash = F.expr(f"xxhash64(zip_name, {row_hash_sql(table)})")
     return [F.count("*").alias("rows"), total(row_hash).cast("string").alias("hashes")]
 
 

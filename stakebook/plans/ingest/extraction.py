@@ -7,19 +7,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakebook.functions.archive_names import MemberFilter, extracted_name, table_type
+from stakebook.functions.archive_names import NAME_SEPARATOR, MemberFilter, extracted_name, table_type, zip_name_in
 from stakebook.functions.text import contains_ignoring_case, last_piece
 from stakebook.session import scratch_folder, scratch_table
 from stakebook.sources.archives import archives_in, unpack
 from stakebook.sources.dataset import Dataset
 from stakebook.sources.manifests import Manifest, read_totals
-from stakebook.sources.text_files import write_files
+from stakebook.sources.text_files import list_files, write_files
 
 ARCHIVE_REPORT = Manifest("archives", "archive_filename string, status string, error string")
 EXTRACTION_MANIFEST = Manifest(
     "extracted_files",
-    "archive_filename string, original_filename string, extracted_name string, extracted_path string,"
-    " table_type string, size_bytes bigint, sha256 string",
+    "archive_filename string, original_filename string, extracted_name string, table_type string, size_bytes bigint,"
+    " sha256 string, zip_name string, extracted_path string",
 )
 
 
@@ -67,6 +67,21 @@ def extract(archives: DataFrame, output: str, options: ExtractOptions = ExtractO
     )
 
 
+def extracted_files_in(spark: SparkSession, extraction_folder: str) -> DataFrame:
+    """Manifest entries for files that were unpacked elsewhere, in either layout, so that they can be normalised."""
+    name = last_piece("path")
+    is_flat = name.contains(NAME_SEPARATOR)
+    member = F.when(is_flat, F.split(name, NAME_SEPARATOR, 2)[1]).otherwise(name)
+    zip_name = F.when(is_flat, zip_name_in("path")).otherwise(F.split_part("path", F.lit("/"), F.lit(-2)))
+    return list_files(spark, extraction_folder).where(MemberFilter().keeps(member)).select(
+        F.expr("string(NULL) AS archive_filename"),
+        member.alias("original_filename"),
+        zip_name.alias("zip_name"),
+        F.col("path").alias("extracted_path"),
+        table_type(member).alias("table_type"),
+    )
+
+
 def extract_archives(
     spark: SparkSession,
     folder: str,
@@ -76,4 +91,4 @@ def extract_archives(
 ) -> DataFrame:
     """Unpack the ``archives`` table, or the files in ``download_folder``; one row per member that was written."""
     archives = archives_in(spark, download_folder) if download_folder else Dataset(spark, folder).table("archives")
-    return extract(archives, output or scratch_folder(spark, "extracted"), options).drop("extracted_path")
+    return extract(archives, output or scratch_folder(spark, "extracted"), options).drop("zip_name", "extracted_path")

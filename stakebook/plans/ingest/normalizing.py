@@ -81,7 +81,7 @@ def normalize(extracted: DataFrame, output: str, table: str | None = None) -> Da
         "archive_filename",
         "original_filename",
         F.lower("table_type").alias("table_type"),
-        F.coalesce(zip_name_of("archive_filename"), zip_name_in("extracted_path")).alias("zip_name"),
+        F.coalesce("zip_name", zip_name_of("archive_filename"), zip_name_in("extracted_path")).alias("zip_name"),
         F.col("extracted_path").alias("path"),
     )
     status = (

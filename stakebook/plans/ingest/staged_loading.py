@@ -30,11 +30,11 @@ LOAD_REPORT = Manifest(
 _FILE = ["path", "zip_name", "table_name", "archive_filename", "original_filename"]
 
 
-def staged_files_in(spark: SparkSession, folder: str) -> DataFrame:
+def staged_files_in(spark: SparkSession, staging_folder: str) -> DataFrame:
     """The files named ``ZIP__TABLE_normalized.tsv`` below a folder, for ``load_staged``."""
     name = last_piece("path")
     return (
-        list_files(spark, folder)
+        list_files(spark, staging_folder)
         .where(name.endswith(STAGED_SUFFIX) & name.contains(NAME_SEPARATOR))
         .select(
             "path",

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stakebook.functions.tables import across_tables, second_key_sql
 from stakebook.functions.text import name_key
 from stakebook.operators.edit_distance import one_edit_apart
 from stakebook.operators.joins import skew_join
 from stakebook.plans.managers.profiles import filer_covers
-from stakebook.plans.quality.rules import across_tables, second_key_sql
 from stakebook.schemas import OTHERMANAGER, OTHERMANAGER2, Table
 from stakebook.session import checkpoint
 from stakebook.sources.dataset import open_filings

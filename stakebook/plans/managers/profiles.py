@@ -1,4 +1,4 @@
-"""Where managers are, what they were called, and who submits their filings."""
+"""Where managers are, what they were called, who submits their filings, and how promptly."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stakebook.functions.filings import quarter_end
 from stakebook.functions.values import LAST_CENTURY
+from stakebook.plans.holdings.amendments import REPORT, holdings_filings
 from stakebook.schemas import COVERPAGE, SUBMISSION
 from stakebook.sources.dataset import Dataset, Filings, open_filings
 
@@ -85,3 +86,19 @@ def filings_by_submitter(spark: SparkSession, folder: str) -> DataFrame:
             F.max("sequence").alias("last_sequence"),
         )
     )
+
+
+def filing_timeliness(spark: SparkSession, folder: str, days_allowed: int = 45) -> DataFrame:
+    """Per quarter: how many managers reported holdings, how soon after its end, and how many filed late or again."""
+    reports = (
+        holdings_filings(open_filings(spark, folder))
+        .groupBy(*REPORT)
+        .agg(F.min(F.date_diff("filing_date", "period")).cast("bigint").alias("days"), F.count("*").alias("filings"))
+    )
+    return reports.groupBy("period").agg(
+        F.count("*").alias("managers"),
+        F.count_if(F.col("days") > days_allowed).alias("late_managers"),
+        F.count_if(F.col("filings") > 1).alias("amending_managers"),
+        F.avg("days").alias("mean_days"),
+        F.max("days").alias("longest_days"),
+    )

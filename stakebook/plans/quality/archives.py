@@ -10,7 +10,7 @@ from stakebook.functions.text import last_piece
 from stakebook.functions.values import date_sql, int_sql, text_sql
 from stakebook.operators.joins import skew_join
 from stakebook.schemas import TABLE_NAMES
-from stakebook.session import scratch_table
+from stakebook.session import checkpoint, scratch_table, task_count
 from stakebook.sources.archives import is_data_file, unpack
 from stakebook.sources.dataset import Dataset
 from stakebook.sources.delimited import field_count, is_row, split_lines, with_layout
@@ -81,7 +81,7 @@ def described_files(metadata: DataFrame) -> DataFrame:
             column["datatype"]["base"].alias("base_type"),
             column["datatype"]["maxLength"].try_cast("bigint").alias("max_length"),
             column["required"].eqNullSafe(True).alias("required"),
-            F.array_contains(key, column["name"]).eqNullSafe(True).alias("in_key"),
+            F.array_contains("key", column["name"]).eqNullSafe(True).alias("in_key"),
         )
 
     return (
@@ -90,9 +90,11 @@ def described_files(metadata: DataFrame) -> DataFrame:
         .select(
             "archive_filename",
             _DESCRIPTION.get("url").alias("file_name"),
-            F.transform(_DESCRIPTION.get("tableSchema.columns"), rule).alias("columns"),
+            _DESCRIPTION.get("tableSchema.columns").alias("columns"),
+            key.alias("key"),
         )
         .distinct()
+        .select("archive_filename", "file_name", F.transform("columns", rule).alias("columns"))
     )
 
 
@@ -105,7 +107,8 @@ def validate_against_metadata(spark: SparkSession, folder: str) -> DataFrame:
     unpacked = unpacked.withColumn("is_metadata", F.col("file_name") == METADATA_FILE)
     blocks = scratch_table(unpacked.where(F.col("is_metadata") | is_data_file()), "is_metadata")
     document = F.expr("try_validate_utf8(string(listagg(data) WITHIN GROUP (ORDER BY first_line)))")
-    described = described_files(blocks.where("is_metadata").groupBy("archive_filename").agg(document.alias("document")))
+    metadata = blocks.where("is_metadata").repartition(task_count(spark), "archive_filename")
+    described = checkpoint(described_files(metadata.groupBy("archive_filename").agg(document.alias("document"))))
 
     file = ["archive_filename", "file_name"]
     # An empty stand-in block keeps the described files that the archive lacks.

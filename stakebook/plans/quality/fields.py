@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakebook.functions.filings import ratio
+from stakebook.functions.tables import across_tables
 from stakebook.functions.text import ascii_upper
 from stakebook.functions.values import text_sql, type_rows, unparseable_sql
-from stakebook.plans.quality.rules import across_tables, missing_sql, off_list_sql, too_long_sql
+from stakebook.plans.quality.rules import missing_sql, off_list_sql, too_long_sql
 from stakebook.schemas import TABLES, Field, Table
 from stakebook.sources.dataset import Dataset, open_filings
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakebook.functions.archive_names import load_position
-from stakebook.functions.values import staged_line_sql
+from stakebook.functions.tables import across_tables, second_key_sql
+from stakebook.functions.values import row_hash_sql, staged_line_sql
 from stakebook.operators.joins import skew_join
-from stakebook.plans.quality.rules import across_tables, second_key_sql
 from stakebook.schemas import DEPENDENT_TABLES, SUBMISSION, TABLES, Table
-from stakebook.session import checkpoint, scratch_folder
+from stakebook.session import checkpoint, scratch_folder, scratch_table
 from stakebook.sources.dataset import Dataset, open_filings
 from stakebook.sources.stored_table import StoredTable
 
@@ -26,7 +26,7 @@ def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     key = ["table_name", "accession_number", "second_key"]
 
     def keyed(table: Table) -> DataFrame:
-        version = f"xxhash64({staged_line_sql(table)}) AS version"
+        version = f"{row_hash_sql(table)} AS version"
         return dataset.typed(table).selectExpr("accession_number", second_key_sql(table), "zip_name", "line_no", version)
 
     rows = checkpoint(across_tables(TABLES, keyed))
@@ -48,13 +48,17 @@ def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
 def orphan_rows(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
     """Per table, the filings that have rows but no submission. Loads let these in, as a submission may come later.
 
-    The rows themselves are stored, as staged lines, in the table at ``quarantine``.
+    The rows themselves are stored, as staged lines, in the table at ``quarantine``. A first pass over the keys finds
+    the few filings concerned, so only their rows are typed in full and shuffled.
     """
     filings = open_filings(spark, folder)
-    submitted = filings.loaded(SUBMISSION).select("accession_number")
+    mentioned = across_tables(DEPENDENT_TABLES, lambda table: filings.typed(table).select("accession_number"))
+    orphaned = scratch_table(
+        mentioned.select("accession_number").distinct().join(filings.filings_in(SUBMISSION), "accession_number", "left_anti")
+    )
 
     def orphans_of(table: Table) -> DataFrame:
-        rows = skew_join(filings.loaded(table), submitted, "accession_number", "left_anti")
+        rows = filings.loaded(table, among=orphaned)
         return rows.selectExpr("accession_number", "zip_name", "line_no", f"{staged_line_sql(table)} AS staged_line")
 
     stored = StoredTable(spark, quarantine or scratch_folder(spark, "orphans"), ORPHANS)

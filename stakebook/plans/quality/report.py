@@ -7,17 +7,10 @@ from pyspark.sql import functions as F
 
 from stakebook.functions.archive_names import load_position
 from stakebook.functions.filings import or_zero, total
+from stakebook.functions.tables import across_tables, second_key_sql
 from stakebook.functions.values import any_sql, type_rows, unparseable_sql
 from stakebook.plans.quality.filings import reconcile_other_managers
-from stakebook.plans.quality.rules import (
-    VOTING_APPLIES,
-    VOTING_FAILS,
-    across_tables,
-    missing_sql,
-    off_list_sql,
-    second_key_sql,
-    too_long_sql,
-)
+from stakebook.plans.quality.rules import VOTING_APPLIES, VOTING_FAILS, missing_sql, off_list_sql, too_long_sql
 from stakebook.schemas import DEPENDENT_TABLES, INFOTABLE, SUBMISSION, SUMMARYPAGE, TABLES, Table
 from stakebook.session import scratch_folder
 from stakebook.sources.dataset import Dataset

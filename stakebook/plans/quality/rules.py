@@ -2,13 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from functools import reduce
-
-from pyspark.sql import DataFrame
-
 from stakebook.functions.filings import EXACT
-from stakebook.schemas import Field, Table
+from stakebook.schemas import Field
 
 VOTING_APPLIES = "upper(sshprnamttype) = 'SH' AND putcall IS NULL AND sshprnamt IS NOT NULL"
 VOTING_TOTAL = " + ".join(f"CAST(coalesce(votingauth_{kind}, 0) AS {EXACT})" for kind in ["sole", "shared", "none"])
@@ -27,13 +22,3 @@ def too_long_sql(field: Field) -> str:
 
 def off_list_sql(field: Field) -> str:
     return f"{field.name} NOT IN ({', '.join(map(repr, field.allowed))})" if field.allowed else "false"
-
-
-def second_key_sql(table: Table) -> str:
-    """The second key column under one name for all tables; 0 where the accession number is the whole key."""
-    return f"bigint({table.second_key or 0}) AS second_key"
-
-
-def across_tables(tables: Iterable[Table], check: Callable[[Table], DataFrame]) -> DataFrame:
-    """The results of one check on several tables, told apart by a leading ``table_name``."""
-    return reduce(DataFrame.union, (check(table).selectExpr(f"'{table.name}' AS table_name", "*") for table in tables))

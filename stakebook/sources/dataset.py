@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stakebook.functions.archive_names import load_order
 from stakebook.functions.values import complete_key_sql, type_rows
 from stakebook.operators.dedupe import first_per_key
-from stakebook.operators.joins import skew_join
+from stakebook.operators.joins import keep_matching
 from stakebook.schemas import TABLE_NAMES, TABLES, Table
 from stakebook.sources import files
 from stakebook.sources.warehouse import Warehouse
@@ -25,6 +25,7 @@ INPUT_SCHEMAS = {
         " save_path string, fetched_at timestamp, html string, fetch_error string"
     ),
     "pages": "page_id bigint, url string, html string",
+    "documents": "doc_id bigint, text string",
     "model_calls": (
         "call_id bigint, created_at timestamp, analysis_type string, prompt_template string, output_format string,"
         " system_prompt string, input_text string, include_content boolean, content string, model string,"
@@ -75,12 +76,14 @@ class Dataset:
 
     def typed(self, table: Table) -> DataFrame:
         """Every row, typed; repeats and null keys stay."""
-        rows = type_rows(self.spread(table.name), table)
-        return rows if self.within is None else skew_join(rows, self.within, self.within.columns, "left_semi")
+        return keep_matching(type_rows(self.spread(table.name), table), self.within)
 
-    def loaded(self, table: Table) -> DataFrame:
-        """The rows that a load would store: typed, with a complete key, and the first of that key in load order."""
-        return first_per_key(self.typed(table), table.key, load_order("line_no"))
+    def loaded(self, table: Table, among: DataFrame | None = None) -> DataFrame:
+        """The rows that a load would store: typed, with a complete key, and the first of that key in load order.
+
+        ``among`` limits them to its accession numbers.
+        """
+        return first_per_key(keep_matching(self.typed(table), among), table.key, load_order("line_no"))
 
     def filings_in(self, table: Table) -> DataFrame:
         """The distinct accession numbers of the loaded rows, for which it doesn't matter which row of a key wins."""

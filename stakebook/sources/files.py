@@ -43,7 +43,7 @@ def _locate(path: str) -> tuple[fs.FileSystem, str]:
 
 def safe_name(name: str) -> str:
     """A name from the data as one path segment that stays inside its folder. Ordinary names are unchanged."""
-    escaped = re.sub(r"[%/\\:\x00-\x1f]", lambda found: quote(found[0], safe=""), name)
+    escaped = re.sub(r"[/\\:\x00-\x1f]", lambda found: quote(found[0], safe=""), name)
     if not escaped.strip("."):
         escaped = "%" + escaped
     if len(escaped.encode()) > _MAX_NAME_BYTES:

@@ -29,7 +29,7 @@ BLOCK = "first_line bigint, line_ends bigint, data binary"
 BLOCK_BYTES = 1 << 15
 
 # A large file is read by several tasks, in ranges of this size.
-RANGE_BYTES = 1 << 26
+RANGE_BYTES = 1 << 23
 
 
 def line_blocks(stream: BinaryIO, size: int) -> Iterator[tuple[int, int, bytes]]:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakebook.functions.archive_names import load_order
+from stakebook.functions.tables import across_tables
 from stakebook.operators.dedupe import IGNORED, INSERTED, REJECTED, label_inserts
+from stakebook.operators.joins import keep_matching
 from stakebook.schemas import DEPENDENT_TABLES, INFOTABLE, SUBMISSION, TABLES, Table
 from stakebook.session import in_parallel, scratch_folder
 from stakebook.sources import files
@@ -52,9 +53,9 @@ class Warehouse:
         tables = f"{files.qualified(spark, path)}/tables"
         return any(table.name in files.names_in(tables) for table in TABLES)
 
-    def loaded(self, table: Table) -> DataFrame:
-        """The table's rows as they are now, with their provenance."""
-        return self._stored(table).read().where(F.col("outcome") == INSERTED).drop("outcome")
+    def loaded(self, table: Table, among: DataFrame | None = None) -> DataFrame:
+        """The table's rows as they are now, with their provenance. ``among`` limits them to its accession numbers."""
+        return keep_matching(self._stored(table).read().where(f"outcome = '{INSERTED}'").drop("outcome"), among)
 
     def typed(self, table: Table) -> DataFrame:
         """Every row that was delivered: the table's and its quarantine's."""
@@ -139,7 +140,4 @@ def _in_file_order(table: Table, rows: DataFrame) -> DataFrame:
 
 def _outcomes(rows_by_table: Mapping[Table, DataFrame]) -> DataFrame:
     columns = ["accession_number", "zip_name", *_FILE_NAMES, "outcome"]
-    return reduce(
-        DataFrame.union,
-        (rows.selectExpr(f"'{table.name}' AS table_name", *columns) for table, rows in rows_by_table.items()),
-    )
+    return across_tables(rows_by_table, lambda table: rows_by_table[table].selectExpr(*columns))

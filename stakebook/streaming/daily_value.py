@@ -14,7 +14,7 @@ from stakebook.functions.filings import EXACT, dollar_value, total
 from stakebook.functions.values import complete_key_sql, type_rows
 from stakebook.operators.joins import skew_join
 from stakebook.schemas import INFOTABLE, SUBMISSION, Table
-from stakebook.session import in_parallel, scratch_folder
+from stakebook.session import scratch_folder
 from stakebook.sources.dataset import Dataset
 from stakebook.sources.stored_table import StoredTable
 from stakebook.streaming.replay import DEFAULT_BATCHES, drain, replay
@@ -112,5 +112,6 @@ def stream_daily_filed_value(
     """Stream the submissions and the holdings; per filing day, the filings, their holdings and their dollars."""
     dataset = Dataset(spark, folder)
     state = state or scratch_folder(spark, "value-stream")
-    streams = in_parallel(spark, lambda table: replay(dataset, table.name, state, batches), [SUBMISSION, INFOTABLE])
-    return total_by_day(*streams, state)
+    columns = [*INFOTABLE.key, "value", "zip_name", "line_no"]
+    holdings = replay(dataset, INFOTABLE.name, state, batches, columns)
+    return total_by_day(replay(dataset, SUBMISSION.name, state, batches), holdings, state)

@@ -44,4 +44,5 @@ def stream_quality_counters(
 ) -> DataFrame:
     """Stream the raw holdings; per archive, its faulty rows and an alert if over two percent lack a value."""
     state = state or scratch_folder(spark, "quality-stream")
-    return count_quality(replay(Dataset(spark, folder), INFOTABLE.name, state, batches), state)
+    columns = ["zip_name", "accession_number", "cusip", *(field.raw_name for field in INFOTABLE.parsed_fields)]
+    return count_quality(replay(Dataset(spark, folder), INFOTABLE.name, state, batches, columns), state)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -11,27 +11,34 @@ from stakebook.sources import files, versions
 from stakebook.sources.dataset import INPUT_SCHEMAS, Dataset
 
 DEFAULT_BATCHES = 3
+_ROWS_WORTH_A_TASK = 20_000
 
 
-def replay(dataset: Dataset, name: str, state: str, batches: int) -> DataFrame:
+def _cut_into_files(rows: DataFrame, folder: str, batches: int) -> str:
+    """Copy the rows, once, to enough files to give each batch one per core; return where they are."""
+    if not any(versions.published(folder)):
+        rows_per_batch = max(math.ceil(rows.count() / batches), 1)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        files_per_batch = min(cores, math.ceil(rows_per_batch / _ROWS_WORTH_A_TASK))
+        parts = versions.next_path(folder)
+        rows.write.option("maxRecordsPerFile", math.ceil(rows_per_batch / files_per_batch)).parquet(parts)
+        versions.publish(parts, {})
+    return versions.latest(folder).path
+
+
+def replay(dataset: Dataset, name: str, state: str, batches: int, columns: Sequence[str] = ("*",)) -> DataFrame:
     """A table as a stream with its declared schema, whose present files make about so many batches.
 
-    A folder of Parquet files is read in place, and files that are added later arrive in later runs. A table in a
-    single file can't be read in parts, so it is dealt out once into files under ``state``.
+    A folder of Parquet files is read in place, and files that are added later arrive in later runs. A single file
+    can't be read in parts, so the ``columns`` that the job needs are first copied to several files under ``state``.
     """
-    spark, table = dataset.spark, dataset.table(name)
+    spark, schema = dataset.spark, INPUT_SCHEMAS[name]
     source = files.qualified(spark, dataset.path(name))
     if files.is_file(source):
         arrivals = files.qualified(spark, f"{state}/arrivals/{name}")
-        if not any(versions.published(arrivals)):
-            parts = versions.next_path(arrivals)
-            table.repartition(batches).write.parquet(parts)
-            versions.publish(parts, {})
-        source, file_count = versions.latest(arrivals).path, batches
-    else:
-        file_count = len(table.inputFiles())
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
-    return reader.option("maxFilesPerTrigger", max(math.ceil(file_count / batches), 1)).parquet(source)
+        source = _cut_into_files(dataset.table(name).select(*columns), arrivals, batches)
+    files_per_batch = max(math.ceil(len(spark.read.schema(schema).parquet(source).inputFiles()) / batches), 1)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
 def drain(stream: DataFrame, state: str, apply: Callable[[DataFrame, str], object], mode: str = "append") -> None:

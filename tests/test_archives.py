@@ -12,6 +12,7 @@ from stakebook.plans.ingest.extraction import (
     EXTRACTION_MANIFEST,
     ExtractOptions,
     extract_archives,
+    extracted_files_in,
 )
 from stakebook.plans.ingest.normalizing import (
     NORMALIZATION_MANIFEST,
@@ -122,6 +123,14 @@ def test_normalizing_reports_the_files_that_it_cannot_stage(spark, tmp_path):
     assert_rows(normalize(extracted, f"{tmp_path}/one", table="SUBMISSION").select("status"), [("ok",)])
 
 
+def test_files_unpacked_elsewhere_are_found_in_both_layouts(spark, tmp_path):
+    for name in ("raw/2023q1_a__SUBMISSION.tsv", "raw/2023q2_a/cover.txt", "raw/2023q2_a/readme_info.txt"):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("accession_number\na\n")
+    normalize(extracted_files_in(spark, f"{tmp_path}/raw"), f"{tmp_path}/out")
+    assert names_below(tmp_path / "out/files") == {"2023q1_a__SUBMISSION_normalized.tsv", "2023q2_a__cover_normalized.tsv"}
+
+
 def test_archive_health(spark, folder):
     expected, data_files = [], plain.data_files(folder)
     for archive in read_table(folder, "archives"):

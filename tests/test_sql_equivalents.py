@@ -46,6 +46,7 @@ QUERIES = [
     profiles.managers_by_location,
     profiles.manager_history,
     profiles.filings_by_submitter,
+    profiles.filing_timeliness,
     identity.resolve_other_managers,
     networks.manager_groups,
     networks.reporting_chains,
@@ -59,6 +60,7 @@ QUERIES = [
     bookkeeping.ledger_state,
     bookkeeping.ledger_audit,
     bookkeeping.archive_coverage,
+    bookkeeping.delivery_inventory,
     monitoring.page_snapshots,
     requests.flatten_chats,
     answers.model_usage_rollup,
