@@ -26,7 +26,8 @@ def _without_dot_segments(url: Column) -> Column:
         parent = F.regexp_replace(walked, r"/[^/]*\z", "")
         return F.when(segment == "..", parent).when(segment == ".", walked).otherwise(F.concat_ws("/", walked, segment))
 
-    return F.when(url.rlike(_HAS_DOT_SEGMENT), F.concat(origin, F.aggregate(segments, F.lit(""), walk), tail)).otherwise(url)
+    shortened = F.concat(origin, F.aggregate(segments, F.lit(""), walk), tail)
+    return F.when(url.rlike(_HAS_DOT_SEGMENT), shortened).otherwise(url)
 
 
 def resolve(base: Column, href: Column) -> Column:

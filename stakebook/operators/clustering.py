@@ -43,7 +43,9 @@ def _with_distances(members: DataFrame, assigned: DataFrame) -> DataFrame:
     )
     squares = means.selectExpr(*(f"sum(mean_{k} * mean_{k})" for k in sizes)).first()
     distances = ", ".join(
-        f"struct(1 - 2 * sum(weight * mean_{k}) + {square!r}D AS squared, {k} AS k)" for k, square in zip(sizes, squares)
+        f"struct(1 - 2 * sum(weight * mean_{k}) + {square!r}D AS squared, {k} AS k)" for k, square in zip(
+            sizes, squares
+        )
     )
     return checkpoint(
         skew_join(members, means, "item")

@@ -60,4 +60,5 @@ def connected_components(edges: DataFrame, level: int = 0) -> DataFrame:
     if bridges.isEmpty():
         return homes.withColumnRenamed("home", "component")
     merged = connected_components(bridges, level + 1).withColumnRenamed("node", "home")
-    return checkpoint(skew_join(homes, merged, "home", "left").selectExpr("node", "coalesce(component, home) AS component"))
+    labelled = skew_join(homes, merged, "home", "left")
+    return checkpoint(labelled.selectExpr("node", "coalesce(component, home) AS component"))

@@ -42,7 +42,9 @@ def _ranked_pairs(rows: DataFrame, count: int) -> DataFrame:
     pairs = (
         skew_join(rows, grid, "group")
         .selectExpr("*", "pmod(hash(item), blocks) AS block", "explode(sequence(0L, blocks - 1)) AS other")
-        .selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high", "pmod(hash(basket), shards) AS shard")
+        .selectExpr(
+            "*", "least(block, other) AS low", "greatest(block, other) AS high", "pmod(hash(basket), shards) AS shard"
+        )
         .groupBy("group", "shard", "low", "high")
         .applyInPandas(multiply, schema)
         .groupBy("group", "item_a", "item_b")
@@ -62,7 +64,8 @@ def commonest_pairs(rows: DataFrame, support: DataFrame, count: int) -> DataFram
     """
     # Twice as many items as it takes to form `count` pairs.
     seeds = top_per_key(support, ["group"], [F.desc("baskets"), "item"], 2 * int((2 * count) ** 0.5) + 4)
-    last_places = _ranked_pairs(skew_join(rows, seeds, ["group", "item"], "left_semi"), count).where(F.col("rank") == count)
+    seed_pairs = _ranked_pairs(skew_join(rows, seeds, ["group", "item"], "left_semi"), count)
+    last_places = seed_pairs.where(F.col("rank") == count)
     floors = checkpoint(last_places.where("common > 1").selectExpr("group", "common AS floor"))
     frequent = skew_join(support, floors, "group", "left").where("baskets >= coalesce(floor, 2)")
     fillers = top_per_key(skew_join(rows, floors, "group", "left_anti"), ["group", "basket"], ["item"], count + 1)

@@ -98,7 +98,8 @@ def rank_descending(rows: DataFrame, group: Sequence[str], value: str, row_id: s
     placed = _add_sums(_one_task_per_slice(slices), others, group, order, amounts)
     placed = _add_sums(placed, _other_slices(split_groups, tie, tie_amounts), tie, [row_id], tie_amounts)
     rank = F.when(F.col(value).isNotNull(), F.col("_place") - F.col("_place_in_tie") + 1)
-    return placed.withColumn("rank", rank).drop(_SLICE, "_place", "_place_total", "_place_in_tie", "_place_in_tie_total")
+    helpers = [_SLICE, "_place", "_place_total", "_place_in_tie", "_place_in_tie_total"]
+    return placed.withColumn("rank", rank).drop(*helpers)
 
 
 def exact_median(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:

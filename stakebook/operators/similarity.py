@@ -65,7 +65,8 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int) -> DataFra
         .agg(F.count("*").alias("common"))
         .where(f"common / (size_a + size_b - common) >= {threshold}")
     )
-    similar = checkpoint(similar.union(models.where("copies > 1").select("group", "model", "model", "size", "size", "size")))
+    identical = models.where("copies > 1").select("group", "model", "model", "size", "size", "size")
+    similar = checkpoint(similar.union(identical))
 
     first, second = (_side(sets, side, ["group"], ["model", "id"]) for side in "ab")
     pairs = many_to_many_join(skew_join(first, similar, ["group", "model_a"]), second, ["group", "model_b"])

@@ -21,13 +21,13 @@ def clean_model_answers(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_usage_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Calls, tokens and time per model, per provider and in total. Throughput uses only the fully measured calls."""
-    measured = F.expr("total_tokens IS NOT NULL AND processing_time > 0")
+    measured = "FILTER (WHERE total_tokens IS NOT NULL AND processing_time > 0)"
     measures = {
         "calls": F.count("*"),
         "counted_calls": F.count("total_tokens"),
         **{count: F.sum(count) for count in _TOKEN_COUNTS},
         "mean_seconds": F.avg("processing_time"),
-        "tokens_per_second": ratio(*(F.sum(F.when(measured, F.col(each))) for each in ["total_tokens", "processing_time"])),
+        "tokens_per_second": F.expr(f"sum(total_tokens) {measured} / sum(processing_time) {measured}"),
     }
     level = F.when(F.grouping("provider") == 1, "total").when(F.grouping("model") == 1, "provider").otherwise("model")
     return (
@@ -53,15 +53,15 @@ def analyze_web_content(spark: SparkSession, folder: str) -> DataFrame:
 
 def web_mentions_of_managers(spark: SparkSession, folder: str) -> DataFrame:
     """The organisations that the model found on web pages, each linked to the filer that has or had its name."""
+    names = F.array_distinct(F.transform(WEB_ANSWER.get("entities.organizations"), name_key))
     mentions = (
         with_answers(logged_calls(spark, folder, ["created_at", "content"], WEBDATA))
-        .select(
-            "created_at",
-            F.explode(F.array_distinct(F.transform(WEB_ANSWER.get("entities.organizations"), name_key))).alias("name_key"),
-        )
+        .select("created_at", F.explode(names).alias("name_key"))
         .where("name_key IS NOT NULL")
         .groupBy("name_key")
-        .agg(F.count("*").alias("calls"), F.min("created_at").alias("first_seen"), F.max("created_at").alias("last_seen"))
+        .agg(
+            F.count("*").alias("calls"), F.min("created_at").alias("first_seen"), F.max("created_at").alias("last_seen")
+        )
     )
     filers = (
         filer_covers(open_filings(spark, folder))

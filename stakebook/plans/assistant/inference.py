@@ -66,13 +66,17 @@ class Provider:
 
 def openai(model: str, base_url: str = "https://api.openai.com/v1", **parameters: str | float | bool) -> Provider:
     """OpenAI, or any service with the same interface."""
-    return Provider("openai", model, f"{base_url}/chat/completions", key_variable="OPENAI_API_KEY", parameters=parameters)
+    return Provider(
+        "openai", model, f"{base_url}/chat/completions", key_variable="OPENAI_API_KEY", parameters=parameters
+    )
 
 
 def azure_openai(deployment: str, endpoint: str, api_version: str, **parameters: str | float | bool) -> Provider:
     url = f"{endpoint.rstrip('/')}/openai/deployments/{deployment}/chat/completions?api-version={api_version}"
     return Provider(
-        "azure_openai", deployment, url, key_variable="AZURE_OPENAI_API_KEY", key_header=("api-key", ""), parameters=parameters
+        "azure_openai", deployment, url, key_variable="AZURE_OPENAI_API_KEY", key_header=(
+            "api-key", ""
+        ), parameters=parameters
     )
 
 
@@ -117,7 +121,8 @@ def run_inference(
             "coalesce(reply.usage.completion_tokens, reply.eval_count) AS completion_tokens",
             "coalesce(reply.usage.total_tokens, reply.prompt_eval_count + reply.eval_count) AS total_tokens",
             "processing_time",
-            "map('id', reply.id, 'finish_reason', coalesce(get(reply.choices, 0).finish_reason, reply.done_reason)) AS metadata",
+            "coalesce(get(reply.choices, 0).finish_reason, reply.done_reason) AS finish_reason",
+            "map('id', reply.id, 'finish_reason', finish_reason) AS metadata",
             "tries",
             "if(content IS NULL, coalesce(error, 'the response holds no answer'), NULL) AS error",
         )

@@ -22,7 +22,9 @@ LINK_MANIFEST = Manifest(
 )
 
 # The flat manifest has one document per page.
-FLAT_MANIFEST = "page_id bigint, index_url string, zip_count bigint, zip_files array<struct<url string, filename string>>"
+FLAT_MANIFEST = (
+    "page_id bigint, index_url string, zip_count bigint, zip_files array<struct<url string, filename string>>"
+)
 
 _CATALOGUE = (
     "pages array<struct<name string, url string, file_type string,"

@@ -30,7 +30,9 @@ DOWNLOAD_REPORT = Manifest(
 def listings_of(results: DataFrame) -> DataFrame:
     """A ``url``, ``filename`` and ``source_page`` for each link of the link manifest's successful pages."""
     links = results.where("status = 'success'").select(F.explode("file_urls").alias("url"), "name")
-    return links.select("url", last_piece("url").alias("filename"), F.coalesce("name", F.lit(UNKNOWN)).alias("source_page"))
+    return links.select(
+        "url", last_piece("url").alias("filename"), F.coalesce("name", F.lit(UNKNOWN)).alias("source_page")
+    )
 
 
 def read_listings(spark: SparkSession, manifests: Sequence[str]) -> DataFrame:
@@ -121,7 +123,9 @@ def fetch_files(plan: DataFrame, download_folder: str, report: str, client: Http
         ["action", "filename", "url", "lane"],
         "status string, tries int, size_bytes bigint, error string",
     )
-    totals = {f"files_{status}": F.count_if(F.col("status") == status) for status in ("downloaded", "skipped", "failed")}
+    totals = {
+        f"files_{status}": F.count_if(F.col("status") == status) for status in ("downloaded", "skipped", "failed")
+    }
     return DOWNLOAD_REPORT.write(outcomes, report, **totals)
 
 

@@ -40,7 +40,9 @@ def click_strategy_matches(spark: SparkSession, folder: str) -> DataFrame:
     ``first_hit`` marks where a run that stops at the first success would stop. CSS and XPath need a browser, so their
     counts are null.
     """
-    strategies = F.transform("click_strategies", lambda entry: entry.withField("upper_value", ascii_upper(entry["value"])))
+    strategies = F.transform(
+        "click_strategies", lambda entry: entry.withField("upper_value", ascii_upper(entry["value"]))
+    )
     return (
         Dataset(spark, folder)
         .spread("index_pages")
@@ -49,7 +51,7 @@ def click_strategy_matches(spark: SparkSession, folder: str) -> DataFrame:
         .withColumns(
             {
                 "texts": F.transform("elements.own_text", ascii_upper),
-                "classes": F.transform(F.array_compact("elements.classes"), lambda names: F.split(names, r"[ \t\n\f\r]")),
+                "classes": F.transform("elements.classes", lambda names: F.split(names, r"[ \t\n\f\r]")),
             }
         )
         .withColumn("counts", F.transform(strategies, _match_count))

@@ -110,7 +110,8 @@ def security_master(spark: SparkSession, folder: str) -> DataFrame:
     holdings = open_filings(spark, folder).loaded(INFOTABLE).where("cusip IS NOT NULL")
     spellings = F.array(*(F.upper(attribute) for attribute in attributes), F.lit(""))
     votes = (
-        holdings.select(F.upper("cusip").alias("cusip"), "accession_number", F.posexplode(spellings).alias("attribute", "spelling"))
+        holdings.withColumn("cusip", F.upper("cusip"))
+        .select("cusip", "accession_number", F.posexplode(spellings).alias("attribute", "spelling"))
         .where("spelling IS NOT NULL")
         .groupBy("cusip", "attribute", "spelling")
         .agg(F.count_distinct("accession_number").alias("votes"))

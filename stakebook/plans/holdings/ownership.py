@@ -53,7 +53,8 @@ def manager_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """Each quarterly stock portfolio's size, the weight of its ten largest stocks, its HHI and its name turnover."""
     held = stock_positions(open_filings(spark, folder)).where("value_usd > 0")
     held = checkpoint(held.select(*REPORT, "cusip", "value_usd"))
-    largest = top_per_key(held, REPORT, [F.desc("value_usd")], 10).groupBy(*REPORT).agg(total("value_usd").alias("top10"))
+    ten_largest = top_per_key(held, REPORT, [F.desc("value_usd")], 10)
+    largest = ten_largest.groupBy(*REPORT).agg(total("value_usd").alias("top10"))
     value = F.col("value_usd").cast("double")
     portfolios = (
         beside_previous_quarter(held, ["cik", "cusip"], ["value_usd"])
@@ -100,7 +101,9 @@ def issuer_exposure(spark: SparkSession, folder: str) -> DataFrame:
         .withColumns({"issuer": F.substring("cusip", 1, _ISSUER_LENGTH), "kind": kind})
         .groupingSets([["period", "issuer"], ["period"]], "period", "issuer")
         .agg(*(measure.alias(name) for name, measure in measures.items()))
-        .selectExpr("if(issuer IS NULL, 'period', 'issuer') AS level", "period", "coalesce(issuer, '') AS issuer", *measures)
+        .selectExpr(
+            "if(issuer IS NULL, 'period', 'issuer') AS level", "period", "coalesce(issuer, '') AS issuer", *measures
+        )
     )
 
 

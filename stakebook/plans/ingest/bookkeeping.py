@@ -85,5 +85,7 @@ def delivery_inventory(spark: SparkSession, folder: str) -> DataFrame:
         _rows_per_file(dataset)
         .groupingSets([["table_name"], ["zip_name"], []], "table_name", "zip_name")
         .agg(F.count("*").alias("files"), F.sum("count").alias("n_rows"), F.max("count").alias("largest_file_rows"))
-        .selectExpr(f"{level} AS level", "coalesce(table_name, zip_name, '') AS name", "* EXCEPT (table_name, zip_name)")
+        .selectExpr(
+            f"{level} AS level", "coalesce(table_name, zip_name, '') AS name", "* EXCEPT (table_name, zip_name)"
+        )
     )

@@ -41,13 +41,19 @@ def upsert_corrected_holdings(spark: SparkSession, folder: str, warehouse_path:
     """Apply re-delivered holdings as updates, and list those whose values changed, with the columns that did."""
     dataset = Dataset(spark, folder)
     changes = upsert_latest(seeded_warehouse(dataset, warehouse_path, [INFOTABLE]), INFOTABLE, dataset.typed(INFOTABLE))
-    differing = ", ".join(f"if(old.{column} <=> new.{column}, NULL, '{column}')" for column in sorted(INFOTABLE.columns))
+    differing = ", ".join(
+        f"if(old.{column} <=> new.{column}, NULL, '{column}')" for column in sorted(INFOTABLE.columns)
+    )
     return (
         changes.where("old IS NOT NULL")
         .selectExpr(
             *(f"new.{column}" for column in INFOTABLE.key),
             f"array_compact(array({differing})) AS changed_columns",
-            *(f"{side}.{column} AS {side}_{column}" for column in ["zip_name", "value", "sshprnamt"] for side in ["old", "new"]),
+            *(
+                f"{side}.{column} AS {side}_{column}"
+                for column in ["zip_name", "value", "sshprnamt"]
+                for side in ["old", "new"]
+            ),
         )
         .where(F.size("changed_columns") > 0)
     )
@@ -68,7 +74,7 @@ def cascade_delete_filings(
 
 
 def rebuild_from_scratch(spark: SparkSession, folder: str, warehouse_path: str | None = None) -> DataFrame:
-    """Empty the seven tables and the ledger, and load every readable archive again. One row for each, with its sizes."""
+    """Empty the seven tables and the ledger, load every readable archive again, and give the old and new sizes."""
     dataset = Dataset(spark, folder)
     warehouse = seeded_warehouse(dataset, warehouse_path)
     before = warehouse.row_counts("rows_removed")

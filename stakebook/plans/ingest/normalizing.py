@@ -103,7 +103,11 @@ def normalize(extracted: DataFrame, output: str, table: str | None = None) -> Da
     written = write_files(lines, f"{output}/files", ["staged_name"], ["file_id"], ["range_start", "line_no"], _COUNTS)
     entries = (
         found.withColumnRenamed("path", "original_path")
-        .join(written.selectExpr("file_id", *_COUNTS, "path AS normalized_path", "size_bytes AS staged_bytes"), "file_id", "left")
+        .join(
+            written.selectExpr("file_id", *_COUNTS, "path AS normalized_path", "size_bytes AS staged_bytes"),
+            "file_id",
+            "left",
+        )
         .fillna(0, [*_COUNTS, "staged_bytes"])
     )
     skipped = ["unknown_table", "missing", "no_header", "failed"]

@@ -31,12 +31,16 @@ def resolve_other_managers(spark: SparkSession, folder: str) -> DataFrame:
 
     def clues(table: Table) -> DataFrame:
         return filings.loaded(table).select(
-            "accession_number", F.expr(second_key_sql(table)), "cik", "form13ffilenumber", name_key("name").alias("name")
+            "accession_number", F.expr(
+                second_key_sql(table)
+            ), "cik", "form13ffilenumber", name_key("name").alias("name")
         )
 
     listed = checkpoint(across_tables([OTHERMANAGER, OTHERMANAGER2], clues))
     filers = checkpoint(
-        filer_covers(filings).select("cik", "form13ffilenumber", name_key("filingmanager_name").alias("name")).distinct()
+        filer_covers(filings)
+        .select("cik", "form13ffilenumber", name_key("filingmanager_name").alias("name"))
+        .distinct()
     )
     typos = one_edit_apart(listed.where("cik IS NULL").select("name"), filers.selectExpr("name AS filer_name"))
     near_filers = skew_join(filers.selectExpr("cik", "name AS filer_name"), typos, "filer_name")

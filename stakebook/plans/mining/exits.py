@@ -83,4 +83,5 @@ def predict_position_exits(spark: SparkSession, folder: str, train_before: date
     """
     examples = _examples(checkpoint(_with_history(stock_positions(open_filings(spark, folder)))))
     is_training = F.col("period") < F.lit(train_before)
-    return examples.where(~is_training).withColumn("exit_probability", _fit(examples.where(is_training))).drop("features")
+    probability = _fit(examples.where(is_training))
+    return examples.where(~is_training).withColumn("exit_probability", probability).drop("features")

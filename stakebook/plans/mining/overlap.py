@@ -68,7 +68,9 @@ def ownership_centrality(spark: SparkSession, folder: str, iterations: int = 20,
     for side, node_type in [("left", "manager"), ("right", "security")]:
         ends = nodes.where(F.col("node_type") == node_type)
         ends = ends.selectExpr("period", f"node AS {node_type}", f"id AS {side}", f"strength AS {side}_strength")
-        edges = skew_join(edges, ends, ["period", node_type]).withColumn(f"{side}_share", F.expr(f"weight / {side}_strength"))
-    scores = bipartite_pagerank(scratch_table(edges.select("left", "right", "left_share", "right_share")), iterations, damping)
+        share = F.col("weight") / F.col(f"{side}_strength")
+        edges = skew_join(edges, ends, ["period", node_type]).withColumn(f"{side}_share", share)
+    links = scratch_table(edges.select("left", "right", "left_share", "right_share"))
+    scores = bipartite_pagerank(links, iterations, damping)
     sized = skew_join(nodes, nodes.groupBy("period").agg(F.count("*").alias("nodes")), "period")
     return sized.join(scores, "id").selectExpr("period", "node_type", "node", "degree", "score / nodes AS score")

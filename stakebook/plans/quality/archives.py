@@ -115,7 +115,9 @@ def validate_against_metadata(spark: SparkSession, folder: str) -> DataFrame:
     stand_ins = described.select(*file).distinct().selectExpr("*", "binary('') AS data")
     contents = blocks.where("NOT is_metadata").unionByName(stand_ins, allowMissingColumns=True)
     located = F.transform(
-        "columns", lambda column: column.withField("at", F.array_position(F.split("header", "\t"), column["column_name"]))
+        "columns", lambda column: column.withField(
+            "at", F.array_position(F.split("header", "\t"), column["column_name"])
+        )
     )
     fields = (
         split_lines(skew_join(contents, described, file).withColumn("columns", located))
@@ -125,14 +127,14 @@ def validate_against_metadata(spark: SparkSession, folder: str) -> DataFrame:
         .withColumn("raw", F.expr("get(fields, int(at) - 1)"))
         .withColumn("value", F.expr(text_sql("raw")))
     )
-    parses = f"CASE base_type WHEN 'date' THEN {date_sql('value')} IS NOT NULL WHEN 'NUMBER' THEN {int_sql('value')} IS NOT NULL END"
+    fails = f"WHEN 'date' THEN {date_sql('value')} IS NULL WHEN 'NUMBER' THEN {int_sql('value')} IS NULL"
     counts = {
-        "n_rows": "true",
-        "n_missing": "required AND value IS NULL",
+        "n_rows": "fields IS NOT NULL",
+        "n_missing": "fields IS NOT NULL AND required AND value IS NULL",
         "n_too_long": "length(value) > max_length",
-        "n_unparseable": f"value IS NOT NULL AND NOT {parses}",
+        "n_unparseable": f"value IS NOT NULL AND CASE base_type {fails} END",
     }
     return (
         fields.groupBy(*file, "position", "column_name", "base_type", "max_length", "required", "in_key")
-        .agg(*(F.expr(f"if(max(at) > 0, count_if(fields IS NOT NULL AND {test}), NULL) AS {name}") for name, test in counts.items()))
+        .agg(*(F.expr(f"if(max(at) > 0, count_if({test}), NULL) AS {name}") for name, test in counts.items()))
     )

@@ -20,7 +20,8 @@ def column_null_profile(spark: SparkSession, folder: str) -> DataFrame:
 
     def profile(table: Table) -> DataFrame:
         counts = ", ".join(f"'{column}', count(*), count(*) - count({column})" for column in table.columns)
-        return filings.loaded(table).selectExpr(f"stack({len(table.columns)}, {counts}) AS (column_name, n_rows, n_null)")
+        one_row_each = f"stack({len(table.columns)}, {counts}) AS (column_name, n_rows, n_null)"
+        return filings.loaded(table).selectExpr(one_row_each)
 
     return across_tables(TABLES, profile).withColumn("null_share", ratio("n_null", "n_rows"))
 
@@ -37,7 +38,9 @@ def unparseable_values(spark: SparkSession, folder: str) -> DataFrame:
 
     def check(table: Table) -> DataFrame:
         fields = table.parsed_fields
-        bad = [f"if({unparseable_sql(field)}, {text_sql(field.raw_name)}, NULL) AS bad_{field.name}" for field in fields]
+        bad = [
+            f"if({unparseable_sql(field)}, {text_sql(field.raw_name)}, NULL) AS bad_{field.name}" for field in fields
+        ]
         tallies = F.expr(f"array({', '.join(map(tally, fields))}) AS tallies")
         per_file = type_rows(dataset.spread(table.name), table, *bad).groupBy("zip_name").agg(tallies)
         return per_file.select("zip_name", F.inline("tallies"))
@@ -52,7 +55,8 @@ def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     def violation(field: Field) -> str:
         return (
             f"if({missing_sql(field)} OR {too_long_sql(field)}, struct('{field.name}' AS column_name,"
-            f" bigint(length({field.name})) AS actual_length, bigint({field.max_length or 'NULL'}) AS max_length), NULL)"
+            f" bigint(length({field.name})) AS actual_length,"
+            f" bigint({field.max_length or 'NULL'}) AS max_length), NULL)"
         )
 
     def check(table: Table) -> DataFrame:
@@ -80,7 +84,9 @@ def enumeration_violations(spark: SparkSession, folder: str) -> DataFrame:
     coded = {table: [field for field in table.fields if field.allowed] for table in TABLES}
 
     def check(table: Table) -> DataFrame:
-        offenders = ", ".join(f"'{field.name}', if({off_list_sql(field)}, {field.name}, NULL)" for field in coded[table])
+        offenders = ", ".join(
+            f"'{field.name}', if({off_list_sql(field)}, {field.name}, NULL)" for field in coded[table]
+        )
         values = f"stack({len(coded[table])}, {offenders}) AS (column_name, value)"
         return filings.loaded(table).selectExpr("accession_number", values).where("value IS NOT NULL")
 

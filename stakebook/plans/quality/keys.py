@@ -27,7 +27,9 @@ def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
     def keyed(table: Table) -> DataFrame:
         version = f"{row_hash_sql(table)} AS version"
-        return dataset.typed(table).selectExpr("accession_number", second_key_sql(table), "zip_name", "line_no", version)
+        return dataset.typed(table).selectExpr(
+            "accession_number", second_key_sql(table), "zip_name", "line_no", version
+        )
 
     rows = checkpoint(across_tables(TABLES, keyed))
     repeated = rows.groupBy(*key).count().where("count > 1").select(key)
@@ -54,7 +56,9 @@ def orphan_rows(spark: SparkSession, folder: str, quarantine: str | None = None)
     filings = open_filings(spark, folder)
     mentioned = across_tables(DEPENDENT_TABLES, lambda table: filings.typed(table).select("accession_number"))
     orphaned = scratch_table(
-        mentioned.select("accession_number").distinct().join(filings.filings_in(SUBMISSION), "accession_number", "left_anti")
+        mentioned.select("accession_number")
+        .distinct()
+        .join(filings.filings_in(SUBMISSION), "accession_number", "left_anti")
     )
 
     def orphans_of(table: Table) -> DataFrame:

@@ -61,7 +61,7 @@ def scratch_table(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: readers prune columns and partitions, and Spark knows the true size."""
     path = scratch_folder(rows.sparkSession, "table")
     rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*(f"`{column}`" for column in rows.columns))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def task_count(spark: SparkSession) -> int:

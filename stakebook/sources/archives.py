@@ -93,7 +93,9 @@ def unpack(archives: DataFrame, with_data: bool = True) -> DataFrame:
     A sound one also gives a row per block of lines of each member or, without data, a row per member.
     """
     source = "content" if "content" in archives.columns else "path"
-    packed = archives.select(F.col("filename").alias("archive_filename"), archive_format("filename").alias("format"), source)
+    packed = archives.select(
+        F.col("filename").alias("archive_filename"), archive_format("filename").alias("format"), source
+    )
     read = partial(_read_archive, with_data=with_data)
     return flat_map(packed, read, ["format", source], f"{_MEMBER}, {BLOCK}", drop=[source]).withColumns(
         {"zip_name": zip_name_of("archive_filename"), "table_name": table_type("original_filename")}

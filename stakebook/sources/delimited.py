@@ -1,4 +1,4 @@
-"""From blocks of tab-separated lines to raw rows. Only tabs and line ends mean anything; quotes and backslashes don't."""
+"""From blocks of tab-separated lines to raw rows. Quotes and backslashes mean nothing in them."""
 
 from __future__ import annotations
 

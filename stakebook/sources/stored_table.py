@@ -51,7 +51,8 @@ class StoredTable:
             if version.summary["tag"] == tag:
                 return version
         path = versions.next_path(self.path)
-        rows.selectExpr(*self.schema.names).write.options(**self._options).partitionBy(*self._partition_by).parquet(path)
+        writer = rows.selectExpr(*self.schema.names).write
+        writer.options(**self._options).partitionBy(*self._partition_by).parquet(path)
         return versions.Version(path, {"tag": tag})
 
     def commit(self, version: versions.Version, **summary: object) -> DataFrame:

@@ -11,7 +11,7 @@ from stakebook.functions.archive_names import load_order
 from stakebook.functions.tables import across_tables
 from stakebook.operators.dedupe import IGNORED, INSERTED, REJECTED, label_inserts
 from stakebook.operators.joins import keep_matching
-from stakebook.schemas import DEPENDENT_TABLES, INFOTABLE, SUBMISSION, TABLES, Table
+from stakebook.schemas import DEPENDENT_TABLES, INFOTABLE, SUBMISSION, TABLE_NAMES, TABLES, Table
 from stakebook.session import in_parallel, scratch_folder
 from stakebook.sources import files
 from stakebook.sources.ledger import Ledger
@@ -50,8 +50,7 @@ class Warehouse:
 
     @staticmethod
     def is_at(spark: SparkSession, path: str) -> bool:
-        tables = f"{files.qualified(spark, path)}/tables"
-        return any(table.name in files.names_in(tables) for table in TABLES)
+        return any(name in TABLE_NAMES for name in files.names_in(f"{files.qualified(spark, path)}/tables"))
 
     def loaded(self, table: Table, among: DataFrame | None = None) -> DataFrame:
         """The table's rows as they are now, with their provenance. ``among`` limits them to its accession numbers."""
@@ -86,7 +85,9 @@ class Warehouse:
         """
         tables = [table for table in TABLES if table in batch]
         stored = {table: self._stored(table) for table in tables}
-        written = in_parallel(self.spark, lambda table: stored[table].prepare(self._label(table, batch[table]), tag), tables)
+        written = in_parallel(
+            self.spark, lambda table: stored[table].prepare(self._label(table, batch[table]), tag), tables
+        )
         return _outcomes({table: stored[table].commit(version) for table, version in zip(tables, written)})
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
@@ -125,7 +126,7 @@ class Warehouse:
 def count_per_table(rows: DataFrame, **conditions: Column) -> DataFrame:
     """One row for each of the seven tables, even without rows, that counts the rows meeting each condition."""
     flags = rows.select("table_name", *(condition.alias(name) for name, condition in conditions.items()))
-    every_table = rows.sparkSession.range(1).select(F.explode(F.lit([table.name for table in TABLES])).alias("table_name"))
+    every_table = rows.sparkSession.range(1).select(F.explode(F.lit(TABLE_NAMES)).alias("table_name"))
     counted = flags.unionByName(every_table, allowMissingColumns=True).groupBy("table_name")
     return counted.agg(*(F.count_if(name).alias(name) for name in conditions))
 

@@ -48,7 +48,8 @@ ROWS_OF_TABLE = """
 SELECT '{table}' AS table_name, accession_number, second_key, zip_name, line_no, window_start, load_order,
     to_json(row({columns}))::VARCHAR AS row_values
 FROM {stage}_{table}"""
-FIELDS_OF_TABLE = "SELECT '{table}' AS table_name, zip_name, line_no, unnest([{fields}], recursive := true) FROM cleaned_{table}"
+FIELDS_OF_TABLE = """
+SELECT '{table}' AS table_name, zip_name, line_no, unnest([{fields}], recursive := true) FROM cleaned_{table}"""
 FIELD = """struct_pack(column_name := '{name}', cleaned := {name}, is_null := ({typed}) IS NULL,
     required := {required}, max_length := {max_length}::BIGINT)"""
 
@@ -73,7 +74,9 @@ def _table_views(table: Table) -> dict[str, str]:
 
 def _fields_of(table: Table) -> str:
     fields = (
-        FIELD.format(name=field.name, typed=_typed(field), required=field.required, max_length=field.max_length or "NULL")
+        FIELD.format(
+            name=field.name, typed=_typed(field), required=field.required, max_length=field.max_length or "NULL"
+        )
         for field in table.fields
     )
     return FIELDS_OF_TABLE.format(table=table.name, fields=", ".join(fields))
@@ -91,7 +94,9 @@ def equivalent_sql(name: str, *more_folders: Path) -> str:
     for table in TABLES:
         known |= _table_views(table)
     for stage in ("typed", "loaded"):
-        parts = (ROWS_OF_TABLE.format(table=table.name, stage=stage, columns=", ".join(table.columns)) for table in TABLES)
+        parts = (
+            ROWS_OF_TABLE.format(table=table.name, stage=stage, columns=", ".join(table.columns)) for table in TABLES
+        )
         known[f"all_{stage}_rows"] = " UNION ALL ".join(parts)
     known["all_fields"] = " UNION ALL ".join(map(_fields_of, TABLES))
 

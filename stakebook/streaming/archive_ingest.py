@@ -27,7 +27,7 @@ def ingest_archives(archives: DataFrame, state: str) -> Warehouse:
 def stream_archive_ingest(
     spark: SparkSession, folder: str, state: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Stream the archives into the seven tables; per table and filing, the rows stored and the archives they came in."""
+    """Stream the archives into the seven tables; per table and filing, the rows stored and the deliveries."""
     state = state or scratch_folder(spark, "archive-stream")
     warehouse = ingest_archives(replay(Dataset(spark, folder), "archives", state, batches), state)
     return (

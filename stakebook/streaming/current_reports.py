@@ -64,7 +64,8 @@ def track_reports(submissions: DataFrame, coverpages: DataFrame, state: str) ->
             return skew_join(log, rows.select(by), by, "left_semi")
 
         touched = checkpoint(related(arrived, SUBMISSION.key).select(REPORT).distinct())
-        winners = first_per_key(related(related(touched, REPORT), SUBMISSION.key), SUBMISSION.key, load_order("line_no"))
+        rivals = related(related(touched, REPORT), SUBMISSION.key)
+        winners = first_per_key(rivals, SUBMISSION.key, load_order("line_no"))
         described = checkpoint(describe_filings(skew_join(winners, touched, REPORT, "left_semi"), coverpages))
         reports.merge(touched, _summarize(described))
 

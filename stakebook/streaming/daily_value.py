@@ -90,12 +90,17 @@ def total_by_day(submissions: DataFrame, holdings: DataFrame, state: str) -> Dat
 
     def update(batch: DataFrame, tag: str) -> None:
         arrived = deliveries.append(batch.withColumn("batch", F.lit(tag)), tag)
-        changed = filings.append(_filing_changes(_touched(deliveries, arrived, tag)).withColumn("batch", F.lit(tag)), tag)
+        changes = _filing_changes(_touched(deliveries, arrived, tag))
+        changed = filings.append(changes.withColumn("batch", F.lit(tag)), tag)
         totals = (
             days.read()
             .unionByName(_day_changes(_touched(filings, changed, tag)))
             .groupBy("filing_date")
-            .agg(F.sum("filings").alias("filings"), F.sum("holdings").alias("holdings"), total("value_usd").alias("value_usd"))
+            .agg(
+                F.sum("filings").alias("filings"),
+                F.sum("holdings").alias("holdings"),
+                total("value_usd").alias("value_usd"),
+            )
         )
         days.replace(totals.where("filings > 0"), tag)
 

@@ -31,7 +31,9 @@ def count_quality(holdings: DataFrame, state: str) -> DataFrame:
 
     def count(batch: DataFrame, tag: str) -> None:
         typed = type_rows(batch, INFOTABLE, _UNPARSEABLE)
-        counted = typed.groupBy("zip_name").agg(*(F.expr(f"count_if({test}) AS {name}") for name, test in _COUNTERS.items()))
+        counted = typed.groupBy("zip_name").agg(
+            *(F.expr(f"count_if({test}) AS {name}") for name, test in _COUNTERS.items())
+        )
         counters.append(counted.withColumn("batch", F.lit(tag)), tag)
 
     drain(holdings, state, count)

@@ -14,9 +14,29 @@ from stakebook.plans.assistant.answer_formats import CALL_ANSWER, WEB_ANSWER
 from stakebook.schemas import TABLES, Field, Table
 from tests.support.building import archive_row, at, call_row, pack, page_row, write_dataset
 
-ZIP_NAMES = ["2022q1_a", "2022Q4_b", "2023q1_a", "01JAN2023-28feb2023_c", "01dec2024-28feb2025_d", "30feb2024-01mar2024_e", "fix ü=1"]
-ACCESSIONS = [f"{submitter:010d}-{year}-{number:06d}" for submitter in (1, 77) for year in (22, 69) for number in range(30)]
-NAMES = ["Åse Capital", "ÅSE  capital.", "Ase Capital", "Åse Capitals", "Brook & Co", "Brok Co", "Crook Co", "株式 1", "..."]
+ZIP_NAMES = [
+    "2022q1_a",
+    "2022Q4_b",
+    "2023q1_a",
+    "01JAN2023-28feb2023_c",
+    "01dec2024-28feb2025_d",
+    "30feb2024-01mar2024_e",
+    "fix ü=1",
+]
+ACCESSIONS = [
+    f"{submitter:010d}-{year}-{number:06d}" for submitter in (1, 77) for year in (22, 69) for number in range(30)
+]
+NAMES = [
+    "Åse Capital",
+    "ÅSE  capital.",
+    "Ase Capital",
+    "Åse Capitals",
+    "Brook & Co",
+    "Brok Co",
+    "Crook Co",
+    "株式 1",
+    "...",
+]
 BLANKS = [None, "", "  ", "\\N", "\xa0\\N "]
 BAD_VALUES = {
     "text": ['"open quote', "back\\slash", "~tilde", "long " * 60],
@@ -26,7 +46,16 @@ BAD_VALUES = {
 }
 VALUES = {
     "accession_number": [*ACCESSIONS, "odd number"],
-    "filing_date": ["2-JAN-2023", "03-jan-23", "2023-2-14", "2023-02-15", "15-Nov-2021", "31-MAY-2023", "1-AUG-2023", "2025-1-1"],
+    "filing_date": [
+        "2-JAN-2023",
+        "03-jan-23",
+        "2023-2-14",
+        "2023-02-15",
+        "15-Nov-2021",
+        "31-MAY-2023",
+        "1-AUG-2023",
+        "2025-1-1",
+    ],
     "periodofreport": ["30-SEP-2022", "31-DEC-22", "2022-11-5", "31-MAR-2023", "30-SEP-2023"],
     "submissiontype": ["13F-HR", "13F-HR", "13F-HR/A", "13F-HR/A", "13F-NT", "13F-NT", "13F-NT/A", "13f-hr"],
     "cusip": [f"{issuer}0000{issue}" for issuer in ("AA", "aa", "BB", "CC") for issue in range(100, 106)] + ["X1"],
@@ -39,7 +68,9 @@ VALUES = {
     "filingmanager_stateorcountry": ["NY", "ny", "ZZ"],
     "infotable_sk": [f"{number:02d}" for number in range(-3, 150)] + ["70000", "+7"],
     "table_entry_total": [str(number) for number in range(4, 12)],
-    **dict.fromkeys(["amendmentno", "sequencenumber", "othermanager_sk", "other_included_managers"], ["0", "1", "2", "3"]),
+    **dict.fromkeys(
+        ["amendmentno", "sequencenumber", "othermanager_sk", "other_included_managers"], ["0", "1", "2", "3"]
+    ),
     "text": ["Main St", "MAIN ST", "é"],
     "int": ["0", "100", "100", "+200", "300", "300", "-100", "007", "9223372036854775807", "-9223372036854775808"],
     "cik": [*map(str, range(1, 12)), "0000000001"],
@@ -61,7 +92,16 @@ MARKUP = [
     '<div id="more" class="file">Show MORE<p>show more</div><ul><li>one<li><br>show more</ul>',
     '<a href="mailto:desk@files.example">mail</a><a href="d/e/.././f.tar.gz/">dots</a>',
 ]
-STRATEGIES = [("TEXT", "show more"), ("class", "file"), ("class", "File"), ("id", "more"), ("css", "a"), (None, "x"), ("text", ""), ("id", None)]
+STRATEGIES = [
+    ("TEXT", "show more"),
+    ("class", "file"),
+    ("class", "File"),
+    ("id", "more"),
+    ("css", "a"),
+    (None, "x"),
+    ("text", ""),
+    ("id", None),
+]
 TEMPLATES = [
     None,
     "",
@@ -77,7 +117,9 @@ TRANSCRIPT = "[0.0-1.0] Agent: Fees are  LOW.\n[1.0-2.0] Prospect: Send me the d
 def _value(rng: random.Random, field: Field) -> str | None:
     if rng.random() < 0.06:
         return rng.choice(BLANKS + BAD_VALUES[field.kind])
-    value = rng.choice(VALUES.get(field.name) or (field.allowed and [*field.allowed, *field.allowed, "y"]) or VALUES[field.kind])
+    value = rng.choice(
+        VALUES.get(field.name) or (field.allowed and [*field.allowed, *field.allowed, "y"]) or VALUES[field.kind]
+    )
     return f"\N{EM SPACE}{value}\f " if value and rng.random() < 0.1 else value
 
 
@@ -111,12 +153,18 @@ def _data_file(rng: random.Random, table: Table) -> bytes:
 def _metadata(table: Table) -> dict:
     bases = {"text": "string", "cik": "string", "int": "NUMBER", "date": "date"}
     columns = [
-        {"name": field.raw_name.upper(), "datatype": {"base": bases[field.kind]} | ({"maxLength": 9} if field.max_length else {})}
+        {
+            "name": field.raw_name.upper(),
+            "datatype": {"base": bases[field.kind]} | ({"maxLength": 9} if field.max_length else {}),
+        }
         | ({"required": True} if field.required else {})
         for field in table.fields
     ]
     key = [column.upper() for column in table.key]
-    return {"url": f"{table.name.upper()}.tsv", "tableSchema": {"primaryKey": key if key[1:] else key[0], "columns": columns}}
+    return {
+        "url": f"{table.name.upper()}.tsv",
+        "tableSchema": {"primaryKey": key if key[1:] else key[0], "columns": columns},
+    }
 
 
 def _archives(rng: random.Random) -> list[dict]:
@@ -124,10 +172,19 @@ def _archives(rng: random.Random) -> list[dict]:
 
     def members(folder: str = "") -> dict[str, bytes]:
         files = {f"{folder}{table.name.upper()}.tsv": _data_file(rng, table) for table in rng.sample(TABLES, 6)}
-        return files | {f"{folder}FORM13F_metadata.json": metadata, "README.txt": b"hello", "notes.txt": b"x\ty\n1\t2\n"}
+        return files | {
+            f"{folder}FORM13F_metadata.json": metadata,
+            "README.txt": b"hello",
+            "notes.txt": b"x\ty\n1\t2\n",
+        }
 
     long_file = b"ACCESSION_NUMBER\tINFOTABLE_SK\r\n" + b"".join(b"%s\t%d\r\n" % (b"a" * 90, key) for key in range(900))
-    split_files = {"info/": b"", "info/info.txt": long_file, "info/info.tsv": _data_file(rng, TABLES[-1]), "cover.TXT": b""}
+    split_files = {
+        "info/": b"",
+        "info/info.txt": long_file,
+        "info/info.tsv": _data_file(rng, TABLES[-1]),
+        "cover.TXT": b"",
+    }
     return [
         archive_row("2024q1_twin.zip", members()),
         archive_row("2024q1_twin.tar.gz", members("2024/")),
@@ -157,7 +214,12 @@ def _pages(rng: random.Random, archives: list[dict]) -> list[dict]:
                 number,
                 rng.choice([html] * 6 + [None, "", html[:-30]]),
                 name=rng.choice([None, "Data sets"]),
-                url=rng.choice(["https://files.example/a/b?tab=form13f.zip#f"] * 2 + ["http://files.example", "https://files.example/a/"]),
+                url=rng.choice(
+                    ["https://files.example/a/b?tab=form13f.zip#f"] * 2 + [
+                        "http://files.example",
+                        "https://files.example/a/",
+                    ]
+                ),
                 file_type=rng.choice([None, "zip", ".ZIP", ".tar.gz", "(x"]),
                 click_strategies=strategies or None,
                 save_path=rng.choice([None, "", "page.html", "../Page.html"]),
@@ -177,12 +239,35 @@ def _answer(rng: random.Random, shape: Shape) -> object:
         return [_answer(rng, shape[0]) for _ in range(rng.randrange(4))]
     if shape is float:
         return rng.choice([0, 10, 6.5, -1, 10.01, 1e30])
-    return rng.choice([*shape, "Other"] if shape is not str else [*NAMES, "Fees are  LOW", " fees\nare low", "\xa0", 'a "b" 📈'])
+    return rng.choice(
+        [*shape, "Other"] if shape is not str else [*NAMES, "Fees are  LOW", " fees\nare low", "\xa0", 'a "b" 📈']
+    )
 
 
 def _calls(rng: random.Random) -> list[dict]:
-    wrappers = ["%s"] * 9 + ["```json\n%s\n```", "```%s", "Sure: %s\n", " ```json%s```", "%s Done.", "%s,{}", "%s]", "{%s}", "%.50s", "[%s]"]
-    fixed = [None, "", "{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": "\t"}', '{"title": 1, "title": "last"}', "{}\f", "```JSON{}```"]
+    wrappers = ["%s"] * 9 + [
+        "```json\n%s\n```",
+        "```%s",
+        "Sure: %s\n",
+        " ```json%s```",
+        "%s Done.",
+        "%s,{}",
+        "%s]",
+        "{%s}",
+        "%.50s",
+        "[%s]",
+    ]
+    fixed = [
+        None,
+        "",
+        "{'a': 1}",
+        '{"a": NaN}',
+        '{"a": 1,}',
+        '{"a": "\t"}',
+        '{"title": 1, "title": "last"}',
+        "{}\f",
+        "```JSON{}```",
+    ]
     calls = []
     for number in range(160):
         kind = rng.choice(["webdata", "webdata", "recording", "recording", "plain"])
@@ -223,7 +308,9 @@ def write_awkward_dataset(folder: Path, seed: int = 1) -> str:
         folder,
         **{table.name: _filing_table(rng, table) for table in TABLES},
         archives=archives,
-        import_marks=[{"zip_name": name, "imported_at": at(rng.randrange(3))} for name in [*ZIP_NAMES[::2], "gone"] * 3],
+        import_marks=[
+            {"zip_name": name, "imported_at": at(rng.randrange(3))} for name in [*ZIP_NAMES[::2], "gone"] * 3
+        ],
         index_pages=index_pages,
         pages=[{**page, "url": rng.choice([page["url"]] * 4 + [None, "ftp://files.example/"])} for page in index_pages],
         model_calls=_calls(rng),

@@ -58,7 +58,12 @@ def pack(filename: str, members: Mapping[str, bytes]) -> bytes:
 
 def archive_row(filename: str, content: bytes | Mapping[str, bytes]) -> dict:
     content = content if isinstance(content, bytes) else pack(filename, content)
-    return {"filename": filename, "url": f"https://files.example/{filename}", "downloaded_at": at(0), "content": content}
+    return {
+        "filename": filename,
+        "url": f"https://files.example/{filename}",
+        "downloaded_at": at(0),
+        "content": content,
+    }
 
 
 def page_row(page_id: int, html: str | None, **columns: object) -> dict:

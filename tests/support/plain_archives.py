@@ -14,7 +14,11 @@ from stakebook.schemas import TABLE_NAMES, TABLES, Table
 from tests.support.building import read_table
 
 _SPACES = "".join(char for char in map(chr, range(0x3001)) if char.isspace() and not "\x1c" <= char <= "\x1f")
-_DATE_FORMS = {r"\d\d?-[a-z]{3}-\d{4}": "%d-%b-%Y", r"\d\d?-[a-z]{3}-\d\d": "%d-%b-%y", r"\d{4}-\d\d?-\d\d?": "%Y-%m-%d"}
+_DATE_FORMS = {
+    r"\d\d?-[a-z]{3}-\d{4}": "%d-%b-%Y",
+    r"\d\d?-[a-z]{3}-\d\d": "%d-%b-%y",
+    r"\d{4}-\d\d?-\d\d?": "%Y-%m-%d",
+}
 
 
 def strip(text: str) -> str:
@@ -64,7 +68,9 @@ def members(filename: str, content: bytes) -> dict[str, bytes] | None:
             archive = zipfile.ZipFile(io.BytesIO(content))
             return {path: archive.read(path) for path in archive.namelist() if not path.endswith("/")}
         if ending(filename):
-            archive = tarfile.open(fileobj=io.BytesIO(content if ending(filename) == "tar" else gzip.decompress(content)))
+            archive = tarfile.open(
+                fileobj=io.BytesIO(content if ending(filename) == "tar" else gzip.decompress(content))
+            )
             return {member.name: archive.extractfile(member).read() for member in archive if member.isfile()}
     except (zipfile.BadZipFile, tarfile.TarError, EOFError, OSError):
         pass
@@ -88,7 +94,11 @@ class Member:
     @property
     def table_name(self) -> str:
         stem = self.path.lower().replace(".tsv", "").replace(".txt", "")
-        words = [word for word in "othermanager2 othermanager submission cover summary signature info".split() if word in stem]
+        words = [
+            word
+            for word in "othermanager2 othermanager submission cover summary signature info".split()
+            if word in stem
+        ]
         return next(name for name in TABLE_NAMES if name.startswith(words[0])) if words else "unknown"
 
     @property
@@ -108,14 +118,18 @@ class Member:
     def raw_rows(self) -> dict[int, list[str | None]]:
         bound = self.bound()
         places = [bound.index(column) if column in bound else None for column in self.table.columns]
-        return {line: [dict(enumerate(fields)).get(place) for place in places] for line, fields in self.split()[1].items()}
+        return {
+            line: [dict(enumerate(fields)).get(place) for place in places] for line, fields in self.split()[1].items()
+        }
 
     def typed_rows(self) -> dict[int, tuple]:
         kinds = [field.kind for field in self.table.fields]
         return {line: tuple(map(typed, raw, kinds)) for line, raw in self.raw_rows().items()}
 
     def staged(self) -> bytes:
-        lines = ("\t".join("\\N" if value is None else str(value) for value in row) for row in self.typed_rows().values())
+        lines = (
+            "\t".join("\\N" if value is None else str(value) for value in row) for row in self.typed_rows().values()
+        )
         return "".join(f"{line}\n" for line in lines).encode()
 
 
@@ -131,7 +145,9 @@ def kept_members(folder: str) -> list[Member]:
 def data_files(folder: str) -> list[Member]:
     """The members of the seven tables, in load order."""
     known = (member for member in kept_members(folder) if member.table_name != "unknown")
-    return sorted(known, key=lambda member: (window_start(member.zip_name), member.zip_name, member.archive, member.path))
+    return sorted(
+        known, key=lambda member: (window_start(member.zip_name), member.zip_name, member.archive, member.path)
+    )
 
 
 def load(files: list[Member], taken: set[tuple] = frozenset()) -> list[tuple[Member, tuple, str]]:

@@ -51,7 +51,11 @@ def test_extraction_writes_every_kept_member_unchanged(spark, folder, tmp_path):
     assert written == {(member.archive, member.path): member.data for member in members}
     assert len(names_below(tmp_path / "files")) == len(members)
 
-    unreadable = {row["filename"] for row in read_table(folder, "archives") if plain.members(row["filename"], row["content"]) is None}
+    unreadable = {
+        row["filename"]
+        for row in read_table(folder, "archives")
+        if plain.members(row["filename"], row["content"]) is None
+    }
     reported = ARCHIVE_REPORT.read(spark, f"{tmp_path}/archives").where("status != 'ok'").collect()
     assert {row.archive_filename for row in reported} == unreadable
     totals = read_totals(spark, f"{tmp_path}/manifest")
@@ -100,7 +104,9 @@ def test_staged_files_hold_the_typed_rows_in_file_order(spark, folder, tmp_path,
     assert_rows(normalize_archive_files(spark, folder, str(tmp_path)), expected)
 
     entries = NORMALIZATION_MANIFEST.read(spark, f"{tmp_path}/staged/manifest").where("status = 'ok'").collect()
-    written = {(entry.archive_filename, entry.original_filename): content_of(entry.normalized_path) for entry in entries}
+    written = {
+        (entry.archive_filename, entry.original_filename): content_of(entry.normalized_path) for entry in entries
+    }
     assert written == {(file.archive, file.path): file.staged() for file in files if file.split()[0]}
 
 
@@ -108,7 +114,12 @@ def test_normalizing_reports_the_files_that_it_cannot_stage(spark, tmp_path):
     (tmp_path / "q__SUBMISSION.tsv").write_text("cik\taccession_number\n7\ta\n")
     (tmp_path / "q__notes.txt").write_text("x")
     (tmp_path / "q__SIGNATURE.tsv").mkdir()
-    types = {"SUBMISSION.tsv": "Submission", "notes.txt": "unknown", "SIGNATURE.tsv": "signature", "INFO.tsv": "infotable"}
+    types = {
+        "SUBMISSION.tsv": "Submission",
+        "notes.txt": "unknown",
+        "SIGNATURE.tsv": "signature",
+        "INFO.tsv": "infotable",
+    }
     entries = [
         {"original_filename": name, "extracted_path": f"{tmp_path}/q__{name}", "table_type": table}
         for name, table in types.items()
@@ -128,7 +139,10 @@ def test_files_unpacked_elsewhere_are_found_in_both_layouts(spark, tmp_path):
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_text("accession_number\na\n")
     normalize(extracted_files_in(spark, f"{tmp_path}/raw"), f"{tmp_path}/out")
-    assert names_below(tmp_path / "out/files") == {"2023q1_a__SUBMISSION_normalized.tsv", "2023q2_a__cover_normalized.tsv"}
+    assert names_below(tmp_path / "out/files") == {
+        "2023q1_a__SUBMISSION_normalized.tsv",
+        "2023q2_a__cover_normalized.tsv",
+    }
 
 
 def test_archive_health(spark, folder):
@@ -141,7 +155,9 @@ def test_archive_health(spark, folder):
         else:
             files = [file for file in data_files if file.archive == name]
             missing = sorted(set(TABLE_NAMES) - {file.table_name for file in files if file.split()[0]})
-            expected.append((name, plain.ending(name), "ok", len(members), sum(map(len, members.values())), len(files), missing))
+            expected.append(
+                (name, plain.ending(name), "ok", len(members), sum(map(len, members.values())), len(files), missing)
+            )
     assert_rows(archive_health(spark, folder), expected)
 
 

@@ -39,7 +39,9 @@ def test_file_links(spark, folder, tmp_path):
     for page in read_table(folder, "index_pages"):
         status, error = ("failed", page["fetch_error"]) if page["html"] is None else ("success", None)
         urls = plain.file_urls(page)
-        expected.append((page["page_id"], name_of(page), page["url"], status, page["file_type"] or ".zip", len(urls), urls, error))
+        expected.append(
+            (page["page_id"], name_of(page), page["url"], status, page["file_type"] or ".zip", len(urls), urls, error)
+        )
     assert_rows(discover_file_links(spark, folder, str(tmp_path)), expected)
     totals = read_totals(spark, str(tmp_path))
     assert (totals["total_pages"], totals["total_files"]) == (len(expected), sum(row[5] for row in expected))
@@ -58,7 +60,15 @@ def test_zip_links(spark, folder, tmp_path):
 
 def test_anchor_links(spark, folder):
     expected = [
-        (page["page_id"], position, href, strip(text), url, url and plain.path_name(url), url and url.rpartition("/")[2])
+        (
+            page["page_id"],
+            position,
+            href,
+            strip(text),
+            url,
+            url and plain.path_name(url),
+            url and url.rpartition("/")[2],
+        )
         for page in read_table(folder, "pages")
         for position, (href, text, url) in enumerate(plain.anchors(page), 1)
     ]
@@ -76,7 +86,10 @@ def test_anchors_follow_the_rules_of_html(spark, tmp_path):
 
 def test_catalogue_file_chooses_pages_and_settings(spark, tmp_path):
     pages = [page_row(1, '<a href="old.pdf">'), page_row(2, '<a href="new.pdf"><a href="new.zip">')]
-    entries = [{"url": pages[0]["url"], "file_type": "pdf", "wait_time": 5}, {"name": "Other", "url": "https://other.example/"}]
+    entries = [
+        {"url": pages[0]["url"], "file_type": "pdf", "wait_time": 5},
+        {"name": "Other", "url": "https://other.example/"},
+    ]
     (tmp_path / "pages.json").write_text(json.dumps({"pages": entries}, indent=2))
     found = discover_file_links(spark, write_dataset(tmp_path, index_pages=pages), catalogue=f"{tmp_path}/pages.json")
     assert_rows(
@@ -100,7 +113,8 @@ def test_link_changes(spark, folder):
 def test_click_strategies(spark, tmp_path):
     html = (
         '<head><title>More</title></head><body class="tab">more<script>more</script>'
-        '<div id="x" class="tab\topen"><b>MORE é</b>less, <i>a</i>more</div><p id="x" class="tabs Tab">Show more<p class=tab>'
+        '<div id="x" class="tab\topen"><b>MORE é</b>less, <i>a</i>more</div>'
+        '<p id="x" class="tabs Tab">Show more<p class=tab>'
     )
     cases = [
         (("css", "div", True), ("css", None, None, False)),
@@ -114,15 +128,24 @@ def test_click_strategies(spark, tmp_path):
         ((None, "more", True), ("", 0, 0, False)),
     ]
     strategies = [dict(zip(["type", "value", "click_all"], strategy)) for strategy, _ in cases]
-    pages = [page_row(1, html, click_strategies=strategies), page_row(2, None, click_strategies=strategies), page_row(3, html)]
-    matches = click_strategy_matches(spark, write_dataset(tmp_path, index_pages=[*pages, page_row(4, "", click_strategies=[None])]))
+    pages = [
+        page_row(1, html, click_strategies=strategies),
+        page_row(2, None, click_strategies=strategies),
+        page_row(3, html),
+    ]
+    matches = click_strategy_matches(
+        spark, write_dataset(tmp_path, index_pages=[*pages, page_row(4, "", click_strategies=[None])])
+    )
     expected = [(1, position, *result) for position, (_, result) in enumerate(cases, 1)]
     assert_rows(matches, [*expected, (4, 1, "", 0, 0, False)])
 
 
 def test_an_older_fetch_never_replaces_a_snapshot(spark, tmp_path):
     snapshots, html = f"{tmp_path}/snapshots", " <p>é\r\n"
-    for name, page in [("new", page_row(2, html, save_path="../a.html")), ("old", page_row(1, "old", save_path="../a.html"))]:
+    for name, page in [
+        ("new", page_row(2, html, save_path="../a.html")),
+        ("old", page_row(1, "old", save_path="../a.html")),
+    ]:
         page_snapshots(spark, write_dataset(tmp_path / name, index_pages=[page]), snapshots)
     assert read_snapshot(spark, snapshots, "../a.html") == html
     assert read_snapshot(spark, snapshots, "a.html") is None
@@ -147,7 +170,11 @@ def test_download_plan(spark, folder, tmp_path):
 
 def test_single_document_manifests_of_both_shapes(spark, tmp_path):
     documents = {
-        "results.json": {"results": [{"status": status, "file_urls": [f"http://h/{status}.zip?v=1"]} for status in ("success", "failed")]},
+        "results.json": {
+            "results": [
+                {"status": status, "file_urls": [f"http://h/{status}.zip?v=1"]} for status in ("success", "failed")
+            ]
+        },
         "flat.json": {"zip_count": 1, "zip_files": [{"url": "http://h/b.zip", "filename": "b.zip"}]},
     }
     for name, document in documents.items():
@@ -173,7 +200,8 @@ def test_downloads_retry_and_never_leave_part_of_a_file(spark, tmp_path):
     client = HttpClient(requests_per_second=1000, retry_seconds=0, user_agent="tests", transport=transport)
 
     def download() -> list:
-        return download_archives(spark, folder, f"{tmp_path}/out", client).select("filename", "status", "tries").collect()
+        report = download_archives(spark, folder, f"{tmp_path}/out", client)
+        return report.select("filename", "status", "tries").collect()
 
     unchanged = [("held.zip", "skipped", 0), ("cut.zip", "failed", 3)]
     assert_rows(download(), [*unchanged, ("fine.zip", "downloaded", 1), ("flaky.zip", "downloaded", 2)])
@@ -188,8 +216,12 @@ def test_fetched_catalogue_pages_are_ready_for_discovery(spark, tmp_path):
             raise TimeoutError("no answer")
         return io.BytesIO(b'<a href="a.zip">\xff')
 
-    (tmp_path / "pages.json").write_text(json.dumps({"pages": [{"url": f"http://{host}.example/"} for host in ("up", "down")]}))
-    pages = fetch_pages(read_catalogue(spark, f"{tmp_path}/pages.json"), HttpClient(retry_seconds=0, transport=transport))
+    (tmp_path / "pages.json").write_text(
+        json.dumps({"pages": [{"url": f"http://{host}.example/"} for host in ("up", "down")]})
+    )
+    pages = fetch_pages(
+        read_catalogue(spark, f"{tmp_path}/pages.json"), HttpClient(retry_seconds=0, transport=transport)
+    )
     assert_rows(
         find_file_links(pages).select("page_id", "file_urls", "error"),
         [(1, ["http://up.example/a.zip"], None), (2, [], "TimeoutError: no answer")],

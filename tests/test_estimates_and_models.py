@@ -31,7 +31,10 @@ def test_distinct_holders_are_close(spark, folder):
 def test_quantiles_are_within_half_a_percent_of_rank(spark, folder):
     values = {period: sorted(map(float, rows.value_usd)) for period, rows in stock_positions(folder).groupby("period")}
     estimates = approx_position_quantiles(spark, folder).collect()
-    assert_rows([row[:3] for row in estimates], [(period, p, len(values[period])) for period in values for p in (10, 50, 90, 99)])
+    assert_rows(
+        [row[:3] for row in estimates],
+        [(period, p, len(values[period])) for period in values for p in (10, 50, 90, 99)],
+    )
     for period, percentile, count, estimate in estimates:
         ranks = math.floor((percentile - 0.5) / 100 * count), math.ceil((percentile + 0.5) / 100 * count) + 1
         low, high = (values[period][min(max(rank, 1), count) - 1] for rank in ranks)
@@ -54,7 +57,10 @@ def test_centrality_equals_the_power_iteration(spark, request, dataset, iteratio
         scores = np.full(len(nodes), 1 / len(nodes))
         for _ in range(iterations):
             scores = 0.15 / len(nodes) + 0.85 * weights @ (scores / weights.sum(axis=0))
-        expected += [(period, *node, int(np.count_nonzero(row)), float(score)) for node, row, score in zip(nodes, weights, scores)]
+        expected += [
+            (period, *node, int(np.count_nonzero(row)), float(score))
+            for node, row, score in zip(nodes, weights, scores)
+        ]
     assert_rows(ownership_centrality(spark, folder, iterations), expected)
 
 
@@ -83,7 +89,9 @@ def predictions(spark, sample) -> list[tuple]:
 
 
 def test_exit_predictions_rank_well_and_are_calibrated(sample, predictions):
-    assert [row[:4] for row in predictions] == [row for row in sql_rows(sample, "position_exits") if row[1].year >= 2024]
+    assert [row[:4] for row in predictions] == [
+        row for row in sql_rows(sample, "position_exits") if row[1].year >= 2024
+    ]
     exited, chance = np.array([row[3] for row in predictions]), pd.Series([row[4] for row in predictions])
     area_under_curve = (chance.rank()[exited].mean() - (exited.sum() + 1) / 2) / (~exited).sum()
     assert area_under_curve >= 0.6
@@ -94,6 +102,8 @@ def test_exit_predictions_do_not_look_ahead(spark, sample, predictions, tmp_path
     tables = {name: read_table(sample, name) for name in ("submission", "coverpage", "infotable")}
     periods = defaultdict(lambda: date.min, {row[0]: row[2] for row in sql_rows(sample, "effective_filings")})
     last_kept = date(2024, 3, 31)
-    tables["infotable"] = [row for row in tables["infotable"] if periods[typed(row["accession_number"], "text")] <= last_kept]
+    tables["infotable"] = [
+        row for row in tables["infotable"] if periods[typed(row["accession_number"], "text")] <= last_kept
+    ]
     blinded = predict_position_exits(spark, write_dataset(tmp_path, **tables))
     assert_rows(blinded.drop("exited"), [(*row[:3], row[4]) for row in predictions if row[1] == last_kept])

@@ -33,7 +33,9 @@ def evaluate(spark, values: list, *columns) -> list:
 
 
 def typed_every_way(spark, values: list):
-    return type_rows(spark.createDataFrame([(value,) * len(KINDS) for value in values], EVERY_KIND.raw_schema), EVERY_KIND)
+    return type_rows(
+        spark.createDataFrame([(value,) * len(KINDS) for value in values], EVERY_KIND.raw_schema), EVERY_KIND
+    )
 
 
 @pytest.mark.parametrize(
@@ -48,7 +50,9 @@ def typed_every_way(spark, values: list):
                 "30-SEP-69": date(1969, 9, 30),
                 "29-FEB-00": date(2000, 2, 29),
                 "2013-3-1": date(2013, 3, 1),
-                **dict.fromkeys(["31-FEB-2013", "30-JUNE-2022", "1-JAN-013", "2013-03", "0000-1-1", "2013-03-01 10:00", ""]),
+                **dict.fromkeys(
+                    ["31-FEB-2013", "30-JUNE-2022", "1-JAN-013", "2013-03", "0000-1-1", "2013-03-01 10:00", ""]
+                ),
             },
         ),
         (
@@ -62,7 +66,10 @@ def typed_every_way(spark, values: list):
             },
         ),
         ("cik", {"823621": "0000823621", "12345678901": None, "+1": None}),
-        ("text", {'\v "a\\b  c\N{IDEOGRAPHIC SPACE}': '"a\\b  c', " \\N ": None, "\\n": "\\n", "\xa0": None, "\x1f": "\x1f"}),
+        (
+            "text",
+            {'\v "a\\b  c\N{IDEOGRAPHIC SPACE}': '"a\\b  c', " \\N ": None, "\\n": "\\n", "\xa0": None, "\x1f": "\x1f"},
+        ),
     ],
 )
 def test_typing_edge_cases(spark, kind, cases):
@@ -73,7 +80,9 @@ def test_typing_edge_cases(spark, kind, cases):
 @given(values=batches_of("1", "29", "0", "2024", "-", "-FEB-", "-dec-", "-2-", "+", " ", "\x85", "\\N", ".", "é"))
 def test_typing_agrees_with_python_and_is_idempotent(spark, values):
     typed = typed_every_way(spark, values)
-    assert [tuple(row) for row in typed.collect()] == [tuple(plain_archives.typed(v, kind) for kind in KINDS) for v in values]
+    assert [tuple(row) for row in typed.collect()] == [
+        tuple(plain_archives.typed(v, kind) for kind in KINDS) for v in values
+    ]
     fields = typed.selectExpr(f"split({staged_line_sql(EVERY_KIND)}, '\t') AS fields")
     staged = fields.select(*(F.col("fields")[index].alias(name) for index, name in enumerate(EVERY_KIND.columns)))
     assert type_rows(staged, EVERY_KIND).collect() == typed.collect()
@@ -82,7 +91,9 @@ def test_typing_agrees_with_python_and_is_idempotent(spark, values):
 @in_batches
 @given(values=batches_of(b"a", b"\xe2", b"\x82", b"\xac", b"\xf0", b"\x9f", b"\xed", b"\xa0", b"\xc0", b"\xff", b"\t"))
 def test_invalid_bytes_are_replaced_as_python_replaces_them(spark, values):
-    blocks = spark.createDataFrame([(1, 1, value + b"\n") for value in values], "first_line long, line_ends long, data binary")
+    blocks = spark.createDataFrame(
+        [(1, 1, value + b"\n") for value in values], "first_line long, line_ends long, data binary"
+    )
     lines = split_lines(blocks).where("line IS NOT NULL").collect()
     assert [row.line for row in lines] == [value.decode(errors="replace") for value in values]
 
@@ -108,11 +119,18 @@ def test_examples_from_the_rfc(spark):
         "./g/.": "http://a/b/c/g/",
         "g?y/../x": "http://a/b/c/g?y/../x",
     }
-    assert evaluate(spark, list(examples), urls.resolve(F.lit("http://a/b/c/d;p?q"), F.col("value"))) == list(examples.values())
+    assert evaluate(
+        spark, list(examples), urls.resolve(F.lit("http://a/b/c/d;p?q"), F.col("value"))
+    ) == list(examples.values())
 
 
 def test_the_two_file_names_of_an_address(spark):
-    cases = {"http://h/a/b.zip?v=1/2#x": ("b.zip", "2#x"), "http://h/a//": ("a", ""), "http://h": ("", "h"), "mailto:a": ("a", "mailto:a")}
+    cases = {
+        "http://h/a/b.zip?v=1/2#x": ("b.zip", "2#x"),
+        "http://h/a//": ("a", ""),
+        "http://h": ("", "h"),
+        "mailto:a": ("a", "mailto:a"),
+    }
     assert evaluate(spark, list(cases), urls.path_name("value"), text.last_piece("value")) == list(cases.values())
 
 
@@ -120,7 +138,9 @@ def test_the_two_file_names_of_an_address(spark):
 @given(tails=batches_of("}", "}", '"a":', '"a":1', ",", "]", "[", "{", "1", "01", " ", '"', "null", "NaN", "/**/"))
 def test_json_is_as_strict_as_pythons(spark, tails):
     documents = ["{" + tail for tail in tails]
-    rows = with_json_object(spark.createDataFrame([(document,) for document in documents], "text string"), "text", "parsed")
+    rows = with_json_object(
+        spark.createDataFrame([(document,) for document in documents], "text string"), "text", "parsed"
+    )
     valid = [row[0] for row in rows.selectExpr("parsed IS NOT NULL").collect()]
     assert valid == [plain_answers.parse(document) is not None for document in documents]
 
@@ -129,7 +149,9 @@ def test_filing_windows(spark):
     cases = {
         "2023Q4_form13f": (date(2023, 10, 1), date(2023, 12, 31)),
         "01dec2023-29FEB2024_x": (date(2023, 12, 1), date(2024, 2, 29)),
-        **dict.fromkeys(["2023q5_x", "2023q1", "x2023q1_", "01dec2022-29feb2023_x", "01abc2023-01jan2024_x"], (None, None)),
+        **dict.fromkeys(
+            ["2023q5_x", "2023q1", "x2023q1_", "01dec2022-29feb2023_x", "01abc2023-01jan2024_x"], (None, None)
+        ),
     }
     assert evaluate(spark, list(cases), *archive_names.filing_window()) == list(cases.values())
 

@@ -42,7 +42,10 @@ def test_ingest_from_pages_to_tables(spark, awkward, tmp_path):
     outcomes = plain.load(files)
     read = Counter((file.archive, file.table_name) for file, _, _ in outcomes)
     stored = Counter((file.archive, file.table_name) for file, _, outcome in outcomes if outcome == "inserted")
-    expected = [(*key, count, read[key], stored[key]) for key, count in Counter((f.archive, f.table_name) for f in files).items()]
+    expected = [
+        (*key, count, read[key], stored[key])
+        for key, count in Counter((f.archive, f.table_name) for f in files).items()
+    ]
     assert_rows(ingest_end_to_end(spark, awkward, str(tmp_path)), expected)
 
     downloaded = {archive["filename"] for archive in read_table(awkward, "archives")}
@@ -87,7 +90,9 @@ def test_rebuild_keeps_only_what_the_archives_hold(spark, awkward, tmp_path):
     after = Counter(file.table_name for file, _, outcome in outcomes if outcome == "inserted")
     before["ledger"] = len({mark["zip_name"] for mark in read_table(awkward, "import_marks")})
     after["ledger"] = len({file.zip_name for file in files if file.split()[0]})
-    assert_rows(rebuild_from_scratch(spark, awkward, str(tmp_path)), [(name, before[name], after[name]) for name in before])
+    assert_rows(
+        rebuild_from_scratch(spark, awkward, str(tmp_path)), [(name, before[name], after[name]) for name in before]
+    )
     assert_stores(Warehouse(spark, str(tmp_path)), outcomes)
 
 
@@ -137,7 +142,9 @@ def test_upsert_leaves_the_last_version_of_each_key(spark, tmp_path):
 
 def test_deleting_chosen_filings(spark, tmp_path):
     submissions = [{"accession_number": accession} for accession in "ab"]
-    folder = write_dataset(tmp_path, submission=submissions, infotable=[holding(a, k, 1) for a in "abc" for k in (1, 2)])
+    folder = write_dataset(
+        tmp_path, submission=submissions, infotable=[holding(a, k, 1) for a in "abc" for k in (1, 2)]
+    )
     chosen, path = spark.sql("VALUES 'a', 'a', 'absent', NULL AS t(accession_number)"), f"{tmp_path}/warehouse"
     deleted = cascade_delete_filings(spark, folder, path, chosen).where("rows_before > 0")
     assert_rows(deleted, [("submission", 2, 1, 1), ("infotable", 6, 2, 4)])
@@ -174,7 +181,9 @@ def test_staged_load_refuses_whole_files_of_the_wrong_width(spark, tmp_path, mon
         report = load_staged(warehouse, staged_files_in(spark, str(tmp_path)))
         return report.where("files_total > 0").drop("time_seconds", "rows_per_second").collect()
 
-    assert_rows(load(), [("summarypage", 3, 1, 6, 1, 2, 3), ("signature", 1, 0, 0, 0, 0, 0), ("total", 4, 1, 6, 1, 2, 3)])
+    assert_rows(
+        load(), [("summarypage", 3, 1, 6, 1, 2, 3), ("signature", 1, 0, 0, 0, 0, 0), ("total", 4, 1, 6, 1, 2, 3)]
+    )
     assert_rows(load(), [("summarypage", 1, 1, 0, 0, 0, 0), ("total", 1, 1, 0, 0, 0, 0)])
     stored = warehouse.loaded(SUMMARYPAGE).select("accession_number", "other_included_managers", "line_no")
     assert_rows(stored, [("a", 1, 1), ('"b\\', None, 4), ("c", 1, 2)])

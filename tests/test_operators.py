@@ -30,7 +30,10 @@ def rng() -> random.Random:
 @pytest.fixture
 def skewed(spark, rng):
     """Most rows are in one group, and most of those share one value."""
-    rows = [(rng.choice(["hot"] * 6 + [None, None, str(row % 40)]), rng.choice([5] * 5 + [None, row % 9, -row]), row) for row in range(900)]
+    rows = [
+        (rng.choice(["hot"] * 6 + [None, None, str(row % 40)]), rng.choice([5] * 5 + [None, row % 9, -row]), row)
+        for row in range(900)
+    ]
     return spark.createDataFrame(rows, "group string, value long, id long")
 
 
@@ -62,7 +65,9 @@ def test_medians_are_exact(skewed):
 
 
 def test_copies_of_a_hot_key_are_labelled_by_many_tasks(spark):
-    rows = spark.range(0, 3000, 1, 30).selectExpr("CASE WHEN id < 2900 THEN 0 WHEN id < 2990 THEN id END AS key", "-id AS line")
+    rows = spark.range(0, 3000, 1, 30).selectExpr(
+        "CASE WHEN id < 2900 THEN 0 WHEN id < 2990 THEN id END AS key", "-id AS line"
+    )
     labelled = label_inserts(rows, ["key"], ["line"], spark.sql("SELECT 2900L AS key"), ["key"])
     assert_rows(labelled.groupBy("outcome").count(), [("inserted", 90), ("ignored", 2900), ("rejected", 10)])
     assert_rows(labelled.where("key = 0 AND outcome = 'inserted'").select("line"), [(-2899,)])
@@ -96,14 +101,20 @@ def test_shortest_paths_through_chains_and_circles(spark, rng):
     frontier, hops = {(goal, goal) for goal in goals}, 0
     while frontier:
         hops += 1
-        frontier = {(source, goal) for node, goal in frontier for source, target in edges if target == node} - expected.keys()
+        frontier = {
+            (source, goal) for node, goal in frontier for source, target in edges if target == node
+        } - expected.keys()
         expected |= dict.fromkeys(frontier, hops)
-    found = hops_to_goals(spark.createDataFrame(edges, "source long, target long"), spark.createDataFrame(zip(goals), "goal long"))
+    found = hops_to_goals(
+        spark.createDataFrame(edges, "source long, target long"), spark.createDataFrame(zip(goals), "goal long")
+    )
     assert_rows(found, [(*pair, hops) for pair, hops in expected.items()])
 
 
 def test_one_edit_apart_equals_comparing_all_pairs(spark):
-    words = [("".join(letters),) for length in range(5) for letters in product("ab📈", repeat=length)] + [(None,), ("a",)]
+    words = [
+        ("".join(letters),) for length in range(5) for letters in product("ab📈", repeat=length)
+    ] + [(None,), ("a",)]
     left, right = (spark.createDataFrame(words, f"{name} string") for name in ("first", "second"))
     assert_rows(one_edit_apart(left, right), left.join(right, F.levenshtein("first", "second") == 1).distinct())
 
@@ -118,10 +129,17 @@ def test_commonest_pairs_are_exact(spark, rng, monkeypatch, tile):
         "dense": [rng.sample(range(30), 12) for _ in range(40)] + [list(range(500))],
         "tiny": [[1, 2], [3]],
     }
-    rows = [(group, number, f"{item:03d}") for group in baskets for number, basket in enumerate(baskets[group]) for item in basket]
+    rows = [
+        (group, number, f"{item:03d}")
+        for group in baskets
+        for number, basket in enumerate(baskets[group])
+        for item in basket
+    ]
     expected = []
     for group in baskets:
-        pairs = Counter(pair for basket in baskets[group] for pair in combinations(sorted(f"{item:03d}" for item in basket), 2))
+        pairs = Counter(
+            pair for basket in baskets[group] for pair in combinations(sorted(f"{item:03d}" for item in basket), 2)
+        )
         best = sorted(pairs, key=lambda pair: (-pairs[pair], pair))[:10]
         expected += [(group, *pair, pairs[pair], rank) for rank, pair in enumerate(best, 1)]
     held = spark.createDataFrame(rows, "group string, basket long, item string")
@@ -134,7 +152,9 @@ def test_similar_sets_with_a_large_group_of_copies(spark, rng, monkeypatch):
     sets = [set(range(20))] * 30 + [set(rng.sample(range(22), 19)) for _ in range(15)] + [set(range(9))] * 2
     sets += [set(rng.sample(range(100), 12)) for _ in range(30)]
     rng.shuffle(sets)
-    members = spark.createDataFrame([(0, id, item) for id, items in enumerate(sets) for item in items], "group int, id int, item int")
+    members = spark.createDataFrame(
+        [(0, id, item) for id, items in enumerate(sets) for item in items], "group int, id int, item int"
+    )
     expected = [
         (0, id_a, id_b, len(a), len(b), len(a & b))
         for (id_a, a), (id_b, b) in combinations(enumerate(sets), 2)
@@ -148,7 +168,9 @@ def test_clusters_are_refined_until_stable_even_if_hashing_blurs_the_items(spark
     vectors = np.zeros((45, 30))
     for id, vector in enumerate(vectors):
         vector[rng.sample(range(id % 3 * 10, id % 3 * 10 + 10), 4)] = 0.5
-    members = spark.createDataFrame([(int(id), int(item), 0.5) for id, item in np.argwhere(vectors)], "id int, item int, weight double")
+    members = spark.createDataFrame(
+        [(int(id), int(item), 0.5) for id, item in np.argwhere(vectors)], "id int, item int, weight double"
+    )
     _, clusters, distances = np.array(sorted(clustering.cluster_sets(members, 3).collect())).T
     to_means = {k: np.linalg.norm(vectors - vectors[clusters == k].mean(axis=0), axis=1) for k in set(clusters)}
     assert distances == pytest.approx([to_means[k][id] for id, k in enumerate(clusters)])

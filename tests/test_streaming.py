@@ -22,12 +22,22 @@ from tests.support.comparing import assert_rows, sql_rows
 def hourly_usage(folder: str) -> list[tuple]:
     hours = defaultdict(list)
     for call in plain_answers.calls(folder):
-        hours[call["created_at"].replace(minute=0, second=0, microsecond=0), call["provider"], call["model"]].append(call)
+        hours[
+            call["created_at"].replace(minute=0, second=0, microsecond=0), call["provider"], call["model"]
+        ].append(call)
     usage = []
     for hour, calls in hours.items():
         tokens = [call["total_tokens"] for call in calls if call["total_tokens"] is not None]
         unusable = sum(call["analysis_type"] != "plain" and call["answer"] is None for call in calls)
-        usage.append((*hour, len(calls), sum(tokens) if tokens else None, max(call["processing_time"] for call in calls), unusable))
+        usage.append(
+            (
+                *hour,
+                len(calls),
+                sum(tokens) if tokens else None,
+                max(call["processing_time"] for call in calls),
+                unusable,
+            )
+        )
     return usage
 
 
@@ -96,5 +106,7 @@ def test_archive_stream_marks_and_reports(spark, sample, tmp_path):
     warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
     assert_rows(warehouse.ledger.complete_archives(), {(file.zip_name,) for file in plain_archives.data_files(sample)})
     archives = read_table(sample, "archives")
-    unreadable = [(row["filename"],) for row in archives if plain_archives.members(row["filename"], row["content"]) is None]
+    unreadable = [
+        (row["filename"],) for row in archives if plain_archives.members(row["filename"], row["content"]) is None
+    ]
     assert_rows(warehouse.unreadable_archives.read().select("archive_filename"), unreadable)
