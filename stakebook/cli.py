@@ -36,8 +36,12 @@ def queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         for package in (plans, streaming)
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
     ]
-    functions = (member for module in modules for member in inspect.getmembers(module, inspect.isfunction))
-    return {name: each for name, each in functions if not name.startswith("_") and _needs_only_a_folder(each)}
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_") and _needs_only_a_folder(function)
+    }
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:

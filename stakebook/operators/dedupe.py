@@ -17,8 +17,8 @@ _FINAL_LANE = -1
 _LANES_PER_PARTITION = 16
 
 
-def _is_complete(key: Sequence[str]) -> Column:
-    return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in key))
+def _is_complete(key: Sequence[str]) -> str:
+    return " AND ".join(f"{column} IS NOT NULL" for column in key)
 
 
 def top_per_key(
@@ -41,7 +41,7 @@ def label_inserts(
     rows: DataFrame,
     key: Sequence[str],
     order: Sequence[str],
-    taken_keys: DataFrame,
+    taken_keys: DataFrame | None,
     cluster_by: Sequence[str],
 ) -> DataFrame:
     """Keep every row and add the ``outcome`` of inserting it into a table that already holds ``taken_keys``.
@@ -50,18 +50,22 @@ def label_inserts(
     otherwise *ignored*. Rows first compete within a lane, a part of their input partition. Only its winner moves on
     to meet the others and the taken keys, so the copies of a hot key stay spread over the tasks.
 
-    The result is partitioned by ``cluster_by``, which must depend on the key alone.
+    The result is partitioned by ``cluster_by``, which are columns of the key.
     """
-    complete = _is_complete(key)
+
+    def leads(by: Sequence[str]) -> str:
+        return f"row_number() OVER (PARTITION BY {', '.join(key)}, {_LANE} ORDER BY {', '.join(by)}) = 1"
+
     lane = f"spark_partition_id() * {_LANES_PER_PARTITION} + pmod(hash({order[-1]}), {_LANES_PER_PARTITION})"
-    wins_lane = F.row_number().over(Window.partitionBy(*key, _LANE).orderBy(*order)) == 1
-    entrants = (
-        rows.withColumn(_LANE, F.expr(lane))
-        .withColumn(_LANE, F.when(complete & wins_lane, _FINAL_LANE).otherwise(F.col(_LANE)))
-        .unionByName(taken_keys.selectExpr(*key, f"{_FINAL_LANE} AS {_LANE}", f"true AS {_TAKEN}"), True)
-        .repartition(*cluster_by, _LANE)
+    entrants = rows.selectExpr("*", f"{lane} AS {_LANE}", f"false AS {_TAKEN}").withColumn(
+        _LANE, F.expr(f"if({_is_complete(key)} AND {leads(order)}, {_FINAL_LANE}, {_LANE})")
+    )
+    if taken_keys is not None:
+        holders = taken_keys.selectExpr(*key, f"{_FINAL_LANE} AS {_LANE}", f"true AS {_TAKEN}")
+        entrants = entrants.unionByName(holders, allowMissingColumns=True)
+    outcome = (
+        f"CASE WHEN {_LANE} = {_FINAL_LANE} AND {leads([f'{_TAKEN} DESC', *order])} THEN '{INSERTED}'"
+        f" WHEN {_is_complete(key)} THEN '{IGNORED}' ELSE '{REJECTED}' END AS outcome"
     )
-    final = Window.partitionBy(*dict.fromkeys([*key, *cluster_by]), _LANE).orderBy(F.desc_nulls_last(_TAKEN), *order)
-    wins = (F.col(_LANE) == _FINAL_LANE) & (F.row_number().over(final) == 1)
-    outcome = F.when(wins, INSERTED).when(complete, IGNORED).otherwise(REJECTED)
-    return entrants.withColumn("outcome", outcome).where(F.col(_TAKEN).isNull()).drop(_LANE, _TAKEN)
+    labelled = entrants.repartition(*cluster_by, _LANE).selectExpr("*", outcome)
+    return labelled.where(f"NOT {_TAKEN}").drop(_LANE, _TAKEN)

@@ -8,26 +8,42 @@ from pyspark.sql import functions as F
 from stakebook.operators.joins import skew_join
 from stakebook.session import scratch_table
 
-_HOPS_PER_PASS = 4
+# No graph has a shortest path this long. Only edges that keep jumping around a circle get there.
+_ENDLESS = 1 << 48
+
+
+def _advance(edges: DataFrame) -> DataFrame:
+    """Let every edge that doesn't end at a goal take over the goals of its target, and jump over it if it can.
+
+    It can unless the target is a *fork*, with several ways on, where jumping would multiply the edges.
+    """
+    open_edges = edges.where("NOT at_goal")
+    forks = open_edges.groupBy("source").count().where("count > 1")
+    onward = (
+        skew_join(edges, forks, "source", "left")
+        .where("at_goal OR count IS NULL")
+        .selectExpr("source AS via", "target", "at_goal", "hops AS further")
+        .union(forks.selectExpr("source", "source", "false", "0L"))
+    )
+    return (
+        skew_join(open_edges.selectExpr("source", "target AS via", "hops"), onward, "via")
+        .selectExpr("source", "target", "at_goal", "hops + further AS hops", "NULL AS known_hops")
+        .where(f"source != target AND hops < {_ENDLESS}")
+        .union(edges.where("at_goal").select("source", "target", "at_goal", "hops", "hops"))
+        .groupBy("source", "target", "at_goal")
+        .agg(F.min("hops").alias("hops"), F.min("known_hops").alias("known_hops"))
+    )
 
 
 def hops_to_goals(edges: DataFrame, goals: DataFrame) -> DataFrame:
     """The ``hops`` from each ``source`` to every ``goal`` that it reaches over ``source``–``target`` edges.
 
-    The search runs backwards from the goals, breadth first and to any depth, so it only ever holds pairs of the
-    result. Only pairs that are new go on to the next pass, which ends it in circles.
+    A path ends at the first goal on it. Each pass halves the chains, so a chain of any length takes only a few, and
+    only pairs with a goal are ever added. The search ends when a pass finds no new or shorter way.
     """
-    edges = scratch_table(edges.select("source", "target").distinct())
-    known = skew_join(edges.withColumnRenamed("target", "goal"), goals, "goal", "left_semi")
-    known = frontier = known.selectExpr("source", "goal", "1L AS hops")
-    depth = 1
+    flagged = skew_join(edges, goals.selectExpr("goal AS target", "true AS is_goal"), "target", "left")
+    edges = scratch_table(flagged.selectExpr("source", "target", "is_goal IS TRUE AS at_goal", "1L AS hops").distinct())
     while True:
-        for _ in range(_HOPS_PER_PASS):
-            depth += 1
-            stepped = skew_join(edges, frontier.withColumnRenamed("source", "target"), "target")
-            frontier = stepped.select("source", "goal").distinct()
-            known = known.union(frontier.selectExpr("*", f"{depth}L"))
-        known = scratch_table(known.groupBy("source", "goal").agg(F.min("hops").alias("hops")))
-        frontier = known.where(F.col("hops") == depth)
-        if frontier.isEmpty():
-            return known
+        edges = scratch_table(_advance(edges))
+        if edges.where("at_goal AND hops IS DISTINCT FROM known_hops").isEmpty():
+            return edges.where("at_goal").selectExpr("source", "target AS goal", "hops")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakebook.functions.filings import ratio
 from stakebook.functions.text import name_key
 from stakebook.plans.assistant.answer_formats import WEB_ANSWER, WEBDATA, logged_calls, with_answers
 from stakebook.plans.managers.profiles import filer_covers

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakebook.functions.filings import EXACT
+from stakebook.functions.filings import EXACT, quarter_end
 from stakebook.functions.tables import across_tables
-from stakebook.operators.joins import skew_join
+from stakebook.operators.joins import keep_matching, skew_join
 from stakebook.plans.holdings.amendments import REPORT, holdings_filings
 from stakebook.plans.holdings.positions import POSITION, positions, sum_positions
 from stakebook.schemas import COVERPAGE, INFOTABLE, SUBMISSION
@@ -22,12 +22,12 @@ POSITIONS = (
 
 
 def _touched_reports(dataset: Dataset, applied: DataFrame) -> DataFrame:
-    """The reports that a filing with new rows belongs to, before or after: a new submission can move a filing."""
+    """The reports that any submission of a filing with new rows points to, as a new one can move the filing."""
     tables = (SUBMISSION, COVERPAGE, INFOTABLE)
     rows = across_tables(tables, lambda table: dataset.typed(table).select("accession_number", "zip_name"))
     touched = skew_join(rows, applied, "zip_name", "left_anti").select("accession_number").distinct()
-    homes = holdings_filings(dataset).union(holdings_filings(dataset.restricted_to(applied)))
-    return homes.join(touched, "accession_number").select(*REPORT).distinct()
+    submissions = keep_matching(dataset.typed(SUBMISSION), touched)
+    return submissions.select("cik", quarter_end("periodofreport").alias("period")).distinct()
 
 
 def refresh_positions(stored: StoredTable, dataset: Dataset, applied: DataFrame) -> DataFrame:
@@ -36,9 +36,9 @@ def refresh_positions(stored: StoredTable, dataset: Dataset, applied: DataFrame)
     Only the reports that new rows touch are recomputed, from only their filings' holdings.
     """
     reports = scratch_table(_touched_reports(dataset, applied))
-    described = scratch_table(skew_join(holdings_filings(dataset), reports, REPORT, "left_semi"))
+    described = scratch_table(keep_matching(holdings_filings(dataset), reports))
     new = sum_positions(dataset.restricted_to(described.select("accession_number")), described)
-    old = skew_join(stored.read(), reports, REPORT, "left_semi")
+    old = keep_matching(stored.read(), reports)
     amounts = F.struct("shares", "value_usd", "holdings")
     changes = scratch_table(
         old.select(*POSITION, amounts.alias("old"))

@@ -25,7 +25,12 @@ def _digest(table: Table) -> list[Column]:
 
 def read_exported(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """The typed rows, with their ``zip_name``, of files written by ``export_staged``."""
-    lines = spark.read.schema("line string, zip_name string").text(path, lineSep="\n").fillna({"zip_name": ""})
+    lines = spark.read.text(path, lineSep="\n")
+    # The folder name is read as text, whatever type Spark would guess for it. An empty export has no folders.
+    if "zip_name" in lines.columns:
+        lines = spark.read.schema("line string, zip_name string").text(path, lineSep="\n").fillna({"zip_name": ""})
+    else:
+        lines = lines.selectExpr("value AS line", "'' AS zip_name")
     return type_rows(fields_by_position(lines, table, ["zip_name"]), table)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stakebook.operators.joins import skew_join
+from stakebook.operators.joins import keep_matching, skew_join
 from stakebook.sources import files, versions
 
 
@@ -41,6 +41,11 @@ class StoredTable:
     def exists(self) -> bool:
         return bool(self._live_versions())
 
+    def size_in_bytes(self) -> int:
+        """An upper bound on the size of the data, from the file listing alone."""
+        listed = (file for version in self._live_versions() for file in files.walk(version.path))
+        return sum(size for path, size in listed if path.endswith(".parquet"))
+
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes don't change the result."""
         return self._scan(self._live_versions()).selectExpr(*self.schema.names)
@@ -67,6 +72,12 @@ class StoredTable:
         """Make ``rows``, which may be computed from the table itself, its whole content."""
         return self.commit(self.prepare(rows, tag), replaces_all=True)
 
+    def compact(self, rearranged: DataFrame | None = None) -> None:
+        """Rewrite the table's rows, or the same rows ``rearranged``, as one version that keeps the newest tag."""
+        newest_tag = next((version.summary["tag"] for version in self._live_versions()), None)
+        written = self.prepare(self.read().hint("rebalance") if rearranged is None else rearranged)
+        versions.publish(written.path, {"tag": newest_tag, "replaces_all": True})
+
     def truncate(self) -> None:
         versions.publish(versions.next_path(self.path), {"tag": None, "replaces_all": True})
 
@@ -77,7 +88,7 @@ class StoredTable:
         """
         stored = self._scan(self._live_versions())
         located = stored.select(*remove.columns, F.col("_metadata.file_name").alias("_file"))
-        hits = skew_join(located, remove, remove.columns, "left_semi")
+        hits = keep_matching(located, remove)
         touched = [row[0] for row in hits.select("_file").distinct().collect()]
         rows = add
         if touched:

@@ -12,7 +12,7 @@ from stakebook.functions.tables import across_tables
 from stakebook.operators.dedupe import IGNORED, INSERTED, REJECTED, label_inserts
 from stakebook.operators.joins import keep_matching
 from stakebook.schemas import DEPENDENT_TABLES, INFOTABLE, SUBMISSION, TABLE_NAMES, TABLES, Table
-from stakebook.session import in_parallel, scratch_folder
+from stakebook.session import in_parallel, scratch_folder, scratch_table
 from stakebook.sources import files
 from stakebook.sources.ledger import Ledger
 from stakebook.sources.stored_table import StoredTable
@@ -26,6 +26,9 @@ _QUARANTINE_REASONS = {REJECTED: "null in the key", IGNORED: "key already taken"
 # A filing's rows share a file, in runs of this many keys, so that a huge filing is still written by many tasks.
 _KEYS_PER_RUN = 1 << 16
 
+# From this size on, finding the stored rows of a batch's filings is worth a second pass over the batch.
+NARROW_ABOVE_BYTES = 1 << 28
+
 _LOOKUP_OPTIONS = {
     "parquet.bloom.filter.enabled#accession_number": "true",
     "parquet.bloom.filter.adaptive.enabled": "true",
@@ -106,18 +109,32 @@ class Warehouse:
         for table in reversed(tables or TABLES):
             self._stored(table).truncate()
 
+    def compact(self) -> None:
+        """Rewrite each table into few files. Worth doing now and then after many small loads."""
+        for table in TABLES:
+            stored = self._stored(table)
+            stored.compact(_in_file_order(table, stored.read().hint("rebalance", "accession_number")))
+
     def _stored(self, table: Table) -> StoredTable:
         schema = f"{table.schema}, {_PROVENANCE}, outcome string"
         options = _LOOKUP_OPTIONS if table is INFOTABLE else None
         return StoredTable(self.spark, f"{self.path}/tables/{table.name}", schema, ["outcome"], options)
 
+    def _stored_rivals(self, table: Table, rows: DataFrame) -> DataFrame | None:
+        """The stored rows whose keys the new ones may want. Of a large table, only the batch's filings are shuffled."""
+        size = self._stored(table).size_in_bytes()
+        if size > NARROW_ABOVE_BYTES:
+            return self.loaded(table, among=scratch_table(rows.select("accession_number").distinct()))
+        return self.loaded(table) if size else None
+
     def _label(self, table: Table, rows: DataFrame) -> DataFrame:
-        run = F.expr(f"{table.second_key or 0} DIV {_KEYS_PER_RUN}").alias("_run")
+        run = F.expr(f"{table.second_key or 0} DIV {_KEYS_PER_RUN} AS _run")
+        rivals = self._stored_rivals(table, rows)
         labelled = label_inserts(
             _with_file_names(rows).select("*", run, load_order()[0].alias("_window_day")),
             key=[*table.key, "_run"],
             order=["_window_day", "zip_name", *_FILE_NAMES, "line_no"],
-            taken_keys=self.loaded(table).select(*table.key, run),
+            taken_keys=None if rivals is None else rivals.select(*table.key, run),
             cluster_by=["accession_number", "_run"],
         )
         return _in_file_order(table, labelled)

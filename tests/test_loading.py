@@ -132,6 +132,18 @@ def test_dropped_holdings_are_quarantined_and_loading_twice_changes_nothing(spar
         assert_rows(quarantine.select("value", "reason"), [(20, "key already taken"), (30, "null in the key")])
 
 
+@pytest.mark.parametrize("narrow_above", [0, 1 << 40])
+def test_stored_rows_win_before_and_after_compacting(spark, tmp_path, monkeypatch, narrow_above):
+    monkeypatch.setattr("stakebook.sources.warehouse.NARROW_ABOVE_BYTES", narrow_above)
+    rows = [holding("a", 1, 10, "late"), holding("b", 1, 20, "late"), holding("a", 1, 30), holding("a", 2, 40)]
+    typed, warehouse = Dataset(spark, write_dataset(tmp_path, infotable=rows)).typed(INFOTABLE), Warehouse(spark)
+    for zip_name in ("late", "2023q1_a"):
+        warehouse.insert({INFOTABLE: typed.where(f"zip_name = '{zip_name}'")})
+    warehouse.compact()
+    assert warehouse.insert({INFOTABLE: typed}).where("outcome = 'inserted'").isEmpty()
+    assert_rows(warehouse.loaded(INFOTABLE).select("value"), [(10,), (20,), (40,)])
+
+
 def test_upsert_leaves_the_last_version_of_each_key(spark, tmp_path):
     rows = [holding("a", 1, 10), holding("a", 1, 30, "late"), holding("a", 1, 20, "2024q1_a"), holding("a", 2, 5)]
     folder, path = write_dataset(tmp_path, infotable=rows), f"{tmp_path}/warehouse"

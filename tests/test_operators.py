@@ -95,7 +95,7 @@ def test_components_of_a_long_chain_a_hub_and_loose_edges(spark, rng):
 
 
 def test_shortest_paths_through_chains_and_circles(spark, rng):
-    edges = [(node + 1, node) for node in range(14)] + [(20, 21), (21, 20), (22, 22), (14, 9)]
+    edges = [(node + 1, node) for node in range(100, 400)] + [(100, 0), (150, 390), (20, 21), (21, 20), (22, 22)]
     edges += [(rng.randrange(30, 60), rng.randrange(27, 60)) for _ in range(50)]
     goals, expected = [0, 27, 28, 99], {}
     frontier, hops = {(goal, goal) for goal in goals}, 0

@@ -51,6 +51,7 @@ def test_failed_and_uncommitted_writes_stay_invisible(spark, table):
 def test_a_tagged_write_happens_once(spark, table):
     for value in ("first", "replayed"):
         assert_rows(table.append(rows(spark, (1, value)), tag="batch 1"), [(1, "first")])
+        table.compact()
     assert_rows(table.read(), [(1, "first")])
 
 
