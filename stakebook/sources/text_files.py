@@ -121,7 +121,7 @@ def write_files(
     order: Sequence[str],
     tally: Sequence[str] = (),
 ) -> DataFrame:
-    """Write one file per ``identity``, from its pieces' ``data`` in ``order``. Nothing happens until an action.
+    """Write one file per name and ``identity``, from its pieces' ``data`` in ``order``, once an action runs.
 
     ``name`` gives the path segments below ``folder``. If several files claim one name, the later ones go to
     ``duplicate-N/`` instead of replacing the first. Pieces are streamed to the file, never held together. The result
@@ -154,6 +154,6 @@ def write_files(
         .withColumn("_name_hash", F.xxhash64("_name"))
         .repartition(task_count(pieces.sparkSession), "_name_hash")
         .sortWithinPartitions("_name_hash", "_name", *identity, *order)
-        .select("_name", F.xxhash64(*identity).alias("_file"), "data", *identity, *tally)
+        .select("_name", F.xxhash64("_name_hash", *identity).alias("_file"), "data", *identity, *tally)
         .mapInArrow(write_partition, schema)
     )

@@ -81,6 +81,16 @@ def test_a_manifest_is_replaced_by_the_next_even_if_that_is_empty(spark, tmp_pat
     assert read_totals(spark, str(tmp_path))["total"] == 0
 
 
+def test_files_are_written_in_order_and_never_over_each_other(spark, tmp_path):
+    pieces = spark.range(119, -1, -1).selectExpr(
+        "string(id % 20) AS name", "id % 40 = 0 AS rival", "id", "id || ' ' AS data"
+    )
+    written = text_files.write_files(pieces, str(tmp_path), ["name"], ["rival"], ["id"], tally=["id"]).collect()
+    assert (len(written), sum(file.id for file in written)) == (21, sum(range(120)))
+    contents = [(tmp_path / name).read_text() for name in ("7", "0", "duplicate-1/0")]
+    assert contents == ["7 27 47 67 87 107 ", "20 60 100 ", "0 40 80 "]
+
+
 @given(st.text() | st.sampled_from(["", ".", "..", "../x", "é" * 300]))
 def test_safe_names_are_single_segments(name):
     safe = files.safe_name(name)
