@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -9,44 +11,59 @@ from pyspark.sql import functions as F
 
 from stakebook.operators.dedupe import top_per_key
 from stakebook.operators.joins import skew_join
-from stakebook.session import checkpoint
+from stakebook.session import checkpoint, task_count
 
 # A task multiplies two 0/1 matrices of about this many baskets by this many items.
 BASKETS_PER_TILE = 8192
 ITEMS_PER_TILE = 1024
 
 
-def _ranked_pairs(rows: DataFrame, count: int) -> DataFrame:
-    """The ``count`` commonest pairs per group, by a product of the basket–item matrix with itself, tile by tile."""
+def _count_tile(tile: pd.DataFrame, count: int) -> pd.DataFrame:
+    """The pairs between a tile's two blocks of items, with how many of its baskets hold each."""
+    first = tile.iloc[0]
+    baskets, _ = pd.factorize(tile["basket"])
+    items, names = pd.factorize(tile["item"], sort=True)
+    matrix = np.zeros((len(names), baskets.max() + 1), np.float32)
+    matrix[items, baskets] = 1
+    low, high = (np.unique(items[tile["block"] == block]) for block in (first["low"], first["high"]))
+    product = matrix[low] @ matrix[high].T
+    at_low, at_high = np.nonzero(np.triu(product, 1) if first["low"] == first["high"] else product)
+    a, b = np.sort([low[at_low], high[at_high]], axis=0)
+    common = product[at_low, at_high].astype(np.int64)
+    # A tile that has seen all of the group's baskets has final counts, and need only pass on its best.
+    kept = np.lexsort((b, a, -common))[:count] if first["shards"] == 1 else slice(None)
+    pairs = {"item_a": names[a[kept]], "item_b": names[b[kept]], "common": common[kept]}
+    return pd.DataFrame({"group": first["group"], **pairs})
 
-    def multiply(tile: pd.DataFrame) -> pd.DataFrame:
-        first = tile.iloc[0]
-        baskets, _ = pd.factorize(tile["basket"])
-        items, names = pd.factorize(tile["item"], sort=True)
-        matrix = np.zeros((len(names), baskets.max() + 1), np.float32)
-        matrix[items, baskets] = 1
-        low, high = (np.unique(items[tile["block"] == block]) for block in (first["low"], first["high"]))
-        product = matrix[low] @ matrix[high].T
-        at_low, at_high = np.nonzero(np.triu(product, 1) if first["low"] == first["high"] else product)
-        (a, b), common = np.sort([low[at_low], high[at_high]], axis=0), product[at_low, at_high].astype(np.int64)
-        # A tile that has seen all of the group's baskets has final counts, and need only pass on its best.
-        kept = np.lexsort((b, a, -common))[:count] if first["shards"] == 1 else slice(None)
-        pairs = {"item_a": names[a[kept]], "item_b": names[b[kept]], "common": common[kept]}
-        return pd.DataFrame({"group": first["group"], **pairs})
 
+def _ranked_pairs(rows: DataFrame, count: int) -> DataFrame:
+    """The ``count`` commonest pairs per group among those with an item that ``leads``.
+
+    The basket–item matrix is multiplied with itself in tiles: a shard of baskets by two blocks of items. Leading
+    items get the first blocks, and the other items meet only those.
+    """
     grid = rows.groupBy("group").agg(
-        F.ceil(F.approx_count_distinct("basket") / BASKETS_PER_TILE).alias("shards"),
-        F.ceil(F.approx_count_distinct("item") / ITEMS_PER_TILE).alias("blocks"),
+        F.expr(f"ceil(approx_count_distinct(basket) / {BASKETS_PER_TILE}) AS shards"),
+        F.expr(f"ceil(approx_count_distinct(item) FILTER (WHERE leads) / {ITEMS_PER_TILE}) AS leading"),
+        F.expr(f"ceil(approx_count_distinct(item) FILTER (WHERE NOT leads) / {ITEMS_PER_TILE}) AS following"),
     )
+    tile = ["group", "shard", "low", "high"]
     schema = rows.selectExpr("group", "item AS item_a", "item AS item_b", "1L AS common").schema.toNullable()
     pairs = (
         skew_join(rows, grid, "group")
-        .selectExpr("*", "pmod(hash(item), blocks) AS block", "explode(sequence(0L, blocks - 1)) AS other")
+        .withColumn("partner", F.expr("explode(sequence(0L, greatest(leading + if(leads, following, 0) - 1, 0)))"))
         .selectExpr(
-            "*", "least(block, other) AS low", "greatest(block, other) AS high", "pmod(hash(basket), shards) AS shard"
+            "group",
+            "basket",
+            "item",
+            "pmod(hash(basket), shards) AS shard",
+            "if(leads, pmod(hash(item), leading), leading + pmod(hash(item), following)) AS block",
+            "least(block, partner) AS low",
+            "greatest(block, partner) AS high",
         )
-        .groupBy("group", "shard", "low", "high")
-        .applyInPandas(multiply, schema)
+        .repartition(task_count(rows.sparkSession), *tile)
+        .groupBy(*tile)
+        .applyInPandas(lambda rows_of_tile: _count_tile(rows_of_tile, count), schema)
         .groupBy("group", "item_a", "item_b")
         .agg(F.sum("common").alias("common"))
     )
@@ -58,16 +75,23 @@ def commonest_pairs(rows: DataFrame, support: DataFrame, count: int) -> DataFram
 
     ``rows`` are distinct (``group``, ``basket``, ``item``), and ``support`` has each item's number of ``baskets``.
 
-    The pairs among the most frequent items set a floor that the last place must reach. No pair is commoner than its
-    rarer item, so only items at or above the floor are counted. If even pairs held once can place, they are the first
-    in item order, and so among the first ``count + 1`` items of their basket.
+    The last place among the pairs of the most frequent items sets a floor. No pair is commoner than its rarer item,
+    so items below the floor are out. One right at the floor can at best tie, and so needs a partner that sorts early
+    enough, or must do so itself. If even pairs held once can place, they are the first in item order, and so among
+    the first ``count + 1`` items of their basket.
     """
-    # Twice as many items as it takes to form `count` pairs.
-    seeds = top_per_key(support, ["group"], [F.desc("baskets"), "item"], 2 * int((2 * count) ** 0.5) + 4)
-    seed_pairs = _ranked_pairs(skew_join(rows, seeds, ["group", "item"], "left_semi"), count)
-    last_places = seed_pairs.where(F.col("rank") == count)
-    floors = checkpoint(last_places.where("common > 1").selectExpr("group", "common AS floor"))
+    item = ["group", "item"]
+    # About twice as many items as it takes to form `count` pairs.
+    seeds = top_per_key(support, ["group"], [F.desc("baskets"), "item"], 2 * math.isqrt(2 * count) + 4)
+    seed_pairs = _ranked_pairs(skew_join(rows, seeds.selectExpr(*item, "true AS leads"), item), count)
+    last_places = seed_pairs.where(f"rank = {count} AND common > 1")
+    floors = checkpoint(last_places.selectExpr("group", "common AS floor", "item_a AS last_item"))
+
     frequent = skew_join(support, floors, "group", "left").where("baskets >= coalesce(floor, 2)")
     fillers = top_per_key(skew_join(rows, floors, "group", "left_anti"), ["group", "basket"], ["item"], count + 1)
-    candidates = frequent.select("group", "item").union(fillers.select("group", "item")).distinct()
-    return _ranked_pairs(checkpoint(skew_join(rows, candidates, ["group", "item"], "left_semi")), count)
+    candidates = (
+        frequent.selectExpr(*item, "floor IS NULL OR baskets > floor OR item <= last_item AS leads")
+        .union(fillers.selectExpr(*item, "true"))
+        .distinct()
+    )
+    return _ranked_pairs(checkpoint(skew_join(rows, candidates, item)), count)

@@ -28,6 +28,16 @@ def skew_join(many: DataFrame, other: DataFrame, on: str | Sequence[str], how: s
     return joined.drop(_KEY_HASH)
 
 
+def lookup_join(many: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """An inner ``skew_join`` in which only ``other`` can be broadcast.
+
+    Spark guesses the size of a join's result far too high. If ``other`` is one, a modest ``many`` looks like the
+    smaller side, and would be broadcast and then joined in a single task. The left side of an outer join never is.
+    """
+    looked_up = skew_join(many, other.withColumn("_found", F.col(key)), key, "left")
+    return looked_up.where(f"if(_found <=> {key}, {key} IS NOT NULL, false)").drop("_found")
+
+
 def keep_matching(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
     """The rows that equal some row of ``keys`` in its columns; all rows without ``keys``."""
     return rows if keys is None else skew_join(rows, keys, keys.columns, "left_semi")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakebook.functions.filings import dollar_value, exact, exact_sum, ratio
-from stakebook.operators.joins import skew_join
+from stakebook.operators.joins import lookup_join, skew_join
 from stakebook.operators.ranking import number_rows, rank_descending
 from stakebook.schemas import COVERPAGE, INFOTABLE, SUBMISSION, SUMMARYPAGE, Table
 from stakebook.session import scratch_table
@@ -88,7 +88,7 @@ def holdings_wide_view(spark: SparkSession, folder: str) -> DataFrame:
         .join(_own_columns(filings, COVERPAGE), "accession_number", "left")
         .join(_own_columns(filings, SUMMARYPAGE), "accession_number", "left")
     )
-    holdings = skew_join(_own_columns(filings, INFOTABLE), described, "accession_number")
+    holdings = lookup_join(_own_columns(filings, INFOTABLE), described, "accession_number")
     return holdings.withColumn("value_usd", dollar_value())
 
 

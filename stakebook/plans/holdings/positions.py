@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakebook.functions.filings import add_quarters, dollar_value, total
-from stakebook.operators.joins import skew_join
+from stakebook.operators.joins import lookup_join
 from stakebook.plans.holdings.amendments import REPORT, SUPERSEDED, holdings_filings, with_roles
 from stakebook.schemas import INFOTABLE
 from stakebook.sources.dataset import Filings, open_filings
@@ -26,8 +26,7 @@ def holdings_of(filings: Filings, chosen: DataFrame) -> DataFrame:
     holdings = filings.loaded(INFOTABLE).where("cusip IS NOT NULL")
     codes = [f"upper(coalesce({code}, '')) AS {code}" for code in INSTRUMENT]
     holdings = holdings.selectExpr("accession_number", *codes, "sshprnamt", "value")
-    # Spark guesses the size of joined filings far too high. After a shuffle it knows, and broadcasts the right side.
-    return skew_join(holdings, chosen.hint("rebalance"), "accession_number").withColumn("value_usd", dollar_value())
+    return lookup_join(holdings, chosen, "accession_number").withColumn("value_usd", dollar_value())
 
 
 def sum_positions(filings: Filings, described: DataFrame) -> DataFrame:

@@ -63,8 +63,16 @@ def load_archives(warehouse: Warehouse, archives: DataFrame, force: bool = False
     return outcomes
 
 
+def loaded_warehouse(dataset: Dataset, path: str | None, tables: Sequence[Table] = TABLES) -> Warehouse:
+    """The warehouse at ``path``. A new one is first loaded with the dataset's filing tables."""
+    warehouse = Warehouse(dataset.spark, path)
+    if not warehouse.ledger.exists():
+        load_raw_tables(warehouse, dataset, tables)
+    return warehouse
+
+
 def seeded_warehouse(dataset: Dataset, path: str | None, tables: Sequence[Table] = TABLES) -> Warehouse:
-    """The warehouse at ``path``. A new one takes over the dataset's filing tables, and its marks as the ledger."""
+    """Like ``loaded_warehouse``, but a new one takes over the dataset's ``import_marks`` as its ledger."""
     warehouse = Warehouse(dataset.spark, path)
     if not warehouse.ledger.exists():
         warehouse.insert({table: dataset.typed(table) for table in tables}, tag="seed")

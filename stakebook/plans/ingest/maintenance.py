@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stakebook.functions.archive_names import load_order, load_position
 from stakebook.operators.dedupe import first_per_key
 from stakebook.plans.holdings.amendments import SUPERSEDED, holdings_filings, with_roles
-from stakebook.plans.ingest.loading import load_archives, seeded_warehouse
+from stakebook.plans.ingest.loading import load_archives, loaded_warehouse, seeded_warehouse
 from stakebook.schemas import INFOTABLE, Table
 from stakebook.session import scratch_table
 from stakebook.sources.dataset import Dataset
@@ -40,7 +40,7 @@ def upsert_latest(warehouse: Warehouse, table: Table, typed: DataFrame) -> DataF
 def upsert_corrected_holdings(spark: SparkSession, folder: str, warehouse_path: str | None = None) -> DataFrame:
     """Apply re-delivered holdings as updates, and list those whose values changed, with the columns that did."""
     dataset = Dataset(spark, folder)
-    changes = upsert_latest(seeded_warehouse(dataset, warehouse_path, [INFOTABLE]), INFOTABLE, dataset.typed(INFOTABLE))
+    changes = upsert_latest(loaded_warehouse(dataset, warehouse_path, [INFOTABLE]), INFOTABLE, dataset.typed(INFOTABLE))
     differing = ", ".join(
         f"if(old.{column} <=> new.{column}, NULL, '{column}')" for column in sorted(INFOTABLE.columns)
     )
@@ -63,7 +63,7 @@ def cascade_delete_filings(
     spark: SparkSession, folder: str, warehouse_path: str | None = None, accession_numbers: DataFrame | None = None
 ) -> DataFrame:
     """Delete filings with their rows in all seven tables, and count what went. By default, the superseded ones."""
-    warehouse = seeded_warehouse(Dataset(spark, folder), warehouse_path)
+    warehouse = loaded_warehouse(Dataset(spark, folder), warehouse_path)
     if accession_numbers is None:
         accession_numbers = with_roles(holdings_filings(warehouse)).where(F.col("role") == SUPERSEDED)
     before = warehouse.row_counts("rows_before")

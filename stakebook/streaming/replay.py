@@ -11,15 +11,15 @@ from stakebook.sources import files, versions
 from stakebook.sources.dataset import INPUT_SCHEMAS, Dataset
 
 DEFAULT_BATCHES = 3
-_ROWS_WORTH_A_TASK = 20_000
+_BYTES_WORTH_A_TASK = 1 << 19
 
 
-def _cut_into_files(rows: DataFrame, folder: str, batches: int) -> str:
+def _cut_into_files(rows: DataFrame, size: int, folder: str, batches: int) -> str:
     """Copy the rows, once, to enough files to give each batch one per core; return where they are."""
     if not any(versions.published(folder)):
         rows_per_batch = max(math.ceil(rows.count() / batches), 1)
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        files_per_batch = min(cores, math.ceil(rows_per_batch / _ROWS_WORTH_A_TASK))
+        files_per_batch = min(cores, math.ceil(size / batches / _BYTES_WORTH_A_TASK))
         parts = versions.next_path(folder)
         rows.write.option("maxRecordsPerFile", math.ceil(rows_per_batch / files_per_batch)).parquet(parts)
         versions.publish(parts, {})
@@ -36,7 +36,7 @@ def replay(dataset: Dataset, name: str, state: str, batches: int, columns: Seque
     source = files.qualified(spark, dataset.path(name))
     if files.is_file(source):
         arrivals = files.qualified(spark, f"{state}/arrivals/{name}")
-        source = _cut_into_files(dataset.table(name).select(*columns), arrivals, batches)
+        source = _cut_into_files(dataset.table(name).select(*columns), files.size_of(source), arrivals, batches)
     files_per_batch = max(math.ceil(len(spark.read.schema(schema).parquet(source).inputFiles()) / batches), 1)
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 

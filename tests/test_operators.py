@@ -127,6 +127,7 @@ def test_commonest_pairs_are_exact(spark, rng, monkeypatch, tile):
         # The frequent items never meet, so the commonest pairs lie among rare ones.
         "apart": [[item] for item in range(20) for _ in range(4)] + [[50, 51, 52]] * 2 + [list(range(60, 200))],
         "dense": [rng.sample(range(30), 12) for _ in range(40)] + [list(range(500))],
+        "copies": [list(range(100, 160))] * 5 + [[150, 155, 7], [3, 159]],
         "tiny": [[1, 2], [3]],
     }
     rows = [

@@ -5,14 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from stakebook.operators.joins import skew_join
+from stakebook.operators.joins import lookup_join, skew_join
 from stakebook.plans.crawl.discovery import find_file_links
 from stakebook.plans.holdings.as_filed import holdings_by_security
 from stakebook.plans.holdings.changes import position_changes
 from stakebook.schemas import INFOTABLE, TABLES
 from stakebook.sources.dataset import Dataset
 from stakebook.sources.warehouse import Warehouse
-from tests.support.comparing import final_plan, settings
+from tests.support.comparing import assert_rows, final_plan, settings
 
 pytestmark = pytest.mark.usefixtures("cluster_like")
 
@@ -35,6 +35,14 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, how):
         assert "skew=true" not in final_plan(rows.join(totals, "key", how))
 
 
+def test_a_lookup_never_broadcasts_the_large_side(spark):
+    many = spark.range(1000).selectExpr("nullif(id % 10, 9) AS key")
+    other = spark.range(10_000).join(spark.range(10_000), "id").selectExpr("nullif(id + 5, 20) AS key")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        assert "BuildLeft" not in final_plan(lookup_join(many, other, "key"))
+        assert_rows(lookup_join(many, other, "key"), many.join(other, "key"))
+
+
 def test_copies_of_a_key_are_dropped_before_the_only_shuffle(spark, awkward):
     plan = final_plan(Dataset(spark, awkward).loaded(INFOTABLE))
     assert plan.count("Exchange") == 1
