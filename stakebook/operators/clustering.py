@@ -25,7 +25,8 @@ def _first_clusters(members: DataFrame, clusters: int) -> DataFrame:
     hashed = HashingTF(inputCol="slots", outputCol="hashed", numFeatures=HASHED_FEATURES, binary=True).transform(slots)
     vectors = Normalizer(inputCol="hashed", outputCol="features").transform(hashed)
     vectors = checkpoint(vectors.select("id", "features").sortWithinPartitions("id"))
-    model = KMeans(k=clusters, seed=1, predictionCol="cluster", maxIter=15, tol=0.01).fit(vectors)
+    # The row solver, unlike the default, copes with fewer distinct sets than clusters.
+    model = KMeans(k=clusters, seed=1, predictionCol="cluster", maxIter=15, tol=0.01, solver="row").fit(vectors)
     return model.transform(vectors).select("id", "cluster")
 
 

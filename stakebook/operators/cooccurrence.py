@@ -56,6 +56,7 @@ def _ranked_pairs(rows: DataFrame, count: int) -> DataFrame:
             "group",
             "basket",
             "item",
+            "shards",
             "pmod(hash(basket), shards) AS shard",
             "if(leads, pmod(hash(item), leading), leading + pmod(hash(item), following)) AS block",
             "least(block, partner) AS low",

@@ -33,12 +33,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share. Only a local session may leave it unset, and gets a temporary one."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="stakebook-")
     if not context.getCheckpointDir():
@@ -65,8 +69,12 @@ def scratch_table(rows: DataFrame, *partition_by: str) -> DataFrame:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to deal out small rows that each stand for much work, such as files to read."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """How many tasks to deal out small rows that each stand for much work, such as files to read.
+
+    A cluster may still be growing, so there its number of shuffle partitions counts as well as its present cores.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def in_parallel[Item, Result](

@@ -176,3 +176,11 @@ def test_clusters_are_refined_until_stable_even_if_hashing_blurs_the_items(spark
     to_means = {k: np.linalg.norm(vectors - vectors[clusters == k].mean(axis=0), axis=1) for k in set(clusters)}
     assert distances == pytest.approx([to_means[k][id] for id, k in enumerate(clusters)])
     assert distances == pytest.approx(np.min(list(to_means.values()), axis=0))
+
+
+@pytest.mark.parametrize("items", [[0], [0, 0, 0], [0, 0, 1]])
+def test_fewer_distinct_sets_than_clusters(spark, items):
+    members = spark.createDataFrame(enumerate(items), "id int, item int").withColumn("weight", F.lit(1.0))
+    clustered = clustering.cluster_sets(members, 8).collect()
+    assert [row.distance for row in clustered] == [0] * len(items)
+    assert len({row.cluster for row in clustered}) == len(set(items))
