@@ -16,6 +16,7 @@ from stakebook.sources.dataset import Dataset
 from stakebook.sources.delimited import field_count, is_row, split_lines, with_layout
 
 METADATA_FILE = "FORM13F_metadata.json"
+_FILE = ["archive_filename", "file_name"]
 
 # A table's description in the metadata file, which follows the W3C's "CSV on the Web". The key is a name or a list.
 _DESCRIBED_COLUMN = {"name": str, "required": bool, "datatype": {"base": str, "maxLength": float}}
@@ -98,35 +99,42 @@ def described_files(metadata: DataFrame) -> DataFrame:
     )
 
 
+def _described_fields(blocks: DataFrame, described: DataFrame) -> DataFrame:
+    """Each rule with the ``value`` that it finds in each row, at place ``at`` of its ``fields``.
+
+    Every rule also appears without ``fields``, even if its file is missing, because an empty block stands in.
+    """
+
+    def locate(rule: Column) -> Column:
+        return rule.withField("at", F.array_position(F.split("header", "\t"), rule["column_name"]))
+
+    stand_ins = described.select(*_FILE).distinct().selectExpr("*", "binary('') AS data")
+    contents = skew_join(blocks.unionByName(stand_ins, allowMissingColumns=True), described, _FILE)
+    return (
+        split_lines(contents.withColumn("columns", F.transform("columns", locate)))
+        .select(*_FILE, "columns", F.when(is_row(), F.split("line", "\t")).alias("fields"))
+        .selectExpr(*_FILE, "fields", "inline_outer(columns)")
+        .where("position IS NOT NULL")
+        .withColumn("raw", F.expr("get(fields, int(at) - 1)"))
+        .withColumn("value", F.expr(text_sql("raw")))
+    )
+
+
 def validate_against_metadata(spark: SparkSession, folder: str) -> DataFrame:
     """Check each archive's data against the schema in its own metadata file; one row per described column.
 
     The counts are null where the archive has no such file, or the file no such header name.
     """
-    unpacked = unpack(Dataset(spark, folder).table("archives")).withColumn("file_name", last_piece("original_filename"))
-    unpacked = unpacked.withColumn("is_metadata", F.col("file_name") == METADATA_FILE)
+    unpacked = (
+        unpack(Dataset(spark, folder).spread("archives"))
+        .withColumn("file_name", last_piece("original_filename"))
+        .withColumn("is_metadata", F.col("file_name") == METADATA_FILE)
+    )
     blocks = scratch_table(unpacked.where(F.col("is_metadata") | is_data_file()), "is_metadata")
     document = F.expr("try_validate_utf8(string(listagg(data) WITHIN GROUP (ORDER BY first_line)))")
     metadata = blocks.where("is_metadata").repartition(task_count(spark), "archive_filename")
     described = checkpoint(described_files(metadata.groupBy("archive_filename").agg(document.alias("document"))))
 
-    file = ["archive_filename", "file_name"]
-    # An empty stand-in block keeps the described files that the archive lacks.
-    stand_ins = described.select(*file).distinct().selectExpr("*", "binary('') AS data")
-    contents = blocks.where("NOT is_metadata").unionByName(stand_ins, allowMissingColumns=True)
-    located = F.transform(
-        "columns", lambda column: column.withField(
-            "at", F.array_position(F.split("header", "\t"), column["column_name"])
-        )
-    )
-    fields = (
-        split_lines(skew_join(contents, described, file).withColumn("columns", located))
-        .select(*file, "columns", F.when(is_row(), F.split("line", "\t")).alias("fields"))
-        .selectExpr(*file, "fields", "inline_outer(columns)")
-        .where("position IS NOT NULL")
-        .withColumn("raw", F.expr("get(fields, int(at) - 1)"))
-        .withColumn("value", F.expr(text_sql("raw")))
-    )
     fails = f"WHEN 'date' THEN {date_sql('value')} IS NULL WHEN 'NUMBER' THEN {int_sql('value')} IS NULL"
     counts = {
         "n_rows": "fields IS NOT NULL",
@@ -135,6 +143,7 @@ def validate_against_metadata(spark: SparkSession, folder: str) -> DataFrame:
         "n_unparseable": f"value IS NOT NULL AND CASE base_type {fails} END",
     }
     return (
-        fields.groupBy(*file, "position", "column_name", "base_type", "max_length", "required", "in_key")
+        _described_fields(blocks.where("NOT is_metadata"), described)
+        .groupBy(*_FILE, "position", "column_name", "base_type", "max_length", "required", "in_key")
         .agg(*(F.expr(f"if(max(at) > 0, count_if({test}), NULL) AS {name}") for name, test in counts.items()))
     )

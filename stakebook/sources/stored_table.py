@@ -11,10 +11,13 @@ from pyspark.sql.types import StructType
 from stakebook.operators.joins import keep_matching, skew_join
 from stakebook.sources import files, versions
 
+# A file's name with its folder, because the files that one task writes to several partitions share a name.
+_FILE = "substring_index(_metadata.file_path, '/', -2)"
+
 
 def _in_files(names: Collection[str]) -> Column:
     """A filter that Spark applies to the file listing, before it reads any row."""
-    return F.expr(f"_metadata.file_name IN ({', '.join(map(repr, sorted(names)))})") if names else F.lit(False)
+    return F.expr(f"{_FILE} IN ({', '.join(map(repr, sorted(names)))})") if names else F.lit(False)
 
 
 class StoredTable:
@@ -87,7 +90,7 @@ class StoredTable:
         Only the files that hold such a row are rewritten.
         """
         stored = self._scan(self._live_versions())
-        located = stored.select(*remove.columns, F.col("_metadata.file_name").alias("_file"))
+        located = stored.selectExpr(*remove.columns, f"{_FILE} AS _file")
         hits = keep_matching(located, remove)
         touched = [row[0] for row in hits.select("_file").distinct().collect()]
         rows = add
@@ -109,7 +112,7 @@ class StoredTable:
     def _scan(self, live: Sequence[versions.Version]) -> DataFrame:
         if not live:
             nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]
-            return self.spark.sql(f"SELECT {', '.join(nulls)}, named_struct('file_name', '') AS _metadata LIMIT 0")
+            return self.spark.sql(f"SELECT {', '.join(nulls)}, named_struct('file_path', '') AS _metadata LIMIT 0")
         retired = {name for version in live for name in version.summary.get("retired_files", ())}
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         rows = reader.parquet(*(version.path for version in live))

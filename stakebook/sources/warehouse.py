@@ -16,6 +16,7 @@ from stakebook.session import in_parallel, scratch_folder, scratch_table
 from stakebook.sources import files
 from stakebook.sources.ledger import Ledger
 from stakebook.sources.stored_table import StoredTable
+from stakebook.sources.versions import Version
 
 # Where a row came from. The two file names are null for rows that were unpacked elsewhere.
 _PROVENANCE = "zip_name string, archive_filename string, original_filename string, line_no bigint"
@@ -88,9 +89,11 @@ class Warehouse:
         """
         tables = [table for table in TABLES if table in batch]
         stored = {table: self._stored(table) for table in tables}
-        written = in_parallel(
-            self.spark, lambda table: stored[table].prepare(self._label(table, batch[table]), tag), tables
-        )
+
+        def write(table: Table) -> Version:
+            return stored[table].prepare(self._label(table, batch[table]), tag)
+
+        written = in_parallel(self.spark, write, tables)
         return _outcomes({table: stored[table].commit(version) for table, version in zip(tables, written)})
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
@@ -105,7 +108,7 @@ class Warehouse:
         self._stored(SUBMISSION).merge(doomed)
 
     def truncate(self, *tables: Table) -> None:
-        """Empty the given tables, or all seven, with their quarantine. They keep their schemas."""
+        """Empty the given tables, or all seven, with their quarantine. Schemas and ledger marks stay."""
         for table in reversed(tables or TABLES):
             self._stored(table).truncate()
 

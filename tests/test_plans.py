@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,3 +77,6 @@ def test_warehouse_lookups_reach_the_files(spark, awkward):
     for column in ("cusip", "accession_number"):
         plan = explained(warehouse.loaded(INFOTABLE).where(F.col(column) == "X1"), "formatted")
         assert f"EqualTo({column},X1)" in plan and re.search("PartitionFilters.*outcome", plan)
+    for path in warehouse.loaded(INFOTABLE).inputFiles():
+        cusips = pq.ParquetFile(path.removeprefix("file://")).read()["cusip"].drop_null().to_pylist()
+        assert cusips == sorted(cusips)
