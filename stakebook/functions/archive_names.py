@@ -10,6 +10,7 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stakebook.functions.filings import quarter_end
 from stakebook.functions.text import last_piece
 
 UNKNOWN = "unknown"
@@ -17,9 +18,23 @@ NAME_SEPARATOR = "__"
 STAGED_SUFFIX = "_normalized.tsv"
 
 _ENDING = r"\.(zip|tar\.gz|tgz|tar)\z"
+
+# A day written DDmonYYYY that the calendar has.
+_MONTHS = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
+_LEAP_YEAR = r"\d\d(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00"
+_NO_SUCH_DAY = rf"31(?:feb|apr|jun|sep|nov)|30feb|29feb(?!{_LEAP_YEAR})"
+_DAY = rf"(?!{_NO_SUCH_DAY})(?:0[1-9]|[12]\d|3[01])(?:{_MONTHS.replace(',', '|')})(?!0000)\d{{4}}"
+
 _IS_QUARTER = r"zip_name RLIKE r'^(?!0000)\d{4}[qQ][1-4]_'"
-_IS_DAY_RANGE = r"zip_name RLIKE r'^\d\d[A-Za-z]{3}(?!0000)\d{4}-\d\d[A-Za-z]{3}(?!0000)\d{4}_'"
-_AFTER_ALL_DAYS = 2**31 - 1
+_IS_DAY_RANGE = f"zip_name RLIKE r'(?i)^{_DAY}-{_DAY}_'"
+
+# The window's first day as the number YYYYMMDD. Loads compute it for every row, which rules out a date parser.
+_FIRST_DAY = f"""CASE
+    WHEN {_IS_QUARTER} THEN int(substr(zip_name, 1, 4)) * 10000 + (int(substr(zip_name, 6, 1)) * 3 - 2) * 100 + 1
+    WHEN {_IS_DAY_RANGE} THEN int(substr(zip_name, 6, 4)) * 10000
+        + find_in_set(lower(substr(zip_name, 3, 3)), '{_MONTHS}') * 100 + int(substr(zip_name, 1, 2))
+END"""
+_AFTER_ALL_DAYS = 99999999
 
 # The word in a member's path that gives its table. The first that occurs decides.
 _TABLE_WORDS = {
@@ -43,29 +58,16 @@ def zip_name_of(filename: Column | str) -> Column:
     return F.when(archive_format(filename).isNotNull(), F.regexp_replace(filename, _ENDING, ""))
 
 
-def _window_sql() -> tuple[str, str]:
-    def day(at: int) -> str:
-        return f"try_to_date(substr(zip_name, {at}, 9), 'ddMMMyyyy')"
-
-    def edge(of_quarter: str, of_range: str, other_day: str) -> str:
-        return (
-            f"CASE WHEN {_IS_QUARTER} THEN {of_quarter}"
-            f" WHEN {_IS_DAY_RANGE} AND {other_day} IS NOT NULL THEN {of_range} END"
-        )
-
-    quarter = "make_date(int(substr(zip_name, 1, 4)), int(substr(zip_name, 6, 1)) * 3 - 2, 1)"
-    return edge(quarter, day(1), day(11)), edge(f"last_day(add_months({quarter}, 2))", day(11), day(1))
-
-
 def filing_window() -> tuple[Column, Column]:
     """The first and last filing day that ``zip_name`` covers (``2023q1_…``, ``01jan2024-29feb2024_…``), or nulls."""
-    first_day, last_day = _window_sql()
-    return F.expr(first_day), F.expr(last_day)
+    first_day = F.try_to_date(F.expr(f"lpad(string({_FIRST_DAY}), 8, '0')"), "yyyyMMdd")
+    second_day = F.when(F.expr(_IS_DAY_RANGE), F.try_to_date(F.substring("zip_name", 11, 9), "ddMMMyyyy"))
+    return first_day, F.coalesce(second_day, quarter_end(first_day))
 
 
 def load_order(*within_archive: str) -> list[Column]:
     """Ascending sort keys that put deliveries in time order, which their names alone don't. No window sorts last."""
-    window_day = F.expr(f"coalesce(unix_date({_window_sql()[0]}), {_AFTER_ALL_DAYS})")
+    window_day = F.expr(f"coalesce({_FIRST_DAY}, {_AFTER_ALL_DAYS})")
     return [window_day, F.col("zip_name"), *map(F.col, within_archive)]
 
 

@@ -83,7 +83,8 @@ class Dataset:
 
         ``among`` limits them to its accession numbers.
         """
-        return first_per_key(keep_matching(self.typed(table), among), table.key, load_order("line_no"))
+        # Sorting is faster with the numeric key in front, because accession numbers all begin alike.
+        return first_per_key(keep_matching(self.typed(table), among), table.key[::-1], load_order("line_no"))
 
     def filings_in(self, table: Table) -> DataFrame:
         """The distinct accession numbers of the loaded rows, for which it doesn't matter which row of a key wins."""

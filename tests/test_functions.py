@@ -1,5 +1,6 @@
 """Column expressions on edge cases, and on generated input against plain Python."""
 
+import calendar
 from datetime import date
 
 import pytest
@@ -156,6 +157,14 @@ def test_filing_windows(spark):
     assert evaluate(spark, list(cases), *archive_names.filing_window()) == list(cases.values())
 
 
+def test_a_window_needs_days_that_the_calendar_has(spark):
+    years = ["0000", "0999", "1900", "2000", "2023", "2024"]
+    days = [f"{day:02d}{month}{year}" for day in range(33) for month in calendar.month_abbr[1:] for year in years]
+    names = [f"{day}-01jan2030_x" for day in days]
+    expected = [None if (start := plain_archives.window_start(name)) == date.max else start for name in names]
+    assert evaluate(spark, names, archive_names.filing_window()[0]) == expected
+
+
 def test_table_types(spark):
     cases = {
         "dir/COVERPAGE.tsv": "coverpage",
