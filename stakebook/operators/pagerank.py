@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from stakebook.operators.joins import skew_join
 from stakebook.session import checkpoint
 
-_STEPS_PER_CHECKPOINT = 5
+_STEPS_PER_CHECKPOINT = 10
 
 
 def bipartite_pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Each node's ``id`` and ``score`` after exactly so many iterations. Scores start at 1 and keep that mean.
 
     An edge has the ids ``left`` and ``right``, and ``left_share`` and ``right_share``: its part of either end's total
-    weight. ``edges`` is read once per step, so it should be stored.
+    weight. ``edges`` should be stored. Steps between two checkpoints share its shuffles, and hash joins spare
+    them from sorting it.
 
     One side's scores depend only on the other side's, one iteration earlier. Each step therefore carries the scores
     of two consecutive iterations across the edges in one direction, which halves the work of sending them both ways.
@@ -27,7 +28,7 @@ def bipartite_pagerank(edges: DataFrame, iterations: int, damping: float) -> Dat
     def step(scores: DataFrame, sender: str, receiver: str) -> DataFrame:
         share = F.col(f"{sender}_share")
         return (
-            skew_join(edges, scores.withColumnRenamed("id", sender), sender)
+            skew_join(edges, scores.withColumnRenamed("id", sender).hint("shuffle_hash"), sender)
             .groupBy(F.col(receiver).alias("id"))
             .agg(damped(share * F.col("score")).alias("score"), damped(share * F.col("previous")).alias("previous"))
         )

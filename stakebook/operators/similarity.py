@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakebook.operators.joins import many_to_many_join, skew_join
+from stakebook.operators.joins import keep_matching, many_to_many_join, skew_join
 from stakebook.session import checkpoint
 
 _HASHES_PER_BAND = 7
@@ -39,7 +39,7 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int) -> DataFra
     ``common``. Equal sets are found by fingerprint, so they are never missed, and only one of them, their ``model``,
     takes part in the search. No set is ever gathered in one row.
     """
-    members = checkpoint(members.hint("rebalance", "group", "id"))
+    members = checkpoint(members)
     fingerprint = F.expr("struct(bit_xor(xxhash64(item, 1)), bit_xor(xxhash64(2, item))) AS fingerprint")
     sets = members.groupBy("group", "id").agg(F.count("*").alias("size"), fingerprint).where(F.col("size") >= min_size)
     same = ["group", "size", "fingerprint"]
@@ -47,6 +47,8 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int) -> DataFra
     sets = checkpoint(skew_join(sets, models, same).drop("fingerprint"))
     models = sets.where("id = model")
 
+    # With a set's items side by side, its minima are complete before the shuffle.
+    members = checkpoint(keep_matching(members, models.select("group", "id")).hint("rebalance", "group", "id"))
     buckets = _band_keys(members, threshold).join(models, ["group", "id"])
     shared = buckets.groupBy("group", "bucket").count().where("count > 1")
     buckets = checkpoint(skew_join(buckets, shared, ["group", "bucket"], "left_semi"))

@@ -40,7 +40,7 @@ def _moves(held: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def position_changes(spark: SparkSession, folder: str) -> DataFrame:
     """What each manager opened, closed, increased, decreased or kept between two quarters that it both reported."""
-    moves = _moves(positions(open_filings(spark, folder)), ["cik", *INSTRUMENT]).where("comparable")
+    moves = _moves(positions(open_filings(spark, folder)), [*INSTRUMENT, "cik"]).where("comparable")
     amounts = ["previous_shares", "shares", "share_change", "previous_value_usd", "value_usd"]
     return moves.select(*POSITION, *(or_zero(amount).alias(amount) for amount in amounts), "change")
 
@@ -50,7 +50,7 @@ def security_flows(spark: SparkSession, folder: str) -> DataFrame:
 
     A manager who starts or stops filing changes the holdings but causes no flow.
     """
-    moves = _moves(stock_positions(open_filings(spark, folder)), ["cik", "cusip"])
+    moves = _moves(stock_positions(open_filings(spark, folder)), ["cusip", "cik"])
     comparable = F.col("comparable")
     flows = {"entered": "new", "exited": "closed", "increased": "increased", "decreased": "decreased"}
     return (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stakebook.functions.filings import ratio, total
@@ -28,6 +28,7 @@ _QUANTILE_ACCURACY = 2000
 
 # A cusip begins with this many characters that name the issuer.
 _ISSUER_LENGTH = 6
+_EXPOSURES = ("share", "principal", "call", "put", "other")
 
 
 def top_holders(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
@@ -57,7 +58,7 @@ def manager_concentration(spark: SparkSession, folder: str) -> DataFrame:
     largest = ten_largest.groupBy(*REPORT).agg(total("value_usd").alias("top10"))
     value = F.col("value_usd").cast("double")
     portfolios = (
-        beside_previous_quarter(held, ["cik", "cusip"], ["value_usd"])
+        beside_previous_quarter(held, ["cusip", "cik"], ["value_usd"])
         .groupBy(*REPORT)
         .agg(
             F.count("value_usd").alias("positions"),
@@ -87,23 +88,23 @@ def issuer_exposure(spark: SparkSession, folder: str) -> DataFrame:
         .when(F.col("putcall") == "PUT", "put")
         .otherwise("other")
     )
-    measures = {
-        **{
-            f"{name}_usd": total(F.when(F.col("kind") == name, F.col("value_usd")))
-            for name in ["share", "principal", "call", "put", "other"]
-        },
-        "total_usd": total("value_usd"),
-        "managers": F.count_distinct("cik"),
-        "securities": F.count_distinct("cusip"),
-    }
+    held = positions(open_filings(spark, folder)).withColumn("issuer", F.substring("cusip", 1, _ISSUER_LENGTH))
+    held = checkpoint(held.select(*REPORT, "issuer", "cusip", kind.alias("kind"), "value_usd"))
+
+    def per_issuer_and_in_all(rows: DataFrame) -> GroupedData:
+        return rows.withColumn("issuer", F.expr("explode(array(issuer, ''))")).groupBy("period", "issuer")
+
+    securities = held.groupBy("period", "issuer", "cusip").agg(
+        *(total(F.when(F.col("kind") == name, F.col("value_usd"))).alias(f"{name}_usd") for name in _EXPOSURES),
+        total("value_usd").alias("total_usd"),
+    )
+    dollars = [f"{name}_usd" for name in (*_EXPOSURES, "total")]
     return (
-        positions(open_filings(spark, folder))
-        .withColumns({"issuer": F.substring("cusip", 1, _ISSUER_LENGTH), "kind": kind})
-        .groupingSets([["period", "issuer"], ["period"]], "period", "issuer")
-        .agg(*(measure.alias(name) for name, measure in measures.items()))
-        .selectExpr(
-            "if(issuer IS NULL, 'period', 'issuer') AS level", "period", "coalesce(issuer, '') AS issuer", *measures
-        )
+        per_issuer_and_in_all(securities)
+        .agg(*(total(column).alias(column) for column in dollars), F.count("*").alias("securities"))
+        .join(per_issuer_and_in_all(held).agg(F.count_distinct("cik").alias("managers")), ["period", "issuer"])
+        .withColumn("level", F.expr("if(issuer = '', 'period', 'issuer')"))
+        .select("level", "period", "issuer", *dollars, "managers", "securities")
     )
 
 

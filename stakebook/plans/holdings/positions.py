@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakebook.functions.filings import add_quarters, dollar_value, total
+from stakebook.functions.filings import dollar_value, total
 from stakebook.operators.joins import lookup_join
 from stakebook.plans.holdings.amendments import REPORT, SUPERSEDED, holdings_filings, with_roles
 from stakebook.schemas import INFOTABLE
@@ -57,15 +57,23 @@ def stock_positions(filings: Filings) -> DataFrame:
 def beside_previous_quarter(rows: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Put each key's ``columns`` beside those of the quarter before, named ``previous_…``; a missing side is null.
 
-    Every row counts in its own period and in the next. One aggregation then does the work of a full outer self-join,
-    and the input is computed once.
+    A row without a successor also gives the row of the next quarter. One window over a key's quarters thus does the
+    work of a full outer self-join, and the input is computed and shuffled once.
     """
-    sides = rows.withColumn("is_current", F.explode(F.lit([True, False])))
-    is_current = F.col("is_current")
-    period = F.when(is_current, F.col("period")).otherwise(add_quarters("period", 1))
-    return sides.groupBy(*key, period.alias("period")).agg(
-        *(F.max(F.when(is_current, F.col(column))).alias(column) for column in columns),
-        *(F.max(F.when(~is_current, F.col(column))).alias(f"previous_{column}") for column in columns),
+    quarters = f"OVER (PARTITION BY {', '.join(key)} ORDER BY period)"
+    next_period = "last_day(add_months(period, 3))"
+    own = "struct(period, own, if(follows, previous, NULL) AS previous)"
+    ended = f"struct({next_period} AS period, NULL AS own, own AS previous)"
+    return (
+        rows.selectExpr(*key, "period", f"struct({', '.join(columns)}) AS own")
+        .selectExpr(
+            "*",
+            f"lag(own) {quarters} AS previous",
+            f"last_day(add_months(period, -3)) <=> lag(period) {quarters} AS follows",
+            f"{next_period} <=> lead(period) {quarters} AS is_followed",
+        )
+        .selectExpr(*key, f"inline(if(is_followed, array({own}), array({own}, {ended})))")
+        .selectExpr(*key, "period", "own.*", *(f"previous.{column} AS previous_{column}" for column in columns))
     )
 
 

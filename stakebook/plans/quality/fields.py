@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stakebook.functions.filings import ratio
 from stakebook.functions.tables import across_tables
 from stakebook.functions.text import ascii_upper
-from stakebook.functions.values import text_sql, type_rows, unparseable_sql
+from stakebook.functions.values import any_sql, text_sql, type_rows, unparseable_sql
 from stakebook.plans.quality.rules import missing_sql, off_list_sql, too_long_sql
 from stakebook.schemas import TABLES, Field, Table
 from stakebook.sources.dataset import Dataset, open_filings
@@ -61,7 +61,11 @@ def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
 
     def check(table: Table) -> DataFrame:
         violations = ", ".join(violation(field) for field in table.fields if field.required or field.max_length)
-        return dataset.typed(table).selectExpr("zip_name", "line_no", f"inline(array_compact(array({violations})))")
+        is_faulty = any_sql(rule(field) for field in table.fields for rule in (missing_sql, too_long_sql))
+        rows = dataset.typed(table).selectExpr("*", f"{is_faulty} AS is_faulty")
+        return rows.selectExpr(
+            "zip_name", "line_no", f"inline(if(is_faulty, array_compact(array({violations})), NULL))"
+        )
 
     return (
         across_tables(TABLES, check)

@@ -65,7 +65,7 @@ def _count_per_filing(facts: DataFrame) -> DataFrame:
     per_key = (
         facts.distinct()
         .withColumn("position", load_position("line_no"))
-        .groupBy("table_name", "accession_number", "second_key")
+        .groupBy("second_key", "accession_number", "table_name")
         .agg(
             F.count("*").alias("distinct_rows"),
             *(F.count_if(flag).alias(flag) for flag in _ROW_FLAGS),
