@@ -1,6 +1,6 @@
 """Typing of raw fields. Nothing here can fail a job: what doesn't parse becomes null.
 
-The expressions are SQL text, from text naming their input, because they are applied to dozens of columns at a time:
+The ``…_sql`` functions take and return SQL text, because they are applied to dozens of columns at a time:
 Spark takes a whole projection in one call, where ``Column`` objects need a call into the JVM for every node.
 
 They are also kept small. Spark generates one Java method for a whole projection, and the JVM doesn't compile methods

@@ -15,7 +15,7 @@ from tests.support.comparing import CLUSTER_LIKE, settings
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "8",

@@ -142,7 +142,7 @@ def _data_file(rng: random.Random, table: Table) -> bytes:
     if rng.random() < 0.5:
         fields = rng.sample(fields, len(fields) - 1) + [Field(" Extra ", "text"), fields[0]]
     header = [rng.choice([field.raw_name.upper()] * 4 + [f" {field.name}"]) for field in fields]
-    rows = [[_value(rng, field) or "" for field in fields] for _ in range(rng.choice([0, 12, 30, 400 // len(TABLES)]))]
+    rows = [[_value(rng, field) or "" for field in fields] for _ in range(rng.choice([0, 12, 30, 57]))]
     if rng.random() < 0.5:
         rows += [row[:2] for row in rows[:2]] + [[*row, "", "more"] for row in rows[:1]] + [[], [" "], ["a\rb"]]
     text = rng.choice(["\n", "\r\n"]).join("\t".join(row) for row in [header, *rows]).encode()

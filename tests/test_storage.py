@@ -6,9 +6,11 @@ from types import SimpleNamespace
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from stakebook.operators.flat_map import flat_map
 from stakebook.session import CHECKPOINT_SETTING, scratch_folder, shared_folder
 from stakebook.sources import files, text_files
 from stakebook.sources.manifests import Manifest, read_totals
@@ -91,6 +93,21 @@ def test_files_are_written_in_order_and_never_over_each_other(spark, tmp_path):
     assert contents == ["7 27 47 67 87 107 ", "20 60 100 ", "0 40 80 "]
 
 
+def test_tasks_that_die_and_are_retried_leave_whole_files_and_exact_totals(spark, tmp_path):
+    def die_on_first_attempt(path):
+        yield (1,)
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError
+
+    pieces = spark.range(40).selectExpr("string(id % 10) AS value", "id", "string(id) AS data")
+    written = text_files.write_files(pieces, f"{tmp_path}/files", ["value"], ["value"], ["id"])
+    entries = flat_map(written, die_on_first_attempt, ["path"], "key int")
+    assert Manifest("files", SCHEMA).write(entries, f"{tmp_path}/manifest", total=F.count("*")).count() == 10
+    assert read_totals(spark, f"{tmp_path}/manifest")["total"] == 10
+    contents = {path.name: path.read_text() for path in (tmp_path / "files").glob("[0-9]")}
+    assert contents == {str(digit): f"{digit}1{digit}2{digit}3{digit}" for digit in range(10)}
+
+
 @given(st.text() | st.sampled_from(["", ".", "..", "../x", "é" * 300]))
 def test_safe_names_are_single_segments(name):
     safe = files.safe_name(name)
