@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stakebook import plans, streaming
 from stakebook.functions.archive_names import MemberFilter
 from stakebook.plans.crawl.discovery import catalogued_pages
+from stakebook.plans.crawl.downloads import crawl
 from stakebook.plans.ingest.bookkeeping import list_imported
 from stakebook.plans.ingest.end_to_end import STAGES, Ingest, StageFailed
 from stakebook.plans.ingest.extraction import ExtractOptions
@@ -21,6 +22,7 @@ from stakebook.plans.ingest.staged_loading import load_staged, staged_files_in,
 from stakebook.session import build_session
 from stakebook.sources.archives import archives_in
 from stakebook.sources.dataset import Dataset
+from stakebook.sources.http import HttpClient
 from stakebook.sources.warehouse import Warehouse
 
 
@@ -52,6 +54,11 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show()
 
 
+def _crawl(spark: SparkSession, options: argparse.Namespace) -> None:
+    client = HttpClient(requests_per_second=options.rate, user_agent=options.user_agent)
+    crawl(spark, options.catalogue, options.folder, client).groupBy("status").count().show()
+
+
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     dataset = Dataset(spark, options.folder)
     pages = dataset.spread("index_pages")
@@ -87,6 +94,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="a new folder for the result as Parquet; without it, the first rows are shown")
     run.set_defaults(job=_run)
 
+    fetch = commands.add_parser("crawl", help="fetch a catalogue's pages and download their new files")
+    fetch.add_argument("catalogue", help="a JSON file with a list of pages")
+    fetch.add_argument("folder", help="gets the table index_pages and the folder downloads")
+    fetch.add_argument("--user-agent", required=True, help="who is asking; publishers expect a name and an address")
+    fetch.add_argument("--rate", type=float, default=HttpClient.requests_per_second, help="requests a second per host")
+    fetch.set_defaults(job=_crawl)
+
     ingest = commands.add_parser("ingest", help="go from index pages and archives to a warehouse")
     ingest.add_argument("folder", help="holds the tables index_pages and archives")
     ingest.add_argument("output", help="gets each stage's files and manifest, and the warehouse")

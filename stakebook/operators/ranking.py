@@ -30,7 +30,7 @@ def _one_task_per_slice(slices: DataFrame) -> DataFrame:
 
 def _group_key(group: Sequence[str]) -> Column:
     """The group as one value that joins even if it holds nulls, or has no columns."""
-    return F.struct(F.lit(True).alias("any"), *group).alias(_GROUP)
+    return F.struct((F.col(_SLICE) >= 0).alias("always"), *group).alias(_GROUP)
 
 
 def _other_slices(slices: DataFrame, group: Sequence[str], amounts: Mapping[str, Column]) -> DataFrame:

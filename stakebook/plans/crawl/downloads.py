@@ -14,9 +14,17 @@ from pyspark.sql import functions as F
 from stakebook.functions.archive_names import UNKNOWN
 from stakebook.functions.text import contains_ignoring_case, last_piece
 from stakebook.operators.flat_map import flat_map
-from stakebook.plans.crawl.discovery import FLAT_MANIFEST, LINK_MANIFEST, discover_file_links, discover_zip_links
+from stakebook.plans.crawl.discovery import (
+    FLAT_MANIFEST,
+    LINK_MANIFEST,
+    discover_file_links,
+    discover_zip_links,
+    find_file_links,
+    read_catalogue,
+)
 from stakebook.session import checkpoint, in_parallel, scratch_folder, task_count
 from stakebook.sources import files
+from stakebook.sources.archives import archives_in
 from stakebook.sources.dataset import Dataset
 from stakebook.sources.http import HttpClient
 from stakebook.sources.manifests import Manifest, read_documents
@@ -137,3 +145,18 @@ def download_archives(
     listings = listings_of(discover_file_links(spark, folder, f"{output}/links"))
     plan = decide_downloads(listings, Dataset(spark, folder).table("archives"))
     return fetch_files(plan, f"{output}/files", f"{output}/report", client)
+
+
+def crawl(spark: SparkSession, catalogue: str, folder: str, client: HttpClient | None = None) -> DataFrame:
+    """Fetch a catalogue's pages into the folder's ``index_pages``, and their new files into its ``downloads``.
+
+    Pages are numbered on from the table's last ``page_id``. Returns the download report.
+    """
+    dataset = Dataset(spark, folder)
+    pages = fetch_pages(read_catalogue(spark, catalogue), client)
+    if files.exists(files.qualified(spark, dataset.path("index_pages"))):
+        (last_id,) = dataset.table("index_pages").select(F.zeroifnull(F.max("page_id"))).first()
+        pages = pages.withColumn("page_id", F.col("page_id") + last_id)
+    pages.write.mode("append").parquet(dataset.path("index_pages"))
+    plan = decide_downloads(listings_of(find_file_links(pages)), archives_in(spark, f"{folder}/downloads"))
+    return fetch_files(plan, f"{folder}/downloads", f"{folder}/download_report", client)

@@ -101,13 +101,10 @@ def normalize(extracted: DataFrame, output: str, table: str | None = None) -> Da
     ranges = byte_ranges(found.where("status = 'ok'"), start="rows_start").withColumnRenamed("table_type", "table_name")
     lines = _staged_lines(read_blocks(ranges))
     written = write_files(lines, f"{output}/files", ["staged_name"], ["file_id"], ["range_start", "line_no"], _COUNTS)
+    staged = written.selectExpr("file_id", *_COUNTS, "path AS normalized_path", "size_bytes AS staged_bytes")
     entries = (
         found.withColumnRenamed("path", "original_path")
-        .join(
-            written.selectExpr("file_id", *_COUNTS, "path AS normalized_path", "size_bytes AS staged_bytes"),
-            "file_id",
-            "left",
-        )
+        .join(staged.hint("merge"), "file_id", "left")
         .fillna(0, [*_COUNTS, "staged_bytes"])
     )
     skipped = ["unknown_table", "missing", "no_header", "failed"]

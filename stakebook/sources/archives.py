@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stakebook.functions.archive_names import UNKNOWN, MemberFilter, archive_format, table_type, zip_name_of
 from stakebook.functions.text import last_piece
 from stakebook.operators.flat_map import flat_map
-from stakebook.session import task_count
+from stakebook.session import scratch_table, task_count
 from stakebook.sources import files
 from stakebook.sources.text_files import BLOCK, find_header, line_blocks, list_files
 
@@ -83,7 +83,7 @@ def _read_archive(packing: str | None, source: bytes | str, with_data: bool) ->
 def archives_in(spark: SparkSession, folder: str) -> DataFrame:
     """The files in a download folder, for ``unpack``. Tasks open them by ``path``, so they may be of any size."""
     listed = list_files(spark, folder).select(last_piece("path").alias("filename"), "path")
-    return listed.repartition(task_count(spark), "path")
+    return scratch_table(listed).repartition(task_count(spark), "path")
 
 
 def unpack(archives: DataFrame, with_data: bool = True) -> DataFrame:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
@@ -74,11 +76,27 @@ def sql_rows(folder: str, name: str) -> list[tuple]:
     return run_sql(folder, equivalent_sql(name))[1]
 
 
-def assert_matches_sql(result: DataFrame, folder: str, name: str) -> None:
+class Result(NamedTuple):
+    columns: list[str]
+    rows: list[tuple]
+
+
+def run_side_by_side(spark: SparkSession, queries: Iterable[Callable], folder: str) -> dict[Callable, Future[Result]]:
+    """Each query's finished result or error. Small jobs mostly wait on planning, so several fit at a time."""
+
+    def run(query: Callable) -> Result:
+        rows = query(spark, folder)
+        return Result(rows.columns, rows.collect())
+
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {query: pool.submit(run, query) for query in queries}
+
+
+def assert_matches_sql(result: DataFrame | Result, folder: str, name: str) -> None:
     columns, expected = run_sql(folder, equivalent_sql(name))
     assert expected, "an empty result would prove nothing"
     assert result.columns == columns
-    assert_rows(result, expected)
+    assert_rows(result.rows if isinstance(result, Result) else result, expected)
 
 
 def final_plan(rows: DataFrame) -> str:

@@ -8,14 +8,8 @@ from itertools import pairwise
 
 import pytest
 
-from stakebook.plans.crawl.discovery import (
-    discover_file_links,
-    discover_zip_links,
-    find_file_links,
-    page_anchor_links,
-    read_catalogue,
-)
-from stakebook.plans.crawl.downloads import FAILED_PAGES, download_archives, fetch_pages, plan_downloads, read_listings
+from stakebook.plans.crawl.discovery import discover_file_links, discover_zip_links, page_anchor_links
+from stakebook.plans.crawl.downloads import FAILED_PAGES, crawl, download_archives, plan_downloads, read_listings
 from stakebook.plans.crawl.monitoring import (
     click_strategy_matches,
     link_changes_between_crawls,
@@ -76,6 +70,7 @@ def test_anchor_links(spark, folder):
 
 
 def test_anchors_follow_the_rules_of_html(spark, tmp_path):
+    # Broken markup, made up for the test.
     html = (
         '<textarea><a href="no"></textarea><![odd]><a href=1 href=2><img><!-- c -->a < b<br>c</a>'
         '<a href="2?x&copy=1&lt;"><b><i>deep</b>after<a href/>unclosed</p> still<a href="cut'
@@ -210,22 +205,20 @@ def test_downloads_retry_and_never_leave_part_of_a_file(spark, tmp_path):
     assert saved == {"fine.zip": "tests", "flaky.zip": "tests"}
 
 
-def test_fetched_catalogue_pages_are_ready_for_discovery(spark, tmp_path):
+def test_crawling_twice_adds_pages_but_downloads_once(spark, tmp_path):
     def transport(url, headers, body, timeout):
-        if "down" in url:
+        if "down.example" in url:
             raise TimeoutError("no answer")
-        return io.BytesIO(b'<a href="a.zip">\xff')
-
-    (tmp_path / "pages.json").write_text(
-        json.dumps({"pages": [{"url": f"http://{host}.example/"} for host in ("up", "down")]})
-    )
-    pages = fetch_pages(
-        read_catalogue(spark, f"{tmp_path}/pages.json"), HttpClient(retry_seconds=0, transport=transport)
-    )
-    assert_rows(
-        find_file_links(pages).select("page_id", "file_urls", "error"),
-        [(1, ["http://up.example/a.zip"], None), (2, [], "TimeoutError: no answer")],
-    )
+        return io.BytesIO(b'<a href="a%20b.zip">\xff')
+
+    catalogue, folder = tmp_path / "pages.json", f"{tmp_path}/data"
+    catalogue.write_text(json.dumps({"pages": [{"url": f"http://{host}.example/"} for host in ("up", "down")]}))
+    for status in ("downloaded", "skipped"):
+        report = crawl(spark, str(catalogue), folder, HttpClient(retry_seconds=0, transport=transport))
+        assert_rows(report.select("filename", "status"), [("a%20b.zip", status)])
+    up, down = (["http://up.example/a%20b.zip"], None), ([], "TimeoutError: no answer")
+    found = discover_file_links(spark, folder).select("page_id", "file_urls", "error")
+    assert_rows(found, [(1, *up), (2, *down), (3, *up), (4, *down)])
 
 
 def test_a_lane_keeps_to_its_share_of_the_rate():

@@ -92,6 +92,7 @@ def test_typing_agrees_with_python_and_is_idempotent(spark, values):
 @in_batches
 @given(values=batches_of(b"a", b"\xe2", b"\x82", b"\xac", b"\xf0", b"\x9f", b"\xed", b"\xa0", b"\xc0", b"\xff", b"\t"))
 def test_invalid_bytes_are_replaced_as_python_replaces_them(spark, values):
+    # The corrupted text is made up for the test.
     blocks = spark.createDataFrame(
         [(1, 1, value + b"\n") for value in values], "first_line long, line_ends long, data binary"
     )

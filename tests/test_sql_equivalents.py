@@ -10,7 +10,7 @@ from stakebook.plans.managers import identity, included, networks, profiles
 from stakebook.plans.mining import overlap
 from stakebook.plans.quality import fields, filings, keys, report
 from stakebook.streaming import current_reports, daily_value, quality_counters
-from tests.support.comparing import assert_matches_sql
+from tests.support.comparing import CLUSTER_LIKE, assert_matches_sql, run_side_by_side, settings
 
 QUERIES = [
     as_filed.holdings_by_security,
@@ -70,6 +70,14 @@ QUERIES = [
 ]
 
 
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def results(spark, request):
+    folder = request.getfixturevalue(request.param)
+    with settings(spark, CLUSTER_LIKE if request.param == "awkward" else {}):
+        return folder, run_side_by_side(spark, QUERIES, folder)
+
+
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, folder, query):
-    assert_matches_sql(query(spark, folder), folder, query.__name__)
+def test_query_matches_its_sql(results, query):
+    folder, of_query = results
+    assert_matches_sql(of_query[query].result(), folder, query.__name__)
