@@ -29,6 +29,8 @@ ARCHIVE_LOAD_REPORT = Manifest(
     " rows_inserted bigint, rows_after bigint",
 )
 
+_FILE = ["table_name", "zip_name"]
+
 
 def load_raw_tables(
     warehouse: Warehouse, dataset: Dataset, tables: Sequence[Table] = TABLES, force: bool = False
@@ -44,6 +46,27 @@ def load_raw_tables(
     return outcomes
 
 
+def reimport(warehouse: Warehouse, dataset: Dataset) -> DataFrame:
+    """Load everything whatever the ledger says, to fill tables that were marked but never loaded; report per file."""
+    marked = warehouse.ledger.read().selectExpr("zip_name", "true AS marked")
+    return (
+        load_raw_tables(warehouse, dataset, force=True)
+        .groupBy(*_FILE)
+        .agg(F.count("*").alias("rows_read"), F.count_if(F.col("outcome") == INSERTED).alias("rows_inserted"))
+        .join(marked, "zip_name", "left")
+        .selectExpr(*_FILE, "marked IS TRUE AS was_marked", "rows_read", "rows_inserted")
+    )
+
+
+def resume_load(warehouse: Warehouse, dataset: Dataset) -> DataFrame:
+    """Finish a load that stopped. Per file: its stored rows, and whether that load (1) or this one (2) marked it."""
+    earlier_marks = warehouse.ledger.marked_tables().withColumn("marked_in_run", F.lit(1))
+    load_raw_tables(warehouse, dataset)
+    marks = warehouse.ledger.marked_tables().join(earlier_marks, _FILE, "left").fillna({"marked_in_run": 2})
+    stored = warehouse.outcomes().groupBy(*_FILE).agg(F.count_if(F.col("outcome") == INSERTED).alias("rows_stored"))
+    return stored.join(marks, _FILE)
+
+
 def load_archives(warehouse: Warehouse, archives: DataFrame, force: bool = False, tag: str | None = None) -> DataFrame:
     """Load the data files of packed archives, and return each row's outcome.
 

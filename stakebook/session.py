@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Small row groups let many tasks read what one wrote, such as the lines of a large archive.
+_SCRATCH_ROW_GROUP_BYTES = 1 << 23
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -64,7 +67,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def scratch_table(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: readers prune columns and partitions, and Spark knows the true size."""
     path = scratch_folder(rows.sparkSession, "table")
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.option("parquet.block.size", _SCRATCH_ROW_GROUP_BYTES).partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -10,7 +10,13 @@ from stakebook.plans.holdings.positions import effective_positions
 from stakebook.plans.holdings.refresh import POSITIONS, refresh_positions_incrementally
 from stakebook.plans.ingest.end_to_end import MISSING_ARCHIVES, Ingest, StageFailed, ingest_end_to_end
 from stakebook.plans.ingest.export import RoundTripError, export_staged_holdings
-from stakebook.plans.ingest.loading import incremental_archive_load, load_holdings, load_raw_tables
+from stakebook.plans.ingest.loading import (
+    incremental_archive_load,
+    load_holdings,
+    load_raw_tables,
+    reimport,
+    resume_load,
+)
 from stakebook.plans.ingest.maintenance import cascade_delete_filings, rebuild_from_scratch, upsert_corrected_holdings
 from stakebook.plans.ingest.staged_loading import FILE_REPORT, load_staged, staged_files_in, staged_files_of
 from stakebook.plans.quality.filings import reconcile_other_managers
@@ -105,7 +111,8 @@ def test_a_load_that_dies_before_its_mark_is_finished_by_the_next(spark, awkward
         patch.setattr(Ledger, "mark", die)
         load_raw_tables(Warehouse(spark, str(tmp_path)), dataset, [SUBMISSION, INFOTABLE])
     warehouse = Warehouse(spark, str(tmp_path))
-    load_raw_tables(warehouse, dataset)
+    report = resume_load(warehouse, dataset).groupBy("marked_in_run").sum("rows_stored")
+    assert_rows(report, [(2, len(sql_rows(awkward, "all_loaded_rows")))])
     for table in TABLES:
         assert_rows(warehouse.loaded(table).select(dataset.loaded(table).columns), dataset.loaded(table))
     for query in (effective_filings, effective_positions, reconcile_other_managers):
@@ -118,7 +125,7 @@ def test_force_loads_marked_archives_and_refreshes_only_their_marks(spark, tmp_p
     warehouse = Warehouse(spark)
     warehouse.ledger.mark(dataset.table("import_marks"))
     assert load_raw_tables(warehouse, dataset, [INFOTABLE]).isEmpty()
-    assert load_raw_tables(warehouse, dataset, [INFOTABLE], force=True).count() == 1
+    assert_rows(reimport(warehouse, dataset), [("infotable", "2023q1_a", True, 1, 1)])
     refreshed = warehouse.ledger.read().selectExpr("zip_name", "imported_at > timestamp '2025-03-02'")
     assert_rows(refreshed, [("2023q1_a", True), ("gone", False)])
 
