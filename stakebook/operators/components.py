@@ -25,6 +25,18 @@ def _priority(nodes: np.ndarray, level: int) -> np.ndarray:
     return mixed
 
 
+def smallest_connected(links: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` nodes in memory, the smallest one that the two rows of ``links`` connect it with."""
+    parent = np.arange(count)
+    while links.size:
+        np.minimum.at(parent, links.max(axis=0), links.min(axis=0))
+        while not np.array_equal(parent, grandparent := parent[parent]):
+            parent = grandparent
+        links = parent[links]
+        links = links[:, links[0] != links[1]]
+    return parent
+
+
 def _contract(batches: Iterator[pa.RecordBatch], level: int) -> Iterator[pa.RecordBatch]:
     """Join up one partition's edges, and give each node the ``root`` of the piece it lies in."""
     edges = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
@@ -32,15 +44,8 @@ def _contract(batches: Iterator[pa.RecordBatch], level: int) -> Iterator[pa.Reco
         return
     ends = np.concatenate(edges, axis=1).ravel()
     _, first_seen, indexes = np.unique(_priority(ends, level), return_index=True, return_inverse=True)
-    nodes, links = ends[first_seen], indexes.reshape(2, -1)
-    parent = np.arange(len(nodes))
-    while links.size:
-        np.minimum.at(parent, links.max(axis=0), links.min(axis=0))
-        while not np.array_equal(parent, grandparent := parent[parent]):
-            parent = grandparent
-        links = parent[links]
-        links = links[:, links[0] != links[1]]
-    yield pa.record_batch({"node": nodes, "root": nodes[parent]})
+    nodes = ends[first_seen]
+    yield pa.record_batch({"node": nodes, "root": nodes[smallest_connected(indexes.reshape(2, -1), len(nodes))]})
 
 
 def connected_components(edges: DataFrame, level: int = 0) -> DataFrame:
