@@ -7,6 +7,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+# Spaces and punctuation beyond ASCII: those of Latin-1, the general ones, and the East Asian ones.
+_WIDE_MARKS = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
+_IN_WORD = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -65,10 +70,10 @@ class Words(NamedTuple):
         return cls(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(edges, text_offsets))
 
     @classmethod
-    def split(cls, texts: pa.Array, separators: bytes) -> Words:
-        """The non-empty stretches between the ASCII characters in ``separators``."""
-        data, text_offsets = bytes_of(texts)
-        inside = np.isin(np.arange(256), list(separators), invert=True)[data]
+    def split(cls, texts: pa.Array) -> Words:
+        """The lower-cased stretches between white space and punctuation."""
+        data, text_offsets = bytes_of(pc.utf8_lower(pc.replace_substring_regex(texts, _WIDE_MARKS, " ")))
+        inside = _IN_WORD[data]
         kept_offsets = text_offsets - np.searchsorted(np.flatnonzero(~inside), text_offsets)
         return cls.cut(data[inside], kept_offsets, ~np.roll(inside, 1)[inside])
 
