@@ -13,12 +13,19 @@ from stakebook.llm.corpus import read_table, whole_text
 from stakebook.llm.exact_dedup import DigestIndex
 from stakebook.llm.license_templates import BASE_TEMPLATES
 from stakebook.llm.licenses import LicenseIndex
+from stakebook.llm.near_duplicates import NearDuplicates
 from stakebook.llm.packing import cut_documents, expected_pieces, pack_examples
+from stakebook.llm.secret_candidates import RULES
+from stakebook.llm.secret_findings import evident_findings, made_up_findings
+from stakebook.llm.secret_scans import SecretModel, scan_secrets, train_secret_model
+from stakebook.llm.sentence_pieces import PieceCodec, encode_pieces
 from stakebook.llm.token_counts import count_tokens
+from stakebook.llm.toxicity import TOXIC_FROM, ToxicityModel, score_toxicity, train_toxicity_model
 from stakebook.llm.url_filters import ALLOW, BLOCK, judge_urls
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 COUNTING_TOKENIZER = "word_bpe_49k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 2048
 
 URL_RULES = (
@@ -34,6 +41,22 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> Path:
     return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
+def _is_held_out() -> Column:
+    """A fixed third of the documents, whose labels no model may see."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
+def toxicity_model_of(spark: SparkSession, folder: str) -> ToxicityModel:
+    """The model that a folder's labels teach, without the held-out ones."""
+    labels = read_table(spark, folder, "labels").where(~_is_held_out())
+    return train_toxicity_model(read_table(spark, folder, "documents"), labels)
+
+
+def secret_model_of(docs: DataFrame) -> SecretModel:
+    """A model for a corpus without reviewed findings, from made-up ones and the evident ones in the corpus itself."""
+    return train_secret_model(made_up_findings(docs.sparkSession).unionByName(evident_findings(docs)))
+
+
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that each document declares.
 
@@ -96,3 +119,40 @@ def exact_duplicates(spark: SparkSession, folder: str, index_folder: str | None
     """
     verdicts = DigestIndex(spark, index_folder).add(read_table(spark, folder, "documents"), batch=folder)
     return verdicts.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class and number of links, where a link is a Jaccard similarity of 0.8 on five-word n-grams."""
+    return NearDuplicates(read_table(spark, folder, "documents")).per_document()
+
+
+def document_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text again."""
+    codec = PieceCodec(tokenizer_file(PIECE_TOKENIZER, tokenizer_dir))
+    encoded = encode_pieces(read_table(spark, folder, "documents"), codec)
+    return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "round_trip", "ids")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity. The labels of the ``held_out`` ones weren't used, so they measure the model."""
+    scored = score_toxicity(read_table(spark, folder, "documents"), toxicity_model_of(spark, folder))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document has secrets, as ``kind:start:end``; with counts and a digest of those that are certain."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    docs, certain = read_table(spark, folder, "documents"), [rule.kind for rule in RULES if rule.certain]
+    return scan_secrets(docs, secret_model_of(docs)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in certain),
+        F.sha2(listed(of_kinds(*certain)), 256).alias("base_sha256"),
+        listed("secrets").alias("spans"),
+    )
