@@ -16,12 +16,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from stakebook.llm.byte_pairs import BytePairEncoder
-from stakebook.llm.corpus import spare_name, with_text_results
+from stakebook.llm.corpus import with_text_results
 from stakebook.llm.ragged import offsets_of, owners_of, ranges
 from stakebook.llm.token_counts import count_tokens
 
@@ -69,18 +70,17 @@ def fill_sequences(needs: np.ndarray, capacity: np.ndarray) -> tuple[np.ndarray,
     return sequences, offsets
 
 
-def _pack_pool(examples: pa.Table, pool: str, key: Sequence[str], limits: Limits) -> pa.Table:
-    examples = examples.sort_by([(column, "ascending") for column in (*key, "length", "loss_tokens")])
-    length, loss_tokens = examples["length"].fill_null(-1).to_numpy(), examples["loss_tokens"].fill_null(0).to_numpy()
-    needs, capacity = np.column_stack([length, np.ones_like(length), loss_tokens]), np.array(astuple(limits))
+def _pack_pool(pool: int, examples: pa.StructArray, key: Sequence[str], limits: Limits) -> pa.Table:
+    order = pa.table({column: examples.field(column) for column in (*key, "length", "loss_tokens")})
+    examples = examples.take(pc.sort_indices(order, [(column, "ascending") for column in order.column_names]))
+    length = examples.field("length").fill_null(-1).to_numpy()
+    needs = np.column_stack([length, np.ones_like(length), examples.field("loss_tokens").fill_null(0)])
+    capacity = np.array(astuple(limits))
     placed = ((needs >= 0) & (needs <= capacity)).all(axis=1)
     sequences, offsets = np.zeros((2, len(needs)), np.int64)
     sequences[placed], offsets[placed] = fill_sequences(needs[placed], capacity)
-    return (
-        examples.drop_columns(pool)
-        .append_column("sequence_id", pa.array((examples[pool][0].as_py() << 32) + sequences, mask=~placed))
-        .append_column("offset", pa.array(offsets, mask=~placed))
-    )
+    sequence_ids, offsets = pa.array((pool << 32) + sequences, mask=~placed), pa.array(offsets, mask=~placed)
+    return pa.table({"example": examples, "sequence_id": sequence_ids, "offset": offsets})
 
 
 def pack_examples(
@@ -96,13 +96,16 @@ def pack_examples(
     placement = StructType.fromDDL("sequence_id bigint, offset bigint")
     examples = examples.drop(*placement.names)
     pools = 1 + (examples.count() if expected_rows is None else expected_rows) // POOL_EXAMPLES
-    pool = spare_name(examples, "pool")
 
-    def pack(table: pa.Table) -> pa.Table:
-        return _pack_pool(table, pool, key, limits)
+    def pack(rows: pa.Table) -> pa.Table:
+        return _pack_pool(rows["pool"][0].as_py(), rows["example"].combine_chunks(), key, limits)
 
-    dealt = examples.withColumn(pool, F.pmod(F.xxhash64(*key), F.lit(pools)))
-    return dealt.groupBy(pool).applyInArrow(pack, StructType([*examples.schema, *placement]))
+    return (
+        examples.select(F.pmod(F.xxhash64(*key), F.lit(pools)).alias("pool"), F.struct("*").alias("example"))
+        .groupBy("pool")
+        .applyInArrow(pack, StructType([StructField("example", examples.schema), *placement]))
+        .select("example.*", *placement.names)
+    )
 
 
 def _cut_texts(texts: pa.Array, encoder: BytePairEncoder, size: int, end_id: int) -> list[pa.Array]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -55,10 +55,14 @@ class SecretModel:
     calibration: tuple[float, float]
     thresholds: Mapping[str, float]
 
+    def scores(self, findings: Sequence[Finding]) -> np.ndarray:
+        """How likely each finding is a secret."""
+        return sigmoid(np.polyval(self.calibration, self.network.logits(findings)))
+
     def spans(self, texts: pa.Array) -> list[list[Span]]:
         """Each text's certain candidates, and those others that score high enough and lie in no earlier span."""
         candidates = find_candidates(texts)
-        scores = sigmoid(np.polyval(self.calibration, self.network.logits([each.finding for each in candidates])))
+        scores = self.scores([each.finding for each in candidates])
         spans, covered_to = [[] for _ in range(len(texts))], [0] * len(texts)
         for (row, start, end, rule, _), score in zip(candidates, scores.tolist(), strict=True):
             if rule.certain or (score >= self.thresholds.get(rule.kind, 0.5) and end > covered_to[row]):

@@ -20,6 +20,10 @@ from stakebook.llm.ragged import Words, bytes_of, offsets_of, runs
 
 MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
+# Two bytes that UTF-8 never uses. While decoding, one stands for a control id, which ends a run of byte pieces, and the
+# other for the byte piece that would be mistaken for it.
+_CONTROL, _INVALID = b"\xff", b"\xfe"
+
 
 class PieceCodec:
     """A unigram or BPE model file, read where the job is started. The library only parses it and normalises texts.
@@ -35,8 +39,10 @@ class PieceCodec:
         for number, piece in enumerate(map(model.id_to_piece, range(len(model)))):
             if model.is_byte(number):
                 self._byte_ids[int(piece[1:-1], 16)] = number
-                surfaces.append(bytes.fromhex(piece[3:-1]))
-            elif model.is_control(number) or model.is_unknown(number):
+                surfaces.append(bytes.fromhex(piece[3:-1]).replace(_CONTROL, _INVALID))
+            elif model.is_control(number):
+                surfaces.append(_CONTROL)
+            elif model.is_unknown(number):
                 surfaces.append(model.decode([number]).encode())
             else:
                 self._ids[piece] = number
@@ -85,13 +91,15 @@ class PieceCodec:
 
     def _text_of(self, raw: bytes, ids: pa.Array) -> str:
         """Drop the space that normalising put in front, and replace each byte that is no UTF-8."""
+        raw = raw.lstrip(_CONTROL)
         if self._adds_mark and raw.startswith(b" "):
             first = next(number for number in ids.to_numpy().tolist() if not self._model.is_control(number))
             raw = raw[self._model.id_to_piece(first).startswith(MARK) :]
         try:
             return raw.decode()
         except UnicodeDecodeError:
-            return re.sub("[\udc80-\udcff]", "\N{REPLACEMENT CHARACTER}", raw.decode(errors="surrogateescape"))
+            escaped = "".join(part.decode(errors="surrogateescape") for part in raw.split(_CONTROL))
+            return re.sub(r"[\udc80-\udcff]", "\N{REPLACEMENT CHARACTER}", escaped)
 
     def decode(self, ids: pa.ListArray) -> list[str | None]:
         """None for a null list, and for one with an id that is null or not in the vocabulary."""
