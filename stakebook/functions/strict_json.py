@@ -10,28 +10,73 @@ import json
 from dataclasses import dataclass
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import VariantType
+from pyspark.sql.variant_utils import VariantBuilder
 
 # A schema is written like an example document: `str`, `float`, a list of one schema, or a dict of schemas. A tuple of
 # labels stands for a string that should be one of them.
 type Shape = type | tuple[str, ...] | list[Shape] | dict[str, Shape]
 
+# No shape reaches this deep, so what lies below can be left out once it is known to be valid.
+_DEEPEST_READ = 100
+
+# The most that a variant can hold.
+_VARIANT_BYTES = 1 << 27
+
+
+class _LargeVariantBuilder(VariantBuilder):
+    """PySpark's builder stops at offsets of three bytes, where the format and the JVM take four."""
+
+    def _get_integer_size(self, value: int) -> int:
+        return max((value.bit_length() + 7) // 8, 1)
+
+
+def _shallow(value: object, levels: int = _DEEPEST_READ) -> object:
+    if isinstance(value, dict):
+        return {key: _shallow(member, levels - 1) for key, member in value.items()} if levels else {}
+    if isinstance(value, list):
+        return [_shallow(item, levels - 1) for item in value] if levels else []
+    return value
+
+
+def _parse_again(text: str) -> dict[str, bytes] | None:
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    try:
+        parsed = json.loads(text, parse_int=lambda digits: (int if len(digits) < 40 else float)(digits), parse_constant=refuse)
+    except (ValueError, RecursionError):
+        return None
+    plain = json.dumps(_shallow(parsed), ensure_ascii=False).encode(errors="replace").decode()
+    return dict(zip(["value", "metadata"], _LargeVariantBuilder(_VARIANT_BYTES).build(plain), strict=True))
+
 
 def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add ``name``: ``text`` as a variant if all of it is one JSON object by RFC 8259, else null.
 
     Spark's parser stops after the first value. So the text is parsed inside a list, followed by its own hash, which
-    comes second only if nothing trailed. This also sets the session to let the last of a repeated key count, where
-    Spark would refuse the document.
+    comes second only if nothing trailed. That parser also refuses some valid objects: those with a repeated key, deep
+    nesting, or a very long string, key or number. So what it refuses, if it is in braces, is parsed again in Python.
+    The last of a repeated key counts.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+    @F.arrow_udf("variant")
+    def parse_again(texts: pa.Array) -> pa.Array:
+        return pa.array([each and _parse_again(each) for each in texts.to_pylist()], to_arrow_type(VariantType()))
+
     seal = f"string(xxhash64({text}))"
-    is_object = rf"try_variant_get(_sealed, '$[1]', 'string') = {seal} AND {text} RLIKE r'^[ \t\r\n]*\{{'"
+    bare = rf"trim(BOTH ' \t\r\n' FROM {text})"
+    in_braces = F.expr(f"startswith({bare}, '{{') AND endswith({bare}, '}}')")
+    is_whole = F.expr(f"try_variant_get(_sealed, '$[1]', 'string') = {seal}")
     return (
         rows.withColumn("_sealed", F.expr(f"try_parse_json(concat('[', {text}, ',', {seal}, ']'))"))
-        .withColumn(name, F.expr(f"if({is_object}, try_variant_get(_sealed, '$[0]'), NULL)"))
-        .drop("_sealed")
+        .withColumn("_second", parse_again(F.when(F.isnull("_sealed") & in_braces, F.make_valid_utf8(text))))
+        .withColumn(name, F.when(in_braces & is_whole, F.expr("try_variant_get(_sealed, '$[0]')")).otherwise(F.col("_second")))
+        .drop("_sealed", "_second")
     )
 
 

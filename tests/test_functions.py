@@ -9,11 +9,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stakebook.functions import archive_names, filings, text, urls
-from stakebook.functions.strict_json import with_json_object
+from stakebook.functions.strict_json import JsonSchema, with_json_object
 from stakebook.functions.values import staged_line_sql, type_rows
 from stakebook.schemas import Field, Table
 from stakebook.sources.delimited import split_lines
 from tests.support import plain_answers, plain_archives, plain_pages
+from tests.support.comparing import assert_rows
 
 KINDS = ("text", "int", "cik", "date")
 EVERY_KIND = Table("every_kind", tuple(Field(f"as_{kind}", kind) for kind in KINDS))
@@ -181,3 +182,19 @@ def test_table_types(spark):
 def test_dollar_value_depends_on_the_filing_day_and_may_exceed_64_bits(spark):
     dollars = filings.dollar_value(F.lit(2**63 - 1), F.col("value").cast("date"))
     assert evaluate(spark, ["2023-01-02", "2023-01-03", None], dollars) == [(2**63 - 1) * 1000, 2**63 - 1, None]
+
+
+def test_valid_json_beyond_the_limits_of_sparks_parser_is_read(spark):
+    members = [
+        f'"text": "{"x" * 21_000_000}"',
+        f'"deep": {"[" * 1100}{"]" * 1100}',
+        f'"number": {"9" * 5000}',
+        f'"{"k" * 60_000}": 1',
+        '"title": "overwritten"',
+    ]
+    documents = [(f'{{{member}, "title": "kept"{fault}}}',) for member in members for fault in ("", ",")]
+    parsed = with_json_object(spark.createDataFrame(documents, "json string"), "json", "parsed")
+    schema = JsonSchema("parsed", {"title": str, "text": str})
+    read = parsed.select(schema.get("title"), F.length(schema.get("text")))
+    assert_rows(read, [("kept", 21_000_000), *[("kept", None)] * 4, *[(None, None)] * 5])
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
