@@ -78,12 +78,17 @@ CALL_ANSWER = JsonSchema(
 )
 
 
-def logged_calls(spark: SparkSession, folder: str, columns: list[str], *analysis_types: str) -> DataFrame:
-    """``call_id`` and ``columns`` of each call of the given types, or of all. A call logged twice counts once."""
+def logged_rows(spark: SparkSession, folder: str, columns: list[str], *analysis_types: str) -> DataFrame:
+    """``call_id`` and ``columns`` of the log's rows of the given types, or of all. Rows with one id are copies."""
     calls = Dataset(spark, folder).table("model_calls")
     if analysis_types:
         calls = calls.where(F.col("analysis_type").isin(*analysis_types))
-    return calls.select("call_id", *columns).distinct()
+    return calls.select("call_id", *columns)
+
+
+def logged_calls(spark: SparkSession, folder: str, columns: list[str], *analysis_types: str) -> DataFrame:
+    """``logged_rows`` with each call once. A job whose result is much narrower does better to drop copies from that."""
+    return logged_rows(spark, folder, columns, *analysis_types).distinct()
 
 
 def with_answers(calls: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakebook.functions.text import name_key
-from stakebook.plans.assistant.answer_formats import WEB_ANSWER, WEBDATA, logged_calls, with_answers
+from stakebook.plans.assistant.answer_formats import WEB_ANSWER, WEBDATA, logged_calls, logged_rows, with_answers
 from stakebook.plans.managers.profiles import filer_covers
 from stakebook.sources.dataset import open_filings
 
@@ -22,17 +22,20 @@ def model_usage_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Calls, tokens and time per model, per provider and in total. Throughput uses only the fully measured calls."""
     measured = "FILTER (WHERE total_tokens IS NOT NULL AND processing_time > 0)"
     measures = {
-        "calls": F.count("*"),
+        "calls": F.count("call_id"),
         "counted_calls": F.count("total_tokens"),
         **{count: F.sum(count) for count in _TOKEN_COUNTS},
         "mean_seconds": F.avg("processing_time"),
         "tokens_per_second": F.expr(f"sum(total_tokens) {measured} / sum(processing_time) {measured}"),
     }
     level = F.when(F.grouping("provider") == 1, "total").when(F.grouping("model") == 1, "provider").otherwise("model")
+    # A row that is no call makes sure of the total, which a rollup of nothing would lack.
     return (
         logged_calls(spark, folder, ["provider", "model", *_TOKEN_COUNTS, "processing_time"])
+        .unionByName(spark.sql("SELECT bigint(NULL) AS call_id"), allowMissingColumns=True)
         .rollup("provider", "model")
         .agg(level.alias("level"), *(measure.alias(name) for name, measure in measures.items()))
+        .where("calls > 0 OR level = 'total'")
         .select("level", "provider", "model", *measures)
         .fillna("")
     )
@@ -54,9 +57,10 @@ def web_mentions_of_managers(spark: SparkSession, folder: str) -> DataFrame:
     """The organisations that the model found on web pages, each linked to the filer that has or had its name."""
     names = F.array_distinct(F.transform(WEB_ANSWER.get("entities.organizations"), name_key))
     mentions = (
-        with_answers(logged_calls(spark, folder, ["created_at", "content"], WEBDATA))
-        .select("created_at", F.explode(names).alias("name_key"))
+        with_answers(logged_rows(spark, folder, ["created_at", "content"], WEBDATA))
+        .select("call_id", "created_at", F.explode_outer(names).alias("name_key"))
         .where("name_key IS NOT NULL")
+        .distinct()
         .groupBy("name_key")
         .agg(
             F.count("*").alias("calls"), F.min("created_at").alias("first_seen"), F.max("created_at").alias("last_seen")

@@ -8,13 +8,7 @@ from pyspark.sql import functions as F
 from stakebook.functions.filings import ratio
 from stakebook.functions.text import squeeze, trim
 from stakebook.operators.joins import skew_join
-from stakebook.plans.assistant.answer_formats import (
-    CALL_ANSWER,
-    OBJECTION_TYPES,
-    RECORDING,
-    logged_calls,
-    with_answers,
-)
+from stakebook.plans.assistant.answer_formats import CALL_ANSWER, OBJECTION_TYPES, RECORDING, logged_rows, with_answers
 from stakebook.session import checkpoint
 
 _SCORE = "interest.score_0_to_10"
@@ -28,7 +22,8 @@ _QUOTE_LISTS = [
 
 
 def _answers(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    return with_answers(logged_calls(spark, folder, ["content", *columns], RECORDING))
+    """The logged rows, copies too. Those are dropped from each result, so no whole answer is ever shuffled."""
+    return with_answers(logged_rows(spark, folder, ["content", *columns], RECORDING))
 
 
 def analyze_call_recordings(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +46,7 @@ def analyze_call_recordings(spark: SparkSession, folder: str) -> DataFrame:
         filled("engagement.overall_engagement_level").alias("engagement_level"),
         filled("engagement.talk_ratio.agent_percentage").alias("agent_percentage"),
         filled("notes_for_crm").alias("notes_for_crm"),
-    )
+    ).distinct()
 
 
 def _checked_field(path: str) -> Column:
@@ -73,6 +68,7 @@ def call_label_violations(spark: SparkSession, folder: str) -> DataFrame:
         _answers(spark, folder)
         .select("call_id", F.inline(F.filter(fields, lambda field: ~field["allowed"].eqNullSafe(True))))
         .selectExpr("call_id", "field", problem, "label")
+        .distinct()
     )
 
 
@@ -91,6 +87,7 @@ def call_quote_grounding(spark: SparkSession, folder: str) -> DataFrame:
         .select("call_id", "input_text", "section", F.posexplode("quotes").alias("index", "quote"))
         .where(trim(quote) != "")
         .select("call_id", "section", F.expr("index + 1L AS position"), "quote", grounding.alias("grounding"))
+        .distinct()
     )
 
 

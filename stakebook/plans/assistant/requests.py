@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakebook.functions.prompts import analysis_prompt, chat_messages, plain_prompt, single_prompt
@@ -22,26 +25,45 @@ WEB_TEMPLATE = (
 _ROLES = ("system", "user", "assistant")
 
 
-def with_prompts(calls: DataFrame) -> DataFrame:
-    """Add ``has_content`` and the user's ``prompt`` to calls of any type; null if the template can't be filled."""
-    is_recording = F.col("analysis_type") == RECORDING
-    has_content = F.coalesce("include_content", F.lit(True)) & is_filled("input_text")
+class AnalysisType(NamedTuple):
+    """A kind of analysis: the ``placeholder`` for the content in its templates, and the ``label`` line above that."""
+
+    name: str
+    placeholder: str
+    label: str
+
+
+ANALYSIS_TYPES = (AnalysisType(WEBDATA, "{content}", "Content:"), AnalysisType(RECORDING, "{transcript}", "Transcript:"))
+
+
+def with_prompts(calls: DataFrame, types: Sequence[AnalysisType] = ANALYSIS_TYPES) -> DataFrame:
+    """Add ``has_content`` and the user's ``prompt``, which is null if the template can't be filled.
+
+    A call of none of the ``types`` has a plain template.
+    """
+
+    def of_type(part: str) -> Column:
+        return F.create_map(*(F.lit(value) for each in types for value in (each.name, getattr(each, part))))[name]
+
+    name, has_content = F.col("analysis_type"), F.coalesce("include_content", F.lit(True)) & is_filled("input_text")
     analysis = analysis_prompt(
         F.col("prompt_template"),
         F.col("output_format"),
         content=F.when(has_content, F.col("input_text")),
-        placeholder=F.when(is_recording, "{transcript}").otherwise("{content}"),
-        label=F.when(is_recording, "Transcript:").otherwise("Content:"),
+        placeholder=of_type("placeholder"),
+        label=of_type("label"),
     )
     plain = plain_prompt(F.col("prompt_template"), F.coalesce("input_text", F.lit("")))
-    prompt = F.when(F.col("analysis_type").isin(WEBDATA, RECORDING), analysis).otherwise(plain)
+    prompt = F.when(name.isin([each.name for each in types]), analysis).otherwise(plain)
     return calls.withColumns({"has_content": has_content, "prompt": prompt})
 
 
-def render_analysis_prompts(spark: SparkSession, folder: str) -> DataFrame:
-    """The filled web-page or call template of every analysis call, without its content section if there is none."""
-    calls = logged_calls(spark, folder, PROMPT_INPUTS, WEBDATA, RECORDING)
-    return with_prompts(calls).select("call_id", "analysis_type", "has_content", "prompt")
+def render_analysis_prompts(
+    spark: SparkSession, folder: str, types: Sequence[AnalysisType] = ANALYSIS_TYPES
+) -> DataFrame:
+    """The filled template of every call of the analysis ``types``, without its content section if there is none."""
+    calls = logged_calls(spark, folder, PROMPT_INPUTS, *(each.name for each in types))
+    return with_prompts(calls, types).select("call_id", "analysis_type", "has_content", "prompt")
 
 
 def render_document_prompts(spark: SparkSession, folder: str, template: str = WEB_TEMPLATE) -> DataFrame:
