@@ -61,7 +61,7 @@ def _crawl(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     dataset = Dataset(spark, options.folder)
-    pages = dataset.spread("index_pages")
+    pages = dataset.table("index_pages")
     Ingest(
         catalogued_pages(options.catalogue, pages) if options.catalogue else pages,
         archives_in(spark, options.download_folder) if options.download_folder else dataset.table("archives"),
@@ -98,7 +98,7 @@ def _parser() -> argparse.ArgumentParser:
     fetch.add_argument("catalogue", help="a JSON file with a list of pages")
     fetch.add_argument("folder", help="gets the table index_pages and the folder downloads")
     fetch.add_argument("--user-agent", required=True, help="who is asking; publishers expect a name and an address")
-    fetch.add_argument("--rate", type=float, default=HttpClient.requests_per_second, help="requests a second per host")
+    fetch.add_argument("--rate", type=float, default=HttpClient.requests_per_second, help="requests a second")
     fetch.set_defaults(job=_crawl)
 
     ingest = commands.add_parser("ingest", help="go from index pages and archives to a warehouse")

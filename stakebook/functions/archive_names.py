@@ -113,8 +113,15 @@ class MemberFilter:
     extensions: str | Iterable[str] = (".tsv", ".txt")
     excluded: str | Iterable[str] = ("readme", "metadata")
 
+    def _endings(self) -> tuple[str, ...]:
+        return tuple("." + entry.removeprefix(".") for entry in _entries(self.extensions)) or ("",)
+
     def keeps(self, member_path: Column | str) -> Column:
         path = F.lower(member_path)
-        endings = [path.endswith("." + entry.removeprefix(".")) for entry in _entries(self.extensions)]
         exclusions = [path.contains(entry) for entry in _entries(self.excluded)]
-        return reduce(or_, endings or [path.isNotNull()]) & ~reduce(or_, exclusions, F.lit(False))
+        return reduce(or_, map(path.endswith, self._endings())) & ~reduce(or_, exclusions, F.lit(False))
+
+    def accepts(self, member_path: str) -> bool:
+        """``keeps`` for the task that unpacks an archive."""
+        path = member_path.lower()
+        return path.endswith(self._endings()) and not any(entry in path for entry in _entries(self.excluded))

@@ -70,12 +70,6 @@ def typed_sql(field: Field) -> str:
     return _PARSERS[field.kind](field.raw_name)
 
 
-def typed_text_sql(raw: str, kind: str) -> str:
-    """The typed value as text, for a field whose ``kind`` is only known at run time."""
-    branches = (f"WHEN '{name}' THEN string({parser(raw)})" for name, parser in _PARSERS.items())
-    return f"CASE {kind} {' '.join(branches)} END"
-
-
 def unparseable_sql(field: Field) -> str:
     """True if a raw field is filled, but typing turns it into null."""
     return f"({typed_sql(field)} IS NULL AND ({is_filled_sql(field.raw_name)}) IS TRUE)"
@@ -110,3 +104,18 @@ def type_rows(raw: DataFrame, table: Table, *extras: str) -> DataFrame:
         *(column for column in raw.columns if column not in raw_names),
         *extras,
     )
+
+
+def unparsed_columns(table: Table) -> list[str]:
+    return [f"unparsed_{field.name}" for field in table.parsed_fields]
+
+
+def type_keeping_unparsed(raw: DataFrame, table: Table) -> DataFrame:
+    """``type_rows`` with the ``unparsed_columns``: the trimmed text of a field that typing lost, else null."""
+    pairs = list(zip(table.parsed_fields, unparsed_columns(table)))
+    typed = type_rows(raw, table, *(f"{field.raw_name} AS {column}" for field, column in pairs))
+    lost = (
+        f"if({field.name} IS NULL AND {is_filled_sql(column)}, {trimmed_sql(column)}, NULL) AS {column}"
+        for field, column in pairs
+    )
+    return typed.selectExpr(*typed.columns[: -len(pairs)], *lost)

@@ -11,6 +11,10 @@ INSERTED = "inserted"
 IGNORED = "ignored"
 REJECTED = "rejected"
 
+# A group is crowded from so many rows on. Beyond the largest thousand, none holds over a thousandth of all rows.
+CROWDED_ROWS = 1 << 18
+_MAX_CROWDED_GROUPS = 1000
+
 _LANE = "_lane"
 _TAKEN = "_taken"
 _FINAL_LANE = -1
@@ -37,35 +41,48 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
     return top_per_key(rows.where(_is_complete(key)), key, order, 1, "_rank").drop("_rank")
 
 
+def crowded_among(census: DataFrame, group: Sequence[str]) -> Column | None:
+    """A test for the rows of the groups that are too large for one task, given a ``count`` of rows; None if none is."""
+    name = F.xxhash64(*group)
+    sizes = census.groupBy(name.alias("name")).agg(F.sum("count").alias("size")).where(F.col("size") >= CROWDED_ROWS)
+    crowded = [row.name for row in sizes.orderBy(F.desc("size")).take(_MAX_CROWDED_GROUPS)]
+    return name.isin(crowded) if crowded else None
+
+
 def label_inserts(
     rows: DataFrame,
     key: Sequence[str],
     order: Sequence[str],
     taken_keys: DataFrame | None,
     cluster_by: Sequence[str],
+    crowded: Column | None = None,
 ) -> DataFrame:
     """Keep every row and add the ``outcome`` of inserting it into a table that already holds ``taken_keys``.
 
     A row is *rejected* if its key has a null, *inserted* if it is the first in ``order`` with a free key, and
-    otherwise *ignored*. Rows first compete within a lane, a part of their input partition. Only its winner moves on
-    to meet the others and the taken keys, so the copies of a hot key stay spread over the tasks.
+    otherwise *ignored*. That takes one shuffle. ``crowded`` rows take another before it, to compete within a lane, a
+    part of their input partition. Only its winner moves on, so the copies of a hot key stay spread over the tasks.
 
     The result is partitioned by ``cluster_by``, which are columns of the key.
     """
+    lanes = [] if crowded is None else [_LANE]
 
     def leads(by: Sequence[str]) -> str:
-        return f"row_number() OVER (PARTITION BY {', '.join(key)}, {_LANE} ORDER BY {', '.join(by)}) = 1"
-
-    lane = f"spark_partition_id() * {_LANES_PER_PARTITION} + pmod(hash({order[-1]}), {_LANES_PER_PARTITION})"
-    entrants = rows.selectExpr("*", f"{lane} AS {_LANE}", f"false AS {_TAKEN}").withColumn(
-        _LANE, F.expr(f"if({_is_complete(key)} AND {leads(order)}, {_FINAL_LANE}, {_LANE})")
-    )
+        return f"row_number() OVER (PARTITION BY {', '.join([*key, *lanes])} ORDER BY {', '.join(by)}) = 1"
+
+    entrants = rows.selectExpr("*", f"{_FINAL_LANE} AS {_LANE}", f"false AS {_TAKEN}")
+    if crowded is not None:
+        lane = F.spark_partition_id() * _LANES_PER_PARTITION + F.pmod(F.hash(order[-1]), F.lit(_LANES_PER_PARTITION))
+        advanced = F.expr(f"if({_is_complete(key)} AND {leads(order)}, {_FINAL_LANE}, {_LANE})")
+        contested = entrants.where(crowded).withColumn(_LANE, lane).withColumn(_LANE, advanced)
+        entrants = entrants.where(~crowded).union(contested)
     if taken_keys is not None:
         holders = taken_keys.selectExpr(*key, f"{_FINAL_LANE} AS {_LANE}", f"true AS {_TAKEN}")
         entrants = entrants.unionByName(holders, allowMissingColumns=True)
     outcome = (
-        f"CASE WHEN {_LANE} = {_FINAL_LANE} AND {leads([f'{_TAKEN} DESC', *order])} THEN '{INSERTED}'"
-        f" WHEN {_is_complete(key)} THEN '{IGNORED}' ELSE '{REJECTED}' END AS outcome"
+        f"CASE WHEN NOT ({_is_complete(key)}) THEN '{REJECTED}'"
+        f" WHEN {_LANE} = {_FINAL_LANE} AND {leads([f'{_TAKEN} DESC', *order])} THEN '{INSERTED}'"
+        f" ELSE '{IGNORED}' END AS outcome"
     )
-    labelled = entrants.repartition(*cluster_by, _LANE).selectExpr("*", outcome)
+    labelled = entrants.repartition(*cluster_by, *lanes).selectExpr("*", outcome)
     return labelled.where(f"NOT {_TAKEN}").drop(_LANE, _TAKEN)

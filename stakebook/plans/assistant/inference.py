@@ -5,7 +5,9 @@ Spark builds the request bodies and parses the responses. Python only posts them
 
 from __future__ import annotations
 
+import math
 import os
+import uuid
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
@@ -13,26 +15,37 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakebook.functions.prompts import chat_messages, single_prompt
+from stakebook.functions.strict_json import JsonSchema, with_json_object
 from stakebook.operators.flat_map import flat_map
 from stakebook.plans.assistant.answer_formats import logged_calls
 from stakebook.plans.assistant.requests import PROMPT_INPUTS, with_prompts
-from stakebook.session import scratch_folder
-from stakebook.sources.http import HttpClient
+from stakebook.session import scratch_folder, scratch_table, task_count
+from stakebook.sources.dataset import Dataset
+from stakebook.sources.http import HttpClient, Reply
 from stakebook.sources.stored_table import StoredTable
 
 RESPONSES = (
     "call_id bigint, provider string, model string, status string, content string, prompt_tokens int,"
     " completion_tokens int, total_tokens int, processing_time double, metadata map<string, string>, tries int,"
-    " error string"
+    " error string, run string"
 )
 
 # What is read of a response, in the chat-completions format or in Ollama's.
-_RESPONSE_BODY = (
-    "id string, choices array<struct<message struct<content string>, finish_reason string>>,"
-    " usage struct<prompt_tokens int, completion_tokens int, total_tokens int>,"
-    " response string, done_reason string, prompt_eval_count int, eval_count int"
+_RESPONSE = JsonSchema(
+    "reply",
+    {
+        "id": str,
+        "choices": [{"message": {"content": str}, "finish_reason": str}],
+        "usage": {"prompt_tokens": float, "completion_tokens": float, "total_tokens": float},
+        "response": str,
+        "done_reason": str,
+        "prompt_eval_count": float,
+        "eval_count": float,
+    },
 )
 
+_NO_PROMPT = "the prompt could not be rendered"
+
 
 @dataclass(frozen=True)
 class Provider:
@@ -73,11 +86,8 @@ def openai(model: str, base_url: str = "https://api.openai.com/v1", **parameters
 
 def azure_openai(deployment: str, endpoint: str, api_version: str, **parameters: str | float | bool) -> Provider:
     url = f"{endpoint.rstrip('/')}/openai/deployments/{deployment}/chat/completions?api-version={api_version}"
-    return Provider(
-        "azure_openai", deployment, url, key_variable="AZURE_OPENAI_API_KEY", key_header=(
-            "api-key", ""
-        ), parameters=parameters
-    )
+    key = {"key_variable": "AZURE_OPENAI_API_KEY", "key_header": ("api-key", "")}
+    return Provider("azure_openai", deployment, url, parameters=parameters, **key)
 
 
 def ollama(model: str, base_url: str, **parameters: str | float | bool) -> Provider:
@@ -85,55 +95,104 @@ def ollama(model: str, base_url: str, **parameters: str | float | bool) -> Provi
 
 
 def _send(requests: DataFrame, provider: Provider, client: HttpClient) -> DataFrame:
-    def post(body: str | None) -> Iterator[tuple]:
-        if body is None:
-            yield None, "the prompt could not be rendered", 0, None
+    prompt = F.col("prompt")
+    payload = F.when(prompt.isNotNull(), provider.request_body(F.col("system_prompt"), prompt))
+    routed, request = client.route(requests.select("call_id", payload.alias("payload")), key="call_id")
+
+    def post(payload: str | None, lane: int) -> Iterator[Reply]:
+        if payload is None:
+            yield Reply(None, _NO_PROMPT, 0, None, None)
         else:
-            yield client.request(
-                provider.url, provider.url, lambda response: response.read(), provider.headers(), body.encode()
-            )
+            yield request(lane, provider.url, lambda response: response.read(), provider.headers(), payload.encode())
 
-    prompt = F.col("prompt")
-    body = F.when(prompt.isNotNull(), provider.request_body(F.col("system_prompt"), prompt))
-    bodies = requests.select("call_id", body.alias("body")).repartition(client.connections, "call_id")
-    return flat_map(bodies, post, ["body"], "reply binary, error string, tries int, processing_time double", ["body"])
+    reply = "body binary, error string, tries int, seconds double, http_status int"
+    sent = flat_map(routed, post, ["payload", "route"], reply, drop=["payload", "route"])
+    return sent.withColumns({"provider": F.lit(provider.name), "model": F.lit(provider.model)})
+
+
+def _common_records(replies: DataFrame) -> DataFrame:
+    """Rows of ``RESPONSES`` from each reply's ``body``, in either wire format. A count of the wrong type is null."""
+
+    def count(*paths: str) -> Column:
+        return F.coalesce(*map(_RESPONSE.get, paths)).try_cast("int")
+
+    choice = F.get(_RESPONSE.get("choices"), 0)
+    finish_reason = F.coalesce(choice["finish_reason"], _RESPONSE.get("done_reason"))
+    read = {
+        "content": F.coalesce(choice["message"]["content"], _RESPONSE.get("response")),
+        "prompt_tokens": count("usage.prompt_tokens", "prompt_eval_count"),
+        "completion_tokens": count("usage.completion_tokens", "eval_count"),
+        "metadata": F.create_map(F.lit("id"), _RESPONSE.get("id"), F.lit("finish_reason"), finish_reason),
+        "processing_time": F.col("seconds"),
+    }
+    derived = {
+        "total_tokens": F.coalesce(count("usage.total_tokens"), F.try_add("prompt_tokens", "completion_tokens")),
+        "status": F.expr("if(content IS NULL, 'failed', 'ok')"),
+        "error": F.expr("if(content IS NULL, coalesce(error, 'the response holds no answer'), NULL)"),
+    }
+    texts = replies.withColumn("body", F.when(F.isnull("error"), F.col("body").cast("string")))
+    return with_json_object(texts, "body", "reply").withColumns(read).withColumns(derived)
+
+
+def _unanswered(requests: DataFrame, responses: StoredTable) -> DataFrame:
+    return requests.join(responses.read().where("status = 'ok'"), ["call_id", "provider", "model"], "left_anti")
 
 
 def run_inference(
-    requests: DataFrame, provider: Provider, responses: StoredTable, client: HttpClient | None = None
+    requests: DataFrame,
+    provider: Provider,
+    responses: StoredTable,
+    client: HttpClient | None = None,
+    calls_per_commit: int = 10_000,
 ) -> DataFrame:
     """Answer each request (``call_id``, ``system_prompt``, ``prompt``), add the records to ``responses``, return them.
 
-    Calls that this model has already answered there aren't paid for again, so a second run only retries the failures.
+    Answers are stored about ``calls_per_commit`` at a time, and calls that this model has answered there aren't sent
+    again. So a lost task or a failed job wastes one such chunk at most, and a second run only retries the failures.
+    By default every core keeps one request open, and starts ten a second at most.
     """
-    client = client or HttpClient(timeout_seconds=300)
-    same_model = (F.col("provider") == provider.name) & (F.col("model") == provider.model)
-    answered = responses.read().where(same_model & (F.col("status") == "ok"))
-    records = (
-        _send(requests.join(answered, "call_id", "left_anti"), provider, client)
-        .withColumn("reply", F.from_json(F.col("reply").cast("string"), _RESPONSE_BODY))
-        .withColumn("content", F.expr("coalesce(get(reply.choices, 0).message.content, reply.response)"))
-        .selectExpr(
-            "call_id",
-            "if(content IS NULL, 'failed', 'ok') AS status",
-            "content",
-            "coalesce(reply.usage.prompt_tokens, reply.prompt_eval_count) AS prompt_tokens",
-            "coalesce(reply.usage.completion_tokens, reply.eval_count) AS completion_tokens",
-            "coalesce(reply.usage.total_tokens, reply.prompt_eval_count + reply.eval_count) AS total_tokens",
-            "processing_time",
-            "coalesce(get(reply.choices, 0).finish_reason, reply.done_reason) AS finish_reason",
-            "map('id', reply.id, 'finish_reason', finish_reason) AS metadata",
-            "tries",
-            "if(content IS NULL, coalesce(error, 'the response holds no answer'), NULL) AS error",
-        )
+    lanes = task_count(requests.sparkSession)
+    client = client or HttpClient(requests_per_second=10 * lanes, connections=lanes, timeout_seconds=300)
+    named = requests.withColumns({"provider": F.lit(provider.name), "model": F.lit(provider.model)})
+    pending = _unanswered(named, responses).select("call_id", "system_prompt", "prompt")
+    chunks = max(math.ceil(pending.count() / calls_per_commit), 1)
+    pending = scratch_table(pending.withColumn("chunk", F.pmod(F.xxhash64("call_id"), F.lit(chunks))), "chunk")
+    run = uuid.uuid4().hex
+    for chunk in range(chunks):
+        replies = _send(pending.where(F.col("chunk") == chunk), provider, client)
+        responses.append(_common_records(replies).withColumn("run", F.lit(run)))
+    return responses.read().where(F.col("run") == run).drop("run")
+
+
+def replay_inference(requests: DataFrame, recorded: DataFrame, responses: StoredTable) -> DataFrame:
+    """``run_inference`` with the ``provider_responses`` that were recorded for each request's ``provider`` and ``model``."""
+    error = (
+        F.when(F.isnull("prompt"), _NO_PROMPT)
+        .when(F.isnull("http_status"), "no reply")
+        .when(F.col("http_status") >= 400, F.concat(F.lit("HTTP status "), "http_status"))
     )
-    return responses.append(records.withColumns({"provider": F.lit(provider.name), "model": F.lit(provider.model)}))
+    was_sent = F.col("prompt").isNotNull()
+    replies = (
+        _unanswered(requests, responses)
+        .join(recorded.dropDuplicates(["call_id"]), "call_id", "left")
+        .withColumns({"error": error, "tries": was_sent.cast("int"), "seconds": F.when(was_sent, F.col("seconds"))})
+    )
+    return responses.append(_common_records(replies).withColumn("run", F.lit(uuid.uuid4().hex))).drop("run")
 
 
 def batch_model_inference(
-    spark: SparkSession, folder: str, provider: Provider, output: str | None = None, client: HttpClient | None = None
+    spark: SparkSession,
+    folder: str,
+    provider: Provider | None = None,
+    output: str | None = None,
+    client: HttpClient | None = None,
 ) -> DataFrame:
-    """Render the prompt of every logged call, put it to ``provider``, and store the answers in the table ``output``."""
-    requests = with_prompts(logged_calls(spark, folder, [*PROMPT_INPUTS, "system_prompt"]))
+    """Render the prompt of every logged call, put it to ``provider``, and store the answers in the table ``output``.
+
+    Without a provider, each call gets the reply that the folder's ``provider_responses`` has recorded for it.
+    """
+    requests = with_prompts(logged_calls(spark, folder, [*PROMPT_INPUTS, "system_prompt", "provider", "model"]))
     responses = StoredTable(spark, output or scratch_folder(spark, "responses"), RESPONSES)
+    if provider is None:
+        return replay_inference(requests, Dataset(spark, folder).table("provider_responses"), responses)
     return run_inference(requests, provider, responses, client)

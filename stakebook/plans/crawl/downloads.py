@@ -5,6 +5,7 @@ from __future__ import annotations
 import shutil
 from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
+from email.message import Message
 from functools import reduce
 from typing import BinaryIO
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from stakebook.functions.archive_names import UNKNOWN
 from stakebook.functions.text import contains_ignoring_case, last_piece
 from stakebook.operators.flat_map import flat_map
+from stakebook.operators.joins import skew_join
 from stakebook.plans.crawl.discovery import (
     FLAT_MANIFEST,
     LINK_MANIFEST,
@@ -22,11 +24,11 @@ from stakebook.plans.crawl.discovery import (
     find_file_links,
     read_catalogue,
 )
-from stakebook.session import checkpoint, in_parallel, scratch_folder, task_count
+from stakebook.session import in_parallel, scratch_folder, scratch_table
 from stakebook.sources import files
 from stakebook.sources.archives import archives_in
 from stakebook.sources.dataset import Dataset
-from stakebook.sources.http import HttpClient
+from stakebook.sources.http import HttpClient, RecordedWeb, Web
 from stakebook.sources.manifests import Manifest, read_documents
 
 FAILED_PAGES = Manifest("failed_pages", "name string, url string, error string")
@@ -80,36 +82,61 @@ def plan_downloads(
     return decide_downloads(read_listings(spark, list(jobs)), Dataset(spark, folder).table("archives"), archive_filter)
 
 
-def _in_lanes(requests: DataFrame, client: HttpClient) -> DataFrame:
-    """Give each ``url`` one of its host's lanes, and each lane one task. Politeness is why a host gets no more."""
-    host = F.lower(F.regexp_extract("url", "//([^/?#]*)", 1))
-    lane = F.concat_ws(" ", host, F.pmod(F.hash("url"), F.lit(client.connections)))
-    return requests.withColumn("lane", lane).repartition(task_count(requests.sparkSession), "lane")
+def _page_text(response: BinaryIO) -> str:
+    """The body in the charset that the response names; in UTF-8 if it names none, or one that isn't known."""
+    header = Message()
+    header["Content-Type"] = getattr(response, "headers", {}).get("Content-Type") or ""
+    body = response.read()
+    try:
+        return body.decode(header.get_content_charset("utf-8").strip("'"), "replace").encode(errors="replace").decode()
+    except (LookupError, ValueError):
+        return body.decode(errors="replace")
 
 
-def fetch_pages(entries: DataFrame, client: HttpClient | None = None) -> DataFrame:
-    """Fetch the entries of ``read_catalogue``, once, as rows for the ``index_pages`` table. Scripts aren't run."""
-    client = client or HttpClient()
+def fetch_entries(entries: DataFrame, web: Web) -> DataFrame:
+    """Fetch catalogue entries as rows for ``index_pages``, with their ``attempts`` and last ``http_status``.
 
-    def fetch(url: str | None, lane: str) -> Iterator[tuple]:
-        reply = client.request(lane, url or "", lambda response: response.read().decode(errors="replace"))
-        yield datetime.now(UTC), reply.result, reply.error
+    Each address is fetched once, however many entries have it. A page that fails is recorded and stops no other.
+    Scripts aren't run.
+    """
+    entries = entries.drop("fetched_at", "html", "fetch_error").withColumn("address", F.coalesce("url", F.lit("")))
+    routed, request = web.route(entries.selectExpr("address AS url").distinct())
+
+    def fetch(url: str, route: object) -> Iterator[tuple]:
+        reply = request(route, url, _page_text)
+        yield url, datetime.now(UTC), reply.result, reply.error, reply.tries, reply.http_status
 
-    fetched = "fetched_at timestamp, html string, fetch_error string"
-    return checkpoint(flat_map(_in_lanes(entries, client), fetch, ["url", "lane"], fetched, drop=["lane"]))
+    added = "address string, fetched_at timestamp, html string, fetch_error string, attempts bigint, http_status int"
+    fetched = scratch_table(flat_map(routed, fetch, ["url", "route"], added, drop=["url", "route"]))
+    return skew_join(entries, fetched, "address").drop("address")
 
 
-def fetch_files(plan: DataFrame, download_folder: str, report: str, client: HttpClient | None = None) -> DataFrame:
+def fetch_pages(
+    spark: SparkSession, folder: str, output: str | None = None, catalogue: str | None = None, web: Web | None = None
+) -> DataFrame:
+    """Fetch every catalogued page into the table ``index_pages`` of the new data folder ``output``, and return it.
+
+    The catalogue is a JSON file, or else the folder's own ``index_pages``. Pass an ``HttpClient`` for the live web;
+    otherwise the folder's ``web_responses`` are replayed.
+    """
+    dataset = Dataset(spark, folder)
+    entries = read_catalogue(spark, catalogue) if catalogue else dataset.table("index_pages")
+    pages = fetch_entries(entries, web or RecordedWeb(dataset.table("web_responses")))
+    path = Dataset(spark, output or scratch_folder(spark, "fetched")).path("index_pages")
+    pages.write.parquet(path)
+    return spark.read.schema(pages.schema).parquet(path)
+
+
+def fetch_files(plan: DataFrame, download_folder: str, report: str, web: Web) -> DataFrame:
     """Carry out a download plan, and report each file as ``downloaded``, ``skipped`` or ``failed``.
 
     A file appears only when it is whole, and one that is already in the folder isn't requested again. So a lost task
     or a second run fetches just what is still missing.
     """
-    spark = plan.sparkSession
-    client = client or HttpClient()
-    download_folder = files.qualified(spark, download_folder)
+    download_folder = files.qualified(plan.sparkSession, download_folder)
+    routed, request = web.route(plan)
 
-    def download(action: str, filename: str, url: str, lane: str) -> Iterator[tuple]:
+    def download(action: str, filename: str, url: str, route: object) -> Iterator[tuple]:
         path = f"{download_folder}/{files.safe_name(filename)}"
 
         def save(response: BinaryIO) -> int:
@@ -122,29 +149,25 @@ def fetch_files(plan: DataFrame, download_folder: str, report: str, client: Http
         if action == "skip" or files.exists(path):
             yield "skipped", 0, None, None
         else:
-            reply = client.request(lane, url, save)
+            reply = request(route, url, save)
             yield "failed" if reply.error else "downloaded", reply.tries, reply.result, reply.error
 
-    outcomes = flat_map(
-        _in_lanes(plan, client),
-        download,
-        ["action", "filename", "url", "lane"],
-        "status string, tries int, size_bytes bigint, error string",
-    )
+    outcome = "status string, tries int, size_bytes bigint, error string"
+    outcomes = flat_map(routed, download, ["action", "filename", "url", "route"], outcome, drop=["route"])
     totals = {
         f"files_{status}": F.count_if(F.col("status") == status) for status in ("downloaded", "skipped", "failed")
     }
     return DOWNLOAD_REPORT.write(outcomes, report, **totals)
 
 
-def download_archives(
-    spark: SparkSession, folder: str, output: str | None = None, client: HttpClient | None = None
-) -> DataFrame:
-    """Fetch every discovered file that the ``archives`` table lacks into ``output/files``."""
-    output = output or scratch_folder(spark, "downloads")
-    listings = listings_of(discover_file_links(spark, folder, f"{output}/links"))
-    plan = decide_downloads(listings, Dataset(spark, folder).table("archives"))
-    return fetch_files(plan, f"{output}/files", f"{output}/report", client)
+def download_archives(spark: SparkSession, folder: str, output: str | None = None, web: Web | None = None) -> DataFrame:
+    """Fetch every discovered file that the ``archives`` table lacks into ``output/files``.
+
+    Pass an ``HttpClient`` for the live web; otherwise the folder's ``web_responses`` are replayed.
+    """
+    dataset, output = Dataset(spark, folder), output or scratch_folder(spark, "downloads")
+    plan = decide_downloads(listings_of(discover_file_links(spark, folder, f"{output}/links")), dataset.table("archives"))
+    return fetch_files(plan, f"{output}/files", f"{output}/report", web or RecordedWeb(dataset.table("web_responses")))
 
 
 def crawl(spark: SparkSession, catalogue: str, folder: str, client: HttpClient | None = None) -> DataFrame:
@@ -152,8 +175,8 @@ def crawl(spark: SparkSession, catalogue: str, folder: str, client: HttpClient |
 
     Pages are numbered on from the table's last ``page_id``. Returns the download report.
     """
-    dataset = Dataset(spark, folder)
-    pages = fetch_pages(read_catalogue(spark, catalogue), client)
+    dataset, client = Dataset(spark, folder), client or HttpClient()
+    pages = fetch_entries(read_catalogue(spark, catalogue), client)
     if files.exists(files.qualified(spark, dataset.path("index_pages"))):
         (last_id,) = dataset.table("index_pages").select(F.zeroifnull(F.max("page_id"))).first()
         pages = pages.withColumn("page_id", F.col("page_id") + last_id)

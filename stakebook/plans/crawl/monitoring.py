@@ -45,7 +45,7 @@ def click_strategy_matches(spark: SparkSession, folder: str) -> DataFrame:
     )
     return (
         Dataset(spark, folder)
-        .spread("index_pages")
+        .table("index_pages")
         .where("html IS NOT NULL AND size(click_strategies) > 0")
         .select("page_id", "click_strategies", html.body_elements("html").alias("elements"))
         .withColumns(
@@ -105,7 +105,7 @@ def link_changes_between_crawls(spark: SparkSession, folder: str) -> DataFrame:
     fetch = F.struct("page_id", "fetched_at", "file_urls")
     comparisons = (
         number_rows(fetches, ["url"], ["fetched_at", "page_id"])
-        .join(find_file_links(dataset.spread("index_pages")).select("page_id", "file_urls"), "page_id")
+        .join(find_file_links(dataset.table("index_pages")).select("page_id", "file_urls"), "page_id")
         .withColumn("lag", F.explode(F.lit([0, 1])))
         .groupBy("url", F.col("position") + F.col("lag"))
         .agg(

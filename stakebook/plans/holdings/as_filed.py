@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stakebook.functions.filings import dollar_value, exact, exact_sum, ratio
 from stakebook.operators.joins import lookup_join, skew_join
 from stakebook.operators.ranking import number_rows, rank_descending
+from stakebook.plans.holdings.lookups import holdings_of_managers
 from stakebook.schemas import COVERPAGE, INFOTABLE, SUBMISSION, SUMMARYPAGE, Table
 from stakebook.session import scratch_table
 from stakebook.sources.dataset import Filings, open_filings
@@ -35,36 +36,28 @@ def holdings_by_security(
     without leading zeros. ``ignore_case`` merges spellings that differ only in case.
     """
     filings = open_filings(spark, folder)
-    reports = filings.loaded(SUBMISSION).where(F.col("cik").isNotNull() & (F.col("periodofreport") >= F.lit(since)))
-    reports = reports.select("accession_number", "cik", "filing_date")
+    is_wanted = F.col("cik").isNotNull() & (F.col("periodofreport") >= F.lit(since))
     if cik is None:
-        holdings = filings.loaded(INFOTABLE)
+        reports = filings.loaded(SUBMISSION).where(is_wanted).select("accession_number", "cik", "filing_date")
+        holdings = skew_join(filings.loaded(INFOTABLE), reports, "accession_number")
     else:
-        reports = scratch_table(reports.where(F.col("cik") == str(cik).strip().zfill(10)))
-        holdings = filings.loaded(INFOTABLE, among=reports.select("accession_number"))
+        holdings = holdings_of_managers(filings, [cik]).where(is_wanted)
     if ignore_case:
         holdings = holdings.withColumns({column: F.upper(column) for column in ("nameofissuer", "cusip")})
-    return (
-        skew_join(holdings, reports, "accession_number")
-        .groupBy("cik", "nameofissuer", "cusip")
-        .agg(
-            exact_sum("sshprnamt").alias("shares"),
-            exact_sum("value").alias("value"),
-            exact_sum(dollar_value()).alias("value_usd"),
-        )
+    return holdings.groupBy("cik", "nameofissuer", "cusip").agg(
+        exact_sum("sshprnamt").alias("shares"),
+        exact_sum("value").alias("value"),
+        exact_sum(dollar_value()).alias("value_usd"),
     )
 
 
 def security_total_value(spark: SparkSession, folder: str, cusip: str | None = None) -> DataFrame:
     """The value filed for each security under each issuer name, numbered from the largest. Case is ignored."""
-    holdings = (
-        open_filings(spark, folder)
-        .loaded(INFOTABLE)
-        .dropna(subset=["cusip", "value"])
-        .select(F.upper("cusip").alias("cusip"), F.upper("nameofissuer").alias("nameofissuer"), "value")
+    filings = open_filings(spark, folder)
+    holdings = filings.loaded(INFOTABLE) if cusip is None else filings.holdings_in([cusip.strip().upper()])
+    holdings = holdings.dropna(subset=["cusip", "value"]).select(
+        F.upper("cusip").alias("cusip"), F.upper("nameofissuer").alias("nameofissuer"), "value"
     )
-    if cusip is not None:
-        holdings = holdings.where(F.col("cusip") == cusip.strip().upper())
     totals = holdings.groupBy("cusip", "nameofissuer").agg(
         exact_sum("value").alias("total_value"), F.count("*").alias("holdings")
     )

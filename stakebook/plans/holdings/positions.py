@@ -18,22 +18,23 @@ POSITION = [*REPORT, *INSTRUMENT]
 IS_STOCK = "sshprnamttype = 'SH' AND putcall = ''"
 
 
-def holdings_of(filings: Filings, chosen: DataFrame) -> DataFrame:
+def holdings_of(filings: Filings, chosen: DataFrame, few: bool = False) -> DataFrame:
     """The holdings with a cusip of the ``chosen`` filings, with the columns of ``chosen`` and ``value_usd``.
 
-    The instrument's codes are upper-cased, and missing ones are empty text.
+    The instrument's codes are upper-cased, and missing ones are empty text. If the filings are ``few``, the others'
+    holdings are dropped first.
     """
-    holdings = filings.loaded(INFOTABLE).where("cusip IS NOT NULL")
+    holdings = filings.loaded(INFOTABLE, chosen.select("accession_number") if few else None).where("cusip IS NOT NULL")
     codes = [f"upper(coalesce({code}, '')) AS {code}" for code in INSTRUMENT]
     holdings = holdings.selectExpr("accession_number", *codes, "sshprnamt", "value")
     return lookup_join(holdings, chosen, "accession_number").withColumn("value_usd", dollar_value())
 
 
-def sum_positions(filings: Filings, described: DataFrame) -> DataFrame:
+def sum_positions(filings: Filings, described: DataFrame, few: bool = False) -> DataFrame:
     """The positions of the reports that the ``described`` filings make up, with the flags of ``with_roles``."""
     effective = with_roles(described).where(F.col("role") != SUPERSEDED)
     return (
-        holdings_of(filings, effective)
+        holdings_of(filings, effective, few)
         .groupBy(*POSITION)
         .agg(
             total("sshprnamt").alias("shares"),

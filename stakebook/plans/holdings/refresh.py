@@ -12,8 +12,9 @@ from stakebook.plans.holdings.amendments import REPORT, holdings_filings
 from stakebook.plans.holdings.positions import POSITION, positions, sum_positions
 from stakebook.schemas import COVERPAGE, INFOTABLE, SUBMISSION
 from stakebook.session import scratch_folder, scratch_table
-from stakebook.sources.dataset import Dataset
+from stakebook.sources.dataset import Dataset, Filings
 from stakebook.sources.stored_table import StoredTable
+from stakebook.sources.warehouse import Warehouse
 
 POSITIONS = (
     "cik string, period date, cusip string, sshprnamttype string, putcall string,"
@@ -21,23 +22,23 @@ POSITIONS = (
 )
 
 
-def _touched_reports(dataset: Dataset, applied: DataFrame) -> DataFrame:
+def _touched_reports(filings: Filings, applied: DataFrame) -> DataFrame:
     """The reports that any submission of a filing with new rows points to, as a new one can move the filing."""
     tables = (SUBMISSION, COVERPAGE, INFOTABLE)
-    rows = across_tables(tables, lambda table: dataset.typed(table).select("accession_number", "zip_name"))
+    rows = across_tables(tables, lambda table: filings.typed(table).select("accession_number", "zip_name"))
     touched = skew_join(rows, applied, "zip_name", "left_anti").select("accession_number").distinct()
-    submissions = keep_matching(dataset.typed(SUBMISSION), touched)
+    submissions = keep_matching(filings.typed(SUBMISSION), touched)
     return submissions.select("cik", quarter_end("periodofreport").alias("period")).distinct()
 
 
-def refresh_positions(stored: StoredTable, dataset: Dataset, applied: DataFrame) -> DataFrame:
-    """Bring positions that were built from the ``applied`` zip names up to the whole dataset; return the changes.
+def refresh_positions(stored: StoredTable, filings: Filings, applied: DataFrame) -> DataFrame:
+    """Bring positions that were built from the ``applied`` zip names up to all the filings; return the changes.
 
     Only the reports that new rows touch are recomputed, from only their filings' holdings.
     """
-    reports = scratch_table(_touched_reports(dataset, applied))
-    described = scratch_table(keep_matching(holdings_filings(dataset), reports))
-    new = sum_positions(dataset.restricted_to(described.select("accession_number")), described)
+    reports = scratch_table(_touched_reports(filings, applied))
+    described = scratch_table(keep_matching(holdings_filings(filings), reports))
+    new = sum_positions(filings, described, few=True)
     old = keep_matching(stored.read(), reports)
     amounts = F.struct("shares", "value_usd", "holdings")
     changes = scratch_table(
@@ -54,15 +55,29 @@ def refresh_positions(stored: StoredTable, dataset: Dataset, applied: DataFrame)
     )
 
 
+def refresh_warehouse_positions(warehouse: Warehouse, table_path: str | None = None) -> DataFrame:
+    """Bring the table ``positions`` up to what was marked in the ledger since the last refresh; return the changes.
+
+    Corrections and deletions leave no mark. After those, refresh into a new table.
+    """
+    stored = StoredTable(warehouse.spark, table_path or f"{warehouse.path}/positions", POSITIONS)
+    applied = StoredTable(warehouse.spark, f"{stored.path}/applied_marks", "zip_name string, imported_at timestamp")
+    marks = warehouse.ledger.read().select(applied.schema.names)
+    changes = refresh_positions(stored, warehouse, marks.intersect(applied.read()).select("zip_name"))
+    applied.replace(marks)
+    return changes
+
+
 def refresh_positions_incrementally(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
     """Merge the archives without an import mark into the stored positions, and list the positions that changed.
 
-    A table that doesn't exist yet is first built from the marked archives.
+    A table that doesn't exist yet is first built from the marked archives. A warehouse goes by its own ledger instead.
     """
+    if Warehouse.is_at(spark, folder):
+        return refresh_warehouse_positions(Warehouse(spark, folder), table_path)
     dataset = Dataset(spark, folder)
     marked = dataset.marked_names()
     stored = StoredTable(spark, table_path or scratch_folder(spark, "positions"), POSITIONS)
     if not stored.exists():
-        # Keeping a report's positions in one file lets a refresh rewrite few files.
-        stored.replace(positions(dataset.restricted_to(marked)).hint("rebalance", *REPORT))
+        stored.replace(positions(dataset.restricted_to(marked)))
     return refresh_positions(stored, dataset, marked)

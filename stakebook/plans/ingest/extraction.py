@@ -19,7 +19,7 @@ ARCHIVE_REPORT = Manifest("archives", "archive_filename string, status string, e
 EXTRACTION_MANIFEST = Manifest(
     "extracted_files",
     "archive_filename string, original_filename string, extracted_name string, table_type string, size_bytes bigint,"
-    " sha256 string, zip_name string, extracted_path string",
+    " sha256 string, zip_name string, extracted_path string, error string",
 )
 
 
@@ -38,11 +38,10 @@ def extract(archives: DataFrame, output: str, options: ExtractOptions = ExtractO
     ``output/archives`` reports on every archive. An unreadable one leaves no member behind and stops no other.
     """
     spark = archives.sparkSession
-    unpacked = unpack(archives.where(contains_ignoring_case("filename", F.lit(options.archive_filter))))
-    is_member = F.col("original_filename").isNotNull()
-    kept = scratch_table(unpacked.where(~is_member | options.members.keeps("original_filename")).drop("header"))
+    chosen = archives.where(contains_ignoring_case("filename", F.lit(options.archive_filter)))
+    unpacked = unpack(chosen, options.members.accepts)
     ARCHIVE_REPORT.write(
-        kept.where(~is_member),
+        unpacked.where("original_filename IS NULL"),
         f"{output}/archives",
         archives_processed=F.count_if(F.col("status") == "ok"),
         archives_unreadable=F.count_if(F.col("status") != "ok"),
@@ -52,7 +51,7 @@ def extract(archives: DataFrame, output: str, options: ExtractOptions = ExtractO
     flat_name = extracted_name("zip_name", "original_filename")
     name = ["zip_name", last_piece("original_filename")] if options.folder_per_archive else [flat_name]
     identity = ["archive_filename", "original_filename", "zip_name"]
-    written = write_files(kept.where(is_member), f"{output}/files", name, identity, ["first_line"])
+    written = write_files(unpacked.where("data IS NOT NULL"), f"{output}/files", name, identity, ["first_line"])
     return EXTRACTION_MANIFEST.write(
         written.withColumns(
             {
@@ -63,7 +62,8 @@ def extract(archives: DataFrame, output: str, options: ExtractOptions = ExtractO
         ),
         f"{output}/manifest",
         **{total: F.lit(archive_totals[total]) for total in ("archives_processed", "archives_unreadable")},
-        total_extracted_files=F.count("*"),
+        total_extracted_files=F.count("sha256"),
+        files_failed=F.count("error"),
     )
 
 
@@ -89,6 +89,10 @@ def extract_archives(
     options: ExtractOptions = ExtractOptions(),
     download_folder: str | None = None,
 ) -> DataFrame:
-    """Unpack the ``archives`` table, or the files in ``download_folder``; one row per member that was written."""
+    """Unpack the ``archives`` table, or the files in ``download_folder``; one row per kept member.
+
+    A member that could not be written has no size and no digest; the manifest says why.
+    """
     archives = archives_in(spark, download_folder) if download_folder else Dataset(spark, folder).table("archives")
-    return extract(archives, output or scratch_folder(spark, "extracted"), options).drop("zip_name", "extracted_path")
+    entries = extract(archives, output or scratch_folder(spark, "extracted"), options)
+    return entries.drop("zip_name", "extracted_path", "error")

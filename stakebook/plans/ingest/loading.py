@@ -1,11 +1,12 @@
 """Loading raw tables and packed archives into the warehouse.
 
 Every load skips what the ledger has marked, stores the rest, and marks it only then. A load that dies in between is
-simply run again: stored rows win, so nothing is doubled.
+simply run again: the warehouse knows the rows that it already has, so nothing is doubled.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +15,11 @@ from pyspark.sql import functions as F
 from stakebook.functions.archive_names import zip_name_of
 from stakebook.operators.dedupe import IGNORED, INSERTED, REJECTED
 from stakebook.operators.joins import skew_join
+from stakebook.plans.ingest.load_reports import LOADED, publish_load_report
 from stakebook.plans.ingest.normalizing import archive_rows
 from stakebook.schemas import INFOTABLE, TABLES, Table
-from stakebook.session import scratch_table
 from stakebook.sources.archives import is_data_file, unpack, unreadable
 from stakebook.sources.dataset import Dataset
-from stakebook.sources.delimited import with_layout
 from stakebook.sources.manifests import Manifest
 from stakebook.sources.warehouse import Warehouse, count_per_table
 
@@ -38,10 +38,10 @@ def load_raw_tables(
     """Load a dataset's filing tables, and return each row's outcome. ``force`` turns the ledger check off."""
 
     def pending(table: Table) -> DataFrame:
-        rows = dataset.typed(table).withColumn("table_name", F.lit(table.name))
+        rows = dataset.delivered(table).withColumn("table_name", F.lit(table.name))
         return (rows if force else warehouse.ledger.unmarked(rows)).drop("table_name")
 
-    outcomes = warehouse.insert({table: pending(table) for table in tables})
+    outcomes = warehouse.insert({table: pending(table) for table in tables}).outcomes
     warehouse.ledger.mark(outcomes)
     return outcomes
 
@@ -72,18 +72,23 @@ def load_archives(warehouse: Warehouse, archives: DataFrame, force: bool = False
 
     Marked archives aren't even unpacked, unless ``force`` is set. The others are unpacked once, to Parquet that the
     seven tables then read in parallel. Unreadable ones go to ``warehouse.unreadable_archives`` and stay unmarked.
+    The load report is published in ``reports/load``.
     """
+    started = time.monotonic()
     if not force:
         named = archives.withColumn("zip_name", zip_name_of("filename"))
         archives = named.join(warehouse.ledger.complete_archives(), "zip_name", "left_anti")
-    has_rows = is_data_file() & F.col("header").isNotNull()
-    unpacked = with_layout(unpack(archives).where(has_rows | (F.col("status") != "ok")))
-    unpacked = scratch_table(unpacked.drop("header", "header_names", "bound", "columns", "kinds"), "table_name")
+    unpacked = unpack(archives)
     blocks = unpacked if force else warehouse.ledger.unmarked(unpacked)
-    outcomes = warehouse.insert({table: archive_rows(blocks, table) for table in TABLES}, tag)
-    warehouse.unreadable_archives.append(unreadable(unpacked), tag)
-    warehouse.ledger.mark(unpacked.where("status = 'ok'").select("zip_name"))
-    return outcomes
+    load = warehouse.insert({table: archive_rows(blocks, table) for table in TABLES}, tag)
+    data_files = warehouse.data_files.append(blocks.where(is_data_file() & (F.col("first_line") == 1)), tag)
+    failures = warehouse.unreadable_archives.append(unreadable(unpacked), tag)
+    warehouse.ledger.mark(unpacked.where("status = 'ok' AND original_filename IS NULL").select("zip_name"))
+
+    files = data_files.withColumn("status", F.lit(LOADED)).unionByName(failures, allowMissingColumns=True)
+    report = f"{warehouse.path}/reports/load"
+    publish_load_report(load, files.withColumn("path", F.lit(None)), time.monotonic() - started, report)
+    return load.outcomes
 
 
 def loaded_warehouse(dataset: Dataset, path: str | None, tables: Sequence[Table] = TABLES) -> Warehouse:
@@ -98,7 +103,7 @@ def seeded_warehouse(dataset: Dataset, path: str | None, tables: Sequence[Table]
     """Like ``loaded_warehouse``, but a new one takes over the dataset's ``import_marks`` as its ledger."""
     warehouse = Warehouse(dataset.spark, path)
     if not warehouse.ledger.exists():
-        warehouse.insert({table: dataset.typed(table) for table in tables}, tag="seed")
+        warehouse.insert({table: dataset.delivered(table) for table in tables}, tag="seed")
         warehouse.ledger.mark(dataset.table("import_marks"))
     return warehouse
 

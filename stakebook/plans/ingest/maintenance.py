@@ -40,7 +40,8 @@ def upsert_latest(warehouse: Warehouse, table: Table, typed: DataFrame) -> DataF
 def upsert_corrected_holdings(spark: SparkSession, folder: str, warehouse_path: str | None = None) -> DataFrame:
     """Apply re-delivered holdings as updates, and list those whose values changed, with the columns that did."""
     dataset = Dataset(spark, folder)
-    changes = upsert_latest(loaded_warehouse(dataset, warehouse_path, [INFOTABLE]), INFOTABLE, dataset.typed(INFOTABLE))
+    warehouse = loaded_warehouse(dataset, warehouse_path, [INFOTABLE])
+    changes = upsert_latest(warehouse, INFOTABLE, dataset.delivered(INFOTABLE))
     differing = ", ".join(
         f"if(old.{column} <=> new.{column}, NULL, '{column}')" for column in sorted(INFOTABLE.columns)
     )

@@ -2,43 +2,50 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakebook.functions.archive_names import staged_name, zip_name_in, zip_name_of
-from stakebook.functions.values import NULL_MARK, is_filled_sql, type_rows, typed_text_sql
+from stakebook.functions.archive_names import MemberFilter, staged_name, zip_name_in, zip_name_of
+from stakebook.functions.tables import across_tables
+from stakebook.functions.values import staged_line_sql, type_keeping_unparsed, unparsed_columns
 from stakebook.plans.ingest.extraction import extract
 from stakebook.schemas import COVERPAGE, INFOTABLE, TABLE_NAMES, Table, select_tables
-from stakebook.session import checkpoint, scratch_folder
+from stakebook.session import scratch_folder, scratch_table
 from stakebook.sources.archives import is_data_file, unpack
 from stakebook.sources.dataset import Dataset
-from stakebook.sources.delimited import FIELDS, fields_by_header, split_lines, with_layout
+from stakebook.sources.delimited import fields_by_header, is_row, split_lines, with_layout
 from stakebook.sources.manifests import Manifest
-from stakebook.sources.text_files import byte_ranges, inspect_files, read_blocks, write_files
+from stakebook.sources.text_files import inspect_files, join_lines, read_lines, write_files
+from stakebook.sources.warehouse import PROVENANCE
 
 NORMALIZATION_MANIFEST = Manifest(
     "normalized_files",
     "archive_filename string, original_filename string, table_type string, status string, staged_name string,"
     " rows_written bigint, null_fields bigint, unparseable_fields bigint, staged_bytes bigint, zip_name string,"
-    " original_path string, normalized_path string, error string",
+    " original_path string, normalized_path string, unparsed_path string, error string",
 )
 
+# A staged file can't tell a blank from a value that didn't parse. So a second file has one such note per line that lost any.
+UNPARSED_NOTE = "line_no bigint, fields map<string, string>"
+
 _COUNTS = ["rows_written", "null_fields", "unparseable_fields"]
 
 
-def archive_rows(blocks: DataFrame, table: Table) -> DataFrame:
-    """The typed rows, with their provenance, of one table's data files among unpacked blocks ``with_layout``."""
-    provenance = ["zip_name", "archive_filename", "original_filename", "line_no"]
-    return type_rows(fields_by_header(blocks.where(F.col("table_name") == table.name), table, provenance), table)
+def archive_rows(unpacked: DataFrame, table: Table) -> DataFrame:
+    """The typed rows of one table's data files among unpacked archives, with their provenance and unparsed texts."""
+    blocks = with_layout(unpacked.where(is_data_file() & (F.col("table_name") == table.name)))
+    return type_keeping_unparsed(fields_by_header(split_lines(blocks).where(is_row()), table, PROVENANCE), table)
 
 
 def read_archive_holdings(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed holdings straight out of the packed archives, each with its file and line.
+    """Typed holdings straight out of the packed archives, each with its file and line."""
 
-    An archive is unpacked by one task, so its blocks are dealt out again before the dearer work of typing them.
-    """
-    blocks = unpack(Dataset(spark, folder).spread("archives")).where(is_data_file()).hint("rebalance")
-    holdings = archive_rows(with_layout(blocks), INFOTABLE)
+    def may_hold_holdings(path: str) -> bool:
+        return MemberFilter().accepts(path) and "info" in path.lower().replace(".tsv", "").replace(".txt", "")
+
+    holdings = archive_rows(unpack(Dataset(spark, folder).table("archives"), may_hold_holdings), INFOTABLE)
     return holdings.select("archive_filename", "original_filename", "line_no", *INFOTABLE.columns)
 
 
@@ -47,25 +54,36 @@ def normalize_coverpages(spark: SparkSession, folder: str) -> DataFrame:
     return Dataset(spark, folder).typed(COVERPAGE).select("zip_name", "line_no", *COVERPAGE.columns)
 
 
-def _staged_lines(blocks: DataFrame) -> DataFrame:
-    """Each line's staged text and counts. Lines that aren't rows add nothing, but make sure their file is written.
+def _staged_lines(lines: DataFrame, table: Table) -> DataFrame:
+    """For each row of one table's files: its staged line, its counts, and its ``note`` if a field didn't parse."""
+    rows = lines.where(f"table_name = '{table.name}' AND line_no > 1").withColumn("line_no", F.col("line_no") - 1)
+    place, unparsed = ["file_id", "staged_name", "line_no"], unparsed_columns(table)
+    lost = ", ".join(f"{column} AS {field.name}" for field, column in zip(table.parsed_fields, unparsed))
+    return type_keeping_unparsed(fields_by_header(rows, table, place), table).selectExpr(
+        *place,
+        rf"{staged_line_sql(table)} || '\n' AS data",
+        f"{' + '.join(f'bigint({column} IS NULL)' for column in table.columns)} AS null_fields",
+        f"{' + '.join(f'bigint({column} IS NOT NULL)' for column in unparsed)} AS unparseable_fields",
+        rf"if(unparseable_fields > 0, to_json(struct(line_no, struct({lost}) AS fields)) || '\n', '') AS note",
+    )
 
-    Fields stay an array from text to text, so one pass serves the files of all seven tables.
-    """
-    place = ["file_id", "staged_name", "range_start", "line_no"]
-    unparseable = f"filter(raws, (raw, at) -> values[at] IS NULL AND {is_filled_sql('raw')})"
-    return (
-        split_lines(with_layout(blocks))
-        .selectExpr("*", FIELDS)
-        .selectExpr("*", "if(line != '', transform(places, at -> get(fields, at)), NULL) AS raws")
-        .selectExpr("*", f"zip_with(raws, kinds, (raw, kind) -> {typed_text_sql('raw', 'kind')}) AS values")
-        .selectExpr(
-            *place,
-            rf"coalesce(array_join(values, '\t', r'{NULL_MARK}') || '\n', '') AS data",
-            "bigint(values IS NOT NULL) AS rows_written",
-            "coalesce(array_size(filter(values, value -> value IS NULL)), 0L) AS null_fields",
-            f"coalesce(array_size({unparseable}), 0L) AS unparseable_fields",
-        )
+
+def _write_staged(found: DataFrame, tables: Sequence[Table], folder: str) -> DataFrame:
+    """Write each file's staged lines, and its notes if it has any; the result has a row per ``file_id``."""
+    layouts = with_layout(found.withColumnRenamed("table_type", "table_name"))
+    lines = read_lines(layouts.select("file_id", "staged_name", "places", "address", "table_name"), "table_name", True)
+    staged = across_tables(tables, lambda table: _staged_lines(lines, table)).drop("table_name")
+    blocks = join_lines(staged.withColumn("rows_written", F.lit(1).cast("bigint")), ["data", "note"], _COUNTS)
+    # An empty block makes sure that a file without rows is written too.
+    blocks = blocks.unionByName(found.selectExpr("file_id", "staged_name", "'' AS data"), allowMissingColumns=True)
+    parts = "stack(2, NULL, staged_name, data, 'unparsed', staged_name || '.json', note) AS (subfolder, name, data)"
+    pieces = blocks.fillna(0).selectExpr("file_id", "line_no", *_COUNTS, parts).where("subfolder IS NULL OR data != ''")
+    written = write_files(pieces, folder, ["subfolder", "name"], ["file_id", "subfolder"], ["line_no"], _COUNTS)
+    of_staged = {"path": "normalized_path", "size_bytes": "staged_bytes", **{count: count for count in _COUNTS}}
+    return written.groupBy("file_id").agg(
+        *(F.expr(f"if(count(error) = 0, max(if(subfolder IS NULL, {column}, NULL)), NULL) AS {name}") for column, name in of_staged.items()),
+        F.max(F.when(F.col("subfolder").isNotNull(), F.col("path"))).alias("unparsed_path"),
+        F.max("error").alias("write_error"),
     )
 
 
@@ -73,7 +91,7 @@ def normalize(extracted: DataFrame, output: str, table: str | None = None) -> Da
     """Stage the files of an extraction manifest in ``output/files``, and return the entries of ``output/manifest``.
 
     Every file gets an entry. Its ``status`` is ``ok``, or why it was skipped: ``unknown_table``, ``missing``,
-    ``no_header`` or ``failed``. ``table`` limits the work to one table.
+    ``no_header``, or ``failed`` if it can't be read or written; that stops no other. ``table`` limits the work to one table.
     """
     if table:
         extracted = extracted.where(F.lower("table_type") == select_tables(table)[0].name)
@@ -89,7 +107,7 @@ def normalize(extracted: DataFrame, output: str, table: str | None = None) -> Da
         .when(F.expr("status = 'ok' AND header IS NULL"), "no_header")
         .otherwise(F.col("status"))
     )
-    found = checkpoint(
+    found = scratch_table(
         inspect_files(listed).withColumns(
             {
                 "status": status,
@@ -98,14 +116,12 @@ def normalize(extracted: DataFrame, output: str, table: str | None = None) -> Da
             }
         )
     )
-    ranges = byte_ranges(found.where("status = 'ok'"), start="rows_start").withColumnRenamed("table_type", "table_name")
-    lines = _staged_lines(read_blocks(ranges))
-    written = write_files(lines, f"{output}/files", ["staged_name"], ["file_id"], ["range_start", "line_no"], _COUNTS)
-    staged = written.selectExpr("file_id", *_COUNTS, "path AS normalized_path", "size_bytes AS staged_bytes")
+    staged = _write_staged(found.where("status = 'ok'"), select_tables(table), f"{output}/files")
     entries = (
         found.withColumnRenamed("path", "original_path")
         .join(staged.hint("merge"), "file_id", "left")
         .fillna(0, [*_COUNTS, "staged_bytes"])
+        .withColumns({"status": F.nvl2("write_error", F.lit("failed"), "status"), "error": F.nvl("write_error", "error")})
     )
     skipped = ["unknown_table", "missing", "no_header", "failed"]
     return NORMALIZATION_MANIFEST.write(
@@ -124,4 +140,4 @@ def normalize_archive_files(
     output = output or scratch_folder(spark, "normalized")
     extracted = extract(Dataset(spark, folder).table("archives"), f"{output}/extracted")
     entries = normalize(extracted, f"{output}/staged", table)
-    return entries.where("status != 'unknown_table'").drop("zip_name", "original_path", "normalized_path", "error")
+    return entries.where("status != 'unknown_table'").select(entries.columns[: entries.columns.index("zip_name")])

@@ -4,30 +4,29 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakebook.functions.archive_names import NAME_SEPARATOR, STAGED_SUFFIX, table_type, zip_name_in
-from stakebook.functions.filings import ratio
 from stakebook.functions.text import last_piece
-from stakebook.functions.values import type_rows
-from stakebook.operators.dedupe import IGNORED, INSERTED, REJECTED
-from stakebook.plans.ingest.normalizing import NORMALIZATION_MANIFEST
+from stakebook.functions.values import type_keeping_unparsed, unparsed_columns
+from stakebook.plans.ingest.load_reports import LOADED, publish_load_report
+from stakebook.plans.ingest.normalizing import NORMALIZATION_MANIFEST, UNPARSED_NOTE
 from stakebook.schemas import TABLE_NAMES, TABLES, Table, select_tables
-from stakebook.session import checkpoint
-from stakebook.sources.delimited import field_count, fields_by_position, split_lines
+from stakebook.session import scratch_table
+from stakebook.sources.delimited import field_count, fields_by_position
 from stakebook.sources.manifests import Manifest
-from stakebook.sources.text_files import byte_ranges, inspect_files, list_files, read_blocks
-from stakebook.sources.warehouse import Warehouse
-
-FILE_REPORT = Manifest("files", "path string, zip_name string, table_name string, status string, error string")
-LOAD_REPORT = Manifest(
-    "load_results",
-    "table_name string, files_total bigint, files_failed bigint, rows_read bigint, rows_rejected bigint,"
-    " rows_ignored bigint, rows_loaded bigint, time_seconds double, rows_per_second double",
+from stakebook.sources.text_files import inspect_files, list_files, read_lines
+from stakebook.sources.warehouse import PROVENANCE, Warehouse
+
+FILE_REPORT = Manifest(
+    "files",
+    "path string, zip_name string, archive_filename string, original_filename string, table_name string, status string,"
+    " error string, file_id bigint",
 )
 
-_FILE = ["path", "zip_name", "table_name", "archive_filename", "original_filename"]
+_PAIR = ["zip_name", "table_name"]
+_NOTES = "unparsed"
 
 
 def staged_files_in(spark: SparkSession, staging_folder: str) -> DataFrame:
@@ -40,107 +39,92 @@ def staged_files_in(spark: SparkSession, staging_folder: str) -> DataFrame:
             "path",
             zip_name_in("path").alias("zip_name"),
             table_type(F.split(name, NAME_SEPARATOR, 2)[1]).alias("table_name"),
-            F.expr("string(NULL) AS archive_filename"),
             name.alias("original_filename"),
+            *(F.expr(f"string(NULL) AS {absent}") for absent in ("archive_filename", "unparsed_path", "staging_error")),
         )
     )
 
 
 def staged_files_of(spark: SparkSession, manifest: str) -> DataFrame:
-    """The staged files that a normalisation manifest lists, for ``load_staged``."""
+    """The files of a normalisation manifest for ``load_staged``: those it staged, and those it failed to stage."""
     return (
         NORMALIZATION_MANIFEST.read(spark, manifest)
-        .where("normalized_path IS NOT NULL")
+        .where("normalized_path IS NOT NULL OR status != 'unknown_table'")
         .select(
             F.col("normalized_path").alias("path"),
             F.coalesce("zip_name", zip_name_in("normalized_path", "original_path")).alias("zip_name"),
             F.lower("table_type").alias("table_name"),
-            "archive_filename",
             F.coalesce("original_filename", last_piece("normalized_path")).alias("original_filename"),
+            "archive_filename",
+            "unparsed_path",
+            F.col("error").alias("staging_error"),
         )
     )
 
 
-def _check_widths(found: DataFrame) -> DataFrame:
-    """The files' byte ranges with the ``lines_before`` each, and how many lines of its whole file are ``misfits``."""
-    width = F.coalesce(*(F.when(F.col("table_name") == table.name, len(table.fields)) for table in TABLES))
-    whole_file = Window.partitionBy(*_FILE)
-    earlier = whole_file.orderBy("range_start").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        split_lines(read_blocks(byte_ranges(found.select(*_FILE, "size_bytes"))))
-        .groupBy(*_FILE, "range_start", "range_end")
-        .agg(F.count("line").alias("lines"), F.count_if(field_count() != width).alias("misfits"))
-        .withColumns(
-            {"lines_before": F.zeroifnull(F.sum("lines").over(earlier)), "misfits": F.sum("misfits").over(whole_file)}
-        )
+def _with_verdicts(found: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each readable file becomes ``loaded``, or ``wrong_width`` if any of its lines has the wrong number of fields."""
+    width = F.coalesce(*(F.when(F.col("kind") == table.name, len(table.fields)) for table in TABLES))
+    misfits = lines.where(field_count() != width).groupBy("file_id").agg(F.count("*").alias("misfits"))
+    return found.join(misfits, "file_id", "left").withColumns(
+        {
+            "status": F.expr(f"CASE WHEN misfits > 0 THEN 'wrong_width' WHEN status = 'ok' THEN '{LOADED}' ELSE status END"),
+            "error": F.expr("coalesce(misfits || ' lines have the wrong number of fields', error)"),
+        }
     )
 
 
-def _staged_rows(ranges: DataFrame, table: Table) -> DataFrame:
-    blocks = read_blocks(ranges.where(F.col("table_name") == table.name))
-    lines = split_lines(blocks.withColumn("first_line", F.col("first_line") + F.col("lines_before")))
-    provenance = ["zip_name", "archive_filename", "original_filename", "line_no"]
-    return type_rows(fields_by_position(lines.where("line IS NOT NULL"), table, provenance), table)
-
-
-def _summarize(files: DataFrame, outcomes: DataFrame, tables: list[str], seconds: float) -> DataFrame:
-    """One row per table and a ``total``. The tables load side by side, so all share the load's wall time."""
-    outcome = F.col("outcome")
-    every_table = files.sparkSession.range(1).select(F.explode(F.lit(tables)).alias("table_name"))
-    return (
-        files.where(F.col("table_name").isin(tables))
-        .select("table_name", "status")
-        .unionByName(outcomes.select("table_name", "outcome"), allowMissingColumns=True)
-        .unionByName(every_table, allowMissingColumns=True)
-        .rollup("table_name")
-        .agg(
-            F.count("status").alias("files_total"),
-            F.count_if(F.col("status") != "loaded").alias("files_failed"),
-            F.count(outcome).alias("rows_read"),
-            F.count_if(outcome == REJECTED).alias("rows_rejected"),
-            F.count_if(outcome == IGNORED).alias("rows_ignored"),
-            F.count_if(outcome == INSERTED).alias("rows_loaded"),
-        )
-        .fillna({"table_name": "total"})
-        .withColumns({"time_seconds": F.lit(seconds), "rows_per_second": ratio("rows_loaded", F.lit(seconds))})
-    )
+def _staged_rows(lines: DataFrame, refused: DataFrame, notes: DataFrame | None, table: Table) -> DataFrame:
+    """The typed rows of the files that aren't refused. ``notes`` give back the texts that staging made null."""
+    own = lines.where(F.col("kind") == table.name).join(refused, "file_id", "left_anti")
+    rows = type_keeping_unparsed(fields_by_position(own, table, [*PROVENANCE, "file_id"]), table)
+    if notes is None:
+        return rows
+    restored = {
+        column: F.coalesce(column, F.col("fields")[field.name])
+        for field, column in zip(table.parsed_fields, unparsed_columns(table))
+    }
+    return rows.join(notes, ["file_id", "line_no"], "left").withColumns(restored).drop("fields")
 
 
 def load_staged(warehouse: Warehouse, staged: DataFrame, table: str | None = None, force: bool = False) -> DataFrame:
     """Load staged files by position, and return the load report, which is also published in ``reports/staged``.
 
-    A file with any line of the wrong width is refused whole, since its values would land in the wrong columns.
-    Refused and missing files and unknown tables are listed in ``reports/staged_files`` and stay unmarked. ``table``
-    loads and marks one table only; ``force`` loads marked files too.
+    A file with any line of the wrong width is refused whole, since its values would land in the wrong columns. Every
+    file's fate is listed in ``reports/staged_files``. An archive's table is marked only once all its files have loaded,
+    so a later run takes up those that were repaired. ``table`` loads and marks one table only; ``force`` loads marked
+    files too.
     """
     started = time.monotonic()
     tables = select_tables(table)
-    names = [each.name for each in tables]
     is_known = F.coalesce(F.col("table_name").isin(TABLE_NAMES), F.lit(False))
-    wanted = staged.where(F.col("table_name").isin(names) | ~is_known).distinct()
-    found = inspect_files(wanted if force else warehouse.ledger.unmarked(wanted))
-    found = checkpoint(found.withColumn("status", F.when(is_known, F.col("status")).otherwise("unknown_table")))
-    ranges = checkpoint(_check_widths(found.where("status = 'ok'")))
-
-    sound = ranges.where("misfits = 0")
-    outcomes = warehouse.insert({each: _staged_rows(sound, each) for each in tables})
-    warehouse.ledger.mark(sound)
-
-    checked = ranges.where("range_start = 0").selectExpr(
-        *_FILE,
-        "if(misfits = 0, 'loaded', 'wrong_width') AS status",
-        "if(misfits = 0, NULL, concat(misfits, ' lines have the wrong number of fields')) AS error",
+    wanted = staged.where(F.col("table_name").isin([each.name for each in tables]) | ~is_known).distinct()
+    # A file that had no header was never staged, and has no rows to lose.
+    unstaged = F.when(F.isnull("staging_error"), LOADED).otherwise("not_staged")
+    status = F.when(~is_known, "unknown_table").when(F.isnull("path"), unstaged).otherwise(F.col("status"))
+    found = scratch_table(
+        inspect_files(wanted if force else warehouse.ledger.unmarked(wanted)).withColumns(
+            {"status": status, "error": F.nvl2("path", "error", "staging_error"), "file_id": F.monotonically_increasing_id()}
+        )
     )
+    parts = f"stack(2, table_name, address, '{_NOTES}', unparsed_path) AS (kind, address)"
+    readable = found.where("status = 'ok'").selectExpr("file_id", *PROVENANCE[:-1], parts).dropna(subset="address")
+    lines = read_lines(readable, "kind")
+    notes = lines.where(F.col("kind") == _NOTES).select("file_id", F.from_json("line", UNPARSED_NOTE).alias("note"))
+    notes = None if notes.isEmpty() else scratch_table(notes.select("file_id", "note.*"))
+
+    judged = scratch_table(_with_verdicts(found, lines))
+    is_loaded = F.col("status") == LOADED
+    refused = judged.where(~is_loaded)
+    load = warehouse.insert({each: _staged_rows(lines, refused.select("file_id"), notes, each) for each in tables})
+    warehouse.data_files.append(judged.where(is_loaded))
+    warehouse.ledger.mark(judged.where(is_loaded).join(refused, _PAIR, "left_anti"))
+
     files = FILE_REPORT.write(
-        checked.union(found.where("status != 'ok'").select(checked.columns)),
+        judged,
         f"{warehouse.path}/reports/staged_files",
-        files_loaded=F.count_if(F.col("status") == "loaded"),
-        files_not_loaded=F.count_if(F.col("status") != "loaded"),
-    )
-    return LOAD_REPORT.write(
-        _summarize(files, outcomes, names, time.monotonic() - started),
-        f"{warehouse.path}/reports/staged",
-        total_files_failed=F.max("files_failed"),
-        total_rows_loaded=F.max("rows_loaded"),
-        total_time_seconds=F.max("time_seconds"),
+        files_loaded=F.count_if(is_loaded),
+        files_not_loaded=F.count_if(~is_loaded),
     )
+    report = publish_load_report(load, files, time.monotonic() - started, f"{warehouse.path}/reports/staged")
+    return report.drop("errors")

@@ -10,6 +10,7 @@ from stakebook.functions.values import LAST_CENTURY
 from stakebook.plans.holdings.amendments import REPORT, holdings_filings
 from stakebook.schemas import COVERPAGE, SUBMISSION
 from stakebook.sources.dataset import Dataset, Filings, open_filings
+from stakebook.sources.warehouse import Warehouse
 
 _PROFILE = ["filingmanager_name", "filingmanager_street1", "filingmanager_city", "filingmanager_stateorcountry"]
 
@@ -23,10 +24,10 @@ def filer_covers(filings: Filings) -> DataFrame:
 def managers_by_location(spark: SparkSession, folder: str, state_codes: DataFrame | None = None) -> DataFrame:
     """Filings and managers per quarter and state or country. Codes that the dictionary lacks stay, undescribed.
 
-    The dictionary is the folder's ``state_codes`` table unless one is given.
+    The dictionary is the folder's ``state_codes`` table unless one is given. A warehouse need not have one.
     """
     if state_codes is None:
-        state_codes = Dataset(spark, folder).table("state_codes")
+        state_codes = Dataset(spark, folder).table("state_codes", optional=Warehouse.is_at(spark, folder))
     return (
         filer_covers(open_filings(spark, folder))
         .where("periodofreport IS NOT NULL")

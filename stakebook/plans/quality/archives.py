@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stakebook.functions.archive_names import MemberFilter
 from stakebook.functions.strict_json import JsonSchema, with_json_object
 from stakebook.functions.text import last_piece
 from stakebook.functions.values import date_sql, int_sql, text_sql
 from stakebook.operators.joins import skew_join
 from stakebook.schemas import TABLE_NAMES
-from stakebook.session import checkpoint, scratch_table, task_count
-from stakebook.sources.archives import is_data_file, unpack
+from stakebook.session import checkpoint, task_count
+from stakebook.sources.archives import is_data_file, list_members, unpack
 from stakebook.sources.dataset import Dataset
 from stakebook.sources.delimited import field_count, is_row, split_lines, with_layout
 
@@ -34,7 +35,7 @@ def archive_health(spark: SparkSession, folder: str) -> DataFrame:
         "missing_tables": F.array_except(F.lit(sorted(TABLE_NAMES)), F.collect_set(with_header)),
     }
     return (
-        unpack(Dataset(spark, folder).spread("archives"), with_data=False)
+        list_members(Dataset(spark, folder).table("archives"))
         .groupBy(F.col("archive_filename").alias("filename"), "format", "status")
         .agg(*(F.when(F.col("status") == "ok", value).alias(name) for name, value in contents.items()))
     )
@@ -42,7 +43,7 @@ def archive_health(spark: SparkSession, folder: str) -> DataFrame:
 
 def archive_layout_check(spark: SparkSession, folder: str) -> DataFrame:
     """Each data file's lines and header against its table, to catch what a load by position would get wrong."""
-    blocks = unpack(Dataset(spark, folder).spread("archives")).where(is_data_file())
+    blocks = unpack(Dataset(spark, folder).table("archives")).where(is_data_file())
     surplus = F.when(is_row(), field_count() - F.col("header_fields"))
     counted = (
         split_lines(blocks.withColumn("header_fields", F.zeroifnull(field_count("header"))))
@@ -125,12 +126,16 @@ def validate_against_metadata(spark: SparkSession, folder: str) -> DataFrame:
 
     The counts are null where the archive has no such file, or the file no such header name.
     """
-    unpacked = (
-        unpack(Dataset(spark, folder).spread("archives"))
+
+    def is_needed(path: str) -> bool:
+        return path.endswith(METADATA_FILE) or MemberFilter().accepts(path)
+
+    blocks = (
+        unpack(Dataset(spark, folder).table("archives"), is_needed)
         .withColumn("file_name", last_piece("original_filename"))
         .withColumn("is_metadata", F.col("file_name") == METADATA_FILE)
+        .where(F.col("is_metadata") | is_data_file())
     )
-    blocks = scratch_table(unpacked.where(F.col("is_metadata") | is_data_file()), "is_metadata")
     document = F.expr("try_validate_utf8(string(listagg(data) WITHIN GROUP (ORDER BY first_line)))")
     metadata = blocks.where("is_metadata").repartition(task_count(spark), "archive_filename")
     described = checkpoint(described_files(metadata.groupBy("archive_filename").agg(document.alias("document"))))

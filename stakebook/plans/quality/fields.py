@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from stakebook.functions.filings import ratio
 from stakebook.functions.tables import across_tables
 from stakebook.functions.text import ascii_upper
-from stakebook.functions.values import any_sql, text_sql, type_rows, unparseable_sql
+from stakebook.functions.values import any_sql
 from stakebook.plans.quality.rules import missing_sql, off_list_sql, too_long_sql
 from stakebook.schemas import TABLES, Field, Table
-from stakebook.sources.dataset import Dataset, open_filings
+from stakebook.sources.dataset import open_filings
+from stakebook.sources.warehouse import PROVENANCE
 
 
 def column_null_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,29 +29,24 @@ def column_null_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def unparseable_values(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivered file and column: how many dates and numbers typing turns into nulls, with an example."""
-    dataset = Dataset(spark, folder)
+    filings = open_filings(spark, folder)
 
     def tally(field: Field) -> str:
         return (
-            f"struct('{field.name}' AS column_name, count({field.name}) + count(bad_{field.name}) AS n_filled,"
-            f" count(bad_{field.name}) AS n_unparseable, min(bad_{field.name}) AS example)"
+            f"struct('{field.name}' AS column_name, count({field.name}) + count(unparsed_{field.name}) AS n_filled,"
+            f" count(unparsed_{field.name}) AS n_unparseable, min(unparsed_{field.name}) AS example)"
         )
 
     def check(table: Table) -> DataFrame:
-        fields = table.parsed_fields
-        bad = [
-            f"if({unparseable_sql(field)}, {text_sql(field.raw_name)}, NULL) AS bad_{field.name}" for field in fields
-        ]
-        tallies = F.expr(f"array({', '.join(map(tally, fields))}) AS tallies")
-        per_file = type_rows(dataset.spread(table.name), table, *bad).groupBy("zip_name").agg(tallies)
-        return per_file.select("zip_name", F.inline("tallies"))
+        tallies = F.expr(f"array({', '.join(map(tally, table.parsed_fields))}) AS tallies")
+        return filings.delivered(table).groupBy("zip_name").agg(tallies).select("zip_name", F.inline("tallies"))
 
     return across_tables(TABLES, check).where("n_unparseable > 0")
 
 
 def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Every field that is required but null, or longer than its column allows, located by file and line."""
-    dataset = Dataset(spark, folder)
+    filings = open_filings(spark, folder)
 
     def violation(field: Field) -> str:
         return (
@@ -62,10 +58,8 @@ def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     def check(table: Table) -> DataFrame:
         violations = ", ".join(violation(field) for field in table.fields if field.required or field.max_length)
         is_faulty = any_sql(rule(field) for field in table.fields for rule in (missing_sql, too_long_sql))
-        rows = dataset.typed(table).selectExpr("*", f"{is_faulty} AS is_faulty")
-        return rows.selectExpr(
-            "zip_name", "line_no", f"inline(if(is_faulty, array_compact(array({violations})), NULL))"
-        )
+        rows = filings.delivered(table).selectExpr("*", f"{is_faulty} AS is_faulty")
+        return rows.selectExpr(*PROVENANCE, f"inline(if(is_faulty, array_compact(array({violations})), NULL))")
 
     return (
         across_tables(TABLES, check)

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from stakebook.functions.archive_names import load_position
 from stakebook.functions.tables import across_tables, second_key_sql
 from stakebook.functions.values import row_hash_sql, staged_line_sql
+from stakebook.operators.dedupe import INSERTED
 from stakebook.operators.joins import skew_join
 from stakebook.schemas import DEPENDENT_TABLES, SUBMISSION, TABLES, Table
 from stakebook.session import checkpoint, scratch_folder, scratch_table
-from stakebook.sources.dataset import Dataset, open_filings
+from stakebook.sources.dataset import open_filings
 from stakebook.sources.stored_table import StoredTable
 
 ORPHANS = "table_name string, accession_number string, zip_name string, line_no bigint, staged_line string"
@@ -22,18 +23,19 @@ def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
     Rows are cut down to a hash of their values, and the dearer distinct counts run on the repeated keys only.
     """
-    dataset = Dataset(spark, folder)
+    filings = open_filings(spark, folder)
     key = ["table_name", "accession_number", "second_key"]
 
     def keyed(table: Table) -> DataFrame:
         version = f"{row_hash_sql(table)} AS version"
-        return dataset.typed(table).selectExpr(
-            "accession_number", second_key_sql(table), "zip_name", "line_no", version
+        turned_away = f"outcome != '{INSERTED}' AS turned_away"
+        return filings.delivered(table).selectExpr(
+            "accession_number", second_key_sql(table), "zip_name", "line_no", version, turned_away
         )
 
     rows = checkpoint(across_tables(TABLES, keyed))
     repeated = rows.groupBy(*key).count().where("count > 1").select(key)
-    kept = F.min(load_position("line_no"))
+    kept = F.min(F.struct("turned_away", load_position("line_no").alias("position")))["position"]
     return (
         skew_join(rows, repeated, key, "left_semi")
         .groupBy(*key)

@@ -1,4 +1,4 @@
-"""All data-quality rules in one report."""
+"""All data-quality rules in one report: for a whole data folder, or archive by archive for a warehouse."""
 
 from __future__ import annotations
 
@@ -8,37 +8,46 @@ from pyspark.sql import functions as F
 from stakebook.functions.archive_names import load_position
 from stakebook.functions.filings import or_zero, total
 from stakebook.functions.tables import across_tables, second_key_sql
-from stakebook.functions.values import any_sql, type_rows, unparseable_sql
-from stakebook.plans.quality.filings import reconcile_other_managers
+from stakebook.functions.values import any_sql, unparsed_columns
+from stakebook.operators.dedupe import INSERTED, crowded_among
+from stakebook.operators.joins import skew_join
+from stakebook.plans.ingest.loading import load_archives
+from stakebook.plans.quality.filings import reconcile_other_managers, reconcile_summary_totals
 from stakebook.plans.quality.rules import VOTING_APPLIES, VOTING_FAILS, missing_sql, off_list_sql, too_long_sql
 from stakebook.schemas import DEPENDENT_TABLES, INFOTABLE, SUBMISSION, SUMMARYPAGE, TABLES, Table
 from stakebook.session import scratch_folder
-from stakebook.sources.dataset import Dataset
+from stakebook.sources.dataset import Dataset, Filings, open_filings
 from stakebook.sources.manifests import Manifest
+from stakebook.sources.warehouse import PROVENANCE, Warehouse
 
-QUALITY_REPORT = Manifest("rules", "table_name string, rule string, n_checked bigint, n_bad bigint, passed boolean")
+_VERDICT = "table_name string, rule string, n_checked bigint, n_bad bigint, passed boolean"
+QUALITY_REPORT = Manifest("rules", _VERDICT)
+AUDIT_REPORT = Manifest("rules", f"archive_filename string, {_VERDICT}, first_bad_file string, first_bad_line bigint")
 
 _CODED_TABLES = [table for table in TABLES if any(field.allowed for field in table.fields)]
-
-# Each rule's tables, and its checked and failing rows in terms of the counts of `_count_per_filing`.
-_RULES = {
-    "unparseable": (TABLES, "distinct_rows", "unparseable"),
-    "required": (TABLES, "distinct_rows", "missing"),
-    "too_long": (TABLES, "distinct_rows", "too_long"),
-    "duplicate_key": (TABLES, "distinct_rows", "keyed_rows - loaded_rows"),
-    "orphan": (DEPENDENT_TABLES, "loaded_rows", "if(submitted, 0, loaded_rows)"),
-    "enumeration": (_CODED_TABLES, "loaded_rows", "off_list"),
-    "summary_totals": ([SUMMARYPAGE], "loaded_rows", "if(totals_differ, loaded_rows, 0)"),
-    "other_managers": ([SUMMARYPAGE], "loaded_rows", "if(managers_differ, loaded_rows, 0)"),
-    "voting_authority": ([INFOTABLE], "votes_checked", "votes_failing"),
+_RULE_TABLES = {
+    "unparseable": TABLES,
+    "required": TABLES,
+    "too_long": TABLES,
+    "duplicate_key": TABLES,
+    "orphan": DEPENDENT_TABLES,
+    "enumeration": _CODED_TABLES,
+    "summary_totals": [SUMMARYPAGE],
+    "other_managers": [SUMMARYPAGE],
+    "voting_authority": [INFOTABLE],
 }
-_ROW_FLAGS = ["unparseable", "missing", "too_long"]
 
+# The rules that a row passes or fails on its own: those for every delivered row, and those for the loaded ones.
+_DELIVERY_RULES = ["unparseable", "required", "too_long"]
+_LOADED_RULES = ["enumeration", "voting_authority"]
+
+_KEY = ["second_key", "accession_number", "table_name"]
+_HAS_KEY = "accession_number IS NOT NULL AND second_key IS NOT NULL"
 
-def _row_facts(dataset: Dataset, table: Table) -> DataFrame:
-    """Each raw row cut down to its key, its place and what the rules need to know, alike for all tables."""
-    unparseable = f"{any_sql(map(unparseable_sql, table.parsed_fields))} AS unparseable"
-    rows = type_rows(dataset.spread(table.name), table, unparseable)
+
+def _row_facts(filings: Filings, table: Table) -> DataFrame:
+    """Each row cut down to its key, its place and whether it fails each row rule; null where one doesn't apply."""
+    rows = filings.delivered(table)
     entries, value = {SUMMARYPAGE: ("table_entry_total", "table_value_total"), INFOTABLE: ("1", "value")}.get(
         table, ("NULL", "NULL")
     )
@@ -46,39 +55,49 @@ def _row_facts(dataset: Dataset, table: Table) -> DataFrame:
     return rows.selectExpr(
         "accession_number",
         second_key_sql(table),
-        "zip_name",
-        "line_no",
-        "unparseable",
-        f"{any_sql(map(missing_sql, table.fields))} AS missing",
+        *PROVENANCE,
+        f"outcome <=> '{INSERTED}' AS is_stored",
+        f"{any_sql(f'{column} IS NOT NULL' for column in unparsed_columns(table))} AS unparseable",
+        f"{any_sql(map(missing_sql, table.fields))} AS required",
         f"{any_sql(map(too_long_sql, table.fields))} AS too_long",
-        f"{any_sql(map(off_list_sql, table.fields))} AS off_list",
-        f"boolean({votes_fail}) AS votes_fail",
+        f"{any_sql(map(off_list_sql, table.fields))} AS enumeration",
+        f"boolean({votes_fail}) AS voting_authority",
         f"bigint({entries}) AS entries",
         f"bigint({value}) AS value",
     )
 
 
-def _count_per_filing(facts: DataFrame) -> DataFrame:
-    """One row per table and filing. The window over a filing therefore holds seven rows at most."""
-    keyed = F.expr("accession_number IS NOT NULL AND second_key IS NOT NULL")
-    first = F.min_by(F.struct("off_list", "votes_fail", "entries", "value"), "position")
-    per_key = (
-        facts.distinct()
-        .withColumn("position", load_position("line_no"))
-        .groupBy("second_key", "accession_number", "table_name")
-        .agg(
-            F.count("*").alias("distinct_rows"),
-            *(F.count_if(flag).alias(flag) for flag in _ROW_FLAGS),
-            F.when(keyed, first).alias("loaded"),
-        )
+def _applies() -> Column:
+    pairs = [f"{table.name}.{rule}" for rule, tables in _RULE_TABLES.items() for table in tables]
+    return F.concat_ws(".", "table_name", "rule").isin(pairs)
+
+
+def _count_per_key(facts: DataFrame) -> DataFrame:
+    """Exact copies of a line count once. The ``loaded`` row is the one that is stored, or else the first in load order."""
+    lines = facts.groupBy(*facts.drop("is_stored").columns).agg(F.max("is_stored").alias("is_stored"))
+    precedence = F.struct(~F.col("is_stored"), load_position(*PROVENANCE[1:]))
+    return lines.groupBy(*_KEY).agg(
+        F.count("*").alias("distinct_rows"),
+        *(F.count_if(rule).alias(rule) for rule in _DELIVERY_RULES),
+        F.when(F.expr(_HAS_KEY), F.min_by(F.struct(*_LOADED_RULES, "entries", "value"), precedence)).alias("loaded"),
     )
+
+
+def _count_per_filing(facts: DataFrame) -> DataFrame:
+    """One row per table and filing, with its rows that fail each rule. So the window holds seven rows at most.
+
+    Rows are shuffled once, by key. Only those of a crowded filing, where one key may be hot, are spread by line first.
+    """
+    crowded = crowded_among(facts.select("accession_number", F.lit(1).alias("count")), ["accession_number"])
+    per_key = _count_per_key((facts if crowded is None else facts.where(~crowded)).repartition(*_KEY))
+    if crowded is not None:
+        per_key = per_key.union(_count_per_key(facts.where(crowded)))
     per_filing = per_key.groupBy("table_name", "accession_number").agg(
-        *(F.sum(count).alias(count) for count in ["distinct_rows", *_ROW_FLAGS]),
-        F.sum(F.when(keyed, F.col("distinct_rows"))).alias("keyed_rows"),
+        *(F.sum(count).alias(count) for count in ["distinct_rows", *_DELIVERY_RULES]),
+        *(F.count_if(f"loaded.{rule}").alias(rule) for rule in _LOADED_RULES),
+        F.sum(F.when(F.expr(_HAS_KEY), F.col("distinct_rows") - 1)).alias("duplicate_key"),
         F.count("loaded").alias("loaded_rows"),
-        F.count_if("loaded.off_list").alias("off_list"),
-        F.count("loaded.votes_fail").alias("votes_checked"),
-        F.count_if("loaded.votes_fail").alias("votes_failing"),
+        F.count("loaded.voting_authority").alias("voting_rows"),
         F.sum("loaded.entries").alias("entries"),
         F.when(F.count("loaded.value") > 0, total("loaded.value")).alias("value"),
     )
@@ -87,38 +106,96 @@ def _count_per_filing(facts: DataFrame) -> DataFrame:
         in_table = F.when(F.col("table_name") == table.name, F.col(column))
         return or_zero(F.max(in_table).over(Window.partitionBy("accession_number")))
 
-    entries_differ = F.col("entries") != of_filing(INFOTABLE, "entries")
-    return per_filing.withColumns(
-        {
-            "submitted": of_filing(SUBMISSION, "loaded_rows") > 0,
-            "totals_differ": entries_differ | (F.col("value") != of_filing(INFOTABLE, "value")),
-        }
-    )
+    differs = (F.col("entries") != of_filing(INFOTABLE, "entries")) | (F.col("value") != of_filing(INFOTABLE, "value"))
+    fails = {"orphan": of_filing(SUBMISSION, "loaded_rows") == 0, "summary_totals": differs}
+    return per_filing.withColumns({rule: F.when(test, F.col("loaded_rows")) for rule, test in fails.items()})
 
 
 def quality_report(spark: SparkSession, folder: str, report: str | None = None) -> DataFrame:
-    """Rows checked and rows failing per table and rule, also written as JSON to ``report``.
+    """Rows checked and rows failing per table and rule, in raw tables or a warehouse; also written as JSON to ``report``.
 
-    The holdings are scanned once for all rules, and only keys and flags are shuffled. No value can make a rule raise
-    an error, so one rule's findings never keep another from running.
+    The holdings are typed once for all rules, and only keys and flags are shuffled. No value can make a rule raise an
+    error, so one rule's findings never keep another from running.
     """
-    dataset = Dataset(spark, folder)
+    filings = open_filings(spark, folder)
     miscounted = reconcile_other_managers(spark, folder).where("status = 'mismatch'")
-    counts = _count_per_filing(across_tables(TABLES, lambda table: _row_facts(dataset, table))).join(
-        miscounted.selectExpr("accession_number", "true AS managers_differ"), "accession_number", "left"
+    counts = _count_per_filing(across_tables(TABLES, lambda table: _row_facts(filings, table))).join(
+        miscounted.selectExpr("accession_number", "1L AS other_managers"), "accession_number", "left"
     )
-    tallies = ", ".join(f"'{rule}', sum({checked}), sum({bad})" for rule, (_, checked, bad) in _RULES.items())
-    found = counts.groupBy("table_name").agg(F.expr(f"stack({len(_RULES)}, {tallies}) AS (rule, n_checked, n_bad)"))
-    pairs = ", ".join(f"('{table.name}', '{rule}')" for rule, (tables, _, _) in _RULES.items() for table in tables)
+    checked = dict.fromkeys([*_DELIVERY_RULES, "duplicate_key"], "distinct_rows") | {"voting_authority": "voting_rows"}
+    tallies = ", ".join(f"'{rule}', sum({checked.get(rule, 'loaded_rows')}), sum({rule})" for rule in _RULE_TABLES)
+    every_table = spark.range(1).select(F.explode(F.lit([table.name for table in TABLES])).alias("table_name"))
     results = (
-        spark.sql(f"VALUES {pairs} AS rules(table_name, rule)")
-        .join(found, ["table_name", "rule"], "left")
-        .fillna(0)
-        .withColumn("passed", F.col("n_bad") == 0)
+        counts.unionByName(every_table, allowMissingColumns=True)
+        .groupBy("table_name")
+        .agg(F.expr(f"stack({len(_RULE_TABLES)}, {tallies}) AS (rule, n_checked, n_bad)"))
     )
-    return QUALITY_REPORT.write(
-        results,
-        report or scratch_folder(spark, "quality"),
-        total_rules=F.count("*"),
-        failed_rules=F.count_if(~F.col("passed")),
+    return _publish(QUALITY_REPORT, results, report or scratch_folder(spark, "quality"))
+
+
+def _publish(manifest: Manifest, results: DataFrame, path: str) -> DataFrame:
+    verdicts = results.where(_applies()).fillna(0, ["n_checked", "n_bad"]).withColumn("passed", F.col("n_bad") == 0)
+    return manifest.write(verdicts, path, total_rules=F.count("*"), failed_rules=F.count_if(~F.col("passed")))
+
+
+def _filing_faults(warehouse: Warehouse) -> DataFrame:
+    """Per filing: whether it is ``submitted``, and whether its summary page fails each of the two reconciliations."""
+    found = warehouse.filings_in(SUBMISSION).withColumn("finding", F.lit("submitted"))
+    checks = {"summary_totals": reconcile_summary_totals, "other_managers": reconcile_other_managers}
+    for rule, check in checks.items():
+        mismatches = check(warehouse.spark, warehouse.path).where("status = 'mismatch'")
+        found = found.union(mismatches.select("accession_number", F.lit(rule)))
+    return found.groupBy("accession_number").agg(
+        *(F.max(F.col("finding") == finding).alias(finding) for finding in ["submitted", *checks])
     )
+
+
+def audit_warehouse(warehouse: Warehouse) -> DataFrame:
+    """Which archive brought which faults, from nothing but what the loads stored; also published in ``reports/audit``.
+
+    There is a row for each archive, table for which it had a file, and rule, with the first failing row. The rules see
+    all archives together. For a row that came through a staged file, the line is that of the staged file.
+    """
+    file, line = ["archive_filename", "table_name"], F.struct("original_filename", "line_no")
+    facts = across_tables(TABLES, lambda table: _row_facts(warehouse, table))
+    is_stored = F.col("is_stored")
+    fails = {
+        **{rule: F.col(rule) for rule in _DELIVERY_RULES},
+        **{rule: F.when(is_stored, F.col(rule)) for rule in _LOADED_RULES},
+        "duplicate_key": F.expr(_HAS_KEY) & ~is_stored,
+        "if_filing_fails": F.when(is_stored, True),
+    }
+
+    def tally(test: Column) -> Column:
+        return F.struct(F.count(test).alias("n_checked"), F.count_if(test).alias("n_bad"), F.min(F.when(test, line)).alias("first"))
+
+    def of_filing(test: str) -> Column:
+        failed = F.col("if_filing_fails")
+        return F.when(F.expr(test), failed).otherwise(failed.withField("n_bad", F.lit(0)).withField("first", F.lit(None)))
+
+    filing_rules = {"orphan": "submitted IS NOT TRUE", "summary_totals": "summary_totals", "other_managers": "other_managers"}
+    first = F.min("tally.first")
+    results = (
+        facts.groupBy(*file, "accession_number")
+        .agg(*(tally(test).alias(rule) for rule, test in fails.items()))
+        .transform(skew_join, _filing_faults(warehouse), "accession_number", "left")
+        .withColumns({rule: of_filing(test) for rule, test in filing_rules.items()})
+        .unionByName(warehouse.data_files.read().select(file), allowMissingColumns=True)
+        .unpivot(file, list(_RULE_TABLES), "rule", "tally")
+        .groupBy(*file, "rule")
+        .agg(
+            *(F.sum(f"tally.{count}").alias(count) for count in ("n_checked", "n_bad")),
+            first["original_filename"].alias("first_bad_file"),
+            first["line_no"].alias("first_bad_line"),
+        )
+    )
+    return _publish(AUDIT_REPORT, results, f"{warehouse.path}/reports/audit")
+
+
+def audit_ingested_archives(spark: SparkSession, folder: str, warehouse_path: str | None = None) -> DataFrame:
+    """Load the folder's new archives and audit the warehouse; a folder that is a warehouse is only audited."""
+    if Warehouse.is_at(spark, folder):
+        return audit_warehouse(Warehouse(spark, folder))
+    warehouse = Warehouse(spark, warehouse_path)
+    load_archives(warehouse, Dataset(spark, folder).table("archives"))
+    return audit_warehouse(warehouse)

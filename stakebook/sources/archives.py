@@ -6,7 +6,7 @@ import gzip
 import io
 import tarfile
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from typing import BinaryIO
 
@@ -25,6 +25,44 @@ _NO_MEMBER = (None,) * 4
 _NO_BLOCK = (None,) * 3
 
 
+class StorageError(RuntimeError):
+    """An archive's file couldn't be read, which says nothing about the archive."""
+
+
+class _StoredFile(io.RawIOBase):
+    """A file that fails with ``StorageError``. The decoders raise, and swallow, ``OSError`` for damaged input."""
+
+    def __init__(self, path: str):
+        self._path, self._position = path, 0
+        self._file = self._guarded(files.open_file, path)
+
+    def _guarded[Result](self, call: Callable[..., Result], *arguments: object) -> Result:
+        try:
+            return call(*arguments)
+        except (OSError, ValueError) as error:
+            raise StorageError(f"can't read {self._path}: {error}") from error
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + (0, self._position, self._guarded(self._file.size))[whence]
+        if position < 0:
+            raise OSError("the archive points before its own start")
+        self._position = position
+        return position
+
+    def readinto(self, buffer: memoryview) -> int:
+        wanted = min(len(buffer), self._guarded(self._file.size) - self._position)
+        data = self._guarded(self._file.read_at, wanted, self._position) if wanted > 0 else b""
+        buffer[: len(data)] = data
+        self._position += len(data)
+        return len(data)
+
+
 def _drain(stream: BinaryIO) -> None:
     while stream.read(1 << 20):
         pass
@@ -51,57 +89,86 @@ def _tar_members(packed: BinaryIO) -> Iterator[tuple[str, int, BinaryIO]]:
 
 def _members(packing: str, source: bytes | str) -> Iterator[tuple[str, int, BinaryIO]]:
     """Path, size and content of each member that isn't a folder, from an archive's bytes or its path."""
-    with io.BytesIO(source) if isinstance(source, bytes) else io.BufferedReader(files.open_file(source)) as packed:
+    with io.BytesIO(source) if isinstance(source, bytes) else io.BufferedReader(_StoredFile(source), 1 << 20) as packed:
         if packing == "zip":
             yield from _zip_members(packed)
         else:
             yield from _tar_members(packed if packing == "tar" else gzip.GzipFile(fileobj=packed, mode="rb"))
 
 
-def _read_archive(packing: str | None, source: bytes | str, with_data: bool) -> Iterator[tuple]:
-    """The archive is checked to its end before anything is emitted, so a damaged one contributes no member at all."""
+def _read_members(packing: str, source: bytes | str, wanted: Callable[[str], bool]) -> Iterator[tuple]:
+    """A row per block of each wanted member, and a single one for any other. All are read to their end."""
+    for path, size, stream in _members(packing, source):
+        if not wanted(path):
+            yield "ok", None, path, size, *find_header(stream), *_NO_BLOCK
+            _drain(stream)
+            continue
+        header, waiting = (None, None), []
+        for block in line_blocks(stream):
+            waiting.append(block)
+            header = header if header[0] else find_header(io.BytesIO(block[-1]), block[0])
+            while header[0] and waiting:
+                yield "ok", None, path, size, *header, *waiting.pop(0)
+        yield from (("ok", None, path, size, *header, *block) for block in waiting)
+
+
+def _read_archive(packing: str | None, source: bytes | str, wanted: Callable[[str], bool]) -> Iterator[tuple]:
+    """The members' rows, and last the verdict on the whole archive."""
     if packing is None:
         yield "unsupported", "the file name has no supported ending", *_NO_MEMBER, *_NO_BLOCK
         return
-    checked = []
     try:
-        for path, size, stream in _members(packing, source):
-            checked.append(("ok", None, path, size, *find_header(stream)[:2]))
-            _drain(stream)
+        yield from _read_members(packing, source, wanted)
+    except (StorageError, MemoryError):
+        raise
     except Exception as error:
         # The decoders raise a dozen unrelated types of error on damaged input.
         yield "corrupt", repr(error), *_NO_MEMBER, *_NO_BLOCK
-        return
-    yield "ok", None, *_NO_MEMBER, *_NO_BLOCK
-    if with_data:
-        for member, (_, size, stream) in zip(checked, _members(packing, source)):
-            yield from (member + block for block in line_blocks(stream, size))
     else:
-        yield from (member + _NO_BLOCK for member in checked)
+        yield "ok", None, *_NO_MEMBER, *_NO_BLOCK
 
 
 def archives_in(spark: SparkSession, folder: str) -> DataFrame:
     """The files in a download folder, for ``unpack``. Tasks open them by ``path``, so they may be of any size."""
     listed = list_files(spark, folder).select(last_piece("path").alias("filename"), "path")
-    return scratch_table(listed).repartition(task_count(spark), "path")
+    return listed.repartition(task_count(spark), "path")
 
 
-def unpack(archives: DataFrame, with_data: bool = True) -> DataFrame:
-    """Unpack archives, given by ``filename`` and either ``content`` or ``path``.
-
-    Every archive gives one row without ``original_filename`` that holds its ``status``: ok, corrupt or unsupported.
-    A sound one also gives a row per block of lines of each member or, without data, a row per member.
-    """
+def _unpack(archives: DataFrame, read: Callable[..., Iterable[tuple]]) -> DataFrame:
     source = "content" if "content" in archives.columns else "path"
     packed = archives.select(
         F.col("filename").alias("archive_filename"), archive_format("filename").alias("format"), source
     )
-    read = partial(_read_archive, with_data=with_data)
     return flat_map(packed, read, ["format", source], f"{_MEMBER}, {BLOCK}", drop=[source]).withColumns(
         {"zip_name": zip_name_of("archive_filename"), "table_name": table_type("original_filename")}
     )
 
 
+def list_members(archives: DataFrame) -> DataFrame:
+    """The rows of ``unpack`` without any data, which needs no scratch space."""
+
+    def read(packing: str | None, source: bytes | str) -> list[tuple]:
+        *members, verdict = _read_archive(packing, source, lambda _: False)
+        return [*members, verdict] if verdict[0] == "ok" else [verdict]
+
+    return _unpack(archives, read)
+
+
+def unpack(archives: DataFrame, wanted: Callable[[str], bool] = MemberFilter().accepts) -> DataFrame:
+    """Unpack archives, given by ``filename`` and either ``content`` or ``path``, into the scratch space.
+
+    Every archive gives one row without ``original_filename`` that holds its ``status``: ok, corrupt or unsupported.
+    A sound one also gives a row per block of lines of each member whose path is ``wanted``, and a row without ``data``
+    for any other member. Many tasks can then read what one has unpacked, and a filter on ``table_name`` skips the rest.
+
+    An archive is decompressed once. If damage shows only at its end, what it gave until then is left out on reading. A
+    failure of the storage is no damage: it fails the task, to be retried.
+    """
+    unpacked = scratch_table(_unpack(archives, partial(_read_archive, wanted=wanted)), "status", "table_name")
+    damaged = scratch_table(unpacked.where("status = 'corrupt'").selectExpr("archive_filename", "'ok' AS status"))
+    return unpacked.join(damaged, damaged.columns, "left_anti")
+
+
 def is_data_file() -> Column:
     """True for the rows of ``unpack`` that belong to a file of one of the seven tables."""
     return MemberFilter().keeps("original_filename") & (F.col("table_name") != UNKNOWN)

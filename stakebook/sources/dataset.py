@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stakebook.functions.archive_names import load_order
-from stakebook.functions.values import complete_key_sql, type_rows
+from stakebook.functions.values import complete_key_sql, type_keeping_unparsed, type_rows
 from stakebook.operators.dedupe import first_per_key
 from stakebook.operators.joins import keep_matching
-from stakebook.schemas import TABLE_NAMES, TABLES, Table
+from stakebook.schemas import INFOTABLE, TABLES, Table
 from stakebook.sources import files
-from stakebook.sources.warehouse import Warehouse
+from stakebook.sources.warehouse import FILE_NAMES, Warehouse
 
 CLICK_STRATEGIES = "array<struct<type:string, value:string, description:string, click_all:boolean>>"
 
@@ -34,11 +36,10 @@ INPUT_SCHEMAS = {
     ),
     "conversations": "conv_id bigint, turn bigint, role string, text string",
     "state_codes": "code string, description string, kind string",
+    "web_responses": "response_id bigint, url string, http_status int, content_type string, body binary, error string",
+    "provider_responses": "call_id bigint, http_status int, body string, seconds double",
 }
 
-_TOO_SMALL_TO_SPREAD = 1 << 18
-_ENOUGH_BYTES_PER_CORE = 1 << 21
-
 
 @dataclass(frozen=True)
 class Dataset:
@@ -59,24 +60,19 @@ class Dataset:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
-    def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.path(name))
-
-    def spread(self, name: str) -> DataFrame:
-        """The table for work that costs much more per row than a shuffle, such as typing or parsing.
-
-        Spark reads a file of a few megabytes in one or two tasks. Its rows are dealt out so that all cores get some;
-        anything larger has enough splits and is returned as it is.
-        """
-        rows, cores = self.table(name), self.spark.sparkContext.defaultParallelism
-        size = files.size_of(files.qualified(self.spark, self.path(name)))
-        if size is None or not _TOO_SMALL_TO_SPREAD < size < cores * _ENOUGH_BYTES_PER_CORE:
-            return rows
-        return rows.repartition(cores, "line_no" if name in TABLE_NAMES else rows.columns[0])
+    def table(self, name: str, optional: bool = False) -> DataFrame:
+        """An ``optional`` table that the folder lacks is empty."""
+        is_absent = optional and not files.exists(files.qualified(self.spark, self.path(name)))
+        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(*([] if is_absent else [self.path(name)]))
 
     def typed(self, table: Table) -> DataFrame:
         """Every row, typed; repeats and null keys stay."""
-        return keep_matching(type_rows(self.spread(table.name), table), self.within)
+        return keep_matching(type_rows(self.table(table.name), table), self.within)
+
+    def delivered(self, table: Table) -> DataFrame:
+        """The typed rows with their ``unparsed_…`` texts, as in a warehouse. File names and ``outcome`` are null."""
+        raw = self.table(table.name).selectExpr("*", *(f"string(NULL) AS {name}" for name in (*FILE_NAMES, "outcome")))
+        return keep_matching(type_keeping_unparsed(raw, table), self.within)
 
     def loaded(self, table: Table, among: DataFrame | None = None) -> DataFrame:
         """The rows that a load would store: typed, with a complete key, and the first of that key in load order.
@@ -86,6 +82,10 @@ class Dataset:
         # Sorting is faster with the numeric key in front, because accession numbers all begin alike.
         return first_per_key(keep_matching(self.typed(table), among), table.key[::-1], load_order("line_no"))
 
+    def holdings_in(self, cusips: Collection[str]) -> DataFrame:
+        """The loaded holdings of the securities with these upper-cased cusips."""
+        return self.loaded(INFOTABLE).where(F.upper("cusip").isin(list(cusips)))
+
     def filings_in(self, table: Table) -> DataFrame:
         """The distinct accession numbers of the loaded rows, for which it doesn't matter which row of a key wins."""
         return self.typed(table).where(complete_key_sql(table)).select("accession_number").distinct()

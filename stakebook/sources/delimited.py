@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,14 +44,13 @@ def with_layout(blocks: DataFrame) -> DataFrame:
     """Bind each ``header`` to the columns of its ``table_name``: by name, raw or typed and in any case.
 
     Adds the trimmed ``header_names`` and, for each, the column it is ``bound`` to or null. Adds the table's ``columns``
-    and, for each, its kind in ``kinds`` and its field's index in ``places``, which is -1 if the file lacks it.
+    and, for each, its field's index in ``places``, which is -1 if the file lacks it.
     """
     raw_names = _of_table(lambda table: (field.raw_name for field in table.fields))
     column_index = f"int(greatest(array_position(columns, lower(name)), array_position({raw_names}, lower(name)))) - 1"
     return blocks.selectExpr(
         "*",
         f"{_of_table(lambda table: table.columns)} AS columns",
-        f"{_of_table(lambda table: (field.kind for field in table.fields))} AS kinds",
         rf"transform(coalesce(split(header, '\t'), array()), name -> {trimmed_sql('name')}) AS header_names",
     ).selectExpr(
         "*",
@@ -60,16 +59,16 @@ def with_layout(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _pick_fields(lines: DataFrame, table: Table, index_sql: str, keep: list[str]) -> DataFrame:
+def _pick_fields(lines: DataFrame, table: Table, index_sql: str, keep: Sequence[str]) -> DataFrame:
     picked = (f"get(fields, {index_sql.format(at)}) AS {field.raw_name}" for at, field in enumerate(table.fields))
     return lines.selectExpr("*", FIELDS).selectExpr(*picked, *keep)
 
 
-def fields_by_header(blocks: DataFrame, table: Table, keep: list[str]) -> DataFrame:
-    """The raw rows in blocks ``with_layout``. Absent columns and fields are null, and surplus ones are dropped."""
-    return _pick_fields(split_lines(blocks).where(is_row()), table, "get(places, {})", keep)
+def fields_by_header(lines: DataFrame, table: Table, keep: Sequence[str]) -> DataFrame:
+    """The raw fields of each ``line``, by the ``places`` of its file. Absent ones are null, and surplus ones dropped."""
+    return _pick_fields(lines, table, "get(places, {})", keep)
 
 
-def fields_by_position(lines: DataFrame, table: Table, keep: list[str]) -> DataFrame:
+def fields_by_position(lines: DataFrame, table: Table, keep: Sequence[str]) -> DataFrame:
     """The raw fields of each ``line`` that holds the table's columns in order."""
     return _pick_fields(lines, table, "{}", keep)

@@ -8,7 +8,6 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -19,6 +18,9 @@ _URI = re.compile(r"(?:([a-z][a-z0-9+.-]*):(?://([^/]*))?)?(.*)", re.DOTALL)
 # Hadoop's schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+# What is wrong with the path itself, and would be just as wrong on the next try.
+LASTING_ERRORS = (FileExistsError, IsADirectoryError, NotADirectoryError, PermissionError)
+
 _MAX_NAME_BYTES = 255
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
@@ -30,6 +32,17 @@ def qualified(spark: SparkSession, path: str) -> str:
     return hadoop_path.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(hadoop_path).toString()
 
 
+def address(path: str) -> str:
+    """A file's one full name, however ``path`` spells it. Without a scheme it is a local file."""
+    scheme, authority, inner_path = _URI.fullmatch(path).groups()
+    return f"{scheme or 'file'}:{f'//{authority}' if authority else ''}/{posixpath.abspath(inner_path).lstrip('/')}"
+
+
+def is_hidden(path: str) -> bool:
+    """Spark's file sources pass over files with such names."""
+    return posixpath.basename(path).startswith(("_", "."))
+
+
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
     scheme, authority, inner_path = _URI.fullmatch(path).groups()
     if scheme in (None, "file"):
@@ -42,10 +55,8 @@ def _locate(path: str) -> tuple[fs.FileSystem, str]:
 
 
 def safe_name(name: str) -> str:
-    """A name from the data as one path segment that stays inside its folder. Ordinary names are unchanged."""
-    escaped = re.sub(r"[/\\:\x00-\x1f]", lambda found: quote(found[0], safe=""), name)
-    if not escaped.strip("."):
-        escaped = "%" + escaped
+    """A name from the data as one path segment that stays in its folder and isn't hidden. Ordinary names stay."""
+    escaped = re.sub(r"^[._]|[/\\:\x00-\x1f]", lambda found: f"%{ord(found[0]):02X}", name) or "%"
     if len(escaped.encode()) > _MAX_NAME_BYTES:
         escaped = escaped[:20] + hashlib.sha256(name.encode()).hexdigest() + escaped[-20:]
     return escaped
@@ -61,26 +72,12 @@ def is_file(path: str) -> bool:
     return filesystem.get_file_info(inner_path).is_file
 
 
-def size_of(path: str) -> int | None:
-    """A file's size in bytes; None for a folder or if there is nothing."""
-    filesystem, inner_path = _locate(path)
-    return filesystem.get_file_info(inner_path).size
-
-
 def names_in(folder: str) -> list[str]:
     """The names directly in a folder; none if it doesn't exist."""
     filesystem, inner_path = _locate(folder)
     return [entry.base_name for entry in filesystem.get_file_info(fs.FileSelector(inner_path, allow_not_found=True))]
 
 
-def walk(folder: str) -> Iterator[tuple[str, int]]:
-    """Path and size of every finished file below a folder."""
-    filesystem, inner_path = _locate(folder)
-    for entry in filesystem.get_file_info(fs.FileSelector(inner_path, allow_not_found=True, recursive=True)):
-        if entry.is_file and not (entry.base_name.startswith(".") and entry.extension in ("partial", "crc")):
-            yield folder + entry.path.removeprefix(inner_path), entry.size
-
-
 def open_file(path: str) -> pa.NativeFile:
     """Open a file for reading, with random access."""
     filesystem, inner_path = _locate(path)

@@ -2,29 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stakebook.operators.joins import keep_matching, skew_join
 from stakebook.sources import files, versions
+from stakebook.sources.versions import Version
 
-# A file's name with its folder, because the files that one task writes to several partitions share a name.
-_FILE = "substring_index(_metadata.file_path, '/', -2)"
-
-
-def _in_files(names: Collection[str]) -> Column:
-    """A filter that Spark applies to the file listing, before it reads any row."""
-    return F.expr(f"{_FILE} IN ({', '.join(map(repr, sorted(names)))})") if names else F.lit(False)
+# So many versions of one generation are rewritten as one of the next. After n writes a row has been rewritten about
+# log(n) times, and a read opens at most this many versions per generation.
+VERSIONS_PER_GENERATION = 8
 
 
 class StoredTable:
-    """Every write adds a version folder; files that it supersedes are left for the storage's retention rules.
+    """Every write adds a version folder, and none is ever changed. So only ``read`` gives the table's true rows.
 
-    A write may carry a ``tag``, such as a stream's batch number. A write whose tag the table already has is skipped,
-    which makes replaying it safe.
+    A write may carry a ``tag``, such as a stream's batch number. A write with the tag of the latest is skipped, which
+    makes replaying it safe. ``arrange`` lays rows out whenever versions are rewritten as one.
     """
 
     def __init__(
@@ -34,39 +30,48 @@ class StoredTable:
         schema: str,
         partition_by: Sequence[str] = (),
         options: Mapping[str, str] | None = None,
+        arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows.hint("rebalance"),
     ):
         self.spark = spark
         self.path = files.qualified(spark, path)
         self.schema = StructType.fromDDL(schema)
         self._partition_by = partition_by
         self._options = options or {}
+        self._arrange = arrange
 
-    def exists(self) -> bool:
-        return bool(self._live_versions())
+    def live_versions(self) -> list[Version]:
+        return list(versions.live(self.path))
 
-    def size_in_bytes(self) -> int:
-        """An upper bound on the size of the data, from the file listing alone."""
-        listed = (file for version in self._live_versions() for file in files.walk(version.path))
-        return sum(size for path, size in listed if path.endswith(".parquet"))
+    def obsolete_folders(self) -> list[str]:
+        """The only folders that may be deleted, once no job that began before the last write is still reading."""
+        live = {version.path for version in self.live_versions()}
+        return [path for path in versions.all_paths(self.path) if path not in live and path < max(live, default="")]
+
+    def exists(self) -> bool:
+        return bool(self.live_versions())
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes don't change the result."""
-        return self._scan(self._live_versions()).selectExpr(*self.schema.names)
+        return self._scan(self.live_versions())
 
-    def prepare(self, rows: DataFrame, tag: str | None = None) -> versions.Version:
+    def written_as(self, tag: str | None) -> Version | None:
+        """The latest version, if it has this tag."""
+        return next((version for version in self.live_versions()[:1] if tag and version.summary["tag"] == tag), None)
+
+    def prepare(self, rows: DataFrame, tag: str | None = None) -> Version:
         """Write rows that stay invisible until they are passed to ``commit``."""
-        for version in self._live_versions() if tag else ():
-            if version.summary["tag"] == tag:
-                return version
-        path = versions.next_path(self.path)
-        writer = rows.selectExpr(*self.schema.names).write
-        writer.options(**self._options).partitionBy(*self._partition_by).parquet(path)
-        return versions.Version(path, {"tag": tag})
+        if written := self.written_as(tag):
+            return written
+        while len(newest := self.live_versions()[:VERSIONS_PER_GENERATION]) == VERSIONS_PER_GENERATION:
+            if len({version.summary.get("generation", 0) for version in newest}) > 1:
+                break
+            self._rewrite(newest)
+        return Version(self._write(rows), {"tag": tag})
 
-    def commit(self, version: versions.Version, **summary: object) -> DataFrame:
+    def commit(self, version: Version, **summary: object) -> DataFrame:
         """Make prepared rows part of the table, and return them as stored."""
         versions.publish(version.path, {**summary, **version.summary})
-        return self._scan([version]).selectExpr(*self.schema.names)
+        return self._scan([version])
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         return self.commit(self.prepare(rows, tag))
@@ -75,45 +80,61 @@ class StoredTable:
         """Make ``rows``, which may be computed from the table itself, its whole content."""
         return self.commit(self.prepare(rows, tag), replaces_all=True)
 
-    def compact(self, rearranged: DataFrame | None = None) -> None:
-        """Rewrite the table's rows, or the same rows ``rearranged``, as one version that keeps the newest tag."""
-        newest_tag = next((version.summary["tag"] for version in self._live_versions()), None)
-        written = self.prepare(self.read().hint("rebalance") if rearranged is None else rearranged)
-        versions.publish(written.path, {"tag": newest_tag, "replaces_all": True})
-
-    def truncate(self) -> None:
-        versions.publish(versions.next_path(self.path), {"tag": None, "replaces_all": True})
-
     def merge(self, remove: DataFrame, add: DataFrame | None = None) -> None:
         """Drop the rows that equal a row of ``remove`` in its columns, then add ``add``.
 
-        Only the files that hold such a row are rewritten.
+        Only the change is written. Reads leave the dropped rows out until their versions are rewritten.
         """
-        stored = self._scan(self._live_versions())
-        located = stored.selectExpr(*remove.columns, f"{_FILE} AS _file")
-        hits = keep_matching(located, remove)
-        touched = [row[0] for row in hits.select("_file").distinct().collect()]
-        rows = add
-        if touched:
-            kept = skew_join(stored.where(_in_files(touched)), remove, remove.columns, "left_anti")
-            kept = kept.selectExpr(*self.schema.names)
-            rows = kept if add is None else kept.unionByName(add.selectExpr(*self.schema.names))
-        if rows is not None:
-            self.commit(self.prepare(rows), retired_files=touched)
-
-    def _live_versions(self) -> list[versions.Version]:
-        live = []
-        for version in versions.published(self.path):
-            live.append(version)
-            if version.summary.get("replaces_all"):
-                break
-        return live
+        version = self.prepare(self._scan([]) if add is None else add)
+        remove.write.parquet(self._removals_path(version.path, remove.columns))
+        self.commit(version, removes_by=[remove.columns])
+
+    def compact(self) -> None:
+        """Rewrite the whole table as one version."""
+        if live := self.live_versions():
+            self._rewrite(live)
 
-    def _scan(self, live: Sequence[versions.Version]) -> DataFrame:
-        if not live:
+    def truncate(self) -> None:
+        versions.publish(versions.next_path(self.path), {"tag": None, "replaces_all": True})
+
+    def _write(self, rows: DataFrame) -> str:
+        path = versions.next_path(self.path)
+        rows.selectExpr(*self.schema.names).write.options(**self._options).partitionBy(*self._partition_by).parquet(path)
+        return path
+
+    def _rewrite(self, newest: Sequence[Version]) -> None:
+        """Replace the newest versions by one. What they removed from older ones stays removed."""
+        removals = self._removals(newest) if len(newest) < len(self.live_versions()) else []
+        path = self._write(self._arrange(self._scan(newest)))
+        for key, removed in removals:
+            removed.select(key).distinct().write.parquet(self._removals_path(path, key))
+        generation = 1 + max(version.summary.get("generation", 0) for version in newest)
+        summary = {"tag": newest[0].summary["tag"], "since": newest[-1].since, "generation": generation}
+        versions.publish(path, {**summary, "removes_by": [key for key, _ in removals]})
+
+    @staticmethod
+    def _removals_path(version_path: str, key: Sequence[str]) -> str:
+        return f"{version_path}/_removed/{'-'.join(key)}"
+
+    def _removals(self, chosen: Sequence[Version]) -> list[tuple[list[str], DataFrame]]:
+        """Each set of columns that these versions removed rows by, with the removed values and their ``version``."""
+        paths: dict[tuple[str, ...], list[str]] = {}
+        for version in chosen:
+            for key in version.summary.get("removes_by", ()):
+                paths.setdefault(tuple(key), []).append(self._removals_path(version.path, key))
+        return [(list(key), self._parquet(StructType([self.schema[name] for name in key]), paths[key])) for key in paths]
+
+    def _parquet(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
+        """Spark takes the column ``version`` from the folders' names."""
+        reader = self.spark.read.schema(StructType([*schema]).add("version", "long"))
+        return reader.option("basePath", self.path).parquet(*paths)
+
+    def _scan(self, chosen: Sequence[Version]) -> DataFrame:
+        if not chosen:
             nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]
-            return self.spark.sql(f"SELECT {', '.join(nulls)}, named_struct('file_path', '') AS _metadata LIMIT 0")
-        retired = {name for version in live for name in version.summary.get("retired_files", ())}
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        rows = reader.parquet(*(version.path for version in live))
-        return rows.where(~_in_files(retired)) if retired else rows
+            return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+        rows = self._parquet(self.schema, [version.path for version in chosen]).alias("stored")
+        for key, removed in self._removals(chosen[:-1]):
+            same = [F.col(f"stored.{name}") == F.col(f"removed.{name}") for name in key]
+            rows = rows.join(removed.alias("removed"), [*same, F.expr("stored.version < removed.version")], "left_anti")
+        return rows.selectExpr(*self.schema.names)

@@ -1,108 +1,152 @@
-"""Reading and writing files whose paths are rows of a DataFrame.
+"""Reading and writing files whose paths are rows of a DataFrame, as they are when a manifest lists them.
 
-Spark's own file sources take their paths from a Python list and name their output ``part-…``. Here manifests list the
-files and bulk loaders expect exact names, so tasks move the bytes themselves, in *blocks* of whole lines. Everything
-else, from splitting lines to typing fields, happens in the JVM.
+Spark's text source reads them. Writing is done by the tasks themselves, because bulk loaders expect exact file names.
 """
 
 from __future__ import annotations
 
 import hashlib
 import io
+import re
 from codecs import BOM_UTF8
 from collections.abc import Iterator, Sequence
-from itertools import groupby, pairwise
+from functools import reduce
+from itertools import batched, groupby, pairwise
 from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stakebook.operators.flat_map import flat_map
-from stakebook.session import task_count
+from stakebook.session import scratch_folder, scratch_table, task_count
 from stakebook.sources import files
 
 BLOCK = "first_line bigint, line_ends bigint, data binary"
 BLOCK_BYTES = 1 << 15
 
-# A large file is read by several tasks, in ranges of this size.
-RANGE_BYTES = 1 << 23
+# Spark plans a scan from a list of paths in the application's memory, so one scan gets at most this many.
+FILES_PER_SCAN = 50_000
 
 
-def line_blocks(stream: BinaryIO, size: int) -> Iterator[tuple[int, int, bytes]]:
-    """The lines that begin in the stream's next ``size`` bytes, as at least one ``BLOCK``."""
-    first_line = 1
+def line_blocks(stream: BinaryIO) -> Iterator[tuple[int, int, bytes]]:
+    """The stream as at least one ``BLOCK`` of whole lines."""
+    first_line, data = 1, stream.read(BLOCK_BYTES)
     while True:
-        data = stream.read(max(min(BLOCK_BYTES, size), 0))
-        if data and not data.endswith(b"\n"):
+        if not data.endswith(b"\n"):
             data += stream.readline()
         line_ends = data.count(b"\n")
         yield first_line, line_ends, data
         first_line += line_ends
-        size -= len(data)
-        if size <= 0 or not data:
+        if not (data := stream.read(BLOCK_BYTES)):
             return
 
 
-def find_header(stream: BinaryIO) -> tuple[str | None, int, int]:
-    """The first non-empty line, or None; and how many lines and bytes lie before the rows."""
-    lines = offset = 0
-    for lines, line in enumerate(stream, 1):
-        offset += len(line)
-        text = line.removeprefix(BOM_UTF8) if lines == 1 else line
+def find_header(stream: BinaryIO, first_line: int = 1) -> tuple[str, int] | tuple[None, None]:
+    """The first non-empty line and its number."""
+    for number, line in enumerate(stream, first_line):
+        text = line.removeprefix(BOM_UTF8) if number == 1 else line
         if text := text.removesuffix(b"\r\n" if text.endswith(b"\r\n") else b"\n"):
-            return text.decode(errors="replace"), lines, offset
-    return None, lines, offset
+            return text.decode(errors="replace"), number
+    return None, None
+
+
+def _address(uri: str) -> Column:
+    """A file's URI, as Spark reports it, in the form of ``files.address``."""
+    return F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), "^file:/+", "file:/")
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``path`` and ``size_bytes`` of all files below a folder, also the empty and hidden ones that Spark skips."""
-    root = spark.range(0, 1, 1, 1).select(F.lit(files.qualified(spark, folder)).alias("folder"))
-    return flat_map(root, files.walk, ["folder"], "path string, size_bytes bigint", drop=["folder"])
+    """The ``path`` of every file that Spark's file index finds below a folder, empty ones too."""
+    folder = files.qualified(spark, folder)
+    found = spark.read.text(_as_glob(folder), recursiveFileLookup=True).inputFiles() if files.exists(folder) else []
+    return spark.createDataFrame(pa.table({"uri": pa.array(found, pa.string())})).select(_address("uri").alias("path"))
+
+
+def _as_glob(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def _inspect(path: str | None) -> Iterator[tuple]:
     if path is None or not files.exists(path):
-        yield "missing", "file not found", None, None, None
-        return
-    try:
-        with files.open_file(path) as stream:
-            size = stream.size()
-            header, _, rows_start = find_header(io.BufferedReader(stream))
-    except OSError as error:
-        yield "failed", str(error), None, None, None
+        yield "missing", "file not found", None, None
+    elif not files.is_file(path) or files.is_hidden(path):
+        yield "failed", "not a file that Spark can read", None, None
     else:
-        yield "ok", None, size, header, rows_start
+        try:
+            with files.open_file(path) as stream:
+                yield "ok", None, files.address(path), find_header(io.BufferedReader(stream))[0]
+        except files.LASTING_ERRORS as error:
+            yield "failed", str(error), None, None
 
 
 def inspect_files(listed: DataFrame) -> DataFrame:
-    """Look at the file at each ``path``: its ``status`` (ok, missing, failed), its size and its header."""
-    found = "status string, error string, size_bytes bigint, header string, rows_start bigint"
+    """Look at the file at each ``path``: its ``status`` (ok, missing, failed), full ``address`` and ``header``."""
+    found = "status string, error string, address string, header string"
     return flat_map(listed.repartition(task_count(listed.sparkSession), "path"), _inspect, ["path"], found)
 
 
-def byte_ranges(listed: DataFrame, start: str = "0") -> DataFrame:
-    """Cut each file, from byte ``start`` to ``size_bytes``, into at least one ``range_start`` and ``range_end``."""
-    starts = F.expr(f"sequence(bigint({start}), greatest(size_bytes - 1, {start}), {RANGE_BYTES})")
-    ranges = listed.withColumn("range_start", F.explode(starts))
-    return ranges.withColumn("range_end", F.least(F.col("range_start") + RANGE_BYTES, "size_bytes"))
+def read_lines(found: DataFrame, kind: str, skip_empty: bool = False) -> DataFrame:
+    """Each row of ``found`` once per ``line`` of the file at its ``address``, with the ``line_no`` from 1.
+
+    Spark splits large files and numbers no lines. So the lines are scanned once into the scratch space, numbered within
+    their split, and the splits' sizes give the rest. A filter on the column ``kind`` reads only those files' lines.
+    Lines end in LF or CRLF, and invalid UTF-8 becomes U+FFFD. Skipped empty lines aren't counted.
+    """
+    spark = found.sparkSession
+    folder, split = scratch_folder(spark, "lines"), [kind, "uri", "split_start"]
+
+    def scan(name: str, paths: list[str]) -> DataFrame:
+        lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
+            r"make_valid_utf8(if(endswith(value, '\r'), left(value, length(value) - 1), value)) AS line",
+            "_metadata.file_path AS uri",
+            "_metadata.file_block_start AS split_start",
+        )
+        numbering = {"number": F.monotonically_increasing_id(), kind: F.lit(name)}
+        return (lines.where("line != ''") if skip_empty else lines).withColumns(numbering)
+
+    wanted = found.select(kind, "address").distinct().toLocalIterator()
+    for chunk in batched(wanted, FILES_PER_SCAN):
+        kinds = groupby(sorted(chunk), lambda row: row[kind])
+        scans = [scan(name, [_as_glob(row.address) for row in rows]) for name, rows in kinds]
+        reduce(DataFrame.union, scans).write.partitionBy(kind).parquet(folder, mode="append")
+    schema = f"line string, uri string, split_start bigint, number bigint, {kind} string"
+    lines = spark.read.schema(schema).parquet(*[folder] * files.exists(files.qualified(spark, folder)))
+
+    earlier = Window.partitionBy(kind, "uri").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (
+        lines.groupBy(*split)
+        .agg(F.count("*").alias("lines"), F.min("number").alias("first"))
+        .select(*split, (F.zeroifnull(F.sum("lines").over(earlier)) + 1 - F.col("first")).alias("shift"))
+        .withColumn("address", _address("uri"))
+    )
+    described = scratch_table(splits.join(found.withColumn("listed", F.lit(True)), [kind, "address"], "left"))
+    line_no = F.when(F.col("listed"), F.col("number") + F.col("shift"))
+    line_no = line_no.otherwise(F.raise_error(F.concat(F.lit("no listed file has the address "), "address")))
+    return lines.join(described, split, "left").select(*found.columns, "line", line_no.alias("line_no"))
 
 
-def _read_range(path: str, start: int, end: int) -> Iterator[tuple]:
-    with io.BufferedReader(files.open_file(path), 1 << 20) as stream:
-        if start:
-            stream.seek(start - 1)
-            stream.readline()
-        yield from line_blocks(stream, end - stream.tell())
+def join_lines(lines: DataFrame, texts: Sequence[str], tally: Sequence[str] = ()) -> DataFrame:
+    """Concatenate the ``texts`` of neighbouring rows of one ``file_id`` whose ``line_no`` follow each other.
 
+    That needs no shuffle, and leaves a few blocks to sort where there were millions of lines. ``tally`` columns are
+    summed, and any others keep their first value.
+    """
 
-def read_blocks(ranges: DataFrame) -> DataFrame:
-    """Add the blocks of lines that begin in each byte range. Lines are counted from the range's start."""
-    place = ["path", "range_start", "range_end"]
-    return flat_map(ranges.repartition(task_count(ranges.sparkSession), *place), _read_range, place, BLOCK)
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            follows = (np.diff(batch["file_id"]) == 0) & (np.diff(batch["line_no"]) == 1)
+            edges = np.flatnonzero(np.concatenate([[True], ~follows, [True]]))
+            columns = {name: batch[name].take(edges[:-1]) for name in batch.column_names}
+            columns |= {name: pc.binary_join(pa.ListArray.from_arrays(edges, batch[name]), "") for name in texts}
+            columns |= {name: np.add.reduceat(batch[name].to_numpy(), edges[:-1]) for name in tally}
+            yield pa.record_batch(columns)
+
+    return lines.mapInArrow(join, lines.schema)
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,37 +167,42 @@ def write_files(
 ) -> DataFrame:
     """Write one file per name and ``identity``, from its pieces' ``data`` in ``order``, once an action runs.
 
-    ``name`` gives the path segments below ``folder``. If several files claim one name, the later ones go to
-    ``duplicate-N/`` instead of replacing the first. Pieces are streamed to the file, never held together. The result
+    ``name`` gives the path segments below ``folder``, nulls left out. If several files claim one name, the later ones go
+    to ``duplicate-N/`` instead of replacing the first. Pieces are streamed to the file, never held together. The result
     has a row per file: its identity, the sums of the ``tally`` columns, ``path``, ``size_bytes`` and ``sha256``.
+
+    A path that can never be written gets an ``error`` and stops no other. Any other failure fails the task, to be retried.
     """
     folder = files.qualified(pieces.sparkSession, folder)
-    added = ", ".join([*(f"{column} bigint" for column in tally), "path string, size_bytes bigint, sha256 string"])
-    schema = StructType([pieces.schema[column] for column in identity] + StructType.fromDDL(added).fields).toNullable()
-    arrow_schema = to_arrow_schema(schema)
-
-    def write_file(segments: list[str], runs: Iterator[pa.RecordBatch]) -> pa.RecordBatch:
-        path = "/".join([folder, *map(files.safe_name, segments)])
-        digest, record = hashlib.sha256(), dict.fromkeys([*tally, "size_bytes"], 0)
-        with files.create_file(path) as stream:
-            for run in runs:
-                data = b"".join(run["data"].to_numpy(zero_copy_only=False))
-                digest.update(data)
-                record["size_bytes"] += stream.write(data)
-                record |= {column: record[column] + int(run[column].to_numpy().sum()) for column in tally}
-                record |= {column: run[column][0].as_py() for column in identity}
-        return pa.RecordBatch.from_pylist([{**record, "path": path, "sha256": digest.hexdigest()}], arrow_schema)
+    added = [*(f"{column} bigint" for column in tally), "path string, size_bytes bigint, sha256 string, error string"]
+    schema = StructType([*(pieces.schema[column] for column in identity), *StructType.fromDDL(", ".join(added))])
+    arrow_schema = to_arrow_schema(schema.toNullable())
+
+    def write_file(path: str, runs: Iterator[pa.RecordBatch]) -> dict:
+        digest, sums = hashlib.sha256(), dict.fromkeys([*tally, "size_bytes"], 0)
+        try:
+            with files.create_file(path) as stream:
+                for run in runs:
+                    data = b"".join(run["data"].to_numpy(zero_copy_only=False))
+                    digest.update(data)
+                    sums["size_bytes"] += stream.write(data)
+                    sums |= {column: sums[column] + int(run[column].to_numpy().sum()) for column in tally}
+        except files.LASTING_ERRORS as error:
+            return {"error": str(error)}
+        return {**sums, "sha256": digest.hexdigest()}
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for segments, claims in groupby(_runs(batches), lambda run: run["_name"][0].as_py()):
-            for copy, (_, runs) in enumerate(groupby(claims, lambda run: run["_file"][0].as_py())):
-                yield write_file([f"duplicate-{copy}", *segments] if copy else segments, runs)
+            owners = groupby(claims, lambda run: {column: run[column][0].as_py() for column in identity})
+            for copy, (owner, runs) in enumerate(owners):
+                path = "/".join([folder, *[f"duplicate-{copy}"] * bool(copy), *map(files.safe_name, segments)])
+                yield pa.RecordBatch.from_pylist([{**owner, "path": path, **write_file(path, runs)}], arrow_schema)
 
     return (
-        pieces.withColumns({"_name": F.array(*name), "data": F.col("data").cast("binary")})
+        pieces.withColumns({"_name": F.array_compact(F.array(*name)), "data": F.col("data").cast("binary")})
         .withColumn("_name_hash", F.xxhash64("_name"))
         .repartition(task_count(pieces.sparkSession), "_name_hash")
         .sortWithinPartitions("_name_hash", "_name", *identity, *order)
         .select("_name", F.xxhash64("_name_hash", *identity).alias("_file"), "data", *identity, *tally)
-        .mapInArrow(write_partition, schema)
+        .mapInArrow(write_partition, schema.toNullable())
     )

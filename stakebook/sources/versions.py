@@ -7,6 +7,7 @@ the leavings of a job that was killed. One writer at a time may use a parent fol
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterator
 from typing import Any, NamedTuple
 
@@ -20,14 +21,27 @@ class Version(NamedTuple):
     path: str
     summary: dict[str, Any]
 
+    @property
+    def number(self) -> int:
+        return number_of(self.path)
 
-def _names(folder: str) -> list[str]:
-    return sorted((name for name in files.names_in(folder) if name.startswith(_PREFIX)), reverse=True)
+    @property
+    def since(self) -> int:
+        """The number of the oldest version that this one replaces, or else its own."""
+        return 0 if self.summary.get("replaces_all") else self.summary.get("since", self.number)
+
+
+def number_of(path: str) -> int:
+    return int(path.rpartition(_PREFIX)[2])
+
+
+def all_paths(folder: str) -> list[str]:
+    """Every version folder, complete or not, newest first."""
+    return sorted((f"{folder}/{name}" for name in files.names_in(folder) if name.startswith(_PREFIX)), reverse=True)
 
 
 def next_path(folder: str) -> str:
-    names = _names(folder)
-    return f"{folder}/{_PREFIX}{int(names[0].removeprefix(_PREFIX)) + 1 if names else 1:09d}"
+    return f"{folder}/{_PREFIX}{max(map(number_of, all_paths(folder)), default=0) + 1:09d}"
 
 
 def publish(path: str, summary: dict[str, Any]) -> None:
@@ -35,17 +49,19 @@ def publish(path: str, summary: dict[str, Any]) -> None:
         stream.write(json.dumps(summary, indent=2).encode())
 
 
-def published(folder: str) -> Iterator[Version]:
-    """The complete versions, newest first."""
-    for name in _names(folder):
-        if files.exists(f"{folder}/{name}/{_SUMMARY}"):
-            with files.open_file(f"{folder}/{name}/{_SUMMARY}") as stream:
-                summary = json.loads(stream.read())
-            yield Version(f"{folder}/{name}", summary)
+def live(folder: str) -> Iterator[Version]:
+    """The complete versions that no later one replaces, newest first. The others aren't even opened."""
+    replaced_from = math.inf
+    for path in all_paths(folder):
+        if number_of(path) < replaced_from and files.exists(f"{path}/{_SUMMARY}"):
+            with files.open_file(f"{path}/{_SUMMARY}") as stream:
+                version = Version(path, json.loads(stream.read()))
+            replaced_from = version.since
+            yield version
 
 
 def latest(folder: str) -> Version:
-    version = next(published(folder), None)
+    version = next(live(folder), None)
     if version is None:
         raise FileNotFoundError(f"nothing has been published in {folder}")
     return version

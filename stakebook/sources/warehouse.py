@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import time
+from collections.abc import Collection, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakebook.functions.archive_names import load_order
 from stakebook.functions.tables import across_tables
-from stakebook.operators.dedupe import IGNORED, INSERTED, REJECTED, label_inserts
-from stakebook.operators.joins import keep_matching
+from stakebook.functions.values import complete_key_sql, unparsed_columns
+from stakebook.operators.dedupe import IGNORED, INSERTED, REJECTED, crowded_among, label_inserts
+from stakebook.operators.joins import look_up
 from stakebook.schemas import DEPENDENT_TABLES, INFOTABLE, SUBMISSION, TABLE_NAMES, TABLES, Table
 from stakebook.session import in_parallel, scratch_folder, scratch_table
 from stakebook.sources import files
@@ -19,29 +22,34 @@ from stakebook.sources.stored_table import StoredTable
 from stakebook.sources.versions import Version
 
 # Where a row came from. The two file names are null for rows that were unpacked elsewhere.
-_PROVENANCE = "zip_name string, archive_filename string, original_filename string, line_no bigint"
-_FILE_NAMES = ("archive_filename", "original_filename")
+FILE_NAMES = ("archive_filename", "original_filename")
+PROVENANCE = ("zip_name", *FILE_NAMES, "line_no")
 
 _QUARANTINE_REASONS = {REJECTED: "null in the key", IGNORED: "key already taken"}
 
 # A filing's rows share a file, in runs of this many keys, so that a huge filing is still written by many tasks.
 _KEYS_PER_RUN = 1 << 16
 
-# From this size on, finding the stored rows of a batch's filings is worth a second pass over the batch.
-NARROW_ABOVE_BYTES = 1 << 28
-
 _LOOKUP_OPTIONS = {
     "parquet.bloom.filter.enabled#accession_number": "true",
     "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.page.row.count.limit": "2000",
 }
 
 
+class Load(NamedTuple):
+    """What became of each row of a batch, as in ``Warehouse.outcomes``, and how long each table took to write."""
+
+    outcomes: DataFrame
+    seconds: dict[str, float]
+
+
 class Warehouse:
     """Typed tables that hold each key once. Without a path, a new one is made in the shared scratch space.
 
     A load writes all the rows that it is given, partitioned by outcome. The inserted ones are the table and the
-    others its quarantine, so both come from one pass and appear together. A lookup by accession number skips files
-    by their Bloom filters; holdings are sorted by cusip within files, so a lookup by cusip skips pages.
+    others its quarantine, so both come from one pass and appear together. A filing lies in one file, so a lookup by
+    accession number skips the others. Holdings are sorted by upper-cased cusip, so a lookup by that skips most pages.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
@@ -51,18 +59,31 @@ class Warehouse:
         self.unreadable_archives = StoredTable(
             spark, f"{self.path}/unreadable_archives", "archive_filename string, status string, error string"
         )
+        self.data_files = StoredTable(
+            spark, f"{self.path}/data_files", "archive_filename string, original_filename string, table_name string"
+        )
 
     @staticmethod
     def is_at(spark: SparkSession, path: str) -> bool:
         return any(name in TABLE_NAMES for name in files.names_in(f"{files.qualified(spark, path)}/tables"))
 
+    def delivered(self, table: Table) -> DataFrame:
+        """The rows of the table and of its quarantine, with their provenance, ``outcome`` and ``unparsed_…`` texts."""
+        return self._stored(table).read()
+
+    def typed(self, table: Table) -> DataFrame:
+        """The delivered rows with just their provenance."""
+        return self.delivered(table).selectExpr(*table.columns, *PROVENANCE)
+
     def loaded(self, table: Table, among: DataFrame | None = None) -> DataFrame:
         """The table's rows as they are now, with their provenance. ``among`` limits them to its accession numbers."""
-        return keep_matching(self._stored(table).read().where(f"outcome = '{INSERTED}'").drop("outcome"), among)
+        rows = self.delivered(table).where(f"outcome = '{INSERTED}'").selectExpr(*table.columns, *PROVENANCE)
+        return rows if among is None else look_up(rows, among)
 
-    def typed(self, table: Table) -> DataFrame:
-        """Every row that was delivered: the table's and its quarantine's."""
-        return self._stored(table).read().drop("outcome")
+    def holdings_in(self, cusips: Collection[str]) -> DataFrame:
+        """The loaded holdings of the securities with these upper-cased cusips."""
+        found = self.delivered(INFOTABLE).where(F.col("cusip_key").isin(list(cusips)) & (F.col("outcome") == INSERTED))
+        return found.selectExpr(*INFOTABLE.columns, *PROVENANCE)
 
     def filings_in(self, table: Table) -> DataFrame:
         """The table's distinct accession numbers."""
@@ -70,40 +91,47 @@ class Warehouse:
 
     def quarantine(self, table: Table) -> DataFrame:
         """The rows that loads turned away, each with its ``reason``."""
-        rows = self._stored(table).read().where(F.col("outcome") != INSERTED)
+        rows = self.delivered(table).where(F.col("outcome") != INSERTED)
         reasons = [F.when(F.col("outcome") == outcome, reason) for outcome, reason in _QUARANTINE_REASONS.items()]
         return rows.withColumn("reason", F.coalesce(*reasons))
 
     def outcomes(self) -> DataFrame:
         """Table name, accession number, provenance and outcome of every stored or quarantined row."""
-        return _outcomes({table: self._stored(table).read() for table in TABLES})
+        return across_tables(TABLES, lambda table: _outcomes(self.delivered(table)))
 
     def row_counts(self, name: str) -> DataFrame:
         """One row per table, with its present size in the column ``name``."""
         return count_per_table(self.outcomes(), **{name: F.col("outcome") == INSERTED})
 
-    def insert(self, batch: Mapping[Table, DataFrame], tag: str | None = None) -> DataFrame:
+    def insert(self, batch: Mapping[Table, DataFrame], tag: str | None = None) -> Load:
         """Add typed rows: stored rows win over new ones, and among new ones the first in load order.
 
-        The tables are written side by side and then published parent first. Returns the batch's ``outcomes``.
+        A row that an earlier load brought, with the same key from the same line of the same file, is turned away
+        without being stored again. The tables are written side by side and then published parent first.
         """
         tables = [table for table in TABLES if table in batch]
-        stored = {table: self._stored(table) for table in tables}
 
-        def write(table: Table) -> Version:
-            return stored[table].prepare(self._label(table, batch[table]), tag)
+        def write(table: Table) -> tuple[Version, DataFrame | None, float]:
+            started, stored = time.monotonic(), self._stored(table)
+            if version := stored.written_as(tag):
+                return version, None, 0.0
+            labelled, replayed = self._label(table, _completed(table, batch[table]))
+            return stored.prepare(_in_file_order(table, labelled), tag), replayed, time.monotonic() - started
 
-        written = in_parallel(self.spark, write, tables)
-        return _outcomes({table: stored[table].commit(version) for table, version in zip(tables, written)})
+        outcomes, seconds = {}, {}
+        for table, (version, replayed, taken) in zip(tables, in_parallel(self.spark, write, tables), strict=True):
+            stored_now, seconds[table.name] = _outcomes(self._stored(table).commit(version)), taken
+            outcomes[table] = stored_now if replayed is None else stored_now.union(replayed)
+        return Load(across_tables(tables, outcomes.get), seconds)
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Store typed rows with distinct keys, replacing the stored rows that have those keys."""
-        rows = _in_file_order(table, _with_file_names(rows).withColumn("outcome", F.lit(INSERTED)))
-        self._stored(table).merge(rows.select(*table.key, "outcome"), rows)
+        rows = _completed(table, rows).withColumn("outcome", F.lit(INSERTED))
+        self._stored(table).merge(rows.select(*table.key, "outcome"), _in_file_order(table, rows))
 
     def delete_filings(self, accession_numbers: DataFrame) -> None:
-        """Remove filings from all seven tables. The parent goes last, so an interruption leaves no orphans."""
-        doomed = accession_numbers.select("accession_number", F.lit(INSERTED).alias("outcome"))
+        """Remove filings from the tables and their quarantine. The parent goes last, so a stop leaves no orphans."""
+        doomed = accession_numbers.select("accession_number")
         in_parallel(self.spark, lambda table: self._stored(table).merge(doomed), DEPENDENT_TABLES)
         self._stored(SUBMISSION).merge(doomed)
 
@@ -111,36 +139,61 @@ class Warehouse:
         """Empty the given tables, or all seven, with their quarantine. Schemas and ledger marks stay."""
         for table in reversed(tables or TABLES):
             self._stored(table).truncate()
+        emptied = [table.name for table in tables or TABLES]
+        self.data_files.replace(self.data_files.read().where(~F.col("table_name").isin(emptied)))
 
     def compact(self) -> None:
-        """Rewrite each table into few files. Worth doing now and then after many small loads."""
+        """Rewrite each table into few files, without the rows that were deleted or replaced."""
         for table in TABLES:
-            stored = self._stored(table)
-            stored.compact(_in_file_order(table, stored.read().hint("rebalance", "accession_number")))
+            self._stored(table).compact()
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders of the seven tables that may be deleted; see ``StoredTable.obsolete_folders``."""
+        return [folder for table in TABLES for folder in self._stored(table).obsolete_folders()]
 
     def _stored(self, table: Table) -> StoredTable:
-        schema = f"{table.schema}, {_PROVENANCE}, outcome string"
-        options = _LOOKUP_OPTIONS if table is INFOTABLE else None
-        return StoredTable(self.spark, f"{self.path}/tables/{table.name}", schema, ["outcome"], options)
-
-    def _stored_rivals(self, table: Table, rows: DataFrame) -> DataFrame | None:
-        """The stored rows whose keys the new ones may want. Of a large table, only the batch's filings are shuffled."""
-        size = self._stored(table).size_in_bytes()
-        if size > NARROW_ABOVE_BYTES:
-            return self.loaded(table, among=scratch_table(rows.select("accession_number").distinct()))
-        return self.loaded(table) if size else None
-
-    def _label(self, table: Table, rows: DataFrame) -> DataFrame:
+        texts = [*PROVENANCE[:-1], *unparsed_columns(table), *["cusip_key"] * (table is INFOTABLE), "outcome"]
+        return StoredTable(
+            self.spark,
+            f"{self.path}/tables/{table.name}",
+            ", ".join([table.schema, "line_no bigint", *(f"{name} string" for name in texts)]),
+            partition_by=["outcome"],
+            options=_LOOKUP_OPTIONS if table is INFOTABLE else None,
+            arrange=lambda rows: _in_file_order(table, rows.hint("rebalance", "accession_number")),
+        )
+
+    def _label(self, table: Table, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The new rows with their outcomes, and the outcomes of those that an earlier load has brought already.
+
+        A first pass over just the keys counts the batch's rows per filing. That tells which stored rows matter and
+        where a key is hot, so the full rows need only one shuffle.
+        """
         run = F.expr(f"{table.second_key or 0} DIV {_KEYS_PER_RUN} AS _run")
-        rivals = self._stored_rivals(table, rows)
+        cluster, taken_keys, replayed = ["accession_number", "_run"], None, None
+        census = rows.groupBy("accession_number", run, "zip_name").count()
+        if self._stored(table).exists():
+            census = scratch_table(census)
+            taken_keys = self.loaded(table, among=census.select("accession_number").distinct()).select(*table.key, run)
+            rows, replayed = self._without_replayed(table, rows, census)
         labelled = label_inserts(
-            _with_file_names(rows).select("*", run, load_order()[0].alias("_window_day")),
+            rows.select("*", run, load_order()[0].alias("_window_day")),
             key=[*table.key, "_run"],
-            order=["_window_day", "zip_name", *_FILE_NAMES, "line_no"],
-            taken_keys=None if rivals is None else rivals.select(*table.key, run),
-            cluster_by=["accession_number", "_run"],
+            order=["_window_day", *PROVENANCE],
+            taken_keys=taken_keys,
+            cluster_by=cluster,
+            crowded=crowded_among(census, cluster),
         )
-        return _in_file_order(table, labelled)
+        return labelled, replayed
+
+    def _without_replayed(self, table: Table, rows: DataFrame, census: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        line = F.struct(*table.key, *PROVENANCE).alias("_line")
+        earlier = look_up(self.delivered(table), census.select("zip_name").distinct()).select(line)
+        if earlier.isEmpty():
+            return rows, None
+        rows = rows.select("*", line)
+        outcome = F.expr(f"if({complete_key_sql(table)}, '{IGNORED}', '{REJECTED}')")
+        replayed = rows.join(earlier, "_line", "left_semi").withColumn("outcome", outcome)
+        return rows.join(earlier, "_line", "left_anti").drop("_line"), scratch_table(_outcomes(replayed))
 
 
 def count_per_table(rows: DataFrame, **conditions: Column) -> DataFrame:
@@ -151,14 +204,15 @@ def count_per_table(rows: DataFrame, **conditions: Column) -> DataFrame:
     return counted.agg(*(F.count_if(name).alias(name) for name in conditions))
 
 
-def _with_file_names(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", *(f"string(NULL) AS {name}" for name in _FILE_NAMES if name not in rows.columns))
+def _completed(table: Table, rows: DataFrame) -> DataFrame:
+    """Typed rows with all the columns that are stored beside the table's own."""
+    absent = [f"string(NULL) AS {name}" for name in (*FILE_NAMES, *unparsed_columns(table)) if name not in rows.columns]
+    return rows.drop("outcome").selectExpr("*", *absent, *["upper(cusip) AS cusip_key"] * (table is INFOTABLE))
 
 
 def _in_file_order(table: Table, rows: DataFrame) -> DataFrame:
-    return rows.sortWithinPartitions("outcome", "cusip" if table is INFOTABLE else "accession_number")
+    return rows.sortWithinPartitions("outcome", "cusip_key" if table is INFOTABLE else "accession_number")
 
 
-def _outcomes(rows_by_table: Mapping[Table, DataFrame]) -> DataFrame:
-    columns = ["accession_number", "zip_name", *_FILE_NAMES, "outcome"]
-    return across_tables(rows_by_table, lambda table: rows_by_table[table].selectExpr(*columns))
+def _outcomes(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("accession_number", "zip_name", *FILE_NAMES, "outcome")

@@ -10,7 +10,7 @@ from stakebook.plans.ingest.loading import load_archives
 from stakebook.session import scratch_folder
 from stakebook.sources.dataset import Dataset
 from stakebook.sources.warehouse import Warehouse
-from stakebook.streaming.replay import DEFAULT_BATCHES, drain, replay
+from stakebook.streaming.replay import BatchSize, drain, replay
 
 
 def ingest_archives(archives: DataFrame, state: str) -> Warehouse:
@@ -25,11 +25,11 @@ def ingest_archives(archives: DataFrame, state: str) -> Warehouse:
 
 
 def stream_archive_ingest(
-    spark: SparkSession, folder: str, state: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, folder: str, state: str | None = None, batch: BatchSize = BatchSize()
 ) -> DataFrame:
     """Stream the archives into the seven tables; per table and filing, the rows stored and the deliveries."""
     state = state or scratch_folder(spark, "archive-stream")
-    warehouse = ingest_archives(replay(Dataset(spark, folder), "archives", state, batches), state)
+    warehouse = ingest_archives(replay(Dataset(spark, folder), "archives", batch), state)
     return (
         warehouse.outcomes()
         .where(F.col("outcome") != REJECTED)

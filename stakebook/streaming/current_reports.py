@@ -9,7 +9,7 @@ from stakebook.functions.archive_names import load_order
 from stakebook.functions.filings import quarter_end
 from stakebook.functions.values import complete_key_sql, type_rows
 from stakebook.operators.dedupe import first_per_key
-from stakebook.operators.joins import skew_join
+from stakebook.operators.joins import keep_matching, look_up
 from stakebook.plans.holdings.amendments import (
     ADDITION,
     BASE,
@@ -23,7 +23,7 @@ from stakebook.schemas import COVERPAGE, SUBMISSION
 from stakebook.session import checkpoint, scratch_folder, scratch_table
 from stakebook.sources.dataset import Dataset
 from stakebook.sources.stored_table import StoredTable
-from stakebook.streaming.replay import DEFAULT_BATCHES, drain, replay
+from stakebook.streaming.replay import BatchSize, drain, replay
 
 CURRENT_REPORTS = (
     "cik string, period date, base_accession string, additions array<string>, superseded bigint, last_filing_date date"
@@ -50,34 +50,37 @@ def track_reports(submissions: DataFrame, coverpages: DataFrame, state: str) ->
     """Keep the table ``state/reports`` up to date with a stream of raw submissions, and return it.
 
     A late delivery can displace a filing and move it to another manager or quarter. So the deliveries are logged, and
-    each batch recomputes the reports that any delivery of its filings has ever pointed to, and no others.
+    each batch recomputes the reports that any delivery of its filings has ever pointed to, and no others. The log
+    is kept sorted by quarter, so a batch skips the quarters that it doesn't touch.
     """
-    deliveries = StoredTable(submissions.sparkSession, f"{state}/deliveries", _DELIVERIES)
+    deliveries = StoredTable(
+        submissions.sparkSession,
+        f"{state}/deliveries",
+        _DELIVERIES,
+        options={"parquet.bloom.filter.enabled#accession_number": "true", "parquet.bloom.filter.adaptive.enabled": "true"},
+        arrange=lambda rows: rows.sort("period", "accession_number"),
+    )
     reports = StoredTable(submissions.sparkSession, f"{state}/reports", CURRENT_REPORTS)
 
     def update(batch: DataFrame, tag: str) -> None:
         typed = type_rows(batch, SUBMISSION).where(complete_key_sql(SUBMISSION))
         arrived = deliveries.append(typed.withColumn("period", quarter_end("periodofreport")), tag)
-        log = deliveries.read()
-
-        def related(rows: DataFrame, by: list[str]) -> DataFrame:
-            return skew_join(log, rows.select(by), by, "left_semi")
-
-        touched = checkpoint(related(arrived, SUBMISSION.key).select(REPORT).distinct())
-        rivals = related(related(touched, REPORT), SUBMISSION.key)
-        winners = first_per_key(rivals, SUBMISSION.key, load_order("line_no"))
-        described = checkpoint(describe_filings(skew_join(winners, touched, REPORT, "left_semi"), coverpages))
-        reports.merge(touched, _summarize(described))
+        log, key = deliveries.read(), SUBMISSION.key
+        touched = scratch_table(look_up(log, arrived.select(key).distinct()).select(REPORT).distinct())
+        of_those_quarters = look_up(log, touched.select("period").distinct())
+        rivals = look_up(log, scratch_table(keep_matching(of_those_quarters, touched).select(key).distinct()))
+        winners = keep_matching(first_per_key(rivals, key, load_order("line_no")), touched)
+        reports.merge(touched, _summarize(checkpoint(describe_filings(winners, coverpages))))
 
     drain(submissions, state, update)
     return reports.read()
 
 
 def stream_current_reports(
-    spark: SparkSession, folder: str, state: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, folder: str, state: str | None = None, batch: BatchSize = BatchSize()
 ) -> DataFrame:
     """Stream the submissions; per manager and quarter, the base filing, its additions and how many it superseded."""
     dataset = Dataset(spark, folder)
     state = state or scratch_folder(spark, "report-stream")
     coverpages = scratch_table(dataset.loaded(COVERPAGE).select(COVER_COLUMNS))
-    return track_reports(replay(dataset, SUBMISSION.name, state, batches), coverpages, state)
+    return track_reports(replay(dataset, SUBMISSION.name, batch), coverpages, state)

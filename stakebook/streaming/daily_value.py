@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from stakebook.functions.archive_names import load_position
 from stakebook.functions.filings import EXACT, dollar_value, total
 from stakebook.functions.values import complete_key_sql, type_rows
-from stakebook.operators.joins import skew_join
+from stakebook.operators.joins import keep_matching, look_up
 from stakebook.schemas import INFOTABLE, SUBMISSION, Table
 from stakebook.session import scratch_folder
 from stakebook.sources.dataset import Dataset
 from stakebook.sources.stored_table import StoredTable
-from stakebook.streaming.replay import DEFAULT_BATCHES, drain, replay
+from stakebook.streaming.replay import BatchSize, drain, replay
 
 DAILY_TOTALS = f"filing_date date, filings bigint, holdings bigint, value_usd {EXACT}"
 
@@ -39,10 +39,9 @@ def _deliveries(raw: DataFrame, table: Table, payload: str) -> DataFrame:
     return typed.select(*table.key, load_position("line_no").alias("position"), payload)
 
 
-def _touched(log: StoredTable, arrived: DataFrame, tag: str) -> DataFrame:
-    """All logged rows of the filings that have just got one, with ``is_old`` for those of earlier batches."""
-    rows = skew_join(log.read(), arrived.select("accession_number").distinct(), "accession_number", "left_semi")
-    return rows.withColumn("is_old", F.col("batch") != tag)
+def _touched(log: DataFrame, arrived: DataFrame, tag: str) -> DataFrame:
+    """The logged rows of the filings that have just got one, with ``is_old`` for those of earlier batches."""
+    return keep_matching(log, arrived.select("accession_number").distinct()).withColumn("is_old", F.col("batch") != tag)
 
 
 def _filing_changes(deliveries: DataFrame) -> DataFrame:
@@ -81,20 +80,22 @@ def _day_changes(changes: DataFrame) -> DataFrame:
 def total_by_day(submissions: DataFrame, holdings: DataFrame, state: str) -> DataFrame:
     """Keep the table ``state/days`` up to date with streams of raw submissions and holdings, and return it.
 
-    Holdings without a submission wait, already summed, in ``state/filings``.
+    Holdings without a submission wait, already summed, in ``state/filings``. That table also tells which earlier
+    batches brought rows of a filing, so a batch reads only those parts of the much larger log of holdings.
     """
     spark = submissions.sparkSession
-    deliveries = StoredTable(spark, f"{state}/deliveries", _DELIVERIES)
+    deliveries = StoredTable(spark, f"{state}/deliveries", _DELIVERIES, arrange=lambda rows: rows.sortWithinPartitions("batch"))
     filings = StoredTable(spark, f"{state}/filings", _FILING_CHANGES)
     days = StoredTable(spark, f"{state}/days", DAILY_TOTALS)
 
     def update(batch: DataFrame, tag: str) -> None:
         arrived = deliveries.append(batch.withColumn("batch", F.lit(tag)), tag)
-        changes = _filing_changes(_touched(deliveries, arrived, tag))
+        earlier_batches = _touched(filings.read(), arrived, tag).where("is_old").select("batch").distinct()
+        changes = _filing_changes(_touched(look_up(deliveries.read(), earlier_batches).union(arrived), arrived, tag))
         changed = filings.append(changes.withColumn("batch", F.lit(tag)), tag)
         totals = (
             days.read()
-            .unionByName(_day_changes(_touched(filings, changed, tag)))
+            .unionByName(_day_changes(_touched(filings.read(), changed, tag)))
             .groupBy("filing_date")
             .agg(
                 F.sum("filings").alias("filings"),
@@ -112,11 +113,10 @@ def total_by_day(submissions: DataFrame, holdings: DataFrame, state: str) -> Dat
 
 
 def stream_daily_filed_value(
-    spark: SparkSession, folder: str, state: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, folder: str, state: str | None = None, batch: BatchSize = BatchSize()
 ) -> DataFrame:
     """Stream the submissions and the holdings; per filing day, the filings, their holdings and their dollars."""
     dataset = Dataset(spark, folder)
     state = state or scratch_folder(spark, "value-stream")
-    columns = [*INFOTABLE.key, "value", "zip_name", "line_no"]
-    holdings = replay(dataset, INFOTABLE.name, state, batches, columns)
-    return total_by_day(replay(dataset, SUBMISSION.name, state, batches), holdings, state)
+    holdings = replay(dataset, INFOTABLE.name, batch)
+    return total_by_day(replay(dataset, SUBMISSION.name, batch), holdings, state)

@@ -5,25 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakebook.operators.dedupe import first_per_key
 from stakebook.plans.assistant.answer_formats import RECORDING, WEBDATA, with_answers
-from stakebook.session import scratch_folder
+from stakebook.session import scratch_folder, scratch_table
 from stakebook.sources.dataset import Dataset
 from stakebook.sources.stored_table import StoredTable
-from stakebook.streaming.replay import DEFAULT_BATCHES, drain, replay
+from stakebook.streaming.replay import BatchSize, drain, replay
 
 HOURLY_USAGE = (
     "hour_start timestamp, provider string, model string, calls bigint, total_tokens bigint, max_seconds double,"
     " invalid_answers bigint"
 )
 _HOUR = ["hour_start", "provider", "model"]
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+}
 
 
 def monitor_usage(calls: DataFrame, state: str) -> DataFrame:
     """Keep the table ``state/usage`` up to date with a stream of calls, and return it.
 
     There is no watermark, because a call counts once however late it or its repeat comes. The state is therefore one
-    id per call; on a long-running stream, keep it in RocksDB.
+    id per call, which RocksDB keeps on disk. A batch writes only the hours that it changed.
     """
     usage = StoredTable(calls.sparkSession, f"{state}/usage", HOURLY_USAGE)
     hourly = (
@@ -42,15 +44,16 @@ def monitor_usage(calls: DataFrame, state: str) -> DataFrame:
 
     def upsert(updated: DataFrame, tag: str) -> None:
         # Untagged on purpose: a repeated batch must be computed again for Spark to commit its state.
-        usage.replace(first_per_key(updated.unionByName(usage.read()), _HOUR, [F.desc("calls")]))
+        updated = scratch_table(updated)
+        usage.merge(updated.select(_HOUR), updated)
 
-    drain(hourly, state, upsert, mode="update")
+    drain(hourly, state, upsert, mode="update", settings=_STATE_ON_DISK)
     return usage.read()
 
 
 def stream_model_usage(
-    spark: SparkSession, folder: str, state: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, folder: str, state: str | None = None, batch: BatchSize = BatchSize()
 ) -> DataFrame:
     """Stream the model calls; per UTC hour and model, the volume, tokens, slowest call and unusable answers."""
     state = state or scratch_folder(spark, "usage-stream")
-    return monitor_usage(replay(Dataset(spark, folder), "model_calls", state, batches), state)
+    return monitor_usage(replay(Dataset(spark, folder), "model_calls", batch), state)

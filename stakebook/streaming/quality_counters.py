@@ -10,7 +10,7 @@ from stakebook.schemas import INFOTABLE
 from stakebook.session import scratch_folder
 from stakebook.sources.dataset import Dataset
 from stakebook.sources.stored_table import StoredTable
-from stakebook.streaming.replay import DEFAULT_BATCHES, drain, replay
+from stakebook.streaming.replay import BatchSize, drain, replay
 
 ALERT_PERCENT = 2
 
@@ -42,9 +42,8 @@ def count_quality(holdings: DataFrame, state: str) -> DataFrame:
 
 
 def stream_quality_counters(
-    spark: SparkSession, folder: str, state: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, folder: str, state: str | None = None, batch: BatchSize = BatchSize()
 ) -> DataFrame:
     """Stream the raw holdings; per archive, its faulty rows and an alert if over two percent lack a value."""
     state = state or scratch_folder(spark, "quality-stream")
-    columns = ["zip_name", "accession_number", "cusip", *(field.raw_name for field in INFOTABLE.parsed_fields)]
-    return count_quality(replay(Dataset(spark, folder), INFOTABLE.name, state, batches, columns), state)
+    return count_quality(replay(Dataset(spark, folder), INFOTABLE.name, batch), state)

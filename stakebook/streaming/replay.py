@@ -2,54 +2,57 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from stakebook.sources import files, versions
 from stakebook.sources.dataset import INPUT_SCHEMAS, Dataset
 
-DEFAULT_BATCHES = 3
-_BYTES_WORTH_A_TASK = 1 << 19
 
+@dataclass(frozen=True)
+class BatchSize:
+    """How much input one batch takes: so many ``files`` if that is given, else whole files up to ``size_bytes``."""
 
-def _cut_into_files(rows: DataFrame, size: int, folder: str, batches: int) -> str:
-    """Copy the rows, once, to enough files to give each batch one per core; return where they are."""
-    if not any(versions.published(folder)):
-        rows_per_batch = max(math.ceil(rows.count() / batches), 1)
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        files_per_batch = min(cores, math.ceil(size / batches / _BYTES_WORTH_A_TASK))
-        parts = versions.next_path(folder)
-        rows.write.option("maxRecordsPerFile", math.ceil(rows_per_batch / files_per_batch)).parquet(parts)
-        versions.publish(parts, {})
-    return versions.latest(folder).path
+    files: int | None = None
+    size_bytes: int = 1 << 34
 
+    def options(self) -> dict[str, int]:
+        return {"maxFilesPerTrigger": self.files} if self.files else {"maxBytesPerTrigger": self.size_bytes}
 
-def replay(dataset: Dataset, name: str, state: str, batches: int, columns: Sequence[str] = ("*",)) -> DataFrame:
-    """A table as a stream with its declared schema, whose present files make about so many batches.
 
-    A folder of Parquet files is read in place, and files that are added later arrive in later runs. A single file
-    can't be read in parts, so the ``columns`` that the job needs are first copied to several files under ``state``.
-    """
-    spark, schema = dataset.spark, INPUT_SCHEMAS[name]
-    source = files.qualified(spark, dataset.path(name))
-    if files.is_file(source):
-        arrivals = files.qualified(spark, f"{state}/arrivals/{name}")
-        source = _cut_into_files(dataset.table(name).select(*columns), files.size_of(source), arrivals, batches)
-    files_per_batch = max(math.ceil(len(spark.read.schema(schema).parquet(source).inputFiles()) / batches), 1)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+def replay(dataset: Dataset, name: str, batch: BatchSize) -> DataFrame:
+    """A table's files as a stream with its declared schema. Each arrives once, so new rows must come as new files."""
+    reader = dataset.spark.readStream.schema(INPUT_SCHEMAS[name]).options(**batch.options())
+    # Spark streams a single file only if a pattern names it.
+    return reader.parquet(dataset.path(f"{{{name}}}"))
 
 
-def drain(stream: DataFrame, state: str, apply: Callable[[DataFrame, str], object], mode: str = "append") -> None:
+def drain(
+    stream: DataFrame,
+    state: str,
+    apply: Callable[[DataFrame, str], object],
+    mode: str = "append",
+    settings: Mapping[str, str] | None = None,
+) -> None:
     """Pass each batch that has arrived to ``apply``, and return when none is left.
 
     After a stop, the unfinished batch comes again with the same rows and the same tag, by which stored tables know
-    the writes that they already have.
+    the writes that they already have. A stream copies the session's settings as it starts, so ``settings`` hold for
+    this stream alone.
     """
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         apply(batch, f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}/{number}")
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{state}/checkpoint")
-    writer.foreachBatch(apply_batch).trigger(availableNow=True).start().awaitTermination()
+    conf = stream.sparkSession.conf
+    before = {name: conf.get(name) for name in settings or {}}
+    try:
+        for name in before:
+            conf.set(name, settings[name])
+        query = writer.foreachBatch(apply_batch).trigger(availableNow=True).start()
+    finally:
+        for name, value in before.items():
+            conf.set(name, value)
+    query.awaitTermination()

@@ -18,6 +18,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "local[*,2]",
         {
             CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
@@ -35,6 +36,8 @@ def cluster_like(spark: SparkSession) -> Iterator[None]:
 
 @pytest.fixture(scope="session")
 def sample() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR doesn't name the folder with the sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -24,6 +24,9 @@ CLUSTER_LIKE = {
     "spark.sql.session.timeZone": "Asia/Kolkata",
 }
 
+# Makes Spark read even a small text file in several splits.
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.maxPartitionNum": "8"}
+
 
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:

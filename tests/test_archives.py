@@ -5,6 +5,8 @@ from hashlib import sha256
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from stakebook.functions.archive_names import MemberFilter
 from stakebook.plans.ingest.extraction import (
@@ -20,13 +22,15 @@ from stakebook.plans.ingest.normalizing import (
     normalize_archive_files,
     read_archive_holdings,
 )
+from stakebook.plans.ingest.staged_loading import load_staged, staged_files_of
 from stakebook.plans.quality.archives import archive_health, archive_layout_check, validate_against_metadata
-from stakebook.schemas import TABLE_NAMES
-from stakebook.sources import text_files
+from stakebook.schemas import COVERPAGE, TABLE_NAMES
+from stakebook.sources.archives import archives_in, list_members, unpack
 from stakebook.sources.manifests import read_totals
+from stakebook.sources.warehouse import Warehouse
 from tests.support import plain_archives as plain
 from tests.support.building import archive_row, pack, read_table, write_dataset
-from tests.support.comparing import assert_rows
+from tests.support.comparing import SMALL_SPLITS, assert_rows, settings
 
 
 def content_of(address: str) -> bytes:
@@ -91,8 +95,7 @@ def test_holdings_are_bound_by_header_name(spark, folder):
     assert_rows(read_archive_holdings(spark, folder), expected)
 
 
-def test_staged_files_hold_the_typed_rows_in_file_order(spark, folder, tmp_path, monkeypatch):
-    monkeypatch.setattr(text_files, "RANGE_BYTES", 5000)
+def test_staged_files_hold_the_typed_rows_in_file_order(spark, folder, tmp_path):
     files, expected = plain.data_files(folder), []
     for file in files:
         values = [value for row in file.typed_rows().values() for value in row]
@@ -101,7 +104,8 @@ def test_staged_files_hold_the_typed_rows_in_file_order(spark, folder, tmp_path,
         outcome = ("ok", name) if file.split()[0] else ("no_header", None)
         counts = (len(file.raw_rows()), values.count(None), values.count(None) - blanks, len(file.staged()))
         expected.append((file.archive, file.path, file.table_name, *outcome, *counts))
-    assert_rows(normalize_archive_files(spark, folder, str(tmp_path)), expected)
+    with settings(spark, SMALL_SPLITS | {"spark.sql.files.maxPartitionBytes": "5000"}):
+        assert_rows(normalize_archive_files(spark, folder, str(tmp_path)), expected)
 
     entries = NORMALIZATION_MANIFEST.read(spark, f"{tmp_path}/staged/manifest").where("status = 'ok'").collect()
     written = {
@@ -134,6 +138,20 @@ def test_normalizing_reports_the_files_that_it_cannot_stage(spark, tmp_path):
     assert_rows(normalize(extracted, f"{tmp_path}/one", table="SUBMISSION").select("status"), [("ok",)])
 
 
+def test_a_staged_file_that_cannot_be_written_stops_no_other(spark, tmp_path):
+    (tmp_path / "raw").mkdir()
+    for name in ("q__cover_1.tsv", "q__cover_2.tsv"):
+        (tmp_path / "raw" / name).write_text("accession_number\na\n")
+    (tmp_path / "out/files/q__cover_1_normalized.tsv/in the way").mkdir(parents=True)
+    entries = normalize(extracted_files_in(spark, f"{tmp_path}/raw"), f"{tmp_path}/out")
+    outcomes = entries.selectExpr("original_filename", "status", "rows_written", "error IS NULL", "normalized_path IS NULL")
+    assert_rows(outcomes, [("cover_1.tsv", "failed", 0, False, True), ("cover_2.tsv", "ok", 1, True, False)])
+
+    warehouse = Warehouse(spark)
+    load_staged(warehouse, staged_files_of(spark, f"{tmp_path}/out/manifest"), table="coverpage")
+    assert warehouse.loaded(COVERPAGE).count() == 1 and warehouse.ledger.marked_tables().isEmpty()
+
+
 def test_files_unpacked_elsewhere_are_found_in_both_layouts(spark, tmp_path):
     for name in ("raw/2023q1_a__SUBMISSION.tsv", "raw/2023q2_a/cover.txt", "raw/2023q2_a/readme_info.txt"):
         (tmp_path / name).parent.mkdir(exist_ok=True)
@@ -176,6 +194,25 @@ def test_damage_is_found_wherever_it_lies(spark, tmp_path):
     folder = write_dataset(tmp_path, archives=[archive_row(name, content) for name, content in damaged.items()])
     assert_rows(archive_health(spark, folder).select("filename", "status"), [(name, "corrupt") for name in damaged])
 
+    (tmp_path / "downloads").mkdir()
+    for name, content in damaged.items():
+        (tmp_path / "downloads" / name).write_bytes(content)
+    unpacked = unpack(archives_in(spark, f"{tmp_path}/downloads"))
+    assert_rows(unpacked.select("archive_filename", "status"), [(name, "corrupt") for name in damaged])
+
+
+def test_an_unreachable_archive_fails_its_task_instead_of_counting_as_corrupt(spark, tmp_path):
+    lost = spark.createDataFrame([("lost.zip", f"{tmp_path}/lost.zip")], ["filename", "path"])
+    with pytest.raises(PythonException, match="StorageError"):
+        list_members(lost).collect()
+
+
+def test_unwanted_members_never_leave_the_unpacking_task(spark):
+    content = pack("a.zip", {"info.tsv": b"\n" * 50_000 + b"cik\n1\n", "scan.pdf": b"x" * 100_000})
+    members = unpack(spark.createDataFrame([("a.zip", content)], ["filename", "content"])).dropna(subset="size_bytes")
+    sizes = members.groupBy("original_filename").agg(F.sum(F.length("data")), F.every(F.col("header") == "cik"))
+    assert_rows(sizes, [("info.tsv", 50_006, True), ("scan.pdf", None, False)])
+
 
 def test_layout_check(spark, folder):
     expected = []

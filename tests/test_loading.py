@@ -10,6 +10,7 @@ from stakebook.plans.holdings.positions import effective_positions
 from stakebook.plans.holdings.refresh import POSITIONS, refresh_positions_incrementally
 from stakebook.plans.ingest.end_to_end import MISSING_ARCHIVES, Ingest, StageFailed, ingest_end_to_end
 from stakebook.plans.ingest.export import RoundTripError, export_staged_holdings
+from stakebook.plans.ingest.load_reports import LOAD_REPORT
 from stakebook.plans.ingest.loading import (
     incremental_archive_load,
     load_holdings,
@@ -21,7 +22,6 @@ from stakebook.plans.ingest.maintenance import cascade_delete_filings, rebuild_f
 from stakebook.plans.ingest.staged_loading import FILE_REPORT, load_staged, staged_files_in, staged_files_of
 from stakebook.plans.quality.filings import reconcile_other_managers
 from stakebook.schemas import INFOTABLE, SUBMISSION, SUMMARYPAGE, TABLES
-from stakebook.sources import text_files
 from stakebook.sources.dataset import Dataset
 from stakebook.sources.ledger import Ledger
 from stakebook.sources.stored_table import StoredTable
@@ -29,7 +29,7 @@ from stakebook.sources.warehouse import Warehouse
 from tests.support import plain_archives as plain
 from tests.support import plain_pages
 from tests.support.building import at, read_table, write_dataset
-from tests.support.comparing import assert_matches_sql, assert_rows, sql_rows
+from tests.support.comparing import SMALL_SPLITS, assert_matches_sql, assert_rows, settings, sql_rows
 
 
 def assert_stores(warehouse: Warehouse, outcomes: list[tuple]) -> None:
@@ -139,15 +139,27 @@ def test_dropped_holdings_are_quarantined_and_loading_twice_changes_nothing(spar
         assert_rows(quarantine.select("value", "reason"), [(20, "key already taken"), (30, "null in the key")])
 
 
-@pytest.mark.parametrize("narrow_above", [0, 1 << 40])
-def test_stored_rows_win_before_and_after_compacting(spark, tmp_path, monkeypatch, narrow_above):
-    monkeypatch.setattr("stakebook.sources.warehouse.NARROW_ABOVE_BYTES", narrow_above)
+def test_a_crash_before_the_mark_and_forced_imports_store_nothing_twice(spark, tmp_path):
+    rows = [*[{**holding("a", 1, 10), "line_no": 99}] * 2, holding("a", 1, 20, "2024q1_a"), holding("b", 1, 5), holding(None, 1, 30)]
+    folder, warehouse = write_dataset(tmp_path, infotable=rows), Warehouse(spark)
+    warehouse.insert({INFOTABLE: Dataset(spark, folder).delivered(INFOTABLE)})
+    for _ in range(2):
+        assert_rows(load_holdings(spark, folder, warehouse.path).select("value", "copies"), [(10, 3), (5, 1)])
+        outcomes = load_raw_tables(warehouse, Dataset(spark, folder), [INFOTABLE], force=True)
+        assert_rows(outcomes.groupBy("outcome").count(), [("ignored", 4), ("rejected", 1)])
+    assert_rows(warehouse.quarantine(INFOTABLE).select("value"), [(10,), (20,), (30,)])
+
+
+@pytest.mark.parametrize("limit", [1, 1000])
+def test_stored_rows_win_before_and_after_compacting(spark, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr("stakebook.operators.joins.MAX_LISTED_KEYS", limit)
+    monkeypatch.setattr("stakebook.operators.dedupe.CROWDED_ROWS", limit)
     rows = [holding("a", 1, 10, "late"), holding("b", 1, 20, "late"), holding("a", 1, 30), holding("a", 2, 40)]
     typed, warehouse = Dataset(spark, write_dataset(tmp_path, infotable=rows)).typed(INFOTABLE), Warehouse(spark)
     for zip_name in ("late", "2023q1_a"):
         warehouse.insert({INFOTABLE: typed.where(f"zip_name = '{zip_name}'")})
     warehouse.compact()
-    assert warehouse.insert({INFOTABLE: typed}).where("outcome = 'inserted'").isEmpty()
+    assert warehouse.insert({INFOTABLE: typed}).outcomes.where("outcome = 'inserted'").isEmpty()
     assert_rows(warehouse.loaded(INFOTABLE).select("value"), [(10,), (20,), (40,)])
 
 
@@ -182,12 +194,11 @@ def test_export_notices_a_value_that_would_not_read_back(spark, tmp_path):
         export_staged_holdings(spark, folder)
 
 
-def test_staged_load_refuses_whole_files_of_the_wrong_width(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(text_files, "RANGE_BYTES", 20)
+def test_staged_load_refuses_whole_files_of_the_wrong_width(spark, tmp_path):
     staged = {
         "2023q2_a__SUMMARYPAGE_normalized.tsv": "a\t1\t2\t3\tN\n\\N\t1\t2\t3\tN\na\t9\t9\t9\tY\n\"b\\\t\\N\t2\t3\tN",
         "01jan2024-29feb2024_a__summary_normalized.tsv": "a\t8\t8\t8\tY\nc\t1\t1\t1\tN\n",
-        "2022q1_a__SUMMARYPAGE_normalized.tsv": "a\t7\t7\t7\tY\n" * 5 + "d\t1\t2\t3\n",
+        "2022q1_a__SUMMARYPAGE_normalized.tsv": "a\t7\t7\t7\tY\n" * 200 + "d\t1\t2\t3\n",
         "2022q1_a__SIGNATURE_normalized.tsv": "",
         "2022q1_a__notes_normalized.tsv": "x\n",
         "SUMMARYPAGE_normalized.tsv": "e\t1\t2\t3\tN\n",
@@ -197,7 +208,8 @@ def test_staged_load_refuses_whole_files_of_the_wrong_width(spark, tmp_path, mon
     warehouse = Warehouse(spark)
 
     def load() -> list:
-        report = load_staged(warehouse, staged_files_in(spark, str(tmp_path)))
+        with settings(spark, SMALL_SPLITS):
+            report = load_staged(warehouse, staged_files_in(spark, str(tmp_path)))
         return report.where("files_total > 0").drop("time_seconds", "rows_per_second").collect()
 
     assert_rows(
@@ -208,6 +220,23 @@ def test_staged_load_refuses_whole_files_of_the_wrong_width(spark, tmp_path, mon
     assert_rows(stored, [("a", 1, 1), ('"b\\', None, 4), ("c", 1, 2)])
 
 
+def test_the_repaired_half_of_a_split_table_loads_on_the_next_run(spark, tmp_path):
+    (tmp_path / "q__SUMMARYPAGE_1_normalized.tsv").write_text("a\t1\t2\t3\tN\n")
+    (tmp_path / "q__SUBMISSION_normalized.tsv").write_text("a\t1\t2\t3\t4\n")
+    second_half, warehouse = tmp_path / "q__SUMMARYPAGE_2_normalized.tsv", Warehouse(spark)
+    second_half.write_text("b\t1\n")
+    load_staged(warehouse, staged_files_in(spark, str(tmp_path)))
+    assert_rows(warehouse.ledger.marked_tables(), [("q", "submission")])
+    report = {row.table_name: row for row in LOAD_REPORT.read(spark, f"{warehouse.path}/reports/staged").collect()}
+    assert report["summarypage"].errors == [f"file:{second_half}: 1 lines have the wrong number of fields"]
+    assert len({row.time_seconds for row in report.values()}) == 8
+
+    second_half.write_text("b\t1\t2\t3\tN\n")
+    load_staged(warehouse, staged_files_in(spark, str(tmp_path)), table="summarypage")
+    assert_rows(warehouse.delivered(SUMMARYPAGE).select("accession_number", "outcome"), [(key, "inserted") for key in "ab"])
+    assert_rows(warehouse.ledger.marked_tables(), [("q", "submission"), ("q", "summarypage")])
+
+
 def test_loading_one_table_from_a_manifest_leaves_the_others_unmarked(spark, tmp_path):
     for name in ("q__one.tsv", "two.tsv", "three.tsv", "q__other.tsv"):
         (tmp_path / name).write_text(f"{name}\t1\t2\t3\tN\n")

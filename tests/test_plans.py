@@ -6,13 +6,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from stakebook.operators import dedupe
 from stakebook.operators.joins import lookup_join, skew_join
 from stakebook.plans.crawl.discovery import find_file_links
-from stakebook.plans.holdings.as_filed import holdings_by_security
+from stakebook.plans.holdings.as_filed import holdings_by_security, security_total_value
 from stakebook.plans.holdings.changes import position_changes
-from stakebook.schemas import INFOTABLE, TABLES
+from stakebook.plans.holdings.lookups import lookup_holdings
+from stakebook.schemas import INFOTABLE, SUBMISSION, TABLES
 from stakebook.sources.dataset import Dataset
+from stakebook.sources.stored_table import StoredTable
 from stakebook.sources.warehouse import Warehouse
+from tests.support.building import write_dataset
 from tests.support.comparing import assert_rows, final_plan, settings
 
 pytestmark = pytest.mark.usefixtures("cluster_like")
@@ -67,16 +71,47 @@ def test_link_discovery_parses_each_page_once_and_never_shuffles(spark, awkward)
 
 @pytest.mark.parametrize("table", TABLES, ids=lambda table: table.name)
 def test_generated_typing_code_is_small_enough_for_the_jvm_to_compile(spark, awkward, table):
-    sizes = re.findall(r"maxMethodCodeSize:(\d+)", explained(Dataset(spark, awkward).typed(table), "codegen"))
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", explained(Dataset(spark, awkward).delivered(table), "codegen"))
     assert max(map(int, sizes)) < 8000
 
 
-def test_warehouse_lookups_reach_the_files(spark, awkward):
-    warehouse = Warehouse(spark)
-    warehouse.insert({INFOTABLE: Dataset(spark, awkward).typed(INFOTABLE)})
-    for column in ("cusip", "accession_number"):
-        plan = explained(warehouse.loaded(INFOTABLE).where(F.col(column) == "X1"), "formatted")
-        assert f"EqualTo({column},X1)" in plan and re.search("PartitionFilters.*outcome", plan)
-    for path in warehouse.loaded(INFOTABLE).inputFiles():
-        cusips = pq.ParquetFile(path.removeprefix("file://")).read()["cusip"].drop_null().to_pylist()
-        assert cusips == sorted(cusips)
+def test_a_load_shuffles_its_rows_once_unless_a_filing_is_crowded(spark, awkward, monkeypatch):
+    plans = []
+    monkeypatch.setattr(StoredTable, "prepare", lambda _, rows, tag: plans.append(final_plan(rows)))
+    monkeypatch.setattr(StoredTable, "commit", lambda table, _: table.read())
+    for crowded_from in (dedupe.CROWDED_ROWS, 20):
+        monkeypatch.setattr(dedupe, "CROWDED_ROWS", crowded_from)
+        Warehouse(spark).insert({INFOTABLE: Dataset(spark, awkward).delivered(INFOTABLE)})
+    assert [plan.count("Exchange") for plan in plans] == [1, 2]
+
+
+def holdings_scanned(rows) -> int:
+    """How many rows the scans of stored holdings put out while ``rows`` is computed."""
+
+    def below(node) -> int:
+        if "QueryStage" in node.nodeName():
+            return below(node.plan())
+        if node.nodeName().startswith("Scan") and "cusip" in node.requiredSchema().fieldNames():
+            return node.metrics().apply("numOutputRows").value()
+        return sum(below(node.children().apply(index)) for index in range(node.children().size()))
+
+    assert rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
+def test_lookups_leave_most_of_a_warehouse_unread(spark, tmp_path, monkeypatch):
+    empty, warehouse, total = Dataset(spark, write_dataset(tmp_path)), Warehouse(spark), 400_000
+    accession, provenance = "md5(string(id % 200)) AS accession_number", ["'q' AS zip_name", "id AS line_no"]
+    made_up = {
+        SUBMISSION: spark.range(200).selectExpr(accession, "lpad(id % 100, 10, '0') cik", "date '2024-03-31' periodofreport", *provenance),
+        INFOTABLE: spark.range(total).selectExpr(accession, "id DIV 200 infotable_sk", "'x' || id % 499 cusip", "1L value", *provenance),
+    }
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        warehouse.insert({table: empty.typed(table).unionByName(rows, True) for table, rows in made_up.items()})
+    monkeypatch.setattr("stakebook.plans.holdings.as_filed.number_rows", lambda totals, *_: totals)
+
+    assert holdings_scanned(holdings_by_security(spark, warehouse.path)) == total
+    assert 4000 <= holdings_scanned(holdings_by_security(spark, warehouse.path, cik=7)) < total / 5
+    assert 800 <= holdings_scanned(security_total_value(spark, warehouse.path, cusip="X77")) < total / 5
+    assert holdings_scanned(lookup_holdings(spark, warehouse.path, ciks=["07", 999], cusips=["x77"])) < total / 3
+    assert lookup_holdings(spark, warehouse.path, cusips=["unknown"]).isEmpty()

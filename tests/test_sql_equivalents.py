@@ -4,7 +4,17 @@ import pytest
 
 from stakebook.plans.assistant import answers, requests
 from stakebook.plans.crawl import monitoring
-from stakebook.plans.holdings import amendments, as_filed, changes, ownership, positions, refresh
+from stakebook.plans.holdings import (
+    amendments,
+    as_filed,
+    changes,
+    confidential,
+    lookups,
+    ownership,
+    performance,
+    positions,
+    refresh,
+)
 from stakebook.plans.ingest import bookkeeping, export, loading, maintenance, normalizing
 from stakebook.plans.managers import identity, included, networks, profiles
 from stakebook.plans.mining import overlap
@@ -30,6 +40,9 @@ QUERIES = [
     ownership.issuer_exposure,
     ownership.ownership_known_at_month_end,
     refresh.refresh_positions_incrementally,
+    lookups.lookup_holdings,
+    performance.portfolio_performance,
+    confidential.withheld_holdings,
     fields.column_null_profile,
     fields.unparseable_values,
     fields.constraint_violations,

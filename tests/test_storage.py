@@ -1,6 +1,7 @@
 """Stored tables, manifests, single files and the scratch space."""
 
 import io
+import shutil
 from types import SimpleNamespace
 
 import pytest
@@ -12,12 +13,12 @@ from pyspark.sql import functions as F
 
 from stakebook.operators.flat_map import flat_map
 from stakebook.session import CHECKPOINT_SETTING, scratch_folder, shared_folder
-from stakebook.sources import files, text_files
+from stakebook.sources import files, stored_table, text_files
 from stakebook.sources.manifests import Manifest, read_totals
 from stakebook.sources.stored_table import StoredTable
 from stakebook.sources.warehouse import Warehouse
 from tests.support.building import at
-from tests.support.comparing import assert_rows
+from tests.support.comparing import SMALL_SPLITS, assert_rows, final_plan, settings
 
 SCHEMA = "key int, value string"
 
@@ -57,13 +58,26 @@ def test_a_tagged_write_happens_once(spark, table):
     assert_rows(table.read(), [(1, "first")])
 
 
-def test_merge_rewrites_only_the_files_that_it_touches(spark, table, tmp_path):
+def test_merge_writes_only_the_change(spark, table, tmp_path):
     table.append(rows(spark, (1, "a"), (2, "b")).coalesce(1))
     table.append(rows(spark, (3, "c")))
     update = rows(spark, (1, "new"), (4, "d"))
     table.merge(update.select("key"), update)
     assert_rows(table.read(), [(1, "new"), (2, "b"), (3, "c"), (4, "d")])
-    assert_rows(spark.read.parquet(str(max((tmp_path / "a table").iterdir()))).select("key"), [(1,), (2,), (4,)])
+    assert_rows(spark.read.parquet(str(max((tmp_path / "a table").iterdir()))).select("key"), [(1,), (4,)])
+
+
+def test_many_writes_leave_few_versions_and_only_obsolete_folders_can_go(spark, table, monkeypatch):
+    monkeypatch.setattr(stored_table, "VERSIONS_PER_GENERATION", 3)
+    expected = {}
+    for step in range(14):
+        key, change = step * 3 % 7, spark.sql(f"SELECT {step * 3 % 7} AS key, '{step}' AS value")
+        table.merge(change.select("key"), None if step % 5 == 4 else change)
+        expected[key] = None if step % 5 == 4 else str(step)
+    assert [version.summary.get("generation", 0) for version in table.live_versions()] == [0, 0, 1, 2]
+    for folder in table.obsolete_folders():
+        shutil.rmtree(folder.removeprefix("file:"))
+    assert_rows(table.read(), [row for row in expected.items() if row[1]])
 
 
 def test_ledger_marks_may_come_in_any_order(spark):
@@ -108,15 +122,32 @@ def test_tasks_that_die_and_are_retried_leave_whole_files_and_exact_totals(spark
     assert contents == {str(digit): f"{digit}1{digit}2{digit}3{digit}" for digit in range(10)}
 
 
+def test_lines_of_split_files_with_awkward_names_are_numbered_without_python(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_files, "FILES_PER_SCAN", 2)
+    lines = [f"line {number}" if number % 7 else "" for number in range(1, 200)]
+    names = ["plain.tsv", "a b+%41é.tsv", "[a]{b,c}*?.tsv"]
+    (tmp_path / "day=1").mkdir()
+    (tmp_path / "day=1/empty.tsv").touch()
+    for name, line_end in zip(names, ["\n", "\r\n", "\n"]):
+        (tmp_path / name).write_bytes(line_end.join(lines).encode())
+    found = text_files.inspect_files(text_files.list_files(spark, str(tmp_path))).withColumn("kind", F.lit("any"))
+    assert found.count() == 4
+    with settings(spark, SMALL_SPLITS):
+        read = text_files.read_lines(found, "kind").select(F.substring_index("path", "/", -1), "line_no", "line")
+    assert_rows(read, [(name, *numbered) for name in names for numbered in enumerate(lines, 1)])
+    assert "Arrow" not in final_plan(read)
+
+
 @given(st.text() | st.sampled_from(["", ".", "..", "../x", "é" * 300]))
 def test_safe_names_are_single_segments(name):
     safe = files.safe_name(name)
     assert safe not in ("", ".", "..") and "/" not in safe and len(safe.encode()) <= 255
+    assert not files.is_hidden(safe)
 
 
 @given(st.lists(st.sampled_from([b"\n", b"\r\n", b"a", b"b" * 20_000])).map(b"".join))
 def test_blocks_hold_whole_lines_and_all_bytes(data):
-    blocks = [block for _, _, block in text_files.line_blocks(io.BytesIO(data), len(data))]
+    blocks = [block for _, _, block in text_files.line_blocks(io.BytesIO(data))]
     assert b"".join(blocks) == data
     assert blocks and all(block.endswith(b"\n") for block in blocks[:-1])
 

@@ -13,11 +13,14 @@ from stakebook.streaming.archive_ingest import stream_archive_ingest
 from stakebook.streaming.current_reports import stream_current_reports
 from stakebook.streaming.daily_value import stream_daily_filed_value
 from stakebook.streaming.model_usage import stream_model_usage
-from stakebook.streaming.quality_counters import stream_quality_counters
+from stakebook.streaming.quality_counters import BATCH_COUNTERS, stream_quality_counters
+from stakebook.streaming.replay import BatchSize
 from tests.support import plain_answers, plain_archives
 from tests.support.building import read_table, write_table
 from tests.support.comparing import assert_rows, sql_rows
 
+ONE_FILE = BatchSize(files=1)
+
 
 def hourly_usage(folder: str) -> list[tuple]:
     hours = defaultdict(list)
@@ -87,22 +90,33 @@ def test_stream_resumes_after_a_crash_and_takes_late_files(
     deliver(0)
     deliver(1)
     with pytest.raises(StreamingQueryException):
-        stream(spark, str(folder), state)
+        stream(spark, str(folder), state, ONE_FILE)
     deliver(2)
     wanted = expected(awkward) if expected else sql_rows(awkward, stream.__name__)
-    assert_rows(stream(spark, str(folder), state), wanted)
+    assert_rows(stream(spark, str(folder), state, ONE_FILE), wanted)
 
     commits_so_far = next(commits)
-    assert_rows(stream(spark, str(folder), state), wanted)
+    assert_rows(stream(spark, str(folder), state, ONE_FILE), wanted)
     assert next(commits) == commits_so_far + 1, "a run without new files writes nothing"
 
 
-def test_model_usage(spark, folder):
-    assert_rows(stream_model_usage(spark, folder), hourly_usage(folder))
+def test_thirty_batches_leave_few_live_versions(spark, tmp_path):
+    for part in range(30):
+        write_table(tmp_path / f"infotable.parquet/{part}.parquet", "infotable", [{"accession_number": "a"}])
+    totals = stream_quality_counters(spark, str(tmp_path), f"{tmp_path}/state", BatchSize(size_bytes=1))
+    assert_rows(totals.select("n_rows"), [(30,)])
+    counters = StoredTable(spark, f"{tmp_path}/state/counters", BATCH_COUNTERS)
+    assert counters.read().select("batch").distinct().count() == 30 and len(counters.live_versions()) == 9
+
+
+def test_model_usage_keeps_its_state_in_rocksdb_and_leaves_the_session_alone(spark, folder, tmp_path):
+    assert_rows(stream_model_usage(spark, folder, str(tmp_path)), hourly_usage(folder))
+    assert "RocksDB" in (tmp_path / "checkpoint/offsets/0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
 def test_archive_stream_marks_and_reports(spark, sample, tmp_path):
-    assert_rows(stream_archive_ingest(spark, sample, str(tmp_path), batches=2), stored_filings(sample))
+    assert_rows(stream_archive_ingest(spark, sample, str(tmp_path)), stored_filings(sample))
     warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
     assert_rows(warehouse.ledger.complete_archives(), {(file.zip_name,) for file in plain_archives.data_files(sample)})
     archives = read_table(sample, "archives")
