@@ -177,7 +177,8 @@ class BytePairEncoder:
             return [word.encode()]
         if self._special.search(word):
             return [token for part in self._special.split(word) for token in self._pre_tokens(part)]
-        tokens = self._pre_tokenizer.pre_tokenize_str(self._normalizer.normalize_str(word) if self._normalizer else word)
+        normalized = self._normalizer.normalize_str(word) if self._normalizer else word
+        tokens = self._pre_tokenizer.pre_tokenize_str(normalized)
         return [token.translate(self._byte_of).encode("latin-1") for token, _ in tokens]
 
     def _plain_pre_tokens(self, words: pa.Array) -> pa.Array:

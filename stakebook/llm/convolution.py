@@ -53,7 +53,7 @@ class CharacterCnn:
     """Embedding, convolution, mean pooling over each of the frame's three parts, and one hidden layer."""
 
     def __init__(self, random: np.random.Generator):
-        kinds = [[kind(chr(code)) for kind in (str.islower, str.isupper, str.isdigit, str.isspace)] for code in range(128)]
+        kinds = str.islower, str.isupper, str.isdigit, str.isspace
         self.weights: Weights = {
             "characters": random_weights(random, 0.5, 128, FEATURES),
             "filters": random_weights(random, 0.2, KERNEL * FEATURES, FILTERS),
@@ -63,7 +63,7 @@ class CharacterCnn:
             "output": random_weights(random, 0.2, HIDDEN),
             "output_bias": np.zeros(1, np.float32),
         }
-        self.weights["characters"][:, :4] = kinds
+        self.weights["characters"][:, : len(kinds)] = [[kind(chr(code)) for kind in kinds] for code in range(128)]
 
     def _layers(self, frames: np.ndarray) -> tuple[np.ndarray, ...]:
         weights = self.weights

@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def ascii_lower(text: Column | str) -> Column:
+    """Lower-case the letters A to Z and nothing else."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` applied to ``value``, which is computed once. Used directly in a lambda, it would be once per element."""
+    """``body`` applied to ``value``, which is computed once. Inside a lambda it would be once per element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakebook.llm.corpus import whole_text, with_fields
-from stakebook.llm.expressions import bind, positions_where
+from stakebook.llm.expressions import ascii_lower, bind, positions_where
 from stakebook.llm.license_templates import BASE_TEMPLATES, NOTICE_TEMPLATES, WORD, Template
 
 POSTINGS_PER_TEMPLATE = 2
@@ -29,8 +29,7 @@ SLACK_WORDS = 8
 
 
 def _words() -> Column:
-    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    return F.regexp_extract_all(F.translate(whole_text(), capitals, capitals.lower()), F.lit(WORD), 0)
+    return F.regexp_extract_all(ascii_lower(whole_text()), F.lit(WORD), 0)
 
 
 def _array_of(words: Sequence[str]) -> Column:
@@ -52,7 +51,8 @@ class LicenseIndex:
         vocabulary = sorted({word for template in templates for word in template.words})
         present = F.array_distinct(F.filter(_words(), lambda word: word.isin(vocabulary)))
         # The empty word stands for the document itself, so the same pass counts the documents.
-        counts = dict(docs.select(F.explode(F.array_append(present, "")).alias("word")).groupBy("word").count().collect())
+        mentions = docs.select(F.explode(F.array_append(present, "")).alias("word"))
+        counts = dict(mentions.groupBy("word").count().collect())
         idf = {word: math.log((counts.get("", 0) + 1) / (counts.get(word, 0) + 0.5)) for word in vocabulary}
         return cls(tuple(templates), idf)
 
@@ -70,7 +70,9 @@ class LicenseIndex:
         """The weighted share of the notice's words that are ``nearby``; null if a further key phrase is not."""
         distinct = sorted(set(template.words))
         weights = _array_of([repr(self.idf[word]) for word in distinct]).cast("array<double>")
-        lacking = F.zip_with(_array_of(distinct), weights, lambda word, idf: F.when(~F.array_contains(nearby, word), idf))
+        lacking = F.zip_with(
+            _array_of(distinct), weights, lambda word, idf: F.when(~F.array_contains(nearby, word), idf)
+        )
         lost = F.aggregate(F.array_compact(lacking), F.lit(0.0), lambda total, idf: total + idf)
         score = 1 - lost / sum(self.idf[word] for word in distinct)
         for phrase in template.phrases[1:]:

@@ -147,7 +147,9 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column | str) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        return F.array_join(
+            F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
+        )
 
     docs, certain = read_table(spark, folder, "documents"), [rule.kind for rule in RULES if rule.certain]
     return scan_secrets(docs, secret_model_of(docs)).select(

@@ -17,6 +17,7 @@ from stakebook.llm.training import Weights, random_weights, sigmoid
 
 WORD_FEATURES = 8
 CHARACTER_FEATURES = 7
+INPUTS = WORD_FEATURES + CHARACTER_FEATURES + 1
 HIDDEN = 12
 TRIGRAM_BITS = 12
 
@@ -79,7 +80,7 @@ class AttentiveGru:
         }
         self.weights["words"][0, :-1] = leanings
         for name in _DIRECTIONS:
-            self.weights[f"{name}_input"] = random_weights(random, 0.25, 3 * HIDDEN, WORD_FEATURES + CHARACTER_FEATURES + 1)
+            self.weights[f"{name}_input"] = random_weights(random, 0.25, 3 * HIDDEN, INPUTS)
             self.weights[f"{name}_state"] = random_weights(random, 0.15, 3 * HIDDEN, HIDDEN)
 
     def spell(self, words: pa.Array) -> Spelling:
@@ -92,7 +93,7 @@ class AttentiveGru:
 
     def embed(self, spelling: Spelling) -> np.ndarray:
         """A column of input features per word, the last being a constant 1, and then a blank column for padding."""
-        table = np.zeros((WORD_FEATURES + CHARACTER_FEATURES + 1, len(spelling.word_ids) + 1), self.weights["words"].dtype)
+        table = np.zeros((INPUTS, len(spelling.word_ids) + 1), self.weights["words"].dtype)
         table[:WORD_FEATURES, :-1] = self.weights["words"][:, spelling.word_ids]
         for row, feature in zip(table[WORD_FEATURES:], self.weights["trigrams"]):
             row[:-1] = np.add.reduceat(feature[spelling.trigrams], spelling.offsets[:-1]) / np.diff(spelling.offsets)

@@ -22,13 +22,14 @@ class Rule(NamedTuple):
 
 
 _SET_TO = r"""["']? *[:=] *["']?"""
+_WEAKER_KEYS = "auth|credential|key|pass|passphrase|pwd"
 
 RULES = (
     Rule("assign", rf"(?i)(?:password|passwd|secret|token|api_?key){_SET_TO}([A-Za-z0-9+/_.=-]+)", 6, True),
     Rule("access", r"(AKIA[A-Z0-9]{16,})", 20, True),
     Rule("hex", r"([0-9a-f]{24,})", 24, True),
-    Rule("pem", r"PRIVATE KEY-----\s+([A-Za-z0-9+/=\s]*[A-Za-z0-9+/=])", 32, False),
-    Rule("keyed", rf"(?i)(?:(?:auth|credential|key|pass|passphrase|pwd){_SET_TO}|bearer )([\w+/.=~!@#$%^&*-]+)", 8, False),
+    Rule("pem", r"PRIVATE KEY-----\s+([A-Za-z0-9+/][A-Za-z0-9+/=\s]*[A-Za-z0-9+/=])", 32, False),
+    Rule("keyed", rf"(?i)(?:(?:{_WEAKER_KEYS}){_SET_TO}|bearer )([\w+/.=~!@#$%^&*-]+)", 8, False),
     Rule("userinfo", r"://[^\s/:@]+:([^\s/@]+)@", 6, False),
     Rule("opaque", r"([A-Za-z0-9+/_-]{20,}={0,2})", 20, False),
 )

@@ -8,7 +8,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Iterator
 from random import Random
-from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
+from string import ascii_letters, ascii_lowercase, digits
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,8 @@ from stakebook.llm.secret_candidates import Candidate, find_candidates
 FINDING_SCHEMA = "kind string, before string, value string, after string, is_secret boolean"
 
 _BASE62 = ascii_letters + digits
-_TOKEN_ALPHABETS = [_BASE62, _BASE62, _BASE62 + "+/", _BASE62 + "-_", ascii_uppercase + digits, ascii_lowercase + digits]
+_BASE36 = ascii_lowercase + digits
+_TOKEN_ALPHABETS = [_BASE62, _BASE62, _BASE62 + "+/", _BASE62 + "-_", _BASE36.upper(), _BASE36]
 
 # How the tokens of some well-known services begin.
 _TOKEN_PREFIXES = ["", "", "", "ghp_", "glpat-", "sk-", "sk_live_", "xoxb-", "AIza", "npm_", "hf_", "eyJ"]
@@ -100,20 +101,25 @@ def made_up_findings(spark: SparkSession, snippets: int = 8000, seed: int = 0) -
     def snippet(number: int) -> tuple[str, range, bool]:
         random, is_secret = Random(f"{seed}/{number}"), number % 2 == 0
         place, value = _secret(random) if is_secret else _look_alike(random)
-        before, after = f"{_prose(random)}{random.choice(' \n')}{place}{random.choice(' \n')}{_prose(random)}".split("{}")
+        parts = [_prose(random), random.choice(" \n"), place, random.choice(" \n"), _prose(random)]
+        before, after = "".join(parts).split("{}")
         return before + value + after, range(len(before), len(before) + len(value)), is_secret
 
     def generate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, spans, labels = zip(*map(snippet, batch["id"].to_pylist()))
             found = find_candidates(pa.array(texts))
-            yield from _as_batch((each, labels[each.row]) for each in found if (each.start + each.end) // 2 in spans[each.row])
+            planted = (each for each in found if (each.start + each.end) // 2 in spans[each.row])
+            yield from _as_batch((each, labels[each.row]) for each in planted)
 
     return spark.range(snippets).mapInArrow(generate, FINDING_SCHEMA)
 
 
 def evident_findings(docs: DataFrame) -> DataFrame:
-    """The corpus's own candidates that need no review: certain ones are secrets, and others that are plain words not."""
+    """The corpus's own candidates that need no review.
+
+    One that a rule is certain about is a secret unless it is a plain word. Any other is harmless if it is one.
+    """
 
     def is_word(value: str) -> bool:
         return value.isalpha() and value[1:].islower()
@@ -121,6 +127,7 @@ def evident_findings(docs: DataFrame) -> DataFrame:
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = find_candidates(batch["text"])
-            yield from _as_batch((each, each.rule.certain) for each in found if each.rule.certain != is_word(each.finding.value))
+            evident = (each for each in found if each.rule.certain != is_word(each.finding.value))
+            yield from _as_batch((each, each.rule.certain) for each in evident)
 
     return docs.select(F.make_valid_utf8(whole_text()).alias("text")).mapInArrow(label, FINDING_SCHEMA)

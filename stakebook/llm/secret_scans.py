@@ -77,14 +77,13 @@ def _fit_network(findings: DataFrame, training: Training) -> CharacterCnn:
     groups = distinct.groupBy("is_secret", "kind").agg(F.count("*").alias("size"))
     place_in_group = (F.xxhash64(*Finding._fields) / 2.0**64 + 0.5) * F.col("size")
     ranked = scratch_table(distinct.join(groups, ["is_secret", "kind"]).withColumn("place", place_in_group))
-    classes = [
-        ranked.where(F.col("is_secret") == label).orderBy("place").select(*Finding._fields).take(training.sample_findings)
-        for label in (False, True)
-    ]
+    by_class = [ranked.where(F.col("is_secret") == label).orderBy("place") for label in (False, True)]
+    classes = [rows.select(*Finding._fields).take(training.sample_findings) for rows in by_class]
     if not all(classes):
         raise ValueError("training needs findings of both secrets and harmless strings")
     is_secret = np.repeat([False, True], [len(rows) for rows in classes])
-    return CharacterCnn.fit([Finding(*row) for rows in classes for row in rows], is_secret, training.steps, training.seed)
+    sample = [Finding(*row) for rows in classes for row in rows]
+    return CharacterCnn.fit(sample, is_secret, training.steps, training.seed)
 
 
 def _logit_histogram(findings: DataFrame, network: CharacterCnn) -> pd.DataFrame:
@@ -133,11 +132,12 @@ def train_secret_model(findings: DataFrame, training: Training = Training()) ->
     histogram = _logit_histogram(findings.where(held_out), network)
     calibration = _calibrate(histogram)
     secrets = histogram[histogram["is_secret"]].groupby("kind")
-    return SecretModel(network, calibration, {kind: _threshold(rows, calibration, training.recall) for kind, rows in secrets})
+    thresholds = {kind: _threshold(rows, calibration, training.recall) for kind, rows in secrets}
+    return SecretModel(network, calibration, thresholds)
 
 
 def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
-    """Add ``secrets``: ``kind``, ``start``, exclusive ``end`` and calibrated ``score`` of each, by start, in code points.
+    """Add ``secrets``, by start: each one's ``kind``, ``start`` and exclusive ``end`` in code points, and ``score``.
 
     Every whole text is scanned on its own, repeated rows too, and nothing is shuffled. A null or empty text has none.
     """

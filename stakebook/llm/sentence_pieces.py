@@ -75,7 +75,8 @@ class PieceCodec:
 
     def _marked_words(self, texts: pa.Array) -> Words:
         """Normalising turns spaces into marks. A word begins at the first of each run of marks."""
-        data, offsets = bytes_of(pa.array([self._model.normalize(text) for text in texts.to_pylist()], pa.large_string()))
+        marked = [self._model.normalize(text) for text in texts.to_pylist()]
+        data, offsets = bytes_of(pa.array(marked, pa.large_string()))
         first, second, third = MARK.encode()
         is_mark = (data == first) & (np.roll(data, -1) == second) & (np.roll(data, -2) == third)
         return Words.cut(data, offsets, is_mark & ~np.roll(is_mark, 3))
@@ -106,7 +107,8 @@ class PieceCodec:
         flat = ids.flatten().fill_null(-1).to_numpy()
         surfaces = self._surfaces.take(pa.array(flat, mask=(flat < 0) | (flat >= len(self._surfaces))))
         offsets = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
-        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, surfaces, mask=ids.is_null()), pa.scalar(b"", surfaces.type))
+        per_text = pa.ListArray.from_arrays(offsets, surfaces, mask=ids.is_null())
+        joined = pc.binary_join(per_text, pa.scalar(b"", surfaces.type))
         return [None if raw is None else self._text_of(raw, each.values) for raw, each in zip(joined.to_pylist(), ids)]
 
 

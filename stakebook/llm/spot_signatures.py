@@ -57,7 +57,8 @@ class SpotSigs:
                 return F.xxhash64(anchor, *(F.get(content, following + step) for step in steps))
 
             # The anchor at word ``at`` that has ``earlier`` anchors before it has ``at - earlier`` content words there.
-            anchored = F.transform(positions_where(words, is_anchor), lambda at, earlier: chain(words[at], at - earlier))
+            spots = positions_where(words, is_anchor)
+            anchored = F.transform(spots, lambda at, earlier: chain(words[at], at - earlier))
             return (
                 F.when(F.size(content) < F.size(words), anchored)
                 .when(F.size(words) > 0, F.transform(words, lambda word, at: chain(word, at + 1)))
@@ -97,11 +98,12 @@ def pruned_jaccard(one: Column, other: Column, threshold: float = 0.0) -> Column
         value = common / (sizes[0] + sizes[1] - common)
         return F.when(value >= threshold, value)
 
-    return F.when(F.least(*sizes) / F.greatest(*sizes) >= threshold, bind(F.size(F.array_intersect(one, other)), similarity))
+    may_reach = F.least(*sizes) / F.greatest(*sizes) >= threshold
+    return F.when(may_reach, bind(F.size(F.array_intersect(one, other)), similarity))
 
 
 def _postings(sets: DataFrame, threshold: float) -> DataFrame:
-    """An inverted index per partition, of only as many of each set's rarest signatures as similar sets must share one of."""
+    """An inverted index per partition. A set posts just enough of its rarest signatures to meet every similar one."""
     members = sets.select("set", F.size("signatures").alias("length"), F.explode("signatures").alias("signature"))
     frequencies = members.groupBy("signature").count()
     needed = (F.col("length") - F.ceil(F.col("length") * (threshold * _MARGIN)) + 1).cast("int")
@@ -111,7 +113,8 @@ def _postings(sets: DataFrame, threshold: float) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("count", "signature"))).alias("by_rarity"))
         .select("set", "length", F.posexplode(F.slice("by_rarity", 1, needed)).alias("rank", "entry"))
         .where("entry.count > 1")
-        .select("set", "length", "rank", "entry.signature", length_partition(F.col("length"), threshold).alias("partition"))
+        .select("set", "length", "rank", "entry.signature")
+        .withColumn("partition", length_partition(F.col("length"), threshold))
     )
 
 
@@ -126,7 +129,8 @@ def similar_fingerprints(fingerprinted: DataFrame, threshold: float = 0.8) -> Da
     postings = scratch_table(_postings(sets, threshold))
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.withColumnsRenamed({column: f"{column}_{name}" for column in {*rows.columns} - {"signature", "partition"}})
+        own = [column for column in rows.columns if column not in ("signature", "partition")]
+        return rows.withColumnsRenamed({column: f"{column}_{name}" for column in own})
 
     probes = postings.withColumn("partition", F.explode(F.array("partition", F.col("partition") + 1)))
     at_most_common = F.expr("least(length_a - rank_a, length_b - rank_b)")

@@ -62,7 +62,8 @@ class Windows:
         beyond_first = np.maximum(lengths - WINDOW_WORDS, 0)
         counts = (lengths > 0) - (-beyond_first // STRIDE_WORDS)
         self.text = owners_of(counts)
-        self._starts = self.words.offsets[self.text] + np.minimum(STRIDE_WORDS * ranges(0, counts), beyond_first[self.text])
+        within_text = np.minimum(STRIDE_WORDS * ranges(0, counts), beyond_first[self.text])
+        self._starts = self.words.offsets[self.text] + within_text
         self._firsts = offsets_of(counts)[:-1][counts > 0]
 
     def codes(self, chosen: np.ndarray | slice) -> np.ndarray:
@@ -101,7 +102,7 @@ def _vocabulary(words: Words, toxic: np.ndarray, training: Training) -> tuple[np
 
 
 def _without_near_copies(texts: pa.Array) -> pa.Array:
-    """Many near copies of one text would make all its words seem to lean. A text stays if its MinHash values are new."""
+    """Many near copies of a text would make all its words lean. A text stays if its MinHash values are new."""
     stays = np.ones(len(texts), bool)
     parts = [NgramSets.of(texts[run], 5).minima(2) for run in runs(bytes_of(texts)[1], 1 << 20)]
     for minima in np.concatenate(parts).T if parts else ():

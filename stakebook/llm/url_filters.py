@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stakebook.llm.corpus import spare_name, with_fields
+from stakebook.llm.expressions import ascii_lower
 from stakebook.llm.slices import Slices
 from stakebook.operators.joins import skew_join
 from stakebook.session import scratch_table
@@ -36,16 +37,11 @@ _LONG_RANGE = (-(1 << 63), (1 << 63) - 1)
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 
-def _lower(host: Column) -> Column:
-    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    return F.translate(host, capitals, capitals.lower())
-
-
 def _address(bare_hosts: bool) -> dict[str, Column]:
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, group) for group in (1, 2))
     if bare_hosts:
         host = F.regexp_replace(F.substring_index(host, "@", -1), r"\.?(:[0-9]*)?\z", "")
-    return {"host": _lower(host), "path": path}
+    return {"host": ascii_lower(host), "path": path}
 
 
 def _reversed_host() -> Column:
@@ -54,10 +50,11 @@ def _reversed_host() -> Column:
 
 def _distinct_rules(rules: DataFrame) -> DataFrame:
     action = F.col("action")
-    checked = F.when(action.isin(ALLOW, BLOCK), action).otherwise(F.raise_error(F.concat(F.lit("unknown action "), action)))
+    refusal = F.raise_error(F.concat(F.lit("unknown action "), action))
+    checked = F.when(action.isin(ALLOW, BLOCK), action).otherwise(refusal)
     return (
         rules.where((F.col("host") != "") & action.isNotNull())
-        .groupBy(_lower(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"))
+        .groupBy(ascii_lower("host").alias("host"), F.coalesce("path", F.lit("")).alias("path"))
         .agg(F.when(F.bool_or(checked == BLOCK), BLOCK).otherwise(ALLOW).alias("action"))
     )
 

@@ -40,10 +40,14 @@ def test_the_scan_equals_brute_force_on_damaged_notices_and_odd_rows(spark):
     random, notices = Random(1), [re.sub(r"[\[\]]", "", template.text) for template in TEMPLATES]
     # Notices damaged on purpose for the test.
     damaged = [
-        " ".join(texts.edited(random, notice, edits) + " " + texts.prose(random, 5) for notice in random.sample(notices, 4))
+        " ".join(
+            texts.edited(random, notice, edits) + " " + texts.prose(random, 5) for notice in random.sample(notices, 4)
+        )
         for edits in [0, 1, 2] * 15
     ]
-    rows = texts.odd_rows(*notices, *damaged, "cc by nc " * 3000, texts.prose(random, 30_000) + " UNDER the MIT-License")
+    rows = texts.odd_rows(
+        *notices, *damaged, "cc by nc " * 3000, texts.prose(random, 30_000) + " UNDER the MIT-License"
+    )
     docs = texts.with_clashing_columns(texts.documents(spark, rows))
     index = LicenseIndex.build(docs)
     with_mit = sum("mit" in words_of(text) for _, text in rows)
@@ -61,10 +65,14 @@ def test_the_scan_equals_brute_force_on_damaged_notices_and_odd_rows(spark):
 
 def test_every_key_phrase_is_mandatory_and_nothing_is_shuffled(spark):
     # A notice made up for the test.
-    notices = ["Lent under the Pond Terms by Ann Example, edition 2", "Lent under the Pond Terms, edition 3", "terms pond"]
+    notices = [
+        "Lent under the Pond Terms by Ann Example, edition 2", "Lent under the Pond Terms, edition 3", "terms pond"
+    ]
     docs = texts.documents(spark, enumerate(notices))
     scanned = LicenseIndex.build(docs, [Template("pond-2", "lent under the [Pond Terms], [edition 2]")]).scan(docs)
-    assert_rows(scanned.select("doc_id", "licenses.label", "licenses.word"), [(0, ["pond-2"], [3]), (1, [], []), (2, [], [])])
+    assert_rows(
+        scanned.select("doc_id", "licenses.label", "licenses.word"), [(0, ["pond-2"], [3]), (1, [], []), (2, [], [])]
+    )
     assert not re.search("Exchange|Python", final_plan(scanned))
 
 

@@ -81,7 +81,9 @@ def test_every_id_of_odd_rows_lies_in_one_piece(spark, encoder, pieces_of):
 
 def test_pools_pack_alike_for_any_partitioning(spark, monkeypatch):
     monkeypatch.setattr(packing, "POOL_EXAMPLES", 100)
-    examples = spark.range(900).selectExpr("id", "id * 37 % 400 + 1 AS length", "id * 37 % 400 DIV (id % 5 + 1) loss_tokens")
+    examples = spark.range(900).selectExpr(
+        "id", "id * 37 % 400 + 1 AS length", "id * 37 % 400 DIV (id % 5 + 1) loss_tokens"
+    )
     limits = Limits(tokens=512, segments=5, loss_tokens=400)
     packed = pack_examples(examples, ["id"], limits).collect()
     assert_within(packed, limits)
@@ -99,7 +101,9 @@ def test_examples_that_cannot_be_placed_stay_without_a_sequence(spark):
 
 def test_only_the_trained_turns_of_a_conversation_bear_loss(spark, encoder):
     # Chat turns made up for the test.
-    turns = [(1, "user", "a b c"), (1, "assistant", "d e"), (2, "assistant", "a b"), (3, None, None), (4, "user", "a " * 20)]
+    turns = [
+        (1, "user", "a b c"), (1, "assistant", "d e"), (2, "assistant", "a b"), (3, None, None), (4, "user", "a " * 20)
+    ]
     turns = spark.createDataFrame(turns, "conv_id bigint, role string, text string")
     packed = {row.conv_id: row for row in pack_conversations(turns, encoder, Limits(16, 4, 5)).collect()}
     assert [(packed[key].length, packed[key].loss_tokens) for key in (1, 2, 3)] == [(7, 3), (3, 3), (1, 0)]

@@ -51,8 +51,8 @@ def test_the_sequences_hold_exactly_the_clean_distinct_redacted_texts(spark, cor
 
 
 def test_every_stage_copes_with_odd_rows_and_keeps_the_columns(spark, corpus, vocabularies):
-    docs = texts.documents(spark, texts.odd_rows("token=made-up-0123")).withColumn("n_chars", F.lit(None).cast("bigint"))
-    docs, counts = texts.with_clashing_columns(docs), []
+    docs = texts.documents(spark, texts.odd_rows("token=made-up-0123"))
+    docs, counts = texts.with_clashing_columns(docs).withColumn("n_chars", F.lit(None).cast("bigint")), []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         columns, docs = docs.dtypes, scratch_table(stage(spark, docs, corpus[0]))
         assert docs.dtypes == columns

@@ -3,9 +3,9 @@
 import re
 from itertools import combinations
 from random import Random
+from unicodedata import category
 
 import pytest
-import regex
 from pyspark.sql import functions as F
 
 from stakebook.llm.spot_signatures import SpotSigs, pruned_jaccard, similar_fingerprints, with_fingerprints
@@ -14,7 +14,7 @@ from tests.support.comparing import assert_rows, final_plan
 
 
 def plain_signatures(text: str | None, spots: SpotSigs = SpotSigs()) -> frozenset:
-    words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
+    words = "".join(each if category(each)[0] in "LMN" else " " for each in (text or "").lower()).split()
     anchorless, following, found = set(spots.anchors).isdisjoint(words), [], set()
     for word in reversed(words):
         if anchorless or word in spots.anchors:
@@ -59,9 +59,11 @@ def test_pruning_keeps_a_pair_right_at_the_threshold(spark):
 def test_the_search_equals_comparing_all_pairs(spark, cluster_like, threshold):
     random = Random(5)
     originals = [texts.prose(random, length) for length in (12, 30, 60, 61, 200)]
-    variants = [texts.edited(random, text, random.randint(0, 4)) for text in originals * 12]
+    variants = [texts.edited(random, text, random.randint(0, 4)) for text in originals * 16]
     shortened = [text[: int(len(text) * random.uniform(0.5, 1))] for text in variants]
-    fingerprinted = with_fingerprints(texts.documents(spark, enumerate([*variants, *shortened, *originals[:1] * 60, None])))
+    fingerprinted = with_fingerprints(
+        texts.documents(spark, enumerate([*variants, *shortened, *originals[:1] * 60, None]))
+    )
     sets = {row.fingerprint: plain_signatures(row.text) for row in fingerprinted.collect()}
     all_pairs = [(a, b, jaccard(sets[a], sets[b])) for a, b in combinations(sorted(sets), 2)]
     expected = [pair for pair in all_pairs if pair[2] >= threshold]

@@ -54,7 +54,9 @@ def test_gradients_match_finite_differences():
 
 def test_windows_overlap_and_cover_every_word_of_their_own_text():
     lengths = [0, 1, 31, 32, 33, 56, 57, 0, 200]
-    windows = Windows(pa.array([" ".join(f"t{text}w{at}" for at in range(length)) for text, length in enumerate(lengths)]))
+    windows = Windows(
+        pa.array([" ".join(f"t{text}w{at}" for at in range(length)) for text, length in enumerate(lengths)])
+    )
     words = windows.words.distinct.to_pylist()
     contents = [{words[code] for code in window if code != PADDING} for window in windows.codes(slice(None)).T]
     for text, length in enumerate(lengths):

@@ -38,7 +38,9 @@ def test_nested_rules_across_slices_equal_brute_force(spark):
         return ".".join(random.choices(["a", "b", "ab", "a-b"], k=random.randint(1, labels)))
 
     def path(pieces: int) -> str:
-        return "".join(random.choices(["/", "/a", "/ab", "/é", "/\U0010ffff", "/" + "x" * 600], k=random.randint(0, pieces)))
+        return "".join(
+            random.choices(["/", "/a", "/ab", "/é", "/\U0010ffff", "/" + "x" * 600], k=random.randint(0, pieces))
+        )
 
     rules = [(host(3), path(3), random.choice(["allow", "block"])) for _ in range(150)]
     urls = [f"http://{host(5)}{path(5)}" for _ in range(1500)] + [f"http://a.b/a/{number}" for number in range(700)]
