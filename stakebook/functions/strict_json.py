@@ -47,8 +47,11 @@ def _parse_again(text: str) -> dict[str, bytes] | None:
     def refuse(constant: str) -> None:
         raise ValueError(f"{constant} is not JSON")
 
+    def whole_number(digits: str) -> float:
+        return int(digits) if len(digits) < 40 else float(digits)
+
     try:
-        parsed = json.loads(text, parse_int=lambda digits: (int if len(digits) < 40 else float)(digits), parse_constant=refuse)
+        parsed = json.loads(text, parse_int=whole_number, parse_constant=refuse)
     except (ValueError, RecursionError):
         return None
     plain = json.dumps(_shallow(parsed), ensure_ascii=False).encode(errors="replace").decode()
@@ -72,10 +75,11 @@ def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
     bare = rf"trim(BOTH ' \t\r\n' FROM {text})"
     in_braces = F.expr(f"startswith({bare}, '{{') AND endswith({bare}, '}}')")
     is_whole = F.expr(f"try_variant_get(_sealed, '$[1]', 'string') = {seal}")
+    first = F.when(in_braces & is_whole, F.expr("try_variant_get(_sealed, '$[0]')"))
     return (
         rows.withColumn("_sealed", F.expr(f"try_parse_json(concat('[', {text}, ',', {seal}, ']'))"))
         .withColumn("_second", parse_again(F.when(F.isnull("_sealed") & in_braces, F.make_valid_utf8(text))))
-        .withColumn(name, F.when(in_braces & is_whole, F.expr("try_variant_get(_sealed, '$[0]')")).otherwise(F.col("_second")))
+        .withColumn(name, first.otherwise(F.col("_second")))
         .drop("_sealed", "_second")
     )
 

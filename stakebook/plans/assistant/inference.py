@@ -165,7 +165,7 @@ def run_inference(
 
 
 def replay_inference(requests: DataFrame, recorded: DataFrame, responses: StoredTable) -> DataFrame:
-    """``run_inference`` with the ``provider_responses`` that were recorded for each request's ``provider`` and ``model``."""
+    """``run_inference`` with the ``provider_responses`` recorded for each request's ``provider`` and ``model``."""
     error = (
         F.when(F.isnull("prompt"), _NO_PROMPT)
         .when(F.isnull("http_status"), "no reply")

@@ -33,7 +33,9 @@ class AnalysisType(NamedTuple):
     label: str
 
 
-ANALYSIS_TYPES = (AnalysisType(WEBDATA, "{content}", "Content:"), AnalysisType(RECORDING, "{transcript}", "Transcript:"))
+ANALYSIS_TYPES = (
+    AnalysisType(WEBDATA, "{content}", "Content:"), AnalysisType(RECORDING, "{transcript}", "Transcript:")
+)
 
 
 def with_prompts(calls: DataFrame, types: Sequence[AnalysisType] = ANALYSIS_TYPES) -> DataFrame:

@@ -166,7 +166,8 @@ def download_archives(spark: SparkSession, folder: str, output: str | None = Non
     Pass an ``HttpClient`` for the live web; otherwise the folder's ``web_responses`` are replayed.
     """
     dataset, output = Dataset(spark, folder), output or scratch_folder(spark, "downloads")
-    plan = decide_downloads(listings_of(discover_file_links(spark, folder, f"{output}/links")), dataset.table("archives"))
+    listings = listings_of(discover_file_links(spark, folder, f"{output}/links"))
+    plan = decide_downloads(listings, dataset.table("archives"))
     return fetch_files(plan, f"{output}/files", f"{output}/report", web or RecordedWeb(dataset.table("web_responses")))
 
 

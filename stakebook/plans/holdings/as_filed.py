@@ -12,7 +12,6 @@ from stakebook.operators.joins import lookup_join, skew_join
 from stakebook.operators.ranking import number_rows, rank_descending
 from stakebook.plans.holdings.lookups import holdings_of_managers
 from stakebook.schemas import COVERPAGE, INFOTABLE, SUBMISSION, SUMMARYPAGE, Table
-from stakebook.session import scratch_table
 from stakebook.sources.dataset import Filings, open_filings
 
 # 2^13 registers give the distinct counts a standard error of about one percent.

@@ -23,14 +23,17 @@ def withheld_holdings(spark: SparkSession, folder: str) -> DataFrame:
     described = scratch_table(holdings_filings(filings).select("accession_number", *REPORT, "sequence", "replaces"))
     omitting = filings.loaded(SUMMARYPAGE).where("isconfidentialomitted = 'Y'")
     expired = filings.loaded(COVERPAGE).where("confdeniedexpired = 'Y'")
-    withheld = described.join(omitting, "accession_number", "left_semi").groupBy(*REPORT).agg(F.min("sequence").alias("first"))
+    withholding = described.join(omitting, "accession_number", "left_semi")
+    withheld = withholding.groupBy(*REPORT).agg(F.min("sequence").alias("first"))
     disclosing = scratch_table(described.where("NOT replaces").join(expired, "accession_number", "left_semi"))
     amounts = (
         filings.loaded(INFOTABLE, among=disclosing.select("accession_number"))
         .groupBy("accession_number")
         .agg(F.count("*").alias("holdings"), total("value").alias("value"))
     )
-    disclosure = F.struct("sequence.filing_date", "holdings", dollar_value("value", "sequence.filing_date").alias("usd"))
+    disclosure = F.struct(
+        "sequence.filing_date", "holdings", dollar_value("value", "sequence.filing_date").alias("usd")
+    )
     withheld_on, disclosed_on = F.col("first.filing_date"), F.min("later.filing_date")
     return (
         skew_join(withheld, disclosing.join(amounts, "accession_number", "left"), REPORT, "left")

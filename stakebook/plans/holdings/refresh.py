@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stakebook.functions.filings import EXACT, quarter_end
 from stakebook.functions.tables import across_tables
 from stakebook.operators.joins import keep_matching, skew_join
-from stakebook.plans.holdings.amendments import REPORT, holdings_filings
+from stakebook.plans.holdings.amendments import holdings_filings
 from stakebook.plans.holdings.positions import POSITION, positions, sum_positions
 from stakebook.schemas import COVERPAGE, INFOTABLE, SUBMISSION
 from stakebook.session import scratch_folder, scratch_table

@@ -27,7 +27,8 @@ NORMALIZATION_MANIFEST = Manifest(
     " original_path string, normalized_path string, unparsed_path string, error string",
 )
 
-# A staged file can't tell a blank from a value that didn't parse. So a second file has one such note per line that lost any.
+# A staged file can't tell a blank from a value that didn't parse. So a second file has one such note per line that lost
+# any.
 UNPARSED_NOTE = "line_no bigint, fields map<string, string>"
 
 _COUNTS = ["rows_written", "null_fields", "unparseable_fields"]
@@ -80,8 +81,9 @@ def _write_staged(found: DataFrame, tables: Sequence[Table], folder: str) -> Dat
     pieces = blocks.fillna(0).selectExpr("file_id", "line_no", *_COUNTS, parts).where("subfolder IS NULL OR data != ''")
     written = write_files(pieces, folder, ["subfolder", "name"], ["file_id", "subfolder"], ["line_no"], _COUNTS)
     of_staged = {"path": "normalized_path", "size_bytes": "staged_bytes", **{count: count for count in _COUNTS}}
+    if_written = "if(count(error) = 0, max({}) FILTER (WHERE subfolder IS NULL), NULL)"
     return written.groupBy("file_id").agg(
-        *(F.expr(f"if(count(error) = 0, max(if(subfolder IS NULL, {column}, NULL)), NULL) AS {name}") for column, name in of_staged.items()),
+        *(F.expr(if_written.format(column)).alias(name) for column, name in of_staged.items()),
         F.max(F.when(F.col("subfolder").isNotNull(), F.col("path"))).alias("unparsed_path"),
         F.max("error").alias("write_error"),
     )
@@ -91,7 +93,8 @@ def normalize(extracted: DataFrame, output: str, table: str | None = None) -> Da
     """Stage the files of an extraction manifest in ``output/files``, and return the entries of ``output/manifest``.
 
     Every file gets an entry. Its ``status`` is ``ok``, or why it was skipped: ``unknown_table``, ``missing``,
-    ``no_header``, or ``failed`` if it can't be read or written; that stops no other. ``table`` limits the work to one table.
+    ``no_header``, or ``failed`` if it can't be read or written; that stops no other. ``table`` limits the work to one
+    table.
     """
     if table:
         extracted = extracted.where(F.lower("table_type") == select_tables(table)[0].name)
@@ -121,7 +124,9 @@ def normalize(extracted: DataFrame, output: str, table: str | None = None) -> Da
         found.withColumnRenamed("path", "original_path")
         .join(staged.hint("merge"), "file_id", "left")
         .fillna(0, [*_COUNTS, "staged_bytes"])
-        .withColumns({"status": F.nvl2("write_error", F.lit("failed"), "status"), "error": F.nvl("write_error", "error")})
+        .withColumns(
+            {"status": F.nvl2("write_error", F.lit("failed"), "status"), "error": F.nvl("write_error", "error")}
+        )
     )
     skipped = ["unknown_table", "missing", "no_header", "failed"]
     return NORMALIZATION_MANIFEST.write(

@@ -68,7 +68,9 @@ def _with_verdicts(found: DataFrame, lines: DataFrame) -> DataFrame:
     misfits = lines.where(field_count() != width).groupBy("file_id").agg(F.count("*").alias("misfits"))
     return found.join(misfits, "file_id", "left").withColumns(
         {
-            "status": F.expr(f"CASE WHEN misfits > 0 THEN 'wrong_width' WHEN status = 'ok' THEN '{LOADED}' ELSE status END"),
+            "status": F.expr(
+                f"CASE WHEN misfits > 0 THEN 'wrong_width' WHEN status = 'ok' THEN '{LOADED}' ELSE status END"
+            ),
             "error": F.expr("coalesce(misfits || ' lines have the wrong number of fields', error)"),
         }
     )
@@ -104,7 +106,11 @@ def load_staged(warehouse: Warehouse, staged: DataFrame, table: str | None = Non
     status = F.when(~is_known, "unknown_table").when(F.isnull("path"), unstaged).otherwise(F.col("status"))
     found = scratch_table(
         inspect_files(wanted if force else warehouse.ledger.unmarked(wanted)).withColumns(
-            {"status": status, "error": F.nvl2("path", "error", "staging_error"), "file_id": F.monotonically_increasing_id()}
+            {
+                "status": status,
+                "error": F.nvl2("path", "error", "staging_error"),
+                "file_id": F.monotonically_increasing_id(),
+            }
         )
     )
     parts = f"stack(2, table_name, address, '{_NOTES}', unparsed_path) AS (kind, address)"

@@ -73,7 +73,7 @@ def _applies() -> Column:
 
 
 def _count_per_key(facts: DataFrame) -> DataFrame:
-    """Exact copies of a line count once. The ``loaded`` row is the one that is stored, or else the first in load order."""
+    """Exact copies of a line count once. The ``loaded`` row is the stored one, or else the first in load order."""
     lines = facts.groupBy(*facts.drop("is_stored").columns).agg(F.max("is_stored").alias("is_stored"))
     precedence = F.struct(~F.col("is_stored"), load_position(*PROVENANCE[1:]))
     return lines.groupBy(*_KEY).agg(
@@ -112,7 +112,7 @@ def _count_per_filing(facts: DataFrame) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, folder: str, report: str | None = None) -> DataFrame:
-    """Rows checked and rows failing per table and rule, in raw tables or a warehouse; also written as JSON to ``report``.
+    """Rows checked and rows failing per table and rule, in raw tables or a warehouse; also written to ``report``.
 
     The holdings are typed once for all rules, and only keys and flags are shuffled. No value can make a rule raise an
     error, so one rule's findings never keep another from running.
@@ -167,13 +167,17 @@ def audit_warehouse(warehouse: Warehouse) -> DataFrame:
     }
 
     def tally(test: Column) -> Column:
-        return F.struct(F.count(test).alias("n_checked"), F.count_if(test).alias("n_bad"), F.min(F.when(test, line)).alias("first"))
+        first = F.min(F.when(test, line)).alias("first")
+        return F.struct(F.count(test).alias("n_checked"), F.count_if(test).alias("n_bad"), first)
 
     def of_filing(test: str) -> Column:
         failed = F.col("if_filing_fails")
-        return F.when(F.expr(test), failed).otherwise(failed.withField("n_bad", F.lit(0)).withField("first", F.lit(None)))
+        passed = failed.withField("n_bad", F.lit(0)).withField("first", F.lit(None))
+        return F.when(F.expr(test), failed).otherwise(passed)
 
-    filing_rules = {"orphan": "submitted IS NOT TRUE", "summary_totals": "summary_totals", "other_managers": "other_managers"}
+    filing_rules = {
+        "orphan": "submitted IS NOT TRUE", "summary_totals": "summary_totals", "other_managers": "other_managers"
+    }
     first = F.min("tally.first")
     results = (
         facts.groupBy(*file, "accession_number")

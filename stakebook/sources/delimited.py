@@ -65,7 +65,7 @@ def _pick_fields(lines: DataFrame, table: Table, index_sql: str, keep: Sequence[
 
 
 def fields_by_header(lines: DataFrame, table: Table, keep: Sequence[str]) -> DataFrame:
-    """The raw fields of each ``line``, by the ``places`` of its file. Absent ones are null, and surplus ones dropped."""
+    """The raw fields of each ``line``, by the ``places`` of its file. Absent ones are null; surplus ones go."""
     return _pick_fields(lines, table, "get(places, {})", keep)
 
 

@@ -99,7 +99,8 @@ class StoredTable:
 
     def _write(self, rows: DataFrame) -> str:
         path = versions.next_path(self.path)
-        rows.selectExpr(*self.schema.names).write.options(**self._options).partitionBy(*self._partition_by).parquet(path)
+        writer = rows.selectExpr(*self.schema.names).write
+        writer.options(**self._options).partitionBy(*self._partition_by).parquet(path)
         return path
 
     def _rewrite(self, newest: Sequence[Version]) -> None:
@@ -122,7 +123,9 @@ class StoredTable:
         for version in chosen:
             for key in version.summary.get("removes_by", ()):
                 paths.setdefault(tuple(key), []).append(self._removals_path(version.path, key))
-        return [(list(key), self._parquet(StructType([self.schema[name] for name in key]), paths[key])) for key in paths]
+        return [
+            (list(key), self._parquet(StructType([self.schema[name] for name in key]), paths[key])) for key in paths
+        ]
 
     def _parquet(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
         """Spark takes the column ``version`` from the folders' names."""

@@ -167,11 +167,12 @@ def write_files(
 ) -> DataFrame:
     """Write one file per name and ``identity``, from its pieces' ``data`` in ``order``, once an action runs.
 
-    ``name`` gives the path segments below ``folder``, nulls left out. If several files claim one name, the later ones go
-    to ``duplicate-N/`` instead of replacing the first. Pieces are streamed to the file, never held together. The result
-    has a row per file: its identity, the sums of the ``tally`` columns, ``path``, ``size_bytes`` and ``sha256``.
+    ``name`` gives the path segments below ``folder``, nulls left out. If several files claim one name, the later ones
+    go to ``duplicate-N/`` instead of replacing the first. Pieces are streamed to the file, never held together. The
+    result has a row per file: its identity, the sums of the ``tally`` columns, ``path``, ``size_bytes`` and ``sha256``.
 
-    A path that can never be written gets an ``error`` and stops no other. Any other failure fails the task, to be retried.
+    A path that can never be written gets an ``error`` and stops no other. Any other failure fails the task, to be
+    retried.
     """
     folder = files.qualified(pieces.sparkSession, folder)
     added = [*(f"{column} bigint" for column in tally), "path string, size_bytes bigint, sha256 string, error string"]

@@ -57,7 +57,9 @@ def track_reports(submissions: DataFrame, coverpages: DataFrame, state: str) ->
         submissions.sparkSession,
         f"{state}/deliveries",
         _DELIVERIES,
-        options={"parquet.bloom.filter.enabled#accession_number": "true", "parquet.bloom.filter.adaptive.enabled": "true"},
+        options={
+            "parquet.bloom.filter.enabled#accession_number": "true", "parquet.bloom.filter.adaptive.enabled": "true"
+        },
         arrange=lambda rows: rows.sort("period", "accession_number"),
     )
     reports = StoredTable(submissions.sparkSession, f"{state}/reports", CURRENT_REPORTS)

@@ -84,7 +84,9 @@ def total_by_day(submissions: DataFrame, holdings: DataFrame, state: str) -> Dat
     batches brought rows of a filing, so a batch reads only those parts of the much larger log of holdings.
     """
     spark = submissions.sparkSession
-    deliveries = StoredTable(spark, f"{state}/deliveries", _DELIVERIES, arrange=lambda rows: rows.sortWithinPartitions("batch"))
+    deliveries = StoredTable(
+        spark, f"{state}/deliveries", _DELIVERIES, arrange=lambda rows: rows.sortWithinPartitions("batch")
+    )
     filings = StoredTable(spark, f"{state}/filings", _FILING_CHANGES)
     days = StoredTable(spark, f"{state}/days", DAILY_TOTALS)
 

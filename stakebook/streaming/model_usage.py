@@ -16,9 +16,8 @@ HOURLY_USAGE = (
     " invalid_answers bigint"
 )
 _HOUR = ["hour_start", "provider", "model"]
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-}
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
 
 
 def monitor_usage(calls: DataFrame, state: str) -> DataFrame:

@@ -144,7 +144,9 @@ def test_a_staged_file_that_cannot_be_written_stops_no_other(spark, tmp_path):
         (tmp_path / "raw" / name).write_text("accession_number\na\n")
     (tmp_path / "out/files/q__cover_1_normalized.tsv/in the way").mkdir(parents=True)
     entries = normalize(extracted_files_in(spark, f"{tmp_path}/raw"), f"{tmp_path}/out")
-    outcomes = entries.selectExpr("original_filename", "status", "rows_written", "error IS NULL", "normalized_path IS NULL")
+    outcomes = entries.selectExpr(
+        "original_filename", "status", "rows_written", "error IS NULL", "normalized_path IS NULL"
+    )
     assert_rows(outcomes, [("cover_1.tsv", "failed", 0, False, True), ("cover_2.tsv", "ok", 1, True, False)])
 
     warehouse = Warehouse(spark)

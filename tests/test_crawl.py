@@ -245,8 +245,11 @@ def test_recorded_pages_are_tried_three_times_and_decoded(spark, tmp_path):
     names = ["latin", "latin", "unknown", "empty", "late", "cut", "absent"]
     pages = [page_row(key, "stale", url=f"http://h/{name}.zip#top") for key, name in enumerate(names)]
     fetched = fetch_pages(spark, write_dataset(tmp_path, index_pages=pages, web_responses=responses), f"{tmp_path}/new")
-    outcomes = [("€é", 2, 200)] * 2 + [("\ufeff\ufffd\r\n", 1, 200), ("", 1, 304), (None, 3, 500), (None, 3, 200), (None, 3, None)]
-    assert_rows(fetched.select("page_id", "html", "attempts", "http_status"), [(key, *row) for key, row in enumerate(outcomes)])
+    outcomes = [("€é", 2, 200)] * 2 + [("\ufeff\ufffd\r\n", 1, 200), ("", 1, 304)]
+    outcomes += [(None, 3, 500), (None, 3, 200), (None, 3, None)]
+    assert_rows(
+        fetched.select("page_id", "html", "attempts", "http_status"), [(key, *row) for key, row in enumerate(outcomes)]
+    )
     assert fetched.columns == [*read_table(str(tmp_path), "index_pages")[0], "attempts", "http_status"]
     assert fetched.where("fetched_at IS NULL OR (html IS NULL) = (fetch_error IS NULL)").isEmpty()
     assert discover_file_links(spark, f"{tmp_path}/new").where("status = 'success'").count() == 4
@@ -255,7 +258,9 @@ def test_recorded_pages_are_tried_three_times_and_decoded(spark, tmp_path):
 def test_recorded_downloads_save_the_first_whole_reply(spark, tmp_path):
     responses = recorded(a=[{"body": b"ha", "error": "reset"}, {"body": b"whole"}, {"body": b"later"}])
     page = page_row(1, '<a href="http://h/a.zip"><a href="http://h/b.zip">')
-    report = download_archives(spark, write_dataset(tmp_path, index_pages=[page], web_responses=responses), f"{tmp_path}/out")
+    report = download_archives(
+        spark, write_dataset(tmp_path, index_pages=[page], web_responses=responses), f"{tmp_path}/out"
+    )
     assert_rows(report.select("filename", "status", "tries"), [("a.zip", "downloaded", 2), ("b.zip", "failed", 3)])
     assert {path.name: path.read_text() for path in (tmp_path / "out/files").iterdir()} == {"a.zip": "whole"}
 
@@ -264,7 +269,9 @@ def test_every_discovered_sample_file_is_skipped_or_tried(spark, sample):
     report = download_archives(spark, sample).collect()
     discovered = {url.rpartition("/")[2] for page in read_table(sample, "index_pages") for url in plain.file_urls(page)}
     held = {archive["filename"] for archive in read_table(sample, "archives")}
-    assert_rows([(row.filename, row.status == "skipped") for row in report], [(name, name in held) for name in discovered])
+    assert_rows(
+        [(row.filename, row.status == "skipped") for row in report], [(name, name in held) for name in discovered]
+    )
     outcomes = {(row.status, row.tries) for row in report}
     assert outcomes == {("skipped", 0), ("downloaded", 1), ("downloaded", 2), ("downloaded", 3), ("failed", 3)}
 

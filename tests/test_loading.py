@@ -140,7 +140,12 @@ def test_dropped_holdings_are_quarantined_and_loading_twice_changes_nothing(spar
 
 
 def test_a_crash_before_the_mark_and_forced_imports_store_nothing_twice(spark, tmp_path):
-    rows = [*[{**holding("a", 1, 10), "line_no": 99}] * 2, holding("a", 1, 20, "2024q1_a"), holding("b", 1, 5), holding(None, 1, 30)]
+    rows = [
+        *[{**holding("a", 1, 10), "line_no": 99}] * 2,
+        holding("a", 1, 20, "2024q1_a"),
+        holding("b", 1, 5),
+        holding(None, 1, 30),
+    ]
     folder, warehouse = write_dataset(tmp_path, infotable=rows), Warehouse(spark)
     warehouse.insert({INFOTABLE: Dataset(spark, folder).delivered(INFOTABLE)})
     for _ in range(2):
@@ -233,7 +238,9 @@ def test_the_repaired_half_of_a_split_table_loads_on_the_next_run(spark, tmp_pat
 
     second_half.write_text("b\t1\t2\t3\tN\n")
     load_staged(warehouse, staged_files_in(spark, str(tmp_path)), table="summarypage")
-    assert_rows(warehouse.delivered(SUMMARYPAGE).select("accession_number", "outcome"), [(key, "inserted") for key in "ab"])
+    assert_rows(
+        warehouse.delivered(SUMMARYPAGE).select("accession_number", "outcome"), [(key, "inserted") for key in "ab"]
+    )
     assert_rows(warehouse.ledger.marked_tables(), [("q", "submission"), ("q", "summarypage")])
 
 

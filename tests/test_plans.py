@@ -2,7 +2,6 @@
 
 import re
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -103,8 +102,12 @@ def test_lookups_leave_most_of_a_warehouse_unread(spark, tmp_path, monkeypatch):
     empty, warehouse, total = Dataset(spark, write_dataset(tmp_path)), Warehouse(spark), 400_000
     accession, provenance = "md5(string(id % 200)) AS accession_number", ["'q' AS zip_name", "id AS line_no"]
     made_up = {
-        SUBMISSION: spark.range(200).selectExpr(accession, "lpad(id % 100, 10, '0') cik", "date '2024-03-31' periodofreport", *provenance),
-        INFOTABLE: spark.range(total).selectExpr(accession, "id DIV 200 infotable_sk", "'x' || id % 499 cusip", "1L value", *provenance),
+        SUBMISSION: spark.range(200).selectExpr(
+            accession, "lpad(id % 100, 10, '0') cik", "date '2024-03-31' periodofreport", *provenance
+        ),
+        INFOTABLE: spark.range(total).selectExpr(
+            accession, "id DIV 200 infotable_sk", "'x' || id % 499 cusip", "1L value", *provenance
+        ),
     }
     with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
         warehouse.insert({table: empty.typed(table).unionByName(rows, True) for table, rows in made_up.items()})

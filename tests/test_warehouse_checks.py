@@ -31,14 +31,18 @@ ARCHIVES = [
     archive_row(
         FIRST,
         {
-            "SUBMISSION.tsv": tsv("accession_number|filing_date|submissiontype|cik|periodofreport", "a|1-FEB-2023|13F-HR|7|2022-12-31"),
+            "SUBMISSION.tsv": tsv(
+                "accession_number|filing_date|submissiontype|cik|periodofreport", "a|1-FEB-2023|13F-HR|7|2022-12-31"
+            ),
             "SUMMARYPAGE.tsv": tsv("accession_number|otherincludedmanagerscount|tableentrytotal", "a|0|9"),
             "SIGNATURE.tsv": b"",
             "info_1.tsv": tsv(HOLDINGS, "a|1|N|COM|X|10|5|SH|SOLE|5|0|0", "a|2|N|COM|Y|1,5|5|SH|SOLE|1|0|0"),
             "info_2.tsv": tsv(HOLDINGS, "a|3|N|COM|X|10|5|SH|SOLE|5|0|0", "a|4|N|COM|Y|n/a|5|SH|JOINT|5|0|0"),
         },
     ),
-    archive_row(SECOND, {"info.tsv": tsv(HOLDINGS, "a|1|N|COM|X|11|5|SH|SOLE|0|0|0", "b|1|N|COM|TEN_DIGITS|1|5|PRN|SOLE|0|0|0")}),
+    archive_row(
+        SECOND, {"info.tsv": tsv(HOLDINGS, "a|1|N|COM|X|11|5|SH|SOLE|0|0|0", "b|1|N|COM|TEN_DIGITS|1|5|PRN|SOLE|0|0|0")}
+    ),
     archive_row("2023q3_a.zip", b"cut off"),
 ]
 
@@ -67,23 +71,36 @@ CHECKS = [
 @pytest.fixture(scope="module")
 def data(spark, tmp_path_factory) -> str:
     page = page_row(1, "".join(f'<a href="{archive["url"]}">' for archive in ARCHIVES), file_type="zip")
-    return write_dataset(tmp_path_factory.mktemp("faulty"), archives=ARCHIVES, index_pages=[page, page | {"page_id": 2, "file_type": "tgz"}])
+    return write_dataset(
+        tmp_path_factory.mktemp("faulty"),
+        archives=ARCHIVES,
+        index_pages=[page, page | {"page_id": 2, "file_type": "tgz"}],
+    )
 
 
 def assert_findings(spark, warehouse: str, header_lines: int) -> None:
     found = {query: result.result().rows for query, result in run_side_by_side(spark, CHECKS, warehouse).items()}
     shift, audit, report = header_lines - 1, found[audit_ingested_archives], found[quality_report]
-    assert_rows([row[:5] + row[6:] for row in audit if not row.passed], [(*fault[:6], fault[6] + shift) for fault in FAULTS])
+    assert_rows(
+        [row[:5] + row[6:] for row in audit if not row.passed], [(*fault[:6], fault[6] + shift) for fault in FAULTS]
+    )
     assert len(audit) == 5 + 8 + 5 + 7 + 7 and len(report) == 41
-    checked = {"unparseable": 6, "required": 6, "too_long": 6, "duplicate_key": 6, "voting_authority": 4, "summary_totals": 1}
+    checked = {
+        "unparseable": 6, "required": 6, "too_long": 6, "duplicate_key": 6, "voting_authority": 4, "summary_totals": 1
+    }
     expected = [(table, rule, checked.get(rule, 5), bad, False) for _, table, rule, _, bad, _, _ in FAULTS]
     assert_rows([row for row in report if not row.passed], expected)
     assert_rows(found[duplicate_keys], [("infotable", "a", 1, 2, 2, 2, "2023q1_a", 2 + shift)])
     assert_rows(found[unparseable_values], [("infotable", "2023q1_a", "value", 4, 2, "1,5")])
     missing = ("infotable", "2023q1_a", 3 + shift, "value", "required", None, None)
-    assert_rows(found[constraint_violations], [missing, missing, ("infotable", "2023q2_a", 3 + shift, "cusip", "too_long", 10, 9)])
+    assert_rows(
+        found[constraint_violations],
+        [missing, missing, ("infotable", "2023q2_a", 3 + shift, "cusip", "too_long", 10, 9)],
+    )
     assert found[managers_by_location] == []
-    changes = [(row.cusip, row.change, row.new_shares, row.new_value_usd) for row in found[refresh_positions_incrementally]]
+    changes = [
+        (row.cusip, row.change, row.new_shares, row.new_value_usd) for row in found[refresh_positions_incrementally]
+    ]
     assert_rows(changes, [("X", "insert", 10, 20), ("Y", "insert", 10, 0)])
 
 

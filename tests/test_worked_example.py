@@ -101,7 +101,10 @@ EXPECTED = {
         (date(2023, 4, 30), "V", 1, 1, 7, Q4, Q4),
         (date(2023, 4, 30), "X", 2, 220, 4600, Q4, Q1),
         (date(2023, 4, 30), "Z", 1, 4, 900, Q4, Q4),
-        *((date(2023 + month // 12, month % 12 + 1, 1) - date.resolution, "X", 2, 220, 5600, Q1, Q1) for month in range(5, 25)),
+        *(
+            (date(2023 + month // 12, month % 12 + 1, 1) - date.resolution, "X", 2, 220, 5600, Q1, Q1)
+            for month in range(5, 25)
+        ),
     ],
     withheld_holdings: [
         (ANN, Q3, "a1", date(2022, 11, 10), 1, date(2023, 1, 3), 54, 2, 540),
@@ -125,8 +128,12 @@ def write_history(folder, history: dict, withholding=(), disclosing=()) -> str:
     for accession, (cik, period, day, amendment, holdings) in history.items():
         filing = {"accession_number": accession, "zip_name": day[:4]}
         kind = "13F-HR/A" if amendment else "13F-HR"
-        tables["submission"].append(filing | {"cik": cik, "periodofreport": str(period), "filing_date": day, "submissiontype": kind})
-        tables["coverpage"].append(filing | {"amendmenttype": amendment, "confdeniedexpired": "NY"[accession in disclosing]})
+        tables["submission"].append(
+            filing | {"cik": cik, "periodofreport": str(period), "filing_date": day, "submissiontype": kind}
+        )
+        tables["coverpage"].append(
+            filing | {"amendmenttype": amendment, "confdeniedexpired": "NY"[accession in disclosing]}
+        )
         tables["summarypage"].append(filing | {"isconfidentialomitted": "NY"[accession in withholding]})
         for key, holding in enumerate(holdings):
             values = dict(zip(["infotable_sk", "cusip", "sshprnamt", "value"], map(str, [key, *holding])))
@@ -136,7 +143,9 @@ def write_history(folder, history: dict, withholding=(), disclosing=()) -> str:
 
 @pytest.fixture(scope="module")
 def results(spark, tmp_path_factory):
-    folder = write_history(tmp_path_factory.mktemp("history"), HISTORY, withholding=["a1", "a2", "b2"], disclosing=["a3"])
+    folder = write_history(
+        tmp_path_factory.mktemp("history"), HISTORY, withholding=["a1", "a2", "b2"], disclosing=["a3"]
+    )
     return run_side_by_side(spark, EXPECTED, folder)
 
 
@@ -148,10 +157,9 @@ def test_query_gives_the_rows_worked_out_by_hand(results, query):
 def test_performance_uses_median_prices_and_chains_quarters(spark, tmp_path):
     # X costs 10, 20 and 30 dollars, whatever the third manager's unit says. Y has too few holders for a price.
     quarters = {Q4: 10, Q1: 20, date(2023, 6, 30): 30}
-    history = {
-        f"{cik}-{price}": (str(cik), period, "2023-08-01", None, [("X", cik, cik * price * (1, 1, 1000)[cik - 1])] + [("Y", 1, 1)] * (cik == 1))
-        for period, price in quarters.items()
-        for cik in (1, 2, 3)
-    }
+    history = {}
+    for period, price in quarters.items():
+        portfolios = {"1": [("X", 1, price), ("Y", 1, 1)], "2": [("X", 2, 2 * price)], "3": [("X", 1, 1000 * price)]}
+        history |= {f"{cik}-{price}": (cik, period, "2023-08-01", None, held) for cik, held in portfolios.items()}
     expected = [(ANN, Q4, 2, 1, 10.0, 20.0, 2.0, 2.0, 2.0), (ANN, Q1, 2, 1, 20.0, 30.0, 1.5, 1.5, 3.0)]
     assert_rows(portfolio_performance(spark, write_history(tmp_path, history)).where(f"cik = '{ANN}'"), expected)
