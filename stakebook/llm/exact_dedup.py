@@ -26,7 +26,7 @@ def _digest() -> Column:
 
 
 class DigestIndex:
-    """For every text seen so far: its SHA-256 ``digest``, the ``keep_id`` of the row that stays, and that row's ``batch``.
+    """For every text seen so far: its SHA-256 ``digest``, and the ``keep_id`` and ``batch`` of the row that stays.
 
     The index lives in ``folder`` and needs no metastore; without a folder it is a new one in the scratch space.
     ``buckets`` counts only when the index is first made. It takes one writer at a time.
@@ -79,7 +79,8 @@ class DigestIndex:
         groups = rows.groupBy("digest").agg(
             F.max(F.struct("doc_id", "row")).alias("winner"), F.count("*").alias("group_size")
         )
-        groups = groups.repartition(self.buckets, "digest")
+        # Stored, or Spark would move the anti-join below the aggregate and send all copies of a text to one task.
+        groups = scratch_table(groups).repartition(self.buckets, "digest")
         unseen = groups.join(self.entries(), "digest", "left_anti")
         self._append(unseen.select("digest", "winner.doc_id", F.lit(batch)))
 
