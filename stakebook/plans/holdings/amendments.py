@@ -48,14 +48,13 @@ def holdings_filings(filings: Filings) -> DataFrame:
     return describe_filings(filings.loaded(SUBMISSION), filings.loaded(COVERPAGE))
 
 
-def with_roles(described: DataFrame) -> DataFrame:
-    """Add each filing's ``role``, and whether its manager also reported the quarter before and the one after.
+def reports_of(described: DataFrame) -> DataFrame:
+    """Each report's ``base``, and whether its manager also reported the quarter before and the one after.
 
-    The base is found by aggregation and joined back, so a report may have any number of filings. The window runs
-    over a manager's quarters only, and Spark drops it where the two flags aren't used.
+    The window runs over a manager's quarters only, and Spark drops it where the two flags aren't used.
     """
     quarters = Window.partitionBy("cik").orderBy("period")
-    reports = (
+    return (
         described.groupBy(*REPORT)
         .agg(F.max(F.when(F.col("replaces"), F.col("sequence"))).alias("base"))
         .withColumns(
@@ -65,8 +64,12 @@ def with_roles(described: DataFrame) -> DataFrame:
             }
         )
     )
+
+
+def with_roles(described: DataFrame) -> DataFrame:
+    """Add each filing's ``role`` and its report's flags. They are joined back, so a report may have any size."""
     role = F.when(F.expr("replaces AND sequence = base"), BASE).when(F.expr("sequence < base"), SUPERSEDED)
-    return skew_join(described, reports, REPORT).withColumn("role", role.otherwise(ADDITION)).drop("base")
+    return skew_join(described, reports_of(described), REPORT).withColumn("role", role.otherwise(ADDITION)).drop("base")
 
 
 def effective_filings(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,20 +2,38 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakebook.functions.filings import dollar_value, total
-from stakebook.operators.joins import lookup_join
-from stakebook.plans.holdings.amendments import REPORT, SUPERSEDED, holdings_filings, with_roles
+from stakebook.functions.filings import EXACT, dollar_value, total
+from stakebook.operators.joins import lookup_join, skew_join
+from stakebook.plans.holdings.amendments import REPORT, SUPERSEDED, holdings_filings, reports_of, with_roles
 from stakebook.schemas import INFOTABLE
 from stakebook.sources.dataset import Filings, open_filings
+from stakebook.sources.stored_table import StoredTable
+from stakebook.sources.warehouse import Warehouse
 
 INSTRUMENT = ["cusip", "sshprnamttype", "putcall"]
 POSITION = [*REPORT, *INSTRUMENT]
 IS_STOCK = "sshprnamttype = 'SH' AND putcall = ''"
+POSITIONS = (
+    "cik string, period date, cusip string, sshprnamttype string, putcall string,"
+    f" shares {EXACT}, value_usd {EXACT}, holdings bigint"
+)
+
+
+class KeptPositions:
+    """A warehouse's stored positions, and the ledger marks that they were made from, tagged with its state then."""
+
+    def __init__(self, warehouse: Warehouse, path: str | None = None):
+        self.table = StoredTable(warehouse.spark, path or f"{warehouse.path}/positions", POSITIONS)
+        self.marks = StoredTable(warehouse.spark, f"{self.table.path}/marks", "zip_name string, imported_at timestamp")
+
+    def made_from(self) -> dict[str, int] | None:
+        return next((json.loads(version.summary["tag"]) for version in self.marks.live_versions()), None)
 
 
 def holdings_of(filings: Filings, chosen: DataFrame, few: bool = False) -> DataFrame:
@@ -47,6 +65,9 @@ def sum_positions(filings: Filings, described: DataFrame, few: bool = False) ->
 
 
 def positions(filings: Filings) -> DataFrame:
+    """All positions. If a warehouse has them stored and hasn't changed since, no holding is read."""
+    if isinstance(filings, Warehouse) and (kept := KeptPositions(filings)).made_from() == filings.state():
+        return skew_join(kept.table.read(), reports_of(holdings_filings(filings)).drop("base"), REPORT, "left")
     return sum_positions(filings, holdings_filings(filings))
 
 

@@ -2,25 +2,22 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakebook.functions.filings import EXACT, quarter_end
+from stakebook.functions.filings import quarter_end
 from stakebook.functions.tables import across_tables
 from stakebook.operators.joins import keep_matching, skew_join
 from stakebook.plans.holdings.amendments import holdings_filings
-from stakebook.plans.holdings.positions import POSITION, positions, sum_positions
+from stakebook.plans.holdings.positions import POSITION, POSITIONS, KeptPositions, positions, sum_positions
 from stakebook.schemas import COVERPAGE, INFOTABLE, SUBMISSION
 from stakebook.session import scratch_folder, scratch_table
 from stakebook.sources.dataset import Dataset, Filings
 from stakebook.sources.stored_table import StoredTable
 from stakebook.sources.warehouse import Warehouse
 
-POSITIONS = (
-    "cik string, period date, cusip string, sshprnamttype string, putcall string,"
-    f" shares {EXACT}, value_usd {EXACT}, holdings bigint"
-)
-
 
 def _touched_reports(filings: Filings, applied: DataFrame) -> DataFrame:
     """The reports that any submission of a filing with new rows points to, as a new one can move the filing."""
@@ -31,14 +28,14 @@ def _touched_reports(filings: Filings, applied: DataFrame) -> DataFrame:
     return submissions.select("cik", quarter_end("periodofreport").alias("period")).distinct()
 
 
-def refresh_positions(stored: StoredTable, filings: Filings, applied: DataFrame) -> DataFrame:
+def refresh_positions(stored: StoredTable, filings: Filings, applied: DataFrame | None) -> DataFrame:
     """Bring positions that were built from the ``applied`` zip names up to all the filings; return the changes.
 
-    Only the reports that new rows touch are recomputed, from only their filings' holdings.
+    Only the reports that new rows touch are recomputed, from only their filings' holdings; without ``applied``, all.
     """
-    reports = scratch_table(_touched_reports(filings, applied))
+    reports = None if applied is None else scratch_table(_touched_reports(filings, applied))
     described = scratch_table(keep_matching(holdings_filings(filings), reports))
-    new = sum_positions(filings, described, few=True)
+    new = sum_positions(filings, described, few=reports is not None)
     old = keep_matching(stored.read(), reports)
     amounts = F.struct("shares", "value_usd", "holdings")
     changes = scratch_table(
@@ -56,15 +53,16 @@ def refresh_positions(stored: StoredTable, filings: Filings, applied: DataFrame)
 
 
 def refresh_warehouse_positions(warehouse: Warehouse, table_path: str | None = None) -> DataFrame:
-    """Bring the table ``positions`` up to what was marked in the ledger since the last refresh; return the changes.
+    """Bring a warehouse's stored positions, which the position queries then read, up to date; return the changes.
 
-    Corrections and deletions leave no mark. After those, refresh into a new table.
+    Only the archives marked since the last refresh count as new. Corrections and deletions leave no mark, so after
+    those every report is compared.
     """
-    stored = StoredTable(warehouse.spark, table_path or f"{warehouse.path}/positions", POSITIONS)
-    applied = StoredTable(warehouse.spark, f"{stored.path}/applied_marks", "zip_name string, imported_at timestamp")
-    marks = warehouse.ledger.read().select(applied.schema.names)
-    changes = refresh_positions(stored, warehouse, marks.intersect(applied.read()).select("zip_name"))
-    applied.replace(marks)
+    kept, state = KeptPositions(warehouse, table_path), warehouse.state()
+    marks, before = warehouse.ledger.read().select(kept.marks.schema.names), kept.made_from()
+    is_incremental = before is not None and warehouse.only_loaded_since(before)
+    changes = refresh_positions(kept.table, warehouse, marks.intersect(kept.marks.read()) if is_incremental else None)
+    kept.marks.replace(marks, tag=json.dumps(state))
     return changes
 
 

@@ -147,6 +147,21 @@ class Warehouse:
         for table in TABLES:
             self._stored(table).compact()
 
+    def state(self) -> dict[str, int]:
+        """Each table's latest version number, which any write changes."""
+        return {
+            table.name: max([0, *(each.number for each in self._stored(table).live_versions())]) for table in TABLES
+        }
+
+    def only_loaded_since(self, state: Mapping[str, int]) -> bool:
+        """True if, as far as the versions tell, no row has been replaced or removed since that ``state``."""
+        return all(
+            version.since == version.number and not version.summary.get("removes_by")
+            for table in TABLES
+            for version in self._stored(table).live_versions()
+            if version.number > state[table.name]
+        )
+
     def obsolete_folders(self) -> list[str]:
         """The folders of the seven tables that may be deleted; see ``StoredTable.obsolete_folders``."""
         return [folder for table in TABLES for folder in self._stored(table).obsolete_folders()]

@@ -6,8 +6,9 @@ from collections import Counter
 import pytest
 
 from stakebook.plans.holdings.amendments import effective_filings
-from stakebook.plans.holdings.positions import effective_positions
-from stakebook.plans.holdings.refresh import POSITIONS, refresh_positions_incrementally
+from stakebook.plans.holdings.changes import position_changes
+from stakebook.plans.holdings.positions import POSITIONS, effective_positions
+from stakebook.plans.holdings.refresh import refresh_positions_incrementally
 from stakebook.plans.ingest.end_to_end import MISSING_ARCHIVES, Ingest, StageFailed, ingest_end_to_end
 from stakebook.plans.ingest.export import RoundTripError, export_staged_holdings
 from stakebook.plans.ingest.load_reports import LOAD_REPORT
@@ -21,11 +22,12 @@ from stakebook.plans.ingest.loading import (
 from stakebook.plans.ingest.maintenance import cascade_delete_filings, rebuild_from_scratch, upsert_corrected_holdings
 from stakebook.plans.ingest.staged_loading import FILE_REPORT, load_staged, staged_files_in, staged_files_of
 from stakebook.plans.quality.filings import reconcile_other_managers
-from stakebook.schemas import INFOTABLE, SUBMISSION, SUMMARYPAGE, TABLES
+from stakebook.schemas import COVERPAGE, INFOTABLE, SUBMISSION, SUMMARYPAGE, TABLES
 from stakebook.sources.dataset import Dataset
 from stakebook.sources.ledger import Ledger
 from stakebook.sources.stored_table import StoredTable
 from stakebook.sources.warehouse import Warehouse
+from tests import test_worked_example as example
 from tests.support import plain_archives as plain
 from tests.support import plain_pages
 from tests.support.building import at, read_table, write_dataset
@@ -193,6 +195,26 @@ def test_refreshed_positions_equal_a_full_rebuild(spark, awkward, tmp_path):
     assert refresh_positions_incrementally(spark, awkward, str(tmp_path)).isEmpty()
 
 
+def test_position_queries_read_a_warehouses_stored_positions_only_while_they_are_current(spark, tmp_path):
+    dataset, warehouse = Dataset(spark, example.write_history(tmp_path, example.HISTORY)), Warehouse(spark)
+
+    def reads_holdings() -> bool:
+        return any("infotable" in path for path in position_changes(spark, warehouse.path).inputFiles())
+
+    for year in ("2022", "2023"):
+        arrived = dataset.restricted_to(spark.sql(f"SELECT '{year}' AS zip_name"))
+        load_raw_tables(warehouse, arrived, [SUBMISSION, COVERPAGE, INFOTABLE])
+        assert reads_holdings()
+        refresh_positions_incrementally(spark, warehouse.path)
+    assert not reads_holdings()
+    assert_rows(position_changes(spark, warehouse.path), example.EXPECTED[position_changes])
+
+    warehouse.delete_filings(spark.sql("SELECT 'b2' AS accession_number"))
+    assert reads_holdings()
+    changes = refresh_positions_incrementally(spark, warehouse.path).select("cik", "cusip", "change")
+    assert_rows(changes, [(example.BOB, "X", "delete")])
+
+
 def test_export_notices_a_value_that_would_not_read_back(spark, tmp_path):
     folder = write_dataset(tmp_path, infotable=[{**holding("a", 1, 10), "nameofissuer": "two\tfields"}])
     with pytest.raises(RoundTripError):

@@ -41,7 +41,6 @@ QUERIES = [
     ownership.ownership_known_at_month_end,
     refresh.refresh_positions_incrementally,
     lookups.lookup_holdings,
-    performance.portfolio_performance,
     confidential.withheld_holdings,
     fields.column_null_profile,
     fields.unparseable_values,
@@ -94,3 +93,8 @@ def results(spark, request):
 def test_query_matches_its_sql(results, query):
     folder, of_query = results
     assert_matches_sql(of_query[query].result(), folder, query.__name__)
+
+
+def test_portfolio_performance_matches_its_sql(spark, sample, cluster_like):
+    """The awkward tables have too few holders per stock for any price."""
+    assert_matches_sql(performance.portfolio_performance(spark, sample), sample, "portfolio_performance")
