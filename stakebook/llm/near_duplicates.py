@@ -2,13 +2,13 @@
 
 1. Every text is reduced to a digest of its n-gram set and its band hashes. Equal sets are merged into one *node*.
 2. The band hashes are shuffled. Nodes that share one form a *bucket*.
-3. Only the nodes in buckets get their full n-gram sets back. A large bucket is dealt into *lanes*, and each two lanes
-   form a *tile* of bounded size, in which one matrix product gives all exact overlaps.
+3. Only the nodes in buckets get their texts back. A large bucket is dealt into *lanes*, and each two lanes form a
+   *tile* of bounded size, in which one matrix product gives the exact overlaps of all the full n-gram sets.
 4. A tile passes on one row per node, not per pair: its number of links and its place in a spanning forest. A pair
    counts only in the first band in which it meets.
 
-No bucket is capped. The work within a group of different near copies is quadratic, as the number of its links is, but
-it is spread over the tiles.
+No bucket is capped. Counting the links within a group of different near copies is quadratic work, as their number is,
+but it is spread over the tiles. Merely keeping one of the group takes far less: see ``NearDuplicates.survivors``.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stakebook.llm.corpus import keep_once, with_text_results
+from stakebook.llm.corpus import keep_once, whole_text, with_text_results
 from stakebook.llm.minhash import Banding, NgramSets
 from stakebook.llm.ragged import owners_of
 from stakebook.operators.components import connected_components, smallest_connected
@@ -31,6 +31,10 @@ from stakebook.operators.joins import skew_join
 from stakebook.session import scratch_table
 
 _COLUMNS_PER_PRODUCT = 2048
+_BUCKET = ["band", "bucket"]
+
+# Makes rows of a tile, its similar pairs and their similarities.
+type Report = Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table]
 
 
 @dataclass(frozen=True)
@@ -38,7 +42,7 @@ class Similarity:
     """When texts are near duplicates, and how hard to look for them.
 
     ``recall`` is the chance of finding a pair that is right at the threshold; closer pairs are missed far less often.
-    ``lane_sets`` and ``lane_ngrams`` bound a task's memory and have no bearing on the result.
+    ``lane_sets`` and ``lane_bytes`` bound a task's memory and have no bearing on the result.
     """
 
     threshold: float = 0.8
@@ -46,38 +50,36 @@ class Similarity:
     recall: float = 0.9999
     max_hashes: int = 256
     lane_sets: int = 1024
-    lane_ngrams: int = 1 << 20
+    lane_bytes: int = 1 << 22
 
     @property
     def banding(self) -> Banding:
         return Banding.for_recall(self.threshold, self.recall, self.max_hashes)
 
 
-def _overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def _overlaps(sets: NgramSets, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """How many n-grams each ``left`` set shares with each ``right`` one. Only repeated n-grams need a column."""
-    _, ngram, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    _, ngram, counts = np.unique(sets.hashes, return_inverse=True, return_counts=True)
     repeated = (counts > 1)[ngram]
-    owner, column = owners_of([len(each) for each in sets])[repeated], (np.cumsum(counts > 1) - 1)[ngram[repeated]]
+    owner, column = owners_of(np.diff(sets.offsets))[repeated], (np.cumsum(counts > 1) - 1)[ngram[repeated]]
     overlaps, columns = np.zeros((len(left), len(right))), np.count_nonzero(counts > 1)
     for first in range(0, columns, _COLUMNS_PER_PRODUCT):
-        holds = np.zeros((len(sets), min(_COLUMNS_PER_PRODUCT, columns - first)), np.float32)
+        holds = np.zeros((len(sets.offsets) - 1, min(_COLUMNS_PER_PRODUCT, columns - first)), np.float32)
         inside = (column >= first) & (column < first + _COLUMNS_PER_PRODUCT)
         holds[owner[inside], column[inside] - first] = 1
         overlaps += holds[left] @ holds[right].T
     return overlaps
 
 
-def _verify(tile: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+def _verify(tile: pa.Table, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
     """The tile's similar pairs that met in no earlier band, as two rows of row numbers, and their similarities."""
-    sets = [np.frombuffer(ngrams, np.uint64) for ngrams in tile["ngrams"].to_pylist()]
-    sizes = np.array([len(each) for each in sets])
-    side = tile["side"].to_numpy()
+    sets = NgramSets.of(tile["text"].combine_chunks(), similarity.words)
+    sizes, side = np.diff(sets.offsets), tile["side"].to_numpy()
     left, right = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
     overlaps = _overlaps(sets, left, right)
     jaccard = overlaps / (sizes[left, None] + sizes[right] - overlaps)
-    rows, columns = np.nonzero((jaccard >= threshold) & (side.any() | (left[:, None] < right)))
-    bands = tile["bands"].combine_chunks().flatten().to_numpy().reshape(len(sets), -1)
-    for keys in bands.T[: tile["band"][0].as_py()]:
+    rows, columns = np.nonzero((jaccard >= similarity.threshold) & (side.any() | (left[:, None] < right)))
+    for keys in tile["earlier_buckets"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1).T:
         apart = keys[left[rows]] != keys[right[columns]]
         rows, columns = rows[apart], columns[apart]
     return np.stack([left[rows], right[columns]]), jaccard[rows, columns]
@@ -94,6 +96,10 @@ def _listed_pairs(tile: pa.Table, pairs: np.ndarray, jaccard: np.ndarray) -> pa.
     return pa.table({"one": tile["doc_id"].take(pairs[0]), "other": tile["doc_id"].take(pairs[1]), "jaccard": jaccard})
 
 
+def _components(forest: DataFrame) -> DataFrame:
+    return connected_components(forest.where("node != root").selectExpr("node AS source", "root AS target"))
+
+
 def _row_key() -> Column:
     """Tells rows apart even if their ids are null or repeat, and sorts them by id."""
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
@@ -102,8 +108,9 @@ def _row_key() -> Column:
 class NearDuplicates:
     """The near duplicates among ``docs``.
 
-    Case and punctuation are ignored. A text with fewer words than an n-gram matches only the same words, and one without
-    words only the same text; null equals empty. Repeated rows are copies of each other, and a null id is the smallest.
+    Case and punctuation are ignored. A text with fewer words than an n-gram matches only the same words, and one
+    without words only the same text; null equals empty. Repeated rows are copies of each other, and a null id is the
+    smallest.
     """
 
     def __init__(self, docs: DataFrame, similarity: Similarity = Similarity()):
@@ -115,74 +122,87 @@ class NearDuplicates:
 
         def sketch(texts: pa.Array) -> list:
             sets = NgramSets.of(texts, words)
-            return [list(map(xxhash.xxh3_128_digest, sets.as_bytes())), np.diff(sets.offsets), list(banding.keys(sets))]
+            return [list(map(xxhash.xxh3_128_digest, sets.as_bytes())), list(banding.keys(sets))]
 
-        rows = self.docs.select(_row_key().alias("row"), "text")
-        return scratch_table(with_text_results(rows, sketch, "digest binary, size bigint, bands array<bigint>").drop("text"))
+        rows = self.docs.select(_row_key().alias("row"), F.octet_length(whole_text()).alias("size"), "text")
+        return scratch_table(with_text_results(rows, sketch, "digest binary, bands array<bigint>").drop("text"))
 
     @cached_property
     def _nodes(self) -> DataFrame:
         """The distinct sets, each represented by its first ``row``. Storing them fixes their numbers."""
         merged = self._sketches.groupBy("digest").agg(
-            F.min("row").alias("row"), F.count("*").alias("copies"), *(F.first(same).alias(same) for same in ("size", "bands"))
+            F.min(F.struct("row", "size", "bands")).alias("first"), F.count("*").alias("copies")
+        )
+        return scratch_table(
+            merged.select("digest", "first.*", "copies", F.monotonically_increasing_id().alias("node"))
         )
-        return scratch_table(merged.withColumn("node", F.monotonically_increasing_id()))
-
-    def _memberships(self) -> DataFrame:
-        """Each node's ``buckets``. Of buckets with the same members, as pairs have many, the first band's is enough."""
-        postings = self._nodes.select("node", "size", F.posexplode("bands").alias("band", "bucket"))
-        shared = postings.groupBy("bucket").count().where("count > 1")
-        postings = scratch_table(skew_join(postings, shared, "bucket", "left_semi"))
-        lanes = F.greatest(F.count("*") / self.similarity.lane_sets, F.sum("size") / self.similarity.lane_ngrams)
+
+    @cached_property
+    def _members(self) -> DataFrame:
+        """The nodes of each bucket. Of buckets with the same members, as pairs have many, the first is enough."""
+        postings = self._nodes.select("node", F.posexplode("bands").alias(*_BUCKET))
+        # Read back from storage, this side leaves the join free to split a hot bucket, and needs no wider key for that.
+        shared = scratch_table(postings.groupBy("bucket").count().where("count > 1"))
+        postings = scratch_table(postings.join(shared, "bucket", "left_semi"))
         buckets = (
-            postings.groupBy("band", "bucket")
-            .agg(
-                F.struct(F.min("node"), F.count("*"), F.bit_xor(F.xxhash64("node"))).alias("members"),
-                F.least(F.ceil(lanes), F.count("*")).alias("lanes"),
-            )
+            postings.groupBy(*_BUCKET)
+            .agg(F.struct(F.min("node"), F.count("*"), F.bit_xor(F.xxhash64("node"))).alias("members"))
             .groupBy("members")
-            .agg(F.min(F.struct("band", "bucket", "lanes")).alias("first"))
+            .agg(F.min(F.struct(*_BUCKET)).alias("first"))
             .select("first.*")
         )
-        needed = skew_join(postings, buckets, ["band", "bucket"])
-        return needed.groupBy("node").agg(F.collect_list(F.struct("band", "bucket", "lanes")).alias("buckets"))
+        return scratch_table(skew_join(postings, buckets, _BUCKET).join(self._nodes.select("node", "size"), "node"))
 
-    def _per_tile(self, report: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table], schema: str) -> DataFrame:
-        """Verify every tile and ``report`` its pairs. ``side`` tells a tile's two lanes apart; it is 0 if they are one."""
-        words, threshold = self.similarity.words, self.similarity.threshold
-        texts = self.docs.select(_row_key().alias("row"), "text").dropDuplicates(["row"])
-        candidates = texts.join(self._nodes.join(self._memberships(), "node"), "row")
-        candidates = with_text_results(candidates, lambda batch: [NgramSets.of(batch, words).as_bytes()], "ngrams binary")
+    @cached_property
+    def _candidates(self) -> DataFrame:
+        """The nodes that are in some bucket, with their texts."""
+        texts = self.docs.select(_row_key().alias("row"), F.make_valid_utf8(whole_text()).alias("text"))
+        found = texts.dropDuplicates(["row"]).join(self._nodes.join(self._members, "node", "left_semi"), "row")
+        return scratch_table(found.select("node", "row.doc_id", "copies", "bands", "text"))
+
+    def _in_lanes(self, members: DataFrame, settled: Column) -> DataFrame:
+        """Give each member its ``lane``, and the ``partners``: the lanes to meet. Two ``settled`` members needn't."""
+
+        def lanes_for(chosen: Column) -> Column:
+            count, size = F.count_if(chosen), F.sum(F.when(chosen, F.col("size")))
+            needed = F.greatest(count / self.similarity.lane_sets, size / self.similarity.lane_bytes)
+            return F.least(F.ceil(needed), count)
+
+        lanes = members.groupBy(*_BUCKET).agg(lanes_for(~settled).alias("open"), lanes_for(settled).alias("closed"))
+        dealt, open_lanes, closed_lanes = F.xxhash64("node"), F.col("open"), F.col("closed")
+        lane = F.when(settled, open_lanes + F.pmod(dealt, closed_lanes)).otherwise(F.pmod(dealt, open_lanes))
+        partners = F.sequence(F.lit(0), open_lanes + F.when(settled, 0).otherwise(closed_lanes) - 1)
+        return skew_join(
+            members, lanes.where(open_lanes > 0), _BUCKET
+        ).withColumns({"lane": lane, "partners": partners})
+
+    def _per_tile(self, laned: DataFrame, report: Report, schema: str) -> DataFrame:
+        """Verify every tile and ``report`` its pairs. ``side`` tells its two lanes apart, and is 0 if they are one."""
+        similarity = self.similarity
 
         def verify(tile: pa.Table) -> pa.Table:
-            return report(tile, *_verify(tile, threshold))
+            return report(tile, *_verify(tile, similarity))
 
         return (
-            candidates.select("node", "row.doc_id", "copies", "bands", "ngrams", F.inline("buckets"))
-            .withColumn("lane", F.pmod(F.xxhash64("node"), "lanes"))
-            .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
-            .withColumn("side", F.col("lane") - F.col("partner"))
-            .withColumn("tile", F.least("lane", "partner") * F.col("lanes") + F.greatest("lane", "partner"))
-            .drop("lanes", "lane", "partner")
-            .groupBy("band", "bucket", "tile")
+            self._candidates.join(laned, "node")
+            .withColumn("partner", F.explode("partners"))
+            .selectExpr(
+                *_BUCKET,
+                "least(lane, partner) AS first_lane",
+                "greatest(lane, partner) AS second_lane",
+                "lane - partner AS side",
+                "slice(bands, 1, band) AS earlier_buckets",
+                *self._candidates.drop("bands").columns,
+            )
+            .groupBy(*_BUCKET, "first_lane", "second_lane")
             .applyInArrow(verify, schema)
         )
 
-    @cached_property
-    def _classified_nodes(self) -> DataFrame:
-        forest = scratch_table(self._per_tile(_forest, "node bigint, root bigint, links bigint"))
-        edges = forest.where("node != root").selectExpr("node AS source", "root AS target")
-        linked = forest.groupBy("node").agg(F.sum("links").alias("links")).join(connected_components(edges), "node")
-        return scratch_table(
-            self._nodes.join(linked, "node", "left").selectExpr(
-                "digest", "row", "copies", "coalesce(component, node) AS component", "copies - 1 + nvl(links, 0) AS n_links"
-            )
-        )
+    def _spanning_forest(self, laned: DataFrame) -> DataFrame:
+        return scratch_table(self._per_tile(laned, _forest, "node bigint, root bigint, links bigint"))
 
-    def _classes(self) -> DataFrame:
-        return self._classified_nodes.groupBy("component").agg(
-            F.min("row").alias("first_row"), F.sum("copies").alias("class_size")
-        )
+    def _with_components(self, components: DataFrame) -> DataFrame:
+        return self._nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
     def per_document(self) -> DataFrame:
         """For every row: ``doc_id``, ``class_id``, ``n_links``, ``class_size`` and ``representative_id``.
@@ -190,17 +210,43 @@ class NearDuplicates:
         A row is linked with every other row that is similar enough. A class is what chains of links connect, and its
         id is its smallest. The representative is the smallest id with the very same set of n-grams.
         """
-        nodes = skew_join(self._classified_nodes, self._classes(), "component").selectExpr(
-            "digest", "first_row.doc_id AS class_id", "n_links", "class_size", "row.doc_id AS representative_id"
+        forest = self._spanning_forest(self._in_lanes(self._members, settled=F.lit(False)))
+        linked = forest.groupBy("node").agg(F.sum("links").alias("links")).join(_components(forest), "node")
+        nodes = scratch_table(self._with_components(linked).drop("bands"))
+        classes = nodes.groupBy("component").agg(F.min("row").alias("first_row"), F.sum("copies").alias("class_size"))
+        nodes = skew_join(nodes, classes, "component").selectExpr(
+            "digest",
+            "first_row.doc_id AS class_id",
+            "copies - 1 + coalesce(links, 0) AS n_links",
+            "class_size",
+            "row.doc_id AS representative_id",
         )
         return skew_join(self._sketches.select("row.doc_id", "digest"), nodes, "digest").drop("digest")
 
     def pairs(self) -> DataFrame:
-        """Every link between two representatives, once: ``id_a`` (the smaller), ``id_b`` and their exact ``jaccard``."""
-        pairs = self._per_tile(_listed_pairs, "one bigint, other bigint, jaccard double")
+        """Every link between two representatives, once: the smaller ``id_a``, ``id_b`` and the exact ``jaccard``."""
+        laned = self._in_lanes(self._members, settled=F.lit(False))
+        pairs = self._per_tile(laned, _listed_pairs, "one bigint, other bigint, jaccard double")
         ids = F.sort_array(F.array("one", "other"))
         return pairs.select(ids[0].alias("id_a"), ids[1].alias("id_b"), "jaccard")
 
     def survivors(self) -> DataFrame:
-        """One row of each class, that with the smallest id, with all its columns."""
-        return keep_once(self.docs, _row_key(), self._classes().select("first_row"))
+        """One row of each class, that with the smallest id, with all its columns.
+
+        Classes need only enough links to connect them. So every lane is first verified on its own, which is linear work
+        and already joins up a large group. In a bucket of several lanes, the members of its largest class are then
+        settled, and only the others still meet everyone. The classes are exactly those of ``per_document``.
+        """
+        laned = self._in_lanes(self._members, settled=F.lit(False))
+        laned = scratch_table(laned.withColumn("partners", F.array("lane")))
+        components = _components(self._spanning_forest(laned))
+        unfinished = laned.where("open > 1").select(self._members.columns)
+        if not unfinished.isEmpty():
+            members = scratch_table(unfinished.join(components, "node", "left"))
+            sizes = members.groupBy(*_BUCKET, "component").agg(F.count("component").alias("count"))
+            largest = sizes.groupBy(*_BUCKET).agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
+            members = scratch_table(skew_join(members, largest, _BUCKET))
+            rest = self._spanning_forest(self._in_lanes(members, settled=F.expr("(component = largest) IS TRUE")))
+            components = _components(rest.select("node", "root").union(components))
+        first_rows = self._with_components(components).groupBy("component").agg(F.min("row")).drop("component")
+        return keep_once(self.docs, _row_key(), first_rows)
