@@ -89,9 +89,9 @@ def pack_examples(
     """Add ``sequence_id`` and ``offset`` to examples that have a ``length`` and ``loss_tokens``.
 
     Offsets in a sequence are gapless from 0. Every row is an example, repeated ones too; ``key`` deals them into pools
-    and breaks ties. Null ``loss_tokens`` count as 0. An example that can't be placed, because a need is negative or
-    over its limit or its length is null, stays in the result with null in both columns. ``expected_rows`` saves
-    counting the examples; a rough figure will do.
+    and breaks ties, so it should be nearly unique. Null ``loss_tokens`` count as 0. An example that can't be placed,
+    because a need is negative or over its limit or its length is null, stays in the result with null in both columns.
+    ``expected_rows`` saves counting the examples; a rough figure will do.
     """
     placement = StructType.fromDDL("sequence_id bigint, offset bigint")
     examples = examples.drop(*placement.names)

@@ -16,6 +16,7 @@ from stakebook.llm.convolution import AFTER_CHARS, BEFORE_CHARS, CharacterCnn, F
 from stakebook.llm.corpus import spare_name, with_text_results
 from stakebook.llm.secret_candidates import find_candidates
 from stakebook.llm.training import sigmoid
+from stakebook.operators.joins import skew_join
 from stakebook.session import scratch_table
 
 SPANS = "array<struct<kind: string, start: bigint, end: bigint, score: double>>"
@@ -76,7 +77,7 @@ def _fit_network(findings: DataFrame, training: Training) -> CharacterCnn:
     distinct = findings.where(F.length("value") <= training.sample_chars).distinct()
     groups = distinct.groupBy("is_secret", "kind").agg(F.count("*").alias("size"))
     place_in_group = (F.xxhash64(*Finding._fields) / 2.0**64 + 0.5) * F.col("size")
-    ranked = scratch_table(distinct.join(groups, ["is_secret", "kind"]).withColumn("place", place_in_group))
+    ranked = scratch_table(skew_join(distinct, groups, ["is_secret", "kind"]).withColumn("place", place_in_group))
     by_class = [ranked.where(F.col("is_secret") == label).orderBy("place") for label in (False, True)]
     classes = [rows.select(*Finding._fields).take(training.sample_findings) for rows in by_class]
     if not all(classes):
