@@ -73,6 +73,14 @@ def with_text_results(docs: DataFrame, function: TextFunction, adds: str, batch_
     return with_fields(docs, text_results(F.make_valid_utf8(whole_text())))
 
 
+def row_key(text_key: Column, text_key_type: str) -> Column:
+    """A row's id beside some ``text_key``. It tells rows apart even if their ids are null or repeat, and sorts by id.
+
+    It has the very type that it gets when read back from storage. Otherwise a join would cast it, and so shuffle again.
+    """
+    return F.struct("doc_id", text_key).cast(f"struct<doc_id: bigint, text_key: {text_key_type}>")
+
+
 def keep_once(docs: DataFrame, key: Column, keepers: DataFrame) -> DataFrame:
     """One row of ``docs`` for each value of ``key`` that is in the only column of ``keepers``.
 

@@ -15,7 +15,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakebook.llm.corpus import keep_once, whole_text
+from stakebook.llm.corpus import keep_once, row_key, whole_text
 from stakebook.operators.joins import skew_join
 from stakebook.session import scratch_folder, scratch_table, task_count
 from stakebook.sources import files
@@ -91,8 +91,8 @@ class DigestIndex:
 
     def drop_copies(self, docs: DataFrame, batch: str) -> DataFrame:
         """``add`` the documents, and return the kept ones with all their columns."""
-        keepers = self.add(docs, batch).where("kept").select(F.struct("doc_id", "digest"))
-        return keep_once(docs, F.struct("doc_id", _digest()), keepers)
+        keepers = self.add(docs, batch).where("kept").select(row_key(F.col("digest"), "binary"))
+        return keep_once(docs, row_key(_digest(), "binary"), keepers)
 
     def compact_into(self, folder: str, buckets: int | None = None) -> DigestIndex:
         """A copy with one file per bucket, where this index has one per bucket and batch. It may have more buckets."""

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stakebook.llm.corpus import keep_once, whole_text, with_text_results
+from stakebook.llm.corpus import keep_once, row_key, whole_text, with_text_results
 from stakebook.llm.minhash import Banding, NgramSets
 from stakebook.llm.ragged import owners_of
 from stakebook.operators.components import connected_components, smallest_connected
@@ -101,8 +101,7 @@ def _components(forest: DataFrame) -> DataFrame:
 
 
 def _row_key() -> Column:
-    """Tells rows apart even if their ids are null or repeat, and sorts them by id."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    return row_key(F.xxhash64("text"), "bigint")
 
 
 class NearDuplicates:
