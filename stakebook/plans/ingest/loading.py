@@ -83,7 +83,7 @@ def load_archives(warehouse: Warehouse, archives: DataFrame, force: bool = False
     load = warehouse.insert({table: archive_rows(blocks, table) for table in TABLES}, tag)
     data_files = warehouse.data_files.append(blocks.where(is_data_file() & (F.col("first_line") == 1)), tag)
     failures = warehouse.unreadable_archives.append(unreadable(unpacked), tag)
-    warehouse.ledger.mark(unpacked.where("status = 'ok' AND original_filename IS NULL").select("zip_name"))
+    warehouse.ledger.mark(unpacked.where(is_data_file() & F.col("header").isNotNull()).select("zip_name"))
 
     files = data_files.withColumn("status", F.lit(LOADED)).unionByName(failures, allowMissingColumns=True)
     report = f"{warehouse.path}/reports/load"
