@@ -27,10 +27,12 @@ from stakebook.llm.corpus import keep_once, row_key, whole_text, with_text_resul
 from stakebook.llm.minhash import Banding, NgramSets
 from stakebook.llm.ragged import owners_of
 from stakebook.operators.components import connected_components, smallest_connected
+from stakebook.operators.dedupe import top_per_key
 from stakebook.operators.joins import skew_join
 from stakebook.session import scratch_table
 
 _COLUMNS_PER_PRODUCT = 2048
+_SMALL_BUCKET = 8
 _BUCKET = ["band", "bucket"]
 
 # Makes rows of a tile, its similar pairs and their similarities.
@@ -136,13 +138,23 @@ class NearDuplicates:
             merged.select("digest", "first.*", "copies", F.monotonically_increasing_id().alias("node"))
         )
 
+    def _shared_postings(self) -> DataFrame:
+        """The band hashes that several nodes have, with those nodes.
+
+        One shuffle settles all small buckets, as every task passes on only a few nodes of each. The rare buckets that
+        turn out larger are then filled by a join, which is free to split a hot one.
+        """
+        postings = self._nodes.select("node", F.posexplode("bands").alias(*_BUCKET))
+        first = top_per_key(postings, ["bucket"], ["node"], _SMALL_BUCKET + 1)
+        first = scratch_table(first.withColumn("seen", F.expr("count(*) OVER (PARTITION BY bucket)")).where("seen > 1"))
+        large = scratch_table(first.where(F.col("rank") > _SMALL_BUCKET).select("bucket"))
+        small = first.where(F.col("seen") <= _SMALL_BUCKET).select(postings.columns)
+        return scratch_table(small.unionByName(postings.join(large, "bucket", "left_semi")))
+
     @cached_property
     def _members(self) -> DataFrame:
         """The nodes of each bucket. Of buckets with the same members, as pairs have many, the first is enough."""
-        postings = self._nodes.select("node", F.posexplode("bands").alias(*_BUCKET))
-        # Read back from storage, this side leaves the join free to split a hot bucket, and needs no wider key for that.
-        shared = scratch_table(postings.groupBy("bucket").count().where("count > 1"))
-        postings = scratch_table(postings.join(shared, "bucket", "left_semi"))
+        postings = self._shared_postings()
         buckets = (
             postings.groupBy(*_BUCKET)
             .agg(F.struct(F.min("node"), F.count("*"), F.bit_xor(F.xxhash64("node"))).alias("members"))
@@ -156,7 +168,8 @@ class NearDuplicates:
     def _candidates(self) -> DataFrame:
         """The nodes that are in some bucket, with their texts."""
         texts = self.docs.select(_row_key().alias("row"), F.make_valid_utf8(whole_text()).alias("text"))
-        found = texts.dropDuplicates(["row"]).join(self._nodes.join(self._members, "node", "left_semi"), "row")
+        wanted = scratch_table(self._members.select("node").distinct())
+        found = texts.dropDuplicates(["row"]).join(self._nodes.join(wanted, "node", "left_semi"), "row")
         return scratch_table(found.select("node", "row.doc_id", "copies", "bands", "text"))
 
     def _in_lanes(self, members: DataFrame, settled: Column) -> DataFrame:
