@@ -1,6 +1,6 @@
 """A bidirectional gated recurrent network with attention pooling, which gives a window of words one logit.
 
-A word enters as its own embedding, if it is in the vocabulary, beside the mean embedding of its character trigrams.
+A word enters as its own embedding, or else that of its stem, beside the mean embedding of its character trigrams.
 Arrays are laid out as (step, feature, window), so that every operation runs along many windows at once.
 """
 
@@ -10,8 +10,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
+from stakebook.llm.lexicon import entries_of
 from stakebook.llm.ragged import bytes_of, owners_of
 from stakebook.llm.training import Weights, random_weights, sigmoid
 
@@ -88,8 +88,7 @@ class AttentiveGru:
         before, after = np.roll(data, 1).astype(np.uint32), np.roll(data, -1).astype(np.uint32)
         before[offsets[:-1]] = after[offsets[1:] - 1] = 0
         trigrams = (before << 16 | after << 8 | data) * np.uint32(0x9E3779B1) >> (32 - TRIGRAM_BITS)
-        word_ids = pc.index_in(words, self.vocabulary).fill_null(len(self.vocabulary)).to_numpy()
-        return Spelling(word_ids, trigrams.astype(np.intp), offsets)
+        return Spelling(entries_of(words, self.vocabulary), trigrams.astype(np.intp), offsets)
 
     def embed(self, spelling: Spelling) -> np.ndarray:
         """A column of input features per word, the last being a constant 1, and then a blank column for padding."""

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakebook.llm.corpus import spare_name, whole_text, with_text_results
+from stakebook.llm.lexicon import Lexicon
 from stakebook.llm.minhash import NgramSets
 from stakebook.llm.ragged import Words, bytes_of, offsets_of, owners_of, ranges, runs
 from stakebook.llm.recurrent import PADDING, AttentiveGru
@@ -31,8 +32,9 @@ _WINDOWS_AT_A_TIME = 1024
 # The embeddings hold most of the weights, and learn slowly so that they don't memorise the sample.
 _EMBEDDING_RATES = {"words": 0.001, "trigrams": 0.0005}
 
-# The likelihood-ratio statistic that a word without any leaning exceeds about once in ten thousand times.
-_SIGNIFICANT = 15.0
+# The shares of the clean training windows that are altered in either way.
+_CLEAN_REWORDED = 0.25
+_CLEAN_STUTTERED = 0.15
 
 
 @dataclass(frozen=True)
@@ -41,6 +43,9 @@ class Training:
 
     It learns from a sample of whole labelled documents: per class at most ``sample_documents``, with at most
     ``sample_bytes`` together. That bounds what is collected, whatever the size of the corpus.
+
+    ``swapped_words`` is the share of an insult's neighbours that are swapped for other words at each step. Lower it
+    where the labels turn on the context of a word rather than on the word.
     """
 
     sample_documents: int = 10_000
@@ -50,6 +55,7 @@ class Training:
     rounds: int = 3
     steps_per_round: int = 80
     batch_windows: int = 192
+    swapped_words: float = 0.75
     seed: int = 0
 
 
@@ -84,21 +90,28 @@ class Windows:
         return np.lexsort((-values, self.text))[self._firsts]
 
 
-def _vocabulary(words: Words, toxic: np.ndarray, training: Training) -> tuple[np.ndarray, np.ndarray]:
-    """The words that get an embedding, and how far each distinct word leans to toxic texts.
+class _Variations:
+    """Alters training windows in ways that leave their labels true, so that the network can't learn them by heart."""
 
-    A leaning is a log odds ratio, shrunk to 0 where chance could explain it. Only common words and those that lean get
-    an embedding. With the rare rest, the network would just learn its training texts by heart.
-    """
-    pairs = np.sort(owners_of(np.diff(words.offsets)) * len(words.distinct) + words.codes)
-    text, word = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(words.distinct))
-    seen = np.stack([np.bincount(word[toxic[text] == label], minlength=len(words.distinct)) for label in (False, True)])
-    shares = seen.sum(axis=1, keepdims=True) / seen.sum()
-    surprise = 2 * (seen * np.log(np.maximum(seen, 1) / (shares * seen.sum(axis=0)))).sum(axis=0)
-    certainty = 1 - _SIGNIFICANT / np.maximum(surprise, _SIGNIFICANT)
-    leanings = certainty * np.maximum(np.diff(np.log(seen / shares + 2), axis=0)[0], 0)
-    telling = np.argsort(-leanings, kind="stable")[: min(training.telling_words, np.count_nonzero(leanings))]
-    return np.union1d(telling, np.argsort(-seen.sum(axis=0), kind="stable")[: training.common_words]), leanings
+    def __init__(self, words: Words, leanings: np.ndarray, training: Training, random: np.random.Generator):
+        self._leans, self._training, self._random = np.append(leanings > 0, False), training, random
+        self._neutral_words = words.codes[~self._leans[words.codes]]
+
+    def _reworded(self, codes: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+        """Swap neutral words for others. A toxic window in which no word leans stays, as any word may be the insult."""
+        altered = self._leans[codes].any(axis=0) | (~toxic & (self._random.random(len(toxic)) < _CLEAN_REWORDED))
+        drawn = self._random.random(codes.shape) < self._training.swapped_words
+        swapped = altered & drawn & ~self._leans[codes] & (codes != PADDING)
+        return np.where(swapped, self._random.choice(self._neutral_words, codes.shape), codes)
+
+    def _stuttered(self, codes: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+        """In some clean windows, repeat words many times in a row, as spam does."""
+        altered = ~toxic & ~self._leans[codes].any(axis=0) & (self._random.random(len(toxic)) < _CLEAN_STUTTERED)
+        repeats = np.where(altered, self._random.integers(2, 2 * WINDOW_WORDS, len(toxic)), 1)
+        return np.take_along_axis(codes, np.arange(WINDOW_WORDS)[:, None] // repeats * repeats, axis=0)
+
+    def __call__(self, codes: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+        return self._stuttered(self._reworded(codes, toxic), toxic)
 
 
 def _without_near_copies(texts: pa.Array) -> pa.Array:
@@ -126,8 +139,9 @@ class ToxicityModel:
             return cls(None)
 
         random, distinct = np.random.default_rng(training.seed), windows.words.distinct
-        known, leanings = _vocabulary(windows.words, toxic, training)
-        network = AttentiveGru(distinct.take(known), leanings[known], random)
+        lexicon = Lexicon.learn(windows.words, toxic, training.common_words, training.telling_words)
+        network, leanings = AttentiveGru(*lexicon, random), lexicon.leanings_of(distinct)
+        varied = _Variations(windows.words, leanings, training, random)
         rates = dict.fromkeys(network.weights, 0.02) | _EMBEDDING_RATES
         optimiser, clean_windows = Adam(network.weights, rates, decay=0.05), np.flatnonzero(~in_toxic_text)
         for round_number in range(training.rounds):
@@ -138,7 +152,7 @@ class ToxicityModel:
             sources = [worst[in_toxic_text[worst]], worst[~in_toxic_text[worst]], clean_windows]
             for _ in range(training.steps_per_round):
                 batch = np.concatenate([random.choice(source, training.batch_windows // 3) for source in sources])
-                codes = windows.codes(batch)
+                codes = varied(windows.codes(batch), in_toxic_text[batch])
                 used = np.unique(codes[codes != PADDING])
                 renumbered = np.where(codes == PADDING, PADDING, np.searchsorted(used, codes))
                 gradients = network.gradients(network.spell(distinct.take(used)), renumbered, in_toxic_text[batch])

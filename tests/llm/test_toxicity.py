@@ -70,6 +70,24 @@ def test_held_out_accuracy(model):
     assert np.mean((model.scores(pa.array(held_out)) >= 0.7) == np.array(labels)) >= 0.99
 
 
+def test_repeating_a_harmless_word_makes_it_no_insult(model):
+    random = Random(4)
+    words = ["the", "a", "is", "of", "and", "to", *(texts.word(random) for _ in range(500))]
+    assert model.scores(pa.array([f"{word} " * 100 for word in words])).max() < 0.7
+
+
+def test_unseen_forms_of_an_insult_are_found():
+    random = Random(5)
+
+    def insulting(ending: str) -> str:
+        return f"{texts.prose(random, random.randint(0, 50))} zogf{ending} {texts.prose(random, random.randint(0, 50))}"
+
+    clean = pa.array([texts.prose(random, 50) for _ in range(600)])
+    model = ToxicityModel.fit(clean[:400], pa.array([insulting(texts.word(random)) for _ in range(100)]))
+    assert model.scores(pa.array([insulting(ending) for ending in ("ish", "y", "ulous", "èché")])).min() >= 0.7
+    assert model.scores(clean[400:]).max() < 0.7
+
+
 def test_one_insult_anywhere_in_a_long_text_counts_and_odd_rows_stay(spark, model):
     long = texts.prose(Random(2), 40_000)
     toxic = [(-1, f"Grubwit! {long}"), (-2, f"{long} “snarlump” {long}"), (-3, f"{long} ZOGFACE"), (None, "zogface")]
