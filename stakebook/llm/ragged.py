@@ -72,7 +72,12 @@ class Words(NamedTuple):
     @classmethod
     def split(cls, texts: pa.Array) -> Words:
         """The lower-cased stretches between white space and punctuation."""
-        data, text_offsets = bytes_of(pc.utf8_lower(pc.replace_substring_regex(texts, _WIDE_MARKS, " ")))
+        return cls.at_ascii_marks(pc.utf8_lower(pc.replace_substring_regex(texts, _WIDE_MARKS, " ")))
+
+    @classmethod
+    def at_ascii_marks(cls, texts: pa.Array) -> Words:
+        """The stretches between the ASCII characters that are neither letters nor digits."""
+        data, text_offsets = bytes_of(texts)
         inside = _IN_WORD[data]
         kept_offsets = text_offsets - np.searchsorted(np.flatnonzero(~inside), text_offsets)
         return cls.cut(data[inside], kept_offsets, ~np.roll(inside, 1)[inside])
