@@ -24,6 +24,8 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
     "pages": "page_id bigint, url string, html string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
+    "embeddings": "vec_id bigint, embedding array<double>",
+    "benchmark": "item_id bigint, text string",
 }
 
 # How much text Python works on at a time. Its arrays take some twenty times as much memory.

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from stakebook.llm.byte_pairs import BytePairEncoder
 from stakebook.llm.corpus import read_table, whole_text
 from stakebook.llm.exact_dedup import DigestIndex
+from stakebook.llm.lexical_search import search_documents
 from stakebook.llm.license_templates import BASE_TEMPLATES
 from stakebook.llm.licenses import LicenseIndex
 from stakebook.llm.near_duplicates import NearDuplicates
 from stakebook.llm.packing import cut_documents, expected_pieces, pack_examples
+from stakebook.llm.quality import GOOD_FROM, score_quality, train_quality_model, with_statistics
 from stakebook.llm.secret_candidates import RULES
 from stakebook.llm.secret_findings import evident_findings, made_up_findings
 from stakebook.llm.secret_scans import SecretModel, scan_secrets, train_secret_model
@@ -22,12 +24,19 @@ from stakebook.llm.sentence_pieces import PieceCodec, encode_pieces
 from stakebook.llm.token_counts import count_tokens
 from stakebook.llm.toxicity import TOXIC_FROM, ToxicityModel, score_toxicity, train_toxicity_model
 from stakebook.llm.url_filters import ALLOW, BLOCK, judge_urls
+from stakebook.llm.whitening import Whitening, fit_whitening, identity_error, whiten
+from stakebook.session import scratch_table
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 COUNTING_TOKENIZER = "word_bpe_49k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 2048
 
+# Embeddings are whitened as whole numbers: so many steps per unit, counted from this offset.
+QUANTISATION_STEPS = 64
+QUANTISATION_OFFSET = 1_000_000
+WHITENED_COMPONENTS = 32
+
 URL_RULES = (
     ("net", "/", BLOCK),
     ("example.net", "/en/", ALLOW),
@@ -41,9 +50,9 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> Path:
     return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
-def _is_held_out() -> Column:
-    """A fixed third of the documents, whose labels no model may see."""
-    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+def _is_held_out(one_in: int = 3, remainder: int = 1) -> Column:
+    """A fixed share of the documents, whose labels a model may not see."""
+    return (F.crc32(F.col("doc_id").cast("string")) % one_in).eqNullSafe(remainder)
 
 
 def toxicity_model_of(spark: SparkSession, folder: str) -> ToxicityModel:
@@ -158,3 +167,62 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(of_kinds(*certain)), 256).alias("base_sha256"),
         listed("secrets").alias("spans"),
     )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality. The labels of the ``held_out`` quarter weren't used, so they measure the model."""
+    held_out = _is_held_out(one_in=4, remainder=2)
+    described = scratch_table(with_statistics(read_table(spark, folder, "documents")).select("doc_id", "statistics"))
+    model = train_quality_model(described, read_table(spark, folder, "labels").where(~held_out))
+    predicted = (F.col("score") >= GOOD_FROM).cast("int").alias("predicted")
+    return score_quality(described, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def _deviation(vector: str, whitening: Whitening) -> Column:
+    """The squared distance from the mean times the squared count, which is whole; null if it exceeds a bigint."""
+
+    def squared(entry: Column, total: Column) -> Column:
+        difference = F.try_subtract(F.try_multiply(entry, F.lit(whitening.count)), total)
+        return F.try_multiply(difference, difference)
+
+    sums = F.split(F.lit(",".join(map(str, whitening.sums))), ",").try_cast("array<bigint>")
+    squares = F.zip_with(vector, sums, squared)
+    return F.aggregate(squares, F.lit(0).cast("bigint"), lambda total, square: F.try_add(total, square))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every quantised embedding on each of the 32 strongest components, with figures by which to check the fit.
+
+    ``n`` counts the vectors, ``explained`` is the component's share of their variance, and ``identity_error`` says how
+    far the result's covariance is from the identity. A vector is dropped if it is null, of an unusual length, or has an
+    entry that is null, not finite or too large to quantise. A component without variance gives no rows.
+    """
+
+    def quantised(entry: Column) -> Column:
+        steps = entry * QUANTISATION_STEPS
+        return F.when(F.abs(steps) < 2.0**62, F.floor(steps) + QUANTISATION_OFFSET)
+
+    embeddings = read_table(spark, folder, "embeddings")
+    vectors = scratch_table(embeddings.select("vec_id", F.transform("embedding", quantised).alias("vector")))
+    whitening = fit_whitening(vectors, "vector", WHITENED_COMPONENTS)
+    explained = F.lit(whitening.explained.tolist()).cast("array<double>")
+    return (
+        whiten(vectors, "vector", whitening)
+        .withColumn("deviation", _deviation("vector", whitening))
+        .select("vec_id", "deviation", F.posexplode_outer("whitened").alias("index", "whitened"))
+        .where("index IS NOT NULL")
+        .select(
+            "vec_id",
+            (F.col("index") + 1).alias("component"),
+            F.lit(whitening.count).cast("bigint").alias("n"),
+            "deviation",
+            "whitened",
+            explained[F.col("index")].alias("explained"),
+            F.lit(identity_error(vectors, "vector", whitening)).alias("identity_error"),
+        )
+    )
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """For each benchmark item, the ten documents that match it best by BM25: where to look for contamination first."""
+    return search_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
