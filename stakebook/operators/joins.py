@@ -11,9 +11,6 @@ from stakebook.session import task_count
 
 ROWS_PER_LANE = 256
 
-# Parquet tests a list of up to so many values against its statistics and Bloom filters.
-MAX_LISTED_KEYS = 1000
-
 _KEY_HASH = "_key_hash"
 
 
@@ -46,14 +43,10 @@ def keep_matching(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
     return rows if keys is None else skew_join(rows, keys, keys.columns, "left_semi")
 
 
-def look_up(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """``keep_matching`` for stored rows and the distinct values of one column, which should be cheap to read.
-
-    Few values become a filter, by which the scan skips files and pages. Many would rule out little, and are joined.
-    """
-    (column,) = keys.columns
-    listed = [value for (value,) in keys.dropna().take(MAX_LISTED_KEYS + 1)]
-    return rows.where(F.col(column).isin(listed)) if len(listed) <= MAX_LISTED_KEYS else keep_matching(rows, keys)
+def keep_alike(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``keep_matching`` where null equals null."""
+    key = F.struct(*keys.columns).alias("_key")
+    return keep_matching(rows.select("*", key), keys.select(key)).drop("_key")
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -5,11 +5,13 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -36,6 +38,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of the session's settings, and put them back afterwards."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
 
@@ -71,6 +89,13 @@ def scratch_table(rows: DataFrame, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def measured_table(rows: DataFrame, /, *partition_by: str, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """A ``scratch_table``, and the values of some aggregates over it, which are taken while it is written."""
+    observation = Observation()
+    observed = rows.observe(observation, *(value.alias(name) for name, value in totals.items()))
+    return scratch_table(observed, *partition_by), observation.get
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to deal out small rows that each stand for much work, such as files to read.
 

@@ -21,6 +21,7 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 # What is wrong with the path itself, and would be just as wrong on the next try.
 LASTING_ERRORS = (FileExistsError, IsADirectoryError, NotADirectoryError, PermissionError)
 
+_UNFINISHED = re.compile(r"\.[0-9a-f]{32}\.partial")
 _MAX_NAME_BYTES = 255
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
@@ -43,6 +44,11 @@ def is_hidden(path: str) -> bool:
     return posixpath.basename(path).startswith(("_", "."))
 
 
+def as_glob(path: str) -> str:
+    """A pattern for Spark's readers that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
     scheme, authority, inner_path = _URI.fullmatch(path).groups()
     if scheme in (None, "file"):
@@ -78,6 +84,14 @@ def names_in(folder: str) -> list[str]:
     return [entry.base_name for entry in filesystem.get_file_info(fs.FileSelector(inner_path, allow_not_found=True))]
 
 
+def entries_in(folder: str, recursive: bool = False) -> Iterator[tuple[str, bool]]:
+    """The path of everything in a folder, and whether that is a folder. Only unfinished writes are left out."""
+    filesystem, inner_path = _locate(folder)
+    for entry in filesystem.get_file_info(fs.FileSelector(inner_path, allow_not_found=True, recursive=recursive)):
+        if not _UNFINISHED.fullmatch(entry.base_name):
+            yield posixpath.join(folder, posixpath.relpath(entry.path, inner_path)), entry.type == fs.FileType.Directory
+
+
 def open_file(path: str) -> pa.NativeFile:
     """Open a file for reading, with random access."""
     filesystem, inner_path = _locate(path)

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stakebook.operators.joins import keep_alike
 from stakebook.sources import files, versions
 from stakebook.sources.versions import Version
 
@@ -54,11 +57,41 @@ class StoredTable:
         """The rows as they are now. Later writes don't change the result."""
         return self._scan(self.live_versions())
 
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that equal a row of ``keys`` in its columns. Null equals null."""
+        return keep_alike(self.read(), keys)
+
+    def latest_number(self) -> int:
+        """The number of the latest version, or 0 before the first."""
+        return max((version.number for version in self.live_versions()), default=0)
+
+    def changes_since(self, number: int) -> DataFrame:
+        """The rows that came and went after that version, with ``change`` as ``insert`` or ``delete``.
+
+        The table as it was then, plus the inserts, minus the deletes, is the table now. A row that came and went again
+        is there twice; compaction changes nothing. Unless rows were removed, only the later versions are read. Raises
+        ``HistoryGone`` if obsolete folders that are needed have been deleted.
+        """
+        writes = [version for version in versions.after(self.path, number) if "generation" not in version.summary]
+        added, removals = self._written_in(writes), self._removals(writes)
+        emptied_by = max((version.number for version in writes if version.summary.get("replaces_all")), default=0)
+        parts = [("insert", added)]
+        if removals or emptied_by:
+            before = list(versions.live_at(self.path, number))
+            held = self._without_removed(self._written_in(before), before).unionByName(added)
+            parts.append(("delete", held.where(F.col("version") < emptied_by)))
+            held = held.where(F.col("version") >= emptied_by)
+            for key, removed in removals:
+                parts.append(("delete", _against_removals(held, key, removed, "left_semi")))
+                held = _against_removals(held, key, removed, "left_anti")
+        labelled = (rows.select(*self.schema.names, F.lit(change).alias("change")) for change, rows in parts)
+        return reduce(DataFrame.union, labelled)
+
     def written_as(self, tag: str | None) -> Version | None:
         """The latest version, if it has this tag."""
         return next((version for version in self.live_versions()[:1] if tag and version.summary["tag"] == tag), None)
 
-    def prepare(self, rows: DataFrame, tag: str | None = None) -> Version:
+    def prepare(self, rows: DataFrame | None, tag: str | None = None, **summary: object) -> Version:
         """Write rows that stay invisible until they are passed to ``commit``."""
         if written := self.written_as(tag):
             return written
@@ -66,7 +99,9 @@ class StoredTable:
             if len({version.summary.get("generation", 0) for version in newest}) > 1:
                 break
             self._rewrite(newest)
-        return Version(self._write(rows), {"tag": tag})
+        if rows is None:
+            return Version(versions.next_path(self.path), {"tag": tag, "only_removes": True})
+        return self._write(rows, {"tag": tag, **summary})
 
     def commit(self, version: Version, **summary: object) -> DataFrame:
         """Make prepared rows part of the table, and return them as stored."""
@@ -80,14 +115,15 @@ class StoredTable:
         """Make ``rows``, which may be computed from the table itself, its whole content."""
         return self.commit(self.prepare(rows, tag), replaces_all=True)
 
-    def merge(self, remove: DataFrame, add: DataFrame | None = None) -> None:
-        """Drop the rows that equal a row of ``remove`` in its columns, then add ``add``.
+    def merge(self, remove: DataFrame, add: DataFrame | None = None, tag: str | None = None) -> None:
+        """Drop the rows that equal a row of ``remove`` in its columns, where null equals null. Then add ``add``.
 
         Only the change is written. Reads leave the dropped rows out until their versions are rewritten.
         """
-        version = self.prepare(self._scan([]) if add is None else add)
-        remove.write.parquet(self._removals_path(version.path, remove.columns))
-        self.commit(version, removes_by=[remove.columns])
+        if not self.written_as(tag):
+            version = self.prepare(add, tag)
+            remove.write.parquet(self._removals_path(version.path, remove.columns))
+            self.commit(version, removes_by=[remove.columns])
 
     def compact(self) -> None:
         """Rewrite the whole table as one version."""
@@ -95,23 +131,26 @@ class StoredTable:
             self._rewrite(live)
 
     def truncate(self) -> None:
-        versions.publish(versions.next_path(self.path), {"tag": None, "replaces_all": True})
+        versions.publish(versions.next_path(self.path), {"tag": None, "replaces_all": True, "only_removes": True})
 
-    def _write(self, rows: DataFrame) -> str:
-        path = versions.next_path(self.path)
+    def _write(self, rows: DataFrame, summary: dict[str, Any]) -> Version:
+        version = Version(versions.next_path(self.path), summary)
         writer = rows.selectExpr(*self.schema.names).write
-        writer.options(**self._options).partitionBy(*self._partition_by).parquet(path)
-        return path
+        self._save(writer.options(**self._options).partitionBy(*self._partition_by), version)
+        return version
+
+    def _save(self, writer: DataFrameWriter, version: Version) -> None:
+        writer.parquet(version.path)
 
     def _rewrite(self, newest: Sequence[Version]) -> None:
         """Replace the newest versions by one. What they removed from older ones stays removed."""
         removals = self._removals(newest) if len(newest) < len(self.live_versions()) else []
-        path = self._write(self._arrange(self._scan(newest)))
-        for key, removed in removals:
-            removed.select(key).distinct().write.parquet(self._removals_path(path, key))
         generation = 1 + max(version.summary.get("generation", 0) for version in newest)
         summary = {"tag": newest[0].summary["tag"], "since": newest[-1].since, "generation": generation}
-        versions.publish(path, {**summary, "removes_by": [key for key, _ in removals]})
+        version = self._write(self._arrange(self._scan(newest)), summary)
+        for key, removed in removals:
+            removed.select(key).distinct().write.parquet(self._removals_path(version.path, key))
+        versions.publish(version.path, {**version.summary, "removes_by": [key for key, _ in removals]})
 
     @staticmethod
     def _removals_path(version_path: str, key: Sequence[str]) -> str:
@@ -129,15 +168,26 @@ class StoredTable:
 
     def _parquet(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
         """Spark takes the column ``version`` from the folders' names."""
-        reader = self.spark.read.schema(StructType([*schema]).add("version", "long"))
-        return reader.option("basePath", self.path).parquet(*paths)
-
-    def _scan(self, chosen: Sequence[Version]) -> DataFrame:
-        if not chosen:
-            nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]
+        schema = StructType([*schema]).add("version", "long")
+        if not paths:
+            nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
             return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
-        rows = self._parquet(self.schema, [version.path for version in chosen]).alias("stored")
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+
+    def _written_in(self, chosen: Sequence[Version]) -> DataFrame:
+        """All rows that these versions wrote, each with its ``version``."""
+        return self._parquet(self.schema, [version.path for version in chosen if version.adds_rows])
+
+    def _without_removed(self, rows: DataFrame, chosen: Sequence[Version]) -> DataFrame:
         for key, removed in self._removals(chosen[:-1]):
-            same = [F.col(f"stored.{name}") == F.col(f"removed.{name}") for name in key]
-            rows = rows.join(removed.alias("removed"), [*same, F.expr("stored.version < removed.version")], "left_anti")
-        return rows.selectExpr(*self.schema.names)
+            rows = _against_removals(rows, key, removed, "left_anti")
+        return rows
+
+    def _scan(self, chosen: Sequence[Version]) -> DataFrame:
+        return self._without_removed(self._written_in(chosen), chosen).selectExpr(*self.schema.names)
+
+
+def _against_removals(rows: DataFrame, key: Sequence[str], removed: DataFrame, how: str) -> DataFrame:
+    """Join rows with the removals of their key that came after them."""
+    same = [F.col(f"stored.{name}").eqNullSafe(F.col(f"removed.{name}")) for name in key]
+    return rows.alias("stored").join(removed.alias("removed"), [*same, F.expr("stored.version < removed.version")], how)

@@ -17,6 +17,10 @@ _PREFIX = "version="
 _SUMMARY = "_summary.json"
 
 
+class HistoryGone(LookupError):
+    """A folder that would tell what a table held, or how it changed, has been deleted."""
+
+
 class Version(NamedTuple):
     path: str
     summary: dict[str, Any]
@@ -30,6 +34,11 @@ class Version(NamedTuple):
         """The number of the oldest version that this one replaces, or else its own."""
         return 0 if self.summary.get("replaces_all") else self.summary.get("since", self.number)
 
+    @property
+    def adds_rows(self) -> bool:
+        """False if it only removes some, and so has no data files."""
+        return not self.summary.get("only_removes")
+
 
 def number_of(path: str) -> int:
     return int(path.rpartition(_PREFIX)[2])
@@ -40,8 +49,16 @@ def all_paths(folder: str) -> list[str]:
     return sorted((f"{folder}/{name}" for name in files.names_in(folder) if name.startswith(_PREFIX)), reverse=True)
 
 
+def _path(folder: str, number: int) -> str:
+    return f"{folder}/{_PREFIX}{number:09d}"
+
+
+def _last_number(folder: str) -> int:
+    return max(map(number_of, all_paths(folder)), default=0)
+
+
 def next_path(folder: str) -> str:
-    return f"{folder}/{_PREFIX}{max(map(number_of, all_paths(folder)), default=0) + 1:09d}"
+    return _path(folder, _last_number(folder) + 1)
 
 
 def publish(path: str, summary: dict[str, Any]) -> None:
@@ -49,17 +66,44 @@ def publish(path: str, summary: dict[str, Any]) -> None:
         stream.write(json.dumps(summary, indent=2).encode())
 
 
+def _if_complete(path: str) -> Version | None:
+    if not files.exists(f"{path}/{_SUMMARY}"):
+        return None
+    with files.open_file(f"{path}/{_SUMMARY}") as stream:
+        return Version(path, json.loads(stream.read()))
+
+
+def _from_history(folder: str, number: int) -> Version | None:
+    if not files.exists(_path(folder, number)):
+        raise HistoryGone(f"version {number} of {folder} doesn't exist any more")
+    return _if_complete(_path(folder, number))
+
+
 def live(folder: str) -> Iterator[Version]:
     """The complete versions that no later one replaces, newest first. The others aren't even opened."""
     replaced_from = math.inf
     for path in all_paths(folder):
-        if number_of(path) < replaced_from and files.exists(f"{path}/{_SUMMARY}"):
-            with files.open_file(f"{path}/{_SUMMARY}") as stream:
-                version = Version(path, json.loads(stream.read()))
+        if number_of(path) < replaced_from and (version := _if_complete(path)):
             replaced_from = version.since
             yield version
 
 
+def live_at(folder: str, number: int) -> Iterator[Version]:
+    """What ``live`` gave while that version was the latest."""
+    while number > 0:
+        if version := _from_history(folder, number):
+            number = version.since
+            yield version
+        number -= 1
+
+
+def after(folder: str, number: int) -> list[Version]:
+    """All complete versions with a higher number, whether they are still live or not, newest first."""
+    if number > (last := _last_number(folder)):
+        raise HistoryGone(f"{folder} has no version {number}")
+    return [version for later in range(last, number, -1) if (version := _from_history(folder, later))]
+
+
 def latest(folder: str) -> Version:
     version = next(live(folder), None)
     if version is None:
