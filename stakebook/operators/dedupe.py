@@ -11,13 +11,15 @@ INSERTED = "inserted"
 IGNORED = "ignored"
 REJECTED = "rejected"
 
+PART = "part"
+
 # A group is crowded from so many rows on. Beyond the largest thousand, none holds over a thousandth of all rows.
 CROWDED_ROWS = 1 << 18
 _MAX_CROWDED_GROUPS = 1000
 
 _LANE = "_lane"
 _TAKEN = "_taken"
-_FINAL_LANE = -1
+_BEATEN = "_beaten"
 _LANES_PER_PARTITION = 16
 
 
@@ -41,8 +43,10 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
     return top_per_key(rows.where(_is_complete(key)), key, order, 1, "_rank").drop("_rank")
 
 
-def crowded_among(census: DataFrame, group: Sequence[str]) -> Column | None:
-    """A test for the rows of the groups that are too large for one task, given a ``count`` of rows; None if none is."""
+def crowded_among(census: DataFrame, group: Sequence[str], rows: int) -> Column | None:
+    """A test for the groups that are too large for one task, given their ``count`` of all ``rows``; None if none is."""
+    if rows < CROWDED_ROWS:
+        return None
     name = F.xxhash64(*group)
     sizes = census.groupBy(name.alias("name")).agg(F.sum("count").alias("size")).where(F.col("size") >= CROWDED_ROWS)
     crowded = [row.name for row in sizes.orderBy(F.desc("size")).take(_MAX_CROWDED_GROUPS)]
@@ -54,35 +58,44 @@ def label_inserts(
     key: Sequence[str],
     order: Sequence[str],
     taken_keys: DataFrame | None,
-    cluster_by: Sequence[str],
     crowded: Column | None = None,
+    part: Column | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Keep every row and add the ``outcome`` of inserting it into a table that already holds ``taken_keys``.
 
     A row is *rejected* if its key has a null, *inserted* if it is the first in ``order`` with a free key, and
     otherwise *ignored*. That takes one shuffle. ``crowded`` rows take another before it, to compete within a lane, a
-    part of their input partition. Only its winner moves on, so the copies of a hot key stay spread over the tasks.
+    piece of their input partition. Only its winner moves on, so the copies of a hot key stay spread over the tasks.
 
-    The result is partitioned by ``cluster_by``, which are columns of the key.
+    The result is hashed into ``tasks`` partitions by the key's first column and the added bigint ``part``. That may be
+    any function of the key; a row that was beaten in its lane gets a number of the lane instead.
     """
-    lanes = [] if crowded is None else [_LANE]
+    cluster = [key[0]] if part is None and crowded is None else [key[0], PART]
+
+    def leads(within: Sequence[str], by: Sequence[str]) -> str:
+        return f"row_number() OVER (PARTITION BY {', '.join(within)} ORDER BY {', '.join(by)}) = 1"
 
-    def leads(by: Sequence[str]) -> str:
-        return f"row_number() OVER (PARTITION BY {', '.join([*key, *lanes])} ORDER BY {', '.join(by)}) = 1"
+    def entering(entrants: DataFrame, taken: bool) -> DataFrame:
+        own_part = F.lit(0).cast("bigint") if part is None else part
+        return entrants.withColumns({PART: own_part, _TAKEN: F.lit(taken), _BEATEN: F.lit(False)})
 
-    entrants = rows.selectExpr("*", f"{_FINAL_LANE} AS {_LANE}", f"false AS {_TAKEN}")
+    entrants = entering(rows, False)
     if crowded is not None:
         lane = F.spark_partition_id() * _LANES_PER_PARTITION + F.pmod(F.hash(order[-1]), F.lit(_LANES_PER_PARTITION))
-        advanced = F.expr(f"if({_is_complete(key)} AND {leads(order)}, {_FINAL_LANE}, {_LANE})")
-        contested = entrants.where(crowded).withColumn(_LANE, lane).withColumn(_LANE, advanced)
-        entrants = entrants.where(~crowded).union(contested)
+        contested = (
+            entrants.where(crowded)
+            .withColumn(_LANE, lane)
+            .withColumn(_BEATEN, F.expr(f"NOT ({_is_complete(key)} AND {leads([*key, _LANE], order)})"))
+            .withColumn(PART, F.expr(f"if({_BEATEN}, xxhash64({_LANE}), {PART})"))
+        )
+        entrants = entrants.where(~crowded).union(contested.drop(_LANE))
     if taken_keys is not None:
-        holders = taken_keys.selectExpr(*key, f"{_FINAL_LANE} AS {_LANE}", f"true AS {_TAKEN}")
-        entrants = entrants.unionByName(holders, allowMissingColumns=True)
+        entrants = entrants.unionByName(entering(taken_keys.select(*key), True), allowMissingColumns=True)
     outcome = (
         f"CASE WHEN NOT ({_is_complete(key)}) THEN '{REJECTED}'"
-        f" WHEN {_LANE} = {_FINAL_LANE} AND {leads([f'{_TAKEN} DESC', *order])} THEN '{INSERTED}'"
+        f" WHEN NOT {_BEATEN} AND {leads([*cluster, *key[1:]], [f'{_TAKEN} DESC', _BEATEN, *order])} THEN '{INSERTED}'"
         f" ELSE '{IGNORED}' END AS outcome"
     )
-    labelled = entrants.repartition(*cluster_by, *lanes).selectExpr("*", outcome)
-    return labelled.where(f"NOT {_TAKEN}").drop(_LANE, _TAKEN)
+    clustered = entrants.repartition(tasks, *cluster) if tasks else entrants.repartition(*cluster)
+    return clustered.selectExpr("*", outcome).where(f"NOT {_TAKEN}").drop(_BEATEN, _TAKEN)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakebook.functions.filings import dollar_value, exact, exact_sum, ratio
-from stakebook.operators.joins import lookup_join, skew_join
 from stakebook.operators.ranking import number_rows, rank_descending
 from stakebook.plans.holdings.lookups import holdings_of_managers
 from stakebook.schemas import COVERPAGE, INFOTABLE, SUBMISSION, SUMMARYPAGE, Table
@@ -38,7 +37,7 @@ def holdings_by_security(
     is_wanted = F.col("cik").isNotNull() & (F.col("periodofreport") >= F.lit(since))
     if cik is None:
         reports = filings.loaded(SUBMISSION).where(is_wanted).select("accession_number", "cik", "filing_date")
-        holdings = skew_join(filings.loaded(INFOTABLE), reports, "accession_number")
+        holdings = filings.holdings_with(reports)
     else:
         holdings = holdings_of_managers(filings, [cik]).where(is_wanted)
     if ignore_case:
@@ -80,8 +79,7 @@ def holdings_wide_view(spark: SparkSession, folder: str) -> DataFrame:
         .join(_own_columns(filings, COVERPAGE), "accession_number", "left")
         .join(_own_columns(filings, SUMMARYPAGE), "accession_number", "left")
     )
-    holdings = lookup_join(_own_columns(filings, INFOTABLE), described, "accession_number")
-    return holdings.withColumn("value_usd", dollar_value())
+    return filings.holdings_with(described).withColumn("value_usd", dollar_value())
 
 
 def portfolio_weights(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,7 +126,8 @@ def approx_distinct_holders(spark: SparkSession, folder: str) -> DataFrame:
         .select("accession_number", F.col("cik").cast("bigint"), F.year("periodofreport").alias("year"))
     )
     yearly = (
-        skew_join(filings.loaded(INFOTABLE).where("cusip IS NOT NULL"), reports, "accession_number")
+        filings.holdings_with(reports)
+        .where("cusip IS NOT NULL")
         .groupBy(F.upper("cusip").alias("cusip"), "year")
         .agg(F.count("*").alias("holdings"), F.hll_sketch_agg("cik", _SKETCH_BITS).alias("holders"))
     )

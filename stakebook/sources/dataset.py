@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stakebook.functions.archive_names import load_order
 from stakebook.functions.values import complete_key_sql, type_keeping_unparsed, type_rows
 from stakebook.operators.dedupe import first_per_key
-from stakebook.operators.joins import keep_matching
+from stakebook.operators.joins import keep_matching, lookup_join
 from stakebook.schemas import INFOTABLE, TABLES, Table
 from stakebook.sources import files
 from stakebook.sources.warehouse import FILE_NAMES, Warehouse
@@ -82,6 +82,10 @@ class Dataset:
         # Sorting is faster with the numeric key in front, because accession numbers all begin alike.
         return first_per_key(keep_matching(self.typed(table), among), table.key[::-1], load_order("line_no"))
 
+    def holdings_with(self, filings: DataFrame) -> DataFrame:
+        """The loaded holdings of the ``filings``, with those rows' other columns."""
+        return lookup_join(self.loaded(INFOTABLE).select(INFOTABLE.columns), filings, "accession_number")
+
     def holdings_in(self, cusips: Collection[str]) -> DataFrame:
         """The loaded holdings of the securities with these upper-cased cusips."""
         return self.loaded(INFOTABLE).where(F.upper("cusip").isin(list(cusips)))

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from stakebook.functions.archive_names import load_order
 from stakebook.functions.tables import across_tables
 from stakebook.functions.values import complete_key_sql, unparsed_columns
-from stakebook.operators.dedupe import IGNORED, INSERTED, REJECTED, crowded_among, label_inserts
-from stakebook.operators.joins import look_up
+from stakebook.operators.dedupe import IGNORED, INSERTED, PART, REJECTED, crowded_among, label_inserts
 from stakebook.schemas import DEPENDENT_TABLES, INFOTABLE, SUBMISSION, TABLE_NAMES, TABLES, Table
 from stakebook.session import in_parallel, scratch_folder, scratch_table
 from stakebook.sources import files
+from stakebook.sources.holdings_table import FILING_PART, Census, HoldingsTable, Layout, part_of
 from stakebook.sources.ledger import Ledger
 from stakebook.sources.stored_table import StoredTable
 from stakebook.sources.versions import Version
@@ -27,15 +27,6 @@ PROVENANCE = ("zip_name", *FILE_NAMES, "line_no")
 
 _QUARANTINE_REASONS = {REJECTED: "null in the key", IGNORED: "key already taken"}
 
-# A filing's rows share a file, in runs of this many keys, so that a huge filing is still written by many tasks.
-_KEYS_PER_RUN = 1 << 16
-
-_LOOKUP_OPTIONS = {
-    "parquet.bloom.filter.enabled#accession_number": "true",
-    "parquet.bloom.filter.adaptive.enabled": "true",
-    "parquet.page.row.count.limit": "2000",
-}
-
 
 class Load(NamedTuple):
     """What became of each row of a batch, as in ``Warehouse.outcomes``, and how long each table took to write."""
@@ -43,13 +34,18 @@ class Load(NamedTuple):
     outcomes: DataFrame
     seconds: dict[str, float]
 
+    def followed_by(self, other: Load) -> Load:
+        """Two loads of the same tables as one."""
+        seconds = {name: taken + other.seconds[name] for name, taken in self.seconds.items()}
+        return Load(self.outcomes.union(other.outcomes), seconds)
+
 
 class Warehouse:
     """Typed tables that hold each key once. Without a path, a new one is made in the shared scratch space.
 
     A load writes all the rows that it is given, partitioned by outcome. The inserted ones are the table and the
-    others its quarantine, so both come from one pass and appear together. A filing lies in one file, so a lookup by
-    accession number skips the others. Holdings are sorted by upper-cased cusip, so a lookup by that skips most pages.
+    others its quarantine, so both come from one pass and appear together. Holdings, which outnumber all other rows by
+    far, are indexed and bucketed by filing and sorted by security; see ``holdings_table``.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
@@ -77,8 +73,12 @@ class Warehouse:
 
     def loaded(self, table: Table, among: DataFrame | None = None) -> DataFrame:
         """The table's rows as they are now, with their provenance. ``among`` limits them to its accession numbers."""
-        rows = self.delivered(table).where(f"outcome = '{INSERTED}'").selectExpr(*table.columns, *PROVENANCE)
-        return rows if among is None else look_up(rows, among)
+        stored = self._stored(table)
+        return _inserted(table, stored.read() if among is None else stored.matching(among.dropna()))
+
+    def holdings_with(self, filings: DataFrame) -> DataFrame:
+        """The loaded holdings of the ``filings``, with those rows' other columns. The holdings aren't shuffled."""
+        return self._stored(INFOTABLE).join(filings)
 
     def holdings_in(self, cusips: Collection[str]) -> DataFrame:
         """The loaded holdings of the securities with these upper-cased cusips."""
@@ -115,8 +115,8 @@ class Warehouse:
             started, stored = time.monotonic(), self._stored(table)
             if version := stored.written_as(tag):
                 return version, None, 0.0
-            labelled, replayed = self._label(table, _completed(table, batch[table]))
-            return stored.prepare(_in_file_order(table, labelled), tag), replayed, time.monotonic() - started
+            version, replayed = self._prepare(table, _completed(table, batch[table]), batch.get(SUBMISSION), tag)
+            return version, replayed, time.monotonic() - started
 
         outcomes, seconds = {}, {}
         for table, (version, replayed, taken) in zip(tables, in_parallel(self.spark, write, tables), strict=True):
@@ -127,7 +127,7 @@ class Warehouse:
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Store typed rows with distinct keys, replacing the stored rows that have those keys."""
         rows = _completed(table, rows).withColumn("outcome", F.lit(INSERTED))
-        self._stored(table).merge(rows.select(*table.key, "outcome"), _in_file_order(table, rows))
+        self._stored(table).merge(rows.select(*table.key, "outcome"), rows)
 
     def delete_filings(self, accession_numbers: DataFrame) -> None:
         """Remove filings from the tables and their quarantine. The parent goes last, so a stop leaves no orphans."""
@@ -149,18 +149,11 @@ class Warehouse:
 
     def state(self) -> dict[str, int]:
         """Each table's latest version number, which any write changes."""
-        return {
-            table.name: max([0, *(each.number for each in self._stored(table).live_versions())]) for table in TABLES
-        }
-
-    def only_loaded_since(self, state: Mapping[str, int]) -> bool:
-        """True if, as far as the versions tell, no row has been replaced or removed since that ``state``."""
-        return all(
-            version.since == version.number and not version.summary.get("removes_by")
-            for table in TABLES
-            for version in self._stored(table).live_versions()
-            if version.number > state[table.name]
-        )
+        return {table.name: self._stored(table).latest_number() for table in TABLES}
+
+    def changes_since(self, table: Table, state: Mapping[str, int]) -> DataFrame:
+        """The rows that the table has gained and lost since an earlier ``state``; see ``StoredTable.changes_since``."""
+        return _inserted(table, self._stored(table).changes_since(state[table.name]), "change")
 
     def obsolete_folders(self) -> list[str]:
         """The folders of the seven tables that may be deleted; see ``StoredTable.obsolete_folders``."""
@@ -168,41 +161,51 @@ class Warehouse:
 
     def _stored(self, table: Table) -> StoredTable:
         texts = [*PROVENANCE[:-1], *unparsed_columns(table), *["cusip_key"] * (table is INFOTABLE), "outcome"]
-        return StoredTable(
-            self.spark,
-            f"{self.path}/tables/{table.name}",
-            ", ".join([table.schema, "line_no bigint", *(f"{name} string" for name in texts)]),
-            partition_by=["outcome"],
-            options=_LOOKUP_OPTIONS if table is INFOTABLE else None,
-            arrange=lambda rows: _in_file_order(table, rows.hint("rebalance", "accession_number")),
-        )
+        schema = ", ".join([table.schema, f"line_no bigint, {PART} bigint", *(f"{name} string" for name in texts)])
+        path = f"{self.path}/tables/{table.name}"
+        if table is INFOTABLE:
+            return HoldingsTable(self.spark, path, schema, self._filers)
+
+        def arrange(rows: DataFrame) -> DataFrame:
+            return _in_filing_order(rows.hint("rebalance", "accession_number"))
+
+        return StoredTable(self.spark, path, schema, partition_by=["outcome"], arrange=arrange)
 
-    def _label(self, table: Table, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-        """The new rows with their outcomes, and the outcomes of those that an earlier load has brought already.
+    def _filers(self, arriving: DataFrame | None = None) -> DataFrame:
+        """The ``accession_number`` and ``cik`` of the stored submissions and of any that are arriving."""
+        stored = self.loaded(SUBMISSION).select("accession_number", "cik")
+        return stored if arriving is None else stored.union(arriving.select(stored.columns))
 
-        A first pass over just the keys counts the batch's rows per filing. That tells which stored rows matter and
-        where a key is hot, so the full rows need only one shuffle.
+    def _prepare(
+        self, table: Table, rows: DataFrame, submissions: DataFrame | None, tag: str | None
+    ) -> tuple[Version, DataFrame | None]:
+        """Write the new rows with their outcomes. Also returns the outcomes of those that an earlier load has brought.
+
+        A first pass over just the keys counts the batch's rows per filing. That tells which stored rows matter, where
+        a key is hot and how to lay the batch out, so the full rows need only one shuffle.
         """
-        run = F.expr(f"{table.second_key or 0} DIV {_KEYS_PER_RUN} AS _run")
-        cluster, taken_keys, replayed = ["accession_number", "_run"], None, None
-        census = rows.groupBy("accession_number", run, "zip_name").count()
-        if self._stored(table).exists():
-            census = scratch_table(census)
-            taken_keys = self.loaded(table, among=census.select("accession_number").distinct()).select(*table.key, run)
+        stored, census, taken_keys, replayed = self._stored(table), Census.of(rows), None, None
+        if stored.exists() and census.rows:
+            taken_keys = _inserted(table, stored.matching(census.counts.select(FILING_PART).dropna()))
             rows, replayed = self._without_replayed(table, rows, census)
+        layout = Layout.of(census.rows, census.archives)
         labelled = label_inserts(
-            rows.select("*", run, load_order()[0].alias("_window_day")),
-            key=[*table.key, "_run"],
+            rows.withColumn("_window_day", load_order()[0]),
+            key=table.key,
             order=["_window_day", *PROVENANCE],
             taken_keys=taken_keys,
-            cluster_by=cluster,
-            crowded=crowded_among(census, cluster),
+            crowded=crowded_among(census.counts, FILING_PART, census.rows),
+            part=part_of(table) if table.second_key else None,
+            tasks=layout.buckets if table is INFOTABLE else None,
         )
-        return labelled, replayed
+        if table is not INFOTABLE:
+            return stored.prepare(_in_filing_order(labelled), tag), replayed
+        placed = layout.with_shards(labelled, census, self._filers(submissions))
+        return stored.prepare(placed, tag, buckets=layout.buckets), replayed
 
-    def _without_replayed(self, table: Table, rows: DataFrame, census: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    def _without_replayed(self, table: Table, rows: DataFrame, census: Census) -> tuple[DataFrame, DataFrame | None]:
         line = F.struct(*table.key, *PROVENANCE).alias("_line")
-        earlier = look_up(self.delivered(table), census.select("zip_name").distinct()).select(line)
+        earlier = self._stored(table).matching(census.counts.select("zip_name").distinct()).select(line)
         if earlier.isEmpty():
             return rows, None
         rows = rows.select("*", line)
@@ -222,11 +225,16 @@ def count_per_table(rows: DataFrame, **conditions: Column) -> DataFrame:
 def _completed(table: Table, rows: DataFrame) -> DataFrame:
     """Typed rows with all the columns that are stored beside the table's own."""
     absent = [f"string(NULL) AS {name}" for name in (*FILE_NAMES, *unparsed_columns(table)) if name not in rows.columns]
-    return rows.drop("outcome").selectExpr("*", *absent, *["upper(cusip) AS cusip_key"] * (table is INFOTABLE))
+    derived = {PART: part_of(table), **({"cusip_key": F.upper("cusip")} if table is INFOTABLE else {})}
+    return rows.drop("outcome").selectExpr("*", *absent).withColumns(derived)
+
+
+def _inserted(table: Table, rows: DataFrame, *more_columns: str) -> DataFrame:
+    return rows.where(f"outcome = '{INSERTED}'").selectExpr(*table.columns, *PROVENANCE, *more_columns)
 
 
-def _in_file_order(table: Table, rows: DataFrame) -> DataFrame:
-    return rows.sortWithinPartitions("outcome", "cusip_key" if table is INFOTABLE else "accession_number")
+def _in_filing_order(rows: DataFrame) -> DataFrame:
+    return rows.sortWithinPartitions("outcome", "accession_number")
 
 
 def _outcomes(rows: DataFrame) -> DataFrame:

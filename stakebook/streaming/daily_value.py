@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from stakebook.functions.archive_names import load_position
 from stakebook.functions.filings import EXACT, dollar_value, total
 from stakebook.functions.values import complete_key_sql, type_rows
-from stakebook.operators.joins import keep_matching, look_up
+from stakebook.operators.joins import keep_matching
 from stakebook.schemas import INFOTABLE, SUBMISSION, Table
 from stakebook.session import scratch_folder
 from stakebook.sources.dataset import Dataset
+from stakebook.sources.indexed_table import SHARD, IndexedTable
 from stakebook.sources.stored_table import StoredTable
 from stakebook.streaming.replay import BatchSize, drain, replay
 
@@ -27,6 +28,9 @@ _DELIVERIES = (
     " filing_date date, value bigint, batch string"
 )
 
+# When the log of deliveries is compacted, its batches are still kept apart in so many folders.
+_SHARDS = 256
+
 # What one batch changed in a filing: its holdings and value by so much, and perhaps its winning submission.
 _FILING_CHANGES = (
     f"accession_number string, holdings bigint, value {EXACT}, batch string, submission struct<"
@@ -80,20 +84,18 @@ def _day_changes(changes: DataFrame) -> DataFrame:
 def total_by_day(submissions: DataFrame, holdings: DataFrame, state: str) -> DataFrame:
     """Keep the table ``state/days`` up to date with streams of raw submissions and holdings, and return it.
 
-    Holdings without a submission wait, already summed, in ``state/filings``. That table also tells which earlier
-    batches brought rows of a filing, so a batch reads only those parts of the much larger log of holdings.
+    Holdings without a submission wait, already summed, in ``state/filings``. The much larger log of deliveries
+    is indexed by filing, so a batch reads only the earlier batches that brought rows of its own filings.
     """
     spark = submissions.sparkSession
-    deliveries = StoredTable(
-        spark, f"{state}/deliveries", _DELIVERIES, arrange=lambda rows: rows.sortWithinPartitions("batch")
-    )
+    deliveries = IndexedTable(spark, f"{state}/deliveries", _DELIVERIES, ["accession_number"])
     filings = StoredTable(spark, f"{state}/filings", _FILING_CHANGES)
     days = StoredTable(spark, f"{state}/days", DAILY_TOTALS)
 
     def update(batch: DataFrame, tag: str) -> None:
-        arrived = deliveries.append(batch.withColumn("batch", F.lit(tag)), tag)
-        earlier_batches = _touched(filings.read(), arrived, tag).where("is_old").select("batch").distinct()
-        changes = _filing_changes(_touched(look_up(deliveries.read(), earlier_batches).union(arrived), arrived, tag))
+        logged = batch.withColumn("batch", F.lit(tag)).withColumn(SHARD, F.pmod(F.hash("batch"), F.lit(_SHARDS)))
+        rivals = deliveries.matching(deliveries.append(logged, tag).select("accession_number").distinct())
+        changes = _filing_changes(rivals.withColumn("is_old", F.col("batch") != tag))
         changed = filings.append(changes.withColumn("batch", F.lit(tag)), tag)
         totals = (
             days.read()

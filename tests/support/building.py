@@ -5,15 +5,17 @@ from __future__ import annotations
 import io
 import tarfile
 import zipfile
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from stakebook.schemas import Table
 from stakebook.sources.dataset import INPUT_SCHEMAS
 
 
@@ -21,6 +23,17 @@ def at(minutes: int) -> datetime:
     return datetime(2025, 3, 1, tzinfo=UTC) + timedelta(minutes=minutes)
 
 
+def lines_of(header: str, *lines: str) -> list[dict]:
+    """Raw rows from lines with bars between their fields. An empty field is null."""
+    return [dict(zip(header.split("|"), [field or None for field in line.split("|")], strict=True)) for line in lines]
+
+
+def typed_rows(table: Table, rows: DataFrame) -> DataFrame:
+    """The rows with nulls for those of the table's columns that they lack."""
+    absent = (field for field in table.fields if field.name not in rows.columns)
+    return rows.selectExpr("*", *(f"CAST(NULL AS {field.spark_type}) AS {field.name}" for field in absent))
+
+
 def write_table(path: Path, name: str, rows: list[dict]) -> None:
     """Columns that a row doesn't name are null, except that filing rows get a zip name and their own line."""
     schema = to_arrow_schema(StructType.fromDDL(INPUT_SCHEMAS[name]))
@@ -40,16 +53,16 @@ def read_table(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
-def pack(filename: str, members: Mapping[str, bytes]) -> bytes:
+def pack(filename: str, members: Mapping[str, bytes] | Sequence[tuple[str, bytes]]) -> bytes:
     """A zip or tar archive, by the file name's ending. A member whose path ends in a slash is a folder."""
-    packed = io.BytesIO()
+    packed, members = io.BytesIO(), members.items() if isinstance(members, Mapping) else members
     if filename.lower().endswith(".zip"):
         with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
-            for path, data in members.items():
+            for path, data in members:
                 archive.writestr(path, data)
     else:
         with tarfile.open(fileobj=packed, mode="w" if filename.endswith(".tar") else "w:gz") as archive:
-            for path, data in members.items():
+            for path, data in members:
                 member = tarfile.TarInfo(path)
                 member.size, member.type = len(data), tarfile.DIRTYPE if path.endswith("/") else tarfile.REGTYPE
                 archive.addfile(member, io.BytesIO(data))

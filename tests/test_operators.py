@@ -68,7 +68,7 @@ def test_copies_of_a_hot_key_are_labelled_by_many_tasks(spark):
     rows = spark.range(0, 3000, 1, 30).selectExpr(
         "CASE WHEN id < 2900 THEN 0 WHEN id < 2990 THEN id END AS key", "-id AS line"
     )
-    labelled = label_inserts(rows, ["key"], ["line"], spark.sql("SELECT 2900L AS key"), ["key"], F.expr("key <=> 0"))
+    labelled = label_inserts(rows, ["key"], ["line"], spark.sql("SELECT 2900L AS key"), F.expr("key <=> 0"))
     assert_rows(labelled.groupBy("outcome").count(), [("inserted", 90), ("ignored", 2900), ("rejected", 10)])
     assert_rows(labelled.where("key = 0 AND outcome = 'inserted'").select("line"), [(-2899,)])
     assert largest_task_share(labelled) < 0.5

@@ -17,6 +17,7 @@ from stakebook.sources.stored_table import StoredTable
 from stakebook.sources.warehouse import Warehouse
 from tests.support.building import write_dataset
 from tests.support.comparing import assert_rows, final_plan, settings
+from tests.support.scans import holdings_scanned, holdings_shuffled
 
 pytestmark = pytest.mark.usefixtures("cluster_like")
 
@@ -74,28 +75,16 @@ def test_generated_typing_code_is_small_enough_for_the_jvm_to_compile(spark, awk
     assert max(map(int, sizes)) < 8000
 
 
-def test_a_load_shuffles_its_rows_once_unless_a_filing_is_crowded(spark, awkward, monkeypatch):
-    plans = []
-    monkeypatch.setattr(StoredTable, "prepare", lambda _, rows, tag: plans.append(final_plan(rows)))
-    monkeypatch.setattr(StoredTable, "commit", lambda table, _: table.read())
-    for crowded_from in (dedupe.CROWDED_ROWS, 20):
+@pytest.mark.parametrize(("table", "column"), [(INFOTABLE, "value"), (SUBMISSION, "filing_date")], ids=["many", "one"])
+def test_a_load_shuffles_its_rows_once_unless_a_filing_is_crowded(spark, awkward, monkeypatch, table, column):
+    shuffles = []
+    monkeypatch.setattr("stakebook.sources.holdings_table.MIN_ROWS_PER_FILE", 5)
+    monkeypatch.setattr(StoredTable, "prepare", lambda _, rows, tag, **__: shuffles.append(holdings_shuffled(rows, column)))
+    monkeypatch.setattr(StoredTable, "commit", lambda stored, _: stored.read())
+    for crowded_from in (dedupe.CROWDED_ROWS, 20 if table is INFOTABLE else 2):
         monkeypatch.setattr(dedupe, "CROWDED_ROWS", crowded_from)
-        Warehouse(spark).insert({INFOTABLE: Dataset(spark, awkward).delivered(INFOTABLE)})
-    assert [plan.count("Exchange") for plan in plans] == [1, 2]
-
-
-def holdings_scanned(rows) -> int:
-    """How many rows the scans of stored holdings put out while ``rows`` is computed."""
-
-    def below(node) -> int:
-        if "QueryStage" in node.nodeName():
-            return below(node.plan())
-        if node.nodeName().startswith("Scan") and "cusip" in node.requiredSchema().fieldNames():
-            return node.metrics().apply("numOutputRows").value()
-        return sum(below(node.children().apply(index)) for index in range(node.children().size()))
-
-    assert rows.collect()
-    return below(rows._jdf.queryExecution().executedPlan().executedPlan())
+        Warehouse(spark).insert({table: Dataset(spark, awkward).delivered(table)})
+    assert [len(of_load) for of_load in shuffles] == [1, 2]
 
 
 def test_lookups_leave_most_of_a_warehouse_unread(spark, tmp_path, monkeypatch):
