@@ -26,26 +26,26 @@ def is_holdings_filing() -> Column:
     return F.col("submissiontype").isin(*HOLDINGS_REPORTS) & placed
 
 
-def describe_filings(submissions: DataFrame, coverpages: DataFrame) -> DataFrame:
-    """The holdings filings with their ``period``, their ``sequence`` in the report and whether each ``replaces``."""
-    return (
-        submissions.where(is_holdings_filing())
-        .join(coverpages.select(COVER_COLUMNS), "accession_number", "left")
-        .select(
-            "accession_number",
-            "cik",
-            quarter_end("periodofreport").alias("period"),
-            "filing_date",
-            "amendmenttype",
-            "filingmanager_name",
-            F.expr("struct(filing_date, coalesce(amendmentno, 0) AS amendmentno, accession_number) AS sequence"),
-            F.expr("amendmenttype IS DISTINCT FROM 'NEW HOLDINGS' AS replaces"),
-        )
+def describe_filings(covered: DataFrame, *kept: str) -> DataFrame:
+    """The holdings filings with their ``period``, their ``sequence`` in the report and whether each ``replaces``.
+
+    ``covered`` has the columns of a submission and the two of its cover page that say how it amends.
+    """
+    return covered.where(is_holdings_filing()).select(
+        "accession_number",
+        "cik",
+        quarter_end("periodofreport").alias("period"),
+        "filing_date",
+        *kept,
+        F.expr("struct(filing_date, coalesce(amendmentno, 0) AS amendmentno, accession_number) AS sequence"),
+        F.expr("amendmenttype IS DISTINCT FROM 'NEW HOLDINGS' AS replaces"),
     )
 
 
 def holdings_filings(filings: Filings) -> DataFrame:
-    return describe_filings(filings.loaded(SUBMISSION), filings.loaded(COVERPAGE))
+    coverpages = filings.loaded(COVERPAGE).select(COVER_COLUMNS)
+    covered = filings.loaded(SUBMISSION).join(coverpages, "accession_number", "left")
+    return describe_filings(covered, "amendmenttype", "filingmanager_name")
 
 
 def reports_of(described: DataFrame) -> DataFrame:

@@ -1,34 +1,76 @@
-"""Each manager's current report, kept up to date as filings and amendments arrive in any order."""
+"""Each manager's current report, kept up to date as filings and amendments arrive in any order.
+
+A late delivery can displace a filing and move it to another manager or quarter. That takes state under two keys, so two
+streaming aggregations are chained:
+
+1. *By filing:* its first submission and cover page in load order, and every report that a delivery of it has named.
+   When a filing gets a row, it is announced anew to all those reports, so that one that it has left hears of it too.
+2. *By report:* the announcements that it has had. From those alone its row is worked out and merged into the table.
+
+Both live in Spark's state store. A batch reads its own rows and the state of their keys, however long the history is.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakebook.functions.archive_names import load_order
+from stakebook.functions.archive_names import load_position
 from stakebook.functions.filings import quarter_end
 from stakebook.functions.values import complete_key_sql, type_rows
-from stakebook.operators.dedupe import first_per_key
-from stakebook.operators.joins import keep_matching, look_up
 from stakebook.plans.holdings.amendments import (
     ADDITION,
     BASE,
-    COVER_COLUMNS,
     REPORT,
     SUPERSEDED,
     describe_filings,
+    is_holdings_filing,
     with_roles,
 )
-from stakebook.schemas import COVERPAGE, SUBMISSION
+from stakebook.schemas import COVERPAGE, SUBMISSION, Table
 from stakebook.session import checkpoint, scratch_folder, scratch_table
+from stakebook.sources import files
 from stakebook.sources.dataset import Dataset
 from stakebook.sources.stored_table import StoredTable
-from stakebook.streaming.replay import BatchSize, drain, replay
+from stakebook.streaming.replay import STATE_ON_DISK, BatchSize, drain, following, replay
 
 CURRENT_REPORTS = (
     "cik string, period date, base_accession string, additions array<string>, superseded bigint, last_filing_date date"
 )
-_DELIVERIES = f"{SUBMISSION.schema}, period date, zip_name string, line_no bigint"
+ALL_AT_ONCE = BatchSize(size_bytes=1 << 62)
+
+
+def _first_deliveries() -> list[Column]:
+    """A delivery begins with its place in load order. Taking minima gives the same for any order and any repeats."""
+    return [F.min(delivery).alias(delivery) for delivery in ("submission", "cover")]
+
+
+def _by_filing(submissions: DataFrame, coverpages: DataFrame) -> DataFrame:
+    def typed(raw: DataFrame, table: Table) -> DataFrame:
+        return type_rows(raw, table).where(complete_key_sql(table)).withColumn("position", load_position("line_no"))
+
+    filed = typed(submissions, SUBMISSION).select(
+        "accession_number",
+        F.struct("position", *SUBMISSION.columns[1:]).alias("submission"),
+        F.when(is_holdings_filing(), F.struct("cik", quarter_end("periodofreport").alias("period"))).alias("report"),
+    )
+    covers = typed(coverpages, COVERPAGE).select(
+        "accession_number", F.struct("position", "amendmentno", "amendmenttype").alias("cover")
+    )
+    deliveries = filed.unionByName(covers, allowMissingColumns=True)
+    return deliveries.groupBy("accession_number").agg(*_first_deliveries(), F.collect_set("report").alias("reports"))
+
+
+def _announcements(filings: DataFrame) -> DataFrame:
+    return filings.selectExpr("explode(reports) AS report", "struct(accession_number, submission, cover) AS filing")
+
+
+def _members(reports: DataFrame) -> DataFrame:
+    """The filings that, by their latest announcement, still belong to the report that got it."""
+    heard = reports.select("report", F.inline("filings"))
+    latest = heard.groupBy("report", "accession_number").agg(*_first_deliveries())
+    covered = latest.select("report", "accession_number", "submission.*", "cover.amendmentno", "cover.amendmenttype")
+    return describe_filings(covered, "report").where(F.struct(*REPORT) == F.col("report"))
 
 
 def _summarize(described: DataFrame) -> DataFrame:
@@ -47,42 +89,36 @@ def _summarize(described: DataFrame) -> DataFrame:
 
 
 def track_reports(submissions: DataFrame, coverpages: DataFrame, state: str) -> DataFrame:
-    """Keep the table ``state/reports`` up to date with a stream of raw submissions, and return it.
+    """Keep the table ``state/reports`` up to date with streams of raw submissions and cover pages, and return it.
 
-    A late delivery can displace a filing and move it to another manager or quarter. So the deliveries are logged, and
-    each batch recomputes the reports that any delivery of its filings has ever pointed to, and no others. The log
-    is kept sorted by quarter, so a batch skips the quarters that it doesn't touch.
+    A batch ends once the table shows it. After a stop, announcements may be made twice, which changes nothing.
     """
-    deliveries = StoredTable(
-        submissions.sparkSession,
-        f"{state}/deliveries",
-        _DELIVERIES,
-        options={
-            "parquet.bloom.filter.enabled#accession_number": "true", "parquet.bloom.filter.adaptive.enabled": "true"
-        },
-        arrange=lambda rows: rows.sort("period", "accession_number"),
-    )
-    reports = StoredTable(submissions.sparkSession, f"{state}/reports", CURRENT_REPORTS)
+    spark, filings, folder = submissions.sparkSession, _by_filing(submissions, coverpages), f"{state}/announcements"
+    table = StoredTable(spark, f"{state}/reports", CURRENT_REPORTS)
+    heard = spark.readStream.schema(_announcements(filings).schema).parquet(f"{files.as_glob(folder)}/*.parquet")
+    reports = heard.groupBy("report").agg(F.collect_set("filing").alias("filings"))
 
-    def update(batch: DataFrame, tag: str) -> None:
-        typed = type_rows(batch, SUBMISSION).where(complete_key_sql(SUBMISSION))
-        arrived = deliveries.append(typed.withColumn("period", quarter_end("periodofreport")), tag)
-        log, key = deliveries.read(), SUBMISSION.key
-        touched = scratch_table(look_up(log, arrived.select(key).distinct()).select(REPORT).distinct())
-        of_those_quarters = look_up(log, touched.select("period").distinct())
-        rivals = look_up(log, scratch_table(keep_matching(of_those_quarters, touched).select(key).distinct()))
-        winners = keep_matching(first_per_key(rivals, key, load_order("line_no")), touched)
-        reports.merge(touched, _summarize(checkpoint(describe_filings(winners, coverpages))))
+    def store(updated: DataFrame, _: str) -> None:
+        updated = scratch_table(updated)
+        table.merge(updated.select("report.*"), _summarize(checkpoint(_members(updated))))
 
-    drain(submissions, state, update)
-    return reports.read()
+    with following(reports, f"{state}/by_report", store, "update", STATE_ON_DISK) as catch_up:
+
+        def announce(updated: DataFrame, _: str) -> None:
+            _announcements(updated).write.parquet(folder, mode="append")
+            catch_up()
+
+        drain(filings, f"{state}/by_filing", announce, "update", STATE_ON_DISK)
+    return table.read()
 
 
 def stream_current_reports(
     spark: SparkSession, folder: str, state: str | None = None, batch: BatchSize = BatchSize()
 ) -> DataFrame:
-    """Stream the submissions; per manager and quarter, the base filing, its additions and how many it superseded."""
+    """Stream the submissions; per manager and quarter, the base filing, its additions and how many it superseded.
+
+    The cover pages that are there come with the first batch. Any that are added later are taken up by the next run.
+    """
     dataset = Dataset(spark, folder)
-    state = state or scratch_folder(spark, "report-stream")
-    coverpages = scratch_table(dataset.loaded(COVERPAGE).select(COVER_COLUMNS))
-    return track_reports(replay(dataset, SUBMISSION.name, batch), coverpages, state)
+    submissions, coverpages = replay(dataset, SUBMISSION.name, batch), replay(dataset, COVERPAGE.name, ALL_AT_ONCE)
+    return track_reports(submissions, coverpages, state or scratch_folder(spark, "report-stream"))

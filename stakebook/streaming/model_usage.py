@@ -9,15 +9,13 @@ from stakebook.plans.assistant.answer_formats import RECORDING, WEBDATA, with_an
 from stakebook.session import scratch_folder, scratch_table
 from stakebook.sources.dataset import Dataset
 from stakebook.sources.stored_table import StoredTable
-from stakebook.streaming.replay import BatchSize, drain, replay
+from stakebook.streaming.replay import STATE_ON_DISK, BatchSize, drain, replay
 
 HOURLY_USAGE = (
     "hour_start timestamp, provider string, model string, calls bigint, total_tokens bigint, max_seconds double,"
     " invalid_answers bigint"
 )
 _HOUR = ["hour_start", "provider", "model"]
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_STATE_ON_DISK = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
 
 
 def monitor_usage(calls: DataFrame, state: str) -> DataFrame:
@@ -46,7 +44,7 @@ def monitor_usage(calls: DataFrame, state: str) -> DataFrame:
         updated = scratch_table(updated)
         usage.merge(updated.select(_HOUR), updated)
 
-    drain(hourly, state, upsert, mode="update", settings=_STATE_ON_DISK)
+    drain(hourly, state, upsert, mode="update", settings=STATE_ON_DISK)
     return usage.read()
 
 

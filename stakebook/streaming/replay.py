@@ -2,13 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
+from stakebook.session import changed_settings
 from stakebook.sources.dataset import INPUT_SCHEMAS, Dataset
 
+# Keeps a stream's state on the executors' disks, and checkpoints only the keys that a batch has changed.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+type Apply = Callable[[DataFrame, str], object]
+
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class BatchSize:
@@ -28,12 +44,19 @@ def replay(dataset: Dataset, name: str, batch: BatchSize) -> DataFrame:
     return reader.parquet(dataset.path(f"{{{name}}}"))
 
 
+def _start(
+    stream: DataFrame, state: str, apply: Apply, mode: str, settings: Mapping[str, str] | None, **trigger: object
+) -> StreamingQuery:
+    def apply_batch(batch: DataFrame, number: int) -> None:
+        apply(batch, f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}/{number}")
+
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{state}/checkpoint")
+    with _starting, changed_settings(stream.sparkSession, settings or {}):
+        return writer.foreachBatch(apply_batch).trigger(**trigger).start()
+
+
 def drain(
-    stream: DataFrame,
-    state: str,
-    apply: Callable[[DataFrame, str], object],
-    mode: str = "append",
-    settings: Mapping[str, str] | None = None,
+    stream: DataFrame, state: str, apply: Apply, mode: str = "append", settings: Mapping[str, str] | None = None
 ) -> None:
     """Pass each batch that has arrived to ``apply``, and return when none is left.
 
@@ -41,18 +64,17 @@ def drain(
     the writes that they already have. A stream copies the session's settings as it starts, so ``settings`` hold for
     this stream alone.
     """
+    _start(stream, state, apply, mode, settings, availableNow=True).awaitTermination()
 
-    def apply_batch(batch: DataFrame, number: int) -> None:
-        apply(batch, f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}/{number}")
 
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{state}/checkpoint")
-    conf = stream.sparkSession.conf
-    before = {name: conf.get(name) for name in settings or {}}
+@contextmanager
+def following(
+    stream: DataFrame, state: str, apply: Apply, mode: str = "append", settings: Mapping[str, str] | None = None
+) -> Iterator[Callable[[], None]]:
+    """Like ``drain``, but the stream runs beside the caller, who feeds it. Gives a function that lets it catch up."""
+    query = _start(stream, state, apply, mode, settings, processingTime="250 milliseconds")
     try:
-        for name in before:
-            conf.set(name, settings[name])
-        query = writer.foreachBatch(apply_batch).trigger(availableNow=True).start()
+        yield query.processAllAvailable
+        query.processAllAvailable()
     finally:
-        for name, value in before.items():
-            conf.set(name, value)
-    query.awaitTermination()
+        query.stop()

@@ -16,8 +16,9 @@ from stakebook.streaming.model_usage import stream_model_usage
 from stakebook.streaming.quality_counters import BATCH_COUNTERS, stream_quality_counters
 from stakebook.streaming.replay import BatchSize
 from tests.support import plain_answers, plain_archives
-from tests.support.building import read_table, write_table
+from tests.support.building import call_row, lines_of, read_table, write_table
 from tests.support.comparing import assert_rows, sql_rows
+from tests.support.scans import unreadable
 
 ONE_FILE = BatchSize(files=1)
 
@@ -56,7 +57,7 @@ def stored_filings(folder: str) -> list[tuple]:
 # Each stream, the tables that arrive, the commit that the test makes fail, and the expected result.
 STREAMS = [
     (stream_quality_counters, ["infotable"], 2, None),
-    (stream_current_reports, ["submission"], 3, None),
+    (stream_current_reports, ["submission"], 2, None),
     (stream_daily_filed_value, ["infotable", "submission"], 5, None),
     (stream_daily_filed_value, ["submission", "infotable"], 6, None),
     (stream_model_usage, ["model_calls"], 2, hourly_usage),
@@ -100,6 +101,37 @@ def test_stream_resumes_after_a_crash_and_takes_late_files(
     assert next(commits) == commits_so_far + 1, "a run without new files writes nothing"
 
 
+def test_a_batch_of_reports_needs_only_the_state_store_to_move_filings(spark, tmp_path):
+    def deliver(part: int, *lines: str) -> None:
+        rows = lines_of("accession_number|cik|filing_date|zip_name", *lines)
+        fixed = {"submissiontype": "13F-HR", "periodofreport": "2023-03-31"}
+        write_table(tmp_path / f"submission.parquet/{part}.parquet", "submission", [row | fixed for row in rows])
+
+    def cover(accession: str) -> None:
+        row = {"accession_number": accession, "amendmenttype": "NEW HOLDINGS"}
+        write_table(tmp_path / f"coverpage.parquet/{accession}.parquet", "coverpage", [row])
+
+    def reports():
+        current = stream_current_reports(spark, str(tmp_path), f"{tmp_path}/state")
+        return current.selectExpr("int(cik)", "base_accession", "additions", "superseded")
+
+    cover("b")
+    deliver(0, "a|1|2023-5-1|late", "b|1|2023-5-2|late", "c|1|2023-5-3|late", "d|2|2023-5-4|late", "e|4|2023-5-4|late")
+    assert_rows(reports(), [(1, "c", [], 2), (2, "d", [], 0), (4, "e", [], 0)])
+    with unreadable([path for path in tmp_path.rglob("*.parquet") if path.is_file()]):
+        cover("e")
+        deliver(1, "c|3|2023-5-3|2023q2_first", "d|3|2023-5-4|2023q2_first", "a|9|2023-5-1|later")
+        moved = reports()
+    assert_rows(moved, [(1, "a", ["b"], 0), (3, "d", [], 1), (4, None, ["e"], 0)])
+    assert all("RocksDB" in (tmp_path / f"state/by_{key}/checkpoint/offsets/0").read_text() for key in ("filing", "report"))
+
+
+def test_usage_of_calls_without_a_model_is_one_row_for_any_batch_size(spark, tmp_path):
+    for part in range(3):
+        write_table(tmp_path / f"model_calls.parquet/{part}.parquet", "model_calls", [call_row(part, "plain", model=None)])
+    assert_rows(stream_model_usage(spark, str(tmp_path), batch=ONE_FILE).select("model", "calls"), [(None, 3)])
+
+
 def test_thirty_batches_leave_few_live_versions(spark, tmp_path):
     for part in range(30):
         write_table(tmp_path / f"infotable.parquet/{part}.parquet", "infotable", [{"accession_number": "a"}])
