@@ -25,15 +25,14 @@ POSITIONS = (
 )
 
 
-class KeptPositions:
-    """A warehouse's stored positions, and the ledger marks that they were made from, tagged with its state then."""
+def kept_positions(warehouse: Warehouse, path: str | None = None) -> StoredTable:
+    """A warehouse's stored positions. Each write is tagged with the state of the warehouse that it was made from."""
+    return StoredTable(warehouse.spark, path or f"{warehouse.path}/positions", POSITIONS)
 
-    def __init__(self, warehouse: Warehouse, path: str | None = None):
-        self.table = StoredTable(warehouse.spark, path or f"{warehouse.path}/positions", POSITIONS)
-        self.marks = StoredTable(warehouse.spark, f"{self.table.path}/marks", "zip_name string, imported_at timestamp")
 
-    def made_from(self) -> dict[str, int] | None:
-        return next((json.loads(version.summary["tag"]) for version in self.marks.live_versions()), None)
+def made_from(kept: StoredTable) -> dict[str, int] | None:
+    tag = next((version.summary["tag"] for version in kept.live_versions()), None)
+    return tag and json.loads(tag)
 
 
 def holdings_of(filings: Filings, chosen: DataFrame, few: bool = False) -> DataFrame:
@@ -42,10 +41,14 @@ def holdings_of(filings: Filings, chosen: DataFrame, few: bool = False) -> DataF
     The instrument's codes are upper-cased, and missing ones are empty text. If the filings are ``few``, the others'
     holdings are dropped first.
     """
-    holdings = filings.loaded(INFOTABLE, chosen.select("accession_number") if few else None).where("cusip IS NOT NULL")
+    if few:
+        holdings = filings.loaded(INFOTABLE, chosen.select("accession_number")).select(INFOTABLE.columns)
+        holdings = lookup_join(holdings, chosen, "accession_number")
+    else:
+        holdings = filings.holdings_with(chosen)
     codes = [f"upper(coalesce({code}, '')) AS {code}" for code in INSTRUMENT]
-    holdings = holdings.selectExpr("accession_number", *codes, "sshprnamt", "value")
-    return lookup_join(holdings, chosen, "accession_number").withColumn("value_usd", dollar_value())
+    holdings = holdings.where("cusip IS NOT NULL").selectExpr(*chosen.columns, *codes, "sshprnamt", "value")
+    return holdings.withColumn("value_usd", dollar_value())
 
 
 def sum_positions(filings: Filings, described: DataFrame, few: bool = False) -> DataFrame:
@@ -66,8 +69,8 @@ def sum_positions(filings: Filings, described: DataFrame, few: bool = False) ->
 
 def positions(filings: Filings) -> DataFrame:
     """All positions. If a warehouse has them stored and hasn't changed since, no holding is read."""
-    if isinstance(filings, Warehouse) and (kept := KeptPositions(filings)).made_from() == filings.state():
-        return skew_join(kept.table.read(), reports_of(holdings_filings(filings)).drop("base"), REPORT, "left")
+    if isinstance(filings, Warehouse) and made_from(kept := kept_positions(filings)) == filings.state():
+        return skew_join(kept.read(), reports_of(holdings_filings(filings)).drop("base"), REPORT, "left")
     return sum_positions(filings, holdings_filings(filings))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,29 +12,46 @@ from stakebook.functions.filings import quarter_end
 from stakebook.functions.tables import across_tables
 from stakebook.operators.joins import keep_matching, skew_join
 from stakebook.plans.holdings.amendments import holdings_filings
-from stakebook.plans.holdings.positions import POSITION, POSITIONS, KeptPositions, positions, sum_positions
+from stakebook.plans.holdings.positions import POSITION, POSITIONS, kept_positions, made_from, positions, sum_positions
 from stakebook.schemas import COVERPAGE, INFOTABLE, SUBMISSION
 from stakebook.session import scratch_folder, scratch_table
 from stakebook.sources.dataset import Dataset, Filings
 from stakebook.sources.stored_table import StoredTable
+from stakebook.sources.versions import HistoryGone
 from stakebook.sources.warehouse import Warehouse
 
+_SOURCES = (SUBMISSION, COVERPAGE, INFOTABLE)
 
-def _touched_reports(filings: Filings, applied: DataFrame) -> DataFrame:
-    """The reports that any submission of a filing with new rows points to, as a new one can move the filing."""
-    tables = (SUBMISSION, COVERPAGE, INFOTABLE)
-    rows = across_tables(tables, lambda table: filings.typed(table).select("accession_number", "zip_name"))
-    touched = skew_join(rows, applied, "zip_name", "left_anti").select("accession_number").distinct()
-    submissions = keep_matching(filings.typed(SUBMISSION), touched)
-    return submissions.select("cik", quarter_end("periodofreport").alias("period")).distinct()
 
+def _reports_named_by(submissions: DataFrame) -> DataFrame:
+    return scratch_table(submissions.select("cik", quarter_end("periodofreport").alias("period")).distinct())
 
-def refresh_positions(stored: StoredTable, filings: Filings, applied: DataFrame | None) -> DataFrame:
-    """Bring positions that were built from the ``applied`` zip names up to all the filings; return the changes.
 
-    Only the reports that new rows touch are recomputed, from only their filings' holdings; without ``applied``, all.
+def _reports_with_unmarked_rows(dataset: Dataset) -> DataFrame:
+    """The reports that any submission of a filing with unmarked rows points to, as a new one can move the filing."""
+    rows = across_tables(_SOURCES, lambda table: dataset.typed(table).select("accession_number", "zip_name"))
+    touched = skew_join(rows, dataset.marked_names(), "zip_name", "left_anti").select("accession_number").distinct()
+    return _reports_named_by(keep_matching(dataset.typed(SUBMISSION), touched))
+
+
+def _reports_changed_since(warehouse: Warehouse, state: Mapping[str, int]) -> DataFrame | None:
+    """The reports that a changed filing belongs to, or did. None if the history that would tell has been deleted."""
+    try:
+        feeds = {table: warehouse.changes_since(table, state) for table in _SOURCES}
+    except HistoryGone:
+        return None
+    touched = across_tables(_SOURCES, lambda table: feeds[table].select("accession_number")).drop("table_name")
+    present = warehouse.loaded(SUBMISSION, among=touched.distinct())
+    return _reports_named_by(present.union(feeds[SUBMISSION].drop("change")))
+
+
+def refresh_positions(
+    stored: StoredTable, filings: Filings, reports: DataFrame | None, tag: str | None = None
+) -> DataFrame:
+    """Recompute the positions of these ``reports``, or else of all, merge what differs into ``stored`` and return it.
+
+    Only those reports' holdings are read. The changes and the ``tag`` are published together or not at all.
     """
-    reports = None if applied is None else scratch_table(_touched_reports(filings, applied))
     described = scratch_table(keep_matching(holdings_filings(filings), reports))
     new = sum_positions(filings, described, few=reports is not None)
     old = keep_matching(stored.read(), reports)
@@ -43,8 +61,8 @@ def refresh_positions(stored: StoredTable, filings: Filings, applied: DataFrame
         .join(new.select(*POSITION, amounts.alias("new")), POSITION, "full")
         .where("old IS DISTINCT FROM new")
     )
-    if not changes.isEmpty():
-        stored.merge(changes.select(*POSITION), changes.where("new IS NOT NULL").select(*POSITION, "new.*"))
+    if tag or not changes.isEmpty():
+        stored.merge(changes.select(*POSITION), changes.where("new IS NOT NULL").select(*POSITION, "new.*"), tag)
     return changes.where("NOT (old.shares <=> new.shares AND old.value_usd <=> new.value_usd)").selectExpr(
         *POSITION,
         "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END AS change",
@@ -55,27 +73,23 @@ def refresh_positions(stored: StoredTable, filings: Filings, applied: DataFrame
 def refresh_warehouse_positions(warehouse: Warehouse, table_path: str | None = None) -> DataFrame:
     """Bring a warehouse's stored positions, which the position queries then read, up to date; return the changes.
 
-    Only the archives marked since the last refresh count as new. Corrections and deletions leave no mark, so after
-    those every report is compared.
+    The tables' own change feeds tell which filings were loaded, corrected or deleted since the last refresh. The ledger
+    plays no part, so rows of a load that stopped before its mark count too.
     """
-    kept, state = KeptPositions(warehouse, table_path), warehouse.state()
-    marks, before = warehouse.ledger.read().select(kept.marks.schema.names), kept.made_from()
-    is_incremental = before is not None and warehouse.only_loaded_since(before)
-    changes = refresh_positions(kept.table, warehouse, marks.intersect(kept.marks.read()) if is_incremental else None)
-    kept.marks.replace(marks, tag=json.dumps(state))
-    return changes
+    kept, state = kept_positions(warehouse, table_path), warehouse.state()
+    reports = _reports_changed_since(warehouse, before) if (before := made_from(kept)) else None
+    return refresh_positions(kept, warehouse, reports, tag=json.dumps(state))
 
 
 def refresh_positions_incrementally(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
     """Merge the archives without an import mark into the stored positions, and list the positions that changed.
 
-    A table that doesn't exist yet is first built from the marked archives. A warehouse goes by its own ledger instead.
+    A table that doesn't exist yet is first built from the marked archives. A warehouse goes by its changes instead.
     """
     if Warehouse.is_at(spark, folder):
         return refresh_warehouse_positions(Warehouse(spark, folder), table_path)
     dataset = Dataset(spark, folder)
-    marked = dataset.marked_names()
     stored = StoredTable(spark, table_path or scratch_folder(spark, "positions"), POSITIONS)
     if not stored.exists():
-        stored.replace(positions(dataset.restricted_to(marked)))
-    return refresh_positions(stored, dataset, marked)
+        stored.replace(positions(dataset.restricted_to(dataset.marked_names())))
+    return refresh_positions(stored, dataset, _reports_with_unmarked_rows(dataset))

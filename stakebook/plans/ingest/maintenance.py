@@ -1,4 +1,4 @@
-"""Upkeep of the stored tables: corrections, deletions and a full rebuild."""
+"""Upkeep of the stored tables: corrections, deletions, a full rebuild, and the feed of all such changes."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stakebook.functions.archive_names import load_order, load_position
 from stakebook.operators.dedupe import first_per_key
 from stakebook.plans.holdings.amendments import SUPERSEDED, holdings_filings, with_roles
-from stakebook.plans.ingest.loading import load_archives, loaded_warehouse, seeded_warehouse
+from stakebook.plans.ingest.loading import load_archives, load_raw_tables, loaded_warehouse, seeded_warehouse
 from stakebook.schemas import INFOTABLE, Table
 from stakebook.session import scratch_table
 from stakebook.sources.dataset import Dataset
@@ -85,3 +85,22 @@ def rebuild_from_scratch(spark: SparkSession, folder: str, warehouse_path: str |
     load_archives(warehouse, dataset.table("archives"), force=True)
     ledger = warehouse.ledger.read().select(F.lit("ledger"), F.lit(names_removed).cast("bigint"), F.count("*"))
     return before.join(warehouse.row_counts("rows_after"), "table_name").union(ledger)
+
+
+def holding_change_feed(
+    spark: SparkSession, folder: str, since_version: int = 0, warehouse_path: str | None = None
+) -> DataFrame:
+    """The holdings that a warehouse gained and lost after a version, to keep a copy in step without reading the rest.
+
+    ``change`` is ``insert`` or ``delete``, and a correction is one of each. From raw tables, a warehouse is built with
+    the marked archives; the feed is then that of loading the others and applying the latest delivery of every key.
+    """
+    if Warehouse.is_at(spark, folder):
+        warehouse, before = Warehouse(spark, folder), {INFOTABLE.name: since_version}
+    else:
+        dataset = Dataset(spark, folder)
+        warehouse = seeded_warehouse(dataset.restricted_to(dataset.marked_names()), warehouse_path, [INFOTABLE])
+        before = warehouse.state()
+        load_raw_tables(warehouse, dataset, [INFOTABLE])
+        upsert_latest(warehouse, INFOTABLE, dataset.delivered(INFOTABLE))
+    return warehouse.changes_since(INFOTABLE, before).select("change", *INFOTABLE.columns, "zip_name", "line_no")

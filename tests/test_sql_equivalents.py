@@ -69,6 +69,7 @@ QUERIES = [
     loading.backfill_unmarked_holdings,
     maintenance.upsert_corrected_holdings,
     maintenance.cascade_delete_filings,
+    maintenance.holding_change_feed,
     bookkeeping.ledger_state,
     bookkeeping.ledger_audit,
     bookkeeping.archive_coverage,
