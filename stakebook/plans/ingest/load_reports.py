@@ -6,36 +6,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakebook.functions.filings import ratio
-from stakebook.operators.dedupe import IGNORED, INSERTED, REJECTED, top_per_key
-from stakebook.sources.manifests import Manifest
+from stakebook.operators.dedupe import IGNORED, INSERTED, REJECTED
+from stakebook.sources.manifests import Manifest, write_documents
 from stakebook.sources.warehouse import Load
 
 LOADED = "loaded"
-ERRORS_PER_TABLE = 100
 
+# The two lists of a report. Both are read from its path.
 LOAD_REPORT = Manifest(
     "load_results",
     "table_name string, files_total bigint, files_failed bigint, rows_read bigint, rows_rejected bigint,"
-    " rows_ignored bigint, rows_loaded bigint, time_seconds double, rows_per_second double, errors array<string>",
+    " rows_ignored bigint, rows_loaded bigint, time_seconds double, rows_per_second double",
 )
+LOAD_ERRORS = Manifest("errors", "table_name string, file string, error string")
 
 
 def publish_load_report(load: Load, files: DataFrame, total_seconds: float, path: str) -> DataFrame:
     """One entry per table and a ``total``, given each file's ``table_name``, ``status``, ``error`` and names.
 
-    A table's time is that of its own write; the tables are written side by side. An entry quotes the first errors of
-    each table, and the total also those of files that belong to none. The warehouse has the full lists.
+    A table's time is that of its own write; the tables are written side by side. Every error is an entry of its own
+    in the report's second list, so there may be any number of them.
     """
     outcome, is_reported = F.col("outcome"), F.col("table_name").isin(list(load.seconds))
     place = F.coalesce("path", F.concat_ws("/", "archive_filename", "original_filename"))
-    errors = files.where("error IS NOT NULL").select("table_name", F.concat_ws(": ", place, "error").alias("error"))
+    errors = files.where("error IS NOT NULL").select("table_name", place.alias("file"), "error")
     every_table = files.sparkSession.range(1).select(F.explode(F.lit(list(load.seconds))).alias("table_name"))
     times = {**load.seconds, "total": total_seconds}
     seconds = F.coalesce(*(F.when(F.col("table_name") == name, taken) for name, taken in times.items()))
     entries = (
         files.where(is_reported)
         .select("table_name", "status")
-        .unionByName(top_per_key(errors, ["table_name"], ["error"], ERRORS_PER_TABLE), allowMissingColumns=True)
         .unionByName(load.outcomes.select("table_name", "outcome"), allowMissingColumns=True)
         .unionByName(every_table, allowMissingColumns=True)
         .withColumn("table_name", F.explode(F.array(F.when(is_reported, F.col("table_name")), F.lit("total"))))
@@ -48,14 +48,16 @@ def publish_load_report(load: Load, files: DataFrame, total_seconds: float, path
             F.count_if(outcome == REJECTED).alias("rows_rejected"),
             F.count_if(outcome == IGNORED).alias("rows_ignored"),
             F.count_if(outcome == INSERTED).alias("rows_loaded"),
-            F.sort_array(F.collect_list("error")).alias("errors"),
         )
         .withColumns({"time_seconds": seconds, "rows_per_second": ratio("rows_loaded", seconds)})
     )
-    return LOAD_REPORT.write(
-        entries,
+    lists = {LOAD_REPORT.list_name: entries, LOAD_ERRORS.list_name: errors}
+    results, faults = (rows.select(F.struct("*").alias(name)) for name, rows in lists.items())
+    write_documents(
+        results.unionByName(faults, allowMissingColumns=True),
+        [F.array_compact(F.array(name)).alias(name) for name in lists],
         path,
-        total_files_failed=F.max("files_failed"),
-        total_rows_loaded=F.max("rows_loaded"),
-        total_time_seconds=F.max("time_seconds"),
+        total_errors=F.count("errors"),
+        **{f"total_{name}": F.max(f"load_results.{name}") for name in ("files_failed", "rows_loaded", "time_seconds")},
     )
+    return LOAD_REPORT.read(files.sparkSession, path)

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
+from functools import reduce
+from itertools import chain
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,11 +18,21 @@ from stakebook.functions.values import staged_line_sql, type_keeping_unparsed, u
 from stakebook.plans.ingest.extraction import extract
 from stakebook.schemas import COVERPAGE, INFOTABLE, TABLE_NAMES, Table, select_tables
 from stakebook.session import scratch_folder, scratch_table
+from stakebook.sources import files
 from stakebook.sources.archives import is_data_file, unpack
 from stakebook.sources.dataset import Dataset
 from stakebook.sources.delimited import fields_by_header, is_row, split_lines, with_layout
 from stakebook.sources.manifests import Manifest
-from stakebook.sources.text_files import inspect_files, join_lines, read_lines, write_files
+from stakebook.sources.text_files import (
+    LINE_ORDER,
+    PASSED_OVER,
+    FileBatch,
+    file_batches,
+    inspect_files,
+    join_lines,
+    write_files,
+    write_pieces,
+)
 from stakebook.sources.warehouse import PROVENANCE
 
 NORMALIZATION_MANIFEST = Manifest(
@@ -55,37 +70,58 @@ def normalize_coverpages(spark: SparkSession, folder: str) -> DataFrame:
     return Dataset(spark, folder).typed(COVERPAGE).select("zip_name", "line_no", *COVERPAGE.columns)
 
 
-def _staged_lines(lines: DataFrame, table: Table) -> DataFrame:
-    """For each row of one table's files: its staged line, its counts, and its ``note`` if a field didn't parse."""
-    rows = lines.where(f"table_name = '{table.name}' AND line_no > 1").withColumn("line_no", F.col("line_no") - 1)
-    place, unparsed = ["file_id", "staged_name", "line_no"], unparsed_columns(table)
+def _staged_lines(batch: FileBatch, table: Table) -> DataFrame:
+    """For each non-empty line of one table's files: its staged line, its counts, and a ``note`` of what didn't parse."""
+    lines = batch.where("table_name", table.name).lines("file_id", "staged_name", "places").where("line != ''")
+    place, unparsed = ["file_id", "staged_name", *LINE_ORDER], unparsed_columns(table)
     lost = ", ".join(f"{column} AS {field.name}" for field, column in zip(table.parsed_fields, unparsed))
-    return type_keeping_unparsed(fields_by_header(rows, table, place), table).selectExpr(
+    return type_keeping_unparsed(fields_by_header(lines, table, place), table).selectExpr(
         *place,
         rf"{staged_line_sql(table)} || '\n' AS data",
+        "1L AS rows_written",
         f"{' + '.join(f'bigint({column} IS NULL)' for column in table.columns)} AS null_fields",
         f"{' + '.join(f'bigint({column} IS NOT NULL)' for column in unparsed)} AS unparseable_fields",
-        rf"if(unparseable_fields > 0, to_json(struct(line_no, struct({lost}) AS fields)) || '\n', '') AS note",
+        rf"if(unparseable_fields > 0, number || '\t' || to_json(struct({lost})) || '\n', '') AS note",
     )
 
 
-def _write_staged(found: DataFrame, tables: Sequence[Table], folder: str) -> DataFrame:
-    """Write each file's staged lines, and its notes if it has any; the result has a row per ``file_id``."""
-    layouts = with_layout(found.withColumnRenamed("table_type", "table_name"))
-    lines = read_lines(layouts.select("file_id", "staged_name", "places", "address", "table_name"), "table_name", True)
-    staged = across_tables(tables, lambda table: _staged_lines(lines, table)).drop("table_name")
-    blocks = join_lines(staged.withColumn("rows_written", F.lit(1).cast("bigint")), ["data", "note"], _COUNTS)
-    # An empty block makes sure that a file without rows is written too.
-    blocks = blocks.unionByName(found.selectExpr("file_id", "staged_name", "'' AS data"), allowMissingColumns=True)
-    parts = "stack(2, NULL, staged_name, data, 'unparsed', staged_name || '.json', note) AS (subfolder, name, data)"
-    pieces = blocks.fillna(0).selectExpr("file_id", "line_no", *_COUNTS, parts).where("subfolder IS NULL OR data != ''")
-    written = write_files(pieces, folder, ["subfolder", "name"], ["file_id", "subfolder"], ["line_no"], _COUNTS)
-    of_staged = {"path": "normalized_path", "size_bytes": "staged_bytes", **{count: count for count in _COUNTS}}
-    if_written = "if(count(error) = 0, max({}) FILTER (WHERE subfolder IS NULL), NULL)"
-    return written.groupBy("file_id").agg(
-        *(F.expr(if_written.format(column)).alias(name) for column, name in of_staged.items()),
-        F.max(F.when(F.col("subfolder").isNotNull(), F.col("path"))).alias("unparsed_path"),
-        F.max("error").alias("write_error"),
+def _write_staged_file(path: str, runs: Iterator[pa.RecordBatch], tally: Sequence[str]) -> dict:
+    """Write a file's blocks without the first, its header. Only here, in order, do the notes learn their lines."""
+    folder, _, name = path.rpartition("/")
+    notes_path, notes = f"{folder}/unparsed/{name}.json", None
+
+    def with_notes_taken(open_files: ExitStack) -> Iterator[pa.RecordBatch]:
+        nonlocal notes
+        next_line = 1
+        for run in chain([next(runs)[1:]], runs):
+            rows = run["rows_written"].to_numpy()
+            shifts = next_line + np.cumsum(rows) - rows - run["number"].to_numpy()
+            for shift, of_block in zip(shifts.tolist(), run["note"].to_pylist()):
+                for number, fields in (note.split("\t") for note in of_block.split("\n")[:-1]):
+                    notes = notes or open_files.enter_context(files.create_file(notes_path))
+                    notes.write(f'{{"line_no":{int(number) + shift},"fields":{fields}}}\n'.encode())
+            next_line += rows.sum()
+            yield run
+
+    with ExitStack() as open_files:
+        written = write_pieces(path, with_notes_taken(open_files), tally)
+    return {**written, "unparsed_path": notes and notes_path}
+
+
+def stage_files(batch: FileBatch, tables: Sequence[Table], folder: str) -> DataFrame:
+    """Write each file's staged lines, and its notes if it has any, from one scan and one shuffle of blocks of lines."""
+    lines = across_tables(tables, lambda table: _staged_lines(batch, table)).drop("table_name")
+    blocks = join_lines(lines, ["data", "note"], _COUNTS)
+    written = write_files(
+        blocks, folder, ["staged_name"], ["file_id"], LINE_ORDER, _COUNTS, _write_staged_file, ["unparsed_path string"]
+    )
+    return written.selectExpr(
+        "file_id",
+        *_COUNTS,
+        "size_bytes AS staged_bytes",
+        "if(error IS NULL, path, NULL) AS normalized_path",
+        "unparsed_path",
+        "error AS write_error",
     )
 
 
@@ -94,7 +130,7 @@ def normalize(extracted: DataFrame, output: str, table: str | None = None) -> Da
 
     Every file gets an entry. Its ``status`` is ``ok``, or why it was skipped: ``unknown_table``, ``missing``,
     ``no_header``, or ``failed`` if it can't be read or written; that stops no other. ``table`` limits the work to one
-    table.
+    table. Files beyond the first ``FILES_PER_SCAN`` are staged in further batches, each in a subfolder of its own.
     """
     if table:
         extracted = extracted.where(F.lower("table_type") == select_tables(table)[0].name)
@@ -119,14 +155,19 @@ def normalize(extracted: DataFrame, output: str, table: str | None = None) -> Da
             }
         )
     )
-    staged = _write_staged(found.where("status = 'ok'"), select_tables(table), f"{output}/files")
+    readable = with_layout(found.where("status = 'ok'").withColumnRenamed("table_type", "table_name"))
+    readable = readable.select("file_id", "staged_name", "places", "address", "table_name")
+    staged = [
+        scratch_table(stage_files(batch, select_tables(table), f"{output}/files" + f"/batch-{number}" * bool(number)))
+        for number, batch in enumerate(file_batches(readable.hint("rebalance")))
+    ]
+    was_lost = F.expr("status = 'ok' AND normalized_path IS NULL")
+    error = F.when(was_lost, F.coalesce("write_error", F.lit(PASSED_OVER))).otherwise(F.col("error"))
     entries = (
         found.withColumnRenamed("path", "original_path")
-        .join(staged.hint("merge"), "file_id", "left")
+        .join(reduce(DataFrame.union, staged), "file_id", "left")
         .fillna(0, [*_COUNTS, "staged_bytes"])
-        .withColumns(
-            {"status": F.nvl2("write_error", F.lit("failed"), "status"), "error": F.nvl("write_error", "error")}
-        )
+        .withColumns({"status": F.when(was_lost, "failed").otherwise(F.col("status")), "error": error})
     )
     skipped = ["unknown_table", "missing", "no_header", "failed"]
     return NORMALIZATION_MANIFEST.write(

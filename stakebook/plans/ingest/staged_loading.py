@@ -3,21 +3,34 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakebook.functions.archive_names import NAME_SEPARATOR, STAGED_SUFFIX, table_type, zip_name_in
+from stakebook.functions.archive_names import NAME_SEPARATOR, STAGED_SUFFIX, load_order, table_type, zip_name_in
+from stakebook.functions.tables import across_tables
 from stakebook.functions.text import last_piece
 from stakebook.functions.values import type_keeping_unparsed, unparsed_columns
 from stakebook.plans.ingest.load_reports import LOADED, publish_load_report
 from stakebook.plans.ingest.normalizing import NORMALIZATION_MANIFEST, UNPARSED_NOTE
-from stakebook.schemas import TABLE_NAMES, TABLES, Table, select_tables
+from stakebook.schemas import TABLE_NAMES, Table, select_tables
 from stakebook.session import scratch_table
 from stakebook.sources.delimited import field_count, fields_by_position
 from stakebook.sources.manifests import Manifest
-from stakebook.sources.text_files import inspect_files, list_files, read_lines
-from stakebook.sources.warehouse import PROVENANCE, Warehouse
+from stakebook.sources.text_files import (
+    LINE_ORDER,
+    PASSED_OVER,
+    FileBatch,
+    count_lines,
+    file_batches,
+    fixed_splits,
+    inspect_files,
+    list_files,
+    number_lines,
+)
+from stakebook.sources.warehouse import FILE_NAMES, PROVENANCE, Load, Warehouse
 
 FILE_REPORT = Manifest(
     "files",
@@ -26,7 +39,6 @@ FILE_REPORT = Manifest(
 )
 
 _PAIR = ["zip_name", "table_name"]
-_NOTES = "unparsed"
 
 
 def staged_files_in(spark: SparkSession, staging_folder: str) -> DataFrame:
@@ -62,24 +74,21 @@ def staged_files_of(spark: SparkSession, manifest: str) -> DataFrame:
     )
 
 
-def _with_verdicts(found: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each readable file becomes ``loaded``, or ``wrong_width`` if any of its lines has the wrong number of fields."""
-    width = F.coalesce(*(F.when(F.col("kind") == table.name, len(table.fields)) for table in TABLES))
-    misfits = lines.where(field_count() != width).groupBy("file_id").agg(F.count("*").alias("misfits"))
-    return found.join(misfits, "file_id", "left").withColumns(
-        {
-            "status": F.expr(
-                f"CASE WHEN misfits > 0 THEN 'wrong_width' WHEN status = 'ok' THEN '{LOADED}' ELSE status END"
-            ),
-            "error": F.expr("coalesce(misfits || ' lines have the wrong number of fields', error)"),
-        }
+def _with_verdicts(found: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each readable file becomes ``loaded``, unless it has lines of the wrong width, or lines that Spark didn't see."""
+    status, has_misfits = F.col("status"), F.col("misfits") > 0
+    passed_over = F.expr("status = 'ok' AND header IS NOT NULL AND misfits IS NULL")
+    verdict = F.when(has_misfits, "wrong_width").when(passed_over, "failed").when(status == "ok", LOADED)
+    error = F.when(has_misfits, F.concat("misfits", F.lit(" lines have the wrong number of fields")))
+    return found.join(counts.select("file_id", "misfits").distinct(), "file_id", "left").withColumns(
+        {"status": verdict.otherwise(status), "error": error.when(passed_over, PASSED_OVER).otherwise(F.col("error"))}
     )
 
 
-def _staged_rows(lines: DataFrame, refused: DataFrame, notes: DataFrame | None, table: Table) -> DataFrame:
-    """The typed rows of the files that aren't refused. ``notes`` give back the texts that staging made null."""
-    own = lines.where(F.col("kind") == table.name).join(refused, "file_id", "left_anti")
-    rows = type_keeping_unparsed(fields_by_position(own, table, [*PROVENANCE, "file_id"]), table)
+def _staged_rows(lines: DataFrame, notes: DataFrame | None, table: Table) -> DataFrame:
+    """The typed rows of the files without misfits. ``notes`` give back the texts that staging made null."""
+    fitting = lines.where("misfits IS NULL OR misfits = 0")
+    rows = type_keeping_unparsed(fields_by_position(fitting, table, [*PROVENANCE, "file_id"]), table)
     if notes is None:
         return rows
     restored = {
@@ -89,6 +98,23 @@ def _staged_rows(lines: DataFrame, refused: DataFrame, notes: DataFrame | None,
     return rows.join(notes, ["file_id", "line_no"], "left").withColumns(restored).drop("fields")
 
 
+def _load_batch(warehouse: Warehouse, batch: FileBatch, tables: Sequence[Table]) -> tuple[Load, DataFrame]:
+    """Count and check the lines in one pass, then load straight from the files. Also returns those counts."""
+    lines = {table: batch.where("table_name", table.name).lines("file_id", *PROVENANCE[:-1]) for table in tables}
+    notes = None
+    if batch.has_any("unparsed_path"):
+        noted = batch.lines("file_id", address="unparsed_path").withColumn("note", F.from_json("line", UNPARSED_NOTE))
+        notes = scratch_table(noted.select("file_id", "note.*"))
+
+    def widths(table: Table) -> DataFrame:
+        return lines[table].select("file_id", *LINE_ORDER, (field_count() != len(table.fields)).alias("misfits"))
+
+    with fixed_splits(warehouse.spark):
+        counts = count_lines(across_tables(tables, widths), "misfits")
+        rows = {table: _staged_rows(number_lines(lines[table], counts), notes, table) for table in tables}
+        return warehouse.insert(rows), counts
+
+
 def load_staged(warehouse: Warehouse, staged: DataFrame, table: str | None = None, force: bool = False) -> DataFrame:
     """Load staged files by position, and return the load report, which is also published in ``reports/staged``.
 
@@ -113,16 +139,14 @@ def load_staged(warehouse: Warehouse, staged: DataFrame, table: str | None = Non
             }
         )
     )
-    parts = f"stack(2, table_name, address, '{_NOTES}', unparsed_path) AS (kind, address)"
-    readable = found.where("status = 'ok'").selectExpr("file_id", *PROVENANCE[:-1], parts).dropna(subset="address")
-    lines = read_lines(readable, "kind")
-    notes = lines.where(F.col("kind") == _NOTES).select("file_id", F.from_json("line", UNPARSED_NOTE).alias("note"))
-    notes = None if notes.isEmpty() else scratch_table(notes.select("file_id", "note.*"))
+    readable = found.where("status = 'ok'").select("file_id", "table_name", *PROVENANCE[:-1], "address", "unparsed_path")
+    # Stored rows win, so batches in load order give what one load of all would.
+    batches = file_batches(readable.orderBy(load_order(*FILE_NAMES)))
+    loads, counts = zip(*(_load_batch(warehouse, batch, tables) for batch in batches))
 
-    judged = scratch_table(_with_verdicts(found, lines))
+    judged = scratch_table(_with_verdicts(found, reduce(DataFrame.union, counts)))
     is_loaded = F.col("status") == LOADED
     refused = judged.where(~is_loaded)
-    load = warehouse.insert({each: _staged_rows(lines, refused.select("file_id"), notes, each) for each in tables})
     warehouse.data_files.append(judged.where(is_loaded))
     warehouse.ledger.mark(judged.where(is_loaded).join(refused, _PAIR, "left_anti"))
 
@@ -132,5 +156,5 @@ def load_staged(warehouse: Warehouse, staged: DataFrame, table: str | None = Non
         files_loaded=F.count_if(is_loaded),
         files_not_loaded=F.count_if(~is_loaded),
     )
-    report = publish_load_report(load, files, time.monotonic() - started, f"{warehouse.path}/reports/staged")
-    return report.drop("errors")
+    load = reduce(Load.followed_by, loads)
+    return publish_load_report(load, files, time.monotonic() - started, f"{warehouse.path}/reports/staged")

@@ -7,11 +7,11 @@ from __future__ import annotations
 
 import hashlib
 import io
-import re
 from codecs import BOM_UTF8
-from collections.abc import Iterator, Sequence
-from functools import reduce
-from itertools import batched, groupby, pairwise
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager
+from dataclasses import dataclass
+from itertools import batched, chain, groupby, pairwise
 from typing import BinaryIO
 
 import numpy as np
@@ -23,7 +23,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stakebook.operators.flat_map import flat_map
-from stakebook.session import scratch_folder, scratch_table, task_count
+from stakebook.operators.joins import skew_join
+from stakebook.session import changed_settings, scratch_table, task_count
 from stakebook.sources import files
 
 BLOCK = "first_line bigint, line_ends bigint, data binary"
@@ -32,6 +33,18 @@ BLOCK_BYTES = 1 << 15
 # Spark plans a scan from a list of paths in the application's memory, so one scan gets at most this many.
 FILES_PER_SCAN = 50_000
 
+# Where a line stands: in which piece of its file, and how many lines its task had read before it.
+LINE_ORDER = ["split_start", "number"]
+PASSED_OVER = "Spark's text source passes over a file of this name; rename it"
+
+_SPLIT = ["file_id", "split_start"]
+
+# Spark's row ids hold the task's number above this many bits.
+_ROW_BITS = 33
+
+# Writes the batches of one file to a path, summing the named columns, and returns the values of the file's result row.
+type Writer = Callable[[str, Iterator[pa.RecordBatch], Sequence[str]], dict]
+
 
 def line_blocks(stream: BinaryIO) -> Iterator[tuple[int, int, bytes]]:
     """The stream as at least one ``BLOCK`` of whole lines."""
@@ -55,27 +68,36 @@ def find_header(stream: BinaryIO, first_line: int = 1) -> tuple[str, int] | tupl
     return None, None
 
 
-def _address(uri: str) -> Column:
-    """A file's URI, as Spark reports it, in the form of ``files.address``."""
-    return F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), "^file:/+", "file:/")
+def _address(uri: Column) -> Column:
+    """A file's URI, as Spark reports it, in the form of ``files.address``. Most need no decoding, which is dear."""
+    decoded = F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
+    return F.replace(decoded, F.lit("file:///"), F.lit("file:/"))
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` of every file that Spark's file index finds below a folder, empty ones too."""
-    folder = files.qualified(spark, folder)
-    found = spark.read.text(_as_glob(folder), recursiveFileLookup=True).inputFiles() if files.exists(folder) else []
-    return spark.createDataFrame(pa.table({"uri": pa.array(found, pa.string())})).select(_address("uri").alias("path"))
+def _files_at(entry: str, is_folder: bool) -> Iterator[tuple[str]]:
+    found = files.entries_in(entry, recursive=True) if is_folder else [(entry, False)]
+    return ((path,) for path, is_subfolder in found if not is_subfolder)
 
 
-def _as_glob(path: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of every file that is now below a folder, by the storage's own listing.
+
+    Spark's file index would leave out names that begin with ``_`` or ``.``. Tasks list the subfolders side by side, and
+    no name passes through the application.
+    """
+    root = spark.range(0, 1, numPartitions=1).select(F.lit(files.qualified(spark, folder)).alias("root"))
+    top = flat_map(root, files.entries_in, ["root"], "entry string, is_folder boolean", drop=["root"])
+    below = flat_map(top.repartition(task_count(spark), "entry"), _files_at, top.columns, "path string", top.columns)
+    return scratch_table(below)
 
 
 def _inspect(path: str | None) -> Iterator[tuple]:
     if path is None or not files.exists(path):
         yield "missing", "file not found", None, None
-    elif not files.is_file(path) or files.is_hidden(path):
-        yield "failed", "not a file that Spark can read", None, None
+    elif not files.is_file(path):
+        yield "failed", "not a file", None, None
+    elif files.is_hidden(path):
+        yield "failed", PASSED_OVER, None, None
     else:
         try:
             with files.open_file(path) as stream:
@@ -90,56 +112,85 @@ def inspect_files(listed: DataFrame) -> DataFrame:
     return flat_map(listed.repartition(task_count(listed.sparkSession), "path"), _inspect, ["path"], found)
 
 
-def read_lines(found: DataFrame, kind: str, skip_empty: bool = False) -> DataFrame:
-    """Each row of ``found`` once per ``line`` of the file at its ``address``, with the ``line_no`` from 1.
+@dataclass(frozen=True)
+class FileBatch:
+    """At most ``FILES_PER_SCAN`` rows that each describe a file."""
 
-    Spark splits large files and numbers no lines. So the lines are scanned once into the scratch space, numbered within
-    their split, and the splits' sizes give the rest. A filter on the column ``kind`` reads only those files' lines.
-    Lines end in LF or CRLF, and invalid UTF-8 becomes U+FFFD. Skipped empty lines aren't counted.
-    """
-    spark = found.sparkSession
-    folder, split = scratch_folder(spark, "lines"), [kind, "uri", "split_start"]
-
-    def scan(name: str, paths: list[str]) -> DataFrame:
-        lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
-            r"make_valid_utf8(if(endswith(value, '\r'), left(value, length(value) - 1), value)) AS line",
-            "_metadata.file_path AS uri",
-            "_metadata.file_block_start AS split_start",
+    spark: SparkSession
+    rows: pa.Table
+
+    def where(self, column: str, value: str) -> FileBatch:
+        return FileBatch(self.spark, self.rows.filter(pc.equal(self.rows[column], value)))
+
+    def has_any(self, column: str) -> bool:
+        return self.rows[column].null_count < len(self.rows)
+
+    def lines(self, *columns: str, address: str = "address") -> DataFrame:
+        """A row per ``line`` of the files at ``address``, with its ``LINE_ORDER`` and its file's ``columns``.
+
+        Spark's text source reads them, large files in several splits, and they are neither stored nor shuffled. Lines
+        end in LF or CRLF, and invalid UTF-8 becomes U+FFFD.
+        """
+        # PySpark can't take a column without chunks, which is what filtering out all rows leaves.
+        chosen = self.rows.filter(self.rows[address].is_valid())
+        listed = pa.table({name: chosen[name].combine_chunks() for name in (address, *columns)})
+        paths = [files.as_glob(path) for path in sorted(listed[address].unique().to_pylist())]
+        lines = self.spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
+            F.expr(r"make_valid_utf8(if(endswith(value, '\r'), left(value, length(value) - 1), value)) AS line"),
+            _address(F.col("_metadata.file_path")).alias(address),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            (F.monotonically_increasing_id() % (1 << _ROW_BITS)).alias("number"),
         )
-        numbering = {"number": F.monotonically_increasing_id(), kind: F.lit(name)}
-        return (lines.where("line != ''") if skip_empty else lines).withColumns(numbering)
-
-    wanted = found.select(kind, "address").distinct().toLocalIterator()
-    for chunk in batched(wanted, FILES_PER_SCAN):
-        kinds = groupby(sorted(chunk), lambda row: row[kind])
-        scans = [scan(name, [_as_glob(row.address) for row in rows]) for name, rows in kinds]
-        reduce(DataFrame.union, scans).write.partitionBy(kind).parquet(folder, mode="append")
-    schema = f"line string, uri string, split_start bigint, number bigint, {kind} string"
-    lines = spark.read.schema(schema).parquet(*[folder] * files.exists(files.qualified(spark, folder)))
-
-    earlier = Window.partitionBy(kind, "uri").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
-    splits = (
-        lines.groupBy(*split)
-        .agg(F.count("*").alias("lines"), F.min("number").alias("first"))
-        .select(*split, (F.zeroifnull(F.sum("lines").over(earlier)) + 1 - F.col("first")).alias("shift"))
-        .withColumn("address", _address("uri"))
+        return lines.join(F.broadcast(self.spark.createDataFrame(listed)), address).drop(address)
+
+
+def file_batches(found: DataFrame) -> Iterator[FileBatch]:
+    """The rows in their order, in at least one batch."""
+    schema, batches = to_arrow_schema(found.schema.toNullable()), batched(found.toLocalIterator(), FILES_PER_SCAN)
+    for batch in chain([next(batches, ())], batches):
+        yield FileBatch(found.sparkSession, pa.Table.from_pylist([row.asDict() for row in batch], schema))
+
+
+def fixed_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this, every pass over a scan cuts its files alike. Otherwise that follows the number of executors."""
+    name = "spark.sql.files.minPartitionNum"
+    return changed_settings(spark, {} if spark.conf.get(name, None) else {name: str(task_count(spark))})
+
+
+def count_lines(lines: DataFrame, flag: str) -> DataFrame:
+    """One pass over lines with a ``file_id``, which stores a row per split for ``number_lines``.
+
+    In the result, the column ``flag`` counts the lines of the whole file for which it was true.
+    """
+    whole_file = Window.partitionBy("file_id")
+    earlier = whole_file.orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    return scratch_table(
+        lines.groupBy(*_SPLIT)
+        .agg(F.count("*").alias("lines"), F.min("number").alias("first"), F.count_if(flag).alias(flag))
+        .withColumns({"lines_before": F.zeroifnull(F.sum("lines").over(earlier)), flag: F.sum(flag).over(whole_file)})
     )
-    described = scratch_table(splits.join(found.withColumn("listed", F.lit(True)), [kind, "address"], "left"))
-    line_no = F.when(F.col("listed"), F.col("number") + F.col("shift"))
-    line_no = line_no.otherwise(F.raise_error(F.concat(F.lit("no listed file has the address "), "address")))
-    return lines.join(described, split, "left").select(*found.columns, "line", line_no.alias("line_no"))
+
+
+def number_lines(lines: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add ``line_no``, from 1, and the columns of ``count_lines``. Both passes must run within ``fixed_splits``."""
+    in_split = F.col("number") - F.col("first")
+    line_no = F.when((in_split >= 0) & (in_split < F.col("lines")), F.col("lines_before") + in_split + 1)
+    changed = F.raise_error("a file has changed, or was split differently, since its lines were counted")
+    return skew_join(lines, counts, _SPLIT, "left").withColumn("line_no", line_no.otherwise(changed))
 
 
 def join_lines(lines: DataFrame, texts: Sequence[str], tally: Sequence[str] = ()) -> DataFrame:
-    """Concatenate the ``texts`` of neighbouring rows of one ``file_id`` whose ``line_no`` follow each other.
+    """Concatenate the ``texts`` of neighbouring rows of one ``file_id`` that follow each other in ``LINE_ORDER``.
 
     That needs no shuffle, and leaves a few blocks to sort where there were millions of lines. ``tally`` columns are
-    summed, and any others keep their first value.
+    summed, and any others keep their first value. A row that follows no other stays alone, and so does a file's first.
     """
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            follows = (np.diff(batch["file_id"]) == 0) & (np.diff(batch["line_no"]) == 1)
+            in_one_split = (np.diff(batch["file_id"]) == 0) & (np.diff(batch["split_start"]) == 0)
+            follows = in_one_split & (np.diff(batch["number"]) == 1)
+            follows &= np.append(False, follows)[:-1]
             edges = np.flatnonzero(np.concatenate([[True], ~follows, [True]]))
             columns = {name: batch[name].take(edges[:-1]) for name in batch.column_names}
             columns |= {name: pc.binary_join(pa.ListArray.from_arrays(edges, batch[name]), "") for name in texts}
@@ -157,6 +208,18 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch[start:stop] for start, stop in pairwise(edges))
 
 
+def write_pieces(path: str, runs: Iterator[pa.RecordBatch], tally: Sequence[str]) -> dict:
+    """The usual ``Writer``: all ``data``, end to end."""
+    digest, sums = hashlib.sha256(), dict.fromkeys([*tally, "size_bytes"], 0)
+    with files.create_file(path) as stream:
+        for run in runs:
+            data = b"".join(run["data"].to_numpy(zero_copy_only=False))
+            digest.update(data)
+            sums["size_bytes"] += stream.write(data)
+            sums |= {column: sums[column] + int(run[column].to_numpy().sum()) for column in tally}
+    return {**sums, "sha256": digest.hexdigest()}
+
+
 def write_files(
     pieces: DataFrame,
     folder: str,
@@ -164,33 +227,31 @@ def write_files(
     identity: Sequence[str],
     order: Sequence[str],
     tally: Sequence[str] = (),
+    writer: Writer = write_pieces,
+    adds: Sequence[str] = (),
 ) -> DataFrame:
     """Write one file per name and ``identity``, from its pieces' ``data`` in ``order``, once an action runs.
 
     ``name`` gives the path segments below ``folder``, nulls left out. If several files claim one name, the later ones
     go to ``duplicate-N/`` instead of replacing the first. Pieces are streamed to the file, never held together. The
     result has a row per file: its identity, the sums of the ``tally`` columns, ``path``, ``size_bytes`` and ``sha256``.
+    Another ``writer`` gets all columns of the pieces, and may return the fields in ``adds`` as well.
 
     A path that can never be written gets an ``error`` and stops no other. Any other failure fails the task, to be
     retried.
     """
     folder = files.qualified(pieces.sparkSession, folder)
-    added = [*(f"{column} bigint" for column in tally), "path string, size_bytes bigint, sha256 string, error string"]
+    sums = [f"{column} bigint" for column in tally]
+    added = [*sums, "path string, size_bytes bigint, sha256 string, error string", *adds]
+    sent = ["data", *identity, *tally] if writer is write_pieces else pieces.columns
     schema = StructType([*(pieces.schema[column] for column in identity), *StructType.fromDDL(", ".join(added))])
     arrow_schema = to_arrow_schema(schema.toNullable())
 
     def write_file(path: str, runs: Iterator[pa.RecordBatch]) -> dict:
-        digest, sums = hashlib.sha256(), dict.fromkeys([*tally, "size_bytes"], 0)
         try:
-            with files.create_file(path) as stream:
-                for run in runs:
-                    data = b"".join(run["data"].to_numpy(zero_copy_only=False))
-                    digest.update(data)
-                    sums["size_bytes"] += stream.write(data)
-                    sums |= {column: sums[column] + int(run[column].to_numpy().sum()) for column in tally}
+            return writer(path, runs, tally)
         except files.LASTING_ERRORS as error:
             return {"error": str(error)}
-        return {**sums, "sha256": digest.hexdigest()}
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for segments, claims in groupby(_runs(batches), lambda run: run["_name"][0].as_py()):
@@ -204,6 +265,6 @@ def write_files(
         .withColumn("_name_hash", F.xxhash64("_name"))
         .repartition(task_count(pieces.sparkSession), "_name_hash")
         .sortWithinPartitions("_name_hash", "_name", *identity, *order)
-        .select("_name", F.xxhash64("_name_hash", *identity).alias("_file"), "data", *identity, *tally)
+        .select("_name", F.xxhash64("_name_hash", *identity).alias("_file"), *sent)
         .mapInArrow(write_partition, schema.toNullable())
     )

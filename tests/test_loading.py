@@ -11,7 +11,7 @@ from stakebook.plans.holdings.positions import POSITIONS, effective_positions
 from stakebook.plans.holdings.refresh import refresh_positions_incrementally
 from stakebook.plans.ingest.end_to_end import MISSING_ARCHIVES, Ingest, StageFailed, ingest_end_to_end
 from stakebook.plans.ingest.export import RoundTripError, export_staged_holdings
-from stakebook.plans.ingest.load_reports import LOAD_REPORT
+from stakebook.plans.ingest.load_reports import LOAD_ERRORS, LOAD_REPORT
 from stakebook.plans.ingest.loading import (
     incremental_archive_load,
     load_holdings,
@@ -25,6 +25,7 @@ from stakebook.plans.quality.filings import reconcile_other_managers
 from stakebook.schemas import COVERPAGE, INFOTABLE, SUBMISSION, SUMMARYPAGE, TABLES
 from stakebook.sources.dataset import Dataset
 from stakebook.sources.ledger import Ledger
+from stakebook.sources.manifests import read_totals
 from stakebook.sources.stored_table import StoredTable
 from stakebook.sources.warehouse import Warehouse
 from tests import test_worked_example as example
@@ -40,7 +41,7 @@ def assert_stores(warehouse: Warehouse, outcomes: list[tuple]) -> None:
         assert_rows(warehouse.loaded(table).select(table.columns), inserted)
 
 
-def holding(accession: str | None, key: int, value: int, zip_name: str = "2023q1_a") -> dict:
+def holding(accession: str | None, key: int, value: int, zip_name: str | None = "2023q1_a") -> dict:
     return {"accession_number": accession, "infotable_sk": str(key), "value": str(value), "zip_name": zip_name}
 
 
@@ -141,6 +142,12 @@ def test_dropped_holdings_are_quarantined_and_loading_twice_changes_nothing(spar
         assert_rows(quarantine.select("value", "reason"), [(20, "key already taken"), (30, "null in the key")])
 
 
+def test_rows_without_a_zip_name_are_not_stored_twice(spark, tmp_path):
+    folder, path = write_dataset(tmp_path, infotable=[holding("a", 1, 10, None)]), f"{tmp_path}/warehouse"
+    for _ in range(2):
+        assert_rows(load_holdings(spark, folder, path).select("value", "copies"), [(10, 1)])
+
+
 def test_a_crash_before_the_mark_and_forced_imports_store_nothing_twice(spark, tmp_path):
     rows = [
         *[{**holding("a", 1, 10), "line_no": 99}] * 2,
@@ -159,7 +166,6 @@ def test_a_crash_before_the_mark_and_forced_imports_store_nothing_twice(spark, t
 
 @pytest.mark.parametrize("limit", [1, 1000])
 def test_stored_rows_win_before_and_after_compacting(spark, tmp_path, monkeypatch, limit):
-    monkeypatch.setattr("stakebook.operators.joins.MAX_LISTED_KEYS", limit)
     monkeypatch.setattr("stakebook.operators.dedupe.CROWDED_ROWS", limit)
     rows = [holding("a", 1, 10, "late"), holding("b", 1, 20, "late"), holding("a", 1, 30), holding("a", 2, 40)]
     typed, warehouse = Dataset(spark, write_dataset(tmp_path, infotable=rows)).typed(INFOTABLE), Warehouse(spark)
@@ -221,7 +227,9 @@ def test_export_notices_a_value_that_would_not_read_back(spark, tmp_path):
         export_staged_holdings(spark, folder)
 
 
-def test_staged_load_refuses_whole_files_of_the_wrong_width(spark, tmp_path):
+@pytest.mark.parametrize("files_per_scan", [3, 100])
+def test_staged_load_refuses_whole_files_of_the_wrong_width(spark, tmp_path, monkeypatch, files_per_scan):
+    monkeypatch.setattr("stakebook.sources.text_files.FILES_PER_SCAN", files_per_scan)
     staged = {
         "2023q2_a__SUMMARYPAGE_normalized.tsv": "a\t1\t2\t3\tN\n\\N\t1\t2\t3\tN\na\t9\t9\t9\tY\n\"b\\\t\\N\t2\t3\tN",
         "01jan2024-29feb2024_a__summary_normalized.tsv": "a\t8\t8\t8\tY\nc\t1\t1\t1\tN\n",
@@ -247,6 +255,18 @@ def test_staged_load_refuses_whole_files_of_the_wrong_width(spark, tmp_path):
     assert_rows(stored, [("a", 1, 1), ('"b\\', None, 4), ("c", 1, 2)])
 
 
+def test_the_report_lists_every_failing_file_even_one_that_spark_passes_over(spark, tmp_path):
+    names = [*(f"q{number}__SUMMARYPAGE_normalized.tsv" for number in range(149)), "_q__SUMMARYPAGE_normalized.tsv"]
+    for name in names:
+        (tmp_path / name).write_text("a\t1\t2\t3\tN\n" if name.startswith("_") else "too\tnarrow\n")
+    warehouse = Warehouse(spark)
+    report = load_staged(warehouse, staged_files_in(spark, str(tmp_path)), table="summarypage")
+    assert_rows(report.select("files_total", "files_failed"), [(150, 150)] * 2)
+    errors = LOAD_ERRORS.read(spark, f"{warehouse.path}/reports/staged")
+    assert_rows(errors.select("file"), [(f"file:{tmp_path / name}",) for name in names])
+    assert read_totals(spark, f"{warehouse.path}/reports/staged")["total_errors"] == 150
+
+
 def test_the_repaired_half_of_a_split_table_loads_on_the_next_run(spark, tmp_path):
     (tmp_path / "q__SUMMARYPAGE_1_normalized.tsv").write_text("a\t1\t2\t3\tN\n")
     (tmp_path / "q__SUBMISSION_normalized.tsv").write_text("a\t1\t2\t3\t4\n")
@@ -255,7 +275,8 @@ def test_the_repaired_half_of_a_split_table_loads_on_the_next_run(spark, tmp_pat
     load_staged(warehouse, staged_files_in(spark, str(tmp_path)))
     assert_rows(warehouse.ledger.marked_tables(), [("q", "submission")])
     report = {row.table_name: row for row in LOAD_REPORT.read(spark, f"{warehouse.path}/reports/staged").collect()}
-    assert report["summarypage"].errors == [f"file:{second_half}: 1 lines have the wrong number of fields"]
+    errors = LOAD_ERRORS.read(spark, f"{warehouse.path}/reports/staged")
+    assert_rows(errors, [("summarypage", f"file:{second_half}", "1 lines have the wrong number of fields")])
     assert len({row.time_seconds for row in report.values()}) == 8
 
     second_half.write_text("b\t1\t2\t3\tN\n")

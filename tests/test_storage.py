@@ -67,6 +67,13 @@ def test_merge_writes_only_the_change(spark, table, tmp_path):
     assert_rows(spark.read.parquet(str(max((tmp_path / "a table").iterdir()))).select("key"), [(1,), (4,)])
 
 
+def test_merge_replaces_a_row_whose_key_is_null(spark, table):
+    for value in "abc":
+        table.merge(rows(spark, (None, value)).select("key"), rows(spark, (None, value)), tag=value)
+    table.merge(rows(spark, (None, "c")).select("key"), tag="c")
+    assert_rows(table.read(), [(None, "c")])
+
+
 def test_many_writes_leave_few_versions_and_only_obsolete_folders_can_go(spark, table, monkeypatch):
     monkeypatch.setattr(stored_table, "VERSIONS_PER_GENERATION", 3)
     expected = {}
@@ -130,12 +137,17 @@ def test_lines_of_split_files_with_awkward_names_are_numbered_without_python(spa
     (tmp_path / "day=1/empty.tsv").touch()
     for name, line_end in zip(names, ["\n", "\r\n", "\n"]):
         (tmp_path / name).write_bytes(line_end.join(lines).encode())
-    found = text_files.inspect_files(text_files.list_files(spark, str(tmp_path))).withColumn("kind", F.lit("any"))
-    assert found.count() == 4
-    with settings(spark, SMALL_SPLITS):
-        read = text_files.read_lines(found, "kind").select(F.substring_index("path", "/", -1), "line_no", "line")
-    assert_rows(read, [(name, *numbered) for name in names for numbered in enumerate(lines, 1)])
-    assert "Arrow" not in final_plan(read)
+    found = text_files.inspect_files(text_files.list_files(spark, str(tmp_path)))
+    batches = list(text_files.file_batches(found.withColumn("file_id", F.substring_index("path", "/", -1))))
+    assert [len(batch.rows) for batch in batches] == [2, 2]
+    scanned = batches[0].lines("file_id").union(batches[1].lines("file_id")).withColumn("blank", F.col("line") == "")
+    with settings(spark, SMALL_SPLITS), text_files.fixed_splits(spark):
+        counts = text_files.count_lines(scanned, "blank")
+        read = text_files.number_lines(scanned.drop("blank"), counts).select("file_id", "line_no", "line", "blank")
+        assert_rows(read, [(name, *numbered, 28) for name in names for numbered in enumerate(lines, 1)])
+        assert counts.count() > 6 and "Arrow" not in final_plan(read)
+    with pytest.raises(PySparkException, match="split differently"):
+        text_files.number_lines(scanned.drop("blank"), counts).collect()
 
 
 @given(st.text() | st.sampled_from(["", ".", "..", "../x", "é" * 300]))

@@ -4,7 +4,7 @@ import pytest
 
 from stakebook.plans.holdings.refresh import refresh_positions_incrementally
 from stakebook.plans.ingest.end_to_end import ingest_end_to_end
-from stakebook.plans.ingest.load_reports import LOAD_REPORT
+from stakebook.plans.ingest.load_reports import LOAD_ERRORS, LOAD_REPORT
 from stakebook.plans.ingest.loading import load_archives
 from stakebook.plans.managers.profiles import managers_by_location
 from stakebook.plans.quality.fields import constraint_violations, unparseable_values
@@ -117,4 +117,5 @@ def test_checks_after_loading_the_archives_twice_with_every_filing_crowded(spark
         load_archives(warehouse, Dataset(spark, data).table("archives"), force=True)
     assert_findings(spark, warehouse.path, header_lines=1)
     total = LOAD_REPORT.read(spark, f"{warehouse.path}/reports/load").where("table_name = 'total'").first()
-    assert total[1:7] == (6, 0, 8, 0, 8, 0) and [error.partition(":")[0] for error in total.errors] == ["2023q3_a.zip"]
+    assert total[1:7] == (6, 0, 8, 0, 8, 0)
+    assert_rows(LOAD_ERRORS.read(spark, f"{warehouse.path}/reports/load").select("file"), [("2023q3_a.zip",)])
