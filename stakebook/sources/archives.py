@@ -5,10 +5,12 @@ from __future__ import annotations
 import gzip
 import io
 import tarfile
+import uuid
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from typing import BinaryIO
+from itertools import pairwise
+from typing import BinaryIO, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,17 +18,51 @@ from pyspark.sql import functions as F
 from stakebook.functions.archive_names import UNKNOWN, MemberFilter, archive_format, table_type, zip_name_of
 from stakebook.functions.text import last_piece
 from stakebook.operators.flat_map import flat_map
-from stakebook.session import scratch_table, task_count
+from stakebook.operators.joins import skew_join
+from stakebook.session import measured_table, scratch_folder, scratch_table, task_count
 from stakebook.sources import files
 from stakebook.sources.text_files import BLOCK, find_header, line_blocks, list_files
 
-_MEMBER = "status string, error string, original_filename string, size_bytes bigint, header string, header_line bigint"
-_NO_MEMBER = (None,) * 4
-_NO_BLOCK = (None,) * 3
+# A zip's members are dealt to tasks in shares of about this size, unpacked.
+SHARE_BYTES = 1 << 26
+
+# The statuses of the rows by which tasks tell of a share that is still to be read, and of a member that doesn't count.
+_DEALT, _REPLACED = "dealt", "replaced"
+
+
+class _Share(NamedTuple):
+    """The members of the zip file at ``path`` from number ``start`` to before ``stop``."""
+
+    path: str
+    start: int
+    stop: int
+
+
+class _Row(NamedTuple):
+    status: str = "ok"
+    error: str | None = None
+    member_no: int | None = None
+    original_filename: str | None = None
+    size_bytes: int | None = None
+    header: str | None = None
+    header_line: int | None = None
+    first_line: int | None = None
+    line_ends: int | None = None
+    data: bytes | None = None
+    share: _Share | None = None
+
+
+_ROW = (
+    "status string, error string, member_no int, original_filename string, size_bytes bigint, header string,"
+    f" header_line bigint, {BLOCK}, share struct<path string, start int, stop int>"
+)
+
+type _Member = tuple[str, int, BinaryIO]
+type Wanted = Callable[[str], bool]
 
 
 class StorageError(RuntimeError):
-    """An archive's file couldn't be read, which says nothing about the archive."""
+    """An archive's file couldn't be read or written, which says nothing about the archive."""
 
 
 class _StoredFile(io.RawIOBase):
@@ -68,15 +104,17 @@ def _drain(stream: BinaryIO) -> None:
         pass
 
 
-def _zip_members(packed: BinaryIO) -> Iterator[tuple[str, int, BinaryIO]]:
-    with zipfile.ZipFile(packed) as archive:
-        for member in archive.infolist():
-            if not member.is_dir():
-                with archive.open(member) as stream:
-                    yield member.filename, member.file_size, stream
+def _zip_directory(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
+    return [member for member in archive.infolist() if not member.is_dir()]
+
+
+def _zip_members(archive: zipfile.ZipFile, members: Iterable[zipfile.ZipInfo]) -> Iterator[_Member]:
+    for member in members:
+        with archive.open(member) as stream:
+            yield member.filename, member.file_size, stream
 
 
-def _tar_members(packed: BinaryIO) -> Iterator[tuple[str, int, BinaryIO]]:
+def _tar_members(packed: BinaryIO) -> Iterator[_Member]:
     with tarfile.open(fileobj=packed, mode="r:", encoding="utf-8", errors="replace") as archive:
         for member in archive:
             if not member.isdir():
@@ -87,86 +125,174 @@ def _tar_members(packed: BinaryIO) -> Iterator[tuple[str, int, BinaryIO]]:
     _drain(packed)
 
 
-def _members(packing: str, source: bytes | str) -> Iterator[tuple[str, int, BinaryIO]]:
-    """Path, size and content of each member that isn't a folder, from an archive's bytes or its path."""
-    with io.BytesIO(source) if isinstance(source, bytes) else io.BufferedReader(_StoredFile(source), 1 << 20) as packed:
-        if packing == "zip":
-            yield from _zip_members(packed)
-        else:
-            yield from _tar_members(packed if packing == "tar" else gzip.GzipFile(fileobj=packed, mode="rb"))
-
-
-def _read_members(packing: str, source: bytes | str, wanted: Callable[[str], bool]) -> Iterator[tuple]:
-    """A row per block of each wanted member, and a single one for any other. All are read to their end."""
-    for path, size, stream in _members(packing, source):
-        if not wanted(path):
-            yield "ok", None, path, size, *find_header(stream), *_NO_BLOCK
-            _drain(stream)
-            continue
-        header, waiting = (None, None), []
-        for block in line_blocks(stream):
-            waiting.append(block)
-            header = header if header[0] else find_header(io.BytesIO(block[-1]), block[0])
-            while header[0] and waiting:
-                yield "ok", None, path, size, *header, *waiting.pop(0)
-        yield from (("ok", None, path, size, *header, *block) for block in waiting)
-
-
-def _read_archive(packing: str | None, source: bytes | str, wanted: Callable[[str], bool]) -> Iterator[tuple]:
-    """The members' rows, and last the verdict on the whole archive."""
-    if packing is None:
-        yield "unsupported", "the file name has no supported ending", *_NO_MEMBER, *_NO_BLOCK
+def _open(source: bytes | str) -> BinaryIO:
+    return io.BytesIO(source) if isinstance(source, bytes) else io.BufferedReader(_StoredFile(source), 1 << 20)
+
+
+def _read_member(number: int, member: _Member, wanted: Wanted) -> Iterator[_Row]:
+    """A row per block of a wanted member, and a single one for any other. Both are read to their end."""
+    path, size, stream = member
+    row = partial(_Row, "ok", None, number, path, size)
+    if not wanted(path):
+        yield row(*find_header(stream))
+        _drain(stream)
         return
+    header, waiting = (None, None), []
+    for block in line_blocks(stream):
+        waiting.append(block)
+        header = header if header[0] else find_header(io.BytesIO(block[-1]), block[0])
+        while header[0] and waiting:
+            yield row(*header, *waiting.pop(0))
+    yield from (row(*header, *block) for block in waiting)
+
+
+def _replaced(paths: Sequence[str]) -> Iterator[_Row]:
+    last = {path: number for number, path in enumerate(paths)}
+    return (_Row(_REPLACED, member_no=number) for number, path in enumerate(paths) if last[path] != number)
+
+
+def _read_members(members: Iterator[_Member], wanted: Wanted) -> Iterator[_Row]:
+    paths = []
+    for number, member in enumerate(members):
+        paths.append(member[0])
+        yield from _read_member(number, member, wanted)
+    yield from _replaced(paths)
+
+
+def _share_edges(members: Sequence[zipfile.ZipInfo]) -> list[int]:
+    edges, size = [0], 0
+    for number, member in enumerate(members):
+        if size and size + member.file_size > SHARE_BYTES:
+            edges.append(number)
+            size = 0
+        size += member.file_size
+    return [*edges, len(members)]
+
+
+def _as_file(source: bytes | str, folder: str) -> str:
+    if isinstance(source, str):
+        return source
+    path = f"{folder}/{uuid.uuid4().hex}.zip"
     try:
-        yield from _read_members(packing, source, wanted)
+        with files.create_file(path) as stream:
+            stream.write(source)
+    except OSError as error:
+        raise StorageError(f"can't write {path}: {error}") from error
+    return path
+
+
+def _read_or_deal(packing: str, source: bytes | str, wanted: Wanted, spool: str | None) -> Iterator[_Row]:
+    """The members' rows. Given a ``spool`` folder that all tasks reach, a large zip is only cut into shares."""
+    with _open(source) as packed:
+        if packing != "zip":
+            plain = packed if packing == "tar" else gzip.GzipFile(fileobj=packed, mode="rb")
+            yield from _read_members(_tar_members(plain), wanted)
+            return
+        with zipfile.ZipFile(packed) as archive:
+            members = _zip_directory(archive)
+            if spool and len(edges := _share_edges(members)) > 2:
+                path = _as_file(source, spool)
+                yield from (_Row(_DEALT, share=_Share(path, *edge)) for edge in pairwise(edges))
+                yield from _replaced([member.filename for member in members])
+            else:
+                yield from _read_members(_zip_members(archive, members), wanted)
+
+
+def _until_damage(rows: Iterator[_Row], first_member: int, *if_sound: _Row) -> Iterator[_Row]:
+    try:
+        yield from rows
     except (StorageError, MemoryError):
         raise
     except Exception as error:
         # The decoders raise a dozen unrelated types of error on damaged input.
-        yield "corrupt", repr(error), *_NO_MEMBER, *_NO_BLOCK
+        yield _Row("corrupt", repr(error), first_member)
     else:
-        yield "ok", None, *_NO_MEMBER, *_NO_BLOCK
+        yield from if_sound
+
+
+def _read_archive(packing: str | None, source: bytes | str, wanted: Wanted, spool: str | None = None) -> Iterable[_Row]:
+    """The rows of an archive's bytes or path, and last the verdict on it."""
+    if packing is None:
+        return [_Row("unsupported", "the file name has no supported ending")]
+    return _until_damage(_read_or_deal(packing, source, wanted, spool), 0, _Row())
+
+
+def _read_share(share: _Share, wanted: Wanted) -> Iterator[_Row]:
+    with _open(share.path) as packed, zipfile.ZipFile(packed) as archive:
+        members = _zip_members(archive, _zip_directory(archive)[share.start : share.stop])
+        for number, member in enumerate(members, share.start):
+            yield from _read_member(number, member, wanted)
 
 
 def archives_in(spark: SparkSession, folder: str) -> DataFrame:
-    """The files in a download folder, for ``unpack``. Tasks open them by ``path``, so they may be of any size."""
-    listed = list_files(spark, folder).select(last_piece("path").alias("filename"), "path")
-    return listed.repartition(task_count(spark), "path")
+    """All files below a download folder, for ``unpack``. Tasks open them by ``path``, so they may be of any size.
+
+    If several have one name, the first keeps it as its ``filename`` and the others go by their path in the folder.
+    """
+    listed = list_files(spark, folder).withColumn("filename", last_piece("path"))
+    firsts = listed.groupBy("filename").agg(F.min("path").alias("first"))
+    in_folder = F.substr("path", F.lit(len(files.qualified(spark, folder)) + 2))
+    filename = F.when(F.col("path") == F.col("first"), F.col("filename")).otherwise(in_folder)
+    named = skew_join(listed, firsts, "filename").select(filename.alias("filename"), "path")
+    return named.repartition(task_count(spark), "path")
 
 
-def _unpack(archives: DataFrame, read: Callable[..., Iterable[tuple]]) -> DataFrame:
-    source = "content" if "content" in archives.columns else "path"
+def _unpack(archives: DataFrame, read: Callable[..., Iterable[_Row]]) -> DataFrame:
+    source = next(column for column in ("content", "path", "dealt") if column in archives.columns)
     packed = archives.select(
         F.col("filename").alias("archive_filename"), archive_format("filename").alias("format"), source
     )
-    return flat_map(packed, read, ["format", source], f"{_MEMBER}, {BLOCK}", drop=[source]).withColumns(
+    return flat_map(packed, read, ["format", source], _ROW, drop=[source]).withColumns(
         {"zip_name": zip_name_of("archive_filename"), "table_name": table_type("original_filename")}
     )
 
 
 def list_members(archives: DataFrame) -> DataFrame:
-    """The rows of ``unpack`` without any data, which needs no scratch space."""
+    """The rows of ``unpack`` without any data, which needs no scratch space. A repeated path counts each time."""
 
-    def read(packing: str | None, source: bytes | str) -> list[tuple]:
+    def read(packing: str | None, source: bytes | str) -> list[_Row]:
         *members, verdict = _read_archive(packing, source, lambda _: False)
-        return [*members, verdict] if verdict[0] == "ok" else [verdict]
+        return [*(member for member in members if member.status == verdict.status), verdict]
 
-    return _unpack(archives, read)
+    return _unpack(archives, read).drop("share")
 
 
-def unpack(archives: DataFrame, wanted: Callable[[str], bool] = MemberFilter().accepts) -> DataFrame:
+def unpack(archives: DataFrame, wanted: Wanted = MemberFilter().accepts) -> DataFrame:
     """Unpack archives, given by ``filename`` and either ``content`` or ``path``, into the scratch space.
 
     Every archive gives one row without ``original_filename`` that holds its ``status``: ok, corrupt or unsupported.
     A sound one also gives a row per block of lines of each member whose path is ``wanted``, and a row without ``data``
-    for any other member. Many tasks can then read what one has unpacked, and a filter on ``table_name`` skips the rest.
+    for any other member. Of a repeated path, the last counts. Many tasks can then read what one has unpacked, and a
+    filter on ``table_name`` skips the rest.
 
-    An archive is decompressed once. If damage shows only at its end, what it gave until then is left out on reading. A
-    failure of the storage is no damage: it fails the task, to be retried.
+    A member is decompressed once. Those of a large zip are dealt to many tasks by its central directory; a tar has none.
+    If damage shows anywhere, all that the archive gave is left out on reading. A failure of the storage is no damage:
+    it fails the task, to be retried.
     """
-    unpacked = scratch_table(_unpack(archives, partial(_read_archive, wanted=wanted)), "status", "table_name")
-    damaged = scratch_table(unpacked.where("status = 'corrupt'").selectExpr("archive_filename", "'ok' AS status"))
-    return unpacked.join(damaged, damaged.columns, "left_anti")
+    spark, status = archives.sparkSession, F.col("status")
+    spool = files.qualified(spark, scratch_folder(spark, "large-archives"))
+    tallies = {name: F.count_if(status == name) for name in (_DEALT, _REPLACED, "corrupt")}
+
+    def stored(sources: DataFrame, read: Callable[..., Iterable[_Row]]) -> tuple[DataFrame, dict[str, int]]:
+        return measured_table(_unpack(sources, read), "status", "table_name", **tallies)
+
+    def read_share(_: str, share: dict) -> Iterator[_Row]:
+        return _until_damage(_read_share(_Share(**share), wanted), share["start"])
+
+    rows, counts = stored(archives, partial(_read_archive, wanted=wanted, spool=spool))
+    if counts[_DEALT]:
+        shares = rows.where(status == _DEALT).selectExpr("archive_filename AS filename", "share AS dealt")
+        of_shares, more = stored(shares.repartition(min(counts[_DEALT], 4 * task_count(spark))), read_share)
+        rows, counts = rows.union(of_shares), {name: counts[name] + more[name] for name in counts}
+    kept = rows.where(~status.isin(_DEALT, _REPLACED)).drop("share")
+    if counts[_REPLACED]:
+        replaced = scratch_table(rows.where(status == _REPLACED).select("archive_filename", "member_no"))
+        kept = kept.join(replaced.withColumn("status", F.lit("ok")), [*replaced.columns, "status"], "left_anti")
+    if counts["corrupt"]:
+        findings = rows.where(status == "corrupt").groupBy(F.col("archive_filename").alias("damaged"))
+        is_void = F.expr("archive_filename = damaged AND (status = 'ok' OR member_no > first_finding)")
+        kept = kept.join(scratch_table(findings.agg(F.min("member_no").alias("first_finding"))), is_void, "left_anti")
+    return kept
 
 
 def is_data_file() -> Column:

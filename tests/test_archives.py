@@ -4,6 +4,7 @@ import json
 from hashlib import sha256
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
@@ -21,16 +22,18 @@ from stakebook.plans.ingest.normalizing import (
     normalize,
     normalize_archive_files,
     read_archive_holdings,
+    stage_files,
 )
 from stakebook.plans.ingest.staged_loading import load_staged, staged_files_of
 from stakebook.plans.quality.archives import archive_health, archive_layout_check, validate_against_metadata
 from stakebook.schemas import COVERPAGE, TABLE_NAMES
 from stakebook.sources.archives import archives_in, list_members, unpack
 from stakebook.sources.manifests import read_totals
+from stakebook.sources.text_files import FileBatch
 from stakebook.sources.warehouse import Warehouse
 from tests.support import plain_archives as plain
 from tests.support.building import archive_row, pack, read_table, write_dataset
-from tests.support.comparing import SMALL_SPLITS, assert_rows, settings
+from tests.support.comparing import SMALL_SPLITS, assert_rows, final_plan, settings
 
 
 def content_of(address: str) -> bytes:
@@ -85,6 +88,42 @@ def test_extraction_options_on_a_download_folder(spark, tmp_path, options, expec
     assert names_below(tmp_path / "out" / "files") == expected
 
 
+def test_every_file_of_a_download_folder_is_read_or_reported(spark, tmp_path):
+    sound = ["a.zip", "_b.zip", ".c.zip", "_old/d.zip", "deep/er/a.zip"]
+    for name in [*sound, "_SUCCESS", f".{'0' * 32}.partial"]:
+        (tmp_path / "downloads" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "downloads" / name).write_bytes(pack("a.zip", {"info.tsv": name.encode()}))
+    extract_archives(spark, "unused", f"{tmp_path}/out", download_folder=f"{tmp_path}/downloads")
+    entries = EXTRACTION_MANIFEST.read(spark, f"{tmp_path}/out/manifest").collect()
+    assert sorted(content_of(entry.extracted_path).decode() for entry in entries) == sorted(sound)
+    read = [(name, "ok") for name in ["a.zip", "_b.zip", ".c.zip", "d.zip", "deep/er/a.zip"]]
+    report = ARCHIVE_REPORT.read(spark, f"{tmp_path}/out/archives")
+    assert_rows(report.drop("error"), [*read, ("_SUCCESS", "unsupported")])
+
+
+@pytest.mark.filterwarnings("ignore:Duplicate name")
+@pytest.mark.parametrize("source", ["content", "path"])
+def test_a_large_zip_is_unpacked_by_several_tasks_and_a_damaged_one_leaves_nothing(spark, tmp_path, monkeypatch, source):
+    monkeypatch.setattr("stakebook.sources.archives.SHARE_BYTES", 100_000)
+    members = {f"info_{number}.tsv": f"cik\n{number}\n".encode() * 7000 for number in range(12)}
+    sound = pack("a.zip", [("info_11.tsv", b"replaced"), *members.items()])
+    # Two members far apart are corrupted on purpose; the central directory stays intact.
+    damaged = bytearray(sound)
+    for name in (b"info_2.tsv", b"info_9.tsv"):
+        damaged[sound.index(name) + 30] ^= 0x55
+    contents = {"sound.zip": sound, "damaged.zip": bytes(damaged)}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    rows = [(name, content, f"{tmp_path}/{name}") for name, content in contents.items()]
+    unpacked = unpack(spark.createDataFrame(rows, ["filename", "content", "path"]).select("filename", source))
+
+    blocks = unpacked.where("data IS NOT NULL").orderBy("first_line").collect()
+    assert {name: b"".join(row.data for row in blocks if row.original_filename == name) for name in members} == members
+    verdicts = unpacked.where("data IS NULL").select("archive_filename", "status")
+    assert_rows(verdicts, [("sound.zip", "ok"), ("damaged.zip", "corrupt")])
+    assert sum("table_name=infotable" in path for path in unpacked.inputFiles()) >= 6
+
+
 def test_holdings_are_bound_by_header_name(spark, folder):
     expected = [
         (file.archive, file.path, line, *row)
@@ -114,6 +153,34 @@ def test_staged_files_hold_the_typed_rows_in_file_order(spark, folder, tmp_path)
     assert written == {(file.archive, file.path): file.staged() for file in files if file.split()[0]}
 
 
+def test_staging_takes_one_scan_and_one_shuffle_of_blocks_and_numbers_its_notes(spark, tmp_path, cluster_like):
+    numbers = ["x" if row % 400 == 0 else str(row) for row in range(1, 1001)]
+    text = "\ufeff" + "\r\n" * 400 + "amendmentno\taccession_number\n" + "".join(f"{each}\ta\n" for each in numbers)
+    (tmp_path / "cover.tsv").write_bytes(text.replace("\n77\t", "\n\n\n77\t").encode())
+    described = {"file_id": 1, "table_name": "coverpage", "staged_name": "staged.tsv", "places": [1, -1, -1, 0]}
+    batch = FileBatch(spark, pa.Table.from_pylist([{**described, "address": f"file:{tmp_path}/cover.tsv"}]))
+    with settings(spark, SMALL_SPLITS):
+        plan = final_plan(stage_files(batch, [COVERPAGE], f"{tmp_path}/out"))
+    assert (plan.count("FileScan"), plan.count("FileScan text"), plan.count("Exchange hashpartitioning")) == (1, 1, 1)
+    staged = (tmp_path / "out/staged.tsv").read_text().splitlines()
+    assert [line.split("\t")[3] for line in staged] == [each.replace("x", "\\N") for each in numbers]
+    notes = map(json.loads, (tmp_path / "out/unparsed/staged.tsv.json").read_text().splitlines())
+    assert list(notes) == [{"line_no": line_no, "fields": {"amendmentno": "x"}} for line_no in (400, 800)]
+
+
+def test_files_that_spark_passes_over_are_reported_and_batches_never_overwrite_each_other(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("stakebook.sources.text_files.FILES_PER_SCAN", 1)
+    names = ["one.tsv", "two.tsv", "_three.tsv", "four._COPYING_"]
+    for name in names:
+        (tmp_path / name).write_text(f"accession_number\n{name}\n")
+    listed = [(name, "cover.tsv", "coverpage", "q", f"{tmp_path}/{name}") for name in names]
+    columns = ["archive_filename", "original_filename", "table_type", "zip_name", "extracted_path"]
+    entries = normalize(spark.createDataFrame(listed, columns), f"{tmp_path}/out", "coverpage").collect()
+    staged = [content_of(entry.normalized_path).decode() for entry in entries if entry.status == "ok"]
+    assert sorted(line.partition("\t")[0] for line in staged) == names[:2]
+    assert sorted(entry.archive_filename for entry in entries if "passes over" in str(entry.error)) == names[2:]
+
+
 def test_normalizing_reports_the_files_that_it_cannot_stage(spark, tmp_path):
     (tmp_path / "q__SUBMISSION.tsv").write_text("cik\taccession_number\n7\ta\n")
     (tmp_path / "q__notes.txt").write_text("x")
