@@ -8,7 +8,7 @@ from __future__ import annotations
 import math
 import os
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from stakebook.functions.prompts import chat_messages, single_prompt
 from stakebook.functions.strict_json import JsonSchema, with_json_object
 from stakebook.operators.flat_map import flat_map
+from stakebook.operators.joins import skew_join
 from stakebook.plans.assistant.answer_formats import logged_calls
 from stakebook.plans.assistant.requests import PROMPT_INPUTS, with_prompts
 from stakebook.session import scratch_folder, scratch_table, task_count
@@ -24,11 +25,13 @@ from stakebook.sources.dataset import Dataset
 from stakebook.sources.http import HttpClient, Reply
 from stakebook.sources.stored_table import StoredTable
 
-RESPONSES = (
-    "call_id bigint, provider string, model string, status string, content string, prompt_tokens int,"
-    " completion_tokens int, total_tokens int, processing_time double, metadata map<string, string>, tries int,"
-    " error string, run string"
+# What is recorded of any answer, whoever gave it.
+COMMON_RECORD = (
+    "status string, content string, prompt_tokens int, completion_tokens int, total_tokens int, processing_time double,"
+    " metadata map<string, string>, tries int, error string, run string"
 )
+RESPONSES = f"call_id bigint, provider string, model string, {COMMON_RECORD}"
+CALLS_PER_COMMIT = 10_000
 
 # What is read of a response, in the chat-completions format or in Ollama's.
 _RESPONSE = JsonSchema(
@@ -68,11 +71,9 @@ class Provider:
         key = {header: prefix + os.environ[self.key_variable]} if self.key_variable else {}
         return {"Content-Type": "application/json", **key}
 
-    def request_body(self, system_prompt: Column, prompt: Column) -> Column:
-        if self.is_chat:
-            request = chat_messages(system_prompt, prompt).alias("messages")
-        else:
-            request = single_prompt(system_prompt, prompt).alias("prompt")
+    def request_body(self, messages: Column, prompt: Column) -> Column:
+        """The JSON request, with whichever of the two forms this provider takes."""
+        request = messages.alias("messages") if self.is_chat else prompt.alias("prompt")
         settings = {"model": self.model, "stream": False, **self.parameters}
         return F.to_json(F.struct(request, *(F.lit(value).alias(name) for name, value in settings.items())))
 
@@ -95,9 +96,7 @@ def ollama(model: str, base_url: str, **parameters: str | float | bool) -> Provi
 
 
 def _send(requests: DataFrame, provider: Provider, client: HttpClient) -> DataFrame:
-    prompt = F.col("prompt")
-    payload = F.when(prompt.isNotNull(), provider.request_body(F.col("system_prompt"), prompt))
-    routed, request = client.route(requests.select("call_id", payload.alias("payload")), key="call_id")
+    routed, request = client.route(requests, key="_request_key")
 
     def post(payload: str | None, lane: int) -> Iterator[Reply]:
         if payload is None:
@@ -106,12 +105,11 @@ def _send(requests: DataFrame, provider: Provider, client: HttpClient) -> DataFr
             yield request(lane, provider.url, lambda response: response.read(), provider.headers(), payload.encode())
 
     reply = "body binary, error string, tries int, seconds double, http_status int"
-    sent = flat_map(routed, post, ["payload", "route"], reply, drop=["payload", "route"])
-    return sent.withColumns({"provider": F.lit(provider.name), "model": F.lit(provider.model)})
+    return flat_map(routed, post, ["payload", "route"], reply, drop=["payload", "route"])
 
 
 def _common_records(replies: DataFrame) -> DataFrame:
-    """Rows of ``RESPONSES`` from each reply's ``body``, in either wire format. A count of the wrong type is null."""
+    """Add the common record of each reply's ``body``, in either wire format. A count of the wrong type is null."""
 
     def count(*paths: str) -> Column:
         return F.coalesce(*map(_RESPONSE.get, paths)).try_cast("int")
@@ -134,29 +132,30 @@ def _common_records(replies: DataFrame) -> DataFrame:
     return with_json_object(texts, "body", "reply").withColumns(read).withColumns(derived)
 
 
-def _unanswered(requests: DataFrame, responses: StoredTable) -> DataFrame:
-    return requests.join(responses.read().where("status = 'ok'"), ["call_id", "provider", "model"], "left_anti")
+def _unanswered(requests: DataFrame, key: Sequence[str], responses: StoredTable) -> DataFrame:
+    return requests.join(responses.read().where("status = 'ok'"), [*key, "provider", "model"], "left_anti")
 
 
-def run_inference(
+def send_requests(
     requests: DataFrame,
+    key: Sequence[str],
     provider: Provider,
     responses: StoredTable,
     client: HttpClient | None = None,
-    calls_per_commit: int = 10_000,
+    calls_per_commit: int = CALLS_PER_COMMIT,
 ) -> DataFrame:
-    """Answer each request (``call_id``, ``system_prompt``, ``prompt``), add the records to ``responses``, return them.
+    """Post each request's ``payload``, add its other columns and the common record to ``responses``, and return those.
 
-    Answers are stored about ``calls_per_commit`` at a time, and calls that this model has answered there aren't sent
+    Answers are stored about ``calls_per_commit`` at a time, and a ``key`` that this model has answered there isn't sent
     again. So a lost task or a failed job wastes one such chunk at most, and a second run only retries the failures.
     By default every core keeps one request open, and starts ten a second at most.
     """
     lanes = task_count(requests.sparkSession)
     client = client or HttpClient(requests_per_second=10 * lanes, connections=lanes, timeout_seconds=300)
     named = requests.withColumns({"provider": F.lit(provider.name), "model": F.lit(provider.model)})
-    pending = _unanswered(named, responses).select("call_id", "system_prompt", "prompt")
+    pending = _unanswered(named, key, responses).withColumn("_request_key", F.xxhash64(*key))
     chunks = max(math.ceil(pending.count() / calls_per_commit), 1)
-    pending = scratch_table(pending.withColumn("chunk", F.pmod(F.xxhash64("call_id"), F.lit(chunks))), "chunk")
+    pending = scratch_table(pending.withColumn("chunk", F.pmod("_request_key", F.lit(chunks))), "chunk")
     run = uuid.uuid4().hex
     for chunk in range(chunks):
         replies = _send(pending.where(F.col("chunk") == chunk), provider, client)
@@ -164,20 +163,33 @@ def run_inference(
     return responses.read().where(F.col("run") == run).drop("run")
 
 
-def replay_inference(requests: DataFrame, recorded: DataFrame, responses: StoredTable) -> DataFrame:
-    """``run_inference`` with the ``provider_responses`` recorded for each request's ``provider`` and ``model``."""
+def replay_requests(
+    requests: DataFrame, key: Sequence[str], is_sendable: Column, recorded: DataFrame, responses: StoredTable
+) -> DataFrame:
+    """``send_requests`` with the ``provider_responses`` recorded for each request's ``call_id``."""
     error = (
-        F.when(F.isnull("prompt"), _NO_PROMPT)
+        F.when(~is_sendable, _NO_PROMPT)
         .when(F.isnull("http_status"), "no reply")
         .when(F.col("http_status") >= 400, F.concat(F.lit("HTTP status "), "http_status"))
     )
-    was_sent = F.col("prompt").isNotNull()
-    replies = (
-        _unanswered(requests, responses)
-        .join(recorded.dropDuplicates(["call_id"]), "call_id", "left")
-        .withColumns({"error": error, "tries": was_sent.cast("int"), "seconds": F.when(was_sent, F.col("seconds"))})
-    )
-    return responses.append(_common_records(replies).withColumn("run", F.lit(uuid.uuid4().hex))).drop("run")
+    outcome = {"error": error, "tries": is_sendable.cast("int"), "seconds": F.when(is_sendable, F.col("seconds"))}
+    replies = skew_join(_unanswered(requests, key, responses), recorded.dropDuplicates(["call_id"]), "call_id", "left")
+    records = _common_records(replies.withColumns(outcome))
+    return responses.append(records.withColumn("run", F.lit(uuid.uuid4().hex))).drop("run")
+
+
+def run_inference(
+    requests: DataFrame,
+    provider: Provider,
+    responses: StoredTable,
+    client: HttpClient | None = None,
+    calls_per_commit: int = CALLS_PER_COMMIT,
+) -> DataFrame:
+    """``send_requests`` for rows of ``call_id``, ``system_prompt`` and ``prompt``, into a table of ``RESPONSES``."""
+    texts = F.col("system_prompt"), F.col("prompt")
+    payload = F.when(F.isnotnull("prompt"), provider.request_body(chat_messages(*texts), single_prompt(*texts)))
+    requests = requests.select("call_id", payload.alias("payload"))
+    return send_requests(requests, ["call_id"], provider, responses, client, calls_per_commit)
 
 
 def batch_model_inference(
@@ -194,5 +206,6 @@ def batch_model_inference(
     requests = with_prompts(logged_calls(spark, folder, [*PROMPT_INPUTS, "system_prompt", "provider", "model"]))
     responses = StoredTable(spark, output or scratch_folder(spark, "responses"), RESPONSES)
     if provider is None:
-        return replay_inference(requests, Dataset(spark, folder).table("provider_responses"), responses)
+        recorded = Dataset(spark, folder).table("provider_responses")
+        return replay_requests(requests, ["call_id"], F.isnotnull("prompt"), recorded, responses)
     return run_inference(requests, provider, responses, client)

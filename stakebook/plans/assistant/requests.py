@@ -22,7 +22,7 @@ WEB_TEMPLATE = (
 )
 
 # The roles that a flattened chat keeps.
-_ROLES = ("system", "user", "assistant")
+SPOKEN_ROLES = ("system", "user", "assistant")
 
 
 class AnalysisType(NamedTuple):
@@ -98,7 +98,7 @@ def flatten_chats(spark: SparkSession, folder: str) -> DataFrame:
     A conversation's kept text is one value of the result, so it is the only thing that is gathered per conversation.
     """
     role = F.col("role")
-    line = F.when(role.isin(*_ROLES), F.concat(F.initcap(role), F.lit(": "), "text"))
+    line = F.when(role.isin(*SPOKEN_ROLES), F.concat(F.initcap(role), F.lit(": "), "text"))
     in_order = r"listagg(line, '\n\n') WITHIN GROUP (ORDER BY turn NULLS LAST, line)"
     return (
         Dataset(spark, folder)
