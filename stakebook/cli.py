@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stakebook import plans, streaming
 from stakebook.functions.archive_names import MemberFilter
+from stakebook.plans.crawl.collecting import unpack_downloads
 from stakebook.plans.crawl.discovery import catalogued_pages
 from stakebook.plans.crawl.downloads import crawl
 from stakebook.plans.ingest.bookkeeping import list_imported
+from stakebook.plans.ingest.comparing import compare_archives
 from stakebook.plans.ingest.end_to_end import STAGES, Ingest, StageFailed
 from stakebook.plans.ingest.extraction import ExtractOptions
 from stakebook.plans.ingest.staged_loading import load_staged, staged_files_in, staged_files_of
+from stakebook.schemas import TABLE_NAMES, select_tables
 from stakebook.session import build_session
 from stakebook.sources.archives import archives_in
 from stakebook.sources.dataset import Dataset
@@ -46,17 +49,34 @@ def queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = queries()[options.name](spark, options.folder)
-    if options.output:
-        result.write.parquet(options.output)
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show()
 
 
+def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+    _deliver(queries()[options.name](spark, options.folder), options.output)
+
+
 def _crawl(spark: SparkSession, options: argparse.Namespace) -> None:
     client = HttpClient(requests_per_second=options.rate, user_agent=options.user_agent)
-    crawl(spark, options.catalogue, options.folder, client).groupBy("status").count().show()
+    report = crawl(spark, options.catalogue, options.folder, client)
+    if options.unpack:
+        report = unpack_downloads(report, f"{options.folder}/extracted")
+    report.groupBy("status").count().show()
+
+
+def _compare(spark: SparkSession, options: argparse.Namespace) -> None:
+    archives = archives_in(spark, options.download_folder)
+    _deliver(compare_archives(Warehouse(spark, options.warehouse), archives, options.report), options.output)
+
+
+def _changes(spark: SparkSession, options: argparse.Namespace) -> None:
+    warehouse, (table,) = Warehouse(spark, options.warehouse), select_tables(options.table)
+    print(f"{table.name} is at version {warehouse.state()[table.name]}")
+    _deliver(warehouse.changes_since(table, {table.name: options.since}), options.output)
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -91,7 +111,6 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run one query")
     run.add_argument("name", choices=queries(), metavar="NAME")
     run.add_argument("folder", help="a folder of input tables or, for most holdings queries, a warehouse")
-    run.add_argument("--output", help="a new folder for the result as Parquet; without it, the first rows are shown")
     run.set_defaults(job=_run)
 
     fetch = commands.add_parser("crawl", help="fetch a catalogue's pages and download their new files")
@@ -99,6 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     fetch.add_argument("folder", help="gets the table index_pages and the folder downloads")
     fetch.add_argument("--user-agent", required=True, help="who is asking; publishers expect a name and an address")
     fetch.add_argument("--rate", type=float, default=HttpClient.requests_per_second, help="requests a second")
+    fetch.add_argument("--unpack", action="store_true", help="also unpack each archive to a folder in extracted/files")
     fetch.set_defaults(job=_crawl)
 
     ingest = commands.add_parser("ingest", help="go from index pages and archives to a warehouse")
@@ -122,6 +142,21 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--force", action="store_true", help="also load what the ledger has marked")
     load.set_defaults(job=_load)
 
+    compare = commands.add_parser("compare", help="tell which filings of some archives are new, unchanged or changed")
+    compare.add_argument("warehouse")
+    compare.add_argument("download_folder")
+    compare.add_argument("report", help="gets the list of unreadable archives")
+    compare.set_defaults(job=_compare)
+
+    changes = commands.add_parser("changes", help="list the rows that a table gained and lost after a version")
+    changes.add_argument("warehouse")
+    changes.add_argument("table", choices=TABLE_NAMES)
+    changes.add_argument("--since", type=int, default=0, help="the version that an earlier call printed")
+    changes.set_defaults(job=_changes)
+
+    for command in (run, compare, changes):
+        command.add_argument("--output", help="a new folder for the result as Parquet; else its first rows are shown")
+
     ledger = commands.add_parser("ledger", help="show or clear the import ledger")
     ledger.add_argument("warehouse")
     ledger.add_argument("--newest", type=int, default=50, help="how many archives to show")

@@ -21,19 +21,18 @@ from stakebook.plans.crawl.discovery import (
     LINK_MANIFEST,
     discover_file_links,
     discover_zip_links,
-    find_file_links,
+    publish_file_links,
     read_catalogue,
 )
 from stakebook.session import in_parallel, scratch_folder, scratch_table
 from stakebook.sources import files
-from stakebook.sources.archives import archives_in
 from stakebook.sources.dataset import Dataset
 from stakebook.sources.http import HttpClient, RecordedWeb, Web
 from stakebook.sources.manifests import Manifest, read_documents
 
 FAILED_PAGES = Manifest("failed_pages", "name string, url string, error string")
 DOWNLOAD_REPORT = Manifest(
-    "downloads", "filename string, url string, status string, tries int, size_bytes bigint, error string"
+    "downloads", "filename string, url string, status string, tries int, size_bytes bigint, error string, path string"
 )
 
 
@@ -55,16 +54,23 @@ def read_listings(spark: SparkSession, manifests: Sequence[str]) -> DataFrame:
     return reduce(DataFrame.union, map(read, manifests))
 
 
-def decide_downloads(listings: DataFrame, downloaded: DataFrame, archive_filter: str = "") -> DataFrame:
+def decide_downloads(listings: DataFrame, downloaded: DataFrame | None = None, archive_filter: str = "") -> DataFrame:
     """One row per listed filename that contains ``archive_filter``: ``skip`` if it is downloaded, else ``fetch``."""
     smallest = F.min(F.struct("url", "source_page"))
-    return (
+    listed = (
         listings.where(contains_ignoring_case("filename", F.lit(archive_filter)))
         .groupBy("filename")
         .agg(smallest["url"].alias("url"), smallest["source_page"].alias("source_page"), F.count("*").alias("listings"))
-        .join(downloaded.select("filename", F.lit("skip").alias("action")), "filename", "left")
-        .fillna({"action": "fetch"})
     )
+    if downloaded is None:
+        return listed.withColumn("action", F.lit("fetch"))
+    skipped = downloaded.select("filename", F.lit("skip").alias("action"))
+    return listed.join(skipped, "filename", "left").fillna({"action": "fetch"})
+
+
+def report_failed_pages(links: DataFrame, path: str) -> None:
+    """List the pages of a link manifest whose fetch failed."""
+    FAILED_PAGES.write(links.where("status != 'success'"), path, total_pages=F.count("*"))
 
 
 def plan_downloads(
@@ -77,8 +83,7 @@ def plan_downloads(
     output = output or scratch_folder(spark, "download-plan")
     jobs = {f"{output}/links": discover_file_links, f"{output}/zip_links": discover_zip_links}
     in_parallel(spark, lambda path: jobs[path](spark, folder, path), list(jobs))
-    failed = LINK_MANIFEST.read(spark, f"{output}/links").where("status != 'success'")
-    FAILED_PAGES.write(failed, f"{output}/failed_pages", total_pages=F.count("*"))
+    report_failed_pages(LINK_MANIFEST.read(spark, f"{output}/links"), f"{output}/failed_pages")
     return decide_downloads(read_listings(spark, list(jobs)), Dataset(spark, folder).table("archives"), archive_filter)
 
 
@@ -131,7 +136,7 @@ def fetch_files(plan: DataFrame, download_folder: str, report: str, web: Web) ->
     """Carry out a download plan, and report each file as ``downloaded``, ``skipped`` or ``failed``.
 
     A file appears only when it is whole, and one that is already in the folder isn't requested again. So a lost task
-    or a second run fetches just what is still missing.
+    or a second run fetches just what is still missing. ``path`` is null for a file that the folder doesn't hold.
     """
     download_folder = files.qualified(plan.sparkSession, download_folder)
     routed, request = web.route(plan)
@@ -146,13 +151,16 @@ def fetch_files(plan: DataFrame, download_folder: str, report: str, web: Web) ->
                     raise ConnectionError(f"the response ended {response.length} bytes early")
                 return stream.tell()
 
-        if action == "skip" or files.exists(path):
-            yield "skipped", 0, None, None
+        if files.exists(path):
+            yield "skipped", 0, None, None, path
+        elif action == "skip":
+            yield "skipped", 0, None, None, None
+        elif (reply := request(route, url, save)).error:
+            yield "failed", reply.tries, None, reply.error, None
         else:
-            reply = request(route, url, save)
-            yield "failed" if reply.error else "downloaded", reply.tries, reply.result, reply.error
+            yield "downloaded", reply.tries, reply.result, None, path
 
-    outcome = "status string, tries int, size_bytes bigint, error string"
+    outcome = "status string, tries int, size_bytes bigint, error string, path string"
     outcomes = flat_map(routed, download, ["action", "filename", "url", "route"], outcome, drop=["route"])
     totals = {
         f"files_{status}": F.count_if(F.col("status") == status) for status in ("downloaded", "skipped", "failed")
@@ -168,19 +176,26 @@ def download_archives(spark: SparkSession, folder: str, output: str | None = Non
     dataset, output = Dataset(spark, folder), output or scratch_folder(spark, "downloads")
     listings = listings_of(discover_file_links(spark, folder, f"{output}/links"))
     plan = decide_downloads(listings, dataset.table("archives"))
-    return fetch_files(plan, f"{output}/files", f"{output}/report", web or RecordedWeb(dataset.table("web_responses")))
+    web = web or RecordedWeb(dataset.table("web_responses"))
+    return fetch_files(plan, f"{output}/files", f"{output}/report", web).drop("path")
 
 
-def crawl(spark: SparkSession, catalogue: str, folder: str, client: HttpClient | None = None) -> DataFrame:
-    """Fetch a catalogue's pages into the folder's ``index_pages``, and their new files into its ``downloads``.
+def crawl_entries(entries: DataFrame, folder: str, web: Web) -> DataFrame:
+    """Fetch catalogue entries into the folder's ``index_pages``, and their new files into its ``downloads``.
 
-    Pages are numbered on from the table's last ``page_id``. Returns the download report.
+    Pages are numbered on from the table's last ``page_id``. The folder also gets the manifest ``links`` and the reports
+    ``failed_pages`` and ``download_report``, which is returned.
     """
-    dataset, client = Dataset(spark, folder), client or HttpClient()
-    pages = fetch_entries(read_catalogue(spark, catalogue), client)
-    if files.exists(files.qualified(spark, dataset.path("index_pages"))):
+    dataset, pages = Dataset(entries.sparkSession, folder), fetch_entries(entries, web)
+    if files.exists(files.qualified(dataset.spark, dataset.path("index_pages"))):
         (last_id,) = dataset.table("index_pages").select(F.zeroifnull(F.max("page_id"))).first()
         pages = pages.withColumn("page_id", F.col("page_id") + last_id)
     pages.write.mode("append").parquet(dataset.path("index_pages"))
-    plan = decide_downloads(listings_of(find_file_links(pages)), archives_in(spark, f"{folder}/downloads"))
-    return fetch_files(plan, f"{folder}/downloads", f"{folder}/download_report", client)
+    links = publish_file_links(pages, f"{folder}/links")
+    report_failed_pages(links, f"{folder}/failed_pages")
+    return fetch_files(decide_downloads(listings_of(links)), f"{folder}/downloads", f"{folder}/download_report", web)
+
+
+def crawl(spark: SparkSession, catalogue: str, folder: str, client: HttpClient | None = None) -> DataFrame:
+    """``crawl_entries`` on the live web, for the pages that a JSON file lists."""
+    return crawl_entries(read_catalogue(spark, catalogue), folder, client or HttpClient())
