@@ -2,7 +2,7 @@
 
 Documents are rows with a bigint ``doc_id`` and a ``text``. Neither has to be filled or unique: a null text counts as
 empty, and a null id is an id like any other. Further columns are never read. Operators that add columns keep the others
-and replace one of the same name, as ``withColumn`` does.
+and replace one of the same name, as ``withColumn`` does. An empty table gives an empty result with the usual columns.
 """
 
 from __future__ import annotations
@@ -57,6 +57,11 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
+def release_memory() -> None:
+    """Hand back what Arrow has freed but keeps. Python workers outlive their tasks, and idle ones count too."""
+    pa.default_memory_pool().release_unused()
+
+
 def with_text_results(docs: DataFrame, function: TextFunction, adds: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Add the columns that ``function`` returns for a batch of whole texts; ``adds`` is their schema.
 

@@ -6,6 +6,8 @@ Arrays are laid out as (step, feature, window), so that every operation runs alo
 
 from __future__ import annotations
 
+import io
+import json
 from typing import NamedTuple
 
 import numpy as np
@@ -83,6 +85,18 @@ class AttentiveGru:
             self.weights[f"{name}_input"] = random_weights(random, 0.25, 3 * HIDDEN, INPUTS)
             self.weights[f"{name}_state"] = random_weights(random, 0.15, 3 * HIDDEN, HIDDEN)
 
+    def to_bytes(self) -> bytes:
+        saved = io.BytesIO()
+        np.savez(saved, vocabulary=json.dumps(self.vocabulary.to_pylist()).encode(), **self.weights)
+        return saved.getvalue()
+
+    @classmethod
+    def from_bytes(cls, data: bytes) -> AttentiveGru:
+        network, arrays = cls.__new__(cls), dict(np.load(io.BytesIO(data)))
+        network.vocabulary = pa.array(json.loads(arrays.pop("vocabulary").item()), pa.large_string())
+        network.weights = arrays
+        return network
+
     def spell(self, words: pa.Array) -> Spelling:
         data, offsets = bytes_of(words)
         before, after = np.roll(data, 1).astype(np.uint32), np.roll(data, -1).astype(np.uint32)

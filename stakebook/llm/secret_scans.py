@@ -79,11 +79,11 @@ def _fit_network(findings: DataFrame, training: Training) -> CharacterCnn:
     place_in_group = (F.xxhash64(*Finding._fields) / 2.0**64 + 0.5) * F.col("size")
     ranked = scratch_table(skew_join(distinct, groups, ["is_secret", "kind"]).withColumn("place", place_in_group))
     by_class = [ranked.where(F.col("is_secret") == label).orderBy("place") for label in (False, True)]
-    classes = [rows.select(*Finding._fields).take(training.sample_findings) for rows in by_class]
-    if not all(classes):
+    chosen = scratch_table(DataFrame.union(*(rows.limit(training.sample_findings) for rows in by_class)))
+    rows = sorted(chosen.select("is_secret", "place", *Finding._fields).collect())
+    is_secret, sample = np.array([row.is_secret for row in rows]), [Finding(*row[2:]) for row in rows]
+    if is_secret.all() or not is_secret.any():
         raise ValueError("training needs findings of both secrets and harmless strings")
-    is_secret = np.repeat([False, True], [len(rows) for rows in classes])
-    sample = [Finding(*row) for rows in classes for row in rows]
     return CharacterCnn.fit(sample, is_secret, training.steps, training.seed)
 
 
@@ -140,7 +140,8 @@ def train_secret_model(findings: DataFrame, training: Training = Training()) ->
 def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
     """Add ``secrets``, by start: each one's ``kind``, ``start`` and exclusive ``end`` in code points, and ``score``.
 
-    Every whole text is scanned on its own, repeated rows too, and nothing is shuffled. A null or empty text has none.
+    Every whole text is scanned on its own, repeated rows too, and nothing is shuffled. A null or empty text has none,
+    and an empty table stays empty.
     """
     return with_text_results(docs, lambda texts: [model.spans(texts)], f"secrets {SPANS}")
 

@@ -7,6 +7,7 @@ per document, so training alternates between finding each document's worst windo
 from __future__ import annotations
 
 import warnings
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakebook.llm.corpus import spare_name, whole_text, with_text_results
+from stakebook.llm.corpus import release_memory, spare_name, whole_text, with_text_results
 from stakebook.llm.lexicon import Lexicon
 from stakebook.llm.minhash import NgramSets
 from stakebook.llm.ragged import Words, bytes_of, offsets_of, owners_of, ranges, runs
@@ -42,7 +43,7 @@ class Training:
     """How the network is fitted.
 
     It learns from a sample of whole labelled documents: per class at most ``sample_documents``, with at most
-    ``sample_bytes`` together. That bounds what is collected, whatever the size of the corpus.
+    ``sample_bytes`` together. That bounds the one task that fits it, whatever the size of the corpus.
 
     ``swapped_words`` is the share of an insult's neighbours that are swapped for other words at each step. Lower it
     where the labels turn on the context of a word rather than on the word.
@@ -135,7 +136,6 @@ class ToxicityModel:
         windows, toxic = Windows(pa.concat_arrays(classes)), np.repeat([False, True], [len(texts) for texts in classes])
         in_toxic_text = toxic[windows.text]
         if in_toxic_text.all() or not in_toxic_text.any():
-            warnings.warn("toxicity can't be learnt without both clean and toxic examples; all scores will be 0")
             return cls(None)
 
         random, distinct = np.random.default_rng(training.seed), windows.words.distinct
@@ -167,7 +167,7 @@ class ToxicityModel:
         return scores
 
 
-def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> list[pa.Array]:
+def training_sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
     """Distinct clean and toxic texts within the bounds, picked by their hashes, so alike for any partitioning."""
     texts = docs.select("doc_id", whole_text().alias("text")).withColumn("text_hash", F.xxhash64("text"))
     verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")).dropna()
@@ -176,35 +176,53 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> list[pa.A
         .groupBy("text_hash")
         .agg(F.max("size").alias("size"), F.max("toxic").alias("toxic"))
     )
-    chosen: dict[int, bool] = {}
-    for toxic in (False, True):
-        room = training.sample_bytes
-        for row in labelled.where(F.col("toxic") == toxic).orderBy("text_hash").take(training.sample_documents):
-            if row["size"] <= room:
-                chosen[row["text_hash"]], room = toxic, room - row["size"]
+    by_class = (labelled.where(F.col("toxic") == toxic).orderBy("text_hash") for toxic in (False, True))
+    candidates = scratch_table(DataFrame.union(*(rows.limit(training.sample_documents) for rows in by_class)))
+    chosen, room = {}, [training.sample_bytes] * 2
+    for text_hash, size, toxic in sorted(candidates.collect()):
+        if size <= room[toxic]:
+            chosen[text_hash] = toxic
+            room[toxic] -= size
     wanted = pa.table({"text_hash": pa.array(chosen, pa.int64()), "toxic": pa.array(chosen.values(), pa.bool_())})
-    sample = (
+    return (
         texts.join(F.broadcast(docs.sparkSession.createDataFrame(wanted)), "text_hash")
         .select("text_hash", "toxic", F.make_valid_utf8("text").alias("text"))
         .dropDuplicates(["text_hash"])
-        .toArrow()
-        .sort_by("text_hash")
     )
-    return [sample["text"].filter(sample["toxic"].to_numpy() == toxic).combine_chunks() for toxic in (False, True)]
+
+
+def _fitted_network(batches: list[pa.RecordBatch], training: Training) -> AttentiveGru | None:
+    if not batches:
+        return None
+    sample = pa.Table.from_batches(batches).sort_by("text_hash")
+    classes = (sample["text"].filter(sample["toxic"].to_numpy() == toxic).combine_chunks() for toxic in (False, True))
+    return ToxicityModel.fit(*classes, training).network
 
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Learn from the texts of those ``docs`` that ``labels`` (``doc_id``, ``toxic`` as 0 or 1) covers.
 
-    Labels with a null are ignored. A text that is labelled both ways counts as toxic.
+    Labels with a null are ignored. A text that is labelled both ways counts as toxic. The bounded sample is fitted in a
+    task, which gives the same weights if it has to be repeated; only those come back, and no text.
     """
-    return ToxicityModel.fit(*_sample(docs, labels, training), training)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        network = _fitted_network(list(batches), training)
+        release_memory()
+        if network:
+            yield pa.record_batch({"network": [network.to_bytes()]})
+
+    fitted = training_sample(docs, labels, training).repartition(1).mapInArrow(fit, "network binary").collect()
+    if not fitted:
+        warnings.warn("toxicity can't be learnt without both clean and toxic examples; all scores will be 0")
+    return ToxicityModel(AttentiveGru.from_bytes(fitted[0].network) if fitted else None)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:
     """Add a score from 0 to 1, that of the text's worst window. It depends on nothing but the text.
 
-    Every row is scored on its own, repeated ones too, and nothing is shuffled. A null, empty or wordless text scores 0.
+    Every row is scored on its own, repeated ones too, and nothing is shuffled. A null, empty or wordless text scores 0,
+    and an empty table stays empty.
     """
     return with_text_results(docs, lambda texts: [model.scores(texts)], f"`{column}` double")
 

@@ -1,6 +1,8 @@
 """The recurrent network: its gradients, its windows, and its accuracy on documents that it never saw."""
 
+import math
 import zlib
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -9,7 +11,15 @@ import pytest
 
 from stakebook.llm import queries
 from stakebook.llm.recurrent import PADDING, AttentiveGru
-from stakebook.llm.toxicity import ToxicityModel, Training, Windows, drop_toxic, score_toxicity, train_toxicity_model
+from stakebook.llm.toxicity import (
+    ToxicityModel,
+    Training,
+    Windows,
+    drop_toxic,
+    score_toxicity,
+    train_toxicity_model,
+    training_sample,
+)
 from tests.llm import texts
 from tests.llm.gradients import assert_gradients
 from tests.support.building import read_table
@@ -65,6 +75,51 @@ def test_windows_overlap_and_cover_every_word_of_their_own_text():
         assert all(len(one & other) >= 8 for one, other in zip(own, own[1:]))
 
 
+def plain_score(network: AttentiveGru, text: str) -> float:
+    """A text of plain words, scored window by window and word by word from the textbook equations.
+
+    A short window is filled up with blank steps, which get no attention.
+    """
+    weights, entries = network.weights, network.vocabulary.to_pylist()
+
+    def features(word: str) -> np.ndarray:
+        forms = {word, *(word[:length] + "-" for length in range(4, min(len(word), 9)))}
+        entry = next((number for number, known in enumerate(entries) if known in forms), len(entries))
+        spelt = b"\0" + word.encode() + b"\0"
+        codes = [before << 16 | after << 8 | own for before, own, after in zip(spelt, spelt[1:], spelt[2:])]
+        trigrams = [weights["trigrams"][:, code * 0x9E3779B1 % 2**32 >> 20] for code in codes]
+        return np.array([*weights["words"][:, entry], *np.mean(trigrams, axis=0), 1], float)
+
+    def states(inputs: list[np.ndarray], direction: str) -> list[np.ndarray]:
+        w_update, w_reset, w_new = np.split(weights[f"{direction}_input"], 3)
+        u_update, u_reset, u_new = np.split(weights[f"{direction}_state"], 3)
+        found = [np.zeros(len(u_new))]
+        for x in inputs:
+            h = found[-1]
+            update = 1 / (1 + np.exp(-w_update @ x - u_update @ h))
+            reset = 1 / (1 + np.exp(-w_reset @ x - u_reset @ h))
+            found.append((1 - update) * h + update * np.tanh(w_new @ x + reset * (u_new @ h)))
+        return found[1:]
+
+    def window_score(inputs: list[np.ndarray]) -> float:
+        steps = inputs + [np.eye(len(inputs[0]))[-1]] * (32 - len(inputs))
+        both = np.hstack([states(steps, "forward"), states(steps[::-1], "backward")[::-1]])[: len(inputs)]
+        pooled = np.average(both, axis=0, weights=np.exp(both @ weights["attention"]))
+        return 1 / (1 + math.exp(-weights["output"] @ pooled - weights["bias"][0]))
+
+    inputs = [features(word) for word in text.split()]
+    last = max(len(inputs) - 32, 0)
+    return max(window_score(inputs[start : start + 32]) for start in (*range(0, last, 24), last))
+
+
+def test_scores_equal_a_plain_forward_pass(spark, model):
+    unseen = [*(text for text, _ in labelled_texts(7, 25)), "é", "zogfaced café"]
+    scored = score_toxicity(texts.documents(spark, enumerate(unseen)), model).orderBy("doc_id").collect()
+    expected = [plain_score(model.network, text) for text in unseen]
+    assert [row.score for row in scored] == pytest.approx(expected, rel=1e-3)
+    assert [1 - row.score for row in scored] == pytest.approx([1 - score for score in expected], rel=1e-3)
+
+
 def test_held_out_accuracy(model):
     held_out, labels = zip(*labelled_texts(1, 500))
     assert np.mean((model.scores(pa.array(held_out)) >= 0.7) == np.array(labels)) >= 0.99
@@ -109,13 +164,13 @@ def test_without_both_classes_the_model_warns_and_rejects_nothing(spark, rows):
     assert model.scores(pa.array(["only toxic"])).tolist() == [0]
 
 
-def test_the_sample_keeps_to_its_bounds_for_any_partitioning(spark, monkeypatch):
-    monkeypatch.setattr(ToxicityModel, "fit", lambda clean, toxic, _: (clean.to_pylist(), toxic.to_pylist()))
+def test_the_sample_keeps_to_its_bounds_for_any_partitioning(spark):
     rows, training = labelled_texts(3, 300), Training(sample_documents=20, sample_bytes=5000)
     docs, labels = tables(spark, rows)
-    sample = train_toxicity_model(docs, labels, training)
-    assert sample == train_toxicity_model(docs.repartition(3), labels, training)
-    for label, chosen in enumerate(sample):
+    sample = training_sample(docs, labels, training).collect()
+    assert_rows(training_sample(docs.repartition(3), labels, training), sample)
+    for label in (0, 1):
+        chosen = [row.text for row in sample if row.toxic == label]
         assert 4000 < sum(map(len, chosen)) <= 5000 and all((text, label) in rows for text in chosen)
 
 
@@ -129,10 +184,12 @@ def test_held_out_labels_never_reach_training(spark, sample, monkeypatch):
     assert_rows(queries.toxicity_model_of(spark, sample), expected)
 
 
-def test_the_held_out_sample_documents(spark, sample):
+@pytest.mark.parametrize(("size", "recall"), [("sf0.01", 0.7), ("sf0.1", 0.9)])
+def test_the_held_out_sample_documents(spark, sample, size, recall):
+    sample = str(Path(sample).with_name(size))
     scored = {row.doc_id: row for row in queries.document_toxicity(spark, sample).collect()}
     assert scored.keys() == {doc["doc_id"] for doc in read_table(sample, "documents")}
     assert all(row.held_out == is_held_out(key) and row.predicted == (row.score >= 0.7) for key, row in scored.items())
     held_out = [row for row in read_table(sample, "labels") if is_held_out(row["doc_id"])]
     clean, toxic = ([scored[row["doc_id"]].predicted for row in held_out if row["toxic"] == label] for label in (0, 1))
-    assert np.mean(clean) <= 0.02 and np.mean(toxic) >= 0.7
+    assert np.mean(clean) <= 0.02 and np.mean(toxic) >= recall
