@@ -29,7 +29,7 @@ SCHEMAS = {
 }
 
 # How much text Python works on at a time. Its arrays take some twenty times as much memory.
-BATCH_BYTES = 1 << 22
+BATCH_BYTES = 1 << 21
 
 type TextFunction = Callable[[pa.Array], Sequence[pa.Array | np.ndarray | list]]
 
@@ -76,6 +76,7 @@ def with_text_results(docs: DataFrame, function: TextFunction, adds: str, batch_
             for run in runs(offsets_of(pc.binary_length(texts).to_numpy()), batch_bytes):
                 results = zip(function(texts[run]), fields, strict=True)
                 yield pa.StructArray.from_arrays([pa.array(data, field.type) for data, field in results], fields=fields)
+        release_memory()
 
     return with_fields(docs, text_results(F.make_valid_utf8(whole_text())))
 
