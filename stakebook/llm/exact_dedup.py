@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakebook.llm.corpus import keep_once, row_key, whole_text
+from stakebook.llm.id_filter import split_by_ids
 from stakebook.operators.joins import skew_join
 from stakebook.session import scratch_folder, scratch_table, task_count
 from stakebook.sources import files
@@ -73,7 +74,7 @@ class DigestIndex:
         new text exactly one row is kept, even among repeated rows: that with the largest id, null being the smallest.
 
         Adding the same rows under the same ``batch`` name again stores nothing twice and gives the same verdicts, so a
-        job that was interrupted can simply be repeated.
+        job that was interrupted can simply be repeated. An empty batch adds nothing and gives no rows.
         """
         rows = scratch_table(docs.select("doc_id", _digest(), F.monotonically_increasing_id().alias("row")))
         groups = rows.groupBy("digest").agg(
@@ -90,9 +91,10 @@ class DigestIndex:
         return judged.select("doc_id", "digest", "keep_id", "group_size", kept.alias("kept"))
 
     def drop_copies(self, docs: DataFrame, batch: str) -> DataFrame:
-        """``add`` the documents, and return the kept ones with all their columns."""
-        keepers = self.add(docs, batch).where("kept").select(row_key(F.col("digest"), "binary"))
-        return keep_once(docs, row_key(_digest(), "binary"), keepers)
+        """``add`` the documents, and return the kept ones with all their columns. Few but the copies are shuffled."""
+        verdicts = scratch_table(self.add(docs, batch).select(row_key(F.col("digest"), "binary").alias("row"), "kept"))
+        in_doubt, safe = split_by_ids(docs, verdicts.where("NOT kept").select("row.doc_id"))
+        return safe.union(keep_once(in_doubt, row_key(_digest(), "binary"), verdicts.where("kept").select("row")))
 
     def compact_into(self, folder: str, buckets: int | None = None) -> DigestIndex:
         """A copy with one file per bucket, where this index has one per bucket and batch. It may have more buckets."""

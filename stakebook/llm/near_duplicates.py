@@ -24,12 +24,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakebook.llm.corpus import keep_once, row_key, whole_text, with_text_results
+from stakebook.llm.id_filter import split_by_ids
 from stakebook.llm.minhash import Banding, NgramSets
 from stakebook.llm.ragged import owners_of
 from stakebook.operators.components import connected_components, smallest_connected
 from stakebook.operators.dedupe import top_per_key
 from stakebook.operators.joins import skew_join
-from stakebook.session import scratch_table
+from stakebook.session import measured_table, scratch_table
 
 _COLUMNS_PER_PRODUCT = 2048
 _SMALL_BUCKET = 8
@@ -111,7 +112,7 @@ class NearDuplicates:
 
     Case and punctuation are ignored. A text with fewer words than an n-gram matches only the same words, and one
     without words only the same text; null equals empty. Repeated rows are copies of each other, and a null id is the
-    smallest.
+    smallest. An empty table gives no rows.
     """
 
     def __init__(self, docs: DataFrame, similarity: Similarity = Similarity()):
@@ -166,10 +167,11 @@ class NearDuplicates:
 
     @cached_property
     def _candidates(self) -> DataFrame:
-        """The nodes that are in some bucket, with their texts."""
-        texts = self.docs.select(_row_key().alias("row"), F.make_valid_utf8(whole_text()).alias("text"))
-        wanted = scratch_table(self._members.select("node").distinct())
-        found = texts.dropDuplicates(["row"]).join(self._nodes.join(wanted, "node", "left_semi"), "row")
+        """The nodes that are in some bucket, with their texts. Hardly any other text is shuffled."""
+        wanted = scratch_table(self._nodes.drop("digest").join(self._members, "node", "left_semi"))
+        in_doubt, _ = split_by_ids(self.docs.select("doc_id", "text"), wanted.select("row.doc_id"))
+        texts = in_doubt.select(_row_key().alias("row"), F.make_valid_utf8(whole_text()).alias("text"))
+        found = texts.dropDuplicates(["row"]).join(wanted, "row")
         return scratch_table(found.select("node", "row.doc_id", "copies", "bands", "text"))
 
     def _in_lanes(self, members: DataFrame, settled: Column) -> DataFrame:
@@ -250,15 +252,19 @@ class NearDuplicates:
         settled, and only the others still meet everyone. The classes are exactly those of ``per_document``.
         """
         laned = self._in_lanes(self._members, settled=F.lit(False))
-        laned = scratch_table(laned.withColumn("partners", F.array("lane")))
+        is_unfinished = F.col("open") > 1
+        laned, counted = measured_table(laned.withColumn("partners", F.array("lane")), left=F.count_if(is_unfinished))
         components = _components(self._spanning_forest(laned))
-        unfinished = laned.where("open > 1").select(self._members.columns)
-        if not unfinished.isEmpty():
+        if counted["left"]:
+            unfinished = laned.where(is_unfinished).select(self._members.columns)
             members = scratch_table(unfinished.join(components, "node", "left"))
             sizes = members.groupBy(*_BUCKET, "component").agg(F.count("component").alias("count"))
             largest = sizes.groupBy(*_BUCKET).agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
             members = scratch_table(skew_join(members, largest, _BUCKET))
             rest = self._spanning_forest(self._in_lanes(members, settled=F.expr("(component = largest) IS TRUE")))
             components = _components(rest.select("node", "root").union(components))
-        first_rows = self._with_components(components).groupBy("component").agg(F.min("row")).drop("component")
-        return keep_once(self.docs, _row_key(), first_rows)
+        first_rows = self._with_components(components).groupBy("component").agg(F.min("row").alias("row"))
+        first_rows = scratch_table(first_rows.drop("component"))
+        losers = self._sketches.select("row").exceptAll(first_rows)
+        in_doubt, safe = split_by_ids(self.docs, losers.select("row.doc_id"))
+        return safe.union(keep_once(in_doubt, _row_key(), first_rows))
