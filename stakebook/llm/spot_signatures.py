@@ -11,10 +11,12 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stakebook.llm.corpus import whole_text
 from stakebook.llm.expressions import bind, positions_where
+from stakebook.llm.slices import Slices
 from stakebook.operators.joins import many_to_many_join, skew_join
 from stakebook.session import scratch_table
 
@@ -73,15 +75,36 @@ class SpotSigs:
 
 
 def fingerprint(signatures: Column | str) -> Column:
-    """A short name for a set of signatures: the SHA-256 of their list, in hexadecimal."""
-    return F.sha2(F.to_json(signatures), 256)
+    """A set of signatures as one text, from which ``likeness`` can be taken without the documents."""
+    return F.array_join(signatures, " ")
 
 
 def with_fingerprints(docs: DataFrame, spots: SpotSigs = SpotSigs()) -> DataFrame:
-    """Add ``signatures`` and ``fingerprint`` to every row, repeated ones too. Nothing is shuffled."""
+    """Add ``signatures`` and ``fingerprint`` to every row, repeated ones too. An empty table stays empty."""
     return docs.withColumn("signatures", spots.signatures("text")).withColumn("fingerprint", fingerprint("signatures"))
 
 
+def beside_next(docs: DataFrame, spots: SpotSigs = SpotSigs()) -> DataFrame:
+    """Every row's ``doc_id``, ``text`` and ``signatures``, with the ``next_text`` and ``next_signatures`` in a circle.
+
+    The circle runs by descending id, null last, and among equal ids by descending text; a single row follows itself.
+    Each range of ids is ordered in its own task. Its first row is also lent to the range above, to stand at its end.
+    """
+    key = F.struct("doc_id")
+    slices = Slices.of(docs, key)
+    is_first = key == F.get(slices.bounds, F.col("slice"))
+    dealt = (
+        docs.select("doc_id", whole_text().alias("text"), slices.number_of(key).alias("slice"))
+        .withColumn("lent", F.explode(F.sequence(F.lit(0), is_first.cast("int"))))
+        .withColumn("slice", (F.col("slice") + F.col("lent")) % slices.count)
+        .repartitionById(slices.count, "slice")
+        .withColumn("signatures", spots.signatures("text"))
+    )
+    in_order = Window.partitionBy("slice").orderBy("lent", F.desc("doc_id"), F.desc("text"))
+    following = {f"next_{column}": F.lead(column).over(in_order) for column in ("text", "signatures")}
+    return dealt.withColumns(following).where("lent = 0").drop("slice", "lent")
+
+
 def length_partition(length: Column, threshold: float) -> Column:
     """Partitions grow by a factor of ``1 / threshold``, so sets that are so similar are at most one partition apart."""
     return F.floor(F.log(length) / -math.log(threshold * _MARGIN))
@@ -102,6 +125,11 @@ def pruned_jaccard(one: Column, other: Column, threshold: float = 0.0) -> Column
     return F.when(may_reach, bind(F.size(F.array_intersect(one, other)), similarity))
 
 
+def likeness(one: Column | str, other: Column | str, threshold: float = 0.0) -> Column:
+    """``pruned_jaccard`` of two stored fingerprints."""
+    return pruned_jaccard(F.split(one, " "), F.split(other, " "), threshold)
+
+
 def _postings(sets: DataFrame, threshold: float) -> DataFrame:
     """An inverted index per partition. A set posts just enough of its rarest signatures to meet every similar one."""
     members = sets.select("set", F.size("signatures").alias("length"), F.explode("signatures").alias("signature"))

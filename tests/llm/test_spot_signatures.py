@@ -8,7 +8,15 @@ from unicodedata import category
 import pytest
 from pyspark.sql import functions as F
 
-from stakebook.llm.spot_signatures import SpotSigs, pruned_jaccard, similar_fingerprints, with_fingerprints
+from stakebook.llm.spot_signatures import (
+    SpotSigs,
+    beside_next,
+    fingerprint,
+    likeness,
+    pruned_jaccard,
+    similar_fingerprints,
+    with_fingerprints,
+)
 from tests.llm import texts
 from tests.support.comparing import assert_rows, final_plan
 
@@ -49,6 +57,19 @@ def test_odd_rows_share_a_fingerprint_only_if_they_share_their_signatures(spark,
     assert not re.search("Exchange|Python", final_plan(result))
 
 
+@pytest.mark.parametrize("count", [0, 1, 2, 100])
+def test_stored_fingerprints_give_the_likeness_of_neighbours_with_null_and_repeated_ids(spark, count):
+    text = texts.prose(Random(1), 100)
+    rows = texts.odd_rows(text, texts.edited(Random(2), text, 10))[::-1][:count]
+    circle = sorted(((doc_id is not None, doc_id, text or "") for doc_id, text in rows), reverse=True)
+    expected = [
+        (doc_id, text, following, jaccard(plain_signatures(text), plain_signatures(following)))
+        for (_, doc_id, text), (_, _, following) in zip(circle, circle[1:] + circle[:1])
+    ]
+    alike = likeness(fingerprint("signatures"), fingerprint("next_signatures"))
+    assert_rows(beside_next(texts.documents(spark, rows)).select("doc_id", "text", "next_text", alike), expected)
+
+
 def test_pruning_keeps_a_pair_right_at_the_threshold(spark):
     five = F.lit([1, 2, 3, 4, 5])
     likeness = [pruned_jaccard(five, F.lit(other), 0.8) for other in ([1, 2, 3, 4], [1, 2, 3], [1, 2, 3, 4, 6])]
