@@ -142,7 +142,10 @@ def expected_pieces(docs: DataFrame, limits: Limits = Limits()) -> int:
 
 
 def pack_documents(docs: DataFrame, encoder: BytePairEncoder, limits: Limits = Limits(), end_id: int = 0) -> DataFrame:
-    """The pieces of ``cut_documents``, placed by ``pack_examples``. Every id lies in exactly one sequence."""
+    """The pieces of ``cut_documents``, placed by ``pack_examples``. Every id lies in exactly one sequence.
+
+    Repeated rows are all packed, other columns are dropped, and an empty table gives no pieces.
+    """
     pieces = cut_documents(docs, encoder, limits, end_id)
     return pack_examples(pieces, ["doc_id", "start", "ids"], limits, expected_pieces(docs, limits))
 
@@ -153,7 +156,8 @@ def pack_conversations(
     """Place whole conversations, given as ``conv_id``, ``role`` and ``text`` per turn.
 
     A turn takes its tokens and one end token, and only the turns of ``trained_role`` bear loss. A conversation is never
-    cut, so one that is over a limit gets no sequence.
+    cut, so one that is over a limit gets no sequence. Repeated turns all count, a null text is empty, and the turns
+    without a ``conv_id`` are one conversation. Other columns are dropped, and an empty table gives no rows.
     """
     tokens = F.col("n_tokens") + 1
     examples = (

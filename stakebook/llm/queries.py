@@ -15,7 +15,7 @@ from stakebook.llm.lexical_search import search_documents
 from stakebook.llm.license_templates import BASE_TEMPLATES
 from stakebook.llm.licenses import LicenseIndex
 from stakebook.llm.near_duplicates import NearDuplicates
-from stakebook.llm.packing import cut_documents, expected_pieces, pack_examples
+from stakebook.llm.packing import Limits, cut_documents, expected_pieces, pack_conversations, pack_examples
 from stakebook.llm.quality import GOOD_FROM, score_quality, train_quality_model, with_statistics
 from stakebook.llm.secret_candidates import RULES
 from stakebook.llm.secret_findings import evident_findings, made_up_findings
@@ -32,6 +32,9 @@ COUNTING_TOKENIZER = "word_bpe_49k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 2048
 
+# The loss is computed for at most half of an instruction sequence, which bounds the memory of its logits.
+INSTRUCTION_LIMITS = Limits(tokens=8192, segments=32, loss_tokens=4096)
+
 # Embeddings are whitened as whole numbers: so many steps per unit, counted from this offset.
 QUANTISATION_STEPS = 64
 QUANTISATION_OFFSET = 1_000_000
@@ -107,6 +110,12 @@ def packed_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None
     return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
+def packed_conversations(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each whole conversation lies in sequences for instruction tuning, where only the assistant bears loss."""
+    encoder = BytePairEncoder(tokenizer_file(PACKING_TOKENIZER, tokenizer_dir))
+    return pack_conversations(read_table(spark, folder, "conversations"), encoder, INSTRUCTION_LIMITS)
+
+
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's url is allowed or blocked, and by which of ``URL_RULES``. Without a rule it is allowed."""
     listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))

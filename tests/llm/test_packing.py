@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from stakebook.llm import packing
 from stakebook.llm.byte_pairs import BytePairEncoder
 from stakebook.llm.packing import Limits, fill_sequences, pack_conversations, pack_documents, pack_examples
-from stakebook.llm.queries import PACKING_TOKENIZER, packed_documents
+from stakebook.llm.queries import INSTRUCTION_LIMITS, PACKING_TOKENIZER, packed_conversations, packed_documents
 from tests.llm import texts
 from tests.support.building import read_table
 from tests.support.comparing import assert_rows, final_plan
@@ -110,6 +110,23 @@ def test_only_the_trained_turns_of_a_conversation_bear_loss(spark, encoder):
     assert packed[1].sequence_id != packed[2].sequence_id and packed[4].sequence_id is None
 
 
+def test_conversations_with_repeated_turns_null_ids_clashing_columns_or_no_rows(spark, encoder):
+    # Chat turns made up for the test.
+    rows = [*[(1, "assistant", "a b")] * 2, (None, "user", "a"), (None, "assistant", None)]
+    turns = texts.with_clashing_columns(spark.createDataFrame(rows, "conv_id bigint, role string, text string"))
+    assert_rows(pack_conversations(turns, encoder), [(1, 6, 6, 0, 0), (None, 3, 1, 0, 6)])
+    assert pack_conversations(turns.limit(0), encoder).isEmpty()
+
+
+def test_the_loss_limit_binds_on_the_sample_conversations(spark, sample, vocabularies):
+    packed, limits = packed_conversations(spark, sample).collect(), INSTRUCTION_LIMITS
+    assert_rows([row[:1] for row in packed], {(turn["conv_id"],) for turn in read_table(sample, "conversations")})
+    assert_within(packed, limits)
+    assert sum(row.loss_tokens / limits.loss_tokens - row.length / limits.tokens for row in packed) > 0
+    fewest_possible = np.ceil(sum(row.loss_tokens for row in packed) / limits.loss_tokens)
+    assert len(gapless_sequences(packed)) <= fewest_possible + 1
+
+
 def test_the_sample_documents_pack_with_little_padding_in_one_shuffle(spark, sample, pieces_of):
     packed = packed_documents(spark, sample)
     expected = [
