@@ -99,7 +99,7 @@ class LicenseIndex:
 
         A notice has ``word`` (where its first key phrase starts, from 0), ``template`` (its index), ``label`` and
         ``score`` (0 to 1). Overlapping notices all count. Every row is scanned on its own, repeated ones too. A null or
-        empty text has no words and an empty list.
+        empty text has no words and an empty list. An empty table stays empty.
         """
         posted = sorted({word for template in self.templates for _, word in self.postings(template)})
 

@@ -116,7 +116,8 @@ def encode_pieces(docs: DataFrame, codec: PieceCodec) -> DataFrame:
     """Add ``ids``, without begin or end ids, and ``round_trip``: whether decoding them gives the very same text.
 
     It doesn't if normalising changes the text, or if the text holds the mark itself, which comes back as a space. Every
-    row is encoded on its own, repeated ones too, and nothing is shuffled. A null or empty text has no ids.
+    row is encoded on its own, repeated ones too, and nothing is shuffled. A null or empty text has no ids, and an empty
+    table stays empty.
     """
 
     def encode(texts: pa.Array) -> list:

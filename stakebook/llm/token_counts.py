@@ -11,6 +11,7 @@ from stakebook.llm.corpus import with_text_results
 def count_tokens(docs: DataFrame, encoder: BytePairEncoder) -> DataFrame:
     """Add ``n_tokens``: how many symbols of the whole text survive the encoder's merges.
 
-    Every row is counted on its own, repeated ones too, and nothing is shuffled. A null or empty text has 0 tokens.
+    Every row is counted on its own, repeated ones too, and nothing is shuffled. A null or empty text has 0 tokens, and
+    an empty table stays empty.
     """
     return with_text_results(docs, lambda texts: [encoder.count(texts)], "n_tokens bigint")

@@ -128,7 +128,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, bare_ho
 
     A rule (``host``, ``path``, ``action``) fits its host and all subdomains, where the path begins with its own. The
     longest rule wins; then the one with the longer host; then block. Without a rule the verdict is ``default``. Rules
-    without host or action are ignored, and a null path fits every path.
+    without host or action are ignored, and a null path fits every path. An empty table stays empty.
 
     A null url, or one without ``://``, has an empty host and path. Repeated rows all stay. With ``bare_hosts``, a user
     name, a port and a final dot are no part of the host, so that they can't be used to slip past a rule.
