@@ -2,6 +2,9 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. Its result is written to
 the shared scratch space and read back, so the loss of an executor never costs more than a part of one stage.
+
+Every stage reads whole texts, takes null and repeated ids, and turns an empty table into an empty one. All but the last
+keep whatever columns the documents have.
 """
 
 from __future__ import annotations
@@ -31,7 +34,7 @@ def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates keep one row, that with the smallest id."""
+    """Of each group of near duplicates keep one row, that with the smallest id. Null and empty texts are one group."""
     return NearDuplicates(docs).survivors()
 
 
@@ -41,7 +44,10 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document: its ids, their checksum, and its place in a sequence of 1,024 tokens."""
+    """One row per piece of a document: its ids, their checksum, and its place in a sequence of 1,024 tokens.
+
+    A null or empty text gives one piece, with just the end id. The documents' other columns are dropped.
+    """
     pieces = pack_documents(docs, BytePairEncoder(tokenizer_file(PACKING_TOKENIZER)))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
