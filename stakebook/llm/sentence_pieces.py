@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from stakebook.llm.corpus import BATCH_BYTES, with_text_results
+from stakebook.llm.corpus import BATCH_BYTES, BATCH_BYTES, with_text_results
 from stakebook.llm.piece_lattice import PieceLattice
 from stakebook.llm.ragged import Words, bytes_of, offsets_of, runs
 
@@ -124,7 +124,8 @@ def encode_pieces(docs: DataFrame, codec: PieceCodec) -> DataFrame:
         ids = codec.encode(texts)
         return [ids, pc.equal(pa.array(codec.decode(ids), texts.type), texts)]
 
-    return with_text_results(docs, encode, "ids array<int>, round_trip boolean")
+    # The more words share a trie, the less each of them costs.
+    return with_text_results(docs, encode, "ids array<int>, round_trip boolean", 2 * BATCH_BYTES)
 
 
 def decoded_text(ids: Column | str, codec: PieceCodec) -> Column:
