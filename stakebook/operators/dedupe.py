@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -43,9 +44,12 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
     return top_per_key(rows.where(_is_complete(key)), key, order, 1, "_rank").drop("_rank")
 
 
-def crowded_among(census: DataFrame, group: Sequence[str], rows: int) -> Column | None:
-    """A test for the groups that are too large for one task, given their ``count`` of all ``rows``; None if none is."""
-    if rows < CROWDED_ROWS:
+def crowded_among(census: DataFrame, group: Sequence[str], total: float = math.inf) -> Column | None:
+    """A test for the rows of the groups that are too large for one task, given a ``count`` of rows; None if none is.
+
+    If the ``total`` of those counts is known and small, no job is needed to tell.
+    """
+    if total < CROWDED_ROWS:
         return None
     name = F.xxhash64(*group)
     sizes = census.groupBy(name.alias("name")).agg(F.sum("count").alias("size")).where(F.col("size") >= CROWDED_ROWS)
