@@ -152,7 +152,7 @@ def similar_fingerprints(fingerprinted: DataFrame, threshold: float = 0.8) -> Da
     The result has ``fingerprint_a`` < ``fingerprint_b`` and ``jaccard``. It is exact: only pairs that can't reach the
     threshold are pruned. Documents with the same fingerprint take part as one, however many they are.
     """
-    sets = fingerprinted.select("fingerprint", "signatures").dropDuplicates(["fingerprint"])
+    sets = fingerprinted.select("signatures").distinct()
     sets = scratch_table(sets.withColumn("set", F.monotonically_increasing_id()))
     postings = scratch_table(_postings(sets, threshold))
 
@@ -169,11 +169,12 @@ def similar_fingerprints(fingerprinted: DataFrame, threshold: float = 0.8) -> Da
         .select("set_a", "set_b")
         .distinct()
     )
+    both = fingerprint("signatures_a"), fingerprint("signatures_b")
     return (
         skew_join(skew_join(candidates, side(sets, "a"), "set_a"), side(sets, "b"), "set_b")
         .select(
-            F.least("fingerprint_a", "fingerprint_b").alias("fingerprint_a"),
-            F.greatest("fingerprint_a", "fingerprint_b").alias("fingerprint_b"),
+            F.least(*both).alias("fingerprint_a"),
+            F.greatest(*both).alias("fingerprint_b"),
             pruned_jaccard(F.col("signatures_a"), F.col("signatures_b"), threshold).alias("jaccard"),
         )
         .where("jaccard IS NOT NULL")
