@@ -20,10 +20,10 @@ EVERY_MEMBER = ExtractOptions(MemberFilter(extensions=(), excluded=()), folder_p
 def unpack_downloads(downloads: DataFrame, output: str, options: ExtractOptions = EVERY_MEMBER) -> DataFrame:
     """Unpack the files of a download report as ``extract`` does, and account for every one of them.
 
-    A member has the ``status`` ``extracted``, or ``failed`` if it couldn't be written. A file that gave none has one row
-    with an empty ``original_filename`` and the first reason that applies: its download was ``skipped`` or ``failed``,
-    it is ``unsupported`` or ``corrupt``, or it is ``empty``. Files of earlier runs are unpacked too, so a job that
-    stopped between the two stages is simply run again.
+    A member has the ``status`` ``extracted``, or ``failed`` if it couldn't be written. A file that gave none has one
+    row with an empty ``original_filename`` and the first reason that applies: its download was ``skipped`` or
+    ``failed``, it is ``unsupported`` or ``corrupt``, or it is ``empty``. Files of earlier runs are unpacked too, so a
+    job that stopped between the two stages is simply run again.
     """
     spark, key = downloads.sparkSession, "archive_filename"
     stored = downloads.select("filename", "path").dropna().repartition(task_count(spark), "path")

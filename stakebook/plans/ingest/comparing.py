@@ -31,9 +31,9 @@ def _digests(rows: DataFrame, table: Table, *kept: str) -> DataFrame:
 def compare_archives(warehouse: Warehouse, archives: DataFrame, report: str) -> DataFrame:
     """Compare each archive on its own with the stored tables, which stay as they are; a row per archive and filing.
 
-    Over all seven tables, the archive's first row of each key is ``new``, the ``same`` as the stored one or ``changed``,
-    and a stored row of the filing that it lacks is ``absent``. The filing's ``status`` is ``new`` if nothing of it is
-    stored, else ``changed`` if it has ``differing_tables``, else ``unchanged``.
+    Over all seven tables, the archive's first row of each key is ``new``, the ``same`` as the stored one or
+    ``changed``, and a stored row of the filing that it lacks is ``absent``. The filing's ``status`` is ``new`` if
+    nothing of it is stored, else ``changed`` if it has ``differing_tables``, else ``unchanged``.
 
     Only the files of holdings that the index names for these filings are read. Unreadable archives go to ``report``.
     """
@@ -69,7 +69,7 @@ def compare_archives(warehouse: Warehouse, archives: DataFrame, report: str) ->
 def compare_delivery_with_store(
     spark: SparkSession, folder: str, warehouse_path: str | None = None, report: str | None = None
 ) -> DataFrame:
-    """Before a load, tell which filings of the downloaded archives are new, which come again unchanged and which differ.
+    """Before a load, tell which filings of the downloaded archives are new, come again unchanged, or differ.
 
     The store is the warehouse at ``warehouse_path``; a new one is first loaded with the folder's filing tables.
     """

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack
-from functools import reduce
+from functools import partial, reduce
 from itertools import chain
 
 import numpy as np
@@ -13,11 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakebook.functions.archive_names import MemberFilter, staged_name, zip_name_in, zip_name_of
-from stakebook.functions.tables import across_tables
 from stakebook.functions.values import staged_line_sql, type_keeping_unparsed, unparsed_columns
 from stakebook.plans.ingest.extraction import extract
 from stakebook.schemas import COVERPAGE, INFOTABLE, TABLE_NAMES, Table, select_tables
-from stakebook.session import scratch_folder, scratch_table
+from stakebook.session import in_parallel, scratch_folder, scratch_table
 from stakebook.sources import files
 from stakebook.sources.archives import is_data_file, unpack
 from stakebook.sources.dataset import Dataset
@@ -71,8 +70,9 @@ def normalize_coverpages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _staged_lines(batch: FileBatch, table: Table) -> DataFrame:
-    """For each non-empty line of one table's files: its staged line, its counts, and a ``note`` of what didn't parse."""
-    lines = batch.where("table_name", table.name).lines("file_id", "staged_name", "places").where("line != ''")
+    """For each non-empty line of one table's files: its staged line, its counts, and a ``note`` of unparsed fields."""
+    own = batch.where("table_name", table.name)
+    lines = own.lines("file_id", "staged_name", "places").where("line != ''")
     place, unparsed = ["file_id", "staged_name", *LINE_ORDER], unparsed_columns(table)
     lost = ", ".join(f"{column} AS {field.name}" for field, column in zip(table.parsed_fields, unparsed))
     return type_keeping_unparsed(fields_by_header(lines, table, place), table).selectExpr(
@@ -82,7 +82,7 @@ def _staged_lines(batch: FileBatch, table: Table) -> DataFrame:
         f"{' + '.join(f'bigint({column} IS NULL)' for column in table.columns)} AS null_fields",
         f"{' + '.join(f'bigint({column} IS NOT NULL)' for column in unparsed)} AS unparseable_fields",
         rf"if(unparseable_fields > 0, number || '\t' || to_json(struct({lost})) || '\n', '') AS note",
-    )
+    ).coalesce(own.useful_tasks())
 
 
 def _write_staged_file(path: str, runs: Iterator[pa.RecordBatch], tally: Sequence[str]) -> dict:
@@ -110,7 +110,7 @@ def _write_staged_file(path: str, runs: Iterator[pa.RecordBatch], tally: Sequenc
 
 def stage_files(batch: FileBatch, tables: Sequence[Table], folder: str) -> DataFrame:
     """Write each file's staged lines, and its notes if it has any, from one scan and one shuffle of blocks of lines."""
-    lines = across_tables(tables, lambda table: _staged_lines(batch, table)).drop("table_name")
+    lines = reduce(DataFrame.union, in_parallel(batch.spark, partial(_staged_lines, batch), tables))
     blocks = join_lines(lines, ["data", "note"], _COUNTS)
     written = write_files(
         blocks, folder, ["staged_name"], ["file_id"], LINE_ORDER, _COUNTS, _write_staged_file, ["unparsed_path string"]
@@ -156,7 +156,7 @@ def normalize(extracted: DataFrame, output: str, table: str | None = None) -> Da
         )
     )
     readable = with_layout(found.where("status = 'ok'").withColumnRenamed("table_type", "table_name"))
-    readable = readable.select("file_id", "staged_name", "places", "address", "table_name")
+    readable = readable.select("file_id", "staged_name", "places", "address", "size", "table_name")
     staged = [
         scratch_table(stage_files(batch, select_tables(table), f"{output}/files" + f"/batch-{number}" * bool(number)))
         for number, batch in enumerate(file_batches(readable.hint("rebalance")))

@@ -139,7 +139,7 @@ def load_staged(warehouse: Warehouse, staged: DataFrame, table: str | None = Non
             }
         )
     )
-    readable = found.where("status = 'ok'").select("file_id", "table_name", *PROVENANCE[:-1], "address", "unparsed_path")
+    readable = found.where("status = 'ok'").select("file_id", *_PAIR, *FILE_NAMES, "address", "unparsed_path")
     # Stored rows win, so batches in load order give what one load of all would.
     batches = file_batches(readable.orderBy(load_order(*FILE_NAMES)))
     loads, counts = zip(*(_load_batch(warehouse, batch, tables) for batch in batches))

@@ -265,7 +265,7 @@ def unpack(archives: DataFrame, wanted: Wanted = MemberFilter().accepts) -> Data
     for any other member. Of a repeated path, the last counts. Many tasks can then read what one has unpacked, and a
     filter on ``table_name`` skips the rest.
 
-    A member is decompressed once. Those of a large zip are dealt to many tasks by its central directory; a tar has none.
+    A member is decompressed once. A large zip's are dealt to many tasks by its central directory; a tar has none.
     If damage shows anywhere, all that the archive gave is left out on reading. A failure of the storage is no damage:
     it fails the task, to be retried.
     """

@@ -17,6 +17,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
+from itertools import starmap
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stakebook.operators.dedupe import INSERTED, PART
-from stakebook.operators.joins import skew_join
+from stakebook.operators.joins import keep_matching, skew_join
 from stakebook.schemas import INFOTABLE, Table
 from stakebook.session import measured_table
 from stakebook.sources import files
@@ -96,7 +97,8 @@ class Layout(NamedTuple):
 
     def _tiles(self, census: Census, filers: DataFrame) -> DataFrame:
         parts = census.counts.groupBy(*FILING_PART).agg(F.min(F.hash("zip_name")).alias("archive"))
-        managers = filers.dropna().groupBy("accession_number").agg(F.min(F.hash("cik")).alias("manager"))
+        filers = keep_matching(filers.dropna(), census.counts.select("accession_number"))
+        managers = filers.groupBy("accession_number").agg(F.min(F.hash("cik")).alias("manager"))
         manager_group = f"pmod(coalesce(manager, hash(archive)), {self.manager_groups})"
         tile = f"pmod(archive, {self.archive_groups}) * {self.manager_groups} + {manager_group} AS _tile"
         tiles = skew_join(parts, managers, "accession_number", "left").selectExpr(*FILING_PART, tile)
@@ -118,7 +120,7 @@ class HoldingsTable(IndexedTable):
 
         No holding is shuffled, unless so many were removed since the last compaction that Spark can't broadcast them.
         """
-        live, alike = self.live_versions(), {}
+        live, alike, needed = self.live_versions(), {}, [*INFOTABLE.columns, PART, "outcome", "version"]
         for version in live:
             if files.exists(f"{version.path}/outcome={INSERTED}"):
                 alike.setdefault(version.summary["buckets"], []).append(version)
@@ -126,10 +128,12 @@ class HoldingsTable(IndexedTable):
         def joined(buckets: int, chosen: Sequence[Version]) -> DataFrame:
             parts = self._index(chosen).where(F.col(SHARD) >= 0).select(FILING_PART).distinct()
             described = skew_join(parts, filings, "accession_number").repartition(buckets, *FILING_PART)
-            return self._in_buckets(buckets, chosen).join(described, FILING_PART)
+            return self._in_buckets(buckets, chosen).select(needed).join(described, FILING_PART)
 
-        pieces = [joined(*group) for group in alike.items()] or [self._written_in([]).join(filings, "accession_number")]
-        rows = self._without_removed(reduce(DataFrame.union, pieces), live)
+        if alike:
+            rows = self._without_removed(reduce(DataFrame.union, starmap(joined, alike.items())), live)
+        else:
+            rows = self._written_in([]).select(needed).join(filings, "accession_number")
         return rows.select(*dict.fromkeys([*INFOTABLE.columns, *filings.columns]))
 
     def _by_shard(self, rows: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from itertools import batched, chain, groupby, pairwise
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +39,9 @@ PASSED_OVER = "Spark's text source passes over a file of this name; rename it"
 
 _SPLIT = ["file_id", "split_start"]
 
+# Opening a file, and starting a task with Python in it, take about as long as typing so many bytes.
+_OPEN_BYTES, _MIN_TASK_BYTES = 1 << 14, 1 << 21
+
 # Spark's row ids hold the task's number above this many bits.
 _ROW_BITS = 33
 
@@ -91,24 +94,33 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return scratch_table(below)
 
 
-def _inspect(path: str | None) -> Iterator[tuple]:
+class _Inspection(NamedTuple):
+    status: str
+    error: str | None
+    address: str | None = None
+    size: int | None = None
+    header: str | None = None
+
+
+def _inspect(path: str | None) -> Iterator[_Inspection]:
     if path is None or not files.exists(path):
-        yield "missing", "file not found", None, None
+        yield _Inspection("missing", "file not found")
     elif not files.is_file(path):
-        yield "failed", "not a file", None, None
+        yield _Inspection("failed", "not a file")
     elif files.is_hidden(path):
-        yield "failed", PASSED_OVER, None, None
+        yield _Inspection("failed", PASSED_OVER)
     else:
         try:
             with files.open_file(path) as stream:
-                yield "ok", None, files.address(path), find_header(io.BufferedReader(stream))[0]
+                size, (header, _) = stream.size(), find_header(io.BufferedReader(stream))
+            yield _Inspection("ok", None, files.address(path), size, header)
         except files.LASTING_ERRORS as error:
-            yield "failed", str(error), None, None
+            yield _Inspection("failed", str(error))
 
 
 def inspect_files(listed: DataFrame) -> DataFrame:
-    """Look at the file at each ``path``: its ``status`` (ok, missing, failed), full ``address`` and ``header``."""
-    found = "status string, error string, address string, header string"
+    """Look at the file at each ``path``: its ``status`` (ok, missing, failed), ``address``, ``size`` and ``header``."""
+    found = "status string, error string, address string, size bigint, header string"
     return flat_map(listed.repartition(task_count(listed.sparkSession), "path"), _inspect, ["path"], found)
 
 
@@ -125,6 +137,10 @@ class FileBatch:
     def has_any(self, column: str) -> bool:
         return self.rows[column].null_count < len(self.rows)
 
+    def useful_tasks(self) -> int:
+        """How many tasks the files are worth at most, by their ``size``, if each task has to start a Python worker."""
+        return 1 + (pc.sum(self.rows["size"], min_count=0).as_py() + len(self.rows) * _OPEN_BYTES) // _MIN_TASK_BYTES
+
     def lines(self, *columns: str, address: str = "address") -> DataFrame:
         """A row per ``line`` of the files at ``address``, with its ``LINE_ORDER`` and its file's ``columns``.
 

@@ -103,7 +103,7 @@ def test_every_file_of_a_download_folder_is_read_or_reported(spark, tmp_path):
 
 @pytest.mark.filterwarnings("ignore:Duplicate name")
 @pytest.mark.parametrize("source", ["content", "path"])
-def test_a_large_zip_is_unpacked_by_several_tasks_and_a_damaged_one_leaves_nothing(spark, tmp_path, monkeypatch, source):
+def test_a_large_zip_takes_several_tasks_and_a_damaged_one_leaves_nothing(spark, tmp_path, monkeypatch, source):
     monkeypatch.setattr("stakebook.sources.archives.SHARE_BYTES", 100_000)
     members = {f"info_{number}.tsv": f"cik\n{number}\n".encode() * 7000 for number in range(12)}
     sound = pack("a.zip", [("info_11.tsv", b"replaced"), *members.items()])

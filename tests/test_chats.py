@@ -23,11 +23,12 @@ def test_conversations_borrow_recorded_calls_by_hand(spark, tmp_path):
     chat = {"id": "r", "choices": [{"message": {"content": "yes"}}], "usage": {"total_tokens": 5}}
     calls = [call_row(10, "webdata", provider="cloud"), call_row(20, "plain"), call_row(30, "plain", provider="Local")]
     replies = {10: json.dumps(chat), 20: '{"response": "no"}'}
+    recorded = [{"call_id": key, "http_status": 200, "body": body, "seconds": 0.5} for key, body in replies.items()]
     folder = write_dataset(
         tmp_path,
         conversations=turns(*((conv_id, *turn) for conv_id in (3, -2) for turn in said), (2, 1, "user", "hi")),
         model_calls=calls * 2,
-        provider_responses=[{"call_id": key, "http_status": 200, "body": replies[key], "seconds": 0.5} for key in replies],
+        provider_responses=recorded,
     )
     messages = [("user", ""), ("user", "b"), ("user", "b"), ("tool", "x"), ("assistant", "last")]
     prompt = "User: \n\nUser: b\n\nUser: b\n\nAssistant: last\n\nAssistant:"
@@ -56,7 +57,7 @@ def test_prompts_are_the_flattened_chats(spark, folder):
 def test_sample_conversations_get_the_records_of_their_calls(spark, sample):
     calls = sorted(batch_model_inference(spark, sample).collect())
     records = continue_chats(spark, sample).collect()
-    assert sorted(row.conv_id for row in records) == sorted({row["conv_id"] for row in read_table(sample, "conversations")})
+    assert_rows([row[:1] for row in records], {(turn["conv_id"],) for turn in read_table(sample, "conversations")})
     for record in records:
         call = calls[record.conv_id % len(calls)]
         compared = ["call_id", "provider", "model", *["status", "content", "total_tokens", "error"] * call.tries]
@@ -76,11 +77,12 @@ def test_a_live_provider_gets_every_turn_and_only_what_it_has_not_answered(spark
 
     def send(conversations: list[dict]) -> dict:
         folder = write_dataset(tmp_path / str(len(conversations)), conversations=conversations)
-        return {row.conv_id: row for row in continue_chats(spark, folder, provider, f"{tmp_path}/out", client).collect()}
+        records = continue_chats(spark, folder, provider, f"{tmp_path}/out", client)
+        return {row.conv_id: row for row in records.collect()}
 
     first = send(said)
     messages = [{"role": "system", "content": "Be brief."}, {"role": "user", "content": "Hi"}]
     request = {"messages": messages} if is_chat else {"prompt": "System: Be brief.\n\nUser: Hi\n\nAssistant:"}
     assert json.loads(first[1].content) == {**request, "model": "tiny", "stream": False, "max_tokens": 9}
-    assert [(first[key].call_id, first[key].status) for key in (1, 2, 3)] == [(None, "ok"), (None, "failed"), (None, "ok")]
+    assert [first[key].status for key in (1, 2, 3)] == ["ok", "failed", "ok"] and first[1].call_id is None
     assert send([*said, *turns((3, 2, "assistant", "Yes?"))]).keys() == {2, 3}

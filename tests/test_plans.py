@@ -78,8 +78,12 @@ def test_generated_typing_code_is_small_enough_for_the_jvm_to_compile(spark, awk
 @pytest.mark.parametrize(("table", "column"), [(INFOTABLE, "value"), (SUBMISSION, "filing_date")], ids=["many", "one"])
 def test_a_load_shuffles_its_rows_once_unless_a_filing_is_crowded(spark, awkward, monkeypatch, table, column):
     shuffles = []
+
+    def count_shuffles(stored, rows, tag, **summary):
+        shuffles.append(holdings_shuffled(rows, column))
+
     monkeypatch.setattr("stakebook.sources.holdings_table.MIN_ROWS_PER_FILE", 5)
-    monkeypatch.setattr(StoredTable, "prepare", lambda _, rows, tag, **__: shuffles.append(holdings_shuffled(rows, column)))
+    monkeypatch.setattr(StoredTable, "prepare", count_shuffles)
     monkeypatch.setattr(StoredTable, "commit", lambda stored, _: stored.read())
     for crowded_from in (dedupe.CROWDED_ROWS, 20 if table is INFOTABLE else 2):
         monkeypatch.setattr(dedupe, "CROWDED_ROWS", crowded_from)

@@ -19,6 +19,7 @@ from stakebook.plans.ingest import bookkeeping, export, loading, maintenance, no
 from stakebook.plans.managers import identity, included, networks, profiles
 from stakebook.plans.mining import overlap
 from stakebook.plans.quality import fields, filings, keys, report
+from stakebook.sources.dataset import Dataset
 from stakebook.streaming import current_reports, daily_value, quality_counters
 from tests.support.comparing import CLUSTER_LIKE, assert_matches_sql, run_side_by_side, settings
 
@@ -99,3 +100,20 @@ def test_query_matches_its_sql(results, query):
 def test_portfolio_performance_matches_its_sql(spark, sample, cluster_like):
     """The awkward tables have too few holders per stock for any price."""
     assert_matches_sql(performance.portfolio_performance(spark, sample), sample, "portfolio_performance")
+
+
+def test_joins_on_a_bucketed_and_tiled_warehouse_match_their_sql(spark, awkward, cluster_like, monkeypatch):
+    monkeypatch.setattr("stakebook.sources.holdings_table.MIN_ROWS_PER_FILE", 20)
+    monkeypatch.setattr("stakebook.operators.dedupe.CROWDED_ROWS", 20)
+    joining = [
+        as_filed.holdings_by_security,
+        as_filed.holdings_wide_view,
+        changes.restatement_differences,
+        ownership.ownership_known_at_month_end,
+        confidential.withheld_holdings,
+        filings.wrong_unit_filings,
+        lookups.lookup_holdings,
+    ]
+    warehouse = loading.loaded_warehouse(Dataset(spark, awkward), None)
+    for query, result in run_side_by_side(spark, joining, warehouse.path).items():
+        assert_matches_sql(result.result(), awkward, query.__name__)

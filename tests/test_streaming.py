@@ -123,12 +123,14 @@ def test_a_batch_of_reports_needs_only_the_state_store_to_move_filings(spark, tm
         deliver(1, "c|3|2023-5-3|2023q2_first", "d|3|2023-5-4|2023q2_first", "a|9|2023-5-1|later")
         moved = reports()
     assert_rows(moved, [(1, "a", ["b"], 0), (3, "d", [], 1), (4, None, ["e"], 0)])
-    assert all("RocksDB" in (tmp_path / f"state/by_{key}/checkpoint/offsets/0").read_text() for key in ("filing", "report"))
+    for stream in ("by_filing", "by_report"):
+        assert "RocksDB" in (tmp_path / f"state/{stream}/checkpoint/offsets/0").read_text()
 
 
 def test_usage_of_calls_without_a_model_is_one_row_for_any_batch_size(spark, tmp_path):
     for part in range(3):
-        write_table(tmp_path / f"model_calls.parquet/{part}.parquet", "model_calls", [call_row(part, "plain", model=None)])
+        calls = [call_row(part, "plain", model=None)]
+        write_table(tmp_path / f"model_calls.parquet/{part}.parquet", "model_calls", calls)
     assert_rows(stream_model_usage(spark, str(tmp_path), batch=ONE_FILE).select("model", "calls"), [(None, 3)])
 
 
