@@ -1,4 +1,4 @@
-"""Prepare a text corpus for training language models: filter, deduplicate, scan, tokenize and pack it.
+"""Prepare a text corpus for training language models: filter, deduplicate, scan, search, tokenize and pack it.
 
 The rest of the library never imports this package, so it can be left out together with its extra dependencies.
 """
