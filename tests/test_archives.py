@@ -158,7 +158,8 @@ def test_staging_takes_one_scan_and_one_shuffle_of_blocks_and_numbers_its_notes(
     text = "\ufeff" + "\r\n" * 400 + "amendmentno\taccession_number\n" + "".join(f"{each}\ta\n" for each in numbers)
     (tmp_path / "cover.tsv").write_bytes(text.replace("\n77\t", "\n\n\n77\t").encode())
     described = {"file_id": 1, "table_name": "coverpage", "staged_name": "staged.tsv", "places": [1, -1, -1, 0]}
-    batch = FileBatch(spark, pa.Table.from_pylist([{**described, "address": f"file:{tmp_path}/cover.tsv"}]))
+    described |= {"address": f"file:{tmp_path}/cover.tsv", "size": len(text)}
+    batch = FileBatch(spark, pa.Table.from_pylist([described]))
     with settings(spark, SMALL_SPLITS):
         plan = final_plan(stage_files(batch, [COVERPAGE], f"{tmp_path}/out"))
     assert (plan.count("FileScan"), plan.count("FileScan text"), plan.count("Exchange hashpartitioning")) == (1, 1, 1)
