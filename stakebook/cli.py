@@ -75,8 +75,9 @@ def _compare(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _changes(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse, (table,) = Warehouse(spark, options.warehouse), select_tables(options.table)
-    print(f"{table.name} is at version {warehouse.state()[table.name]}")
-    _deliver(warehouse.changes_since(table, {table.name: options.since}), options.output)
+    now = warehouse.state()
+    _deliver(warehouse.changes_since(table, {table.name: options.since}, until=now), options.output)
+    print(f"{table.name} is at version {now[table.name]}")
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from stakebook.session import scratch_folder, scratch_table
 from stakebook.sources.dataset import Dataset, Filings
 from stakebook.sources.stored_table import StoredTable
 from stakebook.sources.versions import HistoryGone
-from stakebook.sources.warehouse import Warehouse
+from stakebook.sources.warehouse import State, Warehouse
 
 _SOURCES = (SUBMISSION, COVERPAGE, INFOTABLE)
 
@@ -34,7 +33,7 @@ def _reports_with_unmarked_rows(dataset: Dataset) -> DataFrame:
     return _reports_named_by(keep_matching(dataset.typed(SUBMISSION), touched))
 
 
-def _reports_changed_since(warehouse: Warehouse, state: Mapping[str, int]) -> DataFrame | None:
+def _reports_changed_since(warehouse: Warehouse, state: State) -> DataFrame | None:
     """The reports that a changed filing belongs to, or did. None if the history that would tell has been deleted."""
     try:
         feeds = {table: warehouse.changes_since(table, state) for table in _SOURCES}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from typing import Any
@@ -65,14 +66,15 @@ class StoredTable:
         """The number of the latest version, or 0 before the first."""
         return max((version.number for version in self.live_versions()), default=0)
 
-    def changes_since(self, number: int) -> DataFrame:
-        """The rows that came and went after that version, with ``change`` as ``insert`` or ``delete``.
+    def changes_since(self, number: int, until: float = math.inf) -> DataFrame:
+        """The rows that came and went after that version and up to ``until``; ``change`` is ``insert`` or ``delete``.
 
         The table as it was then, plus the inserts, minus the deletes, is the table now. A row that came and went again
         is there twice; compaction changes nothing. Unless rows were removed, only the later versions are read. Raises
         ``HistoryGone`` if obsolete folders that are needed have been deleted.
         """
-        writes = [version for version in versions.after(self.path, number) if "generation" not in version.summary]
+        later = (version for version in versions.after(self.path, number) if version.number <= until)
+        writes = [version for version in later if "generation" not in version.summary]
         added, removals = self._written_in(writes), self._removals(writes)
         emptied_by = max((version.number for version in writes if version.summary.get("replaces_all")), default=0)
         parts = [("insert", added)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Collection, Mapping
 from typing import NamedTuple
@@ -27,6 +28,9 @@ PROVENANCE = ("zip_name", *FILE_NAMES, "line_no")
 
 _QUARANTINE_REASONS = {REJECTED: "null in the key", IGNORED: "key already taken"}
 
+# A version number for each table's name.
+type State = Mapping[str, int]
+
 
 class Load(NamedTuple):
     """What became of each row of a batch, as in ``Warehouse.outcomes``, and how long each table took to write."""
@@ -147,13 +151,17 @@ class Warehouse:
         for table in TABLES:
             self._stored(table).compact()
 
-    def state(self) -> dict[str, int]:
+    def state(self) -> State:
         """Each table's latest version number, which any write changes."""
         return {table.name: self._stored(table).latest_number() for table in TABLES}
 
-    def changes_since(self, table: Table, state: Mapping[str, int]) -> DataFrame:
-        """The rows that the table has gained and lost since an earlier ``state``; see ``StoredTable.changes_since``."""
-        return _inserted(table, self._stored(table).changes_since(state[table.name]), "change")
+    def changes_since(self, table: Table, state: State, until: State | None = None) -> DataFrame:
+        """The rows that the table has gained and lost since an earlier ``state``; see ``StoredTable.changes_since``.
+
+        A reader that passes each ``until`` as its next ``state`` sees every change once, even while loads are running.
+        """
+        feed = self._stored(table).changes_since(state[table.name], until[table.name] if until else math.inf)
+        return _inserted(table, feed, "change")
 
     def obsolete_folders(self) -> list[str]:
         """The folders of the seven tables that may be deleted; see ``StoredTable.obsolete_folders``."""

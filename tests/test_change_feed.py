@@ -63,6 +63,8 @@ def test_any_earlier_content_plus_the_feed_is_the_table(spark, tmp_path, monkeyp
         step()
         earlier[table.latest_number()] = Counter(rows_of(table.read()))
     assert Counter({(2, "b"): 1, (4, "e"): 1}) in earlier.values()
+    merged = [(1, "a", "delete"), (1, "a", "delete"), (None, "c", "delete"), (1, "d", "insert")]
+    assert_rows(table.changes_since(1, until=3), merged)
 
     for folder in table.obsolete_folders():
         shutil.rmtree(folder.removeprefix("file:"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from stakebook.operators.flat_map import flat_map
 from stakebook.session import CHECKPOINT_SETTING, scratch_folder, shared_folder
 from stakebook.sources import files, stored_table, text_files
+from stakebook.sources.indexed_table import IndexedTable
 from stakebook.sources.manifests import Manifest, read_totals
 from stakebook.sources.stored_table import StoredTable
 from stakebook.sources.warehouse import Warehouse
@@ -87,6 +88,21 @@ def test_many_writes_leave_few_versions_and_only_obsolete_folders_can_go(spark,
     assert_rows(table.read(), [row for row in expected.items() if row[1]])
 
 
+def test_an_index_follows_merges_rewrites_and_truncation(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "VERSIONS_PER_GENERATION", 2)
+    table = IndexedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    asked = rows(spark, (1, ""), (1, ""), (2, ""), (None, ""), (9, "")).select("key")
+    assert table.matching(asked).isEmpty()
+    for key in (7, 8):
+        table.merge(rows(spark, (key, "")).select("key"))
+    table.append(rows(spark, (1, "a"), (2, "b"), (3, "c"), (None, "d")).withColumn("shard", F.ascii("value")))
+    table.merge(rows(spark, (2, "")).select("key"))
+    table.append(rows(spark, (1, "e")).withColumn("shard", F.lit(0)))
+    assert_rows(table.matching(asked).drop("shard"), [(1, "a"), (1, "e"), (None, "d")])
+    table.truncate()
+    assert table.matching(asked).isEmpty()
+
+
 def test_ledger_marks_may_come_in_any_order(spark):
     ledger = Warehouse(spark).ledger
     for table_name, minute in [("infotable", 9), ("submission", 1), ("infotable", 5)]:
