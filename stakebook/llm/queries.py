@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stakebook.llm.byte_pairs import BytePairEncoder
 from stakebook.llm.corpus import read_table, whole_text
 from stakebook.llm.exact_dedup import DigestIndex
+from stakebook.llm.fingerprint_search import fingerprint_classes
 from stakebook.llm.lexical_search import search_documents
 from stakebook.llm.license_templates import BASE_TEMPLATES
 from stakebook.llm.licenses import LicenseIndex
@@ -116,6 +117,11 @@ def packed_conversations(spark: SparkSession, folder: str, tokenizer_dir: str |
     return pack_conversations(read_table(spark, folder, "conversations"), encoder, INSTRUCTION_LIMITS)
 
 
+def document_fingerprint_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class and number of links, where a link is a Jaccard similarity of 0.8 on spot signatures."""
+    return fingerprint_classes(read_table(spark, folder, "documents"))
+
+
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's url is allowed or blocked, and by which of ``URL_RULES``. Without a rule it is allowed."""
     listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
