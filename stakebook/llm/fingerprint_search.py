@@ -6,23 +6,26 @@
 3. A node posts its rarest signatures to its partition of lengths and the next. Nodes that share a posting form a
    *bucket*, and a pair is compared only in the first bucket that it shares, the largest.
 4. A bucket's members are held as their differences from one of them, which for near copies are short. They are dealt
-   into *lanes*, and each two lanes form a tile of bounded size. Links are summed up in the task that finds them.
+   into *lanes*, and each two lanes form a tile of bounded size. A tile passes on a row per member, not per pair.
 
 No bucket is capped. The links among different near copies of one text are quadratic work, spread over the tiles.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stakebook.llm.expressions import bind
 from stakebook.llm.spot_signatures import SpotSigs, length_partition
 from stakebook.operators.joins import skew_join
 from stakebook.session import measured_table, scratch_table, task_count
 
 # What a lane holds on average at most. These bound a task's work and memory, and have no bearing on the result.
 LANE_NODES = 1024
-LANE_SIGNATURES = 1 << 19
+LANE_SIGNATURES = 1 << 17
 
 # Keeps rounding from losing a pair that lies exactly on a bound.
 _SLACK = 1e-7
@@ -83,7 +86,7 @@ def _memberships(nodes: DataFrame, threshold: float) -> DataFrame:
 
 
 def _in_lanes(nodes: DataFrame, memberships: DataFrame, lane_nodes: int) -> DataFrame:
-    """Each bucket's members with their ``lane``, and their ``difference`` from the core of the bucket's pivot.
+    """Each bucket's members with their ``lane``, their core's ``difference`` from a pivot's, and their ``distance``.
 
     Members with the same ``home``, their first bucket, have met there. Those of the commonest home get lanes of their
     own, which meet only the ``open`` ones. So a large group is compared once, though it fills many buckets.
@@ -122,33 +125,47 @@ def _in_lanes(nodes: DataFrame, memberships: DataFrame, lane_nodes: int) -> Data
         "open",
         "closed",
         "if(home = settled, open + pmod(xxhash64(node), closed), pmod(xxhash64(node), open)) AS lane",
-        "length - size(core) AS own",
         "array_except(core, pivot) || array_except(pivot, core) AS difference",
+        "size(difference) + length - size(core) AS distance",
     )
 
 
-def _links(laned: DataFrame, threshold: float, wanted: str = "true") -> DataFrame:
-    """Every ``wanted`` similar pair of nodes once, as ``a`` and ``b``; to be aggregated, not stored.
+def _tiles(laned: DataFrame) -> DataFrame:
+    """The ``members`` of each two lanes that have to meet, and of each open lane on its own."""
+    member = F.struct(*laned.drop("bucket", "open", "closed").columns)
+    return (
+        laned.withColumn("partner", F.expr("explode(sequence(0, open - 1 + if(lane < open, closed, 0)))"))
+        .withColumns({"first_lane": F.least("lane", "partner"), "second_lane": F.greatest("lane", "partner")})
+        .repartition(task_count(laned.sparkSession), *_TILE)
+        .groupBy(*_TILE)
+        .agg(F.collect_list(member).alias("members"))
+    )
+
+
+def _per_member(tiles: DataFrame, threshold: float, report: Callable[[Column, Column], Column]) -> DataFrame:
+    """A row per linked member of a tile: what ``report`` makes of it and the similar ones with another ``label``.
 
     The tests go from cheap to dear. Differences are read only if their lengths leave the outcome in doubt.
     """
 
-    def side(name: str, *lanes: str) -> DataFrame:
-        rows = laned.where("lane < open") if name == "a" else laned
-        tasks = 4 * task_count(laned.sparkSession)
-        return rows.selectExpr("bucket", f"struct(*) AS {name}", *lanes).repartition(tasks, *_TILE).hint("merge")
-
-    first = side("a", "lane AS first_lane", "explode(sequence(lane, open + closed - 1)) AS second_lane")
-    second = side("b", "explode(sequence(0, least(lane, open - 1))) AS first_lane", "lane AS second_lane")
-    allowed = F.expr("a.length + b.length") * ((1 - threshold) / (1 + threshold)) + _SLACK
-    at_most = F.expr("a.own + b.own + size(a.difference) + size(b.difference)")
-    distance = at_most - 2 * F.size(F.array_intersect("a.difference", "b.difference"))
-    return first.join(second, _TILE).where(
-        F.expr(f"({wanted}) AND (a.lane < b.lane OR a.node < b.node)")
-        & (F.expr("abs(a.length - b.length)") <= allowed)
-        & ~F.arrays_overlap("a.earlier", "b.earlier")
-        & ((at_most <= allowed) | (distance <= allowed))
-    )
+    def is_linked(one: Column, other: Column) -> Column:
+        allowed = (one["length"] + other["length"]) * ((1 - threshold) / (1 + threshold)) + _SLACK
+        at_most = one["distance"] + other["distance"]
+        distance = at_most - 2 * F.size(F.array_intersect(one["difference"], other["difference"]))
+        return (
+            (one["label"] != other["label"])
+            & ((one["lane"] != other["lane"]) | (F.col("first_lane") == F.col("second_lane")))
+            & (F.abs(one["length"] - other["length"]) <= allowed)
+            & (F.abs(one["distance"] - other["distance"]) <= allowed)
+            & ~F.arrays_overlap(one["earlier"], other["earlier"])
+            & ((at_most <= allowed) | (distance <= allowed))
+        )
+
+    def reported(one: Column) -> Column:
+        similar = F.filter("members", lambda other: is_linked(one, other))
+        return bind(similar, lambda found: F.when(F.size(found) > 0, report(one, found)))
+
+    return tiles.select(F.inline(F.array_compact(F.transform("members", reported))))
 
 
 def _components(edges: DataFrame, level: int = 0) -> DataFrame:
@@ -176,14 +193,21 @@ def _linked_nodes(laned: DataFrame, threshold: float) -> DataFrame:
     A first pass labels each node with its smallest neighbour, which already unites a tight group. A second finds the
     links between different labels.
     """
-    ends = _links(laned, threshold).selectExpr(
-        "stack(2, a.node, b.node, b.copies, b.node, a.node, a.copies) AS (node, other, copies)"
-    )
-    linked = scratch_table(
-        ends.groupBy("node").agg(F.sum("copies").alias("links"), F.min(F.least("node", "other")).alias("label"))
-    )
-    bridges = _links(laned.join(linked.drop("links"), "node"), threshold, wanted="a.label != b.label")
-    components = _components(bridges.selectExpr("a.label AS one", "b.label AS other"))
+
+    def totals(one: Column, found: Column) -> Column:
+        links = F.aggregate(found["copies"], F.lit(0).cast("bigint"), lambda total, copies: total + copies)
+        return F.struct(one["node"], links, F.least(one["node"], F.array_min(found["node"])))
+
+    def labels(one: Column, found: Column) -> Column:
+        return F.struct(one["label"], F.array_distinct(found["label"]))
+
+    counted = _per_member(_tiles(laned.withColumn("label", F.col("node"))), threshold, totals)
+    by_node = counted.toDF("node", "links", "label").groupBy("node")
+    linked = scratch_table(by_node.agg(F.sum("links").alias("links"), F.min("label").alias("label")))
+    labelled = _tiles(laned.join(linked.drop("links"), "node"))
+    mixed = labelled.where("array_min(members.label) < array_max(members.label)")
+    bridges = _per_member(mixed, threshold, labels).toDF("one", "other")
+    components = _components(bridges.withColumn("other", F.explode("other")))
     return skew_join(linked, components, "label", "left").selectExpr("node", "links", "nvl(component, label) component")
 
 
