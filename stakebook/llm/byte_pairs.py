@@ -2,6 +2,9 @@
 
 The pre-tokens of a batch lie end to end in one array. In each round every pre-token finds its own lowest-ranked pair,
 and all of them merge theirs in the same few array operations. Those without a pair left drop out of the arrays.
+
+A very long pre-token would need a round for each of its thousands of different merges. It is therefore split, again and
+again, wherever no rule can reach across any more, and its parts go on side by side. The ids stay the same.
 """
 
 from __future__ import annotations
@@ -9,6 +12,7 @@ from __future__ import annotations
 import json
 import re
 import string
+from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -39,6 +43,12 @@ _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 _NO_MERGE = np.iinfo(np.int32).max - 1
 _LAST = _NO_MERGE + 1
 
+# Larger than any symbol id, so that two ids make one key.
+_KEY_BASE = 0x9E3779B1
+
+# Looking for places to split pays only if some sequence is this long, and only once in so many rounds.
+_LONG_SEQUENCE, _ROUNDS_PER_SPLIT = 4096, 8
+
 
 def _leftmost_of_overlaps(places: np.ndarray) -> np.ndarray:
     """Adjacent pairs share a symbol, as in "aaa", so of each run of places only every other one merges."""
@@ -57,19 +67,41 @@ class MergeRules:
 
     @staticmethod
     def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return left.astype(np.int64) * 0x9E3779B1 + right
+        return left.astype(np.int64) * _KEY_BASE + right
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         ranks = self._pairs.get_indexer(self._pair_keys(left, right)).astype(np.int32)
         return np.where(ranks < 0, _NO_MERGE, ranks)
 
+    @cached_property
+    def _joinable(self) -> pd.Index:
+        """The neighbours that may yet end up in one symbol: the inner ends of a rule's two sides, at any depth."""
+        left, right = np.divmod(self._pairs.to_numpy(), _KEY_BASE)
+        pairs = pd.DataFrame({"left": left, "right": right})
+        for side, inner_ends in (("left", right), ("right", left)):
+            parts, levels = pd.DataFrame({side: self._merged, "end": inner_ends}), [pairs]
+            while len(levels[-1]):
+                deeper = levels[-1].merge(parts, on=side).drop(columns=side).rename(columns={"end": side})
+                levels.append(deeper.drop_duplicates())
+            pairs = pd.concat(levels).drop_duplicates()
+        return pd.Index(self._pair_keys(pairs["left"].to_numpy(), pairs["right"].to_numpy()))
+
+    def _final_gaps(self, symbols: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+        """The places of the symbols that will never be joined with what follows them."""
+        gaps = np.flatnonzero(ranks == _NO_MERGE)
+        return gaps[self._joinable.get_indexer(self._pair_keys(symbols[gaps], symbols[gaps + 1])) < 0]
+
     def apply(self, symbols: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
         """The symbols that survive in each of the non-empty sequences."""
         survivors = np.full(len(symbols), -1, np.int32)
         symbols, origins = symbols.astype(np.int32), np.arange(len(symbols), dtype=np.int32)
         ranks = self._ranks(symbols, np.roll(symbols, -1))
         ranks[offsets[1:] - 1] = _LAST
+        has_long_sequence, rounds = np.diff(offsets).max(initial=0) >= _LONG_SEQUENCE, 0
         while len(symbols):
+            if has_long_sequence and rounds % _ROUNDS_PER_SPLIT == 0:
+                ranks[self._final_gaps(symbols, ranks)] = _LAST
+            rounds += 1
             edges = np.append(0, np.flatnonzero(ranks == _LAST) + 1)
             lowest = np.repeat(np.minimum.reduceat(ranks, edges[:-1]), np.diff(edges))
             stays = lowest < _NO_MERGE
