@@ -70,6 +70,17 @@ def typed_sql(field: Field) -> str:
     return _PARSERS[field.kind](field.raw_name)
 
 
+def staged_value_sql(raw: str, kind: str) -> str:
+    """The typed value as text, for a raw field whose ``kind`` is itself a value of the row."""
+    cases = (f"WHEN '{name}' THEN string({parse(raw)})" for name, parse in _PARSERS.items())
+    return f"CASE {kind} {' '.join(cases)} END"
+
+
+def lost_text_sql(raw: str, typed: str) -> str:
+    """The trimmed text of a raw field that is filled although its typed value is null; else null."""
+    return f"if({typed} IS NULL AND {is_filled_sql(raw)}, {trimmed_sql(raw)}, NULL)"
+
+
 def unparseable_sql(field: Field) -> str:
     """True if a raw field is filled, but typing turns it into null."""
     return f"({typed_sql(field)} IS NULL AND ({is_filled_sql(field.raw_name)}) IS TRUE)"
@@ -114,8 +125,5 @@ def type_keeping_unparsed(raw: DataFrame, table: Table) -> DataFrame:
     """``type_rows`` with the ``unparsed_columns``: the trimmed text of a field that typing lost, else null."""
     pairs = list(zip(table.parsed_fields, unparsed_columns(table)))
     typed = type_rows(raw, table, *(f"{field.raw_name} AS {column}" for field, column in pairs))
-    lost = (
-        f"if({field.name} IS NULL AND {is_filled_sql(column)}, {trimmed_sql(column)}, NULL) AS {column}"
-        for field, column in pairs
-    )
+    lost = (f"{lost_text_sql(column, field.name)} AS {column}" for field, column in pairs)
     return typed.selectExpr(*typed.columns[: -len(pairs)], *lost)

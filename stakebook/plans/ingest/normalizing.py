@@ -13,14 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakebook.functions.archive_names import MemberFilter, staged_name, zip_name_in, zip_name_of
-from stakebook.functions.values import staged_line_sql, type_keeping_unparsed, unparsed_columns
+from stakebook.functions.values import (
+    NULL_MARK,
+    lost_text_sql,
+    staged_line_sql,
+    staged_value_sql,
+    type_keeping_unparsed,
+    unparsed_columns,
+)
 from stakebook.plans.ingest.extraction import extract
 from stakebook.schemas import COVERPAGE, INFOTABLE, TABLE_NAMES, Table, select_tables
 from stakebook.session import in_parallel, scratch_folder, scratch_table
 from stakebook.sources import files
 from stakebook.sources.archives import is_data_file, unpack
 from stakebook.sources.dataset import Dataset
-from stakebook.sources.delimited import fields_by_header, is_row, split_lines, with_layout
+from stakebook.sources.delimited import FIELDS, fields_by_header, is_row, of_table_sql, split_lines, with_layout
 from stakebook.sources.manifests import Manifest
 from stakebook.sources.text_files import (
     LINE_ORDER,
@@ -46,6 +53,7 @@ NORMALIZATION_MANIFEST = Manifest(
 UNPARSED_NOTE = "line_no bigint, fields map<string, string>"
 
 _COUNTS = ["rows_written", "null_fields", "unparseable_fields"]
+_PLACE = ["file_id", "staged_name", *LINE_ORDER]
 
 
 def archive_rows(unpacked: DataFrame, table: Table) -> DataFrame:
@@ -69,20 +77,59 @@ def normalize_coverpages(spark: SparkSession, folder: str) -> DataFrame:
     return Dataset(spark, folder).typed(COVERPAGE).select("zip_name", "line_no", *COVERPAGE.columns)
 
 
-def _staged_lines(batch: FileBatch, table: Table) -> DataFrame:
-    """For each non-empty line of one table's files: its staged line, its counts, and a ``note`` of unparsed fields."""
-    own = batch.where("table_name", table.name)
-    lines = own.lines("file_id", "staged_name", "places").where("line != ''")
-    place, unparsed = ["file_id", "staged_name", *LINE_ORDER], unparsed_columns(table)
-    lost = ", ".join(f"{column} AS {field.name}" for field, column in zip(table.parsed_fields, unparsed))
-    return type_keeping_unparsed(fields_by_header(lines, table, place), table).selectExpr(
-        *place,
-        rf"{staged_line_sql(table)} || '\n' AS data",
+def _staged_holdings(lines: DataFrame) -> DataFrame:
+    """Holdings are nearly all of the lines, so they are typed by a projection of their own, which Spark compiles."""
+    unparsed = unparsed_columns(INFOTABLE)
+    lost = ", ".join(f"{column} AS {field.name}" for field, column in zip(INFOTABLE.parsed_fields, unparsed))
+    return type_keeping_unparsed(fields_by_header(lines, INFOTABLE, _PLACE), INFOTABLE).selectExpr(
+        *_staged_columns(
+            line=staged_line_sql(INFOTABLE),
+            nulls=" + ".join(f"bigint({column} IS NULL)" for column in INFOTABLE.columns),
+            losses=" + ".join(f"bigint({column} IS NOT NULL)" for column in unparsed),
+            lost=f"struct({lost})",
+        )
+    )
+
+
+def _staged_forms(lines: DataFrame) -> DataFrame:
+    """The other tables have a few lines per filing. They share a scan, and each line is typed by its ``table_name``."""
+    kinds = of_table_sql(lambda table: (field.kind for field in table.fields))
+    names = of_table_sql(lambda table: table.columns)
+    texts = f"zip_with(raws, typed, (raw, value) -> {lost_text_sql('raw', 'value')})"
+    return (
+        lines.selectExpr("*", FIELDS)
+        .selectExpr("*", "transform(places, place -> get(fields, place)) AS raws")
+        .selectExpr("*", f"zip_with(raws, {kinds}, (raw, kind) -> {staged_value_sql('raw', 'kind')}) AS typed")
+        .selectExpr("*", f"map_filter(map_from_arrays({names}, {texts}), (name, text) -> text IS NOT NULL) AS lost")
+        .selectExpr(
+            *_staged_columns(
+                line=rf"array_join(typed, '\t', r'{NULL_MARK}')",
+                nulls="size(filter(typed, value -> value IS NULL))",
+                losses="size(lost)",
+                lost="lost",
+            )
+        )
+    )
+
+
+def _staged_columns(line: str, nulls: str, losses: str, lost: str) -> list[str]:
+    """A line's place, its staged text, its counts, and a ``note`` of the fields that typing has ``lost``."""
+    return [
+        *_PLACE,
+        rf"{line} || '\n' AS data",
         "1L AS rows_written",
-        f"{' + '.join(f'bigint({column} IS NULL)' for column in table.columns)} AS null_fields",
-        f"{' + '.join(f'bigint({column} IS NOT NULL)' for column in unparsed)} AS unparseable_fields",
-        rf"if(unparseable_fields > 0, number || '\t' || to_json(struct({lost})) || '\n', '') AS note",
-    ).coalesce(own.useful_tasks())
+        f"bigint({nulls}) AS null_fields",
+        f"bigint({losses}) AS unparseable_fields",
+        rf"if({losses} > 0, number || '\t' || to_json({lost}) || '\n', '') AS note",
+    ]
+
+
+def _staged_lines(batch: FileBatch, tables: Sequence[Table]) -> DataFrame:
+    """The ``_staged_columns`` of each non-empty line of these tables' files, from one scan."""
+    own = batch.where("table_name", *(table.name for table in tables))
+    lines = own.lines("file_id", "staged_name", "places", "table_name").where("line != ''")
+    stage = _staged_holdings if tables == [INFOTABLE] else _staged_forms
+    return stage(lines).coalesce(own.useful_tasks())
 
 
 def _write_staged_file(path: str, runs: Iterator[pa.RecordBatch], tally: Sequence[str]) -> dict:
@@ -110,7 +157,9 @@ def _write_staged_file(path: str, runs: Iterator[pa.RecordBatch], tally: Sequenc
 
 def stage_files(batch: FileBatch, tables: Sequence[Table], folder: str) -> DataFrame:
     """Write each file's staged lines, and its notes if it has any, from one scan and one shuffle of blocks of lines."""
-    lines = reduce(DataFrame.union, in_parallel(batch.spark, partial(_staged_lines, batch), tables))
+    holdings, forms = [each for each in tables if each is INFOTABLE], [each for each in tables if each is not INFOTABLE]
+    scans = [group for group in (holdings, forms) if group]
+    lines = reduce(DataFrame.union, in_parallel(batch.spark, partial(_staged_lines, batch), scans))
     blocks = join_lines(lines, ["data", "note"], _COUNTS)
     written = write_files(
         blocks, folder, ["staged_name"], ["file_id"], LINE_ORDER, _COUNTS, _write_staged_file, ["unparsed_path string"]

@@ -34,7 +34,7 @@ def field_count(line: str = "line") -> Column:
     return F.expr(rf"octet_length({line}) - octet_length(replace({line}, '\t')) + 1L")
 
 
-def _of_table(values: Callable[[Table], Iterable[str]]) -> str:
+def of_table_sql(values: Callable[[Table], Iterable[str]]) -> str:
     """SQL for an array that depends on the row's ``table_name``."""
     arrays = (f"WHEN '{table.name}' THEN array({', '.join(map(repr, values(table)))})" for table in TABLES)
     return f"CASE table_name {' '.join(arrays)} END"
@@ -46,11 +46,11 @@ def with_layout(blocks: DataFrame) -> DataFrame:
     Adds the trimmed ``header_names`` and, for each, the column it is ``bound`` to or null. Adds the table's ``columns``
     and, for each, its field's index in ``places``, which is -1 if the file lacks it.
     """
-    raw_names = _of_table(lambda table: (field.raw_name for field in table.fields))
+    raw_names = of_table_sql(lambda table: (field.raw_name for field in table.fields))
     column_index = f"int(greatest(array_position(columns, lower(name)), array_position({raw_names}, lower(name)))) - 1"
     return blocks.selectExpr(
         "*",
-        f"{_of_table(lambda table: table.columns)} AS columns",
+        f"{of_table_sql(lambda table: table.columns)} AS columns",
         rf"transform(coalesce(split(header, '\t'), array()), name -> {trimmed_sql('name')}) AS header_names",
     ).selectExpr(
         "*",

@@ -131,8 +131,8 @@ class FileBatch:
     spark: SparkSession
     rows: pa.Table
 
-    def where(self, column: str, value: str) -> FileBatch:
-        return FileBatch(self.spark, self.rows.filter(pc.equal(self.rows[column], value)))
+    def where(self, column: str, *values: str) -> FileBatch:
+        return FileBatch(self.spark, self.rows.filter(pc.is_in(self.rows[column], pa.array(values))))
 
     def has_any(self, column: str) -> bool:
         return self.rows[column].null_count < len(self.rows)
