@@ -8,13 +8,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakebook.functions.filings import EXACT, dollar_value, total
-from stakebook.operators.joins import lookup_join, skew_join
+from stakebook.functions.filings import EXACT, dollar_value, quarter_end, total
+from stakebook.functions.tables import across_tables
+from stakebook.operators.joins import keep_matching, lookup_join, skew_join
 from stakebook.plans.holdings.amendments import REPORT, SUPERSEDED, holdings_filings, reports_of, with_roles
-from stakebook.schemas import INFOTABLE
+from stakebook.schemas import COVERPAGE, INFOTABLE, SUBMISSION
+from stakebook.session import scratch_table
 from stakebook.sources.dataset import Filings, open_filings
 from stakebook.sources.stored_table import StoredTable
-from stakebook.sources.warehouse import Warehouse
+from stakebook.sources.versions import HistoryGone
+from stakebook.sources.warehouse import State, Warehouse
+
+# The tables that positions are made from.
+SOURCES = (SUBMISSION, COVERPAGE, INFOTABLE)
 
 INSTRUMENT = ["cusip", "sshprnamttype", "putcall"]
 POSITION = [*REPORT, *INSTRUMENT]
@@ -67,11 +73,49 @@ def sum_positions(filings: Filings, described: DataFrame, few: bool = False) ->
     )
 
 
+def positions_of(filings: Filings, reports: DataFrame | None) -> DataFrame:
+    """The positions of these ``reports``, or else of all, as they are stored. No other report's holdings are summed."""
+    described = scratch_table(keep_matching(holdings_filings(filings), reports))
+    return sum_positions(filings, described, few=reports is not None).drop("reported_before", "reported_after")
+
+
+def reports_named_by(submissions: DataFrame) -> DataFrame:
+    return scratch_table(submissions.select("cik", quarter_end("periodofreport").alias("period")).distinct())
+
+
+def reports_changed_since(warehouse: Warehouse, state: State) -> DataFrame | None:
+    """The reports that a changed filing belongs to, or did. None if the history that would tell has been deleted."""
+    try:
+        feeds = {table: warehouse.changes_since(table, state) for table in SOURCES}
+    except HistoryGone:
+        return None
+    touched = across_tables(SOURCES, lambda table: feeds[table].select("accession_number")).drop("table_name")
+    present = warehouse.loaded(SUBMISSION, among=touched.distinct())
+    return reports_named_by(present.union(feeds[SUBMISSION].drop("change")))
+
+
+def _kept_and_caught_up(warehouse: Warehouse) -> DataFrame | None:
+    """The stored positions, with the reports that changed since summed anew. None if those can't be told."""
+    kept = kept_positions(warehouse)
+    # The tag is read before the rows: if a refresh ends in between, some reports are merely summed once more.
+    before, stored = made_from(kept), kept.read()
+    if before == warehouse.state():
+        return stored
+    if not before or (changed := reports_changed_since(warehouse, before)) is None:
+        return None
+    return skew_join(stored, changed, REPORT, "left_anti").unionByName(positions_of(warehouse, changed))
+
+
 def positions(filings: Filings) -> DataFrame:
-    """All positions. If a warehouse has them stored and hasn't changed since, no holding is read."""
-    if isinstance(filings, Warehouse) and made_from(kept := kept_positions(filings)) == filings.state():
-        return skew_join(kept.read(), reports_of(holdings_filings(filings)).drop("base"), REPORT, "left")
-    return sum_positions(filings, holdings_filings(filings))
+    """All positions as they are now.
+
+    If a warehouse has them stored, only the holdings of reports that changed after the last refresh are summed. A
+    reader thus never sees stale positions, and never has to write to the warehouse to avoid a full rebuild.
+    """
+    described = holdings_filings(filings)
+    if isinstance(filings, Warehouse) and (current := _kept_and_caught_up(filings)) is not None:
+        return skew_join(current, reports_of(described).drop("base"), REPORT, "left")
+    return sum_positions(filings, described)
 
 
 def stock_positions(filings: Filings) -> DataFrame:

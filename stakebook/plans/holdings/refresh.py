@@ -7,41 +7,31 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakebook.functions.filings import quarter_end
 from stakebook.functions.tables import across_tables
 from stakebook.operators.joins import keep_matching, skew_join
-from stakebook.plans.holdings.amendments import holdings_filings
-from stakebook.plans.holdings.positions import POSITION, POSITIONS, kept_positions, made_from, positions, sum_positions
-from stakebook.schemas import COVERPAGE, INFOTABLE, SUBMISSION
+from stakebook.plans.holdings.positions import (
+    POSITION,
+    POSITIONS,
+    SOURCES,
+    kept_positions,
+    made_from,
+    positions,
+    positions_of,
+    reports_changed_since,
+    reports_named_by,
+)
+from stakebook.schemas import SUBMISSION
 from stakebook.session import scratch_folder, scratch_table
 from stakebook.sources.dataset import Dataset, Filings
 from stakebook.sources.stored_table import StoredTable
-from stakebook.sources.versions import HistoryGone
-from stakebook.sources.warehouse import State, Warehouse
-
-_SOURCES = (SUBMISSION, COVERPAGE, INFOTABLE)
-
-
-def _reports_named_by(submissions: DataFrame) -> DataFrame:
-    return scratch_table(submissions.select("cik", quarter_end("periodofreport").alias("period")).distinct())
+from stakebook.sources.warehouse import Warehouse
 
 
 def _reports_with_unmarked_rows(dataset: Dataset) -> DataFrame:
     """The reports that any submission of a filing with unmarked rows points to, as a new one can move the filing."""
-    rows = across_tables(_SOURCES, lambda table: dataset.typed(table).select("accession_number", "zip_name"))
+    rows = across_tables(SOURCES, lambda table: dataset.typed(table).select("accession_number", "zip_name"))
     touched = skew_join(rows, dataset.marked_names(), "zip_name", "left_anti").select("accession_number").distinct()
-    return _reports_named_by(keep_matching(dataset.typed(SUBMISSION), touched))
-
-
-def _reports_changed_since(warehouse: Warehouse, state: State) -> DataFrame | None:
-    """The reports that a changed filing belongs to, or did. None if the history that would tell has been deleted."""
-    try:
-        feeds = {table: warehouse.changes_since(table, state) for table in _SOURCES}
-    except HistoryGone:
-        return None
-    touched = across_tables(_SOURCES, lambda table: feeds[table].select("accession_number")).drop("table_name")
-    present = warehouse.loaded(SUBMISSION, among=touched.distinct())
-    return _reports_named_by(present.union(feeds[SUBMISSION].drop("change")))
+    return reports_named_by(keep_matching(dataset.typed(SUBMISSION), touched))
 
 
 def refresh_positions(
@@ -51,9 +41,7 @@ def refresh_positions(
 
     Only those reports' holdings are read. The changes and the ``tag`` are published together or not at all.
     """
-    described = scratch_table(keep_matching(holdings_filings(filings), reports))
-    new = sum_positions(filings, described, few=reports is not None)
-    old = keep_matching(stored.read(), reports)
+    old, new = keep_matching(stored.read(), reports), positions_of(filings, reports)
     amounts = F.struct("shares", "value_usd", "holdings")
     changes = scratch_table(
         old.select(*POSITION, amounts.alias("old"))
@@ -76,7 +64,7 @@ def refresh_warehouse_positions(warehouse: Warehouse, table_path: str | None = N
     plays no part, so rows of a load that stopped before its mark count too.
     """
     kept, state = kept_positions(warehouse, table_path), warehouse.state()
-    reports = _reports_changed_since(warehouse, before) if (before := made_from(kept)) else None
+    reports = reports_changed_since(warehouse, before) if (before := made_from(kept)) else None
     return refresh_positions(kept, warehouse, reports, tag=json.dumps(state))
 
 

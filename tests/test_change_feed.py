@@ -2,12 +2,15 @@
 
 import shutil
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from stakebook import cli
 from stakebook.plans.holdings.amendments import holdings_filings
-from stakebook.plans.holdings.positions import effective_positions, kept_positions, sum_positions
+from stakebook.plans.holdings.changes import position_changes
+from stakebook.plans.holdings.positions import effective_positions, kept_positions, positions, sum_positions
 from stakebook.plans.holdings.refresh import refresh_warehouse_positions
 from stakebook.plans.ingest.loading import load_raw_tables
 from stakebook.plans.ingest.maintenance import holding_change_feed
@@ -107,6 +110,8 @@ def test_positions_equal_a_rebuild_after_crashes_corrections_and_lost_history(sp
 
     moved = dataset.typed(SUBMISSION).where("accession_number = 'b2'").replace(example.BOB, "0000000003")
     warehouse.upsert(SUBMISSION, moved)
+    rebuilt = sum_positions(warehouse, holdings_filings(warehouse))
+    assert_rows(positions(warehouse).select(rebuilt.columns), rebuilt)
     changes = refresh_warehouse_positions(warehouse).select("cik", "period", "change")
     assert_rows(changes, [(example.BOB, example.Q1, "delete"), ("0000000003", example.Q1, "insert")])
 
@@ -119,6 +124,36 @@ def test_positions_equal_a_rebuild_after_crashes_corrections_and_lost_history(sp
     assert_kept_equals_a_rebuild(warehouse)
 
 
+def test_readers_catch_up_with_later_loads_without_the_holdings_of_unchanged_reports(spark, tmp_path):
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+
+    def load(name: str, submissions: list[str], holdings: list[str]) -> None:
+        tables = {
+            "submission": lines_of("accession_number|filing_date|submissiontype|cik|periodofreport", *submissions),
+            "infotable": lines_of("accession_number|infotable_sk|cusip|value|sshprnamt|sshprnamttype", *holdings),
+        }
+        named = {table: [{**row, "zip_name": name} for row in rows] for table, rows in tables.items()}
+        load_raw_tables(warehouse, Dataset(spark, write_dataset(tmp_path / name, **named)), [SUBMISSION, INFOTABLE])
+
+    first = ["a1|2023-05-01|13F-HR|1|2023-03-31", "b1|2023-05-01|13F-HR|2|2023-03-31"]
+    load("2023q2_x", first, ["a1|1|X|100|10|SH", "a1|2|Y|50|5|SH", "b1|1|X|70|7|SH"])
+    refresh_warehouse_positions(warehouse)
+    refreshed, early_files = kept_positions(warehouse).latest_number(), warehouse.loaded(INFOTABLE).inputFiles()
+
+    # The first manager reports another quarter, and the second files its report again.
+    second = ["a2|2023-08-01|13F-HR|1|2023-06-30", "b2|2023-08-01|13F-HR|2|2023-03-31"]
+    load("2023q3_x", second, ["a2|1|X|150|15|SH", "b2|1|Z|30|3|SH"])
+    assert early_files
+    for path in early_files:
+        Path(urlparse(path).path).write_bytes(b"corrupted on purpose")
+
+    held = [(1, "X", 10), (1, "Y", 5), (1, "X", 15), (2, "Z", 3)]
+    assert_rows(effective_positions(spark, warehouse.path).selectExpr("int(cik)", "cusip", "shares"), held)
+    moves = position_changes(spark, warehouse.path).select("cusip", "share_change", "change")
+    assert_rows(moves, [("X", 5, "increased"), ("Y", -5, "closed")])
+    assert kept_positions(warehouse).latest_number() == refreshed
+
+
 def test_the_feed_of_holdings_by_hand_and_on_the_command_line(spark, tmp_path, capsys):
     holdings = lines_of(
         "accession_number|infotable_sk|value|zip_name",
