@@ -3,13 +3,15 @@
 A document is the path of its terms, the corpus's most frequent first, so documents share long stretches from the root.
 Every node knows the highest count of each term and the lowest length norm below it. No document there can score more
 than one that had all of those at once, so a query leaves a subtree as soon as that bound is under its worst hit.
+Where the two are equal, the lowest key below decides, so a group of copies costs a query about as much as its top hits.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +20,9 @@ import numpy as np
 # rises, nor rise with the norm.
 type Impacts = Callable[[np.ndarray, np.ndarray, int], np.ndarray]
 
+# More children than this are put under forks of their own, so that a query can pass over many of them at once.
+_WIDEST_FORK = 16
+
 
 class Node(NamedTuple):
     """A document, or a fork with the highest ``counts`` and the lowest ``norm`` and ``doc_key`` below it.
@@ -32,7 +37,9 @@ class Node(NamedTuple):
     children: Sequence[Node] = ()
 
 
-def _fork(children: list[Node]) -> Node:
+def _fork(children: Sequence[Node]) -> Node:
+    while len(children) > _WIDEST_FORK:
+        children = [_fork(neighbours) for neighbours in batched(children, _WIDEST_FORK)]
     if len(children) == 1:
         return children[0]
     terms = np.concatenate([child.terms for child in children])
@@ -90,6 +97,7 @@ class BestDocuments:
         self._impact_of_term = np.zeros(vocabulary_size, np.int64)
         self._worst_first: list[list[tuple]] = [[] for _ in queries]
         self._needed = np.ones(len(queries), np.int64)
+        self._key_to_beat = np.full(len(queries), math.inf, object)
         self.bounds_taken = 0
 
     def search(self, root: Node) -> None:
@@ -97,8 +105,10 @@ class BestDocuments:
         waiting = [(root, self._all)]
         while waiting:
             node, party = waiting.pop()
-            bounds = self._bounds(node, party)
-            stays = bounds >= self._needed[party.numbers]
+            bounds, needed = self._bounds(node, party), self._needed[party.numbers]
+            stays, (tied,) = bounds > needed, (bounds == needed).nonzero()
+            if len(tied):
+                stays[tied] = self._key_to_beat[party.numbers[tied]] > node.doc_key
             if not stays.any():
                 continue
             if node.children:
@@ -125,4 +135,4 @@ class BestDocuments:
         hits = self._worst_first[query]
         (heapq.heappush if len(hits) < self._top else heapq.heappushpop)(hits, (score, -doc_key))
         if len(hits) == self._top:
-            self._needed[query] = hits[0][0]
+            self._needed[query], self._key_to_beat[query] = hits[0][0], -hits[0][1]
