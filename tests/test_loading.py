@@ -216,7 +216,9 @@ def test_position_queries_read_a_warehouses_stored_positions_only_while_they_are
     assert_rows(position_changes(spark, warehouse.path), example.EXPECTED[position_changes])
 
     warehouse.delete_filings(spark.sql("SELECT 'b2' AS accession_number"))
-    assert reads_holdings()
+    remaining = [row for row in example.EXPECTED[effective_positions] if row[:2] != (example.BOB, example.Q1)]
+    assert len(remaining) == len(example.EXPECTED[effective_positions]) - 1
+    assert_rows(effective_positions(spark, warehouse.path), remaining)
     changes = refresh_positions_incrementally(spark, warehouse.path).select("cik", "cusip", "change")
     assert_rows(changes, [(example.BOB, "X", "delete")])
 
