@@ -165,7 +165,16 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each document has secrets, as ``kind:start:end``; with counts and a digest of those that are certain."""
+    """Where each document has secrets, as ``kind:start:end``; with counts and a digest of those that are certain.
+
+    A certain span is its rule's whole match, so that of an assignment begins with the name.
+    """
+    certain = [rule.kind for rule in RULES if rule.certain]
+
+    def placed(span: Column) -> Column:
+        start = F.when(span["kind"].isin(certain), span["match_start"]).otherwise(span["start"])
+        rank = F.array_position(F.lit([rule.kind for rule in RULES]), span["kind"])
+        return F.struct(start.alias("start"), rank.alias("rank"), span["end"].alias("end"), span["kind"].alias("kind"))
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
@@ -175,8 +184,9 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
             F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
         )
 
-    docs, certain = read_table(spark, folder, "documents"), [rule.kind for rule in RULES if rule.certain]
-    return scan_secrets(docs, secret_model_of(docs)).select(
+    docs = read_table(spark, folder, "documents")
+    scanned = scan_secrets(docs, secret_model_of(docs))
+    return scanned.withColumn("secrets", F.sort_array(F.transform("secrets", placed))).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in certain),
         F.sha2(listed(of_kinds(*certain)), 256).alias("base_sha256"),

@@ -19,7 +19,7 @@ from stakebook.llm.training import sigmoid
 from stakebook.operators.joins import skew_join
 from stakebook.session import scratch_table
 
-SPANS = "array<struct<kind: string, start: bigint, end: bigint, score: double>>"
+SPANS = "array<struct<kind: string, start: bigint, end: bigint, score: double, match_start: bigint>>"
 PLACEHOLDER = "[SECRET]"
 
 _BINS_PER_LOGIT = 32
@@ -46,6 +46,7 @@ class Span(NamedTuple):
     start: int
     end: int
     score: float
+    match_start: int
 
 
 @dataclass(frozen=True)
@@ -65,9 +66,9 @@ class SecretModel:
         candidates = find_candidates(texts)
         scores = self.scores([each.finding for each in candidates])
         spans, covered_to = [[] for _ in range(len(texts))], [0] * len(texts)
-        for (row, start, end, rule, _), score in zip(candidates, scores.tolist(), strict=True):
+        for (row, start, end, rule, _, match_start), score in zip(candidates, scores.tolist(), strict=True):
             if rule.certain or (score >= self.thresholds.get(rule.kind, 0.5) and end > covered_to[row]):
-                spans[row].append(Span(rule.kind, start, end, score))
+                spans[row].append(Span(rule.kind, start, end, score, match_start))
                 covered_to[row] = max(covered_to[row], end)
         return spans
 
@@ -140,6 +141,7 @@ def train_secret_model(findings: DataFrame, training: Training = Training()) ->
 def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
     """Add ``secrets``, by start: each one's ``kind``, ``start`` and exclusive ``end`` in code points, and ``score``.
 
+    ``match_start`` is where the rule's whole match begins: for ``token=…``, at the name rather than at the value.
     Every whole text is scanned on its own, repeated rows too, and nothing is shuffled. A null or empty text has none,
     and an empty table stays empty.
     """
