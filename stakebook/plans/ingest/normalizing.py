@@ -33,7 +33,7 @@ from stakebook.sources.text_files import (
     LINE_ORDER,
     PASSED_OVER,
     FileBatch,
-    file_batches,
+    batches_by_size,
     inspect_files,
     join_lines,
     write_files,
@@ -179,7 +179,7 @@ def normalize(extracted: DataFrame, output: str, table: str | None = None) -> Da
 
     Every file gets an entry. Its ``status`` is ``ok``, or why it was skipped: ``unknown_table``, ``missing``,
     ``no_header``, or ``failed`` if it can't be read or written; that stops no other. ``table`` limits the work to one
-    table. Files beyond the first ``FILES_PER_SCAN`` are staged in further batches, each in a subfolder of its own.
+    table. Large files beyond the first ``FILES_PER_SCAN`` begin further batches, each staged in a subfolder of its own.
     """
     if table:
         extracted = extracted.where(F.lower("table_type") == select_tables(table)[0].name)
@@ -208,7 +208,7 @@ def normalize(extracted: DataFrame, output: str, table: str | None = None) -> Da
     readable = readable.select("file_id", "staged_name", "places", "address", "size", "table_name")
     staged = [
         scratch_table(stage_files(batch, select_tables(table), f"{output}/files" + f"/batch-{number}" * bool(number)))
-        for number, batch in enumerate(file_batches(readable.hint("rebalance")))
+        for number, batch in enumerate(batches_by_size(readable))
     ]
     was_lost = F.expr("status = 'ok' AND normalized_path IS NULL")
     error = F.when(was_lost, F.coalesce("write_error", F.lit(PASSED_OVER))).otherwise(F.col("error"))

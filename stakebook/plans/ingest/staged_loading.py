@@ -23,8 +23,8 @@ from stakebook.sources.text_files import (
     LINE_ORDER,
     PASSED_OVER,
     FileBatch,
+    batches_by_size,
     count_lines,
-    file_batches,
     fixed_splits,
     inspect_files,
     list_files,
@@ -139,9 +139,9 @@ def load_staged(warehouse: Warehouse, staged: DataFrame, table: str | None = Non
             }
         )
     )
-    readable = found.where("status = 'ok'").select("file_id", *_PAIR, *FILE_NAMES, "address", "unparsed_path")
+    readable = found.where("status = 'ok'").select("file_id", *_PAIR, *FILE_NAMES, "address", "size", "unparsed_path")
     # Stored rows win, so batches in load order give what one load of all would.
-    batches = file_batches(readable.orderBy(load_order(*FILE_NAMES)))
+    batches = batches_by_size(readable.orderBy(load_order(*FILE_NAMES)))
     loads, counts = zip(*(_load_batch(warehouse, batch, tables) for batch in batches))
 
     judged = scratch_table(_with_verdicts(found, reduce(DataFrame.union, counts)))

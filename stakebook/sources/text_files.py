@@ -1,6 +1,7 @@
 """Reading and writing files whose paths are rows of a DataFrame, as they are when a manifest lists them.
 
-Spark's text source reads them. Writing is done by the tasks themselves, because bulk loaders expect exact file names.
+Spark's text source reads the large ones, in splits. Small ones are opened by the tasks that get their rows, so there
+may be any number of them. Tasks also do the writing, because bulk loaders expect exact file names.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ import io
 from codecs import BOM_UTF8
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import batched, chain, groupby, pairwise
 from typing import BinaryIO, NamedTuple
 
@@ -33,11 +34,15 @@ BLOCK_BYTES = 1 << 15
 # Spark plans a scan from a list of paths in the application's memory, so one scan gets at most this many.
 FILES_PER_SCAN = 50_000
 
-# Where a line stands: in which piece of its file, and how many lines its task had read before it.
+# A file below this size gains nothing from being split, and so needs no place in such a list.
+SMALL_FILE_BYTES = 1 << 22
+
+# Where a line stands: in which piece of its file, and a number that rises by one from line to line within that.
 LINE_ORDER = ["split_start", "number"]
 PASSED_OVER = "Spark's text source passes over a file of this name; rename it"
 
 _SPLIT = ["file_id", "split_start"]
+_WITHOUT_CR = r"if(endswith(value, '\r'), left(value, length(value) - 1), value)"
 
 # Opening a file, and starting a task with Python in it, take about as long as typing so many bytes.
 _OPEN_BYTES, _MIN_TASK_BYTES = 1 << 14, 1 << 21
@@ -124,35 +129,65 @@ def inspect_files(listed: DataFrame) -> DataFrame:
     return flat_map(listed.repartition(task_count(listed.sparkSession), "path"), _inspect, ["path"], found)
 
 
+def _blocks_at(path: str) -> Iterator[tuple[int, int, bytes]]:
+    """Like Spark's text source, this leaves out a leading byte order mark."""
+    with files.open_file(path) as stream:
+        for first_line, line_ends, data in line_blocks(io.BufferedReader(stream)):
+            yield first_line, line_ends, data.removeprefix(BOM_UTF8) if first_line == 1 else data
+
+
 @dataclass(frozen=True)
 class FileBatch:
-    """At most ``FILES_PER_SCAN`` rows that each describe a file."""
+    """At most ``FILES_PER_SCAN`` rows that each describe a file, and any number of such rows for ``small`` files.
+
+    Those stay distributed. Reading them takes at most as long as typing ``small_cost`` bytes.
+    """
 
     spark: SparkSession
     rows: pa.Table
+    small: DataFrame | None = None
+    small_cost: int = 0
 
     def where(self, column: str, *values: str) -> FileBatch:
-        return FileBatch(self.spark, self.rows.filter(pc.is_in(self.rows[column], pa.array(values))))
+        small = None if self.small is None else self.small.where(F.col(column).isin(*values))
+        return replace(self, rows=self.rows.filter(pc.is_in(self.rows[column], pa.array(values))), small=small)
 
     def has_any(self, column: str) -> bool:
-        return self.rows[column].null_count < len(self.rows)
+        if self.rows[column].null_count < len(self.rows):
+            return True
+        return self.small is not None and not self.small.dropna(subset=column).isEmpty()
 
     def useful_tasks(self) -> int:
         """How many tasks the files are worth at most, by their ``size``, if each task has to start a Python worker."""
-        return 1 + (pc.sum(self.rows["size"], min_count=0).as_py() + len(self.rows) * _OPEN_BYTES) // _MIN_TASK_BYTES
+        cost = pc.sum(self.rows["size"], min_count=0).as_py() + len(self.rows) * _OPEN_BYTES
+        return 1 + (cost + self.small_cost) // _MIN_TASK_BYTES
 
     def lines(self, *columns: str, address: str = "address") -> DataFrame:
         """A row per ``line`` of the files at ``address``, with its ``LINE_ORDER`` and its file's ``columns``.
 
-        Spark's text source reads them, large files in several splits, and they are neither stored nor shuffled. Lines
-        end in LF or CRLF, and invalid UTF-8 becomes U+FFFD.
+        Lines are neither stored nor shuffled. They end in LF or CRLF, and invalid UTF-8 becomes U+FFFD.
         """
+        if self.small is None:
+            return self._scanned(columns, address)
+        opened = self._opened(columns, address)
+        return opened.unionByName(self._scanned(columns, address)) if len(self.rows) else opened
+
+    def _opened(self, columns: Sequence[str], address: str) -> DataFrame:
+        listed = self.small.dropna(subset=address).select(address, *columns)
+        return (
+            flat_map(listed, _blocks_at, [address], BLOCK, drop=[address])
+            .selectExpr("* EXCEPT (data)", r"posexplode(split(make_valid_utf8(string(data)), '\n')) AS (_index, value)")
+            .where("_index < line_ends OR value != ''")
+            .selectExpr(f"{_WITHOUT_CR} AS line", "0L AS split_start", "first_line - 1 + _index AS number", *columns)
+        )
+
+    def _scanned(self, columns: Sequence[str], address: str) -> DataFrame:
         # PySpark can't take a column without chunks, which is what filtering out all rows leaves.
         chosen = self.rows.filter(self.rows[address].is_valid())
         listed = pa.table({name: chosen[name].combine_chunks() for name in (address, *columns)})
         paths = [files.as_glob(path) for path in sorted(listed[address].unique().to_pylist())]
         lines = self.spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
-            F.expr(r"make_valid_utf8(if(endswith(value, '\r'), left(value, length(value) - 1), value)) AS line"),
+            F.expr(f"make_valid_utf8({_WITHOUT_CR}) AS line"),
             _address(F.col("_metadata.file_path")).alias(address),
             F.col("_metadata.file_block_start").alias("split_start"),
             (F.monotonically_increasing_id() % (1 << _ROW_BITS)).alias("number"),
@@ -167,6 +202,24 @@ def file_batches(found: DataFrame) -> Iterator[FileBatch]:
         yield FileBatch(found.sparkSession, pa.Table.from_pylist([row.asDict() for row in batch], schema))
 
 
+def batches_by_size(found: DataFrame) -> Iterator[FileBatch]:
+    """``file_batches`` in which plain text files of a small ``size`` don't count, and never reach the application.
+
+    Files with other endings are left to Spark's text source, which may have to decompress them.
+    """
+    is_small = (F.col("size") < SMALL_FILE_BYTES) & F.col("address").rlike(r"(?i)\.(tsv|txt)\z")
+    placed = found.withColumn("_place", F.monotonically_increasing_id())
+    placed = scratch_table(placed.repartition(task_count(found.sparkSession), "address"))
+    remaining, cost = placed.agg(F.count_if(~is_small), F.sum(F.when(is_small, F.col("size") + _OPEN_BYTES))).first()
+    last = -1
+    for batch in file_batches(placed.where(~is_small).orderBy("_place") if remaining else placed.limit(0)):
+        between = placed.where(is_small & (F.col("_place") > last))
+        if remaining := remaining - len(batch.rows):
+            last = batch.rows["_place"][-1].as_py()
+            between = between.where(F.col("_place") <= last)
+        yield replace(batch, small=between, small_cost=cost) if cost else batch
+
+
 def fixed_splits(spark: SparkSession) -> AbstractContextManager[None]:
     """Within this, every pass over a scan cuts its files alike. Otherwise that follows the number of executors."""
     name = "spark.sql.files.minPartitionNum"

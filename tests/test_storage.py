@@ -166,6 +166,30 @@ def test_lines_of_split_files_with_awkward_names_are_numbered_without_python(spa
         text_files.number_lines(scanned.drop("blank"), counts).collect()
 
 
+def test_small_files_stay_distributed_and_give_the_lines_of_a_scan(spark, tmp_path):
+    # Odd line ends and broken UTF-8, made up for the test.
+    contents = [b"", b"\n", b"\xef\xbb\xbf", b"\xef\xbb\xbfa\r\n\r\nb\rc\r\r\nd\r", b"\xff\t\xc3\xa9\x00\n\n"]
+    contents.append(b"".join(b"%060d\n" % number for number in range(1500)))
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number} +%41[é].tsv").write_bytes(content)
+    found = text_files.inspect_files(text_files.list_files(spark, str(tmp_path))).withColumn("file_id", F.col("path"))
+    (opened,), (scanned,) = text_files.batches_by_size(found), text_files.file_batches(found)
+    assert (len(opened.rows), len(scanned.rows)) == (0, len(contents))
+    numbered = ["file_id", "number - min(number) OVER (PARTITION BY file_id)", "line"]
+    assert_rows(opened.lines("file_id").selectExpr(*numbered), scanned.lines("file_id").selectExpr(*numbered))
+
+
+def test_small_files_keep_their_place_between_the_batches_of_large_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_files, "FILES_PER_SCAN", 1)
+    monkeypatch.setattr(text_files, "SMALL_FILE_BYTES", 5)
+    texts = ["a", "b is large", "c", "d is large", "e"]
+    for text in texts:
+        (tmp_path / f"{text}.tsv").write_text(text)
+    found = text_files.inspect_files(text_files.list_files(spark, str(tmp_path))).orderBy("path")
+    batches = text_files.batches_by_size(found)
+    assert [sorted(row.line for row in batch.lines().collect()) for batch in batches] == [texts[:2], texts[2:]]
+
+
 @given(st.text() | st.sampled_from(["", ".", "..", "../x", "é" * 300]))
 def test_safe_names_are_single_segments(name):
     safe = files.safe_name(name)
