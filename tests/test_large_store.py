@@ -143,6 +143,20 @@ def test_a_huge_filing_is_joined_by_many_tasks_and_corrections_and_deletions_sho
         warehouse.compact()
 
 
+def test_large_buckets_are_written_by_several_tasks_and_still_joined_in_place(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("stakebook.session.ROWS_PER_TASK", 7000)
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.insert(filings(spark, 0, 2000))
+    joined = holdings_wide_view(spark, warehouse.path).groupBy().sum("value")
+    assert holdings_shuffled(joined) == []
+    assert_rows(joined, [(40_000,)])
+
+    warehouse.upsert(INFOTABLE, filings(spark, 0, 2000)[INFOTABLE])
+    task = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1)
+    written = spark.read.parquet(f"{warehouse.path}/tables/infotable").groupBy("version", task).count().collect()
+    assert len(written) == 2 * 6 and max(row["count"] for row in written) < 8000
+
+
 @pytest.mark.parametrize(
     ("rows", "archives", "expected"),
     [
