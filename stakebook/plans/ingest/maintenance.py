@@ -10,7 +10,7 @@ from stakebook.operators.dedupe import first_per_key
 from stakebook.plans.holdings.amendments import SUPERSEDED, holdings_filings, with_roles
 from stakebook.plans.ingest.loading import load_archives, load_raw_tables, loaded_warehouse, seeded_warehouse
 from stakebook.schemas import INFOTABLE, Table
-from stakebook.session import scratch_table
+from stakebook.session import scratch_table, shuffles_for
 from stakebook.sources.dataset import Dataset
 from stakebook.sources.warehouse import Warehouse
 
@@ -25,13 +25,14 @@ def upsert_latest(warehouse: Warehouse, table: Table, typed: DataFrame) -> DataF
         return rows.select(*table.key, F.struct("*").alias(name), load_position("line_no").alias(f"{name}_position"))
 
     newest_first = [key.desc() for key in load_order("line_no")]
-    latest = first_per_key(typed, table.key, newest_first)
-    changes = scratch_table(
-        side(latest, "new")
-        .join(side(warehouse.loaded(table), "old"), table.key, "left")
-        .where("old IS NULL OR new_position > old_position")
-        .select("old", "new")
-    )
+    latest, stored = first_per_key(typed, table.key, newest_first), warehouse.loaded(table)
+    with shuffles_for(warehouse.spark, typed.count() + stored.count()):
+        changes = scratch_table(
+            side(latest, "new")
+            .join(side(stored, "old"), table.key, "left")
+            .where("old IS NULL OR new_position > old_position")
+            .select("old", "new")
+        )
     if not changes.isEmpty():
         warehouse.upsert(table, changes.select("new.*"))
     return changes

@@ -10,6 +10,7 @@ from stakebook.plans.holdings.as_filed import holdings_by_security, holdings_wid
 from stakebook.plans.holdings.lookups import lookup_holdings
 from stakebook.plans.holdings.positions import effective_positions
 from stakebook.plans.ingest.comparing import compare_archives
+from stakebook.plans.ingest.maintenance import upsert_latest
 from stakebook.plans.quality.filings import reconcile_summary_totals
 from stakebook.schemas import INFOTABLE, SUBMISSION, SUMMARYPAGE
 from stakebook.sources import holdings_table
@@ -157,6 +158,16 @@ def test_large_buckets_are_written_by_several_tasks_and_still_joined_in_place(sp
     assert len(written) == 2 * 6 and max(row["count"] for row in written) < 8000
 
 
+def test_corrections_are_compared_by_as_many_tasks_as_their_rows_need(spark, monkeypatch):
+    warehouse, held = Warehouse(spark), filings(spark, 0, 200)[INFOTABLE]
+    warehouse.insert({INFOTABLE: held})
+    monkeypatch.setattr("stakebook.session.ROWS_PER_TASK", 4000 // spark.sparkContext.defaultParallelism)
+    changes = upsert_latest(warehouse, INFOTABLE, held.withColumns({"zip_name": F.lit("z9"), "value": F.expr("2L")}))
+    assert len(changes.inputFiles()) >= 2 * spark.sparkContext.defaultParallelism
+    assert_rows(warehouse.loaded(INFOTABLE).groupBy("value").count(), [(2, 4000)])
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "5"
+
+
 @pytest.mark.parametrize(
     ("rows", "archives", "expected"),
     [
