@@ -15,7 +15,7 @@ from stakebook.plans.ingest.loading import load_archives
 from stakebook.plans.quality.filings import reconcile_other_managers, reconcile_summary_totals
 from stakebook.plans.quality.rules import VOTING_APPLIES, VOTING_FAILS, missing_sql, off_list_sql, too_long_sql
 from stakebook.schemas import DEPENDENT_TABLES, INFOTABLE, SUBMISSION, SUMMARYPAGE, TABLES, Table
-from stakebook.session import scratch_folder
+from stakebook.session import scratch_folder, shuffles_for
 from stakebook.sources.dataset import Dataset, Filings, open_filings
 from stakebook.sources.manifests import Manifest
 from stakebook.sources.warehouse import PROVENANCE, Warehouse
@@ -119,7 +119,8 @@ def quality_report(spark: SparkSession, folder: str, report: str | None = None)
     """
     filings = open_filings(spark, folder)
     miscounted = reconcile_other_managers(spark, folder).where("status = 'mismatch'")
-    counts = _count_per_filing(across_tables(TABLES, lambda table: _row_facts(filings, table))).join(
+    facts = across_tables(TABLES, lambda table: _row_facts(filings, table))
+    counts = _count_per_filing(facts).join(
         miscounted.selectExpr("accession_number", "1L AS other_managers"), "accession_number", "left"
     )
     checked = dict.fromkeys([*_DELIVERY_RULES, "duplicate_key"], "distinct_rows") | {"voting_authority": "voting_rows"}
@@ -130,7 +131,8 @@ def quality_report(spark: SparkSession, folder: str, report: str | None = None)
         .groupBy("table_name")
         .agg(F.expr(f"stack({len(_RULE_TABLES)}, {tallies}) AS (rule, n_checked, n_bad)"))
     )
-    return _publish(QUALITY_REPORT, results, report or scratch_folder(spark, "quality"))
+    with shuffles_for(spark, facts.count()):
+        return _publish(QUALITY_REPORT, results, report or scratch_folder(spark, "quality"))
 
 
 def _publish(manifest: Manifest, results: DataFrame, path: str) -> DataFrame:

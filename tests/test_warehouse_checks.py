@@ -119,3 +119,19 @@ def test_checks_after_loading_the_archives_twice_with_every_filing_crowded(spark
     total = LOAD_REPORT.read(spark, f"{warehouse.path}/reports/load").where("table_name = 'total'").first()
     assert total[1:7] == (6, 0, 8, 0, 8, 0)
     assert_rows(LOAD_ERRORS.read(spark, f"{warehouse.path}/reports/load").select("file"), [("2023q3_a.zip",)])
+
+
+def test_the_report_groups_its_rows_in_as_many_tasks_as_they_need(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("stakebook.session.ROWS_PER_TASK", 10)
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    tasks = 5 * context.defaultParallelism
+    held = [{"accession_number": "a", "infotable_sk": str(number // 2)} for number in range(10 * tasks)]
+    context.setLocalProperty("spark.jobGroup.id", tmp_path.name)
+    try:
+        report = quality_report(spark, write_dataset(tmp_path, infotable=held))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    stages = [stage for job in tracker.getJobIdsForGroup(tmp_path.name) for stage in tracker.getJobInfo(job).stageIds]
+    assert tasks in {stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage}
+    repeats = report.where("table_name = 'infotable' AND rule = 'duplicate_key'")
+    assert_rows(repeats.select("n_checked", "n_bad"), [(len(held), len(held) // 2)])
