@@ -13,7 +13,7 @@ from stakebook.session import scratch_folder
 from stakebook.sources.archives import archives_in, unpack
 from stakebook.sources.dataset import Dataset
 from stakebook.sources.manifests import Manifest, read_totals
-from stakebook.sources.text_files import list_files, write_files
+from stakebook.sources.text_files import list_files, section_of, spread_by_size, write_files
 
 ARCHIVE_REPORT = Manifest("archives", "archive_filename string, status string, error string")
 EXTRACTION_MANIFEST = Manifest(
@@ -51,7 +51,10 @@ def extract(archives: DataFrame, output: str, options: ExtractOptions = ExtractO
     flat_name = extracted_name("zip_name", "original_filename")
     name = ["zip_name", last_piece("original_filename")] if options.folder_per_archive else [flat_name]
     identity = ["archive_filename", "original_filename", "zip_name"]
-    written = write_files(unpacked.where("data IS NOT NULL"), f"{output}/files", name, identity, ["first_line"])
+    blocks, size = unpacked.where("data IS NOT NULL"), F.col("size_bytes")
+    sizes = blocks.where("first_line = 1").agg(F.zeroifnull(F.sum(size)), F.zeroifnull(F.max(size))).first()
+    spread = spread_by_size(*sizes, section_of("first_line"))
+    written = write_files(blocks, f"{output}/files", name, identity, ["first_line"], **spread)
     return EXTRACTION_MANIFEST.write(
         written.withColumns(
             {

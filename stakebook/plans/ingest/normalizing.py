@@ -36,6 +36,7 @@ from stakebook.sources.text_files import (
     batches_by_size,
     inspect_files,
     join_lines,
+    spread_by_size,
     write_files,
     write_pieces,
 )
@@ -161,8 +162,10 @@ def stage_files(batch: FileBatch, tables: Sequence[Table], folder: str) -> DataF
     scans = [group for group in (holdings, forms) if group]
     lines = reduce(DataFrame.union, in_parallel(batch.spark, partial(_staged_lines, batch), scans))
     blocks = join_lines(lines, ["data", "note"], _COUNTS)
+    spread = spread_by_size(batch.cost(), max(batch.rows["size"].to_pylist(), default=0), F.col("split_start"))
+    adds = ["unparsed_path string"]
     written = write_files(
-        blocks, folder, ["staged_name"], ["file_id"], LINE_ORDER, _COUNTS, _write_staged_file, ["unparsed_path string"]
+        blocks, folder, ["staged_name"], ["file_id"], LINE_ORDER, _COUNTS, _write_staged_file, adds, **spread
     )
     return written.selectExpr(
         "file_id",

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import io
+import uuid
 from codecs import BOM_UTF8
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager
@@ -25,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from stakebook.operators.flat_map import flat_map
 from stakebook.operators.joins import skew_join
-from stakebook.session import changed_settings, scratch_table, task_count
+from stakebook.session import changed_settings, scratch_folder, scratch_table, task_count
 from stakebook.sources import files
 
 BLOCK = "first_line bigint, line_ends bigint, data binary"
@@ -47,6 +48,9 @@ _WITHOUT_CR = r"if(endswith(value, '\r'), left(value, length(value) - 1), value)
 # Opening a file, and starting a task with Python in it, take about as long as typing so many bytes.
 _OPEN_BYTES, _MIN_TASK_BYTES = 1 << 14, 1 << 21
 
+# How much text a task should have to sort when files are written.
+SORTED_BYTES = 1 << 27
+
 # Spark's row ids hold the task's number above this many bits.
 _ROW_BITS = 33
 
@@ -157,10 +161,13 @@ class FileBatch:
             return True
         return self.small is not None and not self.small.dropna(subset=column).isEmpty()
 
+    def cost(self) -> int:
+        """The files' ``size`` in all, with an allowance for opening each."""
+        return pc.sum(self.rows["size"], min_count=0).as_py() + len(self.rows) * _OPEN_BYTES + self.small_cost
+
     def useful_tasks(self) -> int:
         """How many tasks the files are worth at most, by their ``size``, if each task has to start a Python worker."""
-        cost = pc.sum(self.rows["size"], min_count=0).as_py() + len(self.rows) * _OPEN_BYTES
-        return 1 + (cost + self.small_cost) // _MIN_TASK_BYTES
+        return 1 + self.cost() // _MIN_TASK_BYTES
 
     def lines(self, *columns: str, address: str = "address") -> DataFrame:
         """A row per ``line`` of the files at ``address``, with its ``LINE_ORDER`` and its file's ``columns``.
@@ -269,11 +276,11 @@ def join_lines(lines: DataFrame, texts: Sequence[str], tally: Sequence[str] = ()
     return lines.mapInArrow(join, lines.schema)
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches wherever the file changes."""
+def _runs(batches: Iterator[pa.RecordBatch], column: str = "_file") -> Iterator[pa.RecordBatch]:
+    """Cut batches wherever the file changes, or the number in another ``column``."""
     for batch in filter(len, batches):
-        file_ids = batch["_file"].to_numpy()
-        edges = [0, *(np.flatnonzero(file_ids[1:] != file_ids[:-1]) + 1), len(batch)]
+        ids = batch[column].to_numpy()
+        edges = [0, *(np.flatnonzero(ids[1:] != ids[:-1]) + 1), len(batch)]
         yield from (batch[start:stop] for start, stop in pairwise(edges))
 
 
@@ -289,6 +296,43 @@ def write_pieces(path: str, runs: Iterator[pa.RecordBatch], tally: Sequence[str]
     return {**sums, "sha256": digest.hexdigest()}
 
 
+def section_of(line_no: str) -> Column:
+    """A ``section`` for ``write_files`` that holds 32,768 consecutive lines."""
+    return F.shiftright(line_no, 15)
+
+
+def spread_by_size(total: int, largest: int, section: Column) -> dict:
+    """The ``tasks`` and ``section`` for ``write_files``, given the bytes of all files and of the largest."""
+    return {"tasks": 1 + total // SORTED_BYTES, "section": section if largest > SORTED_BYTES else None}
+
+
+def _park_sections(pieces: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Store each task's sorted pieces, and give a row per section with its ``key`` and the place where it lies."""
+    folder = files.qualified(pieces.sparkSession, scratch_folder(pieces.sparkSession, "sections"))
+    schema = StructType([pieces.schema[column] for column in key]).add("_parked", "string").add("_offset", "long")
+    arrow_schema = to_arrow_schema(schema.toNullable())
+
+    def park(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        path, runs = f"{folder}/{uuid.uuid4().hex}.arrows", _runs(_runs(batches), "_section_hash")
+        with files.create_file(path) as stream:
+            for section, own in groupby(runs, lambda run: {column: run[column][0].as_py() for column in key}):
+                place, first = {**section, "_parked": path, "_offset": stream.tell()}, next(own)
+                with pa.ipc.new_stream(stream, first.schema, options=pa.ipc.IpcWriteOptions(compression="lz4")) as out:
+                    for run in chain([first], own):
+                        out.write_batch(run)
+                yield pa.RecordBatch.from_pylist([place], arrow_schema)
+
+    return pieces.withColumn("_section_hash", F.xxhash64("_section")).mapInArrow(park, schema.toNullable())
+
+
+def _parked_pieces(sections: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in sections:
+        for path, offset in zip(batch["_parked"].to_pylist(), batch["_offset"].to_pylist()):
+            with files.open_file(path) as stream:
+                stream.seek(offset)
+                yield from pa.ipc.open_stream(stream)
+
+
 def write_files(
     pieces: DataFrame,
     folder: str,
@@ -298,6 +342,8 @@ def write_files(
     tally: Sequence[str] = (),
     writer: Writer = write_pieces,
     adds: Sequence[str] = (),
+    tasks: int = 1,
+    section: Column | None = None,
 ) -> DataFrame:
     """Write one file per name and ``identity``, from its pieces' ``data`` in ``order``, once an action runs.
 
@@ -306,6 +352,9 @@ def write_files(
     result has a row per file: its identity, the sums of the ``tally`` columns, ``path``, ``size_bytes`` and ``sha256``.
     Another ``writer`` gets all columns of the pieces, and may return the fields in ``adds`` as well.
 
+    At least so many ``tasks`` sort the pieces. Files too large for one to sort need a ``section``, a number that never
+    falls along the ``order``. Sections are sorted apart and stored, and the file's task only streams them end to end.
+
     A path that can never be written gets an ``error`` and stops no other. Any other failure fails the task, to be
     retried.
     """
@@ -314,7 +363,7 @@ def write_files(
     added = [*sums, "path string, size_bytes bigint, sha256 string, error string", *adds]
     sent = ["data", *identity, *tally] if writer is write_pieces else pieces.columns
     schema = StructType([*(pieces.schema[column] for column in identity), *StructType.fromDDL(", ".join(added))])
-    arrow_schema = to_arrow_schema(schema.toNullable())
+    arrow_schema, is_parked = to_arrow_schema(schema.toNullable()), section is not None
 
     def write_file(path: str, runs: Iterator[pa.RecordBatch]) -> dict:
         try:
@@ -323,17 +372,24 @@ def write_files(
             return {"error": str(error)}
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for segments, claims in groupby(_runs(batches), lambda run: run["_name"][0].as_py()):
+        in_order = _parked_pieces(batches) if is_parked else batches
+        for segments, claims in groupby(_runs(in_order), lambda run: run["_name"][0].as_py()):
             owners = groupby(claims, lambda run: {column: run[column][0].as_py() for column in identity})
             for copy, (owner, runs) in enumerate(owners):
                 path = "/".join([folder, *[f"duplicate-{copy}"] * bool(copy), *map(files.safe_name, segments)])
                 yield pa.RecordBatch.from_pylist([{**owner, "path": path, **write_file(path, runs)}], arrow_schema)
 
-    return (
-        pieces.withColumns({"_name": F.array_compact(F.array(*name)), "data": F.col("data").cast("binary")})
-        .withColumn("_name_hash", F.xxhash64("_name"))
-        .repartition(task_count(pieces.sparkSession), "_name_hash")
-        .sortWithinPartitions("_name_hash", "_name", *identity, *order)
-        .select("_name", F.xxhash64("_name_hash", *identity).alias("_file"), *sent)
-        .mapInArrow(write_partition, schema.toNullable())
-    )
+    def dealt(rows: DataFrame, by: Sequence[str], within: Sequence[str], columns: Sequence[str]) -> DataFrame:
+        return (
+            rows.withColumn("_hash", F.xxhash64(*by))
+            .repartition(max(tasks, task_count(rows.sparkSession)), "_hash")
+            .sortWithinPartitions("_hash", *by, *identity, *within)
+            .select(*by, F.xxhash64("_name", *identity).alias("_file"), *columns)
+        )
+
+    named = pieces.withColumns({"_name": F.array_compact(F.array(*name)), "data": F.col("data").cast("binary")})
+    if is_parked:
+        sections = dealt(named.withColumn("_section", section), ["_name", "_section"], order, sent)
+        named = _park_sections(sections, ["_name", *identity, "_section"])
+        order, sent = ["_section"], ["_parked", "_offset"]
+    return dealt(named, ["_name"], order, sent).mapInArrow(write_partition, schema.toNullable())

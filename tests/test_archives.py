@@ -169,6 +169,23 @@ def test_staging_takes_one_scan_and_one_shuffle_of_blocks_and_numbers_its_notes(
     assert list(notes) == [{"line_no": line_no, "fields": {"amendmentno": "x"}} for line_no in (400, 800)]
 
 
+def test_a_file_too_large_for_one_task_to_sort_is_unpacked_and_staged_in_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("stakebook.sources.text_files.SORTED_BYTES", 100_000)
+    monkeypatch.setattr("stakebook.sources.text_files.SMALL_FILE_BYTES", 1000)
+    numbers = ["x" if row % 30_000 == 0 else str(row) for row in range(1, 70_001)]
+    text = "amendmentno\taccession_number\n" + "".join(f"{each}\ta\n" for each in numbers)
+    members = {"cover.tsv": text.encode(), "cover_2.tsv": b"accession_number\nb\n"}
+    folder = write_dataset(tmp_path / "data", archives=[archive_row("q.zip", members)])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100000"}):
+        entries = normalize_archive_files(spark, folder, str(tmp_path), "coverpage")
+    assert_rows(entries.select("original_filename", "rows_written"), [("cover.tsv", 70_000), ("cover_2.tsv", 1)])
+    assert (tmp_path / "extracted/files/q__cover.tsv").read_text() == text
+    staged = (tmp_path / "staged/files/q__cover_normalized.tsv").read_text().splitlines()
+    assert [line.split("\t")[3] for line in staged] == [each.replace("x", "\\N") for each in numbers]
+    notes = (tmp_path / "staged/files/unparsed/q__cover_normalized.tsv.json").read_text().splitlines()
+    assert [json.loads(note)["line_no"] for note in notes] == [30_000, 60_000]
+
+
 def test_files_that_spark_passes_over_are_reported_and_batches_never_overwrite_each_other(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("stakebook.sources.text_files.FILES_PER_SCAN", 1)
     names = ["one.tsv", "two.tsv", "_three.tsv", "four._COPYING_"]

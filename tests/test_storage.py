@@ -130,6 +130,20 @@ def test_files_are_written_in_order_and_never_over_each_other(spark, tmp_path):
     assert contents == ["7 27 47 67 87 107 ", "20 60 100 ", "0 40 80 "]
 
 
+def test_files_sorted_in_sections_equal_those_sorted_whole(spark, tmp_path):
+    pieces = spark.range(599, -1, -1).selectExpr(
+        "string(id % 2) AS name", "id % 50 = 0 AS rival", "nullif(id, 1) AS line", "id || ' ' AS data", "1L AS lines"
+    )
+
+    def written(folder: str, **spread) -> list:
+        target = f"{tmp_path}/{folder}"
+        entries = text_files.write_files(pieces, target, ["name"], ["rival"], ["line"], ["lines"], **spread)
+        return entries.withColumn("path", F.substring_index("path", target, -1)).collect()
+
+    assert_rows(written("cut", tasks=9, section=F.expr("line DIV 40")), written("whole"))
+    assert (tmp_path / "cut/1").read_text().split() == [str(number) for number in range(1, 600, 2)]
+
+
 def test_tasks_that_die_and_are_retried_leave_whole_files_and_exact_totals(spark, tmp_path):
     def die_on_first_attempt(path):
         yield (1,)
