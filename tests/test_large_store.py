@@ -1,9 +1,11 @@
 """Loads, lookups, joins and comparisons on a warehouse that is large enough to be cut into buckets and tiles."""
 
 import shutil
+from functools import reduce
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakebook.plans.holdings.as_filed import holdings_by_security, holdings_wide_view
@@ -15,10 +17,11 @@ from stakebook.plans.quality.filings import reconcile_summary_totals
 from stakebook.schemas import INFOTABLE, SUBMISSION, SUMMARYPAGE
 from stakebook.sources import holdings_table
 from stakebook.sources.holdings_table import Layout
+from stakebook.sources.stored_table import StoredTable
 from stakebook.sources.warehouse import Warehouse
 from stakebook.streaming.archive_ingest import stream_archive_ingest
 from tests.support.building import archive_row, pack, typed_rows, write_dataset
-from tests.support.comparing import assert_rows, final_plan
+from tests.support.comparing import assert_rows, final_plan, settings
 from tests.support.scans import holdings_scanned, holdings_shuffled, unreadable
 
 pytestmark = pytest.mark.usefixtures("cluster_like")
@@ -168,6 +171,31 @@ def test_corrections_are_compared_by_as_many_tasks_as_their_rows_need(spark, mon
     assert spark.conf.get("spark.sql.shuffle.partitions") == "5"
 
 
+def test_archives_that_come_again_whole_are_left_out_by_name_and_others_by_line(spark, monkeypatch):
+    warehouse, prepare, shuffled = Warehouse(spark), StoredTable.prepare, []
+
+    def load(*archives: tuple[str | None, int, int]):
+        held = [
+            filings(spark, first, end)[INFOTABLE].withColumn("zip_name", F.lit(name).cast("string"))
+            for name, first, end in archives
+        ]
+        return warehouse.insert({INFOTABLE: reduce(DataFrame.union, held)}).outcomes.groupBy("outcome").count()
+
+    def counting(stored, rows, *args, **summary):
+        shuffled.append(holdings_shuffled(rows, "infotable_sk"))
+        return prepare(stored, rows, *args, **summary)
+
+    load(("a", 0, 10), (None, 10, 20))
+    monkeypatch.setattr("stakebook.session.ROWS_PER_TASK", 200)
+    monkeypatch.setattr(StoredTable, "prepare", counting)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        assert_rows(load(("a", 0, 10), (None, 10, 20), ("b", 19, 22)), [("ignored", 420), ("inserted", 40)])
+        # Only the rows of the new archive moved, with the stored keys of its one known filing.
+        assert shuffled == [[60 + 20]]
+        assert_rows(load(("a", 0, 10), ("b", 19, 23)), [("ignored", 260), ("inserted", 20)])
+    assert_rows(warehouse.delivered(INFOTABLE).groupBy("outcome").count(), [("inserted", 460), ("ignored", 20)])
+
+
 @pytest.mark.parametrize(
     ("rows", "archives", "expected"),
     [
