@@ -12,7 +12,7 @@ from stakebook.plans.ingest.extraction import ARCHIVE_REPORT
 from stakebook.plans.ingest.loading import loaded_warehouse
 from stakebook.plans.ingest.normalizing import archive_rows
 from stakebook.schemas import TABLES, Table
-from stakebook.session import scratch_folder, scratch_table
+from stakebook.session import scans_for, scratch_folder, scratch_table, shuffles_up_to
 from stakebook.sources.archives import unpack, unreadable
 from stakebook.sources.dataset import Dataset
 from stakebook.sources.warehouse import Warehouse
@@ -37,8 +37,15 @@ def compare_archives(warehouse: Warehouse, archives: DataFrame, report: str) ->
 
     Only the files of holdings that the index names for these filings are read. Unreadable archives go to ``report``.
     """
-    unpacked, place = unpack(archives), ["original_filename", "line_no"]
+    spark, unpacked = archives.sparkSession, unpack(archives)
     ARCHIVE_REPORT.write(unreadable(unpacked), report, archives_unreadable=F.count("*"))
+    lines = unpacked.agg(F.zeroifnull(F.sum("line_ends"))).first()[0]
+    with scans_for(spark, lines), shuffles_up_to(spark, lines + warehouse.size()):
+        return scratch_table(_compared(warehouse, unpacked))
+
+
+def _compared(warehouse: Warehouse, unpacked: DataFrame) -> DataFrame:
+    place = ["original_filename", "line_no"]
     rows = across_tables(TABLES, lambda table: _digests(archive_rows(unpacked, table), table, _DELIVERY[0], *place))
     delivered = scratch_table(first_per_key(rows, ["archive_filename", *_ROW], place).drop(*place))
     deliveries = scratch_table(delivered.select(_DELIVERY).distinct())
