@@ -65,3 +65,12 @@ def test_lines_that_come_again_are_recognised_in_small_tasks(spark, store, monke
     assert max(largest) <= MOST_PER_TASK
     assert_rows(load.outcomes.groupBy("outcome").count(), [("ignored", HOLDINGS), ("inserted", HOLDINGS_PER_FILING)])
     assert spark.conf.get("spark.sql.shuffle.partitions") == "5"
+
+
+def test_the_stored_keys_that_a_small_batch_meets_count_towards_its_tasks(spark, store):
+    late = filings(spark, 0, FILINGS, holdings=1)[INFOTABLE].withColumn("zip_name", F.lit("later"))
+    load = store.insert({INFOTABLE: late.withColumn("infotable_sk", F.expr("line_no % 2"))})
+    assert_rows(load.outcomes.groupBy("outcome").count(), [("ignored", FILINGS // 2), ("inserted", FILINGS // 2)])
+    written = spark.read.parquet(f"{store.path}/tables/infotable").where("zip_name = 'later'")
+    per_task = written.groupBy(F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1)).count().collect()
+    assert max(row["count"] for row in per_task) * HOLDINGS_PER_FILING <= MOST_PER_TASK
