@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stakebook.functions.archive_names import zip_name_of
 from stakebook.operators.dedupe import IGNORED, INSERTED, REJECTED
-from stakebook.operators.joins import skew_join
+from stakebook.operators.joins import one_to_one_join, skew_join
 from stakebook.plans.ingest.load_reports import LOADED, publish_load_report
 from stakebook.plans.ingest.normalizing import archive_rows
 from stakebook.schemas import INFOTABLE, TABLES, Table
@@ -113,7 +113,7 @@ def load_holdings(spark: SparkSession, folder: str, warehouse_path: str | None =
     warehouse = Warehouse(spark, warehouse_path)
     load_raw_tables(warehouse, Dataset(spark, folder), [INFOTABLE])
     repeats = warehouse.quarantine(INFOTABLE).where(F.col("outcome") == IGNORED).groupBy(*INFOTABLE.key).count()
-    stored = warehouse.loaded(INFOTABLE).join(repeats, INFOTABLE.key, "left")
+    stored = one_to_one_join(warehouse.loaded(INFOTABLE), repeats, INFOTABLE.key, "left", warehouse.size())
     return stored.selectExpr(*INFOTABLE.columns, "zip_name", "line_no", "1 + coalesce(count, 0) AS copies")
 
 

@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakebook.plans.ingest.comparing import compare_archives
+from stakebook.plans.ingest.loading import load_holdings
 from stakebook.schemas import INFOTABLE
 from stakebook.session import scratch_table
 from stakebook.sources.warehouse import Warehouse
-from tests.support.building import pack
+from tests.support.building import pack, write_dataset
 from tests.support.comparing import assert_rows
 from tests.test_large_store import HOLDINGS_PER_FILING, filings, holdings_file
 
@@ -40,6 +41,13 @@ def make_tasks_small(spark, monkeypatch) -> None:
     monkeypatch.setattr("stakebook.session.ROWS_PER_TASK", min(200, 2000 // spark.sparkContext.defaultParallelism))
 
 
+def raw_holdings(count: int, zip_name: str) -> list[dict]:
+    return [
+        {"accession_number": f"f{key % FILINGS}", "infotable_sk": str(key), "value": "1", "zip_name": zip_name}
+        for key in range(count)
+    ]
+
+
 @pytest.fixture
 def store(spark, monkeypatch) -> Warehouse:
     warehouse = Warehouse(spark)
@@ -74,3 +82,11 @@ def test_the_stored_keys_that_a_small_batch_meets_count_towards_its_tasks(spark,
     written = spark.read.parquet(f"{store.path}/tables/infotable").where("zip_name = 'later'")
     per_task = written.groupBy(F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1)).count().collect()
     assert max(row["count"] for row in per_task) * HOLDINGS_PER_FILING <= MOST_PER_TASK
+
+
+def test_holdings_get_their_copies_in_small_tasks(spark, monkeypatch, tmp_path):
+    make_tasks_small(spark, monkeypatch)
+    folder = write_dataset(tmp_path, infotable=raw_holdings(HOLDINGS, "a") + raw_holdings(30, "b"))
+    loaded = load_holdings(spark, folder).localCheckpoint()
+    assert largest_task(loaded) <= MOST_PER_TASK
+    assert_rows(loaded.groupBy("zip_name", "copies").count(), [("a", 1, HOLDINGS - 30), ("a", 2, 30)])
