@@ -32,15 +32,13 @@ def holdings_of_securities(filings: Filings, cusips: Iterable[str]) -> DataFrame
 
 
 def _telling_values(filings: Filings) -> tuple[list[str], list[str]]:
-    """The ciks, and the cusips, with the most, the median and the fewest holdings."""
+    """The ciks, and the cusips, with the most, the median and the fewest holdings. Only counts are shuffled."""
     filers = filings.loaded(SUBMISSION).select("accession_number", "cik")
-    sizes = (
-        skew_join(filings.loaded(INFOTABLE), filers, "accession_number", "left")
-        .selectExpr("stack(2, 'cik', cik, 'cusip', upper(cusip)) AS (kind, wanted)")
-        .dropna()
-        .groupBy("kind", "wanted")
-        .count()
-    )
+    holdings = filings.loaded(INFOTABLE)
+    per_filing = skew_join(holdings.groupBy("accession_number").count(), filers, "accession_number")
+    managers = per_filing.groupBy(F.lit("cik").alias("kind"), F.col("cik").alias("wanted"))
+    securities = holdings.groupBy(F.lit("cusip").alias("kind"), F.upper("cusip").alias("wanted"))
+    sizes = managers.agg(F.sum("count").alias("count")).union(securities.count()).dropna()
     placed = running_sums(sizes, ["kind"], [F.desc("count"), "wanted"], place=F.lit(1))
     chosen = placed.where("place IN (1, (place_total + 1) DIV 2, place_total)").collect()
     return [row.wanted for row in chosen if row.kind == "cik"], [row.wanted for row in chosen if row.kind == "cusip"]

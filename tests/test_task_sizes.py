@@ -4,13 +4,16 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stakebook.operators.ranking import running_sums
+from stakebook.plans.holdings.lookups import lookup_holdings
 from stakebook.plans.ingest.comparing import compare_archives
 from stakebook.plans.ingest.loading import load_holdings
-from stakebook.schemas import INFOTABLE
+from stakebook.schemas import INFOTABLE, SUBMISSION
 from stakebook.session import scratch_table
 from stakebook.sources.warehouse import Warehouse
 from tests.support.building import pack, write_dataset
 from tests.support.comparing import assert_rows
+from tests.support.scans import holdings_shuffled
 from tests.test_large_store import HOLDINGS_PER_FILING, filings, holdings_file
 
 pytestmark = pytest.mark.usefixtures("cluster_like")
@@ -90,3 +93,17 @@ def test_holdings_get_their_copies_in_small_tasks(spark, monkeypatch, tmp_path):
     loaded = load_holdings(spark, folder).localCheckpoint()
     assert largest_task(loaded) <= MOST_PER_TASK
     assert_rows(loaded.groupBy("zip_name", "copies").count(), [("a", 1, HOLDINGS - 30), ("a", 2, 30)])
+
+
+def test_the_values_to_look_up_are_chosen_without_shuffling_holdings(spark, store, monkeypatch):
+    store.insert({SUBMISSION: filings(spark, 0, 3)[SUBMISSION]})
+    shuffled = []
+
+    def watched(sizes: DataFrame, *args, **amounts) -> DataFrame:
+        shuffled.extend(holdings_shuffled(sizes, "accession_number"))
+        return running_sums(sizes, *args, **amounts)
+
+    monkeypatch.setattr("stakebook.plans.holdings.lookups.running_sums", watched)
+    found = lookup_holdings(spark, store.path).groupBy("lookup_value").count()
+    assert max(shuffled) == FILINGS
+    assert_rows(found, [*((f"{cik:010}", HOLDINGS_PER_FILING) for cik in range(3)), ("X", HOLDINGS)])
