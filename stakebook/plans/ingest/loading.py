@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stakebook.functions.archive_names import zip_name_of
 from stakebook.operators.dedupe import IGNORED, INSERTED, REJECTED
-from stakebook.operators.joins import one_to_one_join, skew_join
+from stakebook.operators.joins import occurring, one_to_one_join, skew_join
 from stakebook.plans.ingest.load_reports import LOADED, publish_load_report
 from stakebook.plans.ingest.normalizing import archive_rows
 from stakebook.schemas import INFOTABLE, TABLES, Table
@@ -39,7 +39,7 @@ def load_raw_tables(
 
     def pending(table: Table) -> DataFrame:
         rows = dataset.delivered(table).withColumn("table_name", F.lit(table.name))
-        return (rows if force else warehouse.ledger.unmarked(rows)).drop("table_name")
+        return (rows if force else warehouse.ledger.unmarked(rows, few_names=True)).drop("table_name")
 
     outcomes = warehouse.insert({table: pending(table) for table in tables}).outcomes
     warehouse.ledger.mark(outcomes)
@@ -120,10 +120,10 @@ def load_holdings(spark: SparkSession, folder: str, warehouse_path: str | None =
 def backfill_unmarked_holdings(spark: SparkSession, folder: str, warehouse_path: str | None = None) -> DataFrame:
     """Merge the holdings of archives without a mark into the table of the marked ones, and return those inserted."""
     dataset = Dataset(spark, folder)
-    marked = dataset.marked_names()
-    warehouse = seeded_warehouse(dataset.restricted_to(marked), warehouse_path, [INFOTABLE])
+    warehouse = seeded_warehouse(dataset.restricted_to(dataset.marked_names(INFOTABLE)), warehouse_path, [INFOTABLE])
     load_raw_tables(warehouse, dataset, [INFOTABLE])
-    inserted = skew_join(warehouse.loaded(INFOTABLE), marked, "zip_name", "left_anti")
+    stored = warehouse.loaded(INFOTABLE)
+    inserted = skew_join(stored, occurring(dataset.marked_names(), stored), "zip_name", "left_anti")
     return inserted.select(*INFOTABLE.columns, "zip_name", "line_no")
 
 

@@ -100,7 +100,8 @@ def holding_change_feed(
         warehouse, before = Warehouse(spark, folder), {INFOTABLE.name: since_version}
     else:
         dataset = Dataset(spark, folder)
-        warehouse = seeded_warehouse(dataset.restricted_to(dataset.marked_names()), warehouse_path, [INFOTABLE])
+        marked = dataset.restricted_to(dataset.marked_names(INFOTABLE))
+        warehouse = seeded_warehouse(marked, warehouse_path, [INFOTABLE])
         before = warehouse.state()
         load_raw_tables(warehouse, dataset, [INFOTABLE])
         upsert_latest(warehouse, INFOTABLE, dataset.delivered(INFOTABLE))

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from stakebook.operators.ranking import running_sums
 from stakebook.plans.holdings.lookups import lookup_holdings
 from stakebook.plans.ingest.comparing import compare_archives
-from stakebook.plans.ingest.loading import load_holdings
+from stakebook.plans.ingest.loading import backfill_unmarked_holdings, load_holdings
 from stakebook.schemas import INFOTABLE, SUBMISSION
 from stakebook.session import scratch_table
+from stakebook.sources.stored_table import StoredTable
 from stakebook.sources.warehouse import Warehouse
-from tests.support.building import pack, write_dataset
-from tests.support.comparing import assert_rows
+from tests.support.building import at, pack, write_dataset
+from tests.support.comparing import assert_rows, settings
 from tests.support.scans import holdings_shuffled
 from tests.test_large_store import HOLDINGS_PER_FILING, filings, holdings_file
 
@@ -107,3 +108,21 @@ def test_the_values_to_look_up_are_chosen_without_shuffling_holdings(spark, stor
     found = lookup_holdings(spark, store.path).groupBy("lookup_value").count()
     assert max(shuffled) == FILINGS
     assert_rows(found, [*((f"{cik:010}", HOLDINGS_PER_FILING) for cik in range(3)), ("X", HOLDINGS)])
+
+
+def test_a_ledger_too_long_to_broadcast_sends_no_holdings_through_a_shuffle_by_archive(spark, monkeypatch, tmp_path):
+    marks = [{"zip_name": f"z{number}", "imported_at": at(0)} for number in range(5000)]
+    holdings = raw_holdings(300, "z7") + raw_holdings(400, "new")
+    folder, prepare, shuffled = write_dataset(tmp_path, infotable=holdings, import_marks=marks), StoredTable.prepare, []
+
+    def counting(stored, rows, *args, **summary):
+        shuffled.extend(holdings_shuffled(rows))
+        return prepare(stored, rows, *args, **summary)
+
+    monkeypatch.setattr(StoredTable, "prepare", counting)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        inserted = backfill_unmarked_holdings(spark, folder)
+        assert holdings_shuffled(inserted) == []
+    # Each load has its one shuffle by filing; the second also carries the stored keys.
+    assert shuffled == [300, 400 + 300]
+    assert_rows(inserted.select("zip_name", "infotable_sk"), [("new", key) for key in range(300, 400)])
