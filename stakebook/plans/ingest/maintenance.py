@@ -10,7 +10,7 @@ from stakebook.operators.dedupe import first_per_key
 from stakebook.plans.holdings.amendments import SUPERSEDED, holdings_filings, with_roles
 from stakebook.plans.ingest.loading import load_archives, load_raw_tables, loaded_warehouse, seeded_warehouse
 from stakebook.schemas import INFOTABLE, Table
-from stakebook.session import scratch_table, shuffles_for
+from stakebook.session import scans_for, scratch_table, shuffles_for, shuffles_up_to
 from stakebook.sources.dataset import Dataset
 from stakebook.sources.warehouse import Warehouse
 
@@ -26,7 +26,8 @@ def upsert_latest(warehouse: Warehouse, table: Table, typed: DataFrame) -> DataF
 
     newest_first = [key.desc() for key in load_order("line_no")]
     latest, stored = first_per_key(typed, table.key, newest_first), warehouse.loaded(table)
-    with shuffles_for(warehouse.spark, typed.count() + stored.count()):
+    arriving = typed.count()
+    with scans_for(warehouse.spark, arriving), shuffles_for(warehouse.spark, arriving + stored.count()):
         changes = scratch_table(
             side(latest, "new")
             .join(side(stored, "old"), table.key, "left")
@@ -105,4 +106,8 @@ def holding_change_feed(
         before = warehouse.state()
         load_raw_tables(warehouse, dataset, [INFOTABLE])
         upsert_latest(warehouse, INFOTABLE, dataset.delivered(INFOTABLE))
-    return warehouse.changes_since(INFOTABLE, before).select("change", *INFOTABLE.columns, "zip_name", "line_no")
+    feed = warehouse.changes_since(INFOTABLE, before).select("change", *INFOTABLE.columns, "zip_name", "line_no")
+    # Only the lost rows take a join, so only they are computed here, where it can be given enough tasks.
+    with shuffles_up_to(spark, warehouse.size()):
+        lost = scratch_table(feed.where("change = 'delete'"))
+    return feed.where("change = 'insert'").union(lost)

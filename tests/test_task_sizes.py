@@ -8,6 +8,7 @@ from stakebook.operators.ranking import running_sums
 from stakebook.plans.holdings.lookups import lookup_holdings
 from stakebook.plans.ingest.comparing import compare_archives
 from stakebook.plans.ingest.loading import backfill_unmarked_holdings, load_holdings
+from stakebook.plans.ingest.maintenance import holding_change_feed, upsert_latest
 from stakebook.schemas import INFOTABLE, SUBMISSION
 from stakebook.session import scratch_table
 from stakebook.sources.stored_table import StoredTable
@@ -126,3 +127,23 @@ def test_a_ledger_too_long_to_broadcast_sends_no_holdings_through_a_shuffle_by_a
     # Each load has its one shuffle by filing; the second also carries the stored keys.
     assert shuffled == [300, 400 + 300]
     assert_rows(inserted.select("zip_name", "infotable_sk"), [("new", key) for key in range(300, 400)])
+
+
+def test_the_feed_finds_replaced_holdings_in_small_tasks(spark, store, monkeypatch):
+    before = store.state()[INFOTABLE.name]
+    store.upsert(INFOTABLE, filings(spark, 0, FILINGS)[INFOTABLE].withColumn("value", F.expr("2L")))
+    largest = tasks_of_scratch_tables(monkeypatch, "plans.ingest.maintenance")
+    feed = holding_change_feed(spark, store.path, before)
+    assert largest and max(largest) <= MOST_PER_TASK
+    assert_rows(feed.groupBy("change", "value").count(), [("delete", 1, HOLDINGS), ("insert", 2, HOLDINGS)])
+
+
+def test_corrections_are_read_in_small_tasks(spark, store, tmp_path):
+    corrected = filings(spark, 0, FILINGS)[INFOTABLE].withColumn("zip_name", F.lit("z9"))
+    corrected.repartition(40).write.parquet(f"{tmp_path}/corrected")
+    # Each row's value tells which task has read it, and so has sorted it before the shuffle.
+    typed = spark.read.parquet(f"{tmp_path}/corrected").withColumn("value", F.spark_partition_id().cast("bigint"))
+    with settings(spark, {"spark.sql.files.openCostInBytes": "1", "spark.sql.files.minPartitionNum": "5"}):
+        changes = upsert_latest(store, INFOTABLE, typed)
+    per_task = [row["count"] for row in changes.groupBy("new.value").count().collect()]
+    assert sum(per_task) == HOLDINGS and max(per_task) <= MOST_PER_TASK
