holdings_wide_view: shuffle raw holdings once, not twice

Symptom: The view shuffled about seven times the bytes of its input.
Evidence: Full holdings were shuffled by key to pick each key's first row, then again by filing for the join: 369 MB for 2.19 million holdings.
Fix: One shuffle and sort by filing serve both steps. A count per filing finds crowded filings, which keep the two shuffles that can spread them. No table is forced into a broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 985 -> 960 s, shuffle 4.11 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.58 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 638 -> 303 MB; at 6 GB of input CPU 3885 -> 3413 s, shuffle 25.70 -> 11.54 GB, spill 7.26 -> 0.00 GB, read 3.45 -> 3.50 GB, longest task 42 -> 37 s, peak JVM execution memory of a task 906 -> 260 MB; with hot keys, at 1 GB of input CPU 885 -> 879 s, shuffle 4.01 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.57 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 638 -> 303 MB.

@@ -71,9 +71,10 @@ def filings_with_cover(spark: SparkSession, folder: str) -> DataFrame:
 def holdings_wide_view(spark: SparkSession, folder: str) -> DataFrame:
     """Each holding with its submission, its cover and summary page where there are any, and its value in dollars.
 
-    The three filing-level tables are joined first, so the holdings take part in one join only.
+    The three filing-level tables are joined first, so the holdings take part in one join only. Raw holdings
+    are shuffled once, for both that join and the choice of each key's first row, unless their filing is crowded.
     """
-    filings = open_filings(spark, folder)
+    filings = open_filings(spark, folder, by_filing=True)
     described = (
         _own_columns(filings, SUBMISSION)
         .join(_own_columns(filings, COVERPAGE), "accession_number", "left")

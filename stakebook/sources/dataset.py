@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stakebook.functions.archive_names import load_order
 from stakebook.functions.values import complete_key_sql, type_keeping_unparsed, type_rows
-from stakebook.operators.dedupe import first_per_key
+from stakebook.operators.dedupe import crowded_among, first_per_key
 from stakebook.operators.joins import keep_matching, lookup_join, occurring
 from stakebook.schemas import INFOTABLE, TABLES, Table
 from stakebook.sources import files
@@ -43,11 +43,15 @@ INPUT_SCHEMAS = {
 
 @dataclass(frozen=True)
 class Dataset:
-    """Reads the input tables with their declared schemas. The filing tables hold raw lines, as delivered."""
+    """Reads the input tables with their declared schemas. The filing tables hold raw lines, as delivered.
+
+    ``by_filing`` suits jobs that join most columns of the holdings: a pass over one column saves them a shuffle.
+    """
 
     spark: SparkSession
     folder: str
     within: DataFrame | None = None
+    by_filing: bool = False
 
     def restricted_to(self, keys: DataFrame) -> Dataset:
         """The dataset with only those typed rows that equal a row of ``keys``, such as zip names, in its columns."""
@@ -85,7 +89,16 @@ class Dataset:
 
     def holdings_with(self, filings: DataFrame) -> DataFrame:
         """The loaded holdings of the ``filings``, with those rows' other columns."""
-        return lookup_join(self.loaded(INFOTABLE).select(INFOTABLE.columns), filings, "accession_number")
+        holdings = self.loaded(INFOTABLE).select(INFOTABLE.columns)
+        if not self.by_filing:
+            return lookup_join(holdings, filings, "accession_number")
+        typed = self.typed(INFOTABLE)
+        sizes = typed.groupBy("accession_number").count()
+        crowded = crowded_among(sizes, ["accession_number"])
+        crowded = F.lit(False) if crowded is None else crowded
+        # A filing too large for one task is keyed and joined in two shuffles, each of which can spread it.
+        spread = lookup_join(holdings.where(crowded), filings.where(crowded), "accession_number")
+        return _joined_by_filing(typed.where(~crowded), filings).unionByName(spread)
 
     def holdings_in(self, cusips: Collection[str]) -> DataFrame:
         """The loaded holdings of the securities with these upper-cased cusips."""
@@ -96,9 +109,18 @@ class Dataset:
         return self.typed(table).where(complete_key_sql(table)).select("accession_number").distinct()
 
 
+def _joined_by_filing(holdings: DataFrame, filings: DataFrame) -> DataFrame:
+    """The first typed holding of each key, joined with its filing. One shuffle and one sort serve both steps."""
+    # Sorting is faster with a hash in front, because accession numbers all begin alike.
+    filing, filing_hash = ["_hash", "accession_number"], F.xxhash64("accession_number")
+    dealt = holdings.withColumn("_hash", filing_hash).repartition(*filing)
+    loaded = first_per_key(dealt, ["_hash", *INFOTABLE.key], load_order("line_no")).select("_hash", *INFOTABLE.columns)
+    return loaded.join(filings.withColumn("_hash", filing_hash).hint("merge"), filing).drop("_hash")
+
+
 type Filings = Dataset | Warehouse
 
 
-def open_filings(spark: SparkSession, folder: str) -> Filings:
+def open_filings(spark: SparkSession, folder: str, by_filing: bool = False) -> Filings:
     """The loaded filing tables in a folder. A warehouse has them ready; raw tables are typed and keyed on the fly."""
-    return Warehouse(spark, folder) if Warehouse.is_at(spark, folder) else Dataset(spark, folder)
+    return Warehouse(spark, folder) if Warehouse.is_at(spark, folder) else Dataset(spark, folder, by_filing=by_filing)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stakebook.operators import dedupe
 from stakebook.operators.joins import lookup_join, skew_join
 from stakebook.plans.crawl.discovery import find_file_links
-from stakebook.plans.holdings.as_filed import holdings_by_security, security_total_value
+from stakebook.plans.holdings.as_filed import holdings_by_security, holdings_wide_view, security_total_value
 from stakebook.plans.holdings.changes import position_changes
 from stakebook.plans.holdings.lookups import lookup_holdings
 from stakebook.schemas import INFOTABLE, SUBMISSION, TABLES
@@ -54,6 +54,22 @@ def test_copies_of_a_key_are_dropped_before_the_only_shuffle(spark, awkward):
     assert re.search(r"Exchange.*WindowGroupLimit[^\n]*Partial", plan, re.DOTALL)
 
 
+def test_the_wide_view_shuffles_holdings_once_unless_their_filing_is_crowded(spark, tmp_path, monkeypatch):
+    keys = [("big", str(key % 20)) for key in range(30)]
+    keys += [("a", "1"), (" a ", "1"), ("a", None), (None, "1"), ("x", "1")]
+    holdings = [
+        {"accession_number": filing, "infotable_sk": key, "value": str(line)} for line, (filing, key) in enumerate(keys)
+    ]
+    submissions = [{"accession_number": filing} for filing in ("big", "a", "a", "empty", None)]
+    folder = write_dataset(tmp_path, infotable=holdings, submission=submissions)
+    expected = [*(("big", key, key) for key in range(20)), ("a", 1, 30)]
+    for crowded_from, shuffled in ((dedupe.CROWDED_ROWS, [33]), (10, [3, 20, 20])):
+        monkeypatch.setattr(dedupe, "CROWDED_ROWS", crowded_from)
+        wide = holdings_wide_view(spark, folder)
+        assert sorted(holdings_shuffled(wide)) == shuffled
+        assert_rows(wide.select(*INFOTABLE.key, "value"), expected)
+
+
 def test_scans_read_only_the_columns_that_a_query_uses(spark, awkward):
     schemas = re.findall("ReadSchema: (.*)", explained(holdings_by_security(spark, awkward), "formatted"))
     (holdings,) = [re.findall(r"(\w+):", schema) for schema in schemas if "cusip" in schema]
