@@ -33,10 +33,14 @@ def publish_load_report(load: Load, files: DataFrame, total_seconds: float, path
     every_table = files.sparkSession.range(1).select(F.explode(F.lit(list(load.seconds))).alias("table_name"))
     times = {**load.seconds, "total": total_seconds}
     seconds = F.coalesce(*(F.when(F.col("table_name") == name, taken) for name, taken in times.items()))
+    sizes = {**load.rows, "total": sum(load.rows.values())}
+    rows_read = F.coalesce(*(F.when(F.col("table_name") == name, size) for name, size in sizes.items())).cast("bigint")
+    # Only the rows that were turned away are read back. All others were loaded.
+    turned_away = load.outcomes.where(outcome != INSERTED).select("table_name", "outcome")
     entries = (
         files.where(is_reported)
         .select("table_name", "status")
-        .unionByName(load.outcomes.select("table_name", "outcome"), allowMissingColumns=True)
+        .unionByName(turned_away, allowMissingColumns=True)
         .unionByName(every_table, allowMissingColumns=True)
         .withColumn("table_name", F.explode(F.array(F.when(is_reported, F.col("table_name")), F.lit("total"))))
         .where("table_name IS NOT NULL")
@@ -44,10 +48,10 @@ def publish_load_report(load: Load, files: DataFrame, total_seconds: float, path
         .agg(
             F.count("status").alias("files_total"),
             F.count_if(F.col("status") != LOADED).alias("files_failed"),
-            F.count(outcome).alias("rows_read"),
+            rows_read.alias("rows_read"),
             F.count_if(outcome == REJECTED).alias("rows_rejected"),
             F.count_if(outcome == IGNORED).alias("rows_ignored"),
-            F.count_if(outcome == INSERTED).alias("rows_loaded"),
+            (rows_read - F.count(outcome)).alias("rows_loaded"),
         )
         .withColumns({"time_seconds": seconds, "rows_per_second": ratio("rows_loaded", seconds)})
     )

@@ -41,9 +41,9 @@ def load_raw_tables(
         rows = dataset.delivered(table).withColumn("table_name", F.lit(table.name))
         return (rows if force else warehouse.ledger.unmarked(rows, few_names=True)).drop("table_name")
 
-    outcomes = warehouse.insert({table: pending(table) for table in tables}).outcomes
-    warehouse.ledger.mark(outcomes)
-    return outcomes
+    load = warehouse.insert({table: pending(table) for table in tables})
+    warehouse.ledger.mark(load.archives)
+    return load.outcomes
 
 
 def reimport(warehouse: Warehouse, dataset: Dataset) -> DataFrame:

@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from stakebook.functions.archive_names import NAME_SEPARATOR, STAGED_SUFFIX, load_order, table_type, zip_name_in
 from stakebook.functions.tables import across_tables
 from stakebook.functions.text import last_piece
-from stakebook.functions.values import type_keeping_unparsed, unparsed_columns
+from stakebook.functions.values import type_keeping_unparsed, type_rows, unparsed_columns
+from stakebook.operators.dedupe import PART
+from stakebook.operators.joins import skew_join
 from stakebook.plans.ingest.load_reports import LOADED, publish_load_report
 from stakebook.plans.ingest.normalizing import NORMALIZATION_MANIFEST, UNPARSED_NOTE
 from stakebook.schemas import TABLE_NAMES, Table, select_tables
 from stakebook.session import scratch_table
 from stakebook.sources.delimited import field_count, fields_by_position
+from stakebook.sources.holdings_table import FILING_PART, part_of
 from stakebook.sources.manifests import Manifest
 from stakebook.sources.text_files import (
     LINE_ORDER,
@@ -98,21 +101,31 @@ def _staged_rows(lines: DataFrame, notes: DataFrame | None, table: Table) -> Dat
     return rows.join(notes, ["file_id", "line_no"], "left").withColumns(restored).drop("fields")
 
 
+def _tally(lines: DataFrame, table: Table) -> DataFrame:
+    """The ``count`` of lines per split and filing part, those of the wrong width (``misfits``) apart."""
+    keyed = type_rows(fields_by_position(lines, table, ["line", "file_id", "zip_name", *LINE_ORDER]), table)
+    return (
+        keyed.withColumns({PART: part_of(table), "misfits": field_count() != len(table.fields)})
+        .groupBy("file_id", "split_start", "zip_name", *FILING_PART, "misfits")
+        .agg(F.count("*").alias("count"), F.min("number").alias("number"))
+    )
+
+
 def _load_batch(warehouse: Warehouse, batch: FileBatch, tables: Sequence[Table]) -> tuple[Load, DataFrame]:
-    """Count and check the lines in one pass, then load straight from the files. Also returns those counts."""
+    """Check the lines and count them by filing in one pass, then load from the files. Also returns their counts."""
     lines = {table: batch.where("table_name", table.name).lines("file_id", *PROVENANCE[:-1]) for table in tables}
     notes = None
     if batch.has_any("unparsed_path"):
         noted = batch.lines("file_id", address="unparsed_path").withColumn("note", F.from_json("line", UNPARSED_NOTE))
         notes = scratch_table(noted.select("file_id", "note.*"))
 
-    def widths(table: Table) -> DataFrame:
-        return lines[table].select("file_id", *LINE_ORDER, (field_count() != len(table.fields)).alias("misfits"))
-
     with fixed_splits(warehouse.spark):
-        counts = count_lines(across_tables(tables, widths), "misfits")
+        tally = scratch_table(across_tables(tables, lambda table: _tally(lines[table], table)), "table_name")
+        counts = count_lines(tally, "misfits", tallied=True)
+        fitting = skew_join(tally, counts.where("misfits > 0").select("file_id"), "file_id", "left_anti")
+        tallies = {table: fitting.where(F.col("table_name") == table.name) for table in tables}
         rows = {table: _staged_rows(number_lines(lines[table], counts), notes, table) for table in tables}
-        return warehouse.insert(rows), counts
+        return warehouse.insert(rows, tallies=tallies), counts
 
 
 def load_staged(warehouse: Warehouse, staged: DataFrame, table: str | None = None, force: bool = False) -> DataFrame:

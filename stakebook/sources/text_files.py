@@ -233,16 +233,19 @@ def fixed_splits(spark: SparkSession) -> AbstractContextManager[None]:
     return changed_settings(spark, {} if spark.conf.get(name, None) else {name: str(task_count(spark))})
 
 
-def count_lines(lines: DataFrame, flag: str) -> DataFrame:
+def count_lines(lines: DataFrame, flag: str, tallied: bool = False) -> DataFrame:
     """One pass over lines with a ``file_id``, which stores a row per split for ``number_lines``.
 
-    In the result, the column ``flag`` counts the lines of the whole file for which it was true.
+    In the result, the column ``flag`` counts the lines of the whole file for which it was true. A ``tallied`` row
+    stands for ``count`` lines of one split, and has the lowest ``number`` among them.
     """
+    each = F.col("count") if tallied else F.lit(1)
+    flagged = F.when(F.col(flag), each).otherwise(0)
     whole_file = Window.partitionBy("file_id")
     earlier = whole_file.orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
     return scratch_table(
         lines.groupBy(*_SPLIT)
-        .agg(F.count("*").alias("lines"), F.min("number").alias("first"), F.count_if(flag).alias(flag))
+        .agg(F.sum(each).alias("lines"), F.min("number").alias("first"), F.sum(flagged).alias(flag))
         .withColumns({"lines_before": F.zeroifnull(F.sum("lines").over(earlier)), flag: F.sum(flag).over(whole_file)})
     )
 

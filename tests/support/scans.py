@@ -29,6 +29,11 @@ def holdings_scanned(rows: DataFrame) -> int:
     return sum(_holdings_through(rows, "Scan", "numOutputRows", "cusip"))
 
 
+def rows_scanned(rows: DataFrame, column: str) -> int:
+    """How many rows the scans that read this column put out while ``rows`` is computed."""
+    return sum(_holdings_through(rows, "Scan", "numOutputRows", column))
+
+
 def holdings_shuffled(rows: DataFrame, column: str = "value") -> list[int]:
     """The rows of each shuffle that carries a column of the holdings as it was filed."""
     return _holdings_through(rows, "Exchange", "shuffleRecordsWritten", column)

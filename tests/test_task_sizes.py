@@ -73,7 +73,7 @@ def test_a_delivery_is_compared_in_small_tasks(spark, store, monkeypatch, tmp_pa
 
 
 def test_lines_that_come_again_are_recognised_in_small_tasks(spark, store, monkeypatch):
-    largest = tasks_of_scratch_tables(monkeypatch, "sources.warehouse")
+    largest = tasks_of_scratch_tables(monkeypatch, "session")
     load = store.insert({INFOTABLE: filings(spark, 0, FILINGS + 1)[INFOTABLE]})
     assert max(largest) <= MOST_PER_TASK
     assert_rows(load.outcomes.groupBy("outcome").count(), [("ignored", HOLDINGS), ("inserted", HOLDINGS_PER_FILING)])
